@@ -7,8 +7,8 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Possessive quantifiers keep matching linear and off the stack, however long a document is.
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
-_FRACTION = r"(?:-?[0-9]++[.eE][0-9.eE+-]*+|-0)"
-_UP_TO_NEXT_FRACTION = rf'\G((?:"{_STRING_CONTENT}"|[^":]++|:(?!\s*+{_FRACTION}))*+:\s*+)({_FRACTION})'
+# In well-formed JSON, a quote between a word character and a colon can only be the end of a key.
+_FRACTION_FIELD = r'"(?<=\w")\s*+:\s*+(-?[0-9]++[.eE][0-9.eE+-]*+|-0)'
 _QUOTED_BRACE = r'"(?:\{|\\u007[bB])'
 
 
@@ -33,7 +33,7 @@ def quote_fractions(document: Column) -> Column:
 
     Spark would otherwise pass them through a double: 1.50 would come out as 1.5, and 0.0001 as 1.0E-4.
     """
-    return F.regexp_replace(document, _UP_TO_NEXT_FRACTION, '$1"$2"')
+    return F.regexp_replace(document, _FRACTION_FIELD, '":"$1"')
 
 
 def array_elements(document: Column, schema: str, path: str) -> Column:
@@ -54,7 +54,7 @@ def array_elements(document: Column, schema: str, path: str) -> Column:
 
     elements = read(document)
     checked = F.zip_with(elements, read(F.regexp_replace(document, _QUOTED_BRACE, '"_')), unless_disguised)
-    return F.when(document.rlike(_QUOTED_BRACE), checked).otherwise(elements)
+    return F.when(document.contains('"{') | document.contains('"\\u007'), checked).otherwise(elements)
 
 
 def field_type(item: Column, field: str) -> Column:

@@ -19,7 +19,7 @@ def parse_date(text: Column) -> Column:
 def parse_number(text: Column) -> Column:
     """The finite decimal number in `text`, which may have spaces around it; null for anything else."""
     value = F.when(text.rlike(_NUMBER), text.cast("double"))
-    return F.when(is_finite(value), value)
+    return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def is_finite(value: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from themeloom.graphs.network import Network, as_nodes
-from themeloom.scaling.runtime import materialize
+from themeloom.scaling.runtime import scratch_table
 from themeloom.scaling.skew import lookup_join
 
 
@@ -31,8 +31,10 @@ def communities(network: Network, min_improvement: float = 0.01) -> DataFrame:
     first every stock and then every concept choose its best community. Passes stop when modularity
     gains less than `min_improvement`. Nothing is random, so a rerun gives the same result.
     """
-    n_edges = max(network.edges.count(), 1)
-    alone = network.edges.groupBy("concept").agg(F.expr("concept AS community"), F.expr("count(*) AS degree"))
+    edges, n_edges = network.edges, max(network.edges.count(), 1)
+    degrees = (edges.groupBy(end).agg(F.count("*").alias(f"{end}_degree")) for end in ("concept", "symbol"))
+    network = network.with_edges(scratch_table(network.join_both(*degrees)))
+    alone = edges.groupBy("concept").agg(F.expr("concept AS community"), F.expr("count(*) AS degree"))
     with network.pinned():
         best = _settle(network, alone, n_edges)
         while True:
@@ -52,11 +54,10 @@ def _settle(network: Network, concepts: DataFrame, n_edges: int) -> _Division:
 
 def _choose(edges: DataFrame, node: str, other_side: DataFrame, n_edges: int) -> DataFrame:
     """Move each `node` to the neighbouring community where its edges most exceed the expected number."""
-    ties = edges.groupBy(node, "community").agg(F.expr("count(*) AS n_edges"))
-    degrees = ties.groupBy(node).agg(F.expr("sum(n_edges) AS degree"))
-    options = lookup_join(lookup_join(ties, _volumes(other_side, "volume"), "community"), degrees, node)
+    ties = edges.groupBy(node, F.col(f"{node}_degree").alias("degree"), "community")
+    options = lookup_join(ties.agg(F.expr("count(*) AS n_edges")), _volumes(other_side, "volume"), "community")
     best = f"max(struct(n_edges - degree / {n_edges} * volume AS surplus, community, degree)) AS best"
-    return materialize(options.groupBy(node).agg(F.expr(best)).select(node, "best.*"))
+    return scratch_table(options.groupBy(node).agg(F.expr(best)).select(node, "best.*"))
 
 
 def _merge(network: Network, division: _Division, n_edges: int) -> DataFrame:
@@ -79,7 +80,7 @@ def _merge(network: Network, division: _Division, n_edges: int) -> DataFrame:
     ties = lookup_join(ties, volumes.toDF("community", "ours"), "community")
     ties = lookup_join(ties, volumes.toDF("other", "theirs"), "other")
     expected = f"ours.concepts / {n_edges} * theirs.stocks + ours.stocks / {n_edges} * theirs.concepts"
-    moves = materialize(
+    moves = scratch_table(
         ties.groupBy("community")
         .agg(F.expr(f"max(struct(n_edges - ({expected}) AS gain, other, theirs > ours AS is_larger)) AS best"))
         .where("best.gain > 0 AND best.is_larger")
@@ -90,7 +91,7 @@ def _merge(network: Network, division: _Division, n_edges: int) -> DataFrame:
     for _ in range(2):
         moved = lookup_join(concepts, moves, "community", how="left")
         concepts = moved.selectExpr("concept", "coalesce(target, community) AS community", "degree")
-    return materialize(concepts)
+    return concepts
 
 
 def _volumes(nodes: DataFrame, name: str) -> DataFrame:

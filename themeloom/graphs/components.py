@@ -8,16 +8,16 @@ gathers a node's neighbours in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.scaling.runtime import materialize
+from themeloom.scaling.runtime import scratch_table
 from themeloom.scaling.skew import lookup_join
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The (node, component) of every node in a two-column table of links; a component is its least node."""
     edges = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
-    edges = materialize(edges.distinct())
+    edges = scratch_table(edges.distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = scratch_table(_small_star(_large_star(edges)))
     roots = edges.selectExpr("parent AS node", "parent").distinct()
     return edges.unionByName(roots).withColumnRenamed("parent", "component")
 

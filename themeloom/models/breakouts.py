@@ -29,14 +29,14 @@ def forecast_breakouts(heat: HeatSeries, training_end: date, band: Band) -> Data
 
     def pair_with_previous(rows: DataFrame, series: WindowSpec) -> DataFrame:
         def score(lag: int) -> Column:
-            deviation = F.lag("hot_index", lag).over(series) - F.col("band.mean")
-            return F.coalesce(F.try_divide(deviation, "band.std"), F.lit(0.0)).alias(f"score_{lag}")
+            deviation = F.lag("hot_index", lag).over(series) - F.expr(band.mean)
+            return F.coalesce(F.try_divide(deviation, F.expr(band.std)), F.lit(0.0)).alias(f"score_{lag}")
 
         situation = F.struct(
             "seq",
             "trade_date",
-            F.expr(f"hot_index < {band.upper('band')} AS is_below_band"),
-            F.expr("least(try_divide(band.std, abs(band.mean)), 10D) AS spread"),
+            F.expr(f"hot_index < {band.upper} AS is_below_band"),
+            F.expr(f"least(try_divide({band.std}, abs({band.mean})), 10D) AS spread"),
             *map(score, _LAGS),
         )
         described = band.apply(rows, series).withColumn("now", situation)

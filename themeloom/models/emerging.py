@@ -27,6 +27,7 @@ def emerging_groups(
     members: DataFrame,
     recent_days: int = 60,
     min_rise: float = 0.25,
+    min_stocks: int = 3,
     n_neighbours: int = 10,
 ) -> DataFrame:
     """One row per stock of a candidate theme, which is named after its first stock.
@@ -34,7 +35,7 @@ def emerging_groups(
     The market's movement is first taken out of every stock's returns. A stock is then linked to those of
     its nearest neighbours over the last `recent_days` with which it correlates more than chance would
     allow among so many stocks, by `min_rise` more than earlier in the period, and with which it shares
-    no concept. Connected stocks form a candidate, reported with the means over its links.
+    no concept. At least `min_stocks` connected stocks form a candidate, reported with its links' means.
     """
     returns = materialize(market.vectors())
     means = returns.selectExpr("posexplode(returns)").groupBy("pos").avg("col").collect()
@@ -57,7 +58,7 @@ def emerging_groups(
     )
     links = materialize(_without_common_concept(materialize(pairs), members, n_stocks))
     groups = connected_components(links.select("a", "b")).toDF("symbol", "candidate")
-    sizes = groups.groupBy("candidate").agg(F.expr("count(*) AS n_stocks"))
+    sizes = groups.groupBy("candidate").agg(F.expr("count(*) AS n_stocks")).where(f"n_stocks >= {min_stocks}")
     strengths = (
         links.join(groups.withColumnRenamed("symbol", "a"), "a")
         .groupBy("candidate")

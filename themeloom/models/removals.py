@@ -31,7 +31,7 @@ def forecast_removals(log: DataFrame, cutoff: date, horizon_days: int) -> DataFr
     rows of the log only fill in `was_removed`.
     """
     horizon = timedelta(days=horizon_days)
-    known = materialize(pair_days(log, cutoff).drop("symbol_name"))
+    known = materialize(pair_days(log, cutoff))
 
     def examples(day: date) -> DataFrame:
         in_horizon = F.col("event_date").between(day + timedelta(days=1), day + horizon)

@@ -53,11 +53,14 @@ class Calendar:
         offset = F.least(F.datediff(day, F.lit(self.days[0])), F.lit(span))
         return F.get(self._numbers_by_offset, F.greatest(offset, F.lit(0)))
 
+    def contains(self, column: str) -> Column:
+        """Whether the date in `column` is a day of the calendar."""
+        listed = ", ".join(f"DATE '{day}'" for day in self.days)
+        return F.expr(f"{column} IN ({listed})" if self.days else "false")
+
     def number(self, rows: DataFrame, column: str = "trade_date") -> DataFrame:
         """The rows dated on a day of the calendar, with that day's number as `day_no`."""
-        listed = ", ".join(f"DATE '{day}'" for day in self.days)
-        on_calendar = rows.where(f"{column} IN ({listed})" if self.days else "false")
-        return on_calendar.withColumn("day_no", self.day_from(column))
+        return rows.where(self.contains(column)).withColumn("day_no", self.day_from(column))
 
     def expand(self, intervals: DataFrame, name: str) -> DataFrame:
         """One row per interval and date from its `valid_from` up to, not including, its `valid_to`."""

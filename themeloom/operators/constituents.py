@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from themeloom.functions.stats import correlation, denoised, slope
 from themeloom.operators.index import TOTAL_EXPOSURE, Holdings, index_vectors, priced_days, span_days
-from themeloom.operators.vectors import day_vectors
+from themeloom.operators.vectors import dense_vectors
 from themeloom.scaling.runtime import spread
 from themeloom.scaling.skew import HotKeys, salted_join
 
@@ -25,7 +25,7 @@ def daily_weights(holdings: Holdings) -> DataFrame:
 
     def total_exposures(spans: DataFrame) -> DataFrame:
         totals = span_days(spans).groupBy("concept", "day_no").agg(F.expr(f"{TOTAL_EXPOSURE} AS total"))
-        return day_vectors(totals, "concept", "total", len(holdings.calendar), "totals")
+        return dense_vectors(totals, "concept", "total", "totals")
 
     totals = holdings.per_concept(holdings.spans, total_exposures)
     spans = salted_join(holdings.priced_spans(), totals, holdings.large_concepts, by=["symbol"])

@@ -54,16 +54,20 @@ def count_by_concept(**tables: DataFrame) -> DataFrame:
 
 def compact(log: DataFrame) -> DataFrame:
     """One row per dated event, with its last reported values and when and how often it was seen."""
+    rows = log.where("event_date IS NOT NULL").withColumn("status", canonical_status())
+    copies = rows.selectExpr("*", "updated_at AS first_seen", "updated_at AS last_seen", "1 AS n_copies")
+    merged = [
+        F.expr("max_by(similarity, seq) AS similarity"),
+        F.expr("min(first_seen) AS first_seen"),
+        F.expr("max(last_seen) AS last_seen"),
+        F.expr("sum(n_copies) AS n_copies"),
+    ]
+    # Aggregating text forces a sort. As a key, the name lets the copies collapse by hashing first.
     return (
-        log.where("event_date IS NOT NULL")
-        .withColumn("status", canonical_status())
+        copies.groupBy(*EVENT_KEY, "symbol_name")
+        .agg(F.expr("max(seq) AS seq"), *merged)
         .groupBy(*EVENT_KEY)
-        .agg(
-            *(F.max_by(value, "seq").alias(value) for value in EVENT_VALUES),
-            F.expr("min(updated_at) AS first_seen"),
-            F.expr("max(updated_at) AS last_seen"),
-            F.expr("count(*) AS n_copies"),
-        )
+        .agg(F.expr("max_by(symbol_name, seq) AS symbol_name"), *merged)
     )
 
 

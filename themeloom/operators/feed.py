@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from themeloom import schemas
 from themeloom.functions import json_text
 from themeloom.functions.evaluation import compute_once
+from themeloom.scaling.runtime import spread
 
 FAILURES = ("http_error", "malformed", "auth_error", "api_error")
 PER_CONCEPT_ENDPOINTS = ("constituents", "heat", "news")
@@ -42,8 +43,8 @@ def current(responses: DataFrame, endpoint: str, verdicts: DataFrame | None = No
     """
     responses = responses.where(F.col("endpoint") == endpoint)
     if verdicts is not None:
-        return responses.join(verdicts.where("is_current").select("response_id"), "response_id", "left_semi")
-    candidates = responses.join(_first_landings(responses), "response_id", "left_semi")
+        return _with_bodies(verdicts.where("is_current").select("response_id"), responses)
+    candidates = _with_bodies(_first_landings(responses), responses)
     return classify(candidates).where("outcome = 'ok'").drop("outcome")
 
 
@@ -176,7 +177,7 @@ def batch_differences(responses: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
     chosen = ok.join(compared, ["concept_id", "batch_id"]).select("response_id", "age")
     return (
-        constituent_records(responses.join(chosen, "response_id"), "age")
+        constituent_records(_with_bodies(chosen, responses), "age")
         .where("code != ''")
         .groupBy("concept_id", "code", "isvalid", "add_date", "del_date", "concept_similarity")
         .agg(F.expr("bool_or(age = 2) AS in_old"), F.expr("bool_or(age = 1) AS in_new"))
@@ -217,6 +218,11 @@ def _first_landings(responses: DataFrame) -> DataFrame:
     return in_latest.select("response_id")
 
 
+def _with_bodies(chosen: DataFrame, responses: DataFrame) -> DataFrame:
+    """The chosen responses, dealt out evenly: JSON compresses so well that file splits hide its bulk."""
+    return spread(responses.join(chosen, "response_id"), "response_id")
+
+
 def _elements(answers: DataFrame, body: Column, schema: str, path: str, *keep: str) -> DataFrame:
     elements = F.posexplode(json_text.array_elements(F.col("body"), schema, path))
     return answers.withColumn("body", body).select(

@@ -26,28 +26,38 @@ class Band:
     rows: int = 20
     width: float = 2.0
 
-    def statistics(self, series: WindowSpec) -> Column:
-        """(mean, std) of the window that ends on each row; null unless all its values are there."""
+    def measure(self, series: WindowSpec) -> dict[str, Column]:
+        """The window columns that `mean`, `std` and `upper` read; bands of equal length share them."""
         frame = series.rowsBetween(1 - self.rows, 0)
-        std = F.stddev_samp("hot_index").over(frame)
-        # The computed mean of twenty times 0.1 exceeds 0.1, which would put a flat series below its band.
-        mean = F.when(std == 0, F.col("hot_index")).otherwise(F.avg("hot_index").over(frame))
-        is_full = F.count("hot_index").over(frame) == self.rows
-        return F.when(is_full, F.struct(mean.alias("mean"), std.alias("std")))
-
-    def upper(self, statistics: str) -> str:
-        """SQL for the band, given the column that holds its `statistics`."""
-        return f"({statistics}.mean + {float(self.width)}D * {statistics}.std)"
-
-    def signal(self, statistics: str, series: WindowSpec) -> Column:
+        return {
+            f"count_{self.rows}": F.count("hot_index").over(frame),
+            f"mean_{self.rows}": F.avg("hot_index").over(frame),
+            f"std_{self.rows}": F.stddev_samp("hot_index").over(frame),
+        }
+
+    @property
+    def std(self) -> str:
+        """SQL for the standard deviation; null unless all values of the window are there."""
+        return f"IF(count_{self.rows} = {self.rows}, std_{self.rows}, NULL)"
+
+    @property
+    def mean(self) -> str:
+        """SQL for the mean. That of a flat window is its value: a computed mean might lie just above."""
+        return f"CASE WHEN {self.std} = 0 THEN hot_index WHEN {self.std} > 0 THEN mean_{self.rows} END"
+
+    @property
+    def upper(self) -> str:
+        """SQL for the band."""
+        return f"({self.mean} + {float(self.width)}D * {self.std})"
+
+    def signal(self, series: WindowSpec) -> Column:
         """1 where heat goes from strictly below its band to strictly above it, else 0."""
-        headroom = F.expr(f"{self.upper(statistics)} - hot_index")
+        headroom = F.expr(f"{self.upper} - hot_index")
         return F.when((F.lag(headroom).over(series) > 0) & (headroom < 0), 1).otherwise(0)
 
     def apply(self, rows: DataFrame, series: WindowSpec) -> DataFrame:
-        """Add the statistics as `band`, and the `signal`."""
-        banded = rows.withColumn("band", self.statistics(series))
-        return banded.withColumn("signal", self.signal("band", series))
+        """Add the window columns and the `signal`."""
+        return rows.withColumns(self.measure(series)).withColumn("signal", self.signal(series))
 
 
 @dataclass(frozen=True)
@@ -81,9 +91,9 @@ def rolling_band(heat: HeatSeries, band: Band) -> DataFrame:
     """Add `band_mean`, `band_std` and `upper_band`."""
     return heat.scan(trailing=band.apply, lookback=band.rows).selectExpr(
         *heat.rows.columns,
-        "band.mean AS band_mean",
-        "band.std AS band_std",
-        f"{band.upper('band')} AS upper_band",
+        f"{band.mean} AS band_mean",
+        f"{band.std} AS band_std",
+        f"{band.upper} AS upper_band",
     )
 
 
@@ -115,14 +125,13 @@ def sweep(heat: HeatSeries, windows: Sequence[int], widths: Sequence[float]) ->
     bands = [Band(rows, width) for rows in windows for width in widths]
 
     def every_band(rows: DataFrame, series: WindowSpec) -> DataFrame:
-        banded = rows.withColumns({f"band_{size}": Band(size).statistics(series) for size in windows})
-        return banded.withColumns(
-            {f"signal_{n}": band.signal(f"band_{band.rows}", series) for n, band in enumerate(bands)}
-        )
+        measures = {name: column for size in windows for name, column in Band(size).measure(series).items()}
+        flags = {f"signal_{n}": band.signal(series) for n, band in enumerate(bands)}
+        return rows.withColumns(measures).withColumns(flags)
 
     tallies = [
         f"""struct({band.rows} AS window_rows, {float(band.width)}D AS band_width,
-                   count(band_{band.rows}) AS n_banded, sum(signal_{n}) AS n_signals,
+                   count({band.std}) AS n_banded, sum(signal_{n}) AS n_signals,
                    max(IF(signal_{n} = 1, trade_date, NULL)) AS last_signal)"""
         for n, band in enumerate(bands)
     ]
@@ -136,9 +145,8 @@ def sweep(heat: HeatSeries, windows: Sequence[int], widths: Sequence[float]) ->
 
 def closing_vectors(observations: DataFrame, value: str, calendar: Calendar, name: str) -> DataFrame:
     """Per id, the array `name` with the `value` of each trading day's last observation, unfilled."""
-    closing = calendar.number(observations).groupBy("concept_id", "day_no")
-    last_values = closing.agg(F.max_by(value, "seq").alias(value))
-    return day_vectors(last_values, "concept_id", value, len(calendar), name)
+    numbered = calendar.number(observations)
+    return day_vectors(numbered, "concept_id", f"max_by({value}, seq)", len(calendar), name)
 
 
 def _level() -> dict[str, Column]:

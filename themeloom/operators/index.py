@@ -8,6 +8,7 @@ as one array, and is expanded to days only inside the task that sums them.
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +18,8 @@ from themeloom.operators import returns as stock_returns
 from themeloom.operators.calendars import Calendar
 from themeloom.operators.membership import exposure_intervals
 from themeloom.operators.returns import Market
-from themeloom.operators.vectors import day_vectors
-from themeloom.scaling.runtime import concurrently, spread
+from themeloom.operators.vectors import dense_vectors
+from themeloom.scaling.runtime import concurrently, materialize, spread
 from themeloom.scaling.skew import HotKeys, salted_join
 
 Alignment = Literal["anchored", "asof"]
@@ -63,8 +64,13 @@ class Holdings:
         intervals = exposure_intervals(log, end)
         if event_days is not None:
             intervals = _delay_to(intervals, Calendar(set(event_days.days) & set(market.calendar.days)))
-        spans = day_spans(intervals, market.calendar)
-        return cls(market, spans, log.select("concept").distinct(), large_concepts, common_stocks)
+        spans, concepts = day_spans(intervals, market.calendar), log.select("concept").distinct()
+        if large_concepts:
+            # Large and ordinary concepts take different paths, which should not each read the log.
+            spans, concepts = concurrently(
+                log.sparkSession, partial(materialize, spans), partial(materialize, concepts)
+            )
+        return cls(market, spans, concepts, large_concepts, common_stocks)
 
     @property
     def calendar(self) -> Calendar:
@@ -84,8 +90,11 @@ class Holdings:
         """Apply `summarize`, which expands spans to days and aggregates them within each concept.
 
         An ordinary concept is gathered in one task while its spans are still compact. A large one stays
-        spread over the cluster, and only its partial aggregates are shuffled.
+        spread over the cluster, and only its partial aggregates are shuffled. Every concept also gets a
+        blank span over the whole calendar, so that none of its days is missing.
         """
+        blanks = self.concepts.selectExpr("concept", "0 AS first_day", f"{len(self.calendar)} AS stop_day")
+        spans = spans.unionByName(blanks.where("stop_day > 0"), allowMissingColumns=True)
         if not self.large_concepts:
             return summarize(spread(spans, "concept"))
         is_large = self.large_concepts.contains()
@@ -139,18 +148,13 @@ def return_index(holdings: Holdings, *measures: Column, priced_spans: DataFrame
         )
 
     spans = holdings.priced_spans() if priced_spans is None else priced_spans
-    # An empty span over the whole calendar gives every concept a row for every day.
-    blanks = holdings.concepts.selectExpr(
-        "concept", "0 AS first_day", f"{len(holdings.calendar)} AS stop_day"
-    ).where("stop_day > 0")
-    index = holdings.per_concept(spans.unionByName(blanks, allowMissingColumns=True), summarize)
-    return index.withColumn("trade_date", holdings.calendar.date_at("day_no"))
+    return holdings.per_concept(spans, summarize).withColumn("trade_date", holdings.calendar.date_at("day_no"))
 
 
 def index_vectors(holdings: Holdings, only_days_with_members: bool = False) -> DataFrame:
     """Per concept, its weighted returns as the array `concept_returns` over the calendar."""
     value = "IF(n_members > 0, weighted_return, NULL)" if only_days_with_members else "weighted_return"
-    return day_vectors(return_index(holdings), "concept", value, len(holdings.calendar), "concept_returns")
+    return dense_vectors(return_index(holdings), "concept", value, "concept_returns")
 
 
 def with_enough_members(index: DataFrame, more_than: int = 10) -> DataFrame:

@@ -41,7 +41,6 @@ def pair_days(log: DataFrame, cutoff: date | None = None) -> DataFrame:
             F.expr("avg(similarity) AS mean_similarity"),
             F.expr("max_by(adds, seq) AS is_member"),
             F.expr("max_by(similarity, seq) AS last_similarity"),
-            F.expr("max_by(symbol_name, seq) AS symbol_name"),
         )
     )
 
@@ -75,25 +74,23 @@ def month_end_exposures(log: DataFrame, start: date, end: date) -> DataFrame:
 
 def latest_events(log: DataFrame, cutoff: date | None = None) -> DataFrame:
     """Each pair's last event by date and then arrival, and whether it makes the stock a member."""
+    # Aggregating text forces a sort. As a key, the name lets the copies collapse by hashing first.
+    reports = events_until(log, cutoff).groupBy(*PAIR, "event_date", "symbol_name")
+    event = "struct(symbol_name, event_date, similarity, is_member)"
     return (
-        pair_days(log, cutoff)
-        .groupBy(*PAIR)
-        .agg(
-            F.expr("max_by(symbol_name, event_date) AS symbol_name"),
-            F.expr("max(event_date) AS event_date"),
-            F.expr("max_by(last_similarity, event_date) AS similarity"),
-            F.expr("max_by(is_member, event_date) AS is_member"),
+        reports.agg(
+            F.expr("max(seq) AS seq"),
+            F.expr("max_by(similarity, seq) AS similarity"),
+            F.max_by(is_addition(), "seq").alias("is_member"),
         )
+        .groupBy(*PAIR)
+        .agg(F.expr(f"max_by({event}, struct(event_date, seq)) AS latest"))
+        .select(*PAIR, "latest.*")
     )
 
 
-def members(log: DataFrame, cutoff: date | None = None) -> DataFrame:
-    """The (concept, symbol, similarity) of the members under the latest-event rule."""
-    return latest_events(log, cutoff).where("is_member").select(*PAIR, "similarity")
-
-
 def rule_verdicts(log: DataFrame, cutoff: date | None = None) -> DataFrame:
-    """Whether each pair is a membership under each of the three rules."""
+    """Whether each pair is a membership under each of the three rules, and its latest similarity."""
     return (
         pair_days(log, cutoff)
         .groupBy(*PAIR)
@@ -101,10 +98,16 @@ def rule_verdicts(log: DataFrame, cutoff: date | None = None) -> DataFrame:
             F.expr("bool_or(was_added) AND NOT bool_or(was_removed) AS by_never_removed"),
             F.expr("max_by(is_member, event_date) AS by_latest"),
             F.expr("sum(delta) > 0 AS by_net_count"),
+            F.expr("max_by(last_similarity, event_date) AS similarity"),
         )
     )
 
 
+def members(log: DataFrame, cutoff: date | None = None) -> DataFrame:
+    """The (concept, symbol, similarity) of the members under the latest-event rule."""
+    return rule_verdicts(log, cutoff).where("by_latest").select(*PAIR, "similarity")
+
+
 def spells(log: DataFrame, cutoff: date | None = None) -> DataFrame:
     """The unbroken stays of each stock in each concept under the latest-event rule."""
     turns = (

@@ -48,7 +48,7 @@ class Market:
     def vectors(self, name: str = "returns") -> DataFrame:
         """Per stock, its daily returns as one array over the calendar."""
         numbered = self.quotes.withColumn("day_no", self.calendar.day_from("trade_date"))
-        return day_vectors(numbered, "symbol", "pct_chg", len(self.calendar), name)
+        return day_vectors(numbered, "symbol", "avg(pct_chg)", len(self.calendar), name)
 
     def mean_returns(self) -> DataFrame:
         """The mean return of all stocks, as one row per `day_no`: never more rows than the calendar."""

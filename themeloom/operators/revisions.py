@@ -53,3 +53,11 @@ def revise(stored: DataFrame, holdings: Holdings, arrivals: DataFrame) -> DataFr
                     ELSE 'kept' END AS change_kind""",
         )
     )
+
+
+def since_last_update(stored: DataFrame, updated: Calendar) -> DataFrame:
+    """The stored index, in which days outside the last update count as kept whatever came before."""
+    was_updated = updated.contains("trade_date")
+    previous = F.when(was_updated, F.col("previous_return")).otherwise(F.col("weighted_return"))
+    change_kind = F.when(was_updated, F.col("change_kind")).otherwise("kept")
+    return stored.withColumns({"previous_return": previous, "change_kind": change_kind})

@@ -97,15 +97,19 @@ def restatements(log: DataFrame, start: date, end: date) -> DataFrame:
         events_until(log, end)
         .groupBy(*PAIR, "event_date", dates.date_at(dates.day_from("updated_at")).alias("known_by"))
         .agg(F.max("seq").alias("seq"), F.max_by(is_addition(), "seq").alias("adds"))
-        .selectExpr("*", "event_date AS valid_from", "date(NULL) AS valid_to")
+        .selectExpr(
+            "*",
+            "row_number() OVER (PARTITION BY concept, symbol ORDER BY event_date, seq) AS recency",
+            "event_date AS valid_from",
+            "date(NULL) AS valid_to",
+        )
     )
-    recency = "struct(event_date, seq)"
     return (
-        dates.expand(reports.repartition(*PAIR), "record_date")
+        dates.expand(reports, "record_date")
         .groupBy("record_date", *PAIR)
         .agg(
-            F.expr(f"max_by(adds, IF(known_by <= record_date, {recency}, NULL)) IS TRUE AS member_then"),
-            F.expr(f"max_by(adds, {recency}) AS member_now"),
+            F.expr("max_by(adds, recency) FILTER (WHERE known_by <= record_date) IS TRUE AS member_then"),
+            F.expr("max_by(adds, recency) AS member_now"),
         )
         .where("member_then != member_now")
     )

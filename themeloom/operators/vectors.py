@@ -13,24 +13,19 @@ from themeloom.functions.stats import NOISE
 _BLOCK_DAYS = 16
 
 
-def day_vectors(rows: DataFrame, key: str, value: str, n_days: int, name: str) -> DataFrame:
-    """Per `key`, the array `name` with the mean of `value` at each `day_no`, and null where none.
+def day_vectors(rows: DataFrame, key: str, aggregate: str, n_days: int, name: str) -> DataFrame:
+    """Per `key`, the array `name` with the SQL `aggregate` of each `day_no`'s rows; null where none.
 
-    Days are first averaged in fixed-width blocks. That is a hash aggregation with a map-side combine,
+    Days are first aggregated in fixed-width blocks. That is a hash aggregation with a map-side combine,
     so repeated rows collapse before the shuffle and only a few rows per key are left to collect.
     """
-    means = ", ".join(f"avg(IF(slot = {slot}, value, NULL))" for slot in range(_BLOCK_DAYS))
+    slots = ", ".join(f"{aggregate} FILTER (WHERE slot = {slot})" for slot in range(_BLOCK_DAYS))
     blocks = (
-        rows.selectExpr(
-            key,
-            f"int(day_no DIV {_BLOCK_DAYS}) AS block",
-            f"day_no % {_BLOCK_DAYS} AS slot",
-            f"{value} AS value",
-        )
+        rows.selectExpr("*", f"int(day_no DIV {_BLOCK_DAYS}) AS block", f"day_no % {_BLOCK_DAYS} AS slot")
         .groupBy(key, "block")
-        .agg(F.expr(f"array({means}) AS means"))
+        .agg(F.expr(f"array({slots}) AS slots"))
         .groupBy(key)
-        .agg(F.expr("map_from_entries(collect_list(struct(block, means))) AS blocks"))
+        .agg(F.expr("map_from_entries(collect_list(struct(block, slots))) AS blocks"))
     )
     every_block = f"sequence(0, {max(n_days - 1, 0) // _BLOCK_DAYS})"
     block_or_gap = f"block -> coalesce(blocks[block], array_repeat(double(NULL), {_BLOCK_DAYS}))"
@@ -39,6 +34,12 @@ def day_vectors(rows: DataFrame, key: str, value: str, n_days: int, name: str) -
     )
 
 
+def dense_vectors(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Per `key`, the array `name` of the SQL `value`, from exactly one row per key and `day_no`."""
+    in_day_order = f"sort_array(collect_list(struct(day_no, {value} AS value))).value"
+    return rows.groupBy(key).agg(F.expr(f"{in_day_order} AS {name}"))
+
+
 def unit_vectors(rows: DataFrame, key: str, series: str) -> DataFrame:
     """(id, vector): arrays without nulls, centred and scaled so that dot products are correlations.
 

@@ -12,6 +12,7 @@ from themeloom.operators import catalog, feed, heat, heat_requests, merge, recor
 from themeloom.operators.heat import Band, HeatSeries
 from themeloom.plans.loading import load_heat, load_ids, load_signals
 from themeloom.scaling.runtime import concurrently, materialize
+from themeloom.schemas import HEAT_INDEX
 from themeloom.sources import charts
 from themeloom.sources.inputs import read_table
 from themeloom.sources.warehouse import Warehouse
@@ -57,12 +58,12 @@ def concept_heat_index(
     band_width: float = Band.width,
     output: str | None = None,
 ) -> DataFrame:
-    """Give the cleaned heat series and breakouts of a period, for all concepts or the named ones.
+    """Store the cleaned heat series and breakouts of a period, for all concepts or the named ones.
 
     Unreadable rows, and names that the catalog lacks, are reported under `quarantine/`.
     """
     raw, ids = read_table(spark, data_dir, "raw_heat"), load_ids(spark, data_dir)
-    reports = {}
+    warehouse, reports = Warehouse(spark, output), {}
     if concepts is not None:
         wanted = spark.range(1).select(F.explode(F.lit(list(concepts)).cast("array<string>")).alias("concept"))
         reports["quarantine/unknown_concepts"] = wanted.join(ids, "concept", "left_anti").distinct()
@@ -70,12 +71,11 @@ def concept_heat_index(
         raw = raw.join(ids, "concept_id", "left_semi").select(*raw.columns)
     reports["quarantine/heat"] = records.rejected(records.check_heat(raw))
 
-    def plan_signals() -> DataFrame:
-        return heat.signals(HeatSeries.of(raw).between(start, end), Band(width=band_width))
+    def store_signals() -> DataFrame:
+        signals = heat.signals(HeatSeries.of(raw).between(start, end), Band(width=band_width))
+        return warehouse.versioned("heat_index", HEAT_INDEX).replace(signals.join(ids, "concept_id"))
 
-    signals, _ = concurrently(spark, plan_signals, lambda: Warehouse(spark, output).replace_all(reports))
-    named = signals.join(ids, "concept_id")
-    return named.select("concept", "seq", "trade_date", "concept_index", "hot_index", "signal")
+    return concurrently(spark, store_signals, lambda: warehouse.replace_all(reports))[0]
 
 
 def signal_chart_feed(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from themeloom.defaults import FIRST_INDEX_BUILD, PERIOD_END, PERIOD_START
 from themeloom.functions.parsing import wall_clock
 from themeloom.operators import index, performance, revisions
+from themeloom.operators.calendars import Calendar
 from themeloom.operators.index import Alignment, Holdings
 from themeloom.plans.loading import load_holdings, load_quotes
 from themeloom.plans.stages import store_return_index
@@ -73,8 +74,8 @@ def index_panel_export(
     holdings = load_holdings(spark, data_dir, start, end, "anchored")
 
     def write(path: str) -> None:
-        dates = [day.isoformat() for day in holdings.calendar.days]
-        panels.write_csv_panels(index.index_vectors(holdings), dates, holdings.concepts.count(), path)
+        series = index.index_vectors(holdings)
+        panels.write_csv_panels(series, holdings.calendar.days, holdings.concepts.count(), path)
 
     return panels.read_csv_panels(spark, Warehouse(spark, output).export("index_panels", write))
 
@@ -109,4 +110,4 @@ def index_incremental_update(
         holdings = Holdings.of(log, touched.number(quotes), start, end, "asof")
         rows = revisions.revise(table.read(), holdings, arrivals)
         table.replace_dates(rows, touched.days, loaded_before=now_covered.isoformat())
-    return table.read()
+    return revisions.since_last_update(table.read(), Calendar(table.last_written_dates()))

@@ -50,7 +50,7 @@ def membership_rule_disagreement(
 ) -> DataFrame:
     """List the memberships on which the rules of the two maps and of the index do not all agree."""
     verdicts = membership.rule_verdicts(read_table(spark, data_dir, "membership_log"), as_of)
-    return verdicts.where("by_never_removed != by_latest OR by_latest != by_net_count")
+    return verdicts.where("by_never_removed != by_latest OR by_latest != by_net_count").drop("similarity")
 
 
 def membership_spells(spark: SparkSession, data_dir: str) -> DataFrame:

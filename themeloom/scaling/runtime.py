@@ -1,6 +1,7 @@
 """What jobs need from the cluster: a shared folder, reliable checkpoints and concurrent actions."""
 
 import tempfile
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -28,6 +29,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a Parquet table, whose true size the planner then knows.
+
+    Loops whose state is joined with itself need this. A checkpoint inherits the estimated size of its
+    plan, and every join multiplies estimates, so after a few passes planning takes longer than the work.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks to give a shuffled stage. On a single machine, more than its cores only add cost."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -48,6 +48,7 @@ RETURN_INDEX = "concept STRING, trade_date DATE, weighted_return DOUBLE, n_membe
 REVISED_INDEX = (
     "concept STRING, trade_date DATE, weighted_return DOUBLE, previous_return DOUBLE, change_kind STRING"
 )
+HEAT_INDEX = "concept STRING, seq BIGINT, trade_date DATE, concept_index DOUBLE, hot_index DOUBLE, signal INT"
 FEED_HEAT = (
     "concept STRING, response_id BIGINT, item_no INT, trade_date DATE, concept_index DOUBLE, "
     "hot_index DOUBLE, signal INT"

@@ -8,13 +8,15 @@ SCHEMA = "concept STRING, concept_id STRING"
 # Spark's CSV reader repairs stray quotes silently, so each line is checked before it is split.
 _GOOD_LINE = r'\A(?:"(?:[^"]++|"")++"|[^",]++),(?:"[0-9]++"|[0-9]++)\z'
 _DIALECT = {"quote": '"', "escape": '"'}
-_BYTE_ORDER_MARK = "﻿"
+
+# Spark drops this character where a file or a CSV record begins, but in a name it is content. So such a
+# line is written after an empty line, and every line is split behind an empty field.
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write the column `line_text` as text files."""
     line = F.col("line_text")
-    # Readers strip this character from the start of a file; after an empty line it stays part of a name.
     guarded = F.when(line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit("\n"), line)).otherwise(line)
     lines.select(guarded).write.text(path)
 
@@ -26,8 +28,7 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = spark.read.schema("line_text STRING").text(path).where("line_text != ''")
     is_good = F.col("line_text").rlike(_GOOD_LINE)
-    return lines.select(
-        "line_text",
-        F.when(is_good, F.from_csv("line_text", SCHEMA, _DIALECT)).alias("fields"),
-        F.when(~is_good, "bad_line").alias("reject_reason"),
-    ).select("line_text", "fields.*", "reject_reason")
+    fields = F.from_csv(F.concat(F.lit(","), "line_text"), f"padding STRING, {SCHEMA}", _DIALECT)
+    return lines.withColumn("fields", F.when(is_good, fields)).select(
+        "line_text", "fields.concept", "fields.concept_id", F.when(~is_good, "bad_line").alias("reject_reason")
+    )

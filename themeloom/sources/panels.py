@@ -2,10 +2,12 @@
 
 import math
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from themeloom.functions.evaluation import literal_array
 from themeloom.scaling.runtime import spread
 
 _CSV_FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
@@ -29,7 +31,7 @@ def unpivot_panel(panel: DataFrame, key: str = "concept", value: str = "weighted
 
 
 def write_csv_panels(
-    series: DataFrame, dates: Sequence[str], n_concepts: int, path: str, concepts_per_panel: int = 200
+    series: DataFrame, dates: Sequence[date], n_concepts: int, path: str, concepts_per_panel: int = 200
 ) -> None:
     """Write (concept, concept_returns) rows as CSV files, one per panel; `dates` label the arrays.
 
@@ -49,7 +51,7 @@ def write_csv_panels(
         spread(columns, "panel")
         .groupBy("panel")
         .agg(F.expr("sort_array(collect_list(struct(heading, concept_returns))) AS columns"))
-        .withColumn("dates", F.array_remove(F.split(F.lit(",".join(dates)), ","), ""))
+        .withColumn("dates", literal_array(dates, "STRING"))
         .selectExpr("panel", f"concat_ws('\\n', {header}, {body}) AS text")
     )
     panels.write.partitionBy("panel").text(path)

@@ -120,6 +120,10 @@ class DatedTable(_Table):
         """A note that was stored with the newest write."""
         return self._notes(self._parts()[-1])[name]
 
+    def last_written_dates(self) -> set[date]:
+        """The dates that the newest write covered."""
+        return {date.fromisoformat(day) for day in self._notes(self._parts()[-1])["dates"]}
+
     def dates(self) -> set[date]:
         """The dates that some write has covered."""
         return {date.fromisoformat(day) for day in self._version_of_dates()}

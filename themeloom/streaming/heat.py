@@ -94,7 +94,7 @@ def _continue_series(fresh: DataFrame, known: DataFrame, band: Band) -> DataFram
     series = Window.partitionBy("concept_id").orderBy("trade_date")
     level = F.last("concept_index", ignorenulls=True).over(series.rowsBetween(Window.unboundedPreceding, 0))
     rows = fresh.unionByName(remembered, allowMissingColumns=True)
-    return band.apply(rows.withColumn("concept_index", level), series).drop("band")
+    return band.apply(rows.withColumn("concept_index", level), series).select(*rows.columns, "signal")
 
 
 def _last_rows(series: DataFrame, n_rows: int) -> DataFrame:

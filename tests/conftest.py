@@ -4,7 +4,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from themeloom.scaling.skew import HOT_KEY_ROWS_SETTING
+from tests.awkward_data import awkward_tables
+from tests.support import write_inputs
 from themeloom.session import build_session
 
 
@@ -30,9 +31,7 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-@pytest.fixture
-def everything_is_hot(spark: SparkSession) -> Iterator[None]:
-    """Treat even small keys as too large for one task, so that the code for skewed data runs."""
-    spark.conf.set(HOT_KEY_ROWS_SETTING, "9")
-    yield
-    spark.conf.unset(HOT_KEY_ROWS_SETTING)
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder in which every table is full of odd rows."""
+    return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables())

@@ -1,17 +1,26 @@
 """Builders for small input tables, and comparison of results. All rows here are made up for the tests."""
 
 import json
+from collections.abc import Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from datetime import date, datetime
+from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from themeloom.jobs import JOBS
 from themeloom.plain_sql import plain_sql
+from themeloom.scaling.skew import HOT_KEY_ROWS_SETTING
 from themeloom.schemas import INPUT_TABLES
+from themeloom.sources.folders import Folder
 
 _ARROW_TYPES = {
     "BIGINT": pa.int64(),
@@ -64,6 +73,59 @@ def write_inputs(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    """Rows as a DataFrame with the schema of an input table."""
+    return spark.createDataFrame(input_table(name, rows), INPUT_TABLES[name])
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def hot_above(spark: SparkSession, n_rows: int) -> AbstractContextManager[None]:
+    """Treat even small keys as too large for one task, so that the code for skewed data runs."""
+    return settings(spark, {HOT_KEY_ROWS_SETTING: str(n_rows)})
+
+
+@contextmanager
+def crash_on_publish(target: str) -> Iterator[None]:
+    """Expect the code inside to fail, just as it is about to publish a path that contains `target`."""
+    publish = Folder.publish
+
+    def publish_or_crash(folder: Folder, staged: str, name: str) -> None:
+        if target in folder.path_of(name):
+            raise RuntimeError("simulated crash")
+        publish(folder, staged, name)
+
+    with patch.object(Folder, "publish", publish_or_crash), pytest.raises(Exception, match="simulated crash"):
+        yield
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def run_jobs(spark: SparkSession, names: Iterable[str], data_dir: str) -> dict[str, Future]:
+    """Run jobs a few at a time, since each is too small to fill the machine; failures stay separate."""
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name]) for name in names}
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The result, or some of its columns, as sorted tuples with nulls first."""
     rows = (result.select(*columns) if columns else result).collect()
@@ -86,10 +148,12 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert len(actual) == len(expected)
     doubles = [field.name for field in actual.schema if field.type == pa.float64()]
     exact = [name for name in actual.column_names if name not in doubles]
-    actual, expected = (rows.sort_by([(name, "ascending") for name in exact + doubles]) for rows in (actual, expected))
+    order = [(name, "ascending") for name in exact + doubles]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in exact:
         if name == "item_json":
-            assert [*map(json.loads, actual[name].to_pylist())] == [*map(json.loads, expected[name].to_pylist())]
+            ours, theirs = ([*map(json.loads, rows[name].to_pylist())] for rows in (actual, expected))
+            assert ours == theirs
         elif actual[name] != expected[name]:
             pairs = zip(actual.to_pylist(), expected.to_pylist(), strict=True)
             raise AssertionError(next(pair for pair in pairs if pair[0][name] != pair[1][name]))

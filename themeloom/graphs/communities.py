@@ -54,8 +54,9 @@ def _settle(network: Network, concepts: DataFrame, n_edges: int) -> _Division:
 
 def _choose(edges: DataFrame, node: str, other_side: DataFrame, n_edges: int) -> DataFrame:
     """Move each `node` to the neighbouring community where its edges most exceed the expected number."""
-    ties = edges.groupBy(node, F.col(f"{node}_degree").alias("degree"), "community")
-    options = lookup_join(ties.agg(F.expr("count(*) AS n_edges")), _volumes(other_side, "volume"), "community")
+    degree = F.col(f"{node}_degree").alias("degree")
+    ties = edges.groupBy(node, degree, "community").agg(F.expr("count(*) AS n_edges"))
+    options = lookup_join(ties, _volumes(other_side, "volume"), "community")
     best = f"max(struct(n_edges - degree / {n_edges} * volume AS surplus, community, degree)) AS best"
     return scratch_table(options.groupBy(node).agg(F.expr(best)).select(node, "best.*"))
 
@@ -80,9 +81,10 @@ def _merge(network: Network, division: _Division, n_edges: int) -> DataFrame:
     ties = lookup_join(ties, volumes.toDF("community", "ours"), "community")
     ties = lookup_join(ties, volumes.toDF("other", "theirs"), "other")
     expected = f"ours.concepts / {n_edges} * theirs.stocks + ours.stocks / {n_edges} * theirs.concepts"
+    option = f"struct(n_edges - ({expected}) AS gain, other, theirs > ours AS is_larger)"
     moves = scratch_table(
         ties.groupBy("community")
-        .agg(F.expr(f"max(struct(n_edges - ({expected}) AS gain, other, theirs > ours AS is_larger)) AS best"))
+        .agg(F.expr(f"max({option}) AS best"))
         .where("best.gain > 0 AND best.is_larger")
         .selectExpr("community", "best.other AS target")
     )

@@ -15,12 +15,7 @@ from themeloom.scaling.skew import crowded_keys, lookup_join, tiled_join
 
 def overlaps(members: DataFrame) -> DataFrame:
     """Every two concepts with a common member: how many, as a share of either and of the smaller."""
-    counts = (
-        _match(_sized(members), "symbol")
-        .groupBy("a", "b", "a_size", "b_size")
-        .agg(F.expr("count(*) AS n_shared"))
-    )
-    return counts.selectExpr(
+    return _count_pairs(_match(_sized(members), "symbol")).selectExpr(
         "least(a, b) AS concept_a",
         "greatest(a, b) AS concept_b",
         "n_shared",
@@ -106,6 +101,10 @@ def _match(sized: DataFrame, *keys: str) -> DataFrame:
     return matches.where("a_size < b_size OR (a_size = b_size AND a < b)")
 
 
+def _count_pairs(matches: DataFrame) -> DataFrame:
+    return matches.groupBy("a", "b", "a_size", "b_size").agg(F.expr("count(*) AS n_shared"))
+
+
 def _shared_stocks(sized: DataFrame, at_least: int) -> DataFrame:
     """`_match` by symbol, complete for the pairs of concepts that have `at_least` stocks in common.
 
@@ -147,5 +146,4 @@ def _strong_links(sized: DataFrame, min_jaccard: float) -> DataFrame:
     stars = lookup_join(tiny, smallest, "symbol").selectExpr(
         "smallest.*", "concept AS b", "size AS b_size", "1L AS n_shared"
     )
-    others = _shared_stocks(sized, 2).groupBy("a", "b", "a_size", "b_size").agg(F.expr("count(*) AS n_shared"))
-    return stars.unionByName(others).where(is_strong).select("a", "b")
+    return stars.unionByName(_count_pairs(_shared_stocks(sized, 2))).where(is_strong).select("a", "b")

@@ -24,8 +24,9 @@ def suggest_concepts(network: Network, n_suggestions: int = 10, walks_per_edge:
         lambda: materialize(_numbered(network, network.join_both(sizes, degrees))),
         lambda: _by_popularity(sizes),
     )
-    # However many concepts a stock has, this many of the most popular leave enough that it lacks.
-    popular = degrees.selectExpr("symbol", f"explode(sequence(1, degree + {n_suggestions})) AS rank")
+    # One more of the most popular concepts for each that the stock has leaves enough that it lacks.
+    ranks = f"sequence(IF(concept_no = 1, 1, concept_no + {n_suggestions}), concept_no + {n_suggestions})"
+    popular = edges.selectExpr("symbol", f"explode({ranks}) AS rank")
     popular = popular.join(by_popularity, "rank").selectExpr("symbol", "concept", "0 AS visits", "rank")
     walk_ends = _walk_ends(edges, walks_per_edge).selectExpr("*", "1 AS visits", "bigint(NULL) AS rank")
     place = "row_number() OVER (PARTITION BY symbol ORDER BY visits DESC, concept) AS place"
@@ -55,7 +56,8 @@ def _by_popularity(sizes: DataFrame) -> DataFrame:
 
 def _walk_ends(edges: DataFrame, walks_per_edge: int) -> DataFrame:
     """One (symbol, concept) per walk. The join keys include an edge number, so hubs cause no skew."""
-    walks = spread(edges, "concept", "symbol").selectExpr("*", f"explode(sequence(1, {walks_per_edge})) AS walk")
+    each_walk = f"explode(sequence(1, {walks_per_edge})) AS walk"
+    walks = spread(edges, "concept", "symbol").selectExpr("*", each_walk)
     # The walks of one edge visit the members at even distances, which wastes none on repeats.
     stride = f"greatest(size DIV {walks_per_edge}, 1)"
     to_member = walks.selectExpr(

@@ -25,6 +25,7 @@ def cluster_vectors(vectors: DataFrame, n_clusters: int, max_iterations: int = 3
         .agg(F.expr("sort_array(collect_list(struct(day_no, x))).x AS centre"))
     )
     squares = "aggregate(zip_with(vector, centre, (x, c) -> x - c), 0D, (total, gap) -> total + gap * gap)"
+    # There are only `n_clusters` centres, each as long as the calendar.
     return assigned.join(F.broadcast(centres), "cluster_no").selectExpr(
         "id", "cluster_no", f"sqrt({squares}) AS distance"
     )

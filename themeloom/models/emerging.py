@@ -95,5 +95,6 @@ def _chance_level(n_stocks: int, n_days: int) -> float:
 def _without_common_concept(pairs: DataFrame, members: DataFrame, n_stocks: int) -> DataFrame:
     specific = members.groupBy("concept").count().where(f"count <= {_MARKET_WIDE_SHARE * n_stocks}")
     themes = lookup_join(members, specific, "concept").select("concept", "symbol")
-    explained = pairs.join(themes.toDF("concept", "a"), "a").join(themes.toDF("concept", "b"), ["concept", "b"])
+    themes_of_a = pairs.join(themes.toDF("concept", "a"), "a")
+    explained = themes_of_a.join(themes.toDF("concept", "b"), ["concept", "b"])
     return pairs.join(explained.select("a", "b"), ["a", "b"], "left_anti")

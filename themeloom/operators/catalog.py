@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.scaling.skew import lookup_join
+from themeloom.scaling.skew import crowded_keys, lookup_join, salted_join
 
 STORED_ORDER = ("seq",)
 FEED_ORDER = ("response_id", "item_no")
@@ -42,6 +42,14 @@ def resolve(named: DataFrame, catalog: DataFrame) -> DataFrame:
     return lookup_join(named, ids_by_name(catalog), "concept", how="left")
 
 
+def with_names(rows: DataFrame, entries: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
+    """Repeat each row under every entry of its `concept_id`; the columns `by` tell an id's rows apart."""
+    many_names = crowded_keys(entries, "concept_id")
+    if many_names:
+        return salted_join(rows, entries, many_names, by, how)
+    return rows.join(entries, "concept_id", how)
+
+
 def merge_names(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     """Merge two catalogs that have one row per id. Fetched names win, and no id is dropped."""
     before = stored.selectExpr("concept_id", "concept AS previous_name")

@@ -62,6 +62,7 @@ def quintile_portfolios(scores: DataFrame, forward: DataFrame, factor: str = "mo
     placed = SeriesScan(["value", "symbol"], totals={"place": F.lit(1)}).over(
         values, HotKeys.find(values, "month_end")
     )
+    # One row per month of the period, whatever the size of the data.
     stocks_per_month = values.groupBy("month_end").count()
     own_months = "(PARTITION BY symbol ORDER BY month_end)"
     stayed = f"""lag(quintile) OVER {own_months} = quintile

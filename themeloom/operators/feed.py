@@ -43,11 +43,16 @@ def current(responses: DataFrame, endpoint: str, verdicts: DataFrame | None = No
     """
     responses = responses.where(F.col("endpoint") == endpoint)
     if verdicts is not None:
-        return _with_bodies(verdicts.where("is_current").select("response_id"), responses)
-    candidates = _with_bodies(_first_landings(responses), responses)
+        return with_bodies(verdicts.where("is_current").select("response_id"), responses)
+    candidates = with_bodies(_first_landings(responses), responses)
     return classify(candidates).where("outcome = 'ok'").drop("outcome")
 
 
+def with_bodies(chosen: DataFrame, responses: DataFrame) -> DataFrame:
+    """The chosen responses, dealt out evenly: JSON compresses so well that file splits hide its bulk."""
+    return spread(responses.join(chosen, "response_id"), "response_id")
+
+
 def failed_responses(responses: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The responses that are not ok, whole, with their outcome."""
     return responses.join(verdicts.where("outcome != 'ok'").select("response_id", "outcome"), "response_id")
@@ -177,7 +182,7 @@ def batch_differences(responses: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
     chosen = ok.join(compared, ["concept_id", "batch_id"]).select("response_id", "age")
     return (
-        constituent_records(_with_bodies(chosen, responses), "age")
+        constituent_records(with_bodies(chosen, responses), "age")
         .where("code != ''")
         .groupBy("concept_id", "code", "isvalid", "add_date", "del_date", "concept_similarity")
         .agg(F.expr("bool_or(age = 2) AS in_old"), F.expr("bool_or(age = 1) AS in_new"))
@@ -218,11 +223,6 @@ def _first_landings(responses: DataFrame) -> DataFrame:
     return in_latest.select("response_id")
 
 
-def _with_bodies(chosen: DataFrame, responses: DataFrame) -> DataFrame:
-    """The chosen responses, dealt out evenly: JSON compresses so well that file splits hide its bulk."""
-    return spread(responses.join(chosen, "response_id"), "response_id")
-
-
 def _elements(answers: DataFrame, body: Column, schema: str, path: str, *keep: str) -> DataFrame:
     elements = F.posexplode(json_text.array_elements(F.col("body"), schema, path))
     return answers.withColumn("body", body).select(

@@ -77,10 +77,8 @@ def answers(checked: DataFrame, heat: HeatSeries, popular: HotKeys, band: Band)
         lookback=band.rows,
     ).withColumn("month", F.trunc("trade_date", "month"))
     months = "explode(sequence(trunc(first_date, 'month'), last_date, INTERVAL 1 MONTH)) AS month"
-    wanted = (
-        selections(checked.where("outcome = 'ok'"), heat.rows, popular)
-        .selectExpr("*", "bounds.latest_only", months)
-    )
+    selected = selections(checked.where("outcome = 'ok'"), heat.rows, popular)
+    wanted = selected.selectExpr("*", "bounds.latest_only", months)
     return (
         tiled_join(history, wanted, (heat.long, popular), (["seq"], ["request_id"]), also_on=["month"])
         .where("trade_date BETWEEN first_date AND last_date AND (NOT latest_only OR seq = last_seq)")

@@ -16,6 +16,7 @@ def forward_returns(breakouts: DataFrame, holdings: Holdings, horizons: Sequence
     A horizon that runs past the end of the calendar gives no row.
     """
     each_horizon = F.explode(F.lit(list(horizons)))
+    # One row per trading day and horizon, whatever the size of the data.
     market = (
         holdings.market.mean_returns()
         .withColumn("horizon", each_horizon)

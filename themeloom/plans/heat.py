@@ -73,7 +73,8 @@ def concept_heat_index(
 
     def store_signals() -> DataFrame:
         signals = heat.signals(HeatSeries.of(raw).between(start, end), Band(width=band_width))
-        return warehouse.versioned("heat_index", HEAT_INDEX).replace(signals.join(ids, "concept_id"))
+        named = catalog.with_names(signals, ids, by=["seq"])
+        return warehouse.versioned("heat_index", HEAT_INDEX).replace(named)
 
     return concurrently(spark, store_signals, lambda: warehouse.replace_all(reports))[0]
 

@@ -46,5 +46,5 @@ def load_heat(spark: SparkSession, data_dir: str) -> HeatSeries:
 
 def load_signals(spark: SparkSession, data_dir: str, start: date, end: date) -> DataFrame:
     """Every catalog concept's heat rows of a period, with breakouts above the standard band."""
-    series = load_heat(spark, data_dir).between(start, end)
-    return heat.signals(series, Band()).join(load_ids(spark, data_dir), "concept_id")
+    signals = heat.signals(load_heat(spark, data_dir).between(start, end), Band())
+    return catalog.with_names(signals, load_ids(spark, data_dir), by=["seq"])

@@ -9,6 +9,7 @@ from themeloom import schemas
 from themeloom.functions.parsing import wall_clock
 from themeloom.operators import catalog, event_log, feed, heat, index, records, snapshots
 from themeloom.operators.calendars import Calendar
+from themeloom.operators.catalog import FEED_ORDER
 from themeloom.operators.heat import Band, HeatSeries
 from themeloom.operators.index import Holdings
 from themeloom.scaling.runtime import concurrently, materialize
@@ -25,7 +26,7 @@ def append_feed_events(responses: DataFrame, run_time: datetime, warehouse: Ware
     answers, entries, failures = _latest_fetch(responses, "constituents")
     entries = entries.withColumnsRenamed({"response_id": "entry_response_id", "item_no": "entry_no"})
     typed = records.check_constituents(feed.constituent_records(answers))
-    named = typed.join(entries, "concept_id", "left")
+    named = catalog.with_names(typed, entries, by=FEED_ORDER, how="left")
     log, load_id = warehouse.appendable("membership_log", schemas.MEMBERSHIP_LOG), run_id(run_time)
     checked, first_seq, _ = concurrently(
         warehouse.spark,
@@ -77,8 +78,8 @@ def store_feed_heat(responses: DataFrame, band: Band, warehouse: Warehouse) -> D
     )
 
     def store_signals() -> DataFrame:
-        signals = heat.signals(HeatSeries.of(raw, catalog.FEED_ORDER), band)
-        named = signals.join(catalog.ids_by_name(entries, catalog.FEED_ORDER), "concept_id")
+        signals = heat.signals(HeatSeries.of(raw, FEED_ORDER), band)
+        named = catalog.with_names(signals, catalog.ids_by_name(entries, FEED_ORDER), by=FEED_ORDER)
         return warehouse.versioned("feed_heat", schemas.FEED_HEAT).replace(named)
 
     quarantine = warehouse.versioned("quarantine/fetched_heat")

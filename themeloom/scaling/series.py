@@ -11,8 +11,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from themeloom.scaling.runtime import materialize, shuffle_partitions, spread
-from themeloom.scaling.skew import HotKeys, hot_key_rows
+from themeloom.scaling.runtime import materialize, spread
+from themeloom.scaling.skew import HotKeys, hot_key_rows, most_slices
 
 
 @dataclass(frozen=True)
@@ -20,7 +20,7 @@ class SeriesScan:
     """The columns to compute along each series.
 
     order: columns that put a series in a total order.
-    totals: new column -> the integer expression whose running sum it holds.
+    totals: new column -> the expression whose running sum it holds.
     carried: new column -> the expression whose last non-null value so far it holds.
     trailing: adds columns over an ordered window, looking at most `lookback` rows back.
     """
@@ -47,7 +47,7 @@ class SeriesScan:
     def _in_ranges(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         totals = {**self.totals, "_position": F.lit(1)}
         # Range bounds come from a sample, so they are pinned before two branches rely on them.
-        ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *self.order)
+        ranged = rows.repartitionByRange(most_slices(rows.sparkSession), *keys, *self.order)
         ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
 
         so_far = Window.partitionBy(*keys, "_range").orderBy(*self.order)

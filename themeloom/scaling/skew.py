@@ -11,7 +11,6 @@ from themeloom.scaling.runtime import shuffle_partitions, spread
 
 HOT_KEY_ROWS_SETTING = "spark.themeloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
-_SLICES_PER_PARTITION = 4
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -19,6 +18,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def most_slices(spark: SparkSession) -> int:
+    """How finely hot data is cut: a few slices per partition, so that hashing them loads tasks evenly."""
+    return 4 * shuffle_partitions(spark)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The oversized values of the columns `keys`, by hash, and how many slices each is cut into.
@@ -39,7 +43,7 @@ class HotKeys:
         """
         spark = rows.sparkSession
         slice_rows = max(hot_key_rows(spark) // max(fan_out, 1), 1)
-        most = _SLICES_PER_PARTITION * shuffle_partitions(spark)
+        most = most_slices(spark)
         sizes = rows.groupBy(F.xxhash64(*keys)).count().where(f"count > {slice_rows}")
         largest = sizes.orderBy(F.desc("count")).limit(most).collect()
         return cls(keys, {key: min(math.ceil(size / slice_rows), most) for key, size in largest})

@@ -8,10 +8,12 @@ from themeloom.operators import event_log, feed, records
 from themeloom.scaling.runtime import materialize
 from themeloom.sources.inputs import stream_table
 from themeloom.sources.warehouse import Warehouse
-from themeloom.streaming.runner import catch_up_batches
+from themeloom.streaming.runner import catch_up, catch_up_stateful, load_id
 
 _COUNTS = ("n_failed", "n_rejected", "n_events", "n_added", "n_removed")
 _TALLIES = f"concept_id STRING, batch_id BIGINT, {', '.join(f'{count} BIGINT' for count in _COUNTS)}"
+_LANDINGS = "concept_id STRING, batch_id BIGINT, digest STRING, outcome STRING, response_id BIGINT"
+_ORIGIN_COLUMNS = ("concept_id", "batch_id", "response_id", "item_no")
 _EVENT_COLUMNS = ("symbol", "symbol_name", "event_date", "similarity", "status")
 
 
@@ -30,7 +32,7 @@ def stream_feed_health(
     )
     warehouse = Warehouse(spark, output)
     table = warehouse.keyed("feed_health", health.schema.toNullable().toDDL(), ["window_start", "endpoint"])
-    catch_up_batches(health, table.upsert, warehouse, "feed_health")
+    catch_up_stateful(health, table.upsert, warehouse, "feed_health")
     return table.read()
 
 
@@ -39,35 +41,44 @@ def stream_membership_ingest(
 ) -> DataFrame:
     """Store the membership events of landing constituent answers exactly once, and tally each fetch.
 
-    The state holds a digest, not the body, of each answer, which is enough to spot a double landing.
+    A digest of every answer is kept in a table, which is enough to spot a double landing at any later
+    time. Copies are weeded out by digest before any body is shuffled.
     """
     warehouse = Warehouse(spark, output)
-    responses = stream_table(spark, data_dir, "feed_responses", files_per_batch)
-    first_landings = (
-        feed.classify(responses.where("endpoint = 'constituents' AND concept_id IS NOT NULL"))
-        .withColumn("landing", F.expr("IF(outcome = 'ok', sha2(body, 256), string(response_id))"))
-        .dropDuplicates(["concept_id", "batch_id", "landing"])
-        .drop("landing")
-    )
+    landings = warehouse.appendable("streamed_landings", _LANDINGS)
 
-    def store(landed: DataFrame, batch_no: int) -> None:
-        failed = landed.where("outcome != 'ok'")
-        raw = feed.constituent_records(landed.where("outcome = 'ok'"), "batch_id")
-        checked = materialize(records.check_constituents(raw))
-        origin = ("concept_id", "batch_id", "response_id", "item_no")
+    def store(responses: DataFrame, batch_no: int) -> None:
+        new = materialize(_new_landings(responses, landings.read(without_load=load_id(batch_no))))
+        answers = feed.with_bodies(new.where("outcome = 'ok'").select("response_id"), responses)
+        checked = materialize(records.check_constituents(feed.constituent_records(answers, "batch_id")))
         tables = {
-            "streamed_events": records.accepted(checked).select(*origin, *_EVENT_COLUMNS),
+            "streamed_landings": new,
+            "streamed_events": records.accepted(checked).select(*_ORIGIN_COLUMNS, *_EVENT_COLUMNS),
             "quarantine/streamed_constituents": records.rejected(checked),
-            "quarantine/streamed_responses": failed,
-            "fetch_tallies": _tally(landed, checked),
+            "quarantine/streamed_responses": feed.failed_responses(responses, new),
+            "fetch_tallies": _tally(new, checked),
         }
-        warehouse.append_all(tables, f"{batch_no:09d}")
+        warehouse.append_all(tables, load_id(batch_no))
 
-    catch_up_batches(first_landings, store, warehouse, "membership_ingest")
+    stream = stream_table(spark, data_dir, "feed_responses", files_per_batch)
+    constituents = stream.where("endpoint = 'constituents' AND concept_id IS NOT NULL")
+    catch_up(constituents, store, warehouse, "membership_ingest")
     tallies = warehouse.appendable("fetch_tallies", _TALLIES).read()
     return tallies.groupBy("concept_id", "batch_id").agg(*(F.sum(count).alias(count) for count in _COUNTS))
 
 
+def _new_landings(responses: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Every failed response, and one copy of each ok answer that has not landed before."""
+    identity = ["concept_id", "batch_id", "digest"]
+    return (
+        feed.classify(responses)
+        .withColumn("digest", F.expr("IF(outcome = 'ok', sha2(body, 256), string(response_id))"))
+        .groupBy(*identity, "outcome")
+        .agg(F.expr("min(response_id) AS response_id"))
+        .join(earlier, identity, "left_anti")
+    )
+
+
 def _tally(responses: DataFrame, checked: DataFrame) -> DataFrame:
     rows = event_log.union_batches(
         responses.select("concept_id", "batch_id", "outcome"),

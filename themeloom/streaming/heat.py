@@ -8,7 +8,7 @@ from themeloom.operators.heat import Band
 from themeloom.scaling.runtime import concurrently, materialize, spread
 from themeloom.sources.inputs import stream_table
 from themeloom.sources.warehouse import Warehouse
-from themeloom.streaming.runner import catch_up_batches
+from themeloom.streaming.runner import catch_up, catch_up_stateful, load_id
 
 _OBSERVATION = "trade_date DATE, concept_index DOUBLE, hot_index DOUBLE"
 _SIGNALS = f"concept_id STRING, {_OBSERVATION}, signal INT"
@@ -34,7 +34,7 @@ def stream_weekly_heat(
     )
     warehouse = Warehouse(spark, output)
     table = warehouse.keyed("weekly_heat", bars.schema.toNullable().toDDL(), ["concept_id", "week_start"])
-    catch_up_batches(bars, table.upsert, warehouse, "weekly_heat")
+    catch_up_stateful(bars, table.upsert, warehouse, "weekly_heat")
     return table.read()
 
 
@@ -52,20 +52,19 @@ def stream_heat_signals(
     set_aside = warehouse.appendable("quarantine/streamed_heat")
     memory = warehouse.keyed("recent_heat", _RECENT, ["concept_id"])
 
-    def store(checked: DataFrame, batch_no: int) -> None:
-        known, load_id = memory.read(before_batch=batch_no), f"{batch_no:09d}"
+    def store(raw: DataFrame, batch_no: int) -> None:
+        checked, known = materialize(records.check_heat(raw)), memory.read(before_batch=batch_no)
         series = materialize(_continue_series(_on_time(records.accepted(checked), known), known, band))
         fresh = series.where("seq IS NOT NULL")
         others = records.reject_where(checked.join(fresh, "seq", "left_anti"), "true", "late")
         concurrently(
             spark,
-            lambda: published.append(fresh, load_id),
-            lambda: set_aside.append(others, load_id),
+            lambda: published.append(fresh, load_id(batch_no)),
+            lambda: set_aside.append(others, load_id(batch_no)),
             lambda: memory.upsert(_last_rows(series, band.rows), batch_no),
         )
 
-    observations = records.check_heat(stream_table(spark, data_dir, "raw_heat", files_per_batch))
-    catch_up_batches(observations, store, warehouse, "heat_signals")
+    catch_up(stream_table(spark, data_dir, "raw_heat", files_per_batch), store, warehouse, "heat_signals")
     return published.read()
 
 

@@ -10,20 +10,35 @@ from themeloom.operators.snapshots import member_list
 from themeloom.scaling.runtime import concurrently
 from themeloom.sources.inputs import stream_table
 from themeloom.sources.warehouse import Warehouse
-from themeloom.streaming.runner import catch_up, catch_up_batches
+from themeloom.streaming.runner import catch_up_stateful, load_id
+
+_EVENTS = "concept STRING, symbol STRING, event_date DATE, status STRING"
 
 
 def stream_new_events(
     spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, output: str | None = None
 ) -> DataFrame:
-    """Announce each addition and removal the first time it is seen, and never again."""
+    """Announce each addition and removal the first time it is seen, and never again.
+
+    The state is an aggregation, not `dropDuplicates`, which would send all copies of an event to one
+    task. A stream's clock stands still during a batch, so an event is new if it has only one sighting time.
+    """
     log = events_until(stream_table(spark, data_dir, "membership_log", files_per_batch))
-    events = log.where(is_addition() | is_removal()).withColumn("status", canonical_status())
-    first_sightings = events.select(*EVENT_KEY).dropDuplicates()
+    first_sightings = (
+        log.where(is_addition() | is_removal())
+        .withColumns({"status": canonical_status(), "seen_at": F.current_timestamp()})
+        .groupBy(*EVENT_KEY)
+        .agg(F.expr("min(seen_at) = max(seen_at) AS is_new"))
+        .where("is_new")
+    )
     warehouse = Warehouse(spark, output)
-    path = warehouse.path_of("announced_events")
-    catch_up(first_sightings.writeStream.format("parquet").option("path", path), warehouse, "new_events")
-    return spark.read.schema(first_sightings.schema).parquet(path)
+    announced = warehouse.appendable("announced_events", _EVENTS)
+
+    def announce(events: DataFrame, batch_no: int) -> None:
+        announced.append(events, load_id(batch_no))
+
+    catch_up_stateful(first_sightings, announce, warehouse, "new_events")
+    return announced.read()
 
 
 def stream_membership_state(
@@ -59,5 +74,5 @@ def stream_membership_state(
         )
         concurrently(spark, lambda: pairs.upsert(changed, batch_no), lambda: stocks.upsert(listed, batch_no))
 
-    catch_up_batches(decisions, store, warehouse, "membership_state")
+    catch_up_stateful(decisions, store, warehouse, "membership_state")
     return stocks.read()

@@ -11,7 +11,7 @@ from themeloom.scaling.runtime import concurrently
 from themeloom.schemas import INPUT_TABLES
 from themeloom.sources.inputs import read_table, stream_table
 from themeloom.sources.warehouse import Warehouse
-from themeloom.streaming.runner import catch_up
+from themeloom.streaming.runner import catch_up, load_id
 
 _LIVE_INDEX = (
     "concept STRING, trade_date DATE, weighted_return DOUBLE, n_priced BIGINT, n_up BIGINT, n_down BIGINT"
@@ -31,8 +31,7 @@ def stream_concept_returns(
     live_index = warehouse.keyed("live_return_index", _LIVE_INDEX, ["concept", "trade_date"])
 
     def store(arrivals: DataFrame, batch_no: int) -> None:
-        load_id = f"{batch_no:09d}"
-        quotes = seen.read(without_load=load_id).unionByName(arrivals)
+        quotes = seen.read(without_load=load_id(batch_no)).unionByName(arrivals)
 
         def update_index() -> None:
             touched = Calendar.of(arrivals, "trade_date")
@@ -40,10 +39,10 @@ def stream_concept_returns(
                 holdings = Holdings.of(log, touched.number(quotes), touched.days[0], touched.days[-1], "asof")
                 live_index.upsert(_index_with_breadth(holdings), batch_no)
 
-        concurrently(spark, update_index, lambda: seen.append(arrivals, load_id))
+        concurrently(spark, update_index, lambda: seen.append(arrivals, load_id(batch_no)))
 
     stream = returns.usable(stream_table(spark, data_dir, "stock_returns", files_per_batch))
-    catch_up(stream.writeStream.foreachBatch(store), warehouse, "concept_returns")
+    catch_up(stream, store, warehouse, "concept_returns")
     return live_index.read()
 
 

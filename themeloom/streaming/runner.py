@@ -3,29 +3,31 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from themeloom.scaling.runtime import materialize
 from themeloom.sources.warehouse import Warehouse
 
+BatchHandler = Callable[[DataFrame, int], None]
 
-def catch_up(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
-    """Process all available input, keeping offsets and state in the checkpoint called `name`."""
-    writer = writer.option("checkpointLocation", warehouse.path_of(f"checkpoints/{name}"))
-    writer.trigger(availableNow=True).start().awaitTermination()
 
+def load_id(batch_no: int) -> str:
+    """The name under which a batch appends to a table."""
+    return f"{batch_no:09d}"
 
-def catch_up_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], warehouse: Warehouse, name: str
-) -> None:
-    """`catch_up`, passing each batch of new or updated rows to `handle`.
 
-    Spark replays a batch after a failure, so `handle` must store its work under the batch number. The
-    batch is computed first and exactly once: stateful steps have to commit their state even when
-    `handle` finds its work done, and must not run again for each of its outputs.
+def catch_up(stream: DataFrame, handle: BatchHandler, warehouse: Warehouse, name: str) -> None:
+    """Pass all available input to `handle`, keeping offsets and state in the checkpoint called `name`.
+
+    Spark replays a batch after a failure, so `handle` must store its work under the batch number.
     """
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(availableNow=True)
+    writer.start(checkpointLocation=warehouse.path_of(f"checkpoints/{name}")).awaitTermination()
+
 
-    def compute_and_handle(batch: DataFrame, batch_no: int) -> None:
-        handle(materialize(batch), batch_no)
+def catch_up_stateful(stream: DataFrame, handle: BatchHandler, warehouse: Warehouse, name: str) -> None:
+    """`catch_up` for an aggregation, whose batches hold the groups that changed.
 
-    catch_up(stream.writeStream.outputMode("update").foreachBatch(compute_and_handle), warehouse, name)
+    Each batch is computed first and exactly once: the state has to be committed even when `handle` finds
+    its work done, and must not be updated again for each of its outputs.
+    """
+    catch_up(stream, lambda batch, batch_no: handle(materialize(batch), batch_no), warehouse, name)

@@ -51,7 +51,8 @@ def test_each_refresh_appends_once_in_arrival_order_and_sets_failures_aside(spar
 
     rejects = rows_of(stored.appendable("quarantine/fetched_constituents").read(), "reject_reason")
     assert set(rejects) == {("missing_code",), ("bad_date",), ("unknown_concept",)}
-    failures = dict(rows_of(stored.appendable("quarantine/constituents_failed_concepts").read(), "concept_id", "outcome"))
+    failed_concepts = stored.appendable("quarantine/constituents_failed_concepts").read()
+    failures = dict(rows_of(failed_concepts, "concept_id", "outcome"))
     assert failures["02"] == "not_fetched"
     assert not failures.keys() & set(run_sql("constituent_ingest", awkward_dir)["concept_id"].to_pylist())
 
@@ -114,5 +115,6 @@ def test_an_index_update_rewrites_only_the_days_that_new_rows_touch(spark, tmp_p
     untouched = (0.0, 0.0, "kept")
     assert update(returns) == update(returns) == [(1.0, 1.0, "kept"), (3.0, 2.0, "restated"), untouched, untouched]
     later = update([*returns, quote("01-05", "B", 5.0, datetime(2023, 12, 2))])
-    assert later == [(1.0, 1.0, "kept"), (3.0, 3.0, "kept"), (0.0, None, "new"), untouched, untouched, (5.0, None, "new")]
+    assert later[:3] == [(1.0, 1.0, "kept"), (3.0, 3.0, "kept"), (0.0, None, "new")]
+    assert later[3:] == [untouched, untouched, (5.0, None, "new")]
     assert dates_written(output, "revised_index") == [["2023-01-03", "2023-01-04"], ["2023-01-04"], ["2023-01-05"]]

@@ -32,9 +32,9 @@ BAD_NUMBERS = [None, "", " ", "NaN", "nan", "Infinity", "1e999", "1,5", "1d", "0
 ODD_NUMBERS = [" 7 ", "+.5", "5.", "1e2", "-3"]
 
 
-def awkward_tables() -> dict[str, list[dict]]:
-    """The rows of all input tables, the same on every call."""
-    random = Random(7)
+def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
+    """The rows of all input tables, the same for the same seed."""
+    random = Random(seed)
     return {
         "membership_log": _log(random),
         "stock_returns": _returns(random),

@@ -2,6 +2,7 @@
 
 import csv
 import json
+from unittest.mock import MagicMock
 
 from tests.awkward_data import NAMES
 from tests.support import day, rows_of
@@ -49,12 +50,22 @@ def test_a_chart_is_one_ordered_document_unless_it_is_overlong(spark, tmp_path):
     assert numbers == {(name, 0): [1, 2, 3] for name in lengths} | {("long", 1): [4, 5, 6], ("long", 2): [7]}
 
 
-def test_database_reads_are_split_by_date_and_tables_get_their_widths(spark):
-    assert jdbc.range_options("day", DAYS[0], DAYS[2], max_connections=16) == {
-        "partitionColumn": "day",
-        "lowerBound": "2023-01-03",
-        "upperBound": "2023-01-06",
-        "numPartitions": "3",
-    }
-    options = jdbc.column_type_options(spark.sql("SELECT 'A' AS symbol, 'AI' AS concept, 1 AS other"))
-    assert options == {"createTableColumnTypes": "symbol VARCHAR(9), concept VARCHAR(30)"}
+def test_a_database_read_is_split_by_date_and_typed(spark):
+    session = MagicMock()
+    options = session.read.format("jdbc").options
+    options.return_value.load.return_value = spark.sql(
+        "SELECT * FROM VALUES (TIMESTAMP '2023-01-05 15:00', 'A', 1.50, 0), (TIMESTAMP '2023-01-06', 'A', 2.00, 0)"
+        " AS prices(day, code, change, unused)"
+    )
+    rows = jdbc.read_returns(session, {"url": "jdbc:none"}, "prices", DAYS[0], DAYS[2], ("day", "code", "change"))
+    assert rows_of(rows) == [(DAYS[2], "A", 1.5)]
+    split = {"partitionColumn": "day", "lowerBound": "2023-01-03", "upperBound": "2023-01-06", "numPartitions": "3"}
+    options.assert_called_once_with(url="jdbc:none", dbtable="prices", **split)
+
+
+def test_a_database_table_is_created_with_the_widths_of_the_log():
+    rows = MagicMock(columns=["symbol", "concept", "other"])
+    jdbc.append_rows(rows, {"url": "jdbc:none"}, "log")
+    options = rows.write.format("jdbc").options
+    assert options.call_args.kwargs["createTableColumnTypes"] == "symbol VARCHAR(9), concept VARCHAR(30)"
+    options().mode.assert_called_once_with("append")

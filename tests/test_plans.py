@@ -35,11 +35,12 @@ def test_no_nested_loop_single_task_or_python(plan, name):
     assert re.findall("NestedLoop|CartesianProduct|SinglePartition|Python|InArrow|InPandas", plan(name)) == []
 
 
-def test_the_index_broadcasts_nothing_and_shuffles_no_daily_rows(plan):
+def test_the_index_broadcasts_nothing_and_shuffles_no_daily_exposures(plan):
     text = plan("concept_return_index_asof")
     assert "Broadcast" not in text
     shuffled_columns = re.findall(r"\) Exchange\nInput .*", text)
-    assert shuffled_columns and not any("day_no" in columns for columns in shuffled_columns)
+    [daily_rows] = [columns for columns in shuffled_columns if "day_no" in columns]
+    assert re.findall(r"(\w+)#", daily_rows) == ["symbol", "pct_chg", "day_no"]
 
 
 def test_dates_and_columns_are_pruned_at_the_scan(plan):

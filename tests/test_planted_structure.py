@@ -87,6 +87,12 @@ def test_clusters_do_not_depend_on_how_the_input_is_partitioned(spark):
     assert rows_of(first, "id", "cluster_no") == rows_of(second, "id", "cluster_no")
 
 
+@pytest.mark.parametrize("n_vectors", [0, 1, 2])
+def test_fewer_vectors_than_clusters_each_get_their_own(spark, n_vectors):
+    clusters = cluster_vectors(random_vectors(spark, n_vectors, 4)[1], 12)
+    assert rows_of(clusters, "cluster_no", "distance") == [(number, 0.0) for number in range(n_vectors)]
+
+
 def test_only_new_and_unlisted_co_movement_is_proposed_as_a_theme(spark):
     random = np.random.default_rng(1)
     returns = random.standard_normal((60, 180)) + 2 * random.standard_normal(180)

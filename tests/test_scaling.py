@@ -84,6 +84,6 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 
 
 def test_concurrent_actions_keep_their_order_and_raise_their_errors(spark):
-    assert concurrently(spark, spark.range(3).count, spark.range(2).count) == [3, 2]
+    assert concurrently(spark, spark.range(3).count, spark.range(2).count) == (3, 2)
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, spark.range(3).count, lambda: 1 / 0)

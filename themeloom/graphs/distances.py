@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from themeloom.graphs.network import Network
-from themeloom.operators.event_log import union_batches
+from themeloom.operators.merge import union_batches
 from themeloom.scaling.runtime import materialize
 
 

@@ -95,7 +95,7 @@ def _challengers(edges_with_bar: DataFrame, as_peers: DataFrame) -> DataFrame:
         lambda: crowded_keys(members, "concept", "level"),
     )
     return (
-        tiled_join(seekers, members, tuple(crowded), (["symbol"], ["peer"]))
+        tiled_join(seekers, members, crowded, (["symbol"], ["peer"]))
         .where("symbol != peer AND weight * peer_weight + broader * peer_broader > bar")
         .select(*_CANDIDATE)
         .distinct()

@@ -15,8 +15,9 @@ def cluster_vectors(vectors: DataFrame, n_clusters: int, max_iterations: int = 3
     if points.isEmpty():
         return points.selectExpr("id", "0 AS cluster_no", "0D AS distance")
     points = points.withColumn("features", array_to_vector("vector"))
-    model = KMeans(k=n_clusters, maxIter=max_iterations, seed=seed, predictionCol="cluster_no").fit(points)
-    assigned = model.transform(points)
+    # Spark's default solver fails when there are fewer distinct points than clusters.
+    k_means = KMeans(k=n_clusters, maxIter=max_iterations, seed=seed, solver="row", predictionCol="cluster_no")
+    assigned = k_means.fit(points).transform(points)
     centres = (
         assigned.selectExpr("cluster_no", "posexplode(vector) AS (day_no, x)")
         .groupBy("cluster_no", "day_no")

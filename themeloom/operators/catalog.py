@@ -5,16 +5,40 @@ itself while it is small.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.scaling.skew import crowded_keys, lookup_join, salted_join
+from themeloom.scaling.skew import HotKeys, crowded_keys, lookup_join, salted_join
 
 STORED_ORDER = ("seq",)
 FEED_ORDER = ("response_id", "item_no")
 
 
+@dataclass(frozen=True)
+class Names:
+    """Catalog entries, and the ids that have so many of them that one task should not label their rows."""
+
+    entries: DataFrame
+    crowded_ids: HotKeys
+
+    @classmethod
+    def of(cls, entries: DataFrame) -> "Names":
+        """Count the entries of each id."""
+        return cls(entries, crowded_keys(entries, "concept_id"))
+
+    def resolved(self, order: Sequence[str] = STORED_ORDER) -> "Names":
+        """Only each name's last entry."""
+        return Names(ids_by_name(self.entries, order), self.crowded_ids)
+
+    def label(self, rows: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
+        """Repeat each row under every entry of its `concept_id`; the columns `by` tell an id's rows apart."""
+        if self.crowded_ids:
+            return salted_join(rows, self.entries, self.crowded_ids, by, how)
+        return rows.join(self.entries, "concept_id", how)
+
+
 def ids_by_name(catalog: DataFrame, order: Sequence[str] = STORED_ORDER) -> DataFrame:
     """One id per name."""
     return catalog.groupBy("concept").agg(F.max_by("concept_id", F.struct(*order)).alias("concept_id"))
@@ -42,14 +66,6 @@ def resolve(named: DataFrame, catalog: DataFrame) -> DataFrame:
     return lookup_join(named, ids_by_name(catalog), "concept", how="left")
 
 
-def with_names(rows: DataFrame, entries: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
-    """Repeat each row under every entry of its `concept_id`; the columns `by` tell an id's rows apart."""
-    many_names = crowded_keys(entries, "concept_id")
-    if many_names:
-        return salted_join(rows, entries, many_names, by, how)
-    return rows.join(entries, "concept_id", how)
-
-
 def merge_names(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     """Merge two catalogs that have one row per id. Fetched names win, and no id is dropped."""
     before = stored.selectExpr("concept_id", "concept AS previous_name")

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from themeloom.functions.parsing import wall_clock
 from themeloom.functions.status import canonical_status, is_addition, is_removal
+from themeloom.operators.merge import union_batches
 from themeloom.operators.records import reject_where
 from themeloom.schemas import LOG_WIDTHS
 
@@ -40,11 +40,6 @@ def reject_too_wide(checked: DataFrame) -> DataFrame:
     return reject_where(checked, too_wide, "too_wide")
 
 
-def union_batches(first: DataFrame, *others: DataFrame) -> DataFrame:
-    """Stack batches by column name, keeping repeats. A column that a batch lacks is null there."""
-    return reduce(lambda stack, batch: stack.unionByName(batch, allowMissingColumns=True), others, first)
-
-
 def count_by_concept(**tables: DataFrame) -> DataFrame:
     """Per concept in any of the tables, its number of rows in each, under the table's keyword."""
     counts = [rows.groupBy("concept").agg(F.count("*").alias(name)) for name, rows in tables.items()]

@@ -99,7 +99,8 @@ def rolling_band(heat: HeatSeries, band: Band) -> DataFrame:
 
 def signals(heat: HeatSeries, band: Band) -> DataFrame:
     """Fill the index level, and add the breakout `signal` and each row's `point_no` in its series."""
-    return heat.scan(totals={"point_no": F.lit(1)}, carried=_level(), trailing=band.apply, lookback=band.rows)
+    scanned = heat.scan(totals={"point_no": F.lit(1)}, carried=_level(), trailing=band.apply, lookback=band.rows)
+    return scanned.select(*heat.rows.columns, "signal", "point_no")
 
 
 def breakouts(named_signals: DataFrame) -> DataFrame:
@@ -143,10 +144,9 @@ def sweep(heat: HeatSeries, windows: Sequence[int], widths: Sequence[float]) ->
     )
 
 
-def closing_vectors(observations: DataFrame, value: str, calendar: Calendar, name: str) -> DataFrame:
+def closing_vectors(heat: HeatSeries, value: str, calendar: Calendar, name: str) -> DataFrame:
     """Per id, the array `name` with the `value` of each trading day's last observation, unfilled."""
-    numbered = calendar.number(observations)
-    return day_vectors(numbered, "concept_id", f"max_by({value}, seq)", len(calendar), name)
+    return day_vectors(calendar.number(heat.rows), heat.long, f"max_by({value}, seq)", len(calendar), name)
 
 
 def _level() -> dict[str, Column]:

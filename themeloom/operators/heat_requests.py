@@ -7,7 +7,7 @@ from themeloom.functions.dates import parse_range
 from themeloom.functions.evaluation import compute_once
 from themeloom.operators.catalog import resolve
 from themeloom.operators.heat import Band, HeatSeries
-from themeloom.scaling.skew import HotKeys, salted_join, tiled_join
+from themeloom.scaling.skew import HotKeys, salted_join, summarize_by_key, tiled_join
 
 # How many observations a request is assumed to meet, when deciding whether a concept is asked for too
 # often for one task.
@@ -30,18 +30,22 @@ def popular_concepts(checked: DataFrame) -> HotKeys:
     return HotKeys.find(checked, "concept_id", fan_out=_ROWS_PER_REQUEST)
 
 
-def selections(checked: DataFrame, observations: DataFrame, popular: HotKeys) -> DataFrame:
+def selections(checked: DataFrame, heat: HeatSeries, popular: HotKeys) -> DataFrame:
     """Add what each request selects: `n_rows`, `first_date`, `last_date` and the `last_seq` on that date.
 
     Observations are first reduced to one tally per id and date, so the work per request is bounded by
     the length of the history, however often dates repeat.
     """
-    histories = (
-        observations.groupBy("concept_id", "trade_date")
-        .agg(F.expr("count(*) AS n_rows"), F.expr("max(seq) AS last_seq"))
-        .groupBy("concept_id")
-        .agg(F.expr("collect_list(struct(trade_date, n_rows, last_seq)) AS days"))
-    )
+
+    def tally(observations: DataFrame) -> DataFrame:
+        return (
+            observations.groupBy("concept_id", "trade_date")
+            .agg(F.expr("count(*) AS n_rows"), F.expr("max(seq) AS last_seq"))
+            .groupBy("concept_id")
+            .agg(F.expr("collect_list(struct(trade_date, n_rows, last_seq)) AS days"))
+        )
+
+    histories = summarize_by_key(heat.rows, heat.long, tally)
     in_range = F.expr("filter(days, day -> day.trade_date BETWEEN bounds.from_date AND bounds.to_date)")
     return (
         salted_join(checked, histories, popular, by=["request_id"], how="left")
@@ -77,7 +81,7 @@ def answers(checked: DataFrame, heat: HeatSeries, popular: HotKeys, band: Band)
         lookback=band.rows,
     ).withColumn("month", F.trunc("trade_date", "month"))
     months = "explode(sequence(trunc(first_date, 'month'), last_date, INTERVAL 1 MONTH)) AS month"
-    selected = selections(checked.where("outcome = 'ok'"), heat.rows, popular)
+    selected = selections(checked.where("outcome = 'ok'"), heat, popular)
     wanted = selected.selectExpr("*", "bounds.latest_only", months)
     return (
         tiled_join(history, wanted, (heat.long, popular), (["seq"], ["request_id"]), also_on=["month"])

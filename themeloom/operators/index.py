@@ -19,8 +19,8 @@ from themeloom.operators.calendars import Calendar
 from themeloom.operators.membership import exposure_intervals
 from themeloom.operators.returns import Market
 from themeloom.operators.vectors import dense_vectors
-from themeloom.scaling.runtime import concurrently, materialize, spread
-from themeloom.scaling.skew import HotKeys, salted_join
+from themeloom.scaling.runtime import concurrently, materialize
+from themeloom.scaling.skew import HotKeys, salted_join, summarize_by_key
 
 Alignment = Literal["anchored", "asof"]
 
@@ -89,17 +89,11 @@ class Holdings:
     def per_concept(self, spans: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply `summarize`, which expands spans to days and aggregates them within each concept.
 
-        An ordinary concept is gathered in one task while its spans are still compact. A large one stays
-        spread over the cluster, and only its partial aggregates are shuffled. Every concept also gets a
-        blank span over the whole calendar, so that none of its days is missing.
+        Every concept also gets a blank span over the whole calendar, so that none of its days is missing.
         """
         blanks = self.concepts.selectExpr("concept", "0 AS first_day", f"{len(self.calendar)} AS stop_day")
         spans = spans.unionByName(blanks.where("stop_day > 0"), allowMissingColumns=True)
-        if not self.large_concepts:
-            return summarize(spread(spans, "concept"))
-        is_large = self.large_concepts.contains()
-        ordinary = summarize(spread(spans.where(~is_large), "concept"))
-        return ordinary.unionByName(summarize(spans.where(is_large)))
+        return summarize_by_key(spans, self.large_concepts, summarize)
 
 
 def day_spans(intervals: DataFrame, calendar: Calendar) -> DataFrame:

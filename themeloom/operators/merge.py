@@ -1,11 +1,17 @@
-"""Keyed upserts."""
+"""Combining batches: plain stacking and keyed upserts."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def union_batches(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """Stack batches by column name, keeping repeats. A column that a batch lacks is null there."""
+    return reduce(lambda stack, batch: stack.unionByName(batch, allowMissingColumns=True), others, first)
+
+
 def last_per_key(
     rows: DataFrame, keys: Sequence[str], values: Sequence[str], order: Sequence[str]
 ) -> DataFrame:

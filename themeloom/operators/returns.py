@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from themeloom.functions.parsing import is_finite
 from themeloom.operators.calendars import Calendar
 from themeloom.operators.vectors import day_vectors
+from themeloom.scaling.runtime import concurrently
+from themeloom.scaling.skew import HotKeys
 
 
 def between(returns: DataFrame, start: date, end: date) -> DataFrame:
@@ -30,16 +32,20 @@ def daily_means(quotes: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Market:
-    """Usable return rows and the trading calendar that they define."""
+    """Usable return rows, the trading calendar that they define, and the stocks with very many rows."""
 
     quotes: DataFrame
     calendar: Calendar
+    busy_stocks: HotKeys
 
     @classmethod
     def of(cls, returns: DataFrame) -> "Market":
-        """The market of these rows. Finding its days costs one small aggregation."""
+        """The market of these rows, which costs two aggregations with small results."""
         quotes = usable(returns)
-        return cls(quotes, Calendar.of(quotes, "trade_date"))
+        calendar, busy_stocks = concurrently(
+            quotes.sparkSession, lambda: Calendar.of(quotes, "trade_date"), lambda: HotKeys.find(returns, "symbol")
+        )
+        return cls(quotes, calendar, busy_stocks)
 
     def daily(self) -> DataFrame:
         """`daily_means` with each day's number."""
@@ -48,7 +54,7 @@ class Market:
     def vectors(self, name: str = "returns") -> DataFrame:
         """Per stock, its daily returns as one array over the calendar."""
         numbered = self.quotes.withColumn("day_no", self.calendar.day_from("trade_date"))
-        return day_vectors(numbered, "symbol", "avg(pct_chg)", len(self.calendar), name)
+        return day_vectors(numbered, self.busy_stocks, "avg(pct_chg)", len(self.calendar), name)
 
     def mean_returns(self) -> DataFrame:
         """The mean return of all stocks, as one row per `day_no`: never more rows than the calendar."""

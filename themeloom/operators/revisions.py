@@ -1,5 +1,6 @@
 """Revisions of a stored return index by returns that arrive late or are corrected."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,6 @@ from pyspark.sql import functions as F
 
 from themeloom.operators.calendars import Calendar
 from themeloom.operators.index import Holdings, return_index
-from themeloom.operators.returns import Market
 
 
 def first_edition(holdings: Holdings) -> DataFrame:
@@ -34,7 +34,7 @@ def revise(stored: DataFrame, holdings: Holdings, arrivals: DataFrame) -> DataFr
     `change_kind` is new if there was none, restated if a row among `arrivals` concerns a stock that the
     concept held that day, whether or not the value moved, and otherwise kept.
     """
-    arrived = Market(arrivals, holdings.calendar).vectors("arrived")
+    arrived = replace(holdings.market, quotes=arrivals).vectors("arrived")
     spans = holdings.attach(holdings.priced_spans(), arrived, "arrived")
     is_restated = F.expr("bool_or(get(arrived, day_no - first_day) IS NOT NULL) AS is_restated")
     previous = holdings.calendar.number(stored).selectExpr(

@@ -9,28 +9,32 @@ from pyspark.sql import functions as F
 
 from themeloom.functions.evaluation import compute_once
 from themeloom.functions.stats import NOISE
+from themeloom.scaling.skew import HotKeys, summarize_by_key
 
 _BLOCK_DAYS = 16
 
 
-def day_vectors(rows: DataFrame, key: str, aggregate: str, n_days: int, name: str) -> DataFrame:
-    """Per `key`, the array `name` with the SQL `aggregate` of each `day_no`'s rows; null where none.
+def day_vectors(rows: DataFrame, hot: HotKeys, aggregate: str, n_days: int, name: str) -> DataFrame:
+    """Per value of `hot.keys`, the array `name` with the SQL `aggregate` of each `day_no`; null where none.
 
-    Days are first aggregated in fixed-width blocks. That is a hash aggregation with a map-side combine,
-    so repeated rows collapse before the shuffle and only a few rows per key are left to collect.
+    Days are first aggregated in fixed-width blocks. That needs only a hash table, and leaves just a few
+    rows per key for the slower step of collecting them.
     """
     slots = ", ".join(f"{aggregate} FILTER (WHERE slot = {slot})" for slot in range(_BLOCK_DAYS))
-    blocks = (
-        rows.selectExpr("*", f"int(day_no DIV {_BLOCK_DAYS}) AS block", f"day_no % {_BLOCK_DAYS} AS slot")
-        .groupBy(key, "block")
-        .agg(F.expr(f"array({slots}) AS slots"))
-        .groupBy(key)
-        .agg(F.expr("map_from_entries(collect_list(struct(block, slots))) AS blocks"))
-    )
     every_block = f"sequence(0, {max(n_days - 1, 0) // _BLOCK_DAYS})"
     block_or_gap = f"block -> coalesce(blocks[block], array_repeat(double(NULL), {_BLOCK_DAYS}))"
-    return blocks.selectExpr(
-        key, f"slice(flatten(transform({every_block}, {block_or_gap})), 1, {n_days}) AS {name}"
+
+    def pack(days: DataFrame) -> DataFrame:
+        return (
+            days.selectExpr("*", f"int(day_no DIV {_BLOCK_DAYS}) AS block", f"day_no % {_BLOCK_DAYS} AS slot")
+            .groupBy(*hot.keys, "block")
+            .agg(F.expr(f"array({slots}) AS slots"))
+            .groupBy(*hot.keys)
+            .agg(F.expr("map_from_entries(collect_list(struct(block, slots))) AS blocks"))
+        )
+
+    return summarize_by_key(rows, hot, pack).selectExpr(
+        *hot.keys, f"slice(flatten(transform({every_block}, {block_or_gap})), 1, {n_days}) AS {name}"
     )
 
 

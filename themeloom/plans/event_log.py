@@ -25,7 +25,7 @@ def membership_normalize(spark: SparkSession, data_dir: str, *, output: str | No
 def batch_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the log together with the delivery that waits to be appended, whose rows have no seq yet."""
     waiting = records.accepted(_checked_delivery(spark, data_dir)).select(*EVENT_COLUMNS)
-    return event_log.union_batches(read_table(spark, data_dir, "membership_log"), waiting)
+    return merge.union_batches(read_table(spark, data_dir, "membership_log"), waiting)
 
 
 def membership_log_append(
@@ -39,7 +39,7 @@ def membership_log_append(
     log = warehouse.appendable("membership_log", MEMBERSHIP_LOG)
     _, checked = concurrently(
         spark,
-        lambda: log.append(read_table(spark, data_dir, "membership_log"), "initial"),
+        lambda: log.create(read_table(spark, data_dir, "membership_log")),
         lambda: materialize(event_log.reject_too_wide(_checked_delivery(spark, data_dir))),
     )
     before = log.read(without_load=load_id)

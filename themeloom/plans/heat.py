@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from themeloom.defaults import PERIOD_END, PERIOD_START
 from themeloom.operators import catalog, feed, heat, heat_requests, merge, records
+from themeloom.operators.catalog import Names
 from themeloom.operators.heat import Band, HeatSeries
 from themeloom.plans.loading import load_heat, load_ids, load_signals
 from themeloom.scaling.runtime import concurrently, materialize
@@ -62,19 +63,19 @@ def concept_heat_index(
 
     Unreadable rows, and names that the catalog lacks, are reported under `quarantine/`.
     """
-    raw, ids = read_table(spark, data_dir, "raw_heat"), load_ids(spark, data_dir)
+    raw, entries = read_table(spark, data_dir, "raw_heat"), read_table(spark, data_dir, "concept_catalog")
     warehouse, reports = Warehouse(spark, output), {}
     if concepts is not None:
-        wanted = spark.range(1).select(F.explode(F.lit(list(concepts)).cast("array<string>")).alias("concept"))
-        reports["quarantine/unknown_concepts"] = wanted.join(ids, "concept", "left_anti").distinct()
-        ids = ids.join(wanted, "concept", "left_semi")
-        raw = raw.join(ids, "concept_id", "left_semi").select(*raw.columns)
+        wanted = spark.createDataFrame([(name,) for name in set(concepts)], "concept STRING")
+        reports["quarantine/unknown_concepts"] = wanted.join(entries, "concept", "left_anti")
+        entries = entries.where(F.col("concept").isin(list(concepts)))
+        raw = raw.join(entries.select("concept_id").distinct(), "concept_id", "left_semi").select(*raw.columns)
     reports["quarantine/heat"] = records.rejected(records.check_heat(raw))
 
     def store_signals() -> DataFrame:
-        signals = heat.signals(HeatSeries.of(raw).between(start, end), Band(width=band_width))
-        named = catalog.with_names(signals, ids, by=["seq"])
-        return warehouse.versioned("heat_index", HEAT_INDEX).replace(named)
+        series, names = concurrently(spark, lambda: HeatSeries.of(raw), lambda: Names.of(entries).resolved())
+        signals = heat.signals(series.between(start, end), Band(width=band_width))
+        return warehouse.versioned("heat_index", HEAT_INDEX).replace(names.label(signals, by=["seq"]))
 
     return concurrently(spark, store_signals, lambda: warehouse.replace_all(reports))[0]
 
@@ -110,8 +111,10 @@ def signal_parameter_sweep(
 def heat_range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each heat request and report how many observations, from when to when, it selects."""
     checked = _checked_requests(spark, data_dir)
-    observations = records.clean_heat(read_table(spark, data_dir, "raw_heat"))
-    selected = heat_requests.selections(checked, observations, heat_requests.popular_concepts(checked))
+    series, popular = concurrently(
+        spark, lambda: load_heat(spark, data_dir), lambda: heat_requests.popular_concepts(checked)
+    )
+    selected = heat_requests.selections(checked, series, popular)
     return selected.select("request_id", "outcome", "n_rows", "first_date", "last_date")
 
 

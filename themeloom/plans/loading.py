@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from themeloom.operators import catalog, heat, membership, returns
+from themeloom.operators.catalog import Names
 from themeloom.operators.heat import Band, HeatSeries
 from themeloom.operators.index import Alignment, Holdings
 from themeloom.operators.returns import Market
+from themeloom.scaling.runtime import concurrently
 from themeloom.sources.inputs import read_table
 
 
@@ -39,12 +41,24 @@ def load_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.ids_by_name(read_table(spark, data_dir, "concept_catalog"))
 
 
+def load_names(spark: SparkSession, data_dir: str) -> Names:
+    """`load_ids`, prepared for labelling many rows per id."""
+    return Names.of(read_table(spark, data_dir, "concept_catalog")).resolved()
+
+
 def load_heat(spark: SparkSession, data_dir: str) -> HeatSeries:
     """The whole stored heat history."""
     return HeatSeries.of(read_table(spark, data_dir, "raw_heat"))
 
 
+def load_holdings_and_heat(spark: SparkSession, data_dir: str, start: date, end: date) -> tuple[Holdings, HeatSeries]:
+    """The as-of holdings of a period and the heat history, prepared side by side."""
+    return concurrently(
+        spark, lambda: load_holdings(spark, data_dir, start, end, "asof"), lambda: load_heat(spark, data_dir)
+    )
+
+
 def load_signals(spark: SparkSession, data_dir: str, start: date, end: date) -> DataFrame:
     """Every catalog concept's heat rows of a period, with breakouts above the standard band."""
-    signals = heat.signals(load_heat(spark, data_dir).between(start, end), Band())
-    return catalog.with_names(signals, load_ids(spark, data_dir), by=["seq"])
+    series, names = concurrently(spark, lambda: load_heat(spark, data_dir), lambda: load_names(spark, data_dir))
+    return names.label(heat.signals(series.between(start, end), Band()), by=["seq"])

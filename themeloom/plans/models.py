@@ -13,10 +13,10 @@ from themeloom.models.neighbours import nearest_neighbours
 from themeloom.models.principal_components import principal_components
 from themeloom.models.pure_returns import ridge_by_concept
 from themeloom.models.removals import forecast_removals
-from themeloom.operators import catalog, index, returns
+from themeloom.operators import index, returns
 from themeloom.operators.heat import Band
 from themeloom.operators.vectors import unit_vectors
-from themeloom.plans.loading import load_heat, load_holdings, load_ids, load_market, load_members, load_quotes
+from themeloom.plans.loading import load_heat, load_holdings, load_market, load_members, load_names, load_quotes
 from themeloom.sources.inputs import read_table
 
 
@@ -84,7 +84,7 @@ def breakout_forecast(
 ) -> DataFrame:
     """Predict from each heat row after the training period whether the next one is a breakout."""
     forecasts = forecast_breakouts(load_heat(spark, data_dir).between(start, end), training_end, Band())
-    named = catalog.with_names(forecasts, load_ids(spark, data_dir), by=["seq"])
+    named = load_names(spark, data_dir).label(forecasts, by=["seq"])
     return named.select("concept", "seq", "trade_date", "next_signal", "probability")
 
 

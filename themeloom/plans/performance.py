@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themeloom.defaults import PERIOD_END, PERIOD_START
-from themeloom.operators import heat, index, performance, records
-from themeloom.plans.loading import load_holdings, load_ids, load_market
+from themeloom.operators import heat, index, performance
+from themeloom.plans.loading import load_holdings, load_holdings_and_heat, load_ids, load_market
 from themeloom.sources.inputs import read_table
 
 
@@ -49,9 +49,8 @@ def index_tracking(
     spark: SparkSession, data_dir: str, *, start: date = PERIOD_START, end: date = PERIOD_END
 ) -> DataFrame:
     """Measure how closely the computed returns follow the index level that the feed itself reports."""
-    holdings = load_holdings(spark, data_dir, start, end, "asof")
-    observations = records.clean_heat(read_table(spark, data_dir, "raw_heat"))
-    levels = heat.closing_vectors(observations, "concept_index", holdings.calendar, "levels")
+    holdings, series = load_holdings_and_heat(spark, data_dir, start, end)
+    levels = heat.closing_vectors(series, "concept_index", holdings.calendar, "levels")
     return performance.tracking(holdings, levels.join(load_ids(spark, data_dir), "concept_id"))
 
 

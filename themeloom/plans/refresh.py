@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from themeloom import schemas
 from themeloom.defaults import PERIOD_END, PERIOD_START, RUN_TIME
-from themeloom.operators import event_log
+from themeloom.operators import merge
 from themeloom.operators.heat import Band
 from themeloom.operators.index import Holdings
 from themeloom.plans import stages
@@ -64,7 +64,7 @@ def full_refresh_run(
             finished.write_json(f"{name}.json", {"stage": name, "row_counts": counts})
 
     def extend_log() -> dict[str, DataFrame]:
-        log.append(read_table(spark, data_dir, "membership_log"), "initial")
+        log.create(read_table(spark, data_dir, "membership_log"))
         return {"membership_log": stages.append_feed_events(responses, run_time, warehouse)}
 
     def build_index() -> dict[str, DataFrame]:
@@ -91,7 +91,7 @@ def _reconcile(warehouse: Warehouse, snapshot_load_id: str) -> DataFrame:
     """Per concept, what each stored table holds for it."""
     log = warehouse.appendable("membership_log", schemas.MEMBERSHIP_LOG).read()
     stocks = warehouse.appendable("concept_stocks", schemas.MEMBERSHIP_MAPS["concept_stocks"])
-    rows = event_log.union_batches(
+    rows = merge.union_batches(
         log.select("concept", "seq"),
         stocks.read_load(snapshot_load_id).select("concept", "n_stocks"),
         warehouse.versioned("feed_heat", schemas.FEED_HEAT).read().select("concept", "signal"),

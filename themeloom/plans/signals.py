@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from themeloom.defaults import PERIOD_END, PERIOD_START
-from themeloom.operators import feed, heat, membership, news, records, signal_studies
-from themeloom.plans.loading import load_holdings, load_ids, load_signals
+from themeloom.operators import feed, heat, membership, news, signal_studies
+from themeloom.plans.loading import load_holdings, load_holdings_and_heat, load_ids, load_signals
 from themeloom.scaling.runtime import concurrently
 from themeloom.scaling.skew import HotKeys
 from themeloom.sources.inputs import read_table
@@ -56,7 +56,6 @@ def heat_return_lead_lag(
     spark: SparkSession, data_dir: str, *, start: date = PERIOD_START, end: date = PERIOD_END
 ) -> DataFrame:
     """Correlate each concept's changes in heat with its returns up to three days earlier and later."""
-    holdings = load_holdings(spark, data_dir, start, end, "asof")
-    observations = records.clean_heat(read_table(spark, data_dir, "raw_heat"))
-    heats = heat.closing_vectors(observations, "hot_index", holdings.calendar, "heats")
+    holdings, series = load_holdings_and_heat(spark, data_dir, start, end)
+    heats = heat.closing_vectors(series, "hot_index", holdings.calendar, "heats")
     return signal_studies.lead_lag(heats.join(load_ids(spark, data_dir), "concept_id"), holdings)

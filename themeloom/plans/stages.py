@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from themeloom import schemas
 from themeloom.functions.parsing import wall_clock
-from themeloom.operators import catalog, event_log, feed, heat, index, records, snapshots
+from themeloom.operators import event_log, feed, heat, index, records, snapshots
 from themeloom.operators.calendars import Calendar
-from themeloom.operators.catalog import FEED_ORDER
+from themeloom.operators.catalog import FEED_ORDER, Names
 from themeloom.operators.heat import Band, HeatSeries
 from themeloom.operators.index import Holdings
 from themeloom.scaling.runtime import concurrently, materialize
 from themeloom.sources.warehouse import Warehouse, run_id
 
-_EVENT_ORDER = ("entry_response_id", "entry_no", "response_id", "item_no")
+_ENTRY_ORDER = ("entry_response_id", "entry_no")
+_EVENT_ORDER = (*_ENTRY_ORDER, *FEED_ORDER)
 
 
 def append_feed_events(responses: DataFrame, run_time: datetime, warehouse: Warehouse) -> DataFrame:
@@ -23,10 +24,9 @@ def append_feed_events(responses: DataFrame, run_time: datetime, warehouse: Ware
 
     Events arrive in the order of the catalog, and within a concept in the order of its records.
     """
-    answers, entries, failures = _latest_fetch(responses, "constituents")
-    entries = entries.withColumnsRenamed({"response_id": "entry_response_id", "item_no": "entry_no"})
+    answers, names, failures = _latest_fetch(responses, "constituents")
     typed = records.check_constituents(feed.constituent_records(answers))
-    named = catalog.with_names(typed, entries, by=FEED_ORDER, how="left")
+    named = names.label(typed, by=FEED_ORDER, how="left")
     log, load_id = warehouse.appendable("membership_log", schemas.MEMBERSHIP_LOG), run_id(run_time)
     checked, first_seq, _ = concurrently(
         warehouse.spark,
@@ -70,7 +70,7 @@ def store_return_index(holdings: Holdings, warehouse: Warehouse) -> DataFrame:
 
 def store_feed_heat(responses: DataFrame, band: Band, warehouse: Warehouse) -> DataFrame:
     """Replace the stored heat series with those of the latest heat answers, and return them as stored."""
-    answers, entries, failures = _latest_fetch(responses, "heat")
+    answers, names, failures = _latest_fetch(responses, "heat")
     raw, _ = concurrently(
         warehouse.spark,
         lambda: materialize(feed.heat_observations(answers).where("concept_id IS NOT NULL")),
@@ -79,7 +79,7 @@ def store_feed_heat(responses: DataFrame, band: Band, warehouse: Warehouse) -> D
 
     def store_signals() -> DataFrame:
         signals = heat.signals(HeatSeries.of(raw, FEED_ORDER), band)
-        named = catalog.with_names(signals, catalog.ids_by_name(entries, FEED_ORDER), by=FEED_ORDER)
+        named = names.resolved(_ENTRY_ORDER).label(signals, by=FEED_ORDER)
         return warehouse.versioned("feed_heat", schemas.FEED_HEAT).replace(named)
 
     quarantine = warehouse.versioned("quarantine/fetched_heat")
@@ -87,16 +87,17 @@ def store_feed_heat(responses: DataFrame, band: Band, warehouse: Warehouse) -> D
     return concurrently(warehouse.spark, store_signals, lambda: quarantine.replace(unreadable))[0]
 
 
-def _latest_fetch(responses: DataFrame, endpoint: str) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
+def _latest_fetch(responses: DataFrame, endpoint: str) -> tuple[DataFrame, Names, dict[str, DataFrame]]:
     """An endpoint's current answers, the current catalog entries, and the failures to set aside."""
     responses = responses.where(F.col("endpoint").isin("catalog", endpoint))
-    verdicts, entries = concurrently(
+    entries = feed.latest_catalog(responses).withColumnsRenamed(dict(zip(FEED_ORDER, _ENTRY_ORDER, strict=True)))
+    verdicts, names = concurrently(
         responses.sparkSession,
         lambda: materialize(feed.triage(responses)),
-        lambda: materialize(feed.latest_catalog(responses)),
+        lambda: Names.of(materialize(entries)),
     )
     failures = {
         f"quarantine/{endpoint}_responses": feed.failed_responses(responses, verdicts),
-        f"quarantine/{endpoint}_failed_concepts": feed.failed_concepts(entries, verdicts, endpoint),
+        f"quarantine/{endpoint}_failed_concepts": feed.failed_concepts(names.entries, verdicts, endpoint),
     }
-    return feed.current(responses, endpoint, verdicts), entries, failures
+    return feed.current(responses, endpoint, verdicts), names, failures

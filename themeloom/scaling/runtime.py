@@ -42,9 +42,12 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks to give a shuffled stage. On a single machine, more than its cores only add cost."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(configured, spark.sparkContext.defaultParallelism) if _is_local(spark) else configured
+    """How many tasks the session gives a shuffled stage; one per core on a machine with no setting."""
+    for setting in ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.shuffle.partitions"):
+        if configured := spark.conf.get(setting, None):
+            return int(configured)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -56,11 +59,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> tuple:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+        return tuple(future.result() for future in futures)
 
 
 def _is_local(spark: SparkSession) -> bool:

@@ -1,7 +1,7 @@
 """Find the keys that are too large for one task, and join around them."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,6 +76,18 @@ class HotKeys:
         return F.expr(f"IF({self._test}, map({entries})[{self._hash}], 1)")
 
 
+def summarize_by_key(rows: DataFrame, hot: HotKeys, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply `summarize`, an aggregation within `hot.keys` whose partial results are bulkier than its input.
+
+    An ordinary key is gathered in one task first, so that no partial result is shuffled. A hot key stays
+    spread over the cluster; there are few of those, so their partial results are small.
+    """
+    if not hot:
+        return summarize(spread(rows, *hot.keys))
+    ordinary = summarize(spread(rows.where(~hot.contains()), *hot.keys))
+    return ordinary.unionByName(summarize(rows.where(hot.contains())))
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

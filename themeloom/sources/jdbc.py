@@ -5,26 +5,9 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from themeloom.operators.returns import between
 from themeloom.schemas import LOG_WIDTHS
 
 
-def range_options(column: str, start: date, end: date, max_connections: int) -> dict[str, str]:
-    """Options that split a read by date, so that no single connection carries the whole period."""
-    return {
-        "partitionColumn": column,
-        "lowerBound": start.isoformat(),
-        "upperBound": (end + timedelta(days=1)).isoformat(),
-        "numPartitions": str(max(min(max_connections, (end - start).days + 1), 1)),
-    }
-
-
-def column_type_options(rows: DataFrame) -> dict[str, str]:
-    """Options that give a newly created table the log's column widths."""
-    types = [f"{column} VARCHAR({width})" for column, width in LOG_WIDTHS.items() if column in rows.columns]
-    return {"createTableColumnTypes": ", ".join(types)} if types else {}
-
-
 def read_returns(
     spark: SparkSession,
     connection: Mapping[str, str],
@@ -35,9 +18,11 @@ def read_returns(
     max_connections: int = 16,
 ) -> DataFrame:
     """A period of a price table whose date, stock and return are in `columns`, read in parallel."""
-    options = {**connection, **range_options(columns[0], start, end, max_connections), "dbtable": table}
+    options = {**connection, **_range_options(columns[0], start, end, max_connections), "dbtable": table}
     prices = spark.read.format("jdbc").options(**options).load()
-    in_period = between(prices.select(*columns).toDF("trade_date", "symbol", "pct_chg"), start, end)
+    prices = prices.select(*columns).toDF("trade_date", "symbol", "pct_chg")
+    # Filtering before the cast lets the database do it, and the open end admits a time of day.
+    in_period = prices.where((prices.trade_date >= start) & (prices.trade_date < end + timedelta(days=1)))
     return in_period.selectExpr("date(trade_date) AS trade_date", "symbol", "double(pct_chg) AS pct_chg")
 
 
@@ -48,5 +33,21 @@ def append_rows(
 
     Each task commits by itself, so unlike the Parquet tables this can repeat rows after a failure.
     """
-    options = {**connection, **column_type_options(rows), "numPartitions": str(max_connections)}
+    options = {**connection, **_column_type_options(rows), "numPartitions": str(max_connections)}
     rows.write.format("jdbc").options(**options, dbtable=table).mode("append").save()
+
+
+def _range_options(column: str, start: date, end: date, max_connections: int) -> dict[str, str]:
+    """Options that split a read by date, so that no single connection carries the whole period."""
+    return {
+        "partitionColumn": column,
+        "lowerBound": start.isoformat(),
+        "upperBound": (end + timedelta(days=1)).isoformat(),
+        "numPartitions": str(max(min(max_connections, (end - start).days + 1), 1)),
+    }
+
+
+def _column_type_options(rows: DataFrame) -> dict[str, str]:
+    """Options that give a newly created table the log's column widths."""
+    types = [f"{column} VARCHAR({width})" for column, width in LOG_WIDTHS.items() if column in rows.columns]
+    return {"createTableColumnTypes": ", ".join(types)} if types else {}

@@ -69,6 +69,11 @@ class AppendTable(_Table):
             self._write(rows, name)
         return self.read_load(load_id)
 
+    def create(self, initial: DataFrame) -> None:
+        """Store `initial` as the first load, unless the table already has rows of its own."""
+        if not self.exists():
+            self.append(initial, "initial")
+
     def read_load(self, load_id: str) -> DataFrame:
         """One load."""
         return self._read([f"{self.part}={load_id}"])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themeloom.functions.status import ADD, REMOVE
-from themeloom.operators import event_log, feed, records
+from themeloom.operators import feed, merge, records
 from themeloom.scaling.runtime import materialize
 from themeloom.sources.inputs import stream_table
 from themeloom.sources.warehouse import Warehouse
@@ -80,7 +80,7 @@ def _new_landings(responses: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def _tally(responses: DataFrame, checked: DataFrame) -> DataFrame:
-    rows = event_log.union_batches(
+    rows = merge.union_batches(
         responses.select("concept_id", "batch_id", "outcome"),
         checked.selectExpr(
             "concept_id", "batch_id", "reject_reason", "IF(reject_reason IS NULL, status, NULL) AS status"

@@ -209,8 +209,21 @@ def test_breakout_forecast_beats_the_best_constant(case):
         assert log_loss(forecast.probability) < 0.92 * log_loss(forecast.next_signal.mean())
 
 
-def test_emerging_candidates_are_disjoint_groups_whose_correlation_rose(case):
+def test_emerging_candidates_are_disjoint_unlisted_groups_whose_correlation_rose(case):
+    returns = case.sql("daily_returns").pivot(index="symbol", columns="trade_date", values="pct_chg")
+    themes = case.sql("current_members").query(f"size <= {len(returns) / 2}")
+
+    def mean_correlation(period, symbols):
+        limited = period.clip(-20, 20)
+        moves, market = limited.loc[symbols], limited.mean() - limited.mean().mean()
+        own_moves = moves - np.outer(moves.fillna(0) @ market / (market @ market), market)
+        return np.corrcoef(own_moves.fillna(0))[np.triu_indices(len(symbols), 1)].mean()
+
     groups = case.result("emerging_concepts")
-    assert groups.symbol.is_unique and (groups.n_links >= groups.n_stocks - 1).all()
-    assert (groups.groupby("candidate").symbol.transform("size") == groups.n_stocks).all()
-    assert (groups.recent_correlation >= groups.earlier_correlation + 0.25).all()
+    assert groups.symbol.is_unique and (len(groups) > 0 or not case.is_realistic)
+    for _, group in groups.groupby("candidate"):
+        recent = mean_correlation(returns.iloc[:, -60:], group.symbol)
+        earlier = mean_correlation(returns.iloc[:, :-60], group.symbol)
+        listed = max(themes[themes.symbol.isin(group.symbol)].concept.value_counts(), default=0)
+        assert group.iloc[0, 2:].tolist() == pytest.approx([len(group), recent, earlier, listed])
+        assert recent >= earlier + 0.25 and listed <= len(group) / 2

@@ -56,18 +56,24 @@ def _by_popularity(sizes: DataFrame) -> DataFrame:
 
 def _walk_ends(edges: DataFrame, walks_per_edge: int) -> DataFrame:
     """One (symbol, concept) per walk. The join keys include an edge number, so hubs cause no skew."""
+
+    def another(number: str, count: str, draw: str) -> str:
+        """Any of `count` edges but the one that the walk came by."""
+        return f"({number} + pmod({draw}, greatest({count} - 1, 1))) % {count} + 1 AS {number}"
+
     each_walk = f"explode(sequence(1, {walks_per_edge})) AS walk"
-    walks = spread(edges, "concept", "symbol").selectExpr("*", each_walk)
-    # The walks of one edge visit the members at even distances, which wastes none on repeats.
-    stride = f"greatest(size DIV {walks_per_edge}, 1)"
+    walks = spread(edges.where("size > 1"), "concept", "symbol").selectExpr("*", each_walk)
+    # The walks of one edge visit the members at even distances, which wastes none on needless repeats.
+    evenly = f"pmod(xxhash64(symbol, concept), size) + walk * greatest(size DIV {walks_per_edge}, 1)"
     to_member = walks.selectExpr(
         "symbol AS origin",
         "concept",
-        f"(pmod(xxhash64(symbol, concept), size) + walk * {stride}) % size + 1 AS member_no",
+        another("member_no", "size", evenly),
         "xxhash64(symbol, concept, walk) AS draw",
     )
-    to_concept = to_member.join(
-        edges.select("concept", "member_no", "symbol", "degree"), ["concept", "member_no"]
-    ).selectExpr("origin", "symbol", "pmod(draw, degree) + 1 AS concept_no")
+    members = edges.where("degree > 1").select("concept", "member_no", "symbol", "degree", "concept_no")
+    to_concept = to_member.join(members, ["concept", "member_no"]).selectExpr(
+        "origin", "symbol", another("concept_no", "degree", "draw")
+    )
     ends = to_concept.join(edges.select("symbol", "concept_no", "concept"), ["symbol", "concept_no"])
     return ends.selectExpr("origin AS symbol", "concept")

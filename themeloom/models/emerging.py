@@ -1,6 +1,11 @@
-"""Groups of stocks that have started to move together without a listed concept to explain it."""
+"""Groups of stocks that have started to move together without a listed concept to explain it.
+
+This is a screen for analysts, not a test of significance: among thousands of stocks, a few small groups
+pass it by chance.
+"""
 
 import math
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,57 +23,57 @@ from themeloom.scaling.skew import lookup_join
 # A first day of trading can jump far beyond the daily price limit, in percent, and would outweigh the rest.
 _PRICE_LIMIT = 20
 _MIN_SHARE_OF_DAYS = 2 / 3
-# A concept that holds more than this share of all stocks says nothing about any two of them.
+# A concept that holds more than this share of all stocks says nothing about any few of them.
 _MARKET_WIDE_SHARE = 0.5
+_NEIGHBOURS = 10
+_PARTNERS = 4
 
 
 def emerging_groups(
-    market: Market,
-    members: DataFrame,
-    recent_days: int = 60,
-    min_rise: float = 0.25,
-    min_stocks: int = 3,
-    n_neighbours: int = 10,
+    market: Market, members: DataFrame, recent_days: int = 60, min_rise: float = 0.25, min_stocks: int = 3
 ) -> DataFrame:
     """One row per stock of a candidate theme, which is named after its first stock.
 
-    The market's movement is first taken out of every stock's returns. A stock is then linked to those of
-    its nearest neighbours over the last `recent_days` with which it correlates more than chance would
-    allow among so many stocks, by `min_rise` more than earlier in the period, and with which it shares
-    no concept. At least `min_stocks` connected stocks form a candidate, reported with its links' means.
+    The market's movement is first taken out of every stock's returns. Stocks that are among each other's
+    best new partners then form groups. A group is a candidate if the mean correlation of all its pairs
+    over the last `recent_days` is `min_rise` above that of the earlier days, and if no concept lists more
+    than half of it.
     """
-    returns = materialize(market.vectors())
-    means = returns.selectExpr("posexplode(returns)").groupBy("pos").avg("col").collect()
+    spark = members.sparkSession
+    limited = market.vectors().selectExpr(
+        "symbol", f"transform(returns, x -> sign(x) * least(abs(x), {_PRICE_LIMIT})) AS returns"
+    )
+    returns, members = concurrently(spark, partial(materialize, limited), partial(materialize, members))
+    means, n_stocks = concurrently(
+        spark, returns.selectExpr("posexplode(returns)").groupBy("pos").avg("col").collect, returns.count
+    )
     market_returns = np.array([mean for _, mean in sorted(means)])
     split = max(len(market_returns) - recent_days, 0)
-    neighbours, earlier, n_stocks = concurrently(
-        returns.sparkSession,
-        lambda: nearest_neighbours(_own_moves(returns, market_returns[split:], split), n_neighbours),
+    recent, earlier = concurrently(
+        spark,
+        lambda: materialize(_own_moves(returns, market_returns[split:], split)),
         lambda: materialize(_own_moves(returns, market_returns[:split], 0)),
-        returns.count,
     )
-    pairs = (
-        neighbours.where(F.col("correlation") >= _chance_level(n_stocks, recent_days))
-        .groupBy(F.expr("least(id, neighbour) AS a"), F.expr("greatest(id, neighbour) AS b"))
-        .agg(F.expr("max(correlation) AS recent"))
-        .join(earlier.toDF("a", "a_moves"), "a")
-        .join(earlier.toDF("b", "b_moves"), "b")
-        .select("a", "b", "recent", dot("a_moves", "b_moves").alias("earlier"))
-        .where(f"recent - earlier >= {min_rise}")
+    specific = members.groupBy("concept").count().where(f"count <= {_MARKET_WIDE_SHARE * n_stocks}")
+    themes = lookup_join(members, specific, "concept").select("concept", "symbol")
+
+    close = nearest_neighbours(recent, _NEIGHBOURS).where(f"correlation >= {_chance_level(n_stocks, recent_days)}")
+    risen = materialize(
+        close.join(earlier.toDF("id", "own_moves"), "id")
+        .join(earlier.toDF("neighbour", "their_moves"), "neighbour")
+        .where(F.col("correlation") - dot("own_moves", "their_moves") >= min_rise)
+        .select("id", "neighbour", "place")
     )
-    links = materialize(_without_common_concept(materialize(pairs), members, n_stocks))
-    groups = connected_components(links.select("a", "b")).toDF("symbol", "candidate")
-    sizes = groups.groupBy("candidate").agg(F.expr("count(*) AS n_stocks")).where(f"n_stocks >= {min_stocks}")
-    strengths = (
-        links.join(groups.withColumnRenamed("symbol", "a"), "a")
-        .groupBy("candidate")
-        .agg(
-            F.expr("count(*) AS n_links"),
-            F.expr("avg(recent) AS recent_correlation"),
-            F.expr("avg(earlier) AS earlier_correlation"),
-        )
+    groups = connected_components(_mutual_partners(risen, themes)).toDF("symbol", "candidate")
+    candidates = (
+        _cohesion(groups, recent, "recent_correlation")
+        .join(_cohesion(groups, earlier, "earlier_correlation"), ["candidate", "n_stocks"])
+        .join(_largest_listing(groups, themes), "candidate", "left")
+        .fillna({"most_in_one_concept": 0})
+        .where(f"n_stocks >= {min_stocks} AND 2 * most_in_one_concept <= n_stocks")
+        .where(f"recent_correlation - earlier_correlation >= {min_rise}")
     )
-    return lookup_join(groups.select("candidate", "symbol"), sizes.join(strengths, "candidate"), "candidate")
+    return lookup_join(groups.select("candidate", "symbol"), candidates, "candidate")
 
 
 def _own_moves(returns: DataFrame, market_returns: np.ndarray, first_day: int) -> DataFrame:
@@ -79,10 +84,8 @@ def _own_moves(returns: DataFrame, market_returns: np.ndarray, first_day: int) -
     traded = compute_once(returns, period=F.slice("returns", first_day + 1, n_days)).where(
         f"size(array_compact(period)) >= {_MIN_SHARE_OF_DAYS * n_days}"
     )
-    limited = f"transform(period, x -> least(greatest(coalesce(x, 0D), -{_PRICE_LIMIT}), {_PRICE_LIMIT}))"
-    market = literal_array(direction, "DOUBLE")
-    moves = compute_once(traded, moves=F.expr(limited)).withColumn("market", market)
-    moves = compute_once(moves, beta=dot("moves", "market"))
+    moves = compute_once(traded, moves=F.expr("transform(period, x -> coalesce(x, 0D))"))
+    moves = compute_once(moves.withColumn("market", literal_array(direction, "DOUBLE")), beta=dot("moves", "market"))
     residuals = "transform(moves, (x, day) -> IF(period[day] IS NULL, 0D, x - beta * market[day]))"
     return unit_vectors(moves, "symbol", residuals)
 
@@ -92,9 +95,36 @@ def _chance_level(n_stocks: int, n_days: int) -> float:
     return math.tanh(math.sqrt(2 * math.log(max(n_stocks, 2)) / max(n_days - 4, 1)))
 
 
-def _without_common_concept(pairs: DataFrame, members: DataFrame, n_stocks: int) -> DataFrame:
-    specific = members.groupBy("concept").count().where(f"count <= {_MARKET_WIDE_SHARE * n_stocks}")
-    themes = lookup_join(members, specific, "concept").select("concept", "symbol")
-    themes_of_a = pairs.join(themes.toDF("concept", "a"), "a")
-    explained = themes_of_a.join(themes.toDF("concept", "b"), ["concept", "b"])
-    return pairs.join(explained.select("a", "b"), ["a", "b"], "left_anti")
+def _mutual_partners(neighbours: DataFrame, themes: DataFrame) -> DataFrame:
+    """The pairs without a common concept in which each stock is among the other's best.
+
+    Asking both sides keeps a stray stock from chaining unrelated groups together.
+    """
+    own_themes = neighbours.join(themes.toDF("concept", "id"), "id")
+    explained = own_themes.join(themes.toDF("concept", "neighbour"), ["concept", "neighbour"])
+    return (
+        neighbours.join(explained.select("id", "neighbour"), ["id", "neighbour"], "left_anti")
+        .selectExpr("*", "row_number() OVER (PARTITION BY id ORDER BY place) AS choice")
+        .where(f"choice <= {_PARTNERS}")
+        .groupBy(F.least("id", "neighbour"), F.greatest("id", "neighbour"))
+        .count()
+        .where("count = 2")
+        .drop("count")
+    )
+
+
+def _cohesion(groups: DataFrame, vectors: DataFrame, name: str) -> DataFrame:
+    """Each group's size and the mean correlation of its pairs, read off the length of its vectors' sum."""
+    return (
+        groups.join(vectors.toDF("symbol", "vector"), "symbol")
+        .selectExpr("candidate", "posexplode(vector) AS (day_no, x)")
+        .groupBy("candidate", "day_no")
+        .agg(F.expr("sum(x) AS total"), F.expr("count(*) AS n_stocks"))
+        .groupBy("candidate", "n_stocks")
+        .agg(F.expr(f"(sum(total * total) / n_stocks - 1) / (n_stocks - 1) AS {name}"))
+    )
+
+
+def _largest_listing(groups: DataFrame, themes: DataFrame) -> DataFrame:
+    listed = groups.join(themes, "symbol").groupBy("candidate", "concept").count()
+    return listed.groupBy("candidate").agg(F.expr("max(count) AS most_in_one_concept"))

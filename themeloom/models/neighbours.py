@@ -29,9 +29,8 @@ def nearest_neighbours(
 
     The search checks itself. One scan finds the true neighbours of `n_probes` vectors, and passes with
     new sorts and a wider `window` are added until the correlations found for those add up to `quality`
-    of the true ones.
+    of the true ones. `vectors` is read several times, so it should be stored or checkpointed.
     """
-    vectors = materialize(vectors)
     probes = vectors.orderBy(F.xxhash64("id"), "id").limit(n_probes).toArrow()
     exact = _best(_compare(vectors, n_neighbours, window, probes), n_neighbours)
     if len(probes) < n_probes:

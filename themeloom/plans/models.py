@@ -17,6 +17,7 @@ from themeloom.operators import index, returns
 from themeloom.operators.heat import Band
 from themeloom.operators.vectors import unit_vectors
 from themeloom.plans.loading import load_heat, load_holdings, load_market, load_members, load_names, load_quotes
+from themeloom.scaling.runtime import materialize
 from themeloom.sources.inputs import read_table
 
 
@@ -29,8 +30,8 @@ def approx_correlated_concepts(
     n_neighbours: int = 5,
 ) -> DataFrame:
     """List, for each concept, the others whose daily returns correlate best with its own."""
-    neighbours = nearest_neighbours(_concept_vectors(spark, data_dir, start, end), n_neighbours)
-    return neighbours.withColumnRenamed("id", "concept")
+    vectors = materialize(_concept_vectors(spark, data_dir, start, end))
+    return nearest_neighbours(vectors, n_neighbours).withColumnRenamed("id", "concept")
 
 
 def concept_clusters(

@@ -5,14 +5,25 @@ import json
 from unittest.mock import MagicMock
 
 from tests.awkward_data import NAMES
-from tests.support import day, rows_of
+from tests.support import day, rows_of, write_inputs
+from themeloom.plans.catalog import catalog_csv_load
 from themeloom.sources import charts, jdbc, panels
+from themeloom.sources.warehouse import Warehouse
 
 DAYS = [day("01-03"), day("01-04"), day("01-05")]
 SERIES = {name: [n / 3, -1e-12 * n, None] for n, name in enumerate(NAMES)}
 LONG_ROWS = sorted((name, on, value) for name in SERIES for on, value in zip(DAYS, SERIES[name]))
 
 
+def test_a_catalog_file_from_a_spreadsheet_is_loaded_and_its_bad_lines_kept(spark, tmp_path):
+    data = write_inputs(tmp_path, concept_catalog=[{"concept_id": "007", "concept": "锂电池"}])
+    (tmp_path / "export.csv").write_bytes('锂电池,007\r\n"a,b",8\r\n\r\nno id\r\n'.encode("utf-8-sig"))
+    stored = Warehouse(spark, f"{tmp_path}/output")
+    entries = catalog_csv_load(spark, data, csv_path=f"{tmp_path}/export.csv", output=stored.root)
+    assert rows_of(entries, "concept", "concept_id", "in_catalog") == [("a,b", "8", False), ("锂电池", "007", True)]
+    assert rows_of(stored.versioned("quarantine/catalog_lines").read()) == [("no id", "bad_line")]
+
+
 def test_csv_panels_are_ordinary_csv_and_read_back_exactly(spark, tmp_path):
     series = spark.createDataFrame(SERIES.items(), "concept STRING, concept_returns ARRAY<DOUBLE>")
     panels.write_csv_panels(series, DAYS, len(SERIES), f"{tmp_path}/panels", concepts_per_panel=4)

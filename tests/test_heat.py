@@ -7,7 +7,7 @@ import pytest
 from tests.support import day, frame, hot_above, rows_of, write_inputs
 from themeloom.operators import heat
 from themeloom.operators.heat import Band, HeatSeries
-from themeloom.plans.heat import concept_heat_index, heat_range_filter
+from themeloom.plans.heat import concept_heat_index, heat_index_on_request, heat_range_filter
 from themeloom.sources.warehouse import Warehouse
 
 WAVE = [10, 12] * 10
@@ -66,6 +66,7 @@ def test_each_range_form_selects_its_days(spark, tmp_path):
     )
     selected = rows_of(heat_range_filter(spark, data), "request_id", "n_rows")
     assert [n_rows for _, n_rows in selected] == list(sizes.values())
+    assert heat_index_on_request(spark, data, concept="AI", date_range="2week", as_of=day("02-01")).count() == 14
 
 
 def test_named_concepts_are_served_and_unknown_names_and_bad_rows_reported(spark, tmp_path):

@@ -28,7 +28,7 @@ def daily_weights(holdings: Holdings) -> DataFrame:
         return dense_vectors(totals, "concept", "total", "totals")
 
     totals = holdings.per_concept(holdings.spans, total_exposures)
-    spans = salted_join(holdings.priced_spans(), totals, holdings.large_concepts, by=["symbol"])
+    spans = salted_join(holdings.priced_spans(), totals, holdings.exposures.large_concepts, by=["symbol"])
     return (
         priced_days(spans)
         .select(
@@ -84,8 +84,8 @@ def member_return_quantiles(holdings: Holdings) -> DataFrame:
 def member_betas(members: DataFrame, holdings: Holdings, min_days: int = 20) -> DataFrame:
     """Each member's slope and correlation against its concept's index, over all days both have."""
     concept_returns = index_vectors(holdings, only_days_with_members=True)
-    pairs = salted_join(members, holdings.market.vectors(), holdings.common_stocks, ["concept"], "left")
-    pairs = salted_join(pairs, concept_returns, holdings.large_concepts, ["symbol"], "left")
+    pairs = salted_join(members, holdings.market.vectors(), holdings.exposures.common_stocks, ["concept"], "left")
+    pairs = salted_join(pairs, concept_returns, holdings.exposures.large_concepts, ["symbol"], "left")
     days = pairs.selectExpr("*", "posexplode_outer(returns) AS (day_no, own)").selectExpr(
         *members.columns,
         "IF(own IS NULL, NULL, concept_returns[day_no]) AS index_return",

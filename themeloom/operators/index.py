@@ -6,10 +6,10 @@ as one array, and is expanded to days only inside the task that sums them.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
-from functools import partial
-from typing import Literal
+from functools import cached_property, partial
+from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,20 +29,45 @@ TOTAL_EXPOSURE = "IF(abs(sum(exposure)) > 1e-12 * sum(abs(exposure)), sum(exposu
 
 
 @dataclass(frozen=True)
-class Holdings:
-    """What each concept holds on each trading day of a market.
+class Exposures:
+    """All that an index needs of the log.
 
-    spans: (concept, symbol, exposure, first_day, stop_day), for non-zero exposures; `stop_day` is
-        the first day number on which the exposure no longer applies.
+    intervals: (concept, symbol, exposure, valid_from, valid_to), for non-zero exposures.
     concepts: every concept of the log, also those that never hold anything.
     """
 
-    market: Market
-    spans: DataFrame
+    intervals: DataFrame
     concepts: DataFrame
     large_concepts: HotKeys
     common_stocks: HotKeys
 
+    @classmethod
+    def of(cls, log: DataFrame, cutoff: date | None = None, for_reuse: bool = False) -> "Exposures":
+        """The exposures up to `cutoff`. With `for_reuse`, the log is read once however often they are used."""
+        spark, concepts = log.sparkSession, log.select("concept").distinct()
+        intervals = exposure_intervals(log, cutoff).where("exposure != 0")
+        intervals = intervals.select("concept", "symbol", "exposure", "valid_from", "valid_to")
+        large_concepts, common_stocks = concurrently(
+            spark, lambda: HotKeys.find(log, "concept"), lambda: HotKeys.find(log, "symbol")
+        )
+        # Large and ordinary concepts take different paths, which should not each read the log either.
+        if for_reuse or large_concepts:
+            intervals, concepts = concurrently(spark, partial(materialize, intervals), partial(materialize, concepts))
+        return cls(intervals, concepts, large_concepts, common_stocks)
+
+    def delayed_to(self, anchors: Calendar) -> "Exposures":
+        """The same, but with every change taking effect only on the next anchor."""
+        ends = {end: anchors.date_at(anchors.day_from(end)) for end in ("valid_from", "valid_to")}
+        return replace(self, intervals=self.intervals.withColumns(ends))
+
+
+@dataclass(frozen=True)
+class Holdings:
+    """What each concept holds on each trading day of a market."""
+
+    exposures: Exposures
+    market: Market
+
     @classmethod
     def of(cls, log: DataFrame, returns: DataFrame, start: date, end: date, alignment: Alignment) -> "Holdings":
         """Lay the log's exposures over the trading days from `start` to `end`.
@@ -51,35 +76,38 @@ class Holdings:
         only on trading days of the period on which any concept has an event: weekend events and
         earlier history wait for the next such day.
         """
-        if alignment not in ("anchored", "asof"):
+        if alignment not in get_args(Alignment):
             raise ValueError(f"unknown alignment {alignment!r}")
         in_period = log.where(F.col("event_date").between(start, end))
-        market, large_concepts, common_stocks, event_days = concurrently(
+        exposures, market, event_days = concurrently(
             log.sparkSession,
+            lambda: Exposures.of(log, end),
             lambda: Market.of(stock_returns.between(returns, start, end)),
-            lambda: HotKeys.find(log, "concept"),
-            lambda: HotKeys.find(log, "symbol"),
             lambda: Calendar.of(in_period, "event_date") if alignment == "anchored" else None,
         )
-        intervals = exposure_intervals(log, end)
-        if event_days is not None:
-            intervals = _delay_to(intervals, Calendar(set(event_days.days) & set(market.calendar.days)))
-        spans, concepts = day_spans(intervals, market.calendar), log.select("concept").distinct()
-        if large_concepts:
-            # Large and ordinary concepts take different paths, which should not each read the log.
-            spans, concepts = concurrently(
-                log.sparkSession, partial(materialize, spans), partial(materialize, concepts)
-            )
-        return cls(market, spans, concepts, large_concepts, common_stocks)
+        if alignment == "anchored":
+            exposures = exposures.delayed_to(Calendar(set(event_days.days) & set(market.calendar.days)))
+        return cls(exposures, market)
 
     @property
     def calendar(self) -> Calendar:
         """The trading days."""
         return self.market.calendar
 
+    @cached_property
+    def spans(self) -> DataFrame:
+        """(concept, symbol, exposure) from the day number `first_day` up to, not including, `stop_day`."""
+        return self.exposures.intervals.select(
+            "concept",
+            "symbol",
+            "exposure",
+            self.calendar.day_from("valid_from").alias("first_day"),
+            self.calendar.day_from("valid_to").alias("stop_day"),
+        ).where("first_day < stop_day")
+
     def attach(self, spans: DataFrame, stock_vectors: DataFrame, name: str) -> DataFrame:
         """Give each span its own days of its stock's array `name`; null if the stock has none."""
-        joined = salted_join(spans, stock_vectors, self.common_stocks, by=["concept"], how="left")
+        joined = salted_join(spans, stock_vectors, self.exposures.common_stocks, by=["concept"], how="left")
         return joined.withColumn(name, F.expr(f"slice({name}, first_day + 1, stop_day - first_day)"))
 
     def priced_spans(self) -> DataFrame:
@@ -91,21 +119,9 @@ class Holdings:
 
         Every concept also gets a blank span over the whole calendar, so that none of its days is missing.
         """
-        blanks = self.concepts.selectExpr("concept", "0 AS first_day", f"{len(self.calendar)} AS stop_day")
+        blanks = self.exposures.concepts.selectExpr("concept", "0 AS first_day", f"{len(self.calendar)} AS stop_day")
         spans = spans.unionByName(blanks.where("stop_day > 0"), allowMissingColumns=True)
-        return summarize_by_key(spans, self.large_concepts, summarize)
-
-
-def day_spans(intervals: DataFrame, calendar: Calendar) -> DataFrame:
-    """Exposure intervals as spans of day numbers, without those that are zero or cover no day."""
-    spans = intervals.select(
-        "concept",
-        "symbol",
-        "exposure",
-        calendar.day_from("valid_from").alias("first_day"),
-        calendar.day_from("valid_to").alias("stop_day"),
-    )
-    return spans.where("exposure != 0 AND first_day < stop_day")
+        return summarize_by_key(spans, self.exposures.large_concepts, summarize)
 
 
 def span_days(spans: DataFrame) -> DataFrame:
@@ -154,10 +170,3 @@ def index_vectors(holdings: Holdings, only_days_with_members: bool = False) -> D
 def with_enough_members(index: DataFrame, more_than: int = 10) -> DataFrame:
     """The index on the days on which a concept is broad enough to be quoted."""
     return index.where(F.col("n_members") > more_than)
-
-
-def _delay_to(intervals: DataFrame, anchors: Calendar) -> DataFrame:
-    """Move both ends of each interval to the next anchor; null if there is none."""
-    return intervals.withColumns(
-        {end: anchors.date_at(anchors.day_from(end)) for end in ("valid_from", "valid_to")}
-    )

@@ -65,10 +65,9 @@ def exposure_intervals(log: DataFrame, cutoff: date | None = None) -> DataFrame:
     return history.selectExpr("*", "IF(net_count > 0, similarity, 0D) AS exposure")
 
 
-def month_end_exposures(log: DataFrame, start: date, end: date) -> DataFrame:
+def month_end_exposures(intervals: DataFrame, start: date, end: date) -> DataFrame:
     """The positive exposures that are valid on each month-end of a period."""
-    positive = exposure_intervals(log, end).where("exposure > 0")
-    on_month_ends = Calendar.month_ends(start, end).expand(positive, "month_end")
+    on_month_ends = Calendar.month_ends(start, end).expand(intervals.where("exposure > 0"), "month_end")
     return on_month_ends.select("concept", "month_end", "symbol", "exposure")
 
 

@@ -47,6 +47,12 @@ class Market:
         )
         return cls(quotes, calendar, busy_stocks)
 
+    @classmethod
+    def on(cls, calendar: Calendar, returns: DataFrame) -> "Market":
+        """The market on days that are already known to be trading days."""
+        quotes = usable(returns).where(calendar.contains("trade_date"))
+        return cls(quotes, calendar, HotKeys.find(quotes, "symbol"))
+
     def daily(self) -> DataFrame:
         """`daily_means` with each day's number."""
         return daily_means(self.quotes).withColumn("day_no", self.calendar.day_from("trade_date"))

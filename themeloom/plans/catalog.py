@@ -28,12 +28,18 @@ def concept_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.select("concept", "concept_id", "n_rows", "n_symbols", "first_event", "last_event")
 
 
-def catalog_csv_load(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Load a CSV export of the catalog, quarantine its bad lines, and check it against the stored one."""
+def catalog_csv_load(
+    spark: SparkSession, data_dir: str, *, csv_path: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Load a CSV export of the catalog, quarantine its bad lines, and check it against the stored one.
+
+    Without a `csv_path`, the export is first laid down as files from the table of its lines.
+    """
     warehouse = Warehouse(spark, output)
-    lines = read_table(spark, data_dir, "catalog_lines")
-    path = warehouse.export("catalog_csv", partial(catalog_csv.write_lines, lines))
-    exported = catalog_csv.read_catalog_csv(spark, path)
+    if csv_path is None:
+        lines = read_table(spark, data_dir, "catalog_lines")
+        csv_path = warehouse.export("catalog_csv", partial(catalog_csv.write_lines, lines))
+    exported = catalog_csv.read_catalog_csv(spark, csv_path)
     bad_lines = records.rejected(exported).select("line_text", "reject_reason")
     warehouse.versioned("quarantine/catalog_lines").replace(bad_lines)
     return catalog.compare_export(records.accepted(exported), read_table(spark, data_dir, "concept_catalog"))

@@ -69,6 +69,6 @@ def capped_weights(
     cap: float = 0.1,
 ) -> DataFrame:
     """Limit every stock's month-end weight in a concept, spreading the excess over the other stocks."""
-    log = read_table(spark, data_dir, "membership_log")
-    exposures = materialize(membership.month_end_exposures(log, start, end))
+    intervals = membership.exposure_intervals(read_table(spark, data_dir, "membership_log"), end)
+    exposures = materialize(membership.month_end_exposures(intervals, start, end))
     return constituents.cap_weights(exposures, HotKeys.find(exposures, "concept"), cap)

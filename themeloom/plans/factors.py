@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from themeloom.defaults import PERIOD_END, PERIOD_START
 from themeloom.operators import factors, index, membership, returns
-from themeloom.plans.loading import load_holdings, load_quotes, load_signals
-from themeloom.sources.inputs import read_table
+from themeloom.operators.index import Holdings
+from themeloom.plans.loading import load_holdings, load_holdings_and_signals, load_quotes
 
 
 def stock_factor_scores(
     spark: SparkSession, data_dir: str, *, start: date = PERIOD_START, end: date = PERIOD_END
 ) -> DataFrame:
     """Score each stock on every month-end by its concepts' return (momentum) and breakouts (attention)."""
-    attention = factors.month_totals(load_signals(spark, data_dir, start, end), "signal", "attention")
-    return _scores(spark, data_dir, start, end, attention)
+    holdings, signals = load_holdings_and_signals(spark, data_dir, start, end)
+    return _scores(holdings, start, end, factors.month_totals(signals, "signal", "attention"))
 
 
 def factor_rank_correlation(
@@ -30,18 +30,17 @@ def factor_quintile_returns(
     spark: SparkSession, data_dir: str, *, start: date = PERIOD_START, end: date = PERIOD_END
 ) -> DataFrame:
     """Sort stocks into five momentum portfolios each month and give their next returns and turnover."""
-    scores = _scores(spark, data_dir, start, end)
+    scores = _scores(load_holdings(spark, data_dir, start, end, "asof"), start, end)
     return factors.quintile_portfolios(scores, _forward_returns(spark, data_dir, start, end))
 
 
-def _scores(spark: SparkSession, data_dir: str, start: date, end: date, *others: DataFrame) -> DataFrame:
+def _scores(holdings: Holdings, start: date, end: date, *others: DataFrame) -> DataFrame:
     """Stock scores for momentum and for any `others` among the concepts' month totals."""
-    holdings = load_holdings(spark, data_dir, start, end, "asof")
     totals = factors.month_totals(index.return_index(holdings), "weighted_return", "momentum")
     for other in others:
         totals = totals.join(other, ["concept", "month_end"], "full")
-    exposures = membership.month_end_exposures(read_table(spark, data_dir, "membership_log"), start, end)
-    return factors.stock_scores(exposures, totals, holdings.large_concepts)
+    exposures = membership.month_end_exposures(holdings.exposures.intervals, start, end)
+    return factors.stock_scores(exposures, totals, holdings.exposures.large_concepts)
 
 
 def _forward_returns(spark: SparkSession, data_dir: str, start: date, end: date) -> DataFrame:

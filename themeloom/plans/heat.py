@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themeloom.defaults import PERIOD_END, PERIOD_START
+from themeloom.functions.dates import DEFAULT_RANGE
 from themeloom.operators import catalog, feed, heat, heat_requests, merge, records
 from themeloom.operators.catalog import Names
 from themeloom.operators.heat import Band, HeatSeries
 from themeloom.plans.loading import load_heat, load_ids, load_signals
 from themeloom.scaling.runtime import concurrently, materialize
-from themeloom.schemas import HEAT_INDEX
+from themeloom.schemas import HEAT_INDEX, INPUT_TABLES
 from themeloom.sources import charts
 from themeloom.sources.inputs import read_table
 from themeloom.sources.warehouse import Warehouse
@@ -110,7 +111,8 @@ def signal_parameter_sweep(
 
 def heat_range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each heat request and report how many observations, from when to when, it selects."""
-    checked = _checked_requests(spark, data_dir)
+    requests = read_table(spark, data_dir, "heat_requests")
+    checked = heat_requests.check_requests(requests, read_table(spark, data_dir, "concept_catalog"))
     series, popular = concurrently(
         spark, lambda: load_heat(spark, data_dir), lambda: heat_requests.popular_concepts(checked)
     )
@@ -118,12 +120,25 @@ def heat_range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return selected.select("request_id", "outcome", "n_rows", "first_date", "last_date")
 
 
-def heat_index_on_request(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def heat_index_on_request(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    concept: str | None = None,
+    date_range: str = DEFAULT_RANGE,
+    as_of: date = PERIOD_END,
+    output: str | None = None,
+) -> DataFrame:
     """Answer every heat request with the series and breakouts of its own range.
 
-    Requests with an unknown name or a malformed range are reported under `quarantine/`.
+    Requests with an unknown name or a malformed range are reported under `quarantine/`. Naming a
+    `concept` asks for its `date_range` on `as_of`, in place of the table of requests.
     """
-    checked = _checked_requests(spark, data_dir)
+    if concept is None:
+        requests = read_table(spark, data_dir, "heat_requests")
+    else:
+        requests = spark.createDataFrame([(0, concept, date_range, as_of)], INPUT_TABLES["heat_requests"])
+    checked = heat_requests.check_requests(requests, read_table(spark, data_dir, "concept_catalog"))
     quarantine = Warehouse(spark, output).versioned("quarantine/heat_requests")
     series, popular, _ = concurrently(
         spark,
@@ -155,8 +170,3 @@ def heat_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None
         lambda: warehouse.versioned("quarantine/merged_heat").replace(records.rejected(checked)),
     )
     return merged
-
-
-def _checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    requests = read_table(spark, data_dir, "heat_requests")
-    return heat_requests.check_requests(requests, read_table(spark, data_dir, "concept_catalog"))

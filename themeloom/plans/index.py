@@ -1,6 +1,7 @@
 """Jobs that build, serve and maintain the concepts' return index."""
 
 from datetime import date, datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,11 @@ from themeloom.defaults import FIRST_INDEX_BUILD, PERIOD_END, PERIOD_START
 from themeloom.functions.parsing import wall_clock
 from themeloom.operators import index, performance, revisions
 from themeloom.operators.calendars import Calendar
-from themeloom.operators.index import Alignment, Holdings
+from themeloom.operators.index import Alignment, Exposures, Holdings
+from themeloom.operators.returns import Market
 from themeloom.plans.loading import load_holdings, load_quotes
 from themeloom.plans.stages import store_return_index
+from themeloom.scaling.runtime import concurrently
 from themeloom.schemas import REVISED_INDEX
 from themeloom.sources import panels
 from themeloom.sources.inputs import read_table
@@ -75,7 +78,7 @@ def index_panel_export(
 
     def write(path: str) -> None:
         series = index.index_vectors(holdings)
-        panels.write_csv_panels(series, holdings.calendar.days, holdings.concepts.count(), path)
+        panels.write_csv_panels(series, holdings.calendar.days, holdings.exposures.concepts.count(), path)
 
     return panels.read_csv_panels(spark, Warehouse(spark, output).export("index_panels", write))
 
@@ -94,12 +97,12 @@ def index_incremental_update(
     If no index is stored yet, one is built from the returns loaded before `first_build`. The table
     notes the load time it covers, and only the dates that later rows touch are computed again.
     """
-    log = read_table(spark, data_dir, "membership_log")
+    exposures = cache(lambda: Exposures.of(read_table(spark, data_dir, "membership_log"), end, for_reuse=True))
     quotes = load_quotes(spark, data_dir, start, end)
     table = Warehouse(spark, output).dated("revised_index", REVISED_INDEX, "trade_date")
     if not table.exists():
         early = quotes.where(F.col("loaded_at") < wall_clock(first_build))
-        holdings = Holdings.of(log, early, start, end, "asof")
+        holdings = Holdings(*concurrently(spark, exposures, lambda: Market.of(early)))
         rows = revisions.first_edition(holdings)
         table.replace_dates(rows, holdings.calendar.days, loaded_before=first_build.isoformat())
 
@@ -107,7 +110,7 @@ def index_incremental_update(
     arrivals = quotes.where(F.col("loaded_at") >= wall_clock(covered))
     touched, now_covered = revisions.extent(arrivals)
     if touched:
-        holdings = Holdings.of(log, touched.number(quotes), start, end, "asof")
+        holdings = Holdings(*concurrently(spark, exposures, lambda: Market.on(touched, quotes)))
         rows = revisions.revise(table.read(), holdings, arrivals)
         table.replace_dates(rows, touched.days, loaded_before=now_covered.isoformat())
     return revisions.since_last_update(table.read(), Calendar(table.last_written_dates()))

@@ -62,3 +62,12 @@ def load_signals(spark: SparkSession, data_dir: str, start: date, end: date) ->
     """Every catalog concept's heat rows of a period, with breakouts above the standard band."""
     series, names = concurrently(spark, lambda: load_heat(spark, data_dir), lambda: load_names(spark, data_dir))
     return names.label(heat.signals(series.between(start, end), Band()), by=["seq"])
+
+
+def load_holdings_and_signals(spark: SparkSession, data_dir: str, start: date, end: date) -> tuple[Holdings, DataFrame]:
+    """The as-of holdings and the heat signals of a period, prepared side by side."""
+    return concurrently(
+        spark,
+        lambda: load_holdings(spark, data_dir, start, end, "asof"),
+        lambda: load_signals(spark, data_dir, start, end),
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from themeloom.defaults import PERIOD_END, PERIOD_START
 from themeloom.operators import feed, heat, membership, news, signal_studies
-from themeloom.plans.loading import load_holdings, load_holdings_and_heat, load_ids, load_signals
+from themeloom.plans.loading import load_holdings_and_heat, load_holdings_and_signals, load_ids, load_signals
 from themeloom.scaling.runtime import concurrently
 from themeloom.scaling.skew import HotKeys
 from themeloom.sources.inputs import read_table
@@ -22,11 +22,7 @@ def signal_forward_returns(
     horizons: Sequence[int] = (1, 5, 20),
 ) -> DataFrame:
     """Compound what the concept and the market earned over the trading days after each breakout."""
-    signals, holdings = concurrently(
-        spark,
-        lambda: load_signals(spark, data_dir, start, end),
-        lambda: load_holdings(spark, data_dir, start, end, "asof"),
-    )
+    holdings, signals = load_holdings_and_signals(spark, data_dir, start, end)
     return signal_studies.forward_returns(heat.breakouts(signals), holdings, horizons)
 
 

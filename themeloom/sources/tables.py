@@ -6,7 +6,6 @@ complete. The kinds of table differ only in which subfolders a reader takes.
 
 from collections.abc import Iterable, Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -138,11 +137,9 @@ class DatedTable(_Table):
         dates_of: dict[str, list[str]] = {}
         for day, name in self._version_of_dates().items():
             dates_of.setdefault(name, []).append(f"DATE '{day}'")
-        pieces = [
-            self._read([name]).where(f"{self.column} IN ({', '.join(days)})")
-            for name, days in dates_of.items()
-        ]
-        return reduce(DataFrame.unionByName, pieces) if pieces else self._read([])
+        # A folder's name, such as version=000002, doubles as the filter that selects it.
+        current = " OR ".join(f"({name} AND {self.column} IN ({', '.join(days)}))" for name, days in dates_of.items())
+        return self._scan(list(dates_of)).where(current or "false").drop(self.part)
 
     def _notes(self, name: str) -> dict:
         return self.folder.read_json(f"{name}/{_NOTES}")

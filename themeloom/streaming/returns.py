@@ -1,12 +1,15 @@
 """A stream over stock returns."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themeloom.functions.stats import NOISE
 from themeloom.operators import index, returns
 from themeloom.operators.calendars import Calendar
-from themeloom.operators.index import Holdings
+from themeloom.operators.index import Exposures, Holdings
+from themeloom.operators.returns import Market
 from themeloom.scaling.runtime import concurrently
 from themeloom.schemas import INPUT_TABLES
 from themeloom.sources.inputs import read_table, stream_table
@@ -24,20 +27,22 @@ def stream_concept_returns(
     """Keep each concept's daily return and its numbers of rising and falling stocks up to date.
 
     A correction can come at any time, so every return seen has to be kept. They go to a table rather
-    than into streaming state, and each batch recomputes only the days it touches.
+    than into streaming state, and each batch recomputes only the days it touches. The log is reduced to
+    exposures once per call, when the first batch needs them.
     """
     warehouse, log = Warehouse(spark, output), read_table(spark, data_dir, "membership_log")
     seen = warehouse.appendable("streamed_returns", INPUT_TABLES["stock_returns"])
     live_index = warehouse.keyed("live_return_index", _LIVE_INDEX, ["concept", "trade_date"])
+    static_exposures = cache(lambda: Exposures.of(log, for_reuse=True))
 
     def store(arrivals: DataFrame, batch_no: int) -> None:
         quotes = seen.read(without_load=load_id(batch_no)).unionByName(arrivals)
 
         def update_index() -> None:
-            touched = Calendar.of(arrivals, "trade_date")
-            if touched:
-                holdings = Holdings.of(log, touched.number(quotes), touched.days[0], touched.days[-1], "asof")
-                live_index.upsert(_index_with_breadth(holdings), batch_no)
+            exposures, market = concurrently(
+                spark, static_exposures, lambda: Market.on(Calendar.of(arrivals, "trade_date"), quotes)
+            )
+            live_index.upsert(_index_with_breadth(Holdings(exposures, market)), batch_no)
 
         concurrently(spark, update_index, lambda: seen.append(arrivals, load_id(batch_no)))
 

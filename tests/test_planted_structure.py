@@ -18,6 +18,7 @@ from themeloom.graphs.peers import closest_peers
 from themeloom.models.clusters import cluster_vectors
 from themeloom.models.emerging import emerging_groups
 from themeloom.models.neighbours import nearest_neighbours
+from themeloom.models.pure_returns import ridge_by_concept
 from themeloom.operators.returns import Market
 
 EDGES = "concept STRING, symbol STRING"
@@ -93,6 +94,12 @@ def test_fewer_vectors_than_clusters_each_get_their_own(spark, n_vectors):
     assert rows_of(clusters, "cluster_no", "distance") == [(number, 0.0) for number in range(n_vectors)]
 
 
+def test_equal_returns_go_to_the_intercept_alone(spark):
+    members = spark.range(30).selectExpr("string(id % 4) AS concept", "string(id) AS symbol", "id / 30 AS similarity")
+    targets = spark.range(40).selectExpr("string(id) AS symbol", "0.1D AS target")
+    assert rows_of(ridge_by_concept(members, targets), "coefficient", "intercept") == [pytest.approx((0, 0.1))] * 4
+
+
 def test_only_new_and_unlisted_co_movement_is_proposed_as_a_theme(spark):
     random = np.random.default_rng(1)
     returns = random.standard_normal((60, 180)) + 2 * random.standard_normal(180)

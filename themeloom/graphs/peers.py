@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from themeloom.graphs.network import Network
 from themeloom.scaling.runtime import concurrently, materialize
 from themeloom.scaling.series import SeriesScan
-from themeloom.scaling.skew import crowded_keys, tiled_join
+from themeloom.scaling.skew import crowded_keys, salted_join, tiled_join
 
 _REACH_LEVELS = 32
 _CANDIDATE = ("symbol", "degree", "peer", "peer_degree")
@@ -27,6 +27,7 @@ def closest_peers(network: Network, n_peers: int = 10, quality: float = 0.92) ->
     profiles = network.with_edges(materialize(_profiles(network)))
     as_peers = profiles.edges.selectExpr(
         "concept",
+        "shape",
         "symbol AS peer",
         *(f"{column} AS peer_{column}" for column in ("degree", "weight", "reach", "broader")),
     )
@@ -43,36 +44,48 @@ def _profiles(network: Network) -> DataFrame:
     """Each edge's `weight` in its stock's unit-length profile, and two partial lengths of that profile.
 
     With a stock's concepts ordered from large to small, `broader` is the length over those before this
-    one, and `reach` includes it.
+    one, and `reach` includes it. Stocks with an equal `shape` have the same concepts up to this one, with
+    similarities within a factor of two.
     """
     sizes = network.edges.groupBy("concept").agg(F.expr("-count(*) AS minus_size"))
     norms = network.edges.groupBy("symbol").agg(
         F.expr("count(*) AS degree"), F.expr("sqrt(sum(similarity * similarity)) AS norm")
     )
     weighted = network.join_both(sizes, norms).selectExpr("*", "similarity / norm AS weight")
-    scan = SeriesScan(["minus_size", "concept"], totals={"squares": F.expr("weight * weight")})
+    imprint = F.expr("hash(concept, floor(log2(similarity)))")
+    scan = SeriesScan(["minus_size", "concept"], totals={"squares": F.expr("weight * weight"), "shape": imprint})
     return scan.over(weighted, network.common_stocks).selectExpr(
         "symbol",
         "concept",
         "degree",
         "weight",
+        "shape",
         "sqrt(least(squares, 1D)) AS reach",
         "sqrt(greatest(squares - weight * weight, 0D)) AS broader",
     )
 
 
 def _seeds(profiles: Network, as_peers: DataFrame, n_peers: int) -> DataFrame:
-    """Promising candidates among the heaviest members of each stock's concepts.
+    """Promising candidates: the heaviest members of a stock's concepts, and the purest of its own shapes.
 
-    A stock that gets fewer than `n_peers` of them has met every stock it shares a concept with.
+    The first ensure that a stock with fewer than `n_peers` candidates has met every stock it shares a
+    concept with. The second set a high bar where many stocks are alike, and would otherwise all challenge
+    each other.
     """
-    heaviest_first = Window.partitionBy("concept").orderBy(F.desc("peer_weight"), "peer")
-    leaders = as_peers.withColumn("place", F.row_number().over(heaviest_first))
+
+    def leaders(measure: str, *keys: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(measure), "peer"))
+        return as_peers.withColumn("place", place).where(f"place <= {n_peers + 1}")
+
+    heaviest = profiles.join_concepts(leaders("peer_weight", "concept"))
+    by_shape = leaders("peer_reach", "concept", "shape")
+    purest = salted_join(profiles.edges, by_shape, profiles.large_concepts, ["symbol"], also_on=["shape"])
     return (
-        profiles.join_concepts(leaders.where(f"place <= {n_peers + 1}"))
+        heaviest.selectExpr(*_CANDIDATE, "weight * peer_weight AS known_part", "0D AS likely")
+        .unionByName(purest.selectExpr(*_CANDIDATE, "0D AS known_part", "reach * peer_reach AS likely"))
         .where("symbol != peer")
         .groupBy(*_CANDIDATE)
-        .agg(F.expr("sum(weight * peer_weight) AS promise"))
+        .agg(F.expr("greatest(sum(known_part), max(likely)) AS promise"))
         .selectExpr("*", "row_number() OVER (PARTITION BY symbol ORDER BY promise DESC, peer) AS place")
         .where(f"place <= {2 * n_peers}")
         .select(*_CANDIDATE)
@@ -88,7 +101,7 @@ def _challengers(edges_with_bar: DataFrame, as_peers: DataFrame) -> DataFrame:
     """
     levels = f"explode(sequence(int(bar / reach * {_REACH_LEVELS}), {_REACH_LEVELS})) AS level"
     seekers = edges_with_bar.where("reach > bar").selectExpr("*", levels)
-    members = as_peers.selectExpr("*", f"int(peer_reach * {_REACH_LEVELS}) AS level")
+    members = as_peers.drop("shape").selectExpr("*", f"int(peer_reach * {_REACH_LEVELS}) AS level")
     crowded = concurrently(
         members.sparkSession,
         lambda: crowded_keys(seekers, "concept", "level"),

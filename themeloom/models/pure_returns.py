@@ -7,8 +7,9 @@ like the rest, solved by preconditioned conjugate gradients; only a few sums per
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from themeloom.functions.stats import NOISE
 from themeloom.graphs.network import Network
-from themeloom.scaling.runtime import concurrently, materialize
+from themeloom.scaling.runtime import concurrently, materialize, scratch_table
 from themeloom.scaling.skew import lookup_join
 
 
@@ -52,13 +53,13 @@ def ridge_by_concept(
                 mean_fit="mean * coefficient",
             )
             excess_loss = sums["gradient"] / penalty
-            if excess_loss <= tolerance * max(loss - excess_loss, 0.0):
+            if excess_loss <= max(tolerance * (loss - excess_loss), NOISE**2):
                 intercept = F.lit(mean - sums["mean_fit"]).alias("intercept")
                 return model.select("concept", "n_stocks", "coefficient", intercept)
             carry = sums["size"] / previous_size if previous_size else 0.0
             model = model.withColumn("direction", F.expr(f"residual / scale + {carry}D * direction"))
             shift = sums["mean_update"] + carry * sums["mean_direction"]
-            model = materialize(_with_response(model, network, shift, penalty))
+            model = scratch_table(_with_response(model, network, shift, penalty))
             step = sums["size"] / _sums(model, curvature="direction * response")["curvature"]
             model = model.withColumns(
                 {

@@ -66,6 +66,7 @@ def concept_heat_index(
     """
     raw, entries = read_table(spark, data_dir, "raw_heat"), read_table(spark, data_dir, "concept_catalog")
     warehouse, reports = Warehouse(spark, output), {}
+    table = warehouse.versioned("heat_index" if concepts is None else "selected_heat_index", HEAT_INDEX)
     if concepts is not None:
         wanted = spark.createDataFrame([(name,) for name in set(concepts)], "concept STRING")
         reports["quarantine/unknown_concepts"] = wanted.join(entries, "concept", "left_anti")
@@ -76,7 +77,7 @@ def concept_heat_index(
     def store_signals() -> DataFrame:
         series, names = concurrently(spark, lambda: HeatSeries.of(raw), lambda: Names.of(entries).resolved())
         signals = heat.signals(series.between(start, end), Band(width=band_width))
-        return warehouse.versioned("heat_index", HEAT_INDEX).replace(names.label(signals, by=["seq"]))
+        return table.replace(names.label(signals, by=["seq"]))
 
     return concurrently(spark, store_signals, lambda: warehouse.replace_all(reports))[0]
 

@@ -1,6 +1,6 @@
 """Upkeep of the membership log, to which every refresh appends the whole history again."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from themeloom.functions.parsing import wall_clock
 from themeloom.functions.status import canonical_status, is_addition, is_removal
+from themeloom.operators.calendars import Calendar
 from themeloom.operators.merge import union_batches
 from themeloom.operators.records import reject_where
 from themeloom.schemas import LOG_WIDTHS
@@ -43,8 +44,7 @@ def reject_too_wide(checked: DataFrame) -> DataFrame:
 def count_by_concept(**tables: DataFrame) -> DataFrame:
     """Per concept in any of the tables, its number of rows in each, under the table's keyword."""
     counts = [rows.groupBy("concept").agg(F.count("*").alias(name)) for name, rows in tables.items()]
-    totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in tables)
-    return union_batches(*counts).groupBy("concept").agg(*totals)
+    return _add_up(union_batches(*counts), "concept", tables)
 
 
 def compact(log: DataFrame) -> DataFrame:
@@ -85,38 +85,26 @@ def audit_refreshes(log: DataFrame) -> DataFrame:
             "status": canonical_status(),
         }
     )
-    new_events = (
-        rows.groupBy(*EVENT_KEY)
-        .agg(F.expr("min(refresh_date) AS refresh_date"))
-        .groupBy("refresh_date")
-        .agg(F.expr("count(*) AS n_new_events"))
-    )
-    sums = [F.sum(count).alias(count) for count in ("n_rows", "n_concepts", "n_undated", "n_odd_status")]
-    refreshes = (
+    refreshes = Calendar.of(rows, "refresh_date")
+    events = rows.groupBy(*EVENT_KEY).agg(F.expr("min(refresh_date) AS refresh_date"))
+    concepts = (
         rows.groupBy("concept", "refresh_date")
         .agg(
             F.expr("count(*) AS n_rows"),
-            F.expr("1 AS n_concepts"),
             F.expr("count_if(event_date IS NULL) AS n_undated"),
             F.expr("count_if(is_odd) AS n_odd_status"),
         )
-        .selectExpr("*", "lag(refresh_date) OVER (PARTITION BY concept ORDER BY refresh_date) AS last_seen")
-        .groupBy("refresh_date", "last_seen")
-        .agg(*sums)
-        .groupBy("refresh_date")
-        .agg(*sums, F.expr("max(struct(last_seen, n_concepts)) AS most_recent"))
+        .selectExpr("*", "lead(refresh_date) OVER (PARTITION BY concept ORDER BY refresh_date) AS seen_next")
+        .withColumn("due_next", refreshes.date_at(refreshes.day_from("refresh_date") + 1))
     )
-    # One row per calendar day is left here, so comparing neighbours in a single task is safe.
-    n_lost_concepts = """
-        coalesce(lag(n_concepts) OVER (ORDER BY refresh_date), 0)
-        - IF(most_recent.last_seen = lag(refresh_date) OVER (ORDER BY refresh_date),
-             most_recent.n_concepts, 0)"""
-    return refreshes.join(new_events, "refresh_date", "left").selectExpr(
-        "refresh_date",
-        "n_rows",
-        "n_concepts",
-        f"{n_lost_concepts} AS n_lost_concepts",
-        "coalesce(n_new_events, 0) AS n_new_events",
-        "n_undated",
-        "n_odd_status",
+    tallies = union_batches(
+        concepts.selectExpr("refresh_date", "n_rows", "1 AS n_concepts", "n_undated", "n_odd_status"),
+        concepts.where("NOT seen_next <=> due_next").selectExpr("due_next AS refresh_date", "1 AS n_lost_concepts"),
+        events.selectExpr("refresh_date", "1 AS n_new_events"),
     )
+    counts = ("n_rows", "n_concepts", "n_lost_concepts", "n_new_events", "n_undated", "n_odd_status")
+    return _add_up(tallies, "refresh_date", counts)
+
+
+def _add_up(tallies: DataFrame, key: str, counts: Iterable[str]) -> DataFrame:
+    return tallies.groupBy(key).agg(*(F.expr(f"coalesce(sum({count}), 0) AS {count}") for count in counts))

@@ -44,10 +44,14 @@ class Folder:
 
     def write_json(self, name: str, content: dict) -> None:
         """Publish a small JSON file."""
+        self.write_bytes(name, json.dumps(content).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Publish a small file."""
         staged = self.staging_name()
         stream = self._files.create(self._entry(staged), False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.publish(staged, name)

@@ -48,7 +48,9 @@ class Profile:
         follows = ~run_heads(words.owners)
         previous = np.roll(words.hashes, 1) * follows
         self.flags["stuttered"] = words.hashes == previous
-        self.flags["echoed"] = self._seen_before(scramble(previous) + words.hashes)
+        pairs = scramble(previous) + words.hashes
+        self.flags["echoed"] = self._seen_before(pairs)
+        self.flags["recited"] = self._seen_before(scramble(np.roll(pairs, 1) * follows) + words.hashes)
 
     def share(self, flag: str) -> np.ndarray:
         """For each text, the share of its words that have a flag."""
@@ -93,7 +95,8 @@ LABELLERS = (
     Labeller("symbol runs", "noisy", lambda share: share <= 0.1, lambda share: share > 0.25),
     Labeller("capitals", "shouted", lambda share: share <= 0.15, lambda share: share > 0.4, least_words=5),
     Labeller("stuttering", "stuttered", lambda share: share <= 0.1, lambda share: share > 0.25, least_words=10),
-    Labeller("repeated phrases", "echoed", lambda share: share <= 0.3, lambda share: share > 0.5, least_words=20),
+    Labeller("repeated pairs", "echoed", lambda share: share <= 0.3, lambda share: share > 0.6, least_words=20),
+    Labeller("repeated triples", "recited", lambda share: share <= 0.2, lambda share: share > 0.5, least_words=20),
     Labeller(
         "sentence ends",
         "closing",

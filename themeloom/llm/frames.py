@@ -15,10 +15,14 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def digest(text: Column) -> Column:
+    """Sixteen bytes that stand for a text."""
+    return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
+
+
 def row_key() -> Column:
-    """Sixteen bytes that two documents share only if both `doc_id` and `text` are equal."""
-    content = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), whole_text())
-    return F.substring(F.unhex(F.sha2(content, 256)), 1, 16)
+    """A digest that two documents share only if both `doc_id` and `text` are equal."""
+    return digest(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), whole_text()))
 
 
 def uniform(*columns: Column) -> Column:

@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from themeloom.llm.arrays import from_lists, offsets_of
-from themeloom.llm.frames import row_key, stored, unused_names
+from themeloom.llm.frames import digest, row_key, stored, unused_names, whole_text
 from themeloom.llm.links import TALLY_SCHEMA, Tally, link_groups, named_pairs, tiles_of
 from themeloom.llm.set_relations import Sets, similar_sets
-from themeloom.llm.shingle_counts import describe_sets, shared_shingles
+from themeloom.llm.shingle_counts import shared_shingles
 from themeloom.llm.workers import prepare_workers
 from themeloom.scaling.skew import lookup_join
 
@@ -92,30 +92,24 @@ class JaccardJoin:
     def _tiles(self, docs: DataFrame, member: Column) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The documents with their items, the distinct items, and the pairs of blocks to join."""
         prepare_workers(docs.sparkSession)
-        described = stored(describe_sets(docs, member, self.width))
-        items = described.where("item IS NOT NULL").groupBy("item", "size")
+        n_bytes = F.octet_length("text").alias("n_bytes")
+        members = stored(docs.select(member.alias("member"), digest(whole_text()).alias("text_key"), n_bytes))
+        texts = stored(shared_shingles(docs, members.agg(F.sum("n_bytes")).first()[0] or 0, self.width, self._ratio))
+        members = stored(members.join(texts, "text_key").select("member", "item", "size"))
+        items = members.where("item IS NOT NULL").groupBy("item")
         items = stored(items.agg(F.count("*").alias("copies"), F.min("member").alias("first")))
-        sets = self._in_blocks(items, shared_shingles(docs, described, self.width))
+        sets = self._in_blocks(texts.where("size(tokens) > 0").dropDuplicates(["item"]).join(items, "item"))
 
         # The sets with the least of their own come first, as they are the best to derive others from.
         entry = F.struct(F.expr("1 - size(tokens) / size AS own_share"), "item", "size", "copies", "tokens")
         blocks = stored(sets.groupBy("block").agg(F.sort_array(F.collect_list(entry)).alias("sets")))
-        return described.drop("frequent"), items, tiles_of(self._block_pairs(sets), blocks)
-
-    def _in_blocks(self, items: DataFrame, shared: DataFrame) -> DataFrame:
-        """The items that share enough shingles to have a link, with those `tokens` rarest first and a `block`."""
-        parts = shared.groupBy("item").agg(
-            F.sum(F.size("shingles")).alias("n_shared"), F.collect_list(F.struct("frequencies", "shingles")).alias("parts")
-        )
-        ordered = "sort_array(flatten(transform(parts, part -> arrays_zip(part.frequencies, part.shingles))))"
-        sets = (
-            parts.join(items, "item")
-            .where(f"n_shared * {self._ratio.denominator} >= size * {self._ratio.numerator}")
-            .selectExpr("item", "size", "copies", "n_shared", f"{ordered}.shingles AS tokens")
-            # Similar sets tend to agree on their least hash. The commonest shingles would unite unrelated ones.
-            .withColumn("family", F.expr("array_min(slice(tokens, 1, CAST(n_shared DIV 2 + 1 AS INT)))"))
-        )
-        sets = stored(sets)
+        return members, items, tiles_of(self._block_pairs(sets), blocks)
+
+    def _in_blocks(self, sets: DataFrame) -> DataFrame:
+        """Give each set a `block`, in which it is likely to find similar ones."""
+        # Similar sets tend to agree on their least hash. The commonest shingles would unite unrelated ones.
+        family = "array_min(slice(tokens, 1, int(size(tokens) DIV 2 + 1))) AS family"
+        sets = stored(sets.selectExpr("item", "size", "copies", "tokens", "bigint(size(tokens)) AS n_shared", family))
         families = sets.groupBy("family").agg(F.expr(f"sum(n_shared) DIV {self.block_shingles} + 1 AS n_blocks"))
         sets = lookup_join(sets, stored(families.where("n_blocks > 1")), "family", how="left")
         return sets.withColumn("block", F.expr("xxhash64(family, pmod(xxhash64(item), coalesce(n_blocks, 1)))"))

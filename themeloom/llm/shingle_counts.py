@@ -1,115 +1,79 @@
-"""Count in how many distinct sets each shingle occurs, and give every set the shingles that it shares."""
+"""Count in how many distinct texts each shingle occurs, and give every text the shingles that it shares.
+
+The distinct texts are dealt into *packs* and the hash range into *buckets*, both of bounded size. A pack sends each
+bucket one array of its distinct shingles with their counts, and gets back those that occur more than once. So a
+shingle costs about eight bytes of shuffle, and one that every text has reaches its bucket only once per pack.
+"""
 
 from collections.abc import Iterator
+from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from themeloom.llm.arrays import from_lists, offsets_of, owners_of, run_heads, to_lists
+from themeloom.llm.frames import digest, stored, whole_text
 from themeloom.llm.words import shingle_sets
-from themeloom.scaling.runtime import shuffle_partitions, spread
-
-_SHINGLES_PER_BUCKET = 1_500_000
-# A shingle may be hot once this many sets of one batch have it. So many of the most frequent are treated as hot.
-_SETS_OF_A_HOT_SHINGLE = 8
-_MOST_HOT_SHINGLES = 1 << 16
-
-
-class _Batch:
-    """The shingle sets of a batch of texts. `owners` and `shingles` list each distinct set once."""
+from themeloom.scaling.runtime import shuffle_partitions
 
-    def __init__(self, texts: pa.Array, width: int):
-        shingles, self.sizes = shingle_sets(texts, width)
-        bounds = pairwise(offsets_of(self.sizes).tolist())
-        digests = [xxh3_128_digest(shingles[start:end]) if end > start else None for start, end in bounds]
-        self.items = pa.array(digests, pa.binary())
-        is_listed = np.zeros(len(texts), bool)
-        is_listed[list({digest: row for row, digest in enumerate(digests)}.values())] = True
-        self.shingles, self.owners = shingles[np.repeat(is_listed, self.sizes)], owners_of(self.sizes * is_listed)
+_BYTES_PER_PACK = 2 << 20
 
 
-def describe_sets(docs: DataFrame, member: Column, width: int) -> DataFrame:
-    """One row per document: `member`, the digest of its set as `item` (null if empty), `size` and `frequent`.
+def shared_shingles(docs: DataFrame, n_bytes: int, width: int, least_share: Fraction) -> DataFrame:
+    """One row per distinct text of `docs`, which have `n_bytes` in all: (text_key, item, size, tokens).
 
-    `frequent` holds the shingles that many sets of the same batch have.
+    `item` is the digest of its set, or null if that is empty. `tokens` are its shingles that other texts have
+    too, rarest first, provided that they are at least `least_share` of its set; otherwise there are none.
     """
-
-    def describe_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            batch = _Batch(rows["text"], width)
-            ordered, gap = np.sort(batch.shingles), _SETS_OF_A_HOT_SHINGLE - 1
-            frequent = pa.array(ordered[gap:][ordered[gap:] == ordered[:-gap]])
-            is_frequent = pc.is_in(batch.shingles, frequent).to_numpy(zero_copy_only=False)
-            lists = to_lists(batch.shingles[is_frequent], np.bincount(batch.owners[is_frequent], minlength=len(rows)))
-            yield pa.record_batch([rows["member"], batch.items, batch.sizes, lists], schema.names)
-
-    texts = docs.select(member.alias("member"), "text")
-    added = ("CAST(NULL AS BINARY) AS item", "0L AS size", "CAST(NULL AS ARRAY<BIGINT>) AS frequent")
-    schema = texts.selectExpr("member", *added).schema
-    return texts.mapInArrow(describe_texts, schema)
-
-
-def shared_shingles(docs: DataFrame, described: DataFrame, width: int) -> DataFrame:
-    """Rows (item, shingles, frequencies) that together list each set's shingles that other sets have too.
-
-    Shingles travel to their bucket in arrays, a row per batch and bucket. The hot ones are dealt out by set
-    instead, and take their frequency from a table of bounded size. That table counts only the batches in which a
-    shingle is frequent, which is enough: a frequency has to be the same everywhere, but it decides only the order.
-    """
-    spark = docs.sparkSession
-    counts = described.select(F.explode("frequent").alias("shingle")).groupBy("shingle").count()
-    hot = spark.sparkContext.broadcast(counts.orderBy(F.desc("count"), "shingle").limit(_MOST_HOT_SHINGLES).toArrow())
-    n_shingles = described.agg(F.sum("size")).first()[0] or 0
-    n_buckets = max(n_shingles // _SHINGLES_PER_BUCKET + 1, shuffle_partitions(spark))
-
-    def hot_frequencies(shingles: np.ndarray) -> np.ndarray:
-        return hot.value["count"].take(pc.index_in(shingles, hot.value["shingle"])).fill_null(0).to_numpy()
-
-    def deal_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            batch = _Batch(rows["text"], width)
-            salts = np.array([int.from_bytes((item or b"")[:7]) for item in batch.items.to_pylist()])
-            buckets = np.where(hot_frequencies(batch.shingles) > 0, salts[batch.owners], batch.shingles) % n_buckets
-            order = np.sort(buckets << 32 | np.arange(len(buckets))) & 0xFFFFFFFF
-            buckets, owners = buckets[order], batch.owners[order]
-            heads = np.flatnonzero(run_heads(buckets, owners))
-            used, n_items = np.unique(buckets[heads], return_counts=True)
-            columns = {
-                "bucket": used,
-                "items": to_lists(batch.items.take(owners[heads]), n_items),
-                "counts": to_lists(np.diff(heads, append=len(order)).astype(np.int32), n_items),
-                "shingles": to_lists(batch.shingles[order], np.diff(np.searchsorted(buckets, used), append=len(order))),
-            }
-            yield pa.record_batch(columns)
+    n_packs = max(n_bytes // _BYTES_PER_PACK + 1, shuffle_partitions(docs.sparkSession))
+    packs = docs.groupBy(F.pmod(F.xxhash64(whole_text()), F.lit(n_packs)).alias("pack"))
+    texts = stored(packs.agg(F.explode(F.collect_set(whole_text())).alias("text")))
+    frequencies = stored(_frequencies(texts, width, n_buckets=n_packs))
+
+    def rank_shingles(rows: pa.Table, replies: pa.Table) -> pa.Table:
+        shingles, sizes = shingle_sets(rows["text"].combine_chunks(), width)
+        offsets = offsets_of(sizes)
+        items = [xxh3_128_digest(shingles[start:end]) if end > start else None for start, end in pairwise(offsets)]
+        places = pc.index_in(shingles, from_lists(replies["shingles"])[0]).fill_null(-1).to_numpy()
+        n_shared = np.diff(offsets_of(places >= 0)[offsets])
+        n_shared *= n_shared * least_share.denominator >= sizes * least_share.numerator
+        listed = np.flatnonzero((places >= 0) & np.repeat(n_shared > 0, sizes))
+        # The sort is stable, so equally frequent shingles stay in the order of their hashes.
+        order = np.lexsort((from_lists(replies["counts"])[0].to_numpy()[places[listed]], owners_of(n_shared)))
+        columns = [rows["text_key"], pa.array(items, pa.binary()), sizes, to_lists(shingles[listed[order]], n_shared)]
+        return pa.table(columns, ["text_key", "item", "size", "tokens"])
+
+    answered = texts.withColumn("text_key", digest(F.col("text"))).groupBy("pack").cogroup(frequencies.groupBy("pack"))
+    return answered.applyInArrow(rank_shingles, "text_key BINARY, item BINARY, size BIGINT, tokens ARRAY<BIGINT>")
+
+
+def _frequencies(texts: DataFrame, width: int, n_buckets: int) -> DataFrame:
+    """Rows (pack, shingles, counts) that together give each pack the corpus counts above 1 of its shingles."""
+    bucket_width = 2**62 // n_buckets + 1
+
+    def count_packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packs = batch["pack"].to_numpy()
+            for start, end in pairwise([*np.flatnonzero(run_heads(packs)), len(packs)]):
+                shingles, counts = np.unique(shingle_sets(batch["text"][start:end], width)[0], return_counts=True)
+                buckets, lengths = np.unique(((shingles >> 2) + 2**61) // bucket_width, return_counts=True)
+                lists = to_lists(shingles, lengths), to_lists(counts.astype(np.int32), lengths)
+                columns = [buckets, np.full(len(buckets), packs[start]), *lists]
+                yield pa.record_batch(columns, ["bucket", "pack", "shingles", "counts"])
 
     def count_bucket(rows: pa.Table) -> pa.Table:
-        items = from_lists(rows["items"])[0].dictionary_encode()
-        owners = np.repeat(items.indices.to_numpy(), from_lists(rows["counts"])[0].to_numpy())
-        shingles = from_lists(rows["shingles"])[0].to_numpy()
-        ordered = np.sort(shingles)
-        alphabet = np.union1d(ordered[1:][ordered[1:] == ordered[:-1]], hot.value["shingle"].to_numpy())
-        codes = pc.index_in(shingles, pa.array(alphabet)).fill_null(-1).to_numpy()
-        # A set comes once from every batch that has a copy of it.
-        entries = np.sort(owners[codes >= 0].astype(np.int64) << 32 | codes[codes >= 0])
-        owners, codes = np.divmod(entries[run_heads(entries)], 1 << 32)
-        known = hot_frequencies(alphabet)
-        frequencies = np.where(known > 0, known, np.bincount(codes, minlength=len(alphabet)))[codes]
-        is_shared = frequencies > 1
-        holders, n_shared = np.unique(owners[is_shared], return_counts=True)
-        columns = {
-            "item": items.dictionary.take(holders),
-            "shingles": to_lists(alphabet[codes[is_shared]], n_shared),
-            "frequencies": to_lists(frequencies[is_shared], n_shared),
-        }
-        return pa.table(columns)
-
-    dealt = docs.select("text").mapInArrow(
-        deal_shingles, "bucket BIGINT, items ARRAY<BINARY>, counts ARRAY<INT>, shingles ARRAY<BIGINT>"
-    )
-    buckets = spread(dealt, "bucket").groupBy("bucket")
-    return buckets.applyInArrow(count_bucket, "item BINARY, shingles ARRAY<BIGINT>, frequencies ARRAY<BIGINT>")
+        shingles, lengths = from_lists(rows["shingles"])
+        codes = shingles.dictionary_encode().indices.to_numpy()
+        totals = np.bincount(codes, from_lists(rows["counts"])[0].to_numpy()).astype(np.int64)[codes]
+        is_shared = totals > 1
+        n_shared = np.diff(offsets_of(is_shared)[offsets_of(lengths)])
+        lists = to_lists(shingles.filter(is_shared), n_shared), to_lists(totals[is_shared], n_shared)
+        return pa.table([rows["pack"], *lists], ["pack", "shingles", "counts"]).filter(n_shared > 0)
+
+    counted = texts.mapInArrow(count_packs, "bucket BIGINT, pack BIGINT, shingles ARRAY<BIGINT>, counts ARRAY<INT>")
+    return counted.groupBy("bucket").applyInArrow(count_bucket, "pack BIGINT, shingles ARRAY<BIGINT>, counts ARRAY<BIGINT>")

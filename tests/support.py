@@ -1,10 +1,12 @@
 """Builders for small input tables, and comparison of results. All rows here are made up for the tests."""
 
 import json
+import re
 from collections.abc import Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from datetime import date, datetime
+from decimal import Decimal
 from io import StringIO
 from pathlib import Path
 from unittest.mock import patch
@@ -140,6 +142,27 @@ def run_sql(name: str, data_dir: str) -> pa.Table:
         return database.sql(plain_sql(name)).to_arrow_table()
 
 
+def parse_exactly(text: str) -> object:
+    """JSON text as a value in which no digit is lost."""
+    return json.loads(text, parse_float=Decimal)
+
+
+@contextmanager
+def recorded_scans(spark: SparkSession) -> Iterator[list[str]]:
+    """Afterwards, the list holds the description of every Parquet scan that the code inside ran."""
+    history, scans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def last_execution() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId() if history.executionsCount() else -1
+
+    before = last_execution()
+    yield scans
+    for number in range(before + 1, last_execution() + 1):
+        plan = history.execution(number).get().physicalPlanDescription()
+        scans += re.findall(r"\) Scan parquet \n.*?\n\n", plan, re.DOTALL)
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows, in any order; doubles may differ by rounding error."""
     assert [(field.name, field.type) for field in actual.schema] == [
@@ -152,7 +175,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in exact:
         if name == "item_json":
-            ours, theirs = ([*map(json.loads, rows[name].to_pylist())] for rows in (actual, expected))
+            ours, theirs = ([*map(parse_exactly, rows[name].to_pylist())] for rows in (actual, expected))
             assert ours == theirs
         elif actual[name] != expected[name]:
             pairs = zip(actual.to_pylist(), expected.to_pylist(), strict=True)

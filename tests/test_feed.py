@@ -1,9 +1,10 @@
 """Reading the feed's responses. All bodies are made up, and many are corrupted on purpose."""
 
 import json
+from decimal import Decimal
 from random import Random
 
-from tests.support import day, frame, response, rows_of
+from tests.support import day, frame, parse_exactly, response, rows_of
 from themeloom.operators import feed, news, records
 
 
@@ -17,10 +18,10 @@ def outcome_by_python(body):
         raise ValueError(constant)
 
     def is_zero(value):
-        return type(value) in (int, float) and value == 0
+        return type(value) in (int, Decimal) and value == 0
 
     try:
-        envelope = json.loads(body, parse_constant=refuse)
+        envelope = json.loads(body, parse_constant=refuse, parse_float=Decimal)
     except ValueError:
         return "malformed"
     if not isinstance(envelope, dict):
@@ -45,6 +46,42 @@ def test_outcomes_agree_with_a_strict_parser_on_mangled_bodies(spark):
     assert [(body, outcome) for body, outcome in outcomes if outcome != outcome_by_python(body)] == []
 
 
+def test_odd_envelopes_do_not_pass_as_ok(spark):
+    outcomes = {
+        '{"status_code":0,"flag":{"a":1,"a":2}}': "auth_error",
+        '{"flag":{"x":{"a":1,"a":2},"status_code":0}}': "auth_error",
+        '{"status_code":0,"flag":"\\u0030"}': "auth_error",
+        '{"status_code":0},{"end_of_text":"yes"}] junk': "malformed",
+        '{"status_code":0},{"end_of_text":0}] junk': "malformed",
+        '{"status_code":0e-5e-3}': "malformed",
+        '{"status_code":1e-400}': "api_error",
+        '{"status_code":0.' + "0" * 400 + "1}": "api_error",
+        '{"status_code":"-0.0"}': "api_error",
+        '{"status_code":-0.000E-400,"fl\\u0061g":null,"msg":"\\u001e-5"}': "ok",
+    }
+    responses = frame(spark, "feed_responses", [response("heat", "1", body=body) for body in outcomes])
+    assert dict(rows_of(feed.classify(responses), "body", "outcome")) == outcomes
+
+
+def test_nested_values_come_back_as_written(spark):
+    values = ['{"x": 1.50}', "[1.50, 2]", "[0.0001]", "[ ]", '{"a":\n\t[{"b": "]}\\"\\\\\\u00e9甲🙂"}, [[1e400]]], "a": -0}']
+    heat = ", ".join(f'{{"val1": {value}, "val2": 1.50}}' for value in values)
+    constituents = ", ".join(f'{{"code":{value}, "isvalid": 1.50}}' for value in values)
+    expected = [(number, value, "1.50") for number, value in enumerate(values)]
+    observations = feed.heat_observations(answers(spark, "heat", f'[{heat}, "{{}}", [{{}}]]'))
+    assert rows_of(observations, "item_no", "val1", "val2") == expected
+    symbols = feed.constituent_records(answers(spark, "constituents", f'{{"symbols": [{constituents}]}}'))
+    assert rows_of(symbols, "item_no", "code", "isvalid") == expected
+
+
+def test_news_items_keep_every_digit(spark):
+    item = '{"a": 12345678901234567890.12, "b": 1e400, "c": [1e-400, {"d": 0.10}]}'
+    items = feed.news_items(answers(spark, "news", f'["{{}}", [{item}], {item}, 3]', item))
+    [(item_no, text)] = rows_of(items, "item_no", "item_json")
+    assert (item_no, parse_exactly(text)) == (2, parse_exactly(item))
+    assert rows_of(news.field_profile(items), "field_name", "json_type") == [("a", "number"), ("b", "number"), ("c", "array")]
+
+
 def test_pages_count_and_neither_double_landings_nor_older_batches_do(spark):
     landed = [
         (response("heat", "1", ["old"], batch_id=1), False),

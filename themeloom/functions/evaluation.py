@@ -1,6 +1,6 @@
 """Control over how often Spark evaluates a costly expression."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,11 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.withColumn("_once", values).select("*", F.inline_outer("_once")).drop("_once")
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` as one expression in which `value` is evaluated once, however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def literal_array(values: Sequence, element_type: str) -> Column:
     """Numbers or dates as one constant, sent to the JVM in one call rather than element by element."""
     elements = F.split(F.lit(",".join(map(str, values))), ",") if values else F.array()

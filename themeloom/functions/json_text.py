@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from themeloom.functions.evaluation import let
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Possessive quantifiers keep matching linear and off the stack, however long a document is.
@@ -10,22 +12,75 @@ _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 # In well-formed JSON, a quote between a word character and a colon can only be the end of a key.
 _FRACTION_FIELD = r'"(?<=\w")\s*+:\s*+(-?[0-9]++[.eE][0-9.eE+-]*+|-0)'
 _QUOTED_BRACE = r'"(?:\{|\\u007[bB])'
+_QUOTE_BEFORE_ZERO_OR_MINUS = r'"(?=[0-]|\\u00(?:30|2[dD]))'
+_BRACKET_OR_STRETCH = rf'[\[\]{{}}]|(?:[^"\[\]{{}}]++|"{_STRING_CONTENT}")++'
+_CONTAINER_FIELD = r":\s*+[\[{]"
 
 
 def parse_whole_object(text: Column, schema: str) -> Column:
     """Parse `text` if it is exactly one well-formed JSON object; null otherwise.
 
     `from_json` stops after the first value and ignores what follows. Reading the text as the first
-    element of an array that ends in a marker makes the parser account for every character.
+    element of an array that ends in a marker makes the parser account for every character. The marker
+    is a hash of the text, so the text cannot bring its own.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"end_of_text":"yes"}]'))
-    values = F.from_json(wrapped, f"ARRAY<STRUCT<{schema}, end_of_text STRING>>", _STRICT)
-    return F.when((F.size(values) == 2) & (F.get(values, 1)["end_of_text"] == "yes"), F.get(values, 0))
+
+    def parse(text: Column, marker: Column) -> Column:
+        wrapped = F.concat(F.lit("["), text, F.lit(',{"end_of_text":'), marker, F.lit("}]"))
+        return let(
+            F.from_json(wrapped, f"ARRAY<STRUCT<{schema}, end_of_text BIGINT>>", _STRICT),
+            lambda values: F.when((F.size(values) == 2) & (F.get(values, 1).end_of_text == marker), F.get(values, 0)),
+        )
+
+    return let(text, lambda text: parse(text, F.xxhash64(text)))
+
+
+def unmask_zeros(document: Column) -> Column:
+    """Alter the values that would pass for the number 0 once read as text; the document stays as valid as it was.
+
+    Those are strings such as "0", and numbers too small for a double.
+    """
+    has_tiny_number = document.contains("e-") | document.contains("E-") | document.contains("." + "0" * 20)
+    enlarged = F.regexp_replace(F.regexp_replace(document, "([eE]-)[0-9]++", "$1" + r"\0"), r"\.0++", ".0")
+    return F.regexp_replace(F.when(has_tiny_number, enlarged).otherwise(document), _QUOTE_BEFORE_ZERO_OR_MINUS, '"_')
 
 
 def is_number_zero(value: Column) -> Column:
-    """Whether a variant is the number 0 in any spelling. The string "0" is not, nor is null."""
-    return F.to_json(value).try_cast("double").eqNullSafe(0.0)
+    """Whether a value read as text after `unmask_zeros` is the number 0 in any spelling. Null is not."""
+    return value.isNotNull() & value.rlike(r"\A-?0(\.0+)?([eE][+-]?[0-9]+)?\z")
+
+
+def quote_containers(document: Column, depth: int) -> Column:
+    """Turn each object or array at `depth` into a string of its exact text. The document itself is at depth 1.
+
+    Spark writes such a value anew when it reads it as text, with other spacing and rounded numbers.
+    """
+
+    def step(walk: Column, token: Column) -> Column:
+        own = walk.depth + token.isin("{", "[").cast("int")
+        mark = F.when(own < depth, "o").when(own == depth, "=").otherwise("i")
+        return F.struct((own - token.isin("}", "]").cast("int")).alias("depth"), F.concat(walk.marks, mark).alias("marks"))
+
+    def rewrite(token: Column, mark: Column) -> Column:
+        return (
+            F.when(mark == "o", token)
+            .when((mark == "=") & token.isin("{", "["), F.concat(F.lit('"'), token))
+            .when((mark == "=") & token.isin("}", "]"), F.concat(token, F.lit('"')))
+            .otherwise(let(F.to_json(F.array(token)), lambda text: text.substr(F.lit(3), F.length(text) - 4)))
+        )
+
+    def quote(tokens: Column) -> Column:
+        walk = F.aggregate(tokens, F.struct(F.lit(0).alias("depth"), F.lit("").alias("marks")), step)
+        return F.array_join(F.zip_with(tokens, F.split(walk.marks, ""), rewrite), "")
+
+    return let(F.regexp_extract_all(document, F.lit(_BRACKET_OR_STRETCH), 0), quote)
+
+
+def quote_nested_fields(document: Column, path: str) -> Column:
+    """`quote_containers` for the fields of the records at the dotted `path`; only rare documents need it."""
+    n_on_path = len(path.split("."))
+    has_others = F.regexp_count(document, F.lit(_CONTAINER_FIELD)) > n_on_path
+    return F.when(has_others, quote_containers(document, n_on_path + 3)).otherwise(document)
 
 
 def quote_fractions(document: Column) -> Column:
@@ -36,15 +91,16 @@ def quote_fractions(document: Column) -> Column:
     return F.regexp_replace(document, _FRACTION_FIELD, '":"$1"')
 
 
-def array_elements(document: Column, schema: str, path: str) -> Column:
+def array_elements(document: Column, schema: str, path: str, as_written: bool = False) -> Column:
     """The elements of the array at the dotted `path`, as text. Only objects start with a brace.
 
     String elements come out decoded, so one that starts with a brace would pass for an object. The
     rare documents that may hold one are read a second time with such strings defaced, to blank them.
+    Objects keep their exact text only with `as_written`.
     """
 
     def read(text: Column) -> Column:
-        value = F.from_json(text, schema)
+        value = F.from_json(quote_containers(text, path.count(".") + 3) if as_written else text, schema)
         for field in path.split("."):
             value = value[field]
         return value

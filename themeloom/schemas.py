@@ -4,10 +4,12 @@ MEMBERSHIP_LOG = (
     "seq BIGINT, symbol STRING, symbol_name STRING, event_date DATE, similarity DOUBLE, "
     "concept STRING, status STRING, updated_at TIMESTAMP_NTZ"
 )
+RETURNS = "trade_date DATE, symbol STRING, pct_chg DOUBLE, loaded_at TIMESTAMP_NTZ"
 
 INPUT_TABLES = {
     "membership_log": MEMBERSHIP_LOG,
-    "stock_returns": "trade_date DATE, symbol STRING, pct_chg DOUBLE, loaded_at TIMESTAMP_NTZ",
+    "stock_returns": RETURNS,
+    "session_returns": RETURNS,
     "raw_heat": "seq BIGINT, concept_id STRING, obs_date STRING, val1 STRING, val2 STRING",
     "raw_constituents": (
         "seq BIGINT, concept_id STRING, code STRING, stock_name STRING, concept_similarity STRING, "
@@ -26,6 +28,7 @@ INPUT_TABLES = {
 # Widths of the log's text columns in a relational database, in code points.
 LOG_WIDTHS = {"symbol": 9, "symbol_name": 30, "concept": 30, "status": 50}
 
+ENVELOPE = "flag STRING, status_code STRING"
 # Payload arrays are read as text and parsed element by element, so one odd element costs only itself.
 LIST_BODY = "data ARRAY<STRING>"
 CONSTITUENTS_BODY = "data STRUCT<symbols: ARRAY<STRING>>"

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import hot_above, plan_of, rows_of, settings
+from themeloom.operators.catalog import Names
 from themeloom.scaling.runtime import concurrently, shared_folder
 from themeloom.scaling.series import SeriesScan
 from themeloom.scaling.skew import HotKeys, crowded_keys, deal, lookup_join, salted_join, tiled_join
@@ -39,6 +40,16 @@ def test_salted_join_equals_the_plain_join(spark, skewed, how):
     assert rows_of(joined) == rows_of(skewed.join(lookup, "key", how))
 
 
+def test_labelling_spreads_an_id_with_many_rows_while_another_has_many_names(spark):
+    entries = spark.range(900).selectExpr("string(least(id, 500)) AS concept_id", "string(id) AS concept")
+    rows = spark.range(60_000).selectExpr("id", "string(IF(id % 3 = 0, 7, id % 499)) AS concept_id")
+    with hot_above(spark, 200), settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        names = Names.of(entries)
+        loads = rows_of(names.label(rows, ["id"]).groupBy(F.spark_partition_id()).count(), "count")
+    assert names.crowded_ids and sum(load for (load,) in loads) == 60_000
+    assert max(loads)[0] < 2 * 60_000 / 16
+
+
 def test_tiled_join_meets_every_pair_once(spark, skewed):
     left, right = (skewed.where("id < 150").selectExpr("key", f"id AS {side}") for side in "ab")
     with hot_above(spark, 400):

@@ -1,8 +1,9 @@
 """Find the keys that are too large for one task, and join around them."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,19 +42,28 @@ class HotKeys:
         At most a few keys per shuffle partition are collected. Any key beyond those holds less than
         a fraction of an average partition, so it cannot be the one that stalls a stage.
         """
-        spark = rows.sparkSession
+        return cls.of_counts(rows.groupBy(F.xxhash64(*keys)).count(), *keys, fan_out=fan_out)
+
+    @classmethod
+    def of_counts(cls, counts: DataFrame, *keys: str, fan_out: int = 1) -> "HotKeys":
+        """`find`, given rows of the `xxhash64` of the keys and their `count`."""
+        spark = counts.sparkSession
         slice_rows = max(hot_key_rows(spark) // max(fan_out, 1), 1)
         most = most_slices(spark)
-        sizes = rows.groupBy(F.xxhash64(*keys)).count().where(f"count > {slice_rows}")
-        largest = sizes.orderBy(F.desc("count")).limit(most).collect()
-        return cls(keys, {key: min(math.ceil(size / slice_rows), most) for key, size in largest})
+        largest = counts.where(f"count > {slice_rows}").orderBy(F.desc("count")).limit(most).collect()
+        return cls(keys, {key: min(1 << math.ceil(math.log2(size / slice_rows)), most) for key, size in largest})
+
+    def times(self, other: "HotKeys", most: int) -> "HotKeys":
+        """The slices for work that is the product of what these keys and the `other` ones count."""
+        keys = self.slices.keys() | other.slices.keys()
+        return HotKeys(self.keys, {key: min(self.slices.get(key, 1) * other.slices.get(key, 1), most) for key in keys})
 
     def __bool__(self) -> bool:
         return bool(self.slices)
 
     def contains(self) -> Column:
         """Whether a row's key is hot."""
-        return F.expr(self._test) if self else F.lit(False)
+        return F.expr(self._is_among(self.slices)) if self else F.lit(False)
 
     def scatter(self, rows: DataFrame, salt: str, by: Sequence[str]) -> DataFrame:
         """Give each row one slice of its key. Hashing `by` makes a retried task choose the same."""
@@ -67,13 +77,14 @@ class HotKeys:
     def _hash(self) -> str:
         return f"xxhash64({', '.join(self.keys)})"
 
-    @property
-    def _test(self) -> str:
-        return f"{self._hash} IN ({', '.join(f'{key}L' for key in self.slices)})"
+    def _is_among(self, hashes: Iterable[int]) -> str:
+        return f"{self._hash} IN ({', '.join(f'{key}L' for key in hashes)})"
 
     def _slice_count(self) -> Column:
-        entries = ", ".join(f"{key}L, {count}" for key, count in self.slices.items())
-        return F.expr(f"IF({self._test}, map({entries})[{self._hash}], 1)")
+        """Counts are powers of two, so a few lookups in hash sets find one, however many keys are hot."""
+        by_count = groupby(sorted(self.slices, key=self.slices.get, reverse=True), self.slices.get)
+        cases = " ".join(f"WHEN {self._is_among(hashes)} THEN {count}" for count, hashes in by_count)
+        return F.expr(f"CASE WHEN NOT {self._is_among(self.slices)} THEN 1 {cases} END")
 
 
 def summarize_by_key(rows: DataFrame, hot: HotKeys, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:

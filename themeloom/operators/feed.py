@@ -1,25 +1,26 @@
 """Landed answers of the upstream feed: classify them, pick the current ones and flatten their payloads."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from themeloom import schemas
 from themeloom.functions import json_text
 from themeloom.functions.evaluation import compute_once
-from themeloom.scaling.runtime import spread
+from themeloom.scaling.runtime import materialize, scratch_table, spread
 
 FAILURES = ("http_error", "malformed", "auth_error", "api_error")
 PER_CONCEPT_ENDPOINTS = ("constituents", "heat", "news")
+_FETCH = ("endpoint", "concept_id", "batch_id")
 
 
 def classify(responses: DataFrame) -> DataFrame:
     """Add `outcome`: the first of the FAILURES that applies, else "ok". The payload plays no part."""
-    envelope = json_text.parse_whole_object(F.col("body"), "flag VARIANT, status_code VARIANT")
+    envelope = json_text.parse_whole_object(json_text.unmask_zeros(F.col("body")), schemas.ENVELOPE)
     flag, status_code = F.col("envelope.flag"), F.col("envelope.status_code")
     outcome = (
         F.when(F.col("http_status") != 200, "http_error")
         .when(F.isnull("envelope"), "malformed")
-        .when(~(flag.isNull() | F.is_variant_null(flag) | json_text.is_number_zero(flag)), "auth_error")
+        .when(flag.isNotNull() & ~json_text.is_number_zero(flag), "auth_error")
         .when(~json_text.is_number_zero(status_code), "api_error")
         .otherwise("ok")
     )
@@ -27,25 +28,43 @@ def classify(responses: DataFrame) -> DataFrame:
 
 
 def triage(responses: DataFrame) -> DataFrame:
-    """Every response without its body, with its `outcome` and whether it `is_current`."""
-    verdicts = classify(responses).select("response_id", "endpoint", "concept_id", "batch_id", "outcome")
-    first = _first_landings(responses).withColumn("is_first", F.lit(True))
-    return verdicts.join(first, "response_id", "left").selectExpr(
-        *verdicts.columns, "outcome = 'ok' AND is_first IS NOT NULL AS is_current"
-    )
+    """Every response without its body, with its `outcome` and whether it `is_current`. Bodies are read once."""
+    verdicts = materialize(classify(responses).select("response_id", *_FETCH, "outcome", _digest().alias("digest")))
+    landings = verdicts.where("outcome = 'ok'").groupBy(*_FETCH, "digest").agg(F.min("response_id").alias("response_id"))
+    first = _in_fetches(landings, _latest_batches(verdicts)).selectExpr("response_id", "true AS is_current")
+    return verdicts.drop("digest").join(first, "response_id", "left").fillna({"is_current": False})
+
+
+def latest_fetches(responses: DataFrame) -> DataFrame:
+    """The responses, failed ones too, of the latest batch of each endpoint and concept.
+
+    The batches are found from the narrow columns and reach the scan as a filter, so the cost follows the
+    fetch and not the history.
+    """
+    latest = _latest_batches(responses)
+    *older, newest = sorted(row.batch_id for row in latest.select("batch_id").distinct().collect()) or [0]
+    fetched = responses.where(F.col("batch_id") == newest)
+    if not older:
+        return fetched
+    # Stored, so that the planner knows when the list is small enough to spare the bodies a shuffle.
+    left_behind = scratch_table(latest.where(F.col("batch_id") < newest))
+    return fetched.union(_in_fetches(responses.where(F.col("batch_id").isin(older)), left_behind))
 
 
-def current(responses: DataFrame, endpoint: str, verdicts: DataFrame | None = None) -> DataFrame:
+def current(responses: DataFrame, endpoint: str) -> DataFrame:
     """The ok responses that make up each concept's latest fetch from `endpoint`.
 
     Pages all count and double landings count once. A failed fetch does not fall back to an older
-    batch, which would pass stale data off as fresh. `verdicts` from `triage` save classifying again.
+    batch, which would pass stale data off as fresh.
     """
-    responses = responses.where(F.col("endpoint") == endpoint)
-    if verdicts is not None:
-        return with_bodies(verdicts.where("is_current").select("response_id"), responses)
-    candidates = with_bodies(_first_landings(responses), responses)
-    return classify(candidates).where("outcome = 'ok'").drop("outcome")
+    fetched = latest_fetches(responses.where(F.col("endpoint") == endpoint)).where("http_status = 200")
+    return classify(_first_landings(fetched, _digest())).where("outcome = 'ok'").drop("outcome")
+
+
+def current_and_failed(responses: DataFrame) -> DataFrame:
+    """The current responses and the failures beside them, with their `outcome`, from one pass over the bodies."""
+    identity = F.when(F.col("outcome") == "ok", _digest()).otherwise(F.col("response_id").cast("string"))
+    return _first_landings(classify(latest_fetches(responses)), identity)
 
 
 def with_bodies(chosen: DataFrame, responses: DataFrame) -> DataFrame:
@@ -58,15 +77,10 @@ def failed_responses(responses: DataFrame, verdicts: DataFrame) -> DataFrame:
     return responses.join(verdicts.where("outcome != 'ok'").select("response_id", "outcome"), "response_id")
 
 
-def failed_concepts(entries: DataFrame, verdicts: DataFrame, endpoint: str) -> DataFrame:
-    """The catalog's concepts that have no current answer from `endpoint`, with the last outcome."""
-    attempts = (
-        verdicts.where(F.col("endpoint") == endpoint)
-        .groupBy("concept_id")
-        .agg(
-            F.expr("bool_or(is_current) AS answered"),
-            F.expr("max_by(outcome, struct(batch_id, response_id)) AS outcome"),
-        )
+def failed_concepts(entries: DataFrame, fetched: DataFrame) -> DataFrame:
+    """The catalog's concepts that have no ok response in one endpoint's latest fetches, with the last outcome."""
+    attempts = fetched.groupBy("concept_id").agg(
+        F.expr("bool_or(outcome = 'ok') AS answered"), F.expr("max_by(outcome, response_id) AS outcome")
     )
     return (
         entries.select("concept_id", "concept")
@@ -129,8 +143,9 @@ def heat_observations(answers: DataFrame) -> DataFrame:
 
 
 def news_items(answers: DataFrame) -> DataFrame:
-    """One row per news item. Items have no fixed schema, so each is kept whole as JSON text."""
-    items = _elements(answers, F.col("body"), schemas.LIST_BODY, "data").where("startswith(item_json, '{')")
+    """One row per news item. Items have no fixed schema, so each is kept whole as the feed wrote it."""
+    elements = _elements(answers, F.col("body"), schemas.LIST_BODY, "data", as_written=True)
+    items = elements.where("startswith(item_json, '{')")
     n_fields = "size(array_distinct(json_object_keys(item_json))) AS n_fields"
     return items.selectExpr("response_id", "item_no", "concept_id", n_fields, "item_json")
 
@@ -204,35 +219,36 @@ def batch_differences(responses: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
 
 
-def _first_landings(responses: DataFrame) -> DataFrame:
-    """The id of the first copy of each body delivered in the latest batch of its endpoint and concept.
+def _digest() -> Column:
+    return F.sha2("body", 256)
 
-    Equal bodies have equal outcomes, so no JSON is parsed here, and only digests are shuffled.
-    """
-    latest = responses.groupBy("endpoint", "concept_id").agg(F.max("batch_id").alias("batch_id"))
-    landings = (
-        responses.where("http_status = 200")
-        .groupBy("endpoint", "concept_id", "batch_id", F.sha2("body", 256))
-        .agg(F.min("response_id").alias("response_id"))
-    )
-    same_fetch = F.expr(
-        "landing.endpoint = latest.endpoint AND landing.concept_id <=> latest.concept_id"
-        " AND landing.batch_id = latest.batch_id"
-    )
-    in_latest = landings.alias("landing").join(latest.alias("latest"), same_fetch, "left_semi")
-    return in_latest.select("response_id")
+
+def _latest_batches(responses: DataFrame) -> DataFrame:
+    return responses.groupBy("endpoint", "concept_id").agg(F.max("batch_id").alias("batch_id"))
+
+
+def _in_fetches(responses: DataFrame, fetches: DataFrame) -> DataFrame:
+    same_fetch = F.expr(" AND ".join(f"{column} <=> wanted_{column}" for column in _FETCH))
+    return responses.join(fetches.toDF(*(f"wanted_{column}" for column in _FETCH)), same_fetch, "left_semi")
+
+
+def _first_landings(responses: DataFrame, identity: Column) -> DataFrame:
+    """The first response of each identity in each fetch, dealt out evenly. Tasks drop their own copies first."""
+    copies = Window.partitionBy(*_FETCH, "identity").orderBy("response_id")
+    numbered = responses.withColumn("identity", identity).withColumn("landing", F.row_number().over(copies))
+    return spread(numbered.where("landing = 1").drop("identity", "landing"), "response_id")
 
 
-def _elements(answers: DataFrame, body: Column, schema: str, path: str, *keep: str) -> DataFrame:
-    elements = F.posexplode(json_text.array_elements(F.col("body"), schema, path))
+def _elements(answers: DataFrame, body: Column, schema: str, path: str, *keep: str, as_written: bool = False) -> DataFrame:
+    elements = F.posexplode(json_text.array_elements(F.col("body"), schema, path, as_written))
     return answers.withColumn("body", body).select(
         "response_id", "concept_id", *keep, elements.alias("item_no", "item_json")
     )
 
 
 def _records(answers: DataFrame, body_schema: str, path: str, record_schema: str, *keep: str) -> DataFrame:
-    elements = _elements(answers, json_text.quote_fractions(F.col("body")), body_schema, path, *keep)
-    objects = elements.where("startswith(item_json, '{')")
+    body = json_text.quote_fractions(json_text.quote_nested_fields(F.col("body"), path))
+    objects = _elements(answers, body, body_schema, path, *keep).where("startswith(item_json, '{')")
     return compute_once(objects, record=F.from_json("item_json", record_schema)).select(
         "response_id", "item_no", "concept_id", *keep, "record.*"
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from themeloom.operators.calendars import Calendar
 from themeloom.operators.catalog import STORED_ORDER
-from themeloom.operators.records import clean_heat
+from themeloom.operators.records import accepted_heat, clean_heat
 from themeloom.operators.vectors import day_vectors
 from themeloom.scaling.series import SeriesScan
 from themeloom.scaling.skew import HotKeys
@@ -73,6 +73,11 @@ class HeatSeries:
         """The readable ones among raw observations."""
         return cls(clean_heat(raw), arrival, HotKeys.find(raw, "concept_id"))
 
+    @classmethod
+    def of_checked(cls, checked: DataFrame, arrival: Sequence[str] = STORED_ORDER) -> "HeatSeries":
+        """The accepted ones among stored results of `check_heat`."""
+        return cls(accepted_heat(checked), arrival, HotKeys.find(checked, "concept_id"))
+
     def between(self, start: date, end: date) -> "HeatSeries":
         """Only the rows of a period. Filling and the band's warm-up then start afresh at `start`."""
         return HeatSeries(self.rows.where(F.col("trade_date").between(start, end)), self.arrival, self.long)

@@ -12,6 +12,8 @@ from themeloom.functions.status import status_of_flag
 from themeloom.operators.catalog import names_by_id
 from themeloom.scaling.skew import lookup_join
 
+RAW_HEAT_FIELDS = ("obs_date", "val1", "val2")
+
 
 def accepted(checked: DataFrame) -> DataFrame:
     """The rows without a reject reason."""
@@ -76,4 +78,14 @@ def check_heat(raw: DataFrame) -> DataFrame:
 
 def clean_heat(raw: DataFrame) -> DataFrame:
     """The accepted heat observations, typed and without their raw text."""
-    return accepted(check_heat(raw)).drop("obs_date", "val1", "val2")
+    return accepted_heat(check_heat(raw))
+
+
+def accepted_heat(checked: DataFrame) -> DataFrame:
+    """`clean_heat` for observations that have been through `check_heat`."""
+    return accepted(checked).drop(*RAW_HEAT_FIELDS)
+
+
+def without_accepted_text(checked: DataFrame) -> DataFrame:
+    """Checked heat observations in which only the rejected keep their raw text, so that they are cheap to store."""
+    return checked.withColumns({field: F.expr(f"IF(reject_reason IS NULL, NULL, {field})") for field in RAW_HEAT_FIELDS})

@@ -14,7 +14,7 @@ def response_triage(spark: SparkSession, data_dir: str, *, output: str | None =
     Responses that are not ok are quarantined with their bodies.
     """
     responses = read_table(spark, data_dir, "feed_responses")
-    verdicts = materialize(feed.triage(responses))
+    verdicts = feed.triage(responses)
     quarantine = Warehouse(spark, output).versioned("quarantine/responses")
     quarantine.replace(feed.failed_responses(responses, verdicts))
     return verdicts

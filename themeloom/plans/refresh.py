@@ -15,6 +15,7 @@ from themeloom.plans import stages
 from themeloom.scaling.runtime import concurrently
 from themeloom.sources.folders import Folder
 from themeloom.sources.inputs import read_table
+from themeloom.sources.tables import AppendTable, VersionedTable
 from themeloom.sources.warehouse import Warehouse, run_id
 
 
@@ -49,53 +50,50 @@ def full_refresh_run(
 ) -> DataFrame:
     """Refresh the log, the snapshots, the return index and the heat signals, and reconcile them.
 
-    The snapshots are taken on `end`. Each finished stage is recorded with its row counts under
-    `runs/`; a restart with the same `run_time` skips those. Stages that do not depend on each other
-    run side by side.
+    The snapshots are taken on `end`. Each finished stage is recorded under `runs/` with its row counts and
+    the parts of the tables that it left. A restart with the same `run_time` skips those stages, and works on
+    those parts even if other runs have written since.
     """
     warehouse = Warehouse(spark, output)
     finished = Folder(spark, warehouse.path_of(f"runs/{run_id(run_time)}"))
     log = warehouse.appendable("membership_log", schemas.MEMBERSHIP_LOG)
+    stocks = warehouse.appendable("concept_stocks", schemas.MEMBERSHIP_MAPS["concept_stocks"])
     responses = read_table(spark, data_dir, "feed_responses")
 
-    def stage(name: str, work: Callable[[], Mapping[str, DataFrame]]) -> None:
+    def stage(name: str, table: AppendTable | VersionedTable, work: Callable[[], Mapping[str, DataFrame]]) -> DataFrame:
         if not finished.has(f"{name}.json"):
-            counts = {table: rows.count() for table, rows in work().items()}
-            finished.write_json(f"{name}.json", {"stage": name, "row_counts": counts})
+            counts = {written: rows.count() for written, rows in work().items()}
+            finished.write_json(f"{name}.json", {"stage": name, "row_counts": counts, "parts": table.current_parts()})
+        return table.read_parts(finished.read_json(f"{name}.json")["parts"])
 
     def extend_log() -> dict[str, DataFrame]:
-        log.create(read_table(spark, data_dir, "membership_log"))
+        stages.seed_log(log, read_table(spark, data_dir, "membership_log"))
         return {"membership_log": stages.append_feed_events(responses, run_time, warehouse)}
 
     def build_index() -> dict[str, DataFrame]:
-        returns = read_table(spark, data_dir, "stock_returns")
-        holdings = Holdings.of(log.read(), returns, start, end, "anchored")
+        holdings = Holdings.of(events, read_table(spark, data_dir, "stock_returns"), start, end, "anchored")
         return {"return_index": stages.store_return_index(holdings, warehouse)}
 
-    def membership_stages() -> None:
-        stage("log", extend_log)
-        concurrently(
-            spark,
-            lambda: stage("snapshots", lambda: stages.append_snapshots(log.read(), end, run_time, warehouse)),
-            lambda: stage("index", build_index),
-        )
-
-    def heat_stage() -> None:
-        stage("heat", lambda: {"feed_heat": stages.store_feed_heat(responses, Band(), warehouse)})
+    def refresh_heat() -> dict[str, DataFrame]:
+        return {"feed_heat": stages.store_feed_heat(responses, Band(), warehouse)}
 
-    concurrently(spark, membership_stages, heat_stage)
-    return _reconcile(warehouse, stages.snapshot_load_id(end, run_time))
+    events = stage("log", log, extend_log)
+    _, index = concurrently(
+        spark,
+        lambda: stage("snapshots", stocks, lambda: stages.append_snapshots(events, end, run_time, warehouse)),
+        lambda: stage("index", warehouse.versioned("return_index", schemas.RETURN_INDEX), build_index),
+    )
+    heat = stage("heat", warehouse.versioned("feed_heat", schemas.FEED_HEAT), refresh_heat)
+    return _reconcile(events, stocks.read_load(stages.snapshot_load_id(end, run_time)), index, heat)
 
 
-def _reconcile(warehouse: Warehouse, snapshot_load_id: str) -> DataFrame:
+def _reconcile(log: DataFrame, stocks: DataFrame, index: DataFrame, heat: DataFrame) -> DataFrame:
     """Per concept, what each stored table holds for it."""
-    log = warehouse.appendable("membership_log", schemas.MEMBERSHIP_LOG).read()
-    stocks = warehouse.appendable("concept_stocks", schemas.MEMBERSHIP_MAPS["concept_stocks"])
     rows = merge.union_batches(
         log.select("concept", "seq"),
-        stocks.read_load(snapshot_load_id).select("concept", "n_stocks"),
-        warehouse.versioned("feed_heat", schemas.FEED_HEAT).read().select("concept", "signal"),
-        warehouse.versioned("return_index", schemas.RETURN_INDEX).read().select("concept", "weighted_return"),
+        stocks.select("concept", "n_stocks"),
+        heat.select("concept", "signal"),
+        index.select("concept", "weighted_return"),
     )
     return rows.groupBy("concept").agg(
         F.expr("count(seq) AS n_events"),

@@ -13,35 +13,55 @@ from themeloom.operators.catalog import FEED_ORDER, Names
 from themeloom.operators.heat import Band, HeatSeries
 from themeloom.operators.index import Holdings
 from themeloom.scaling.runtime import concurrently, materialize
+from themeloom.sources.tables import AppendTable
 from themeloom.sources.warehouse import Warehouse, run_id
 
+_HISTORY_LOAD = "initial"
 _ENTRY_ORDER = ("entry_response_id", "entry_no")
 _EVENT_ORDER = (*_ENTRY_ORDER, *FEED_ORDER)
 
 
+def seed_log(log: AppendTable, history: DataFrame) -> None:
+    """Store `history` as the log's first load, once. If other loads got there first, it is numbered before them."""
+    if log.has_load(_HISTORY_LOAD):
+        return
+    first_stored = log.read().agg(F.min("seq")).first()[0] if log.exists() else None
+    if first_stored is not None:
+        history = history.withColumn("seq", F.col("seq") - max(event_log.next_seq(history) - first_stored, 0))
+    log.append(history, _HISTORY_LOAD)
+
+
 def append_feed_events(responses: DataFrame, run_time: datetime, warehouse: Warehouse) -> DataFrame:
     """Append the events of the latest constituent answers to the log, and return them as stored.
 
-    Events arrive in the order of the catalog, and within a concept in the order of its records.
+    Events arrive in the order of the catalog, and within a concept in the order of its records. A failed
+    response is quarantined once, however many runs find it among the latest.
     """
-    answers, names, failures = _latest_fetch(responses, "constituents")
-    typed = records.check_constituents(feed.constituent_records(answers))
-    named = names.label(typed, by=FEED_ORDER, how="left")
     log, load_id = warehouse.appendable("membership_log", schemas.MEMBERSHIP_LOG), run_id(run_time)
-    checked, first_seq, _ = concurrently(
+    fetch, first_seq = concurrently(
         warehouse.spark,
-        lambda: materialize(records.reject_where(named, "concept IS NULL", "unknown_concept")),
+        lambda: _Fetch(responses, "constituents"),
         lambda: event_log.next_seq(log.read()) if log.exists() else 0,
-        lambda: warehouse.append_all(failures, load_id),
-    )
-    events = event_log.as_log_rows(records.accepted(checked), _EVENT_ORDER, first_seq, run_time)
-    quarantine = warehouse.appendable("quarantine/fetched_constituents")
-    appended, _ = concurrently(
-        warehouse.spark,
-        lambda: log.append(events, load_id),
-        lambda: quarantine.append(records.rejected(checked), load_id),
     )
-    return appended
+
+    def set_failures_aside() -> None:
+        table = warehouse.appendable("quarantine/constituents_responses", fetch.failures.schema.toNullable().toDDL())
+        table.append(fetch.failures.join(table.read(without_load=load_id), "response_id", "left_anti"), load_id)
+
+    def append_events() -> DataFrame:
+        names = fetch.names()
+        named = names.label(records.check_constituents(feed.constituent_records(fetch.answers)), FEED_ORDER, how="left")
+        checked = materialize(records.reject_where(named, "concept IS NULL", "unknown_concept"))
+        events = event_log.as_log_rows(records.accepted(checked), _EVENT_ORDER, first_seq, run_time)
+        reports = {
+            "quarantine/fetched_constituents": records.rejected(checked),
+            "quarantine/constituents_failed_concepts": fetch.failed_concepts(names),
+        }
+        return concurrently(
+            warehouse.spark, lambda: log.append(events, load_id), lambda: warehouse.append_all(reports, load_id)
+        )[0]
+
+    return concurrently(warehouse.spark, append_events, set_failures_aside)[0]
 
 
 def stamped_maps(log: DataFrame, dates: Calendar, run_time: datetime) -> dict[str, DataFrame]:
@@ -70,34 +90,39 @@ def store_return_index(holdings: Holdings, warehouse: Warehouse) -> DataFrame:
 
 def store_feed_heat(responses: DataFrame, band: Band, warehouse: Warehouse) -> DataFrame:
     """Replace the stored heat series with those of the latest heat answers, and return them as stored."""
-    answers, names, failures = _latest_fetch(responses, "heat")
-    raw, _ = concurrently(
-        warehouse.spark,
-        lambda: materialize(feed.heat_observations(answers).where("concept_id IS NOT NULL")),
-        lambda: warehouse.replace_all(failures),
+    fetch = _Fetch(responses, "heat")
+    raw = feed.heat_observations(fetch.answers.where("concept_id IS NOT NULL"))
+    checked, names = concurrently(
+        warehouse.spark, lambda: materialize(records.without_accepted_text(records.check_heat(raw))), fetch.names
     )
 
     def store_signals() -> DataFrame:
-        signals = heat.signals(HeatSeries.of(raw, FEED_ORDER), band)
-        named = names.resolved(_ENTRY_ORDER).label(signals, by=FEED_ORDER)
+        series = HeatSeries.of_checked(checked, FEED_ORDER)
+        named = names.resolved(_ENTRY_ORDER).label(heat.signals(series, band), FEED_ORDER, series.long)
         return warehouse.versioned("feed_heat", schemas.FEED_HEAT).replace(named)
 
-    quarantine = warehouse.versioned("quarantine/fetched_heat")
-    unreadable = records.rejected(records.check_heat(raw))
-    return concurrently(warehouse.spark, store_signals, lambda: quarantine.replace(unreadable))[0]
+    reports = {
+        "quarantine/heat_responses": fetch.failures,
+        "quarantine/heat_failed_concepts": fetch.failed_concepts(names),
+        "quarantine/fetched_heat": records.rejected(checked),
+    }
+    return concurrently(warehouse.spark, store_signals, lambda: warehouse.replace_all(reports))[0]
 
 
-def _latest_fetch(responses: DataFrame, endpoint: str) -> tuple[DataFrame, Names, dict[str, DataFrame]]:
-    """An endpoint's current answers, the current catalog entries, and the failures to set aside."""
-    responses = responses.where(F.col("endpoint").isin("catalog", endpoint))
-    entries = feed.latest_catalog(responses).withColumnsRenamed(dict(zip(FEED_ORDER, _ENTRY_ORDER, strict=True)))
-    verdicts, names = concurrently(
-        responses.sparkSession,
-        lambda: materialize(feed.triage(responses)),
-        lambda: Names.of(materialize(entries)),
-    )
-    failures = {
-        f"quarantine/{endpoint}_responses": feed.failed_responses(responses, verdicts),
-        f"quarantine/{endpoint}_failed_concepts": feed.failed_concepts(names.entries, verdicts, endpoint),
-    }
-    return feed.current(responses, endpoint, verdicts), names, failures
+class _Fetch:
+    """The latest responses of the catalog and of one endpoint, classified and stored once for all their uses."""
+
+    def __init__(self, responses: DataFrame, endpoint: str):
+        self._landed = materialize(feed.current_and_failed(responses.where(F.col("endpoint").isin("catalog", endpoint))))
+        self._own = self._landed.where(F.col("endpoint") == endpoint)
+        self.answers = self._own.where("outcome = 'ok'")
+        self.failures = self._landed.where("outcome != 'ok'")
+
+    def names(self) -> Names:
+        """The entries of the current catalog."""
+        entries = feed.catalog_entries(feed.catalog_items(self._landed.where("endpoint = 'catalog' AND outcome = 'ok'")))
+        return Names.of(materialize(entries.withColumnsRenamed(dict(zip(FEED_ORDER, _ENTRY_ORDER, strict=True)))))
+
+    def failed_concepts(self, names: Names) -> DataFrame:
+        """The catalog's concepts without an answer."""
+        return feed.failed_concepts(names.entries, self._own)

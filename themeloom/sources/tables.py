@@ -6,6 +6,7 @@ complete. The kinds of table differ only in which subfolders a reader takes.
 
 from collections.abc import Iterable, Sequence
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,12 +18,16 @@ _NOTES = "_notes.json"
 
 
 class _Table:
-    """Subfolders named `<part>=<id>`. Without a declared schema, the table takes that of its rows."""
+    """Subfolders named `<part>=<id>`. Without a declared schema, the table takes that of its rows.
+
+    Each value of the column `divide_by` gets a partition folder of its own, which a filter can skip.
+    """
 
     part: str
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, divide_by: str | None = None):
         self.spark = spark
+        self.divide_by = [divide_by] if divide_by else []
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if schema else None
 
@@ -30,16 +35,19 @@ class _Table:
         """Whether any write has completed."""
         return bool(self._parts())
 
+    def read_parts(self, names: Sequence[str]) -> DataFrame:
+        """The rows of these subfolders."""
+        return self._scan(names).drop(self.part)
+
     def _parts(self) -> list[str]:
         return self.folder.names(f"{self.part}=")
 
-    def _write(
-        self, rows: DataFrame, name: str, notes: dict | None = None, divide_by: Sequence[str] = ()
-    ) -> None:
+    def _write(self, rows: DataFrame, name: str, notes: dict | None = None) -> None:
         self.schema = self.schema or rows.schema.toNullable()
         staged = self.folder.staging_name()
         typed = rows.select(*self.schema.names).to(self.schema)
-        typed.write.partitionBy(*divide_by).parquet(self.folder.path_of(staged))
+        typed = typed.hint("rebalance", *self.divide_by) if self.divide_by else typed
+        typed.write.partitionBy(*self.divide_by).parquet(self.folder.path_of(staged))
         if notes is not None:
             self.folder.write_json(f"{staged}/{_NOTES}", notes)
         self.folder.publish(staged, name)
@@ -52,9 +60,6 @@ class _Table:
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
         return reader.option("basePath", self.folder.path).parquet(*map(self.folder.path_of, names))
 
-    def _read(self, names: Sequence[str]) -> DataFrame:
-        return self._scan(names).drop(self.part)
-
 
 class AppendTable(_Table):
     """A table that grows by named loads. A load that is already there is not added again."""
@@ -63,23 +68,25 @@ class AppendTable(_Table):
 
     def append(self, rows: DataFrame, load_id: str) -> DataFrame:
         """Add `rows` by column name, and return the load as stored."""
-        name = f"{self.part}={load_id}"
-        if not self.folder.has(name):
-            self._write(rows, name)
+        if not self.has_load(load_id):
+            self._write(rows, f"{self.part}={load_id}")
         return self.read_load(load_id)
 
-    def create(self, initial: DataFrame) -> None:
-        """Store `initial` as the first load, unless the table already has rows of its own."""
-        if not self.exists():
-            self.append(initial, "initial")
+    def has_load(self, load_id: str) -> bool:
+        """Whether a load has been added."""
+        return self.folder.has(f"{self.part}={load_id}")
+
+    def current_parts(self) -> list[str]:
+        """The subfolders that `read` takes now."""
+        return self._parts()
 
     def read_load(self, load_id: str) -> DataFrame:
         """One load."""
-        return self._read([f"{self.part}={load_id}"])
+        return self.read_parts([f"{self.part}={load_id}"])
 
     def read(self, without_load: str | None = None) -> DataFrame:
         """All loads, or all but one."""
-        return self._read([name for name in self._parts() if name.partition("=")[2] != without_load])
+        return self.read_parts([name for name in self._parts() if name.partition("=")[2] != without_load])
 
 
 class VersionedTable(_Table):
@@ -91,11 +98,15 @@ class VersionedTable(_Table):
         """Store `rows`, which may derive from the current version, and return them as stored."""
         name = next_version(self.folder)
         self._write(rows, name)
-        return self._read([name])
+        return self.read_parts([name])
 
     def read(self) -> DataFrame:
         """The newest version."""
-        return self._read(self._parts()[-1:])
+        return self.read_parts(self.current_parts())
+
+    def current_parts(self) -> list[str]:
+        """The subfolders that `read` takes now."""
+        return self._parts()[-1:]
 
     def read_or_create(self, initial: DataFrame) -> DataFrame:
         """The newest version; if there is none, `initial` is stored as the first."""
@@ -111,16 +122,15 @@ class DatedTable(_Table):
     part = "version"
 
     def __init__(self, spark: SparkSession, path: str, schema: str, column: str, divided: bool = False):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, column if divided else None)
         self.column = column
-        self.divided = divided
 
-    def replace_dates(self, rows: DataFrame, dates: Iterable[date], **notes: str) -> None:
+    def replace_dates(self, rows: DataFrame, dates: Iterable[date], **notes: Any) -> None:
         """Make `rows` the content of `dates`, also of those on which there is no row."""
         content = {**notes, "dates": [day.isoformat() for day in dates]}
-        self._write(rows, next_version(self.folder), content, [self.column] if self.divided else [])
+        self._write(rows, next_version(self.folder), content)
 
-    def note(self, name: str) -> str:
+    def note(self, name: str) -> Any:
         """A note that was stored with the newest write."""
         return self._notes(self._parts()[-1])[name]
 
@@ -152,15 +162,16 @@ class KeyedTable(_Table):
     """A table with one row per key, changed by numbered batches of upserts and deletions.
 
     A batch normally stores only its changes, and readers keep each key's newest row. Every
-    `COMPACT_EVERY` batches the whole table is stored instead, which bounds what a reader merges.
+    `COMPACT_EVERY` batches the whole table is stored instead, which bounds what a reader merges. If the
+    table is divided by one of its keys, a filter on that key opens only the folders that it names.
     """
 
     part = "batch"
     COMPACT_EVERY = 16
     DELETED = "is_deleted"
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, path, f"{schema}, {self.DELETED} BOOLEAN")
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], divide_by: str | None = None):
+        super().__init__(spark, path, f"{schema}, {self.DELETED} BOOLEAN", divide_by)
         self.keys = list(keys)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:

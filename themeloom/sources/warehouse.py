@@ -28,9 +28,9 @@ class Warehouse:
         """Where a table or export lies."""
         return f"{self.root}/{name}"
 
-    def appendable(self, name: str, schema: str | None = None) -> AppendTable:
+    def appendable(self, name: str, schema: str | None = None, divide_by: str | None = None) -> AppendTable:
         """A table that grows by loads."""
-        return AppendTable(self.spark, self.path_of(name), schema)
+        return AppendTable(self.spark, self.path_of(name), schema, divide_by)
 
     def versioned(self, name: str, schema: str | None = None) -> VersionedTable:
         """A table that is replaced as a whole."""
@@ -40,9 +40,9 @@ class Warehouse:
         """A table that is replaced date by date."""
         return DatedTable(self.spark, self.path_of(name), schema, column, divided)
 
-    def keyed(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
+    def keyed(self, name: str, schema: str, keys: Sequence[str], divide_by: str | None = None) -> KeyedTable:
         """A table that is changed key by key."""
-        return KeyedTable(self.spark, self.path_of(name), schema, keys)
+        return KeyedTable(self.spark, self.path_of(name), schema, keys, divide_by)
 
     def export(self, name: str, write: Callable[[str], None]) -> str:
         """Let `write` fill a new folder, publish it as the next version of `name`, and return its path."""

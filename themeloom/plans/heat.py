@@ -72,12 +72,17 @@ def concept_heat_index(
         reports["quarantine/unknown_concepts"] = wanted.join(entries, "concept", "left_anti")
         entries = entries.where(F.col("concept").isin(list(concepts)))
         raw = raw.join(entries.select("concept_id").distinct(), "concept_id", "left_semi").select(*raw.columns)
-    reports["quarantine/heat"] = records.rejected(records.check_heat(raw))
+    checked, names = concurrently(
+        spark,
+        lambda: materialize(records.without_accepted_text(records.check_heat(raw))),
+        lambda: Names.of(entries).resolved(),
+    )
+    reports["quarantine/heat"] = records.rejected(checked)
 
     def store_signals() -> DataFrame:
-        series, names = concurrently(spark, lambda: HeatSeries.of(raw), lambda: Names.of(entries).resolved())
+        series = HeatSeries.of_checked(checked)
         signals = heat.signals(series.between(start, end), Band(width=band_width))
-        return table.replace(names.label(signals, by=["seq"]))
+        return table.replace(names.label(signals, ["seq"], series.long))
 
     return concurrently(spark, store_signals, lambda: warehouse.replace_all(reports))[0]
 
@@ -88,11 +93,16 @@ def signal_chart_feed(
     *,
     start: date = PERIOD_START,
     end: date = PERIOD_END,
+    points_per_document: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Publish a JSON chart document per concept with its level, heat and breakout markers."""
+    """Publish a JSON chart document per concept with its level, heat and breakout markers.
+
+    With `points_per_document`, a longer series continues in further documents, numbered by `part`.
+    """
     points = heat.chart_points(load_signals(spark, data_dir, start, end))
-    path = Warehouse(spark, output).export("charts", partial(charts.write_charts, points))
+    write = partial(charts.write_charts, points, points_per_document=points_per_document)
+    path = Warehouse(spark, output).export("charts", write)
     return charts.read_charts(spark, path)
 
 

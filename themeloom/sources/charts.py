@@ -5,16 +5,12 @@ from pyspark.sql import functions as F
 
 from themeloom.schemas import CHART_DOCUMENT
 
-# More than a century of daily points. A longer series continues in documents with the next `part`,
-# so that no line outgrows a task or a browser.
-POINTS_PER_DOCUMENT = 50_000
 
-
-def write_charts(points: DataFrame, path: str, points_per_document: int = POINTS_PER_DOCUMENT) -> None:
-    """Publish numbered chart points."""
+def write_charts(points: DataFrame, path: str, points_per_document: int | None = None) -> None:
+    """Publish numbered chart points. Only with `points_per_document` is a series divided, into numbered `part`s."""
     point = F.struct("point_no", "trade_date", "concept_index", "hot_index", "marker")
-    documents = points.groupBy("concept", F.expr(f"int((point_no - 1) DIV {points_per_document}) AS part"))
-    documents.agg(F.sort_array(F.collect_list(point)).alias("points")).write.json(path)
+    parts = [F.expr(f"int((point_no - 1) DIV {points_per_document}) AS part")] if points_per_document else []
+    points.groupBy("concept", *parts).agg(F.sort_array(F.collect_list(point)).alias("points")).write.json(path)
 
 
 def read_charts(spark: SparkSession, path: str) -> DataFrame:

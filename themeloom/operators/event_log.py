@@ -1,9 +1,9 @@
 """Upkeep of the membership log, to which every refresh appends the whole history again."""
 
 from collections.abc import Iterable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from themeloom.functions.parsing import wall_clock
@@ -11,6 +11,8 @@ from themeloom.functions.status import canonical_status, is_addition, is_removal
 from themeloom.operators.calendars import Calendar
 from themeloom.operators.merge import union_batches
 from themeloom.operators.records import reject_where
+from themeloom.scaling.runtime import materialize
+from themeloom.scaling.skew import lookup_join
 from themeloom.schemas import LOG_WIDTHS
 
 EVENT_KEY = ("concept", "symbol", "event_date", "status")
@@ -47,6 +49,52 @@ def count_by_concept(**tables: DataFrame) -> DataFrame:
     return _add_up(union_batches(*counts), "concept", tables)
 
 
+def rebuild_plan(log: DataFrame, current_names: DataFrame) -> DataFrame:
+    """For each concept of the log, its `current_name` and the last day on which any concept so named was refreshed."""
+    refreshes = log.groupBy("concept").agg(F.expr("date(max(updated_at)) AS refresh_date"))
+    names = lookup_join(refreshes, current_names.select("concept", "current_name"), "concept", how="left")
+    names = materialize(names.withColumn("current_name", F.coalesce("current_name", "concept")))
+    latest = names.groupBy("current_name").agg(F.max("refresh_date").alias("kept_date"))
+    return lookup_join(names.drop("refresh_date"), latest, "current_name")
+
+
+def split_by_refresh(log: DataFrame, plan: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The renamed rows that a `rebuild_plan` keeps, and those that it archives, each with its `original_name`."""
+    renamed = log.join(plan, "concept").withColumnsRenamed({"concept": "original_name", "current_name": "concept"})
+    is_kept = F.expr("date(updated_at) = kept_date")
+    return renamed.where(is_kept), renamed.where(~is_kept)
+
+
+def rebuild_effects(kept: DataFrame, archive: DataFrame, as_of: date) -> DataFrame:
+    """Per concept: the rows on either side, the events that only the archive has, and the members that changes."""
+    rows = union_batches(kept.withColumn("is_kept", F.lit(True)), archive.withColumn("is_kept", F.lit(False)))
+    events = rows.groupBy("concept", "symbol", "event_date", canonical_status().alias("status")).agg(
+        F.expr("count_if(is_kept) AS n_kept"),
+        F.expr("count_if(NOT is_kept) AS n_archived"),
+        F.expr("max(seq) AS last_seq"),
+        F.expr("max(IF(is_kept, seq, NULL)) AS last_kept_seq"),
+        F.expr("date(max(updated_at)) AS refresh_date"),
+    )
+
+    def is_member(seq: str) -> Column:
+        order = F.when((F.col("event_date") <= as_of) & F.isnotnull(seq), F.struct("event_date", seq))
+        return F.coalesce(F.max_by(is_addition(), order), F.lit(False))
+
+    totals = F.expr("max(refresh_date) AS refresh_date"), *(F.sum(name).alias(name) for name in ("n_kept", "n_archived"))
+    pairs = events.groupBy("concept", "symbol").agg(
+        *totals,
+        F.expr("count_if(n_kept = 0) AS n_withdrawn"),
+        is_member("last_seq").alias("was_member"),
+        is_member("last_kept_seq").alias("is_member"),
+    )
+    return pairs.groupBy("concept").agg(
+        *totals,
+        F.expr("sum(n_withdrawn) AS n_withdrawn"),
+        F.expr("count_if(is_member AND NOT was_member) AS n_gained"),
+        F.expr("count_if(was_member AND NOT is_member) AS n_lost"),
+    )
+
+
 def compact(log: DataFrame) -> DataFrame:
     """One row per dated event, with its last reported values and when and how often it was seen."""
     rows = log.where("event_date IS NOT NULL").withColumn("status", canonical_status())

@@ -1,13 +1,16 @@
 """Jobs that load deliveries into the membership log and keep it in order."""
 
-from datetime import datetime
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from themeloom.defaults import DELIVERY_TIME
-from themeloom.operators import event_log, merge, records
+from themeloom.defaults import DELIVERY_TIME, PERIOD_END
+from themeloom.operators import catalog, event_log, merge, records
 from themeloom.operators.event_log import EVENT_COLUMNS, EVENT_KEY, EVENT_VALUES
-from themeloom.scaling.runtime import concurrently, materialize
+from themeloom.plans.stages import seed_log
+from themeloom.scaling.runtime import concurrently, materialize, scratch_table
 from themeloom.schemas import MEMBERSHIP_LOG
 from themeloom.sources.inputs import read_table
 from themeloom.sources.warehouse import Warehouse, run_id
@@ -39,7 +42,7 @@ def membership_log_append(
     log = warehouse.appendable("membership_log", MEMBERSHIP_LOG)
     _, checked = concurrently(
         spark,
-        lambda: log.create(read_table(spark, data_dir, "membership_log")),
+        lambda: seed_log(log, read_table(spark, data_dir, "membership_log")),
         lambda: materialize(event_log.reject_too_wide(_checked_delivery(spark, data_dir))),
     )
     before = log.read(without_load=load_id)
@@ -82,6 +85,22 @@ def membership_log_merge(spark: SparkSession, data_dir: str, *, output: str | No
     return table.replace(merge.upsert(target, source, EVENT_KEY, EVENT_VALUES))
 
 
+def membership_log_rebuild(
+    spark: SparkSession, data_dir: str, *, as_of: date = PERIOD_END, output: str | None = None
+) -> DataFrame:
+    """Store a log with each concept's latest refresh under its current name, archive the rest, and show the effect."""
+    log, warehouse = read_table(spark, data_dir, "membership_log"), Warehouse(spark, output)
+    plan = scratch_table(event_log.rebuild_plan(log, catalog.name_clashes(read_table(spark, data_dir, "concept_catalog"))))
+    kept, archive = event_log.split_by_refresh(log, plan)
+    kept, archive = concurrently(
+        spark,
+        partial(warehouse.versioned("rebuilt_log", MEMBERSHIP_LOG).replace, kept),
+        partial(warehouse.versioned("log_archive", f"{MEMBERSHIP_LOG}, original_name STRING").replace, archive),
+    )
+    names = plan.groupBy(F.col("current_name").alias("concept")).agg(F.count("*").alias("n_names"))
+    return names.join(event_log.rebuild_effects(kept, archive, as_of), "concept")
+
+
 def log_refresh_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report, for each refresh of the log, the concepts it lost, its new events and its suspect rows."""
     return event_log.audit_refreshes(read_table(spark, data_dir, "membership_log"))

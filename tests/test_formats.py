@@ -26,7 +26,7 @@ def test_a_catalog_file_from_a_spreadsheet_is_loaded_and_its_bad_lines_kept(spar
 
 def test_csv_panels_are_ordinary_csv_and_read_back_exactly(spark, tmp_path):
     series = spark.createDataFrame(SERIES.items(), "concept STRING, concept_returns ARRAY<DOUBLE>")
-    panels.write_csv_panels(series, DAYS, len(SERIES), f"{tmp_path}/panels", concepts_per_panel=4)
+    panels.write_csv_panels(series, DAYS, len(SERIES), f"{tmp_path}/panels", series_per_panel=4)
     assert rows_of(panels.read_csv_panels(spark, f"{tmp_path}/panels")) == LONG_ROWS
 
     texts = [file.read_text(encoding="utf-8") for file in tmp_path.glob("panels/*/part-*")]
@@ -49,7 +49,14 @@ def test_pivot_and_unpivot_are_inverses(spark):
     assert rows_of(panels.unpivot_panel(wide)) == LONG_ROWS
 
 
-def test_a_chart_is_one_ordered_document_unless_it_is_overlong(spark, tmp_path):
+def test_a_chart_is_one_ordered_document_however_long(spark, tmp_path):
+    values = "current_date() AS trade_date", "1D AS concept_index", "2D AS hot_index", "1D AS marker"
+    charts.write_charts(spark.range(60_000, 0, -1).selectExpr("'AI' AS concept", "id AS point_no", *values), f"{tmp_path}/charts")
+    (line,) = (line for file in tmp_path.glob("charts/part-*") for line in file.read_bytes().splitlines())
+    assert [point["point_no"] for point in json.loads(line)["points"]] == list(range(1, 60_001))
+
+
+def test_a_chart_is_divided_only_on_request(spark, tmp_path):
     lengths = dict.fromkeys(NAMES, 3) | {"long": 7}
     points = sorted((name, n + 1, DAYS[0], None, n / 7, None) for name in lengths for n in range(lengths[name]))
     schema = "concept STRING, point_no INT, trade_date DATE, concept_index DOUBLE, hot_index DOUBLE, marker DOUBLE"

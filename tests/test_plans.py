@@ -4,10 +4,10 @@ import re
 
 import pytest
 
-from tests.support import plan_of, settings
+from tests.support import plan_of, recorded_scans, response, settings, write_inputs
 from themeloom.jobs import JOBS
 
-# Jobs that store nothing on the way, so that the plan of their result shows all of their work.
+# Jobs whose result is not stored, so that its plan shows their work.
 LAZY_JOBS = [
     "constituent_ingest",
     "active_similarity",
@@ -43,10 +43,24 @@ def test_the_index_broadcasts_nothing_and_shuffles_no_daily_exposures(plan):
     assert re.findall(r"(\w+)#", daily_rows) == ["symbol", "pct_chg", "day_no"]
 
 
-def test_dates_and_columns_are_pruned_at_the_scan(plan):
-    text = plan("concept_return_index_asof")
-    assert "GreaterThanOrEqual(trade_date,2023-01-01)" in text and "LessThanOrEqual(event_date,2023-12-31)" in text
-    assert not re.search("symbol_name|updated_at|loaded_at", text)
+@pytest.mark.parametrize("name", ["concept_return_index", "constituent_weights"])
+def test_the_log_is_scanned_once_and_the_returns_twice_with_dates_and_columns_pruned(spark, awkward_dir, name):
+    with recorded_scans(spark) as scans:
+        JOBS[name](spark, awkward_dir).collect()
+    of_log, of_returns = ([scan for scan in scans if table in scan] for table in ("membership_log", "stock_returns"))
+    assert (len(of_log), len(of_returns)) == (1, 2)
+    assert all("GreaterThanOrEqual(trade_date,2023-01-01)" in scan for scan in of_returns)
+    assert not re.search("symbol_name|updated_at|loaded_at", "".join(scans))
+
+
+@pytest.mark.parametrize("name", ["refresh_membership_log", "refresh_heat_from_feed"])
+def test_a_refresh_reads_only_the_latest_bodies_and_those_once(spark, tmp_path, name):
+    endpoints = {"catalog": None, "constituents": "1", "heat": "1"}
+    landed = [response(*fetch, batch_id=batch) for batch in (1, 2, 3) for fetch in endpoints.items()]
+    with recorded_scans(spark) as scans:
+        JOBS[name](spark, write_inputs(tmp_path, feed_responses=landed))
+    (of_bodies,) = (scan for scan in scans if "feed_responses" in scan and "body" in scan.partition("ReadSchema")[2])
+    assert "EqualTo(batch_id,3)" in of_bodies
 
 
 def test_rankings_are_cut_before_the_shuffle(plan):

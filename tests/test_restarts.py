@@ -6,10 +6,21 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_matches_sql, crash_on_publish, day, event, quote, rows_of, run_sql, write_inputs
+from tests.awkward_data import awkward_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    crash_on_publish,
+    day,
+    event,
+    quote,
+    rows_of,
+    run_sql,
+    write_inputs,
+)
 from themeloom.jobs import JOBS
 from themeloom.plans.event_log import membership_log_append
-from themeloom.plans.index import index_incremental_update
+from themeloom.plans.index import concept_return_index, index_incremental_update
 from themeloom.plans.refresh import full_refresh_run, refresh_membership_log
 from themeloom.plans.snapshots import membership_snapshot_backfill, membership_snapshots
 from themeloom.sources.warehouse import Warehouse
@@ -53,10 +64,22 @@ def test_each_refresh_appends_once_in_arrival_order_and_sets_failures_aside(spar
     assert set(rejects) == {("missing_code",), ("bad_date",), ("unknown_concept",)}
     failed_concepts = stored.appendable("quarantine/constituents_failed_concepts").read()
     failures = dict(rows_of(failed_concepts, "concept_id", "outcome"))
+    quarantined = rows_of(stored.appendable("quarantine/constituents_responses").read(), "response_id")
+    assert len(quarantined) == len(set(quarantined)) > 0
     assert failures["02"] == "not_fetched"
     assert not failures.keys() & set(run_sql("constituent_ingest", awkward_dir)["concept_id"].to_pylist())
 
 
+def test_the_history_is_kept_when_a_refresh_wrote_to_the_log_first(spark, awkward_dir, output):
+    refresh_membership_log(spark, awkward_dir, output=output)
+    assert_matches_sql(full_refresh_run(spark, awkward_dir, output=output), "full_refresh_run", awkward_dir)
+    counts = membership_log_append(spark, awkward_dir, output=output)
+    assert sum(n_before for (n_before,) in rows_of(counts, "n_before")) == len(run_sql("refreshed_log", awkward_dir))
+
+    concept_return_index(spark, awkward_dir, end=day("03-31"), output=output)
+    assert_matches_sql(full_refresh_run(spark, awkward_dir, output=output), "full_refresh_run", awkward_dir)
+
+
 def test_a_stopped_append_is_finished_and_not_repeated(spark, awkward_dir, output):
     with crash_on_publish("quarantine/deliveries"):
         membership_log_append(spark, awkward_dir, output=output)
@@ -118,3 +141,29 @@ def test_an_index_update_rewrites_only_the_days_that_new_rows_touch(spark, tmp_p
     assert later[:3] == [(1.0, 1.0, "kept"), (3.0, 3.0, "kept"), (0.0, None, "new")]
     assert later[3:] == [untouched, untouched, (5.0, None, "new")]
     assert dates_written(output, "revised_index") == [["2023-01-03", "2023-01-04"], ["2023-01-04"], ["2023-01-05"]]
+
+
+def test_an_index_update_fills_in_a_widened_period(spark, awkward_dir, output):
+    index_incremental_update(spark, awkward_dir, start=day("03-01"), end=day("06-30"), output=output)
+    columns = ["concept", "trade_date", "weighted_return"]
+    widened = index_incremental_update(spark, awkward_dir, output=output).select(columns)
+    assert_same_rows(widened.toArrow(), run_sql("concept_return_index_asof", awkward_dir).select(columns))
+
+
+def test_a_row_that_lands_late_under_the_last_load_time_restates_its_day(spark, tmp_path, output):
+    def update(*gains):
+        returns = [quote("01-03", "A", gain, datetime(2023, 12, 5)) for gain in gains]
+        data = write_inputs(tmp_path, membership_log=[event("AI", "A", "01-02")], stock_returns=returns)
+        return [row[2:] for row in rows_of(index_incremental_update(spark, data, output=output))]
+
+    assert update(1.0) == [(1.0, None, "new")]
+    assert update(1.0, 11.0) == [(6.0, 1.0, "restated")]
+    assert update() == []
+
+
+def test_the_stored_index_is_served_without_the_raw_data(spark, awkward_dir, tmp_path, output):
+    JOBS["stored_index_study"](spark, awkward_dir, output=output)
+    only_requests = write_inputs(tmp_path / "requests", date_ranges=awkward_tables()["date_ranges"])
+    assert_matches_sql(JOBS["stored_index_study"](spark, only_requests, output=output), "stored_index_study", awkward_dir)
+    for name in ("index_slice", "min_constituents_index", "index_panel_export"):
+        assert_matches_sql(JOBS[name](spark, only_requests, stored=output), name, awkward_dir)

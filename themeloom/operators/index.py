@@ -16,16 +16,18 @@ from pyspark.sql import functions as F
 
 from themeloom.operators import returns as stock_returns
 from themeloom.operators.calendars import Calendar
-from themeloom.operators.membership import exposure_intervals
+from themeloom.operators.membership import PAIR, exposure_intervals
 from themeloom.operators.returns import Market
 from themeloom.operators.vectors import dense_vectors
-from themeloom.scaling.runtime import concurrently, materialize
+from themeloom.scaling.runtime import concurrently, materialize, scratch_table, spread
 from themeloom.scaling.skew import HotKeys, salted_join, summarize_by_key
 
 Alignment = Literal["anchored", "asof"]
 
 # The sum of a concept's exposures, or null if they cancel: what is left then is rounding error.
 TOTAL_EXPOSURE = "IF(abs(sum(exposure)) > 1e-12 * sum(abs(exposure)), sum(exposure), NULL)"
+# An interval is expanded to its days within a task, which costs about as much as shuffling this many rows.
+_ROWS_PER_INTERVAL = 10
 
 
 @dataclass(frozen=True)
@@ -34,26 +36,35 @@ class Exposures:
 
     intervals: (concept, symbol, exposure, valid_from, valid_to), for non-zero exposures.
     concepts: every concept of the log, also those that never hold anything.
+    event_dates: a `valid_from` for every date on which any concept has an event.
     """
 
     intervals: DataFrame
     concepts: DataFrame
+    event_dates: DataFrame
     large_concepts: HotKeys
     common_stocks: HotKeys
 
     @classmethod
-    def of(cls, log: DataFrame, cutoff: date | None = None, for_reuse: bool = False) -> "Exposures":
-        """The exposures up to `cutoff`. With `for_reuse`, the log is read once however often they are used."""
-        spark, concepts = log.sparkSession, log.select("concept").distinct()
-        intervals = exposure_intervals(log, cutoff).where("exposure != 0")
-        intervals = intervals.select("concept", "symbol", "exposure", "valid_from", "valid_to")
-        large_concepts, common_stocks = concurrently(
-            spark, lambda: HotKeys.find(log, "concept"), lambda: HotKeys.find(log, "symbol")
+    def of(cls, log: DataFrame, cutoff: date | None = None) -> "Exposures":
+        """The exposures up to `cutoff`. The log is read once, into a checkpoint without its copies."""
+        # Undated and later rows only show that their concept exists. They collapse into one row without a stock.
+        counts = (F.col("event_date") <= cutoff) if cutoff else F.isnotnull("event_date")
+        symbol, day = F.when(counts, F.col("symbol")), F.when(counts, F.col("event_date")).otherwise(date(1970, 1, 1))
+        history = exposure_intervals(log.withColumns({"symbol": symbol, "event_date": day}))
+        history = materialize(history.select("concept", "symbol", "exposure", "valid_from", "valid_to"))
+        events = history.where("symbol IS NOT NULL")
+        intervals = events.where("exposure != 0")
+        hot = concurrently(
+            log.sparkSession, *(partial(HotKeys.find, intervals, key, fan_out=_ROWS_PER_INTERVAL) for key in PAIR)
         )
-        # Large and ordinary concepts take different paths, which should not each read the log either.
-        if for_reuse or large_concepts:
-            intervals, concepts = concurrently(spark, partial(materialize, intervals), partial(materialize, concepts))
-        return cls(intervals, concepts, large_concepts, common_stocks)
+        return cls(intervals, history.select("concept").distinct(), events.select("valid_from"), *hot)
+
+    def only(self, names: DataFrame) -> "Exposures":
+        """The same for just the concepts that are named. The event dates remain those of the whole log."""
+        wanted = scratch_table(names.select("concept").distinct())
+        intervals, concepts = (rows.join(wanted, "concept", "left_semi") for rows in (self.intervals, self.concepts))
+        return replace(self, intervals=intervals, concepts=concepts)
 
     def delayed_to(self, anchors: Calendar) -> "Exposures":
         """The same, but with every change taking effect only on the next anchor."""
@@ -63,13 +74,16 @@ class Exposures:
 
 @dataclass(frozen=True)
 class Holdings:
-    """What each concept holds on each trading day of a market."""
+    """What each concept holds on each trading day of a market, and the days on which that is refreshed, if not all."""
 
     exposures: Exposures
     market: Market
+    anchors: Calendar | None = None
 
     @classmethod
-    def of(cls, log: DataFrame, returns: DataFrame, start: date, end: date, alignment: Alignment) -> "Holdings":
+    def of(
+        cls, log: DataFrame, returns: DataFrame, start: date | None, end: date | None, alignment: Alignment
+    ) -> "Holdings":
         """Lay the log's exposures over the trading days from `start` to `end`.
 
         With "asof", a day sees every event up to that day. With "anchored", holdings are refreshed
@@ -78,16 +92,17 @@ class Holdings:
         """
         if alignment not in get_args(Alignment):
             raise ValueError(f"unknown alignment {alignment!r}")
-        in_period = log.where(F.col("event_date").between(start, end))
-        exposures, market, event_days = concurrently(
-            log.sparkSession,
-            lambda: Exposures.of(log, end),
-            lambda: Market.of(stock_returns.between(returns, start, end)),
-            lambda: Calendar.of(in_period, "event_date") if alignment == "anchored" else None,
+        exposures, market = concurrently(
+            log.sparkSession, lambda: Exposures.of(log, end), lambda: Market.of(stock_returns.between(returns, start, end))
         )
-        if alignment == "anchored":
-            exposures = exposures.delayed_to(Calendar(set(event_days.days) & set(market.calendar.days)))
-        return cls(exposures, market)
+        if alignment == "asof":
+            return cls(exposures, market)
+        anchors = Calendar(set(Calendar.of(exposures.event_dates, "valid_from").days) & set(market.calendar.days))
+        return cls(exposures.delayed_to(anchors), market, anchors)
+
+    def only(self, names: DataFrame) -> "Holdings":
+        """The holdings of just the concepts that are named."""
+        return replace(self, exposures=self.exposures.only(names))
 
     @property
     def calendar(self) -> Calendar:
@@ -124,6 +139,30 @@ class Holdings:
         return summarize_by_key(spans, self.exposures.large_concepts, summarize)
 
 
+@dataclass(frozen=True)
+class Index:
+    """The return index, newly built or read from a table: a row for every one of `concepts` and every `day_no`."""
+
+    rows: DataFrame
+    concepts: DataFrame
+    calendar: Calendar
+
+    @classmethod
+    def built_from(cls, holdings: Holdings) -> "Index":
+        """The index of these holdings."""
+        return cls(return_index(holdings), holdings.exposures.concepts, holdings.calendar)
+
+    @classmethod
+    def stored(cls, rows: DataFrame) -> "Index":
+        """The index that a table holds."""
+        calendar = Calendar.of(rows, "trade_date")
+        return cls(rows.withColumn("day_no", calendar.day_from("trade_date")), rows.select("concept").distinct(), calendar)
+
+    def vectors(self) -> DataFrame:
+        """Per concept, its weighted returns as the array `concept_returns` over the calendar."""
+        return dense_vectors(self.rows, "concept", "weighted_return", "concept_returns")
+
+
 def span_days(spans: DataFrame) -> DataFrame:
     """One row per span and `day_no`."""
     return spans.selectExpr("*", "explode(sequence(first_day, stop_day - 1)) AS day_no")
@@ -170,3 +209,13 @@ def index_vectors(holdings: Holdings, only_days_with_members: bool = False) -> D
 def with_enough_members(index: DataFrame, more_than: int = 10) -> DataFrame:
     """The index on the days on which a concept is broad enough to be quoted."""
     return index.where(F.col("n_members") > more_than)
+
+
+def exposure_vectors(intervals: DataFrame, dates: Calendar) -> DataFrame:
+    """Per concept and stock, its `exposures` on each of the dates; null before its first event."""
+    first, stop = dates.day_from("valid_from"), dates.day_from("valid_to")
+    run = F.struct(first.alias("first"), (stop - first).alias("length"), "exposure")
+    unknown = "array_repeat(double(NULL), runs[0].first)"
+    known = "flatten(transform(runs, run -> array_repeat(run.exposure, run.length)))"
+    runs = spread(intervals.groupBy(*PAIR).agg(F.sort_array(F.collect_list(run)).alias("runs")), *PAIR)
+    return runs.selectExpr(*PAIR, f"concat({unknown}, {known}) AS exposures")

@@ -6,8 +6,13 @@ from pyspark.sql import functions as F
 from themeloom.functions.evaluation import compute_once
 from themeloom.functions.stats import denoised, growth_factor, percent_gain
 from themeloom.functions.status import canonical_status, is_addition, is_removal
-from themeloom.operators.index import Holdings, index_vectors, span_days
+from themeloom.operators.calendars import Calendar
+from themeloom.operators.index import Holdings, Index, index_vectors, return_index, span_days
+from themeloom.operators.merge import union_batches
+from themeloom.operators.records import rejected
 from themeloom.operators.returns import Market
+from themeloom.operators.vectors import dense_vectors
+from themeloom.scaling.runtime import spread
 from themeloom.scaling.skew import HotKeys, lookup_join, salted_join
 
 
@@ -52,17 +57,63 @@ def leaderboard(index: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
-def slices(ranges: DataFrame, holdings: Holdings) -> DataFrame:
+def slices(ranges: DataFrame, index: Index) -> DataFrame:
     """For each range, its concept's index from `start_date` to the last trading day."""
-    periods = _with_index(ranges.withColumn("end_date", F.lit(None).cast("date")), holdings)
+    periods = _with_series(ranges.withColumn("end_date", F.lit(None).cast("date")), index.vectors(), index.calendar)
     return span_days(periods.where("first_day < stop_day")).select(
         "range_id",
         "concept",
-        holdings.calendar.date_at("day_no").alias("index_date"),
+        index.calendar.date_at("day_no").alias("index_date"),
         F.expr("concept_returns[day_no] AS weighted_return"),
     )
 
 
+def indexes_of_periods(ranges: DataFrame, holdings: Holdings) -> DataFrame:
+    """For each range, the anchored index that its concept would have if built for just that period.
+
+    From a period's first anchor on, that is the index of any longer period. So each concept is computed once,
+    from `holdings` that cover all ranges, and only the days before a range's first anchor are blanked.
+    """
+    calendar, anchors = holdings.calendar, holdings.anchors
+    series = dense_vectors(return_index(holdings), "concept", "struct(weighted_return, n_members)", "days")
+    first_anchor = calendar.day_from(anchors.date_at(anchors.day_from(calendar.date_at("first_day"))))
+    periods = _with_series(ranges, series, calendar).where("first_day < stop_day").withColumn("anchored", first_anchor)
+    return span_days(periods).select(
+        "range_id",
+        "concept",
+        calendar.date_at("day_no").alias("trade_date"),
+        F.expr("IF(day_no < anchored, 0D, days[day_no].weighted_return) AS weighted_return"),
+        F.expr("IF(day_no < anchored, 0, days[day_no].n_members) AS n_members"),
+    )
+
+
+def side_by_side(ranges: DataFrame, index: DataFrame, heat: DataFrame) -> DataFrame:
+    """For each range, its concept's index and last heat row on every date that has either, with the return so far."""
+    heat_row = "struct(concept_index, hot_index, signal)"
+    days = (
+        union_batches(index.select("concept", "trade_date", "weighted_return"), heat)
+        .groupBy("concept", "trade_date")
+        .agg(F.expr("max(weighted_return) AS weighted_return"), F.expr(f"max_by({heat_row}, seq) AS heat"))
+    )
+    series = days.groupBy("concept").agg(F.expr("collect_list(struct(trade_date, weighted_return, heat)) AS days"))
+    is_in_range = "day -> coalesce(day.trade_date >= start_date, true) AND coalesce(day.trade_date <= end_date, true)"
+    answers = lookup_join(ranges, series, "concept").selectExpr("range_id", f"filter(days, {is_in_range}) AS days")
+    so_far = Window.partitionBy("range_id").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
+    total_return = percent_gain(F.product(growth_factor(F.col("weighted_return"))).over(so_far))
+    return (
+        spread(answers, "range_id")
+        .selectExpr("range_id", "inline(days)")
+        .select("range_id", "trade_date", "weighted_return", total_return.alias("total_return"), "heat.*")
+    )
+
+
+def unanswerable(ranges: DataFrame, concepts: DataFrame) -> DataFrame:
+    """The ranges that name none of the `concepts` or that end before they start, with a `reject_reason`."""
+    known = concepts.selectExpr("concept", "true AS is_known").distinct()
+    reason = F.when(F.isnull("is_known"), "unknown_concept").when(F.expr("start_date > end_date"), "reversed_range")
+    return rejected(lookup_join(ranges, known, "concept", how="left").withColumn("reject_reason", reason).drop("is_known"))
+
+
 def range_statistics(ranges: DataFrame, holdings: Holdings) -> DataFrame:
     """Total return, volatility and worst drawdown of each range. Each is a fold over one array."""
 
@@ -75,7 +126,7 @@ def range_statistics(ranges: DataFrame, holdings: Holdings) -> DataFrame:
         return state(level, F.greatest(path["peak"], level), drawdown)
 
     periods = (
-        _with_index(ranges, holdings)
+        _with_series(ranges, index_vectors(holdings), holdings.calendar)
         .where("first_day < stop_day")
         .selectExpr(
             "range_id",
@@ -137,9 +188,8 @@ def event_study(events: DataFrame, market: Market, days_before: int = 5, days_af
     )
 
 
-def _with_index(ranges: DataFrame, holdings: Holdings) -> DataFrame:
-    """The ranges of known concepts as spans of day numbers, each with its concept's returns."""
-    calendar = holdings.calendar
+def _with_series(ranges: DataFrame, series: DataFrame, calendar: Calendar) -> DataFrame:
+    """The ranges of known concepts as spans of day numbers, each with its concept's row of `series`."""
     periods = ranges.select(
         "range_id",
         "concept",
@@ -147,4 +197,4 @@ def _with_index(ranges: DataFrame, holdings: Holdings) -> DataFrame:
         calendar.day_from(F.date_add("end_date", 1)).alias("stop_day"),
     )
     popular = HotKeys.find(ranges, "concept", fan_out=len(calendar))
-    return salted_join(periods, index_vectors(holdings), popular, by=["range_id"])
+    return salted_join(periods, series, popular, by=["range_id"])

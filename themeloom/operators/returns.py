@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from themeloom.functions.parsing import is_finite
 from themeloom.operators.calendars import Calendar
 from themeloom.operators.vectors import day_vectors
-from themeloom.scaling.runtime import concurrently
-from themeloom.scaling.skew import HotKeys
+from themeloom.scaling.runtime import concurrently, materialize
+from themeloom.scaling.skew import HotKeys, hot_key_rows
 
 
-def between(returns: DataFrame, start: date, end: date) -> DataFrame:
-    """The rows of a period, both ends included. The filter reaches the scan."""
-    return returns.where(F.col("trade_date").between(start, end))
+def between(returns: DataFrame, start: date | None, end: date | None) -> DataFrame:
+    """The rows of a period, both ends included; an end that is None is open. The filter reaches the scan."""
+    returns = returns.where(F.col("trade_date") >= start) if start else returns
+    return returns.where(F.col("trade_date") <= end) if end else returns
 
 
 def usable(returns: DataFrame) -> DataFrame:
@@ -40,10 +41,15 @@ class Market:
 
     @classmethod
     def of(cls, returns: DataFrame) -> "Market":
-        """The market of these rows, which costs two aggregations with small results."""
-        quotes = usable(returns)
+        """The market of these rows, whose days and busy stocks are found in one scan."""
+        quotes, spark = usable(returns), returns.sparkSession
+        stocks = quotes.withColumn("stock", F.xxhash64("symbol"))
+        counts = stocks.groupingSets([["trade_date"], ["stock"]], "trade_date", "stock").count()
+        counts = materialize(counts.where(f"stock IS NULL OR count > {hot_key_rows(spark)}"))
         calendar, busy_stocks = concurrently(
-            quotes.sparkSession, lambda: Calendar.of(quotes, "trade_date"), lambda: HotKeys.find(returns, "symbol")
+            spark,
+            lambda: Calendar(row.trade_date for row in counts.where("stock IS NULL").collect()),
+            lambda: HotKeys.of_counts(counts.where("stock IS NOT NULL").drop("trade_date"), "symbol"),
         )
         return cls(quotes, calendar, busy_stocks)
 

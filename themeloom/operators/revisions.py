@@ -1,13 +1,18 @@
 """Revisions of a stored return index by returns that arrive late or are corrected."""
 
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from themeloom.functions.stats import NOISE
 from themeloom.operators.calendars import Calendar
 from themeloom.operators.index import Holdings, return_index
+from themeloom.operators.returns import Market
+
+# Per trading day, [number of rows, last load time], with dates and times as ISO text so that JSON can hold it.
+Coverage = dict[str, list]
 
 
 def first_edition(holdings: Holdings) -> DataFrame:
@@ -21,18 +26,31 @@ def first_edition(holdings: Holdings) -> DataFrame:
     )
 
 
-def extent(arrivals: DataFrame) -> tuple[Calendar, datetime]:
-    """The trading days that new rows touch, and the first moment after the last of them was loaded."""
-    days = arrivals.groupBy("trade_date").agg(F.max("loaded_at").alias("loaded_at")).collect()
-    last_load = max((day.loaded_at for day in days), default=datetime.min)
-    return Calendar(day.trade_date for day in days), last_load + timedelta(microseconds=1)
+def coverage(quotes: DataFrame) -> Coverage:
+    """How many rows each trading day has, and when the last of them was loaded."""
+    days = quotes.groupBy("trade_date").agg(F.count("*"), F.max("loaded_at")).collect()
+    return {day.isoformat(): [n_rows, loaded_at.isoformat()] for day, n_rows, loaded_at in days}
+
+
+def changed_days(built_from: Coverage, now: Coverage, start: date, end: date) -> Calendar:
+    """The days of a period whose rows are not those that the stored index was built from."""
+    days = (date.fromisoformat(day) for day in built_from.keys() | now.keys() if built_from.get(day) != now.get(day))
+    return Calendar(day for day in days if start <= day <= end)
+
+
+def loaded_since(market: Market, built_from: Coverage) -> DataFrame:
+    """The rows that were loaded after all those that their day was built from."""
+    last_loads = [built_from.get(day.isoformat(), [0, None])[1] for day in market.calendar.days]
+    last_load = F.get(F.lit(last_loads).cast("ARRAY<TIMESTAMP_NTZ>"), market.calendar.day_from("trade_date"))
+    return market.quotes.where(F.coalesce(F.col("loaded_at") > last_load, F.lit(True)))
 
 
 def revise(stored: DataFrame, holdings: Holdings, arrivals: DataFrame) -> DataFrame:
     """The index on the days of `holdings`, next to its stored value.
 
     `change_kind` is new if there was none, restated if a row among `arrivals` concerns a stock that the
-    concept held that day, whether or not the value moved, and otherwise kept.
+    concept held that day, whether or not the value moved, and otherwise kept. A row that lands late under an
+    old load time is not among the arrivals, so a value that moved is restated too.
     """
     arrived = replace(holdings.market, quotes=arrivals).vectors("arrived")
     spans = holdings.attach(holdings.priced_spans(), arrived, "arrived")
@@ -48,8 +66,8 @@ def revise(stored: DataFrame, holdings: Holdings, arrivals: DataFrame) -> DataFr
             "trade_date",
             "weighted_return",
             "previous_return",
-            """CASE WHEN previous_return IS NULL THEN 'new'
-                    WHEN is_restated THEN 'restated'
+            f"""CASE WHEN previous_return IS NULL THEN 'new'
+                    WHEN is_restated OR abs(weighted_return - previous_return) > {NOISE} THEN 'restated'
                     ELSE 'kept' END AS change_kind""",
         )
     )

@@ -1,38 +1,91 @@
 """Jobs that build, serve and maintain the concepts' return index."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themeloom.defaults import FIRST_INDEX_BUILD, PERIOD_END, PERIOD_START
 from themeloom.functions.parsing import wall_clock
-from themeloom.operators import index, performance, revisions
+from themeloom.operators import index, membership, performance, revisions
 from themeloom.operators.calendars import Calendar
 from themeloom.operators.index import Alignment, Exposures, Holdings
-from themeloom.operators.returns import Market
-from themeloom.plans.loading import load_holdings, load_quotes
+from themeloom.operators.returns import Market, between
+from themeloom.plans.heat import concept_heat_index
+from themeloom.plans.loading import load_holdings, load_index, load_market, load_quotes
 from themeloom.plans.stages import store_return_index
-from themeloom.scaling.runtime import concurrently
-from themeloom.schemas import REVISED_INDEX
+from themeloom.plans.studies import answer_from_store
+from themeloom.scaling.runtime import concurrently, materialize
+from themeloom.schemas import INPUT_TABLES, RETURN_INDEX, REVISED_INDEX
 from themeloom.sources import panels
 from themeloom.sources.inputs import read_table
 from themeloom.sources.warehouse import Warehouse
 
+_OUTER_BOUNDS = (("min", "start_date"), ("max", "end_date"))
+
 
 def concept_return_index(
     spark: SparkSession,
     data_dir: str,
     *,
+    concepts: Sequence[str] | None = None,
     start: date = PERIOD_START,
     end: date = PERIOD_END,
     alignment: Alignment = "anchored",
     output: str | None = None,
 ) -> DataFrame:
-    """Store every concept's similarity-weighted return, in percent, for each trading day of a period."""
-    holdings = load_holdings(spark, data_dir, start, end, alignment)
-    return store_return_index(holdings, Warehouse(spark, output))
+    """Store every concept's similarity-weighted return, in percent, for each trading day of a period.
+
+    With `concepts`, only those are computed. Their rows are those of a full run, and go to a table of their own.
+    """
+    holdings, warehouse = load_holdings(spark, data_dir, start, end, alignment), Warehouse(spark, output)
+    if concepts is None:
+        return store_return_index(holdings, warehouse)
+    selected = holdings.only(spark.createDataFrame([(name,) for name in concepts], "concept STRING"))
+    return warehouse.versioned("selected_return_index", RETURN_INDEX).replace(index.return_index(selected))
+
+
+def return_index_on_request(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    concepts: Sequence[str] | None = None,
+    start: date | None = None,
+    end: date | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Compute the return index of each study period's concept over just that period.
+
+    With `concepts`, those are computed from `start` to `end` instead of the stored study periods. Unknown
+    names and reversed periods are reported under `quarantine/`.
+    """
+    ranges = read_table(spark, data_dir, "date_ranges") if concepts is None else _ranges(spark, concepts, start, end)
+    bounds = (f"IF(bool_or({edge} IS NULL), NULL, {pick}({edge}))" for pick, edge in _OUTER_BOUNDS)
+    holdings = load_holdings(spark, data_dir, *ranges.selectExpr(*bounds).first(), "anchored").only(ranges)
+    refused = performance.unanswerable(ranges, holdings.exposures.concepts)
+    Warehouse(spark, output).versioned("quarantine/index_requests").replace(refused)
+    return performance.indexes_of_periods(ranges, holdings)
+
+
+def stored_index_study(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date = PERIOD_START,
+    end: date = PERIOD_END,
+    output: str | None = None,
+) -> DataFrame:
+    """Answer each study period with the stored return index and heat series side by side.
+
+    A table that `output` does not hold yet is first built there, for the period from `start` to `end`.
+    """
+    warehouse = Warehouse(spark, output)
+    builders = {"return_index": concept_return_index, "heat_index": concept_heat_index}
+    missing = (build for name, build in builders.items() if not warehouse.versioned(name).exists())
+    concurrently(spark, *(partial(build, spark, data_dir, start=start, end=end, output=warehouse.root) for build in missing))
+    return answer_from_store(read_table(spark, data_dir, "date_ranges"), warehouse)
 
 
 def concept_return_index_asof(
@@ -50,19 +103,25 @@ def min_constituents_index(
     start: date = PERIOD_START,
     end: date = PERIOD_END,
     more_than: int = 10,
+    stored: str | None = None,
 ) -> DataFrame:
-    """Give the return index only for the days on which a concept holds more than ten stocks."""
-    rows = index.return_index(load_holdings(spark, data_dir, start, end, "anchored"))
-    broad = index.with_enough_members(rows, more_than)
+    """Give the return index only for the days on which a concept holds more than ten stocks.
+
+    `stored` names the output of an earlier run whose index is read instead of building one.
+    """
+    broad = index.with_enough_members(load_index(spark, data_dir, start, end, stored).rows, more_than)
     return broad.select("concept", "trade_date", "weighted_return", "n_members")
 
 
 def index_slice(
-    spark: SparkSession, data_dir: str, *, start: date = PERIOD_START, end: date = PERIOD_END
+    spark: SparkSession, data_dir: str, *, start: date = PERIOD_START, end: date = PERIOD_END, stored: str | None = None
 ) -> DataFrame:
-    """Answer each study period with its concept's return index from the period's start onwards."""
-    holdings = load_holdings(spark, data_dir, start, end, "anchored")
-    return performance.slices(read_table(spark, data_dir, "date_ranges"), holdings)
+    """Answer each study period with its concept's return index from the period's start onwards.
+
+    `stored` names the output of an earlier run whose index is read instead of building one.
+    """
+    ranges = read_table(spark, data_dir, "date_ranges")
+    return performance.slices(ranges, load_index(spark, data_dir, start, end, stored))
 
 
 def index_panel_export(
@@ -71,16 +130,53 @@ def index_panel_export(
     *,
     start: date = PERIOD_START,
     end: date = PERIOD_END,
+    stored: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Publish the return index as wide CSV panels, a column per concept, and read them back long."""
-    holdings = load_holdings(spark, data_dir, start, end, "anchored")
+    """Publish the return index as wide CSV panels, a column per concept, and read them back long.
 
-    def write(path: str) -> None:
-        series = index.index_vectors(holdings)
-        panels.write_csv_panels(series, holdings.calendar.days, holdings.exposures.concepts.count(), path)
+    `stored` names the output of an earlier run whose index is read instead of building one.
+    """
+    source = load_index(spark, data_dir, start, end, stored)
+    write = partial(panels.write_csv_panels, source.vectors(), source.calendar.days, source.concepts.count())
+    cells = panels.read_csv_panels(spark, Warehouse(spark, output).export("index_panels", write))
+    return cells.toDF("concept", "trade_date", "weighted_return")
 
-    return panels.read_csv_panels(spark, Warehouse(spark, output).export("index_panels", write))
+
+def index_input_panels(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date = PERIOD_START,
+    end: date = PERIOD_END,
+    output: str | None = None,
+) -> DataFrame:
+    """Publish the returns and exposures behind the index as wide CSV panels, and total what they hold by month.
+
+    Returns have a row per trading day and a column per stock. Exposures have a row per event date of the whole
+    log, and a column per membership whose heading is the JSON list of its concept and stock.
+    """
+    warehouse = Warehouse(spark, output)
+
+    def publish(matrix: str, series: DataFrame, dates: Calendar, n_series: int, names: str) -> DataFrame:
+        path = warehouse.export(f"{matrix}_panels", partial(panels.write_csv_panels, series, dates.days, n_series))
+        totals = panels.monthly_totals(panels.read_csv_panels(spark, path))
+        keys = f"'{matrix}' AS matrix_name", f"{names}[0] AS concept", f"{names}[1] AS symbol"
+        return totals.selectExpr(*keys, *totals.columns[1:])
+
+    def publish_returns() -> DataFrame:
+        market = load_market(spark, data_dir, start, end)
+        series = materialize(market.vectors())
+        return publish("returns", series, market.calendar, series.count(), "array('', name)")
+
+    def publish_exposures() -> DataFrame:
+        intervals = materialize(membership.exposure_intervals(read_table(spark, data_dir, "membership_log")))
+        dates, n_series = Calendar.of(intervals, "valid_from"), intervals.where("valid_to IS NULL").count()
+        series = index.exposure_vectors(intervals, dates).selectExpr("to_json(array(concept, symbol))", "exposures")
+        return publish("exposures", series, dates, n_series, "from_json(name, 'ARRAY<STRING>')")
+
+    returns, exposures = concurrently(spark, publish_returns, publish_exposures)
+    return returns.union(exposures)
 
 
 def index_incremental_update(
@@ -95,22 +191,28 @@ def index_incremental_update(
     """Update a stored as-of index with the returns loaded since, marking new and restated rows.
 
     If no index is stored yet, one is built from the returns loaded before `first_build`. The table
-    notes the load time it covers, and only the dates that later rows touch are computed again.
+    notes each day's number of rows and last load time, and only the days on which those have changed are
+    computed again. That includes the days which a wider period adds.
     """
-    exposures = cache(lambda: Exposures.of(read_table(spark, data_dir, "membership_log"), end, for_reuse=True))
+    exposures = cache(lambda: Exposures.of(read_table(spark, data_dir, "membership_log"), end))
     quotes = load_quotes(spark, data_dir, start, end)
     table = Warehouse(spark, output).dated("revised_index", REVISED_INDEX, "trade_date")
     if not table.exists():
         early = quotes.where(F.col("loaded_at") < wall_clock(first_build))
         holdings = Holdings(*concurrently(spark, exposures, lambda: Market.of(early)))
         rows = revisions.first_edition(holdings)
-        table.replace_dates(rows, holdings.calendar.days, loaded_before=first_build.isoformat())
-
-    covered = datetime.fromisoformat(table.note("loaded_before"))
-    arrivals = quotes.where(F.col("loaded_at") >= wall_clock(covered))
-    touched, now_covered = revisions.extent(arrivals)
-    if touched:
-        holdings = Holdings(*concurrently(spark, exposures, lambda: Market.on(touched, quotes)))
-        rows = revisions.revise(table.read(), holdings, arrivals)
-        table.replace_dates(rows, touched.days, loaded_before=now_covered.isoformat())
-    return revisions.since_last_update(table.read(), Calendar(table.last_written_dates()))
+        table.replace_dates(rows, holdings.calendar.days, built_from=revisions.coverage(early))
+
+    built_from, now = table.note("built_from"), revisions.coverage(quotes)
+    if changed := revisions.changed_days(built_from, now, start, end):
+        traded = Calendar(day for day in changed.days if day.isoformat() in now)
+        holdings = Holdings(*concurrently(spark, exposures, lambda: Market.on(traded, quotes)))
+        rows = revisions.revise(table.read(), holdings, revisions.loaded_since(holdings.market, built_from))
+        outside = {day: extent for day, extent in built_from.items() if not start <= date.fromisoformat(day) <= end}
+        table.replace_dates(rows, changed.days, built_from=outside | now)
+    return revisions.since_last_update(between(table.read(), start, end), Calendar(table.last_written_dates()))
+
+
+def _ranges(spark: SparkSession, concepts: Sequence[str], start: date | None, end: date | None) -> DataFrame:
+    requests = [(number, concept, start, end) for number, concept in enumerate(concepts, start=1)]
+    return spark.createDataFrame(requests, INPUT_TABLES["date_ranges"])

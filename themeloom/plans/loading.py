@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from themeloom.operators import catalog, heat, membership, returns
 from themeloom.operators.catalog import Names
 from themeloom.operators.heat import Band, HeatSeries
-from themeloom.operators.index import Alignment, Holdings
+from themeloom.operators.index import Alignment, Holdings, Index
 from themeloom.operators.returns import Market
 from themeloom.scaling.runtime import concurrently
 from themeloom.sources.inputs import read_table
+from themeloom.sources.warehouse import Warehouse
 
 
 def load_members(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
@@ -23,9 +24,9 @@ def load_quotes(spark: SparkSession, data_dir: str, start: date, end: date) -> D
     return returns.usable(returns.between(read_table(spark, data_dir, "stock_returns"), start, end))
 
 
-def load_market(spark: SparkSession, data_dir: str, start: date, end: date) -> Market:
+def load_market(spark: SparkSession, data_dir: str, start: date, end: date, table: str = "stock_returns") -> Market:
     """The returns and trading days of a period."""
-    return Market.of(returns.between(read_table(spark, data_dir, "stock_returns"), start, end))
+    return Market.of(returns.between(read_table(spark, data_dir, table), start, end))
 
 
 def load_holdings(
@@ -36,6 +37,13 @@ def load_holdings(
     return Holdings.of(log, read_table(spark, data_dir, "stock_returns"), start, end, alignment)
 
 
+def load_index(spark: SparkSession, data_dir: str, start: date, end: date, stored: str | None) -> Index:
+    """The anchored index of a period: that which an earlier job wrote to the output `stored`, or else a new one."""
+    if stored is None:
+        return Index.built_from(load_holdings(spark, data_dir, start, end, "anchored"))
+    return Index.stored(returns.between(Warehouse(spark, stored).versioned("return_index").read(), start, end))
+
+
 def load_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id of each name in the stored catalog."""
     return catalog.ids_by_name(read_table(spark, data_dir, "concept_catalog"))
@@ -61,7 +69,7 @@ def load_holdings_and_heat(spark: SparkSession, data_dir: str, start: date, end:
 def load_signals(spark: SparkSession, data_dir: str, start: date, end: date) -> DataFrame:
     """Every catalog concept's heat rows of a period, with breakouts above the standard band."""
     series, names = concurrently(spark, lambda: load_heat(spark, data_dir), lambda: load_names(spark, data_dir))
-    return names.label(heat.signals(series.between(start, end), Band()), by=["seq"])
+    return names.label(heat.signals(series.between(start, end), Band()), ["seq"], series.long)
 
 
 def load_holdings_and_signals(spark: SparkSession, data_dir: str, start: date, end: date) -> tuple[Holdings, DataFrame]:

@@ -31,26 +31,26 @@ def unpivot_panel(panel: DataFrame, key: str = "concept", value: str = "weighted
 
 
 def write_csv_panels(
-    series: DataFrame, dates: Sequence[date], n_concepts: int, path: str, concepts_per_panel: int = 200
+    series: DataFrame, dates: Sequence[date], n_series: int, path: str, series_per_panel: int = 200
 ) -> None:
-    """Write (concept, concept_returns) rows as CSV files, one per panel; `dates` label the arrays.
+    """Write rows of a name and an array of values as CSV files, one per panel; `dates` label the arrays.
 
-    A DataFrame column per concept would pull every name into one schema. Instead concepts are dealt to
+    A DataFrame column per series would pull every name into one schema. Instead the series are dealt to
     panels by hash, and each panel, which is of bounded size, is laid out by one task.
     """
-    n_panels = max(math.ceil(n_concepts / concepts_per_panel), 1)
-    columns = series.select(
-        F.pmod(F.xxhash64("concept"), F.lit(n_panels)).alias("panel"),
-        F.expr("""concat('"', replace(concept, '"', '""'), '"') AS heading"""),
-        "concept_returns",
+    n_panels = max(math.ceil(n_series / series_per_panel), 1)
+    columns = series.toDF("name", "cells").select(
+        F.pmod(F.xxhash64("name"), F.lit(n_panels)).alias("panel"),
+        F.expr("""concat('"', replace(name, '"', '""'), '"') AS heading"""),
+        "cells",
     )
     header = "concat_ws(',', 'trade_date', columns.heading)"
-    cells = "transform(columns, column -> coalesce(string(column.concept_returns[day_no]), ''))"
+    cells = "transform(columns, column -> coalesce(string(column.cells[day_no]), ''))"
     body = f"transform(dates, (day, day_no) -> concat_ws(',', day, {cells}))"
     panels = (
         spread(columns, "panel")
         .groupBy("panel")
-        .agg(F.expr("sort_array(collect_list(struct(heading, concept_returns))) AS columns"))
+        .agg(F.expr("sort_array(collect_list(struct(heading, cells))) AS columns"))
         .withColumn("dates", literal_array(dates, "STRING"))
         .selectExpr("panel", f"concat_ws('\\n', {header}, {body}) AS text")
     )
@@ -58,7 +58,7 @@ def write_csv_panels(
 
 
 def read_csv_panels(spark: SparkSession, path: str) -> DataFrame:
-    """The (concept, trade_date, weighted_return) of every CSV panel in a folder, named by its header."""
+    """The (name, trade_date, value) of every CSV panel in a folder, named by its header."""
     files = spark.read.schema("text STRING").text(path, wholetext=True, recursiveFileLookup=True)
     header = F.regexp_extract("text", _CSV_HEADER, 0)
     unquoted = """field -> IF(startswith(field, '"'),
@@ -74,5 +74,12 @@ def read_csv_panels(spark: SparkSession, path: str) -> DataFrame:
         .selectExpr("names", "try_cast(cells[0] AS DATE) AS trade_date", "cells")
         .selectExpr("names", "trade_date", "posexplode_outer(cells) AS (position, cell)")
         .where("position > 0")
-        .selectExpr("names[position] AS concept", "trade_date", "double(nullif(cell, '')) AS weighted_return")
+        .selectExpr("names[position] AS name", "trade_date", "double(nullif(cell, '')) AS value")
     )
+
+
+def monthly_totals(cells: DataFrame) -> DataFrame:
+    """Control totals of `read_csv_panels`, for each series and month with a value."""
+    months = cells.groupBy("name", F.last_day("trade_date").alias("month_end"))
+    totals = "count(value) AS n_values", "count_if(value IS NULL) AS n_missing", "sum(value) AS value_sum"
+    return months.agg(*map(F.expr, totals)).where("n_values > 0")

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_data import awkward_tables
-from tests.support import assert_matches_sql, crash_on_publish, event, input_table, rows_of
+from tests.support import assert_matches_sql, crash_on_publish, event, input_table, quote, response, rows_of
 from themeloom.jobs import JOBS
 from themeloom.sources.warehouse import Warehouse
 from themeloom.streaming.heat import stream_heat_signals
@@ -17,7 +17,7 @@ from themeloom.streaming.membership import stream_membership_state
 STREAMS = [
     ("stream_feed_health", "feed_responses", "feed_health/"),
     ("stream_membership_ingest", "feed_responses", "streamed_events/"),
-    ("stream_new_events", "membership_log", None),
+    ("stream_new_events", "membership_log", "announced_events/"),
     ("stream_membership_state", "membership_log", "live_stock_concepts/"),
     ("stream_weekly_heat", "raw_heat", "weekly_heat/"),
     ("stream_heat_signals", "raw_heat", "streamed_heat_signals/"),
@@ -52,12 +52,40 @@ def test_three_batches_with_a_crash_give_the_result_of_one(spark, awkward_dir, t
     catch_up()
     land(tmp_path, table, rows[first_cut:second_cut])
     land(tmp_path, table, rows[second_cut:])
-    if failing_table:
-        with crash_on_publish(failing_table):
-            catch_up()
+    with crash_on_publish(failing_table):
+        catch_up()
     assert_matches_sql(catch_up(), name, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "history"),
+    [
+        ("stream_new_events", "membership_log", "announced_events"),
+        ("stream_membership_state", "membership_log", "live_memberships"),
+        ("stream_concept_returns", "stock_returns", "streamed_returns"),
+        ("stream_membership_ingest", "feed_responses", "streamed_landings"),
+    ],
+)
+def test_a_batch_of_one_row_opens_only_its_own_partition_of_the_history(spark, tmp_path, name, table, history):
+    rows = {
+        "membership_log": [event("AI", f"S{n}", "01-02") for n in range(20)],
+        "stock_returns": [quote(f"01-{n + 10}", "S0", 1.0) for n in range(9)],
+        "feed_responses": [response("constituents", "1", batch_id=n) for n in range(9)],
+    }
+
+    def catch_up_with(new_rows):
+        land(tmp_path, table, new_rows)
+        JOBS[name](spark, str(tmp_path), output=f"{tmp_path}/output")
+        return set(tmp_path.glob(f"output/{history}/*/*/*.parquet"))
+
+    land(tmp_path, "membership_log", rows["membership_log"][:1])
+    (own,) = catch_up_with(rows[table][:1])
+    others = [file for file in catch_up_with(rows[table]) if file.parent.name != own.parent.name]
+    for file in others:
+        file.write_text("Corrupted for the test, so that opening it fails.")
+    assert others and catch_up_with(rows[table][:1])
+
+
 def test_a_stock_that_leaves_its_last_concept_is_deleted_and_a_backdated_row_loses(spark, tmp_path):
     land(tmp_path, "membership_log", [event("AI", "A", "01-05", seq=1), event("AI", "B", "01-05", seq=2)])
     later = [event("AI", "A", "01-06", "剔除", seq=3), event("AI", "B", "01-04", "REMOVE", seq=4)]

@@ -8,7 +8,7 @@ from themeloom.operators import feed, merge, records
 from themeloom.scaling.runtime import materialize
 from themeloom.sources.inputs import stream_table
 from themeloom.sources.warehouse import Warehouse
-from themeloom.streaming.runner import catch_up, catch_up_stateful, load_id
+from themeloom.streaming.runner import catch_up, catch_up_stateful, load_id, touched_by
 
 _COUNTS = ("n_failed", "n_rejected", "n_events", "n_added", "n_removed")
 _TALLIES = f"concept_id STRING, batch_id BIGINT, {', '.join(f'{count} BIGINT' for count in _COUNTS)}"
@@ -45,14 +45,14 @@ def stream_membership_ingest(
     time. Copies are weeded out by digest before any body is shuffled.
     """
     warehouse = Warehouse(spark, output)
-    landings = warehouse.appendable("streamed_landings", _LANDINGS)
+    landings = warehouse.appendable("streamed_landings", _LANDINGS, divide_by="batch_id")
 
     def store(responses: DataFrame, batch_no: int) -> None:
-        new = materialize(_new_landings(responses, landings.read(without_load=load_id(batch_no))))
+        earlier = touched_by(responses, landings.read(without_load=load_id(batch_no)), "batch_id")
+        new = landings.append(_new_landings(responses, earlier), load_id(batch_no))
         answers = feed.with_bodies(new.where("outcome = 'ok'").select("response_id"), responses)
         checked = materialize(records.check_constituents(feed.constituent_records(answers, "batch_id")))
         tables = {
-            "streamed_landings": new,
             "streamed_events": records.accepted(checked).select(*_ORIGIN_COLUMNS, *_EVENT_COLUMNS),
             "quarantine/streamed_constituents": records.rejected(checked),
             "quarantine/streamed_responses": feed.failed_responses(responses, new),

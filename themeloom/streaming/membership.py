@@ -1,18 +1,21 @@
 """Streams over the membership log."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themeloom.functions.status import canonical_status, is_addition, is_removal
 from themeloom.operators.event_log import EVENT_KEY
 from themeloom.operators.membership import PAIR, events_until
 from themeloom.operators.snapshots import member_list
-from themeloom.scaling.runtime import concurrently
+from themeloom.scaling.runtime import concurrently, materialize
+from themeloom.scaling.skew import most_slices
+from themeloom.sources.folders import Folder
 from themeloom.sources.inputs import stream_table
 from themeloom.sources.warehouse import Warehouse
-from themeloom.streaming.runner import catch_up_stateful, load_id
+from themeloom.streaming.runner import catch_up, catch_up_stateful, load_id, touched_by
 
-_EVENTS = "concept STRING, symbol STRING, event_date DATE, status STRING"
+_EVENTS = "concept STRING, symbol STRING, event_date DATE, status STRING, bucket INT"
+_PAIRS = "concept STRING, symbol STRING, is_member BOOLEAN, bucket INT"
 
 
 def stream_new_events(
@@ -20,25 +23,21 @@ def stream_new_events(
 ) -> DataFrame:
     """Announce each addition and removal the first time it is seen, and never again.
 
-    The state is an aggregation, not `dropDuplicates`, which would send all copies of an event to one
-    task. A stream's clock stands still during a batch, so an event is new if it has only one sighting time.
+    The announcements are their own state: a batch's distinct events are looked up in the buckets they fall in.
     """
-    log = events_until(stream_table(spark, data_dir, "membership_log", files_per_batch))
-    first_sightings = (
-        log.where(is_addition() | is_removal())
-        .withColumns({"status": canonical_status(), "seen_at": F.current_timestamp()})
-        .groupBy(*EVENT_KEY)
-        .agg(F.expr("min(seen_at) = max(seen_at) AS is_new"))
-        .where("is_new")
-    )
     warehouse = Warehouse(spark, output)
-    announced = warehouse.appendable("announced_events", _EVENTS)
+    announced = warehouse.appendable("announced_events", _EVENTS, divide_by="bucket")
+    bucket = _bucket(spark, announced.folder, *EVENT_KEY)
 
-    def announce(events: DataFrame, batch_no: int) -> None:
-        announced.append(events, load_id(batch_no))
+    def announce(rows: DataFrame, batch_no: int) -> None:
+        events = materialize(rows.select(*EVENT_KEY).distinct().withColumn("bucket", bucket))
+        known = touched_by(events, announced.read(without_load=load_id(batch_no)), "bucket")
+        announced.append(events.join(known, list(EVENT_KEY), "left_anti"), load_id(batch_no))
 
-    catch_up_stateful(first_sightings, announce, warehouse, "new_events")
-    return announced.read()
+    log = events_until(stream_table(spark, data_dir, "membership_log", files_per_batch))
+    changes = log.where(is_addition() | is_removal()).withColumn("status", canonical_status())
+    catch_up(changes, announce, warehouse, "new_events")
+    return announced.read().drop("bucket")
 
 
 def stream_membership_state(
@@ -50,7 +49,7 @@ def stream_membership_state(
     are listed again, and one that has left its last concept is deleted from the map.
     """
     warehouse = Warehouse(spark, output)
-    pairs = warehouse.keyed("live_memberships", "concept STRING, symbol STRING, is_member BOOLEAN", PAIR)
+    pairs = warehouse.keyed("live_memberships", _PAIRS, [*PAIR, "bucket"], divide_by="bucket")
     stocks = warehouse.keyed(
         "live_stock_concepts", "symbol STRING, concepts STRING, n_concepts BIGINT", ["symbol"]
     )
@@ -58,11 +57,12 @@ def stream_membership_state(
         events_until(stream_table(spark, data_dir, "membership_log", files_per_batch))
         .groupBy(*PAIR)
         .agg(F.max_by(is_addition(), F.struct("event_date", "seq")).alias("is_member"))
+        .withColumn("bucket", _bucket(spark, pairs.folder, "symbol"))
     )
 
     def store(changed: DataFrame, batch_no: int) -> None:
         their_other_pairs = (
-            pairs.read(before_batch=batch_no)
+            touched_by(changed, pairs.read(before_batch=batch_no), "bucket")
             .join(changed.select("symbol").distinct(), "symbol", "left_semi")
             .join(changed, list(PAIR), "left_anti")
         )
@@ -76,3 +76,10 @@ def stream_membership_state(
 
     catch_up_stateful(decisions, store, warehouse, "membership_state")
     return stocks.read()
+
+
+def _bucket(spark: SparkSession, table: Folder, *columns: str) -> Column:
+    """A row's bucket. Their number suits the session that first wrote the table, and is kept with it."""
+    if not table.has("_layout.json"):
+        table.write_json("_layout.json", {"n_buckets": most_slices(spark)})
+    return F.pmod(F.hash(*columns), F.lit(table.read_json("_layout.json")["n_buckets"]))

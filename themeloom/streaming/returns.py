@@ -11,7 +11,7 @@ from themeloom.operators.calendars import Calendar
 from themeloom.operators.index import Exposures, Holdings
 from themeloom.operators.returns import Market
 from themeloom.scaling.runtime import concurrently
-from themeloom.schemas import INPUT_TABLES
+from themeloom.schemas import RETURNS
 from themeloom.sources.inputs import read_table, stream_table
 from themeloom.sources.warehouse import Warehouse
 from themeloom.streaming.runner import catch_up, load_id
@@ -27,13 +27,13 @@ def stream_concept_returns(
     """Keep each concept's daily return and its numbers of rising and falling stocks up to date.
 
     A correction can come at any time, so every return seen has to be kept. They go to a table rather
-    than into streaming state, and each batch recomputes only the days it touches. The log is reduced to
-    exposures once per call, when the first batch needs them.
+    than into streaming state, and each batch reads and recomputes only the days it touches. The log is
+    reduced to exposures once per call, when the first batch needs them.
     """
     warehouse, log = Warehouse(spark, output), read_table(spark, data_dir, "membership_log")
-    seen = warehouse.appendable("streamed_returns", INPUT_TABLES["stock_returns"])
+    seen = warehouse.appendable("streamed_returns", RETURNS, divide_by="trade_date")
     live_index = warehouse.keyed("live_return_index", _LIVE_INDEX, ["concept", "trade_date"])
-    static_exposures = cache(lambda: Exposures.of(log, for_reuse=True))
+    static_exposures = cache(lambda: Exposures.of(log))
 
     def store(arrivals: DataFrame, batch_no: int) -> None:
         quotes = seen.read(without_load=load_id(batch_no)).unionByName(arrivals)

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from themeloom.scaling.runtime import materialize
 from themeloom.sources.warehouse import Warehouse
@@ -15,6 +16,11 @@ def load_id(batch_no: int) -> str:
     return f"{batch_no:09d}"
 
 
+def touched_by(batch: DataFrame, stored: DataFrame, column: str) -> DataFrame:
+    """The partitions of a table divided by `column` for which the batch has rows."""
+    return stored.where(F.col(column).isin([row[0] for row in batch.select(column).distinct().collect()]))
+
+
 def catch_up(stream: DataFrame, handle: BatchHandler, warehouse: Warehouse, name: str) -> None:
     """Pass all available input to `handle`, keeping offsets and state in the checkpoint called `name`.
 

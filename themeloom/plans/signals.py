@@ -6,11 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from themeloom.defaults import PERIOD_END, PERIOD_START
-from themeloom.operators import feed, heat, membership, news, signal_studies
+from themeloom.operators import backtest, feed, heat, membership, news, signal_studies
 from themeloom.plans.loading import load_holdings_and_heat, load_holdings_and_signals, load_ids, load_signals
 from themeloom.scaling.runtime import concurrently
 from themeloom.scaling.skew import HotKeys
 from themeloom.sources.inputs import read_table
+from themeloom.sources.warehouse import Warehouse
 
 
 def signal_forward_returns(
@@ -55,3 +56,20 @@ def heat_return_lead_lag(
     holdings, series = load_holdings_and_heat(spark, data_dir, start, end)
     heats = heat.closing_vectors(series, "hot_index", holdings.calendar, "heats")
     return signal_studies.lead_lag(heats.join(load_ids(spark, data_dir), "concept_id"), holdings)
+
+
+def breakout_strategy_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date = PERIOD_START,
+    end: date = PERIOD_END,
+    hold_days: int = 5,
+    more_than: int = 10,
+    output: str | None = None,
+) -> DataFrame:
+    """Backtest holding the stocks of broad concepts for some days after each breakout, and store the holdings."""
+    holdings, signals = load_holdings_and_signals(spark, data_dir, start, end)
+    positions = backtest.breakout_positions(holdings, heat.breakouts(signals), hold_days, more_than)
+    stored = Warehouse(spark, output).versioned("strategy_holdings").replace(positions)
+    return backtest.portfolio_history(stored, holdings.market)

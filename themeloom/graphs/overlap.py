@@ -1,16 +1,21 @@
 """Concepts that have stocks in common.
 
 Concepts are matched through the stocks they share, so a concept that holds the whole market adds
-just one match per membership. A stock that is in very many concepts is the costly case. Its matches
-are cut into tiles, and wherever one common stock is not enough it is kept out of the matching.
+just one match per membership. A stock that is in very many concepts is the costly case. Where its
+matches are the result, they are cut into tiles. Elsewhere, concepts that have the same such hubs are
+matched as one.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from themeloom.functions.stats import NOISE
 from themeloom.graphs.components import connected_components
-from themeloom.scaling.runtime import concurrently, materialize
-from themeloom.scaling.skew import crowded_keys, lookup_join, tiled_join
+from themeloom.scaling.runtime import concurrently, materialize, scratch_table
+from themeloom.scaling.series import SeriesScan
+from themeloom.scaling.skew import HotKeys, crowded_keys, lookup_join, tiled_join
+
+_A_IS_SMALLER = "a_size < b_size OR (a_size = b_size AND a < b)"
 
 
 def overlaps(members: DataFrame) -> DataFrame:
@@ -98,7 +103,13 @@ def _match(sized: DataFrame, *keys: str) -> DataFrame:
     crowded = crowded_keys(sized, *keys)
     smaller, larger = (sized.selectExpr(*keys, f"concept AS {end}", f"size AS {end}_size") for end in "ab")
     matches = tiled_join(smaller, larger, (crowded, crowded), (["a"], ["b"]))
-    return matches.where("a_size < b_size OR (a_size = b_size AND a < b)")
+    return matches.where(_A_IS_SMALLER)
+
+
+def _tiled(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Join concepts `a` with concepts `b` on a key that may be crowded on either side."""
+    crowded = concurrently(left.sparkSession, lambda: crowded_keys(left, key), lambda: crowded_keys(right, key))
+    return tiled_join(left, right, crowded, (["a"], ["b"]))
 
 
 def _count_pairs(matches: DataFrame) -> DataFrame:
@@ -108,20 +119,32 @@ def _count_pairs(matches: DataFrame) -> DataFrame:
 def _shared_stocks(sized: DataFrame, at_least: int) -> DataFrame:
     """`_match` by symbol, complete for the pairs of concepts that have `at_least` stocks in common.
 
-    Such a pair shares a stock besides the `at_least - 1` best-connected ones. So those hubs need not
-    be matched at all; they are only looked up for the pairs that the other stocks bring together.
+    A hub is a stock whose pairs of concepts would outnumber all memberships. Hubs are not matched, only looked
+    up for the pairs that other stocks bring together and for those that have enough hubs in common.
     """
-    busiest = sized.groupBy("symbol").count().orderBy(F.desc("count"), "symbol").limit(at_least - 1)
-    is_hub = F.col("symbol").isin([row.symbol for row in busiest.collect()])
-    matches = _match(sized.where(~is_hub), "symbol")
-    hubs = sized.where(is_hub).groupBy("concept").agg(F.collect_list("symbol").alias("hubs"))
-    candidates = matches.drop("symbol").distinct()
+    hubs = scratch_table(sized.groupBy("symbol").count().where(f"count > sqrt({sized.count()})").select("symbol"))
+    matches = _match(sized.join(hubs, "symbol", "left_anti"), "symbol")
+    hub_sets = sized.join(hubs, "symbol").groupBy("concept", "size").agg(F.expr("sort_array(collect_list(symbol)) AS hubs"))
+    hub_sets = materialize(hub_sets)
+    candidates = matches.drop("symbol").unionByName(_sharing_hubs(hub_sets, at_least)).distinct()
     for end in "ab":
-        candidates = lookup_join(candidates, hubs.toDF(end, f"{end}_hubs"), end)
+        candidates = lookup_join(candidates, hub_sets.drop("size").toDF(end, f"{end}_hubs"), end)
     common_hubs = candidates.withColumn("symbol", F.explode(F.array_intersect("a_hubs", "b_hubs")))
     return matches.unionByName(common_hubs.select(*matches.columns))
 
 
+def _sharing_hubs(hub_sets: DataFrame, at_least: int) -> DataFrame:
+    """The pairs of concepts with `at_least` hubs in common, found among the distinct sets of hubs."""
+    concepts = hub_sets.where(F.size("hubs") >= at_least).withColumn("kind", F.sha2(F.to_json("hubs"), 256))
+    kinds = concepts.select("kind", "hubs").distinct()
+    entries = kinds.selectExpr("explode(hubs) AS symbol", "kind AS concept", "size(hubs) AS size")
+    across = _count_pairs(_match(entries, "symbol")).where(F.col("n_shared") >= at_least).select("a", "b")
+    related = across.union(across.select("b", "a")).union(kinds.select("kind", "kind")).toDF("own_kind", "kind")
+    own = concepts.selectExpr("kind AS own_kind", "concept AS a", "size AS a_size").join(related, "own_kind")
+    others = concepts.selectExpr("kind", "concept AS b", "size AS b_size")
+    return _tiled(materialize(own), others, "kind").where(_A_IS_SMALLER).select("a", "a_size", "b", "b_size")
+
+
 def _with_originals(members: DataFrame) -> DataFrame:
     """Per concept, its size and the first concept with the same members, told by a 128-bit fingerprint."""
     concepts = members.groupBy("concept").agg(
@@ -135,15 +158,35 @@ def _with_originals(members: DataFrame) -> DataFrame:
 
 
 def _strong_links(sized: DataFrame, min_jaccard: float) -> DataFrame:
-    """Enough of the pairs with at least `min_jaccard` to connect the same concepts as all of them.
+    """Enough of the pairs with at least `min_jaccard` to connect the same concepts as all of them."""
+    stocks_of = {end: sized.selectExpr(f"concept AS {end}", "symbol") for end in "ab"}
+    shared = _link_candidates(sized, min_jaccard).join(stocks_of["a"], "a").join(stocks_of["b"], ["b", "symbol"])
+    is_strong = F.col("n_shared") >= min_jaccard * F.expr("a_size + b_size - n_shared")
+    return _count_pairs(shared).where(is_strong).select("a", "b")
+
 
-    Concepts so small that one common stock links them are each linked to that stock's smallest concept
-    too. That star replaces their clique, and all other links need two common stocks.
+def _link_candidates(sized: DataFrame, min_jaccard: float) -> DataFrame:
+    """The pairs whose common stocks have to be counted.
+
+    Each concept lists its stocks from rare to busy; its *tail* at a stock is that stock and all after it. Two
+    concepts share no more than their tails at their first common stock, so both tails must be long enough. Of
+    the concepts with the same tail, the smallest links with everything that any of them links with through that
+    tail, and with those concepts too. So it alone is matched against the rest, and hubs give stars, not cliques.
     """
-    is_strong = F.col("n_shared") >= min_jaccard * F.expr("a_size + b_size - n_shared")
-    tiny = sized.where(F.col("size") * min_jaccard <= 1)
-    smallest = tiny.groupBy("symbol").agg(F.expr("min(struct(size AS a_size, concept AS a)) AS smallest"))
-    stars = lookup_join(tiny, smallest, "symbol").selectExpr(
-        "smallest.*", "concept AS b", "size AS b_size", "1L AS n_shared"
+    degrees = sized.groupBy("symbol").agg(F.expr("-count(*) AS minus_degree"))
+    imprints = {f"imprint_{seed}": F.shiftright(F.xxhash64(F.lit(seed), "symbol"), 32) for seed in range(3)}
+    scan = SeriesScan(["minus_degree", "symbol"], totals={"tail": F.lit(1), **imprints})
+    tails = scan.over(lookup_join(sized, degrees, "symbol"), HotKeys.find(sized, "concept"))
+    tails = materialize(tails.where(f"minus_degree < -1 AND tail >= {min_jaccard}D * size - {NOISE}"))
+
+    # The share of both sizes together that two linked concepts have in common.
+    share = min_jaccard / (1 + min_jaccard) - NOISE
+    smallest = tails.groupBy("symbol", "tail", *imprints).agg(F.expr("min(struct(size, concept)) AS least"))
+    matches = _tiled(
+        tails.selectExpr("symbol", "concept AS a", "size AS a_size", "tail AS a_tail"),
+        materialize(smallest.selectExpr("symbol", "least.concept AS b", "least.size AS b_size", "tail AS b_tail")),
+        "symbol",
     )
-    return stars.unionByName(_count_pairs(_shared_stocks(sized, 2))).where(is_strong).select("a", "b")
+    possible = matches.where(f"a != b AND least(a_tail, b_tail) >= {share}D * (a_size + b_size)")
+    ordered = f"IF({_A_IS_SMALLER}, (a, a_size, b, b_size), (b AS a, b_size AS a_size, a AS b, a_size AS b_size))"
+    return scratch_table(possible.selectExpr(f"{ordered} AS pair").select("pair.*").distinct())

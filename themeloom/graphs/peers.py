@@ -1,28 +1,35 @@
 """Each stock's closest peers by the cosine of their concept profiles.
 
 Most stocks share a market-wide concept, so comparing all that have a concept in common would compare
-nearly everything. The search first finds good peers cheaply, and then uses them as a bar: a norm bound
-names every other stock that could clearly beat it, and only those are compared too. The idea is that
-of Anastasiu and Karypis, "L2Knng" (2015).
+nearly everything. The search starts from a few promising peers per stock and improves them through the peers
+of its peers, which costs the same for every stock. A norm bound, after Anastasiu and Karypis, "L2Knng" (2015),
+names every stock that could still beat a given list. It gives the exact lists of a fixed number of probes,
+against which the search measures itself.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from themeloom.functions.stats import NOISE
 from themeloom.graphs.network import Network
-from themeloom.scaling.runtime import concurrently, materialize
+from themeloom.scaling.runtime import concurrently, materialize, scratch_table
 from themeloom.scaling.series import SeriesScan
-from themeloom.scaling.skew import crowded_keys, salted_join, tiled_join
+from themeloom.scaling.skew import HotKeys, crowded_keys, salted_join, tiled_join
 
 _REACH_LEVELS = 32
 _CANDIDATE = ("symbol", "degree", "peer", "peer_degree")
+_RESULT = ("symbol", "place", "peer", "cosine")
+_LEAST_PROGRESS = 0.001
 
 
-def closest_peers(network: Network, n_peers: int = 10, quality: float = 0.92) -> DataFrame:
+def closest_peers(
+    network: Network, n_peers: int = 10, quality: float = 0.95, n_probes: int = 128, every_place: bool = False
+) -> DataFrame:
     """Up to `n_peers` rows of (symbol, place, peer, cosine) per stock; similarities must be positive.
 
-    Cosines are exact. At every place, the listed cosine is at least `quality` times the best possible
-    one, and with a `quality` of 1 the lists are exact as well.
+    Cosines are exact, and those listed for the probes add up to at least `quality` of the best possible ones.
+    With `every_place`, or if refining stalls, the bound is applied to all stocks. That work grows faster than
+    the network, but then `quality` holds at every place of every list, and 1 makes the lists exact.
     """
     profiles = network.with_edges(materialize(_profiles(network)))
     as_peers = profiles.edges.selectExpr(
@@ -31,13 +38,28 @@ def closest_peers(network: Network, n_peers: int = 10, quality: float = 0.92) ->
         "symbol AS peer",
         *(f"{column} AS peer_{column}" for column in ("degree", "weight", "reach", "broader")),
     )
-    seeds = _seeds(profiles, as_peers, n_peers)
-    found = materialize(_best(_cosines(seeds, profiles.edges), n_peers))
-    bars = found.where(f"place = {n_peers}").selectExpr("symbol", f"cosine / {quality}D AS bar")
-    challengers = _challengers(profiles.join_stocks(bars), as_peers).join(
-        found, ["symbol", "peer"], "left_anti"
-    )
-    return _best(found.drop("place").unionByName(_cosines(challengers, profiles.edges)), n_peers)
+
+    def improved(lists: DataFrame, candidates: DataFrame) -> DataFrame:
+        new = _cosines(candidates.join(lists, ["symbol", "peer"], "left_anti"), profiles.edges)
+        return scratch_table(_best(lists.drop("place").unionByName(new), n_peers))
+
+    def bounded(lists: DataFrame, share: float) -> DataFrame:
+        bars = lists.where(f"place = {n_peers}").selectExpr("symbol", f"cosine / {share}D AS bar")
+        return improved(lists, _challengers(profiles.join_stocks(bars), as_peers))
+
+    def total(lists: DataFrame) -> float:
+        return lists.where(is_probe).selectExpr("coalesce(sum(cosine), 0D)").first()[0]
+
+    found = scratch_table(_best(_cosines(_seeds(profiles, as_peers, n_peers), profiles.edges), n_peers))
+    if not every_place:
+        probes = found.where("place = 1").orderBy(F.xxhash64("symbol"), "symbol").limit(n_probes).collect()
+        is_probe = F.col("symbol").isin([probe.symbol for probe in probes])
+        attainable, before = total(bounded(found.where(is_probe), 1.0)), 0.0
+        while (reached := total(found)) >= before + _LEAST_PROGRESS * attainable:
+            if reached >= quality * attainable - NOISE:
+                return found.select(*_RESULT)
+            found, before = improved(found, _peers_of_peers(found)), reached
+    return bounded(found, quality).select(*_RESULT)
 
 
 def _profiles(network: Network) -> DataFrame:
@@ -92,6 +114,14 @@ def _seeds(profiles: Network, as_peers: DataFrame, n_peers: int) -> DataFrame:
     )
 
 
+def _peers_of_peers(lists: DataFrame) -> DataFrame:
+    """For each stock, the stocks that its peers list and the stocks that list it."""
+    onward = lists.selectExpr("symbol AS via", "peer", "peer_degree")
+    first_steps = lists.selectExpr("symbol", "degree", "peer AS via")
+    two_steps = salted_join(first_steps, onward, HotKeys.find(first_steps, "via"), ["symbol"]).select(*_CANDIDATE)
+    return two_steps.union(lists.select("peer", "peer_degree", "symbol", "degree")).where("symbol != peer").distinct()
+
+
 def _challengers(edges_with_bar: DataFrame, as_peers: DataFrame) -> DataFrame:
     """Every pair whose cosine may exceed the stock's `bar`.
 
@@ -118,19 +148,21 @@ def _challengers(edges_with_bar: DataFrame, as_peers: DataFrame) -> DataFrame:
 def _cosines(candidates: DataFrame, profiles: DataFrame) -> DataFrame:
     """The exact cosine of each candidate pair, by looking the shorter profile up in the longer."""
     sides = candidates.selectExpr(
-        "symbol",
-        "peer",
+        *_CANDIDATE,
         "IF(degree <= peer_degree, symbol, peer) AS shorter",
         "IF(degree <= peer_degree, peer, symbol) AS longer",
     )
-    return (
-        sides.join(profiles.selectExpr("symbol AS shorter", "concept", "weight AS x"), "shorter")
-        .join(profiles.selectExpr("symbol AS longer", "concept", "weight AS y"), ["longer", "concept"])
-        .groupBy("symbol", "peer")
-        .agg(F.expr("least(sum(x * y), 1D) AS cosine"))
+    sides = materialize(sides)
+    hot_shorter, hot_longer = concurrently(
+        sides.sparkSession, lambda: HotKeys.find(sides, "shorter"), lambda: HotKeys.find(sides, "longer")
     )
+    pair = ["symbol", "peer"]
+    terms = salted_join(sides, profiles.selectExpr("symbol AS shorter", "concept", "weight AS x"), hot_shorter, pair)
+    others = profiles.selectExpr("symbol AS longer", "concept", "weight AS y")
+    products = salted_join(terms, others, hot_longer, pair, also_on=["concept"])
+    return products.groupBy(*_CANDIDATE).agg(F.expr("least(sum(x * y), 1D) AS cosine"))
 
 
 def _best(scored: DataFrame, n_peers: int) -> DataFrame:
     place = "row_number() OVER (PARTITION BY symbol ORDER BY cosine DESC, peer) AS place"
-    return scored.selectExpr("symbol", place, "peer", "cosine").where(f"place <= {n_peers}")
+    return scored.selectExpr("*", place).where(f"place <= {n_peers}")

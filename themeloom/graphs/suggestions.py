@@ -1,21 +1,26 @@
 """The concepts that a stock is likely to join: those of the stocks it already shares concepts with."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from themeloom.graphs.network import Network
-from themeloom.scaling.runtime import concurrently, materialize, spread
+from themeloom.scaling.runtime import concurrently, materialize, scratch_table, spread
 from themeloom.scaling.series import SeriesScan
 from themeloom.scaling.skew import HotKeys
 
+_WALKS_PER_SWEEP = 32
+
 
-def suggest_concepts(network: Network, n_suggestions: int = 10, walks_per_edge: int = 32) -> DataFrame:
+def suggest_concepts(network: Network, n_suggestions: int = 10, max_error: float = 0.15) -> DataFrame:
     """Per stock, the (place, concept, score) of the most likely concepts that it has no edge to.
 
     The score is the chance that a random walk from the stock, over one of its concepts and a fellow
     member, ends on the concept. It is estimated by sending walks down every edge, which costs the same
-    per edge however large a concept is; the exact chance would pair all members of each concept. Steps
-    are drawn by hashing, so a rerun gives the same result. Popularity breaks ties and fills short lists.
+    per edge however large a concept is; the exact chance would pair all members of each concept. Walks
+    are added until the standard errors of the listed scores add up to at most `max_error` of those scores.
+    Steps are drawn by hashing, so a rerun gives the same result. Popularity breaks ties and fills short lists.
     """
     sizes = network.edges.groupBy("concept").agg(F.expr("count(*) AS size"))
     degrees = network.edges.groupBy("symbol").agg(F.expr("count(*) AS degree"))
@@ -28,18 +33,24 @@ def suggest_concepts(network: Network, n_suggestions: int = 10, walks_per_edge:
     ranks = f"sequence(IF(concept_no = 1, 1, concept_no + {n_suggestions}), concept_no + {n_suggestions})"
     popular = edges.selectExpr("symbol", f"explode({ranks}) AS rank")
     popular = popular.join(by_popularity, "rank").selectExpr("symbol", "concept", "0 AS visits", "rank")
-    walk_ends = _walk_ends(edges, walks_per_edge).selectExpr("*", "1 AS visits", "bigint(NULL) AS rank")
-    place = "row_number() OVER (PARTITION BY symbol ORDER BY visits DESC, concept) AS place"
-    return (
-        walk_ends.unionByName(popular)
-        .groupBy("symbol", "concept")
-        .agg(F.expr("sum(visits) + coalesce(0.5D / min(rank), 0D) AS visits"))
-        .join(network.edges, ["symbol", "concept"], "left_anti")
-        .selectExpr("*", place)
-        .where(f"place <= {n_suggestions}")
-        .join(degrees, "symbol")
-        .selectExpr("symbol", "place", "concept", f"visits / degree / {walks_per_edge} AS score")
-    )
+    place = "row_number() OVER (PARTITION BY symbol ORDER BY visits + tie_break DESC, concept) AS place"
+    tally, walks = popular, range(_WALKS_PER_SWEEP)
+    while True:
+        ends = _walk_ends(edges, walks).selectExpr("*", "1 AS visits", "bigint(NULL) AS rank")
+        tally = scratch_table(
+            ends.unionByName(tally)
+            .groupBy("symbol", "concept")
+            .agg(F.expr("sum(visits) AS visits"), F.expr("min(rank) AS rank"))
+            .join(network.edges, ["symbol", "concept"], "left_anti")
+        )
+        listed = tally.withColumn("tie_break", F.expr("coalesce(0.5D / rank, 0D)")).selectExpr("*", place)
+        listed = materialize(listed.where(f"place <= {n_suggestions}"))
+        # The variance of a count of visits is at most its mean.
+        error = listed.selectExpr("coalesce(try_divide(sum(sqrt(visits)), sum(visits)), 0D)").first()[0]
+        if error <= max_error:
+            score = f"(visits + tie_break) / degree / {walks.stop} AS score"
+            return listed.join(degrees, "symbol").selectExpr("symbol", "place", "concept", score)
+        walks = range(walks.stop, walks.stop * math.ceil((error / max_error) ** 2))
 
 
 def _numbered(network: Network, edges: DataFrame) -> DataFrame:
@@ -54,17 +65,18 @@ def _by_popularity(sizes: DataFrame) -> DataFrame:
     return scan.over(concepts, HotKeys.find(concepts, "list")).select("rank", "concept")
 
 
-def _walk_ends(edges: DataFrame, walks_per_edge: int) -> DataFrame:
+def _walk_ends(edges: DataFrame, numbers: range) -> DataFrame:
     """One (symbol, concept) per walk. The join keys include an edge number, so hubs cause no skew."""
 
     def another(number: str, count: str, draw: str) -> str:
         """Any of `count` edges but the one that the walk came by."""
         return f"({number} + pmod({draw}, greatest({count} - 1, 1))) % {count} + 1 AS {number}"
 
-    each_walk = f"explode(sequence(1, {walks_per_edge})) AS walk"
+    each_walk = f"explode(sequence({numbers.start}, {numbers.stop - 1})) AS walk"
     walks = spread(edges.where("size > 1"), "concept", "symbol").selectExpr("*", each_walk)
-    # The walks of one edge visit the members at even distances, which wastes none on needless repeats.
-    evenly = f"pmod(xxhash64(symbol, concept), size) + walk * greatest(size DIV {walks_per_edge}, 1)"
+    # The walks of one sweep visit the members at even distances, which wastes none on needless repeats.
+    sweep_start = f"pmod(xxhash64(symbol, concept, walk DIV {_WALKS_PER_SWEEP}), size)"
+    evenly = f"{sweep_start} + walk * greatest(size DIV {_WALKS_PER_SWEEP}, 1)"
     to_member = walks.selectExpr(
         "symbol AS origin",
         "concept",

@@ -61,22 +61,26 @@ def signal_contagion_distance(
     return distances.steps_from(*concurrently(spark, lambda: Network.of(core), recent_breakouts))
 
 
-def stock_communities(spark: SparkSession, data_dir: str, *, as_of: date = PERIOD_END) -> DataFrame:
+def stock_communities(
+    spark: SparkSession, data_dir: str, *, as_of: date = PERIOD_END, min_improvement: float = 0.002
+) -> DataFrame:
     """Divide all concepts and stocks into closely knit communities that can stand in for sectors."""
-    return communities.communities(Network.of(load_members(spark, data_dir, as_of).drop("similarity")))
+    network = Network.of(load_members(spark, data_dir, as_of).drop("similarity"))
+    return communities.communities(network, min_improvement)
 
 
 def approx_stock_peers(
-    spark: SparkSession, data_dir: str, *, as_of: date = PERIOD_END, n_peers: int = 10
+    spark: SparkSession, data_dir: str, *, as_of: date = PERIOD_END, n_peers: int = 10, every_place: bool = False
 ) -> DataFrame:
     """List the stocks whose concept profiles are closest to each stock's, by cosine."""
     network = Network.of(load_members(spark, data_dir, as_of).where("similarity > 0"))
-    return peers.closest_peers(network, n_peers)
+    return peers.closest_peers(network, n_peers, every_place=every_place)
 
 
 def member_suggestions(
-    spark: SparkSession, data_dir: str, *, as_of: date = TRAINING_END, n_suggestions: int = 10
+    spark: SparkSession, data_dir: str, *, as_of: date = TRAINING_END, n_suggestions: int = 10, max_error: float = 0.15
 ) -> DataFrame:
     """Suggest concepts for each stock that it has had no event in, using only the log up to a date."""
     events = membership.events_until(read_table(spark, data_dir, "membership_log"), as_of)
-    return suggestions.suggest_concepts(Network.of(events.select(*membership.PAIR).distinct()), n_suggestions)
+    network = Network.of(events.select(*membership.PAIR).distinct())
+    return suggestions.suggest_concepts(network, n_suggestions, max_error)

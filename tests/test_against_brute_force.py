@@ -118,8 +118,14 @@ def test_communities_cover_the_network_and_report_their_true_modularity(case):
     assert nodes.modularity[0] > (0.45 if case.is_realistic else 0.2)
 
 
-def test_every_peer_is_nearly_as_close_as_the_best_possible(case):
+def test_peers_are_nearly_the_best(case):
     found, best = check_neighbour_lists(case.result("approx_stock_peers"), unit_rows(case.similarities()), 10)
+    assert found.sum() >= 0.95 * best.sum() and ((found > 0) == (best > 0)).all()
+
+
+def test_on_request_every_peer_is_nearly_as_close_as_the_best_possible(spark, case):
+    lists = JOBS["approx_stock_peers"](spark, case.data_dir, every_place=True).toPandas()
+    found, best = check_neighbour_lists(lists, unit_rows(case.similarities()), 10)
     assert (found >= 0.92 * best - 1e-12).all()
 
 
@@ -210,20 +216,24 @@ def test_breakout_forecast_beats_the_best_constant(case):
 
 
 def test_emerging_candidates_are_disjoint_unlisted_groups_whose_correlation_rose(case):
-    returns = case.sql("daily_returns").pivot(index="symbol", columns="trade_date", values="pct_chg")
-    themes = case.sql("current_members").query(f"size <= {len(returns) / 2}")
-
     def mean_correlation(period, symbols):
-        limited = period.clip(-20, 20)
-        moves, market = limited.loc[symbols], limited.mean() - limited.mean().mean()
-        own_moves = moves - np.outer(moves.fillna(0) @ market / (market @ market), market)
-        return np.corrcoef(own_moves.fillna(0))[np.triu_indices(len(symbols), 1)].mean()
+        ranks = period.rank(axis=1).div(period.count(axis=1) + 1, axis=0) - 0.5
+        own_moves = []
+        for _, priced in ranks.loc[symbols].iterrows():
+            if priced.count() > 2:
+                market = ranks.mean()[priced.notna()]
+                own_moves.append((priced - np.polyval(np.polyfit(market, priced.dropna(), 1), ranks.mean())).fillna(0))
+        return np.corrcoef(own_moves)[np.triu_indices(len(own_moves), 1)].mean()
 
     groups = case.result("emerging_concepts")
-    assert groups.symbol.is_unique and (len(groups) > 0 or not case.is_realistic)
-    for _, group in groups.groupby("candidate"):
-        recent = mean_correlation(returns.iloc[:, -60:], group.symbol)
-        earlier = mean_correlation(returns.iloc[:, :-60], group.symbol)
+    assert not groups.duplicated(["prices", "symbol"]).any() and (len(groups) > 0 or not case.is_realistic)
+    for (prices, _), group in groups.groupby(["prices", "candidate"]):
+        quotes = pd.read_parquet(f"{case.data_dir}/{prices}.parquet").dropna()
+        quotes = quotes[pd.to_datetime(quotes.trade_date).dt.year == 2023]
+        returns = quotes.pivot_table(index="symbol", columns="trade_date", values="pct_chg").round(9)
+        themes = case.sql("current_members").query(f"size <= {len(returns) / 2}")
+        recent = mean_correlation(returns.iloc[:, -80:], group.symbol)
+        earlier = mean_correlation(returns.iloc[:, :-80], group.symbol)
         listed = max(themes[themes.symbol.isin(group.symbol)].concept.value_counts(), default=0)
-        assert group.iloc[0, 2:].tolist() == pytest.approx([len(group), recent, earlier, listed])
+        assert group.iloc[0, 3:].tolist() == pytest.approx([len(group), recent, earlier, listed], abs=1e-7)
         assert recent >= earlier + 0.25 and listed <= len(group) / 2

@@ -1,14 +1,14 @@
 """Searches and models find what was planted for them, and do not look into the future."""
 
 from datetime import timedelta
-from itertools import pairwise
+from itertools import combinations, pairwise
 from random import Random
 
 import numpy as np
 import pytest
 
 from tests.awkward_data import awkward_tables
-from tests.support import day, frame, hot_above, quote, rows_of, run_jobs, write_inputs
+from tests.support import day, frame, hot_above, quote, rows_of, run_jobs, settings, write_inputs
 from themeloom.graphs import overlap
 from themeloom.graphs.communities import communities
 from themeloom.graphs.components import connected_components
@@ -44,6 +44,37 @@ def test_families_around_a_stock_that_is_everywhere(spark):
     assert families == {"a": "a", "b": "a", "c": "a", "too large": "too large", "x": "x", "y": "x", "z": "z"}
 
 
+def around_hubs(spark, n_concepts, hubs_of):
+    """Concepts with hubs and two to seven stocks of their own, and one concept that has every stock."""
+    edges = [(f"c{n}", s) for n in range(n_concepts) for s in [*hubs_of(n), *(f"{n}.{k}" for k in range(2 + n % 6))]]
+    return spark.createDataFrame([*edges, *{("market", symbol) for _, symbol in edges}], EDGES)
+
+
+@pytest.mark.parametrize("hubs_of", [lambda n: "AB", lambda n: "ABCDE", lambda n: Random(n).sample("ABCD", 2)])
+def test_family_candidates_grow_in_step_with_the_concepts(spark, hubs_of):
+    few, many = (overlap._link_candidates(overlap._sized(around_hubs(spark, n, hubs_of)), 0.25) for n in (120, 480))
+    assert many.count() <= min(5 * few.count(), 5 * 480)
+
+
+def test_families_equal_those_of_all_pairs(spark):
+    random = Random(2)
+    sets = {f"c{n:03d}": {str(int(random.paretovariate(0.25))) for _ in range(random.randint(1, 25))} for n in range(150)}
+    expected = {name: name for name in sets}
+    for a, b in combinations(sets, 2):
+        if 4 * len(sets[a] & sets[b]) >= len(sets[a] | sets[b]):
+            first, other = sorted((expected[a], expected[b]))
+            expected = {name: first if family == other else family for name, family in expected.items()}
+    members = spark.createDataFrame([(name, symbol) for name in sets for symbol in sets[name]], EDGES)
+    assert dict(rows_of(overlap.families(members), "concept", "family")) == expected
+    assert 10 < len(set(expected.values())) < 140
+
+
+def test_rules_pair_no_concepts_through_too_few_hubs(spark):
+    members = around_hubs(spark, 700, lambda n: "ABC" if n < 4 else Random(n).sample("ABCDE", 2))
+    pairs = overlap._shared_stocks(overlap._sized(members), 3).select("a", "b").distinct()
+    assert pairs.where("b != 'market'").count() == 4 * 3 // 2
+
+
 def test_distances_take_the_first_of_equally_near_sources(spark):
     edges = [(concept, a + b) for a, b in pairwise("zpqrbst") for concept in (a, b)] + [("island", "alone")]
     sources = spark.createDataFrame([("z",), ("b",), ("b",), ("unlisted",)], "concept STRING")
@@ -70,15 +101,24 @@ def test_peer_search_at_full_quality_is_exact(spark):
     edges = [(f"c{c}", f"{s:03d}", float(profiles[s, c])) for s, c in zip(*profiles.nonzero())]
     with hot_above(spark, 50):
         network = Network.of(spark.createDataFrame(edges, f"{EDGES}, similarity DOUBLE"))
-        found = rows_of(closest_peers(network, n_peers=3, quality=1.0), "symbol", "place", "cosine")
+        found = rows_of(closest_peers(network, n_peers=3, quality=1.0, every_place=True), "symbol", "place", "cosine")
     profiles /= np.linalg.norm(profiles, axis=1, keepdims=True)
     best = -np.sort(np.eye(120) - profiles @ profiles.T)[:, :3]
     assert [cosine for _, _, cosine in found] == pytest.approx(best.ravel())
 
 
+def test_peers_are_refined_until_the_measured_quality_holds(spark):
+    random = np.random.default_rng(2)
+    profiles = random.random((300, 40)) * (random.random((300, 40)) < np.r_[1, [0.15] * 39])
+    edges = [(f"c{c}", f"{s:03d}", float(profiles[s, c])) for s, c in zip(*profiles.nonzero())]
+    found = closest_peers(Network.of(spark.createDataFrame(edges, f"{EDGES}, similarity DOUBLE")), n_peers=5)
+    profiles /= np.linalg.norm(profiles, axis=1, keepdims=True)
+    assert np.sum(rows_of(found, "cosine")) >= 0.93 * np.sort(profiles @ profiles.T - np.eye(300))[:, -5:].sum()
+
+
 def test_neighbour_search_keeps_going_when_the_first_pass_is_poor(spark):
     matrix, vectors = random_vectors(spark, 600, 20)
-    found = rows_of(nearest_neighbours(vectors, 3, window=8, n_probes=64), "correlation")
+    found = rows_of(nearest_neighbours(vectors, 3, block_size=8, n_probes=64), "correlation")
     assert np.sum(found) >= 0.93 * np.sort(matrix @ matrix.T - np.eye(600))[:, -3:].sum()
 
 
@@ -88,6 +128,14 @@ def test_clusters_do_not_depend_on_how_the_input_is_partitioned(spark):
     assert rows_of(first, "id", "cluster_no") == rows_of(second, "id", "cluster_no")
 
 
+def test_clustering_goes_on_until_the_points_have_settled(spark):
+    matrix, vectors = random_vectors(spark, 200, 3)
+    clusters = dict(rows_of(cluster_vectors(vectors, 6, iterations=1), "id", "cluster_no"))
+    own = np.array([clusters[str(number)] for number in range(200)])
+    centres = np.array([matrix[own == cluster].mean(axis=0) for cluster in range(6)])
+    assert (np.linalg.norm(matrix[:, None] - centres, axis=2).argmin(axis=1) == own).mean() >= 0.98
+
+
 @pytest.mark.parametrize("n_vectors", [0, 1, 2])
 def test_fewer_vectors_than_clusters_each_get_their_own(spark, n_vectors):
     clusters = cluster_vectors(random_vectors(spark, n_vectors, 4)[1], 12)
@@ -109,10 +157,31 @@ def test_only_new_and_unlisted_co_movement_is_proposed_as_a_theme(spark):
     returns[old] += 2 * random.standard_normal(180)
     quotes = [quote(day("01-01") + timedelta(d), f"{s:02d}", gain) for (s, d), gain in np.ndenumerate(returns)]
     edges = [("known", f"{s:02d}") for s in listed] + [("market", f"{s:02d}") for s in range(60)]
-    groups = emerging_groups(Market.of(frame(spark, "stock_returns", quotes)), spark.createDataFrame(edges, EDGES))
+    groups = emerging_groups(Market.of(frame(spark, "stock_returns", quotes)), spark.createDataFrame(edges, EDGES), 60)
     assert rows_of(groups, "candidate", "symbol") == [("00", f"{s:02d}") for s in new]
 
 
+def test_a_theme_is_found_across_large_sectors_and_nothing_in_shuffled_days(spark):
+    random = np.random.default_rng(3)
+    returns = random.standard_normal((320, 240)) + random.standard_normal(240)
+    returns[:250] += 1.2 * random.standard_normal((5, 240)).repeat(50, axis=0)
+    theme, newly_listed = [0, 50, 100, 150, 200], 300
+    returns[[*theme, newly_listed], -80:] += 2.5 * random.standard_normal(80)
+    returns[newly_listed, :-45], returns[newly_listed, -45] = np.nan, 400
+    edges = [(f"sector {s // 50}", f"{s:03d}") for s in range(250)] + [("market", f"{s:03d}") for s in range(320)]
+
+    def groups(matrix, n_partitions):
+        quotes = [quote(day("01-01") + timedelta(d), f"{s:03d}", gain) for (s, d), gain in np.ndenumerate(matrix)]
+        with settings(spark, {"spark.sql.shuffle.partitions": str(n_partitions)}):
+            market = Market.of(frame(spark, "stock_returns", quotes))
+            return rows_of(emerging_groups(market, spark.createDataFrame(edges, EDGES)))
+
+    found = groups(returns, 4)
+    assert [row[:2] for row in found] == [("000", f"{s:03d}") for s in [*theme, newly_listed]]
+    assert groups(returns, 16) == found
+    assert groups(returns[:, random.permutation(240)], 4) == []
+
+
 def test_later_rows_change_no_prediction(spark, awkward_dir, tmp_path):
     tables = awkward_tables()
     tables["membership_log"] = [

@@ -1,32 +1,49 @@
 """K-means clusters of daily series."""
 
+from itertools import groupby
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from themeloom.functions.evaluation import literal_array
+from themeloom.functions.stats import NOISE
 from themeloom.scaling.runtime import materialize, spread
 
 
-def cluster_vectors(vectors: DataFrame, n_clusters: int, max_iterations: int = 30, seed: int = 1) -> DataFrame:
-    """Per (id, vector), its `cluster_no` and its `distance` from the mean of that cluster."""
+def cluster_vectors(
+    vectors: DataFrame, n_clusters: int, min_settled: float = 0.98, iterations: int = 30, seed: int = 1
+) -> DataFrame:
+    """Per (id, vector), its `cluster_no` and its `distance` from the mean of that cluster.
+
+    The `iterations` are doubled until at least `min_settled` of the vectors have no other mean nearer.
+    """
     # The starting centres are a sample, so a rerun repeats only if every row is in the same place.
     points = materialize(spread(vectors, "id").sortWithinPartitions("id"))
     if points.isEmpty():
         return points.selectExpr("id", "0 AS cluster_no", "0D AS distance")
     points = points.withColumn("features", array_to_vector("vector"))
     # Spark's default solver fails when there are fewer distinct points than clusters.
-    k_means = KMeans(k=n_clusters, maxIter=max_iterations, seed=seed, solver="row", predictionCol="cluster_no")
-    assigned = k_means.fit(points).transform(points)
-    centres = (
-        assigned.selectExpr("cluster_no", "posexplode(vector) AS (day_no, x)")
-        .groupBy("cluster_no", "day_no")
-        .agg(F.expr("avg(x) AS x"))
-        .groupBy("cluster_no")
-        .agg(F.expr("sort_array(collect_list(struct(day_no, x))).x AS centre"))
-    )
-    squares = "aggregate(zip_with(vector, centre, (x, c) -> x - c), 0D, (total, gap) -> total + gap * gap)"
-    # There are only `n_clusters` centres, each as long as the calendar.
-    return assigned.join(F.broadcast(centres), "cluster_no").selectExpr(
-        "id", "cluster_no", f"sqrt({squares}) AS distance"
+    k_means = KMeans(k=n_clusters, tol=NOISE, seed=seed, solver="row", predictionCol="cluster_no")
+    while True:
+        measured = materialize(_with_distances(k_means.setMaxIter(iterations).fit(points).transform(points)))
+        if measured.selectExpr(f"avg(int(distance <= least_distance + {NOISE}))").first()[0] >= min_settled:
+            return measured.drop("least_distance")
+        iterations *= 2
+
+
+def _with_distances(assigned: DataFrame) -> DataFrame:
+    """Each point's distance from the mean of its own cluster, and from the nearest mean of any."""
+    # There is one mean per cluster, as long as the calendar.
+    means = assigned.selectExpr("cluster_no", "posexplode(vector)").groupBy("cluster_no", "pos").avg("col").collect()
+
+    def distance_to(centre: list[float]) -> Column:
+        gaps = F.zip_with("vector", literal_array(centre, "DOUBLE"), lambda x, c: x - c)
+        return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
+
+    centres = {number: [row[2] for row in rows] for number, rows in groupby(sorted(means), lambda row: row[0])}
+    distances = F.map_from_arrays(F.lit(list(centres)), F.array(*map(distance_to, centres.values())))
+    return assigned.withColumn("distances", distances).selectExpr(
+        "id", "cluster_no", "distances[cluster_no] AS distance", "array_min(map_values(distances)) AS least_distance"
     )

@@ -1,127 +1,162 @@
 """Groups of stocks that have started to move together without a listed concept to explain it.
 
-This is a screen for analysts, not a test of significance: among thousands of stocks, a few small groups
-pass it by chance.
+Two stocks are linked if their correlation has risen by more than chance would give any pair among so many stocks,
+and if no concept lists both. A stock may have any number of links, so its old sector does not crowd out a new
+partner. Correlations are taken between the ranks of returns, so that a first day's jump counts like any best day,
+and after the market's movement has been taken out.
+
+The functions that run in tasks use nothing from this package, so executors need only NumPy, pandas and Arrow.
 """
 
 import math
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.functions.evaluation import compute_once, literal_array
-from themeloom.functions.stats import dot
+from themeloom.functions.stats import NOISE, denoised
 from themeloom.graphs.components import connected_components
-from themeloom.models.neighbours import nearest_neighbours
+from themeloom.models.blocks import Blocking
 from themeloom.operators.returns import Market
-from themeloom.operators.vectors import unit_vectors
 from themeloom.scaling.runtime import concurrently, materialize
 from themeloom.scaling.skew import lookup_join
 
-# A first day of trading can jump far beyond the daily price limit, in percent, and would outweigh the rest.
-_PRICE_LIMIT = 20
-_MIN_SHARE_OF_DAYS = 2 / 3
-# A concept that holds more than this share of all stocks says nothing about any few of them.
-_MARKET_WIDE_SHARE = 0.5
-_NEIGHBOURS = 10
-_PARTNERS = 4
-
 
 def emerging_groups(
-    market: Market, members: DataFrame, recent_days: int = 60, min_rise: float = 0.25, min_stocks: int = 3
+    market: Market,
+    members: DataFrame,
+    recent_days: int = 80,
+    min_rise: float = 0.25,
+    min_stocks: int = 3,
+    market_wide_share: float = 0.5,
+    recall: float = 0.99,
 ) -> DataFrame:
     """One row per stock of a candidate theme, which is named after its first stock.
 
-    The market's movement is first taken out of every stock's returns. Stocks that are among each other's
-    best new partners then form groups. A group is a candidate if the mean correlation of all its pairs
-    over the last `recent_days` is `min_rise` above that of the earlier days, and if no concept lists more
-    than half of it.
+    A connected group is a candidate if the mean correlation of its pairs over the last `recent_days` is
+    `min_rise` above that of the earlier days, and if no concept lists more than half of it. Every stock takes
+    part with the days it has; without earlier days, its earlier correlations count as 0. A concept with more
+    than `market_wide_share` of all stocks would list nearly every pair, and so explains none. The weakest
+    possible link is found with the probability `recall`, and stronger ones more surely.
     """
-    spark = members.sparkSession
-    limited = market.vectors().selectExpr(
-        "symbol", f"transform(returns, x -> sign(x) * least(abs(x), {_PRICE_LIMIT})) AS returns"
-    )
-    returns, members = concurrently(spark, partial(materialize, limited), partial(materialize, members))
-    means, n_stocks = concurrently(
-        spark, returns.selectExpr("posexplode(returns)").groupBy("pos").avg("col").collect, returns.count
-    )
-    market_returns = np.array([mean for _, mean in sorted(means)])
-    split = max(len(market_returns) - recent_days, 0)
-    recent, earlier = concurrently(
-        spark,
-        lambda: materialize(_own_moves(returns, market_returns[split:], split)),
-        lambda: materialize(_own_moves(returns, market_returns[:split], 0)),
+    split = max(len(market.calendar) - recent_days, 0)
+    ranks, members = concurrently(
+        members.sparkSession, lambda: materialize(_ranks(market.vectors(), split)), lambda: materialize(members)
     )
-    specific = members.groupBy("concept").count().where(f"count <= {_MARKET_WIDE_SHARE * n_stocks}")
+    n_stocks = ranks.count()
+    specific = members.groupBy("concept").count().where(f"count <= {market_wide_share * n_stocks}")
     themes = lookup_join(members, specific, "concept").select("concept", "symbol")
+    listings = themes.groupBy(F.col("symbol").alias("id")).agg(F.collect_list("concept").alias("concepts"))
+    moves = materialize(_own_moves(ranks, split).join(listings, "id", "left"))
 
-    close = nearest_neighbours(recent, _NEIGHBOURS).where(f"correlation >= {_chance_level(n_stocks, recent_days)}")
-    risen = materialize(
-        close.join(earlier.toDF("id", "own_moves"), "id")
-        .join(earlier.toDF("neighbour", "their_moves"), "neighbour")
-        .where(F.col("correlation") - dot("own_moves", "their_moves") >= min_rise)
-        .select("id", "neighbour", "place")
-    )
-    groups = connected_components(_mutual_partners(risen, themes)).toDF("symbol", "candidate")
+    groups = connected_components(_links(moves, n_stocks, recent_days, recall)).toDF("symbol", "candidate")
+    stocks = materialize(groups.join(moves.withColumnRenamed("id", "symbol"), "symbol"))
     candidates = (
-        _cohesion(groups, recent, "recent_correlation")
-        .join(_cohesion(groups, earlier, "earlier_correlation"), ["candidate", "n_stocks"])
+        stocks.groupBy("candidate")
+        .agg(F.count("*").alias("n_stocks"))
+        .join(_cohesion(stocks, "vector", "recent_correlation"), "candidate")
+        .join(_cohesion(stocks, "earlier", "earlier_correlation"), "candidate", "left")
         .join(_largest_listing(groups, themes), "candidate", "left")
         .fillna({"most_in_one_concept": 0})
         .where(f"n_stocks >= {min_stocks} AND 2 * most_in_one_concept <= n_stocks")
-        .where(f"recent_correlation - earlier_correlation >= {min_rise}")
+        .where(f"recent_correlation - coalesce(earlier_correlation, 0) >= {min_rise}")
     )
-    return lookup_join(groups.select("candidate", "symbol"), candidates, "candidate")
+    return lookup_join(stocks.select("candidate", "symbol"), candidates, "candidate")
 
 
-def _own_moves(returns: DataFrame, market_returns: np.ndarray, first_day: int) -> DataFrame:
-    """Unit vectors of what the market does not explain, over its days from `first_day` on."""
-    n_days = len(market_returns)
-    centred = market_returns - market_returns.sum() / max(n_days, 1)
-    direction = (centred / (np.linalg.norm(centred) or 1.0)).tolist()
-    traded = compute_once(returns, period=F.slice("returns", first_day + 1, n_days)).where(
-        f"size(array_compact(period)) >= {_MIN_SHARE_OF_DAYS * n_days}"
-    )
-    moves = compute_once(traded, moves=F.expr("transform(period, x -> coalesce(x, 0D))"))
-    moves = compute_once(moves.withColumn("market", literal_array(direction, "DOUBLE")), beta=dot("moves", "market"))
-    residuals = "transform(moves, (x, day) -> IF(period[day] IS NULL, 0D, x - beta * market[day]))"
-    return unit_vectors(moves, "symbol", residuals)
+def _ranks(returns: DataFrame, split: int) -> DataFrame:
+    """Each stock's returns as ranks between -1/2 and 1/2 within their period; missing days stay null."""
 
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = batch["returns"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+            periods = map(pd.DataFrame, np.hsplit(matrix.round(9), [split]))
+            ranks = np.hstack([period.rank(axis=1).div(period.count(axis=1) + 1, axis=0) - 0.5 for period in periods])
+            lists = pa.array(list(ranks), pa.list_(pa.float64()), from_pandas=True)
+            yield pa.record_batch([batch["symbol"], lists], ["id", "ranks"])
 
-def _chance_level(n_stocks: int, n_days: int) -> float:
-    """About the highest correlation that a stock has with any of `n_stocks` unrelated ones."""
-    return math.tanh(math.sqrt(2 * math.log(max(n_stocks, 2)) / max(n_days - 4, 1)))
+    return returns.mapInArrow(rank, "id STRING, ranks ARRAY<DOUBLE>")
 
 
-def _mutual_partners(neighbours: DataFrame, themes: DataFrame) -> DataFrame:
-    """The pairs without a common concept in which each stock is among the other's best.
+def _own_moves(ranks: DataFrame, split: int) -> DataFrame:
+    """What the market leaves unexplained, as the unit vectors `earlier` and `vector` with 0 on missing days.
 
-    Asking both sides keeps a stray stock from chaining unrelated groups together.
+    `n_levels` counts the different returns of the recent period.
     """
-    own_themes = neighbours.join(themes.toDF("concept", "id"), "id")
-    explained = own_themes.join(themes.toDF("concept", "neighbour"), ["concept", "neighbour"])
-    return (
-        neighbours.join(explained.select("id", "neighbour"), ["id", "neighbour"], "left_anti")
-        .selectExpr("*", "row_number() OVER (PARTITION BY id ORDER BY place) AS choice")
-        .where(f"choice <= {_PARTNERS}")
-        .groupBy(F.least("id", "neighbour"), F.greatest("id", "neighbour"))
-        .count()
-        .where("count = 2")
-        .drop("count")
-    )
+    days = ranks.selectExpr("posexplode(ranks)").groupBy("pos").agg(denoised(F.avg("col"))).collect()
+    market_ranks = np.array([mean for _, mean in sorted(days)])
+
+    def unexplained(period: np.ndarray, market: np.ndarray) -> np.ndarray:
+        is_priced, period = ~np.isnan(period), np.nan_to_num(period)
+        market = is_priced * (market - (is_priced @ market / is_priced.sum(axis=1).clip(1))[:, None])
+        rest = period - market * ((period * market).sum(axis=1) / np.square(market).sum(axis=1).clip(NOISE))[:, None]
+        lengths = np.linalg.norm(rest, axis=1, keepdims=True)
+        return rest / np.where(lengths > NOISE, lengths, np.inf)
+
+    def take_out_market(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            periods = np.hsplit(batch["ranks"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1), [split])
+            moves = map(unexplained, periods, np.hsplit(market_ranks, [split]))
+            lists = [pa.array(list(period), pa.list_(pa.float64())) for period in moves]
+            n_levels = 1 + (np.diff(np.sort(periods[1])) > 0).sum(axis=1)
+            yield pa.record_batch([batch["id"], *lists, n_levels], ["id", "earlier", "vector", "n_levels"])
 
+    return ranks.mapInArrow(take_out_market, "id STRING, earlier ARRAY<DOUBLE>, vector ARRAY<DOUBLE>, n_levels BIGINT")
 
-def _cohesion(groups: DataFrame, vectors: DataFrame, name: str) -> DataFrame:
-    """Each group's size and the mean correlation of its pairs, read off the length of its vectors' sum."""
+
+def _links(moves: DataFrame, n_stocks: int, recent_days: int, recall: float) -> DataFrame:
+    """Enough links to connect the same stocks as all that the blocks hold.
+
+    Over n days, unrelated stocks reach a correlation r with a probability below (1 - r²) ^ ((n - 3) / 2). A rise,
+    measured on Fisher's scale, has to bring that below one in the number of pairs. Series with few different
+    values can agree by chance whatever r says, about once in as many pairs as those values have orders.
+    """
+    needed = math.log(max(n_stocks * (n_stocks - 1) / 2, 2))
+
+    def correlations(block: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:
+        """Over the days that both stocks of a pair have, and the number of those days."""
+        matrix = np.stack(block[column].to_numpy())
+        is_priced = (matrix != 0).astype(float)
+        squares = np.square(matrix) @ is_priced.T
+        return matrix @ matrix.T / (np.sqrt(squares * squares.T) + NOISE), is_priced @ is_priced.T
+
+    def link_block(block: pa.Table) -> pa.Table:
+        block = block.sort_by("id")
+        earlier, n_earlier = correlations(block, "earlier")
+        # What a few earlier days show is mostly chance.
+        earlier = earlier.clip(0) * n_earlier / (n_earlier + 10)
+        recent, n_days = correlations(block, "vector")
+        rises = ((recent - earlier) / (1 - recent * earlier)).clip(0)
+        is_varied = np.array([math.lgamma(n_levels + 1) >= needed for n_levels in block["n_levels"].to_pylist()])
+        is_link = ((3 - n_days) / 2 * np.log1p(-np.square(rises)) >= needed) & np.outer(is_varied, is_varied)
+        concepts = block["concepts"].combine_chunks()
+        listed = pd.Series(concepts.value_parent_indices()).groupby(concepts.flatten().to_numpy(zero_copy_only=False))
+        for rows in listed.agg(list):
+            is_link[np.ix_(rows, rows)] = False
+
+        own = leaders = np.arange(len(block))
+        while ((least := np.where(is_link, leaders, leaders[:, None]).min(axis=1)) < leaders).any():
+            leaders = np.minimum(least, leaders)
+        led = np.flatnonzero(leaders < own)
+        return pa.table({"id": block["id"].take(led), "leader": block["id"].take(leaders[led])})
+
+    blocking, weakest = Blocking.of(n_stocks), math.sqrt(-math.expm1(-2 * needed / max(recent_days - 3, 1)))
+    blocks = blocking.blocks(moves, range(blocking.divisions_for(weakest, recall)))
+    return blocks.applyInArrow(link_block, "id STRING, leader STRING")
+
+
+def _cohesion(stocks: DataFrame, vector: str, name: str) -> DataFrame:
+    """The mean correlation of each group's pairs, read off the length of the sum of its vectors."""
     return (
-        groups.join(vectors.toDF("symbol", "vector"), "symbol")
-        .selectExpr("candidate", "posexplode(vector) AS (day_no, x)")
+        stocks.where(f"exists({vector}, x -> x != 0)")
+        .selectExpr("candidate", f"posexplode({vector}) AS (day_no, x)")
         .groupBy("candidate", "day_no")
-        .agg(F.expr("sum(x) AS total"), F.expr("count(*) AS n_stocks"))
-        .groupBy("candidate", "n_stocks")
-        .agg(F.expr(f"(sum(total * total) / n_stocks - 1) / (n_stocks - 1) AS {name}"))
+        .agg(F.expr("sum(x) AS total"), F.expr("count(*) AS n"))
+        .groupBy("candidate")
+        .agg(denoised(F.expr("try_divide(sum(total * total) / max(n) - 1, max(n) - 1)")).alias(name))
     )
 
 

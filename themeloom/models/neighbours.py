@@ -1,13 +1,10 @@
 """Approximate nearest neighbours among daily series, by correlation.
 
-Series are sorted by the signs of random projections, which puts similar ones near each other
-(Charikar, 2002), and each is compared with those around it. Sorting, unlike bucketing, gives every task
-the same load even if many series are equal.
-
 The functions that run in tasks use nothing from this package, so executors need only NumPy and Arrow.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -15,98 +12,70 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from themeloom.functions.stats import NOISE
-from themeloom.scaling.runtime import concurrently, materialize, shuffle_partitions
+from themeloom.models.blocks import Blocking
+from themeloom.scaling.runtime import concurrently, materialize
 
-_SORTS_PER_PASS = 4
-_SIGNATURE_BITS = 48
-_WIDEST_WINDOW = 2048
+_MATCHES = "id STRING, neighbour STRING, correlation DOUBLE"
+_DIVISIONS_PER_PASS = 2
 
 
 def nearest_neighbours(
-    vectors: DataFrame, n_neighbours: int, quality: float = 0.95, window: int = 256, n_probes: int = 256
+    vectors: DataFrame, n_neighbours: int, quality: float = 0.95, block_size: int | None = None, n_probes: int = 256
 ) -> DataFrame:
     """Up to `n_neighbours` rows of (id, place, neighbour, correlation) per unit vector; all are positive.
 
-    The search checks itself. One scan finds the true neighbours of `n_probes` vectors, and passes with
-    new sorts and a wider `window` are added until the correlations found for those add up to `quality`
-    of the true ones. `vectors` is read several times, so it should be stored or checkpointed.
+    Vectors are compared within blocks, at every size of input. The search checks itself: one scan finds the
+    true neighbours of `n_probes` vectors, and passes with new and wider blocks are added until the correlations
+    found for those add up to `quality` of the true ones. `vectors` should be stored or checkpointed.
     """
-    probes = vectors.orderBy(F.xxhash64("id"), "id").limit(n_probes).toArrow()
-    exact = _best(_compare(vectors, n_neighbours, window, probes), n_neighbours)
-    if len(probes) < n_probes:
-        return exact
-
-    def total(matches: DataFrame) -> float:
-        return matches.selectExpr("coalesce(sum(correlation), 0D)").first()[0]
-
-    def search(pass_no: int) -> DataFrame:
-        in_order = _sorted_copies(vectors, len(probes["vector"][0]), seed=pass_no)
-        return _compare(in_order, n_neighbours, min(window << pass_no, _WIDEST_WINDOW))
-
-    found, attainable = concurrently(
-        vectors.sparkSession, lambda: materialize(_best(search(0), n_neighbours)), lambda: total(exact)
+    probes, n_vectors = concurrently(
+        vectors.sparkSession, vectors.orderBy(F.xxhash64("id"), "id").limit(n_probes).toArrow, vectors.count
     )
-    probe_ids = F.broadcast(vectors.sparkSession.createDataFrame(probes.select(["id"])))
-    pass_no = 0
-    while total(found.join(probe_ids, "id")) < quality * attainable - NOISE:
-        pass_no += 1
-        found = materialize(_best(search(pass_no).unionByName(found.drop("place")), n_neighbours))
-    return found
+    match = _matcher(n_neighbours)
 
+    def match_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (match(probes, pa.table(batch)) for batch in batches)
 
-def _sorted_copies(vectors: DataFrame, n_days: int, seed: int) -> DataFrame:
-    """Several copies of the vectors, one after another, each sorted by its own random signature."""
-    planes = np.random.default_rng(seed).standard_normal((_SORTS_PER_PASS, n_days, _SIGNATURE_BITS))
-    bit_values = 1 << np.arange(_SIGNATURE_BITS + 1, dtype=np.int64)
+    def match_block(block: pa.Table) -> pa.Table:
+        block = block.sort_by("id")
+        return pa.table(match(block, block))
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = batch["vector"].flatten().to_numpy().reshape(-1, n_days)
-            for sort_no, directions in enumerate(planes):
-                signatures = (matrix @ directions > 0) @ bit_values[:-1] + sort_no * bit_values[-1]
-                yield batch.append_column("signature", pa.array(signatures))
+    def total(matches: DataFrame) -> float:
+        of_probes = matches.where(F.col("id").isin(probes["id"].to_pylist()))
+        return of_probes.selectExpr("coalesce(sum(correlation), 0D)").first()[0]
 
-    signed = vectors.mapInArrow(sign, "id STRING, vector ARRAY<DOUBLE>, signature BIGINT")
-    ranges = signed.repartitionByRange(shuffle_partitions(vectors.sparkSession), "signature", "id")
-    return ranges.sortWithinPartitions("signature", "id")
+    attainable = total(_best(vectors.mapInArrow(match_probes, _MATCHES), n_neighbours))
+    blocking, found = Blocking(n_vectors, block_size) if block_size else Blocking.of(n_vectors), None
+    for first in count(step=_DIVISIONS_PER_PASS):
+        matches = blocking.blocks(vectors, range(first, first + _DIVISIONS_PER_PASS)).applyInArrow(match_block, _MATCHES)
+        found = materialize(_best(matches if found is None else matches.union(found.drop("place")), n_neighbours))
+        if total(found) >= quality * attainable - NOISE:
+            return found
+        blocking = blocking.widened()
 
 
-def _compare(vectors: DataFrame, n_best: int, window: int, probes: pa.Table | None = None) -> DataFrame:
-    """The best matches within each block of `window` rows, for the probes or else for the rows nearby."""
+def _matcher(n_best: int) -> Callable[[pa.Table, pa.Table], pa.RecordBatch]:
+    """A function that gives each of some seekers its best matches among some others."""
 
-    def unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        matrix = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-        return rows["id"].to_numpy(), matrix
+    def matrix(rows: pa.Table) -> np.ndarray:
+        return rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
-    def best(seekers: np.ndarray, others: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+    def match(seekers: pa.Table, others: pa.Table) -> pa.RecordBatch:
+        scores = matrix(seekers) @ matrix(others).T
         # One more than needed, because a vector may meet itself.
         n_kept = min(n_best + 1, len(others))
         kept = np.argpartition(-scores, n_kept - 1, axis=1)[:, :n_kept]
-        columns = [seekers.repeat(n_kept), others[kept.ravel()], np.take_along_axis(scores, kept, 1).ravel()]
-        return pa.record_batch(columns, names=["id", "neighbour", "correlation"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        earlier = unpack(probes) if probes else None
-        for batch in batches:
-            for start in range(0, len(batch), window):
-                ids, matrix = unpack(pa.table(batch.slice(start, window)))
-                if earlier:
-                    scores = earlier[1] @ matrix.T
-                    yield best(earlier[0], ids, scores)
-                if probes is None:
-                    yield best(ids, ids, matrix @ matrix.T)
-                    if earlier:
-                        yield best(ids, earlier[0], scores.T)
-                    earlier = ids, matrix
-
-    matches = vectors.mapInArrow(compare, "id STRING, neighbour STRING, correlation DOUBLE")
-    return matches.where(f"id != neighbour AND correlation > {NOISE}")
+        ids = seekers["id"].to_numpy().repeat(n_kept), others["id"].to_numpy()[kept.ravel()]
+        return pa.record_batch([*ids, np.take_along_axis(scores, kept, 1).ravel()], ["id", "neighbour", "correlation"])
+
+    return match
 
 
 def _best(matches: DataFrame, n_neighbours: int) -> DataFrame:
     place = "row_number() OVER (PARTITION BY id ORDER BY correlation DESC, neighbour) AS place"
     return (
-        matches.groupBy("id", "neighbour")
+        matches.where(f"id != neighbour AND correlation > {NOISE}")
+        .groupBy("id", "neighbour")
         .agg(F.expr("least(max(correlation), 1D) AS correlation"))
         .selectExpr("id", place, "neighbour", "correlation")
         .where(f"place <= {n_neighbours}")

@@ -1,6 +1,9 @@
 """Jobs that fit a model to returns, memberships or heat."""
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +18,12 @@ from themeloom.models.pure_returns import ridge_by_concept
 from themeloom.models.removals import forecast_removals
 from themeloom.operators import index, returns
 from themeloom.operators.heat import Band
+from themeloom.operators.merge import union_batches
 from themeloom.operators.vectors import unit_vectors
 from themeloom.plans.loading import load_heat, load_holdings, load_market, load_members, load_names, load_quotes
-from themeloom.scaling.runtime import materialize
+from themeloom.scaling.runtime import concurrently, materialize
+from themeloom.scaling.skew import lookup_join
+from themeloom.sources.folders import Folder
 from themeloom.sources.inputs import read_table
 
 
@@ -84,8 +90,9 @@ def breakout_forecast(
     training_end: date = TRAINING_END,
 ) -> DataFrame:
     """Predict from each heat row after the training period whether the next one is a breakout."""
-    forecasts = forecast_breakouts(load_heat(spark, data_dir).between(start, end), training_end, Band())
-    named = load_names(spark, data_dir).label(forecasts, by=["seq"])
+    series, names = load_heat(spark, data_dir).between(start, end), load_names(spark, data_dir)
+    listed = lookup_join(series.rows, names.entries.select("concept_id").distinct(), "concept_id", how="left_semi")
+    named = names.label(forecast_breakouts(replace(series, rows=listed), training_end, Band()), ["seq"], series.long)
     return named.select("concept", "seq", "trade_date", "next_signal", "probability")
 
 
@@ -95,11 +102,27 @@ def emerging_concepts(
     *,
     start: date = PERIOD_START,
     end: date = PERIOD_END,
-    recent_days: int = 60,
+    prices: Sequence[str] | None = None,
+    recent_days: int = 80,
+    min_rise: float = 0.25,
+    min_stocks: int = 3,
+    market_wide_share: float = 0.5,
 ) -> DataFrame:
-    """Propose new themes: stocks that lately move together although no concept lists them together."""
-    market = load_market(spark, data_dir, start, end)
-    return emerging_groups(market, load_members(spark, data_dir, end), recent_days)
+    """Propose new themes: stocks that lately move together although no concept lists them together.
+
+    Each table of returns in `prices` is screened by itself. By default these are the daily returns, and the
+    session returns if the data folder has them.
+    """
+    has_sessions = Folder(spark, data_dir).has("session_returns.parquet")
+    members = load_members(spark, data_dir, end)
+
+    def screen(table: str) -> DataFrame:
+        market = load_market(spark, data_dir, start, end, table)
+        groups = emerging_groups(market, members, recent_days, min_rise, min_stocks, market_wide_share)
+        return groups.select(F.lit(table).alias("prices"), "*")
+
+    tables = prices or ["stock_returns", *["session_returns"] * has_sessions]
+    return union_batches(*concurrently(spark, *(partial(screen, table) for table in tables)))
 
 
 def _concept_vectors(spark: SparkSession, data_dir: str, start: date, end: date) -> DataFrame:

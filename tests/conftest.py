@@ -29,8 +29,8 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
-    """The folder that holds the sample data sets."""
-    return os.environ["TEST_DATA_DIR"]
+    """The folder that holds the sample data sets. Without one, only the tests that build their own rows run."""
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
 
 
 @pytest.fixture(scope="session")

@@ -14,6 +14,9 @@ from themeloom.llm.mixing import take_copies
 from themeloom.llm.quality import QualityClassifier
 from themeloom.llm.repeats import RepeatFinder
 
+# Fifty words of prose, even if they are short ones.
+SHORTEST_PASSAGE_BYTES = 250
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier fitted on them rejects, which includes all that are null or blank."""
@@ -27,8 +30,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes or more that occurs twice, and drop the documents that this leaves blank."""
-    cut = RepeatFinder().remove(docs)
+    """Cut out every long passage that occurs twice, and drop the documents left blank. Null texts stay."""
+    cut = RepeatFinder(SHORTEST_PASSAGE_BYTES).remove(docs)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 

@@ -56,8 +56,9 @@ def test_hostile_roles_and_texts_come_back_unchanged(spark):
 
 
 def test_nulls_ties_and_repeated_rows(spark):
-    turns = [(None, None, "assistant", "last"), (None, 0, None, None), (None, 1, "user", "a"), *[(None, 1, "assistant", None)] * 2]
-    examples = examples_of(spark, turns)
+    turns = [(1, None, "assistant", "last"), (1, 0, None, None), (1, 1, "user", "a"), *[(1, 1, "assistant", None)] * 2]
+    stray, *examples = examples_of(spark, [*turns, (None, 0, "user", "unrelated"), (None, 1, "assistant", "alone")])
+    assert stray.parsed == [("assistant", "alone")]
     assert [(example.n_turns, trainable(example)) for example in examples] == [(2, ""), (3, ""), (5, "last")]
     assert examples[-1].parsed == [("", ""), ("assistant", ""), ("assistant", ""), ("user", "a"), ("assistant", "last")]
     assert examples_of(spark, []) == []

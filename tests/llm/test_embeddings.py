@@ -57,7 +57,9 @@ def test_the_traversal_finds_each_close_pair_once(width, threshold):
 def test_groups_are_those_of_brute_force(spark, join):
     vectors = clusters(np.random.default_rng(2), 250, 6).tolist()
     vectors += [[math.cos(angle), math.sin(angle)] for angle in np.arange(0, 3, 0.3)]
-    vectors += [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [1e300, 1.0], [1e-300, -0.0]]
+    vectors += [
+        None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [1e300, 1.0], [1e-300, -0.0]
+    ]
     vectors += [vectors[0]] * 30
     ids = [*range(len(vectors) - 3, 0, -1), None, 5, 5]
     rows = join.groups(with_clashing_columns(table(spark, list(zip(ids, vectors)), SCHEMA))).collect()

@@ -29,7 +29,9 @@ def test_at_full_scale_the_estimates_are_exact(spark):
     left, right = BOOK[:300], BOOK[100:500] + BOOK[:7]
     a, b = shingles_of(" ".join(left)), shingles_of(" ".join(right))
     estimates = resemblance(F.col("a"), F.col("b")), containment(F.col("a"), F.col("b"))
-    assert sketched(spark, 1, a=left, b=right).select(*estimates).first() == (len(a & b) / len(a | b), len(a & b) / len(a))
+    assert sketched(spark, 1, a=left, b=right).select(*estimates).first() == (
+        len(a & b) / len(a | b), len(a & b) / len(a)
+    )
 
 
 def test_a_short_text_is_found_in_a_book(spark):
@@ -46,7 +48,9 @@ def test_sketches_merge_and_rescale(spark):
 
 
 def test_containment_in_a_corpus(spark):
-    corpus = with_sketch(documents(spark, [(start, " ".join(BOOK[start : start + 104])) for start in range(0, 3000, 100)]))
+    corpus = with_sketch(
+        documents(spark, [(start, " ".join(BOOK[start : start + 104])) for start in range(0, 3000, 100)])
+    )
     docs = documents(spark, [(1, " ".join(BOOK[50:950])), (2, " ".join(OTHER[:500])), (3, None), (3, None)])
     rows = with_containment_in(with_sketch(with_clashing_columns(docs)), corpus).orderBy("doc_id").collect()
     assert [row.containment for row in rows] == [1, 0, None, None] and kept_clashing_columns(rows)

@@ -81,18 +81,23 @@ def test_pairs_link_the_first_copies_of_different_sets(spark):
     firsts = {frozenset(shingles_of(text)): doc_id for doc_id, text in reversed(corpus)}
     sets, ids = list(firsts), list(firsts.values())
     expected = [
-        (*sorted((ids[a], ids[b])), len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in links_between(sets, 0.75)
+        (*sorted((ids[a], ids[b])), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in links_between(sets, 0.75)
     ]
     assert sorted(JaccardJoin(block_shingles=700).pairs(documents(spark, corpus)).collect()) == sorted(expected)
 
 
 def test_one_row_of_each_group_stays(spark):
     text = prose(random.Random(4), 200)
-    corpus = [(5, text), (3, text + " end", "b"), (3, text + " end", "a"), (None, text), (None, "alone"), (8, None), (9, "")]
+    corpus = [
+        (5, text), (3, text + " end", "b"), (3, text + " end", "a"), (None, text), (None, "alone"), (8, None), (9, "")
+    ]
     docs = with_clashing_columns(documents(spark, corpus))
     kept = JaccardJoin().deduplicate(docs)
     rows = kept.collect()
-    assert Counter((row.doc_id, row.source) for row in rows) == Counter([(3, "a"), (None, "web"), (8, "web"), (9, "web")])
+    assert Counter((row.doc_id, row.source) for row in rows) == Counter(
+        [(3, "a"), (None, "web"), (8, "web"), (9, "web")]
+    )
     assert kept.columns == docs.columns and kept_clashing_columns(rows)
 
 

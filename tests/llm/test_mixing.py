@@ -24,7 +24,9 @@ def assert_standard_mix(rows, docs):
         sizes[doc.source] += len(words_of(doc.text))
     ordered = sorted(sizes, key=lambda source: (source is None, source))
     targets = targets_of(sizes, {source: (5, 2, 1)[n % 3] for n, source in enumerate(ordered)}, 1.5 * sizes.total())
-    assert Counter((row.doc_id, row.size) for row in rows) == Counter((doc.doc_id, len(words_of(doc.text))) for doc in docs)
+    assert Counter((row.doc_id, row.size) for row in rows) == Counter(
+        (doc.doc_id, len(words_of(doc.text))) for doc in docs
+    )
     for source, size in sizes.items():
         own = [row for row in rows if row.source == source]
         assert all(row.source_size == size and row.target == pytest.approx(targets[source]) for row in own)
@@ -45,7 +47,8 @@ def test_odd_sources_meet_their_targets_however_the_keys_are_divided(spark):
     assert kept_clashing_columns(planned) and not uses_python(plan)
     assert take_copies(plan).count() == sum(row.copies for row in planned)
     with hot_above(spark, 10):
-        assert Counter(plan_mix(docs.repartition(5), cyclic_weights((5, 2, 1)), total_share=1.5).collect()) == Counter(planned)
+        again = plan_mix(docs.repartition(5), cyclic_weights((5, 2, 1)), total_share=1.5)
+    assert Counter(again.collect()) == Counter(planned)
 
 
 def test_documents_are_drawn_in_proportion_to_their_quality(spark):
@@ -64,4 +67,6 @@ def test_a_demand_beyond_all_epochs_takes_every_epoch(spark):
 
 def test_the_job_mixes_every_document(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
-    assert_standard_mix(source_mix(spark, data_dir).collect(), read_corpus_table(spark, data_dir, "documents").collect())
+    assert_standard_mix(
+        source_mix(spark, data_dir).collect(), read_corpus_table(spark, data_dir, "documents").collect()
+    )

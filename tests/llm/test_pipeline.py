@@ -14,7 +14,9 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
     clean = {doc_id: prose(rng, 200) for doc_id in range(40)}
     passage, starts = prose(rng, 100), [prose(rng, 150), prose(rng, 150) + "?"]
     # Made-up junk, copies and a shared passage among clean documents.
-    planted = [(50, "BUY$$$ " * 90), (51, None), (52, ""), (60, clean[0]), (61, edited(rng, clean[1], 2)), (2, clean[2])]
+    planted = [
+        (50, "BUY$$$ " * 90), (51, None), (52, ""), (60, clean[0]), (61, edited(rng, clean[1], 2)), (2, clean[2])
+    ]
     planted += [(70, starts[0] + passage), (71, starts[1] + passage), (None, prose(rng, 90), None)]
     docs = with_clashing_columns(documents(spark, [*clean.items(), *planted]))
     types, results = docs.dtypes, []
@@ -33,13 +35,10 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
     assert Counter(encoded.select("doc_id", "decoded").collect()) == Counter((row.doc_id, row.text) for row in mixed)
 
 
-@pytest.mark.parametrize(
-    ("name", "n_left"),
-    [("quality_classifier", 0), ("ngram_jaccard_join", 2), ("suffix_array_dedup", 3), ("source_mixing", 0), ("bpe_encoding", 3)],
-)
-def test_a_stage_takes_rows_without_any_content(spark, name, n_left):
+@pytest.mark.parametrize(("stage", "n_left"), list(zip(dict(corpus_pipeline.STAGES).values(), (0, 2, 3, 0, 3))))
+def test_a_stage_takes_rows_without_any_content(spark, stage, n_left):
     docs = documents(spark, [(None, None, None), (None, None, None), (1, "")])
-    assert len(dict(corpus_pipeline.STAGES)[name](spark, docs, "").collect()) == n_left
+    assert len(stage(spark, docs, "").collect()) == n_left
 
 
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):

@@ -57,7 +57,8 @@ def test_a_clean_corpus_loses_nothing(spark, n_texts):
 
 
 def test_wordless_texts_score_nothing_and_other_columns_stay(spark):
-    docs = with_clashing_columns(documents(spark, [(None, None), (1, ""), (1, " \n")])).selectExpr("*", "'x' AS quality")
+    docs = documents(spark, [(None, None), (1, ""), (1, " \n")])
+    docs = with_clashing_columns(docs).selectExpr("*", "'x' AS quality")
     rows = QualityClassifier.fit(docs).score(docs).collect()
     assert [row.quality for row in rows] == [0, 0, 0] and kept_clashing_columns(rows)
 
@@ -65,5 +66,6 @@ def test_wordless_texts_score_nothing_and_other_columns_stay(spark):
 def test_the_job_agrees_with_labels_that_it_never_saw(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     labels = read_corpus_table(spark, data_dir, "labels").selectExpr("doc_id", "quality AS label")
-    kept_shares = dict(quality_scores(spark, data_dir).join(labels, "doc_id").selectExpr("label", "int(kept)").groupBy("label").avg("kept").collect())
+    judged = quality_scores(spark, data_dir).join(labels, "doc_id").selectExpr("label", "int(kept)")
+    kept_shares = dict(judged.groupBy("label").avg("kept").collect())
     assert kept_shares[1] >= 0.99 and kept_shares[0] <= 0.1

@@ -25,7 +25,9 @@ def odd_corpus(window):
     passage, base = prose(rng, window // 2), prose(rng, window)
     exact, short = rng.randbytes(window).hex()[:window], rng.randbytes(window).hex()[: window - 1]
     texts = [None, "", "tiny", "tiny", f"<{exact}>", f"[{exact}]", f"<{short}>", f"[{short}]"]
-    texts += ["x" * window, "y" * (window + 1), "ab\0" * window, "\0" * (window - 1), f"é{exact[::-1]}é", f"ĩ{exact[::-1]}è"]
+    texts += [
+        "x" * window, "y" * (window + 1), "ab\0" * window, "\0" * (window - 1), f"é{exact[::-1]}é", f"ĩ{exact[::-1]}è"
+    ]
     texts += [base[:window // 2], base[window // 2 : window], prose(rng, 12_000) + passage]
     texts += [f"{prose(rng, rng.randrange(30))} {passage} {prose(rng, rng.randrange(30))}" for _ in range(15)]
     texts += [edited(rng, base, 6) for _ in range(8)]

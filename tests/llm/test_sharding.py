@@ -24,7 +24,9 @@ def reweighted(tree, weights):
 
 def has_gapless_slots(rows):
     sizes = Counter(row.shard for row in rows)
-    return sorted((row.shard, row.slot) for row in rows) == [(s, slot) for s in sorted(sizes) for slot in range(sizes[s])]
+    return sorted((row.shard, row.slot) for row in rows) == [
+        (s, slot) for s in sorted(sizes) for slot in range(sizes[s])
+    ]
 
 
 def test_shares_follow_the_weights(spark):
@@ -35,7 +37,8 @@ def test_shares_follow_the_weights(spark):
 
 @pytest.mark.parametrize("n_shards", [8, 9, 13])
 def test_one_more_shard_takes_its_share_and_nothing_else_moves(spark, n_shards):
-    moved = {move: n for move, n in moves(spark, ShardTree.of(n_shards), ShardTree.of(n_shards + 1)).items() if len(set(move)) == 2}
+    counts = moves(spark, ShardTree.of(n_shards), ShardTree.of(n_shards + 1))
+    moved = {(a, b): n for (a, b), n in counts.items() if a != b}
     assert {target for _, target in moved} == {n_shards}
     assert sum(moved.values()) / N_KEYS == pytest.approx(1 / (n_shards + 1), abs=0.01)
 
@@ -48,7 +51,12 @@ def test_movement_is_confined_to_the_subtrees_whose_weight_changes(spark):
 
 
 def test_odd_rows_get_gapless_slots_and_are_written_in_order(spark, tmp_path):
-    rows = [*((n, f"text {n}") for n in range(300)), *((None, f"{n}") for n in range(150)), *[(5, None)] * 20, (6, "x" * 10**6)]
+    rows = [
+        *((n, f"text {n}") for n in range(300)),
+        *((None, f"{n}") for n in range(150)),
+        *[(5, None)] * 20,
+        (6, "x" * 10**6),
+    ]
     docs = with_clashing_columns(documents(spark, rows)).selectExpr("*", "'old' AS slot")
     assigned = assign_shards(docs, ShardTree.of(8))
     placed = assigned.collect()
@@ -65,6 +73,8 @@ def test_odd_rows_get_gapless_slots_and_are_written_in_order(spark, tmp_path):
 def test_the_job_places_every_document(spark, data_root):
     docs = read_corpus_table(spark, f"{data_root}/sf0.01", "documents").collect()
     rows = shard_assignment(spark, f"{data_root}/sf0.01").collect()
-    assert {row[:3] for row in rows} == {(d.doc_id, len(d.text.encode()) + 1, zlib.crc32(d.text.encode())) for d in docs}
+    assert {row[:3] for row in rows} == {
+        (d.doc_id, len(d.text.encode()) + 1, zlib.crc32(d.text.encode())) for d in docs
+    }
     assert {row.shard for row in rows} == set(range(8)) and has_gapless_slots(rows)
     assert all(row.grown_shard in (row.shard, 8) for row in rows)

@@ -40,8 +40,9 @@ class ChatTemplate:
         return F.regexp_replace(text, rf"\\(?:{pattern})", "")
 
     def render(self, role: Column, text: Column) -> Column:
-        """One turn from its escaped role and text."""
-        return F.concat(F.lit(self.turn_start), role, F.lit(self.role_end), text, F.lit(self.turn_end))
+        """One turn, with its role and text escaped."""
+        start, middle, end = map(F.lit, (self.turn_start, self.role_end, self.turn_end))
+        return F.concat(start, self.escape(role), middle, self.escape(text), end)
 
     def parse(self, formatted: Column) -> Column:
         """The turns of a formatted text, as an array of (role, text)."""
@@ -71,11 +72,12 @@ def prefix_examples(
     example of all its turns, in which nothing is trainable.
 
     A null role or text is empty. Turns without a number come last, and turns with the same number all stay,
-    ordered by role and text. The rows without a conv_id form one conversation. A conversation must fit in one
+    ordered by role and text. A row without a conv_id is a conversation by itself. A conversation must fit in one
     row, as its last example does; the examples of a long one are made by several tasks.
     """
     entry = F.struct(F.col("turn").isNull(), "turn", whole_text("role").alias("role"), whole_text().alias("text"))
-    ordered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(entry)).alias("turns"))
+    ordered = turns.dropna(subset="conv_id").groupBy("conv_id").agg(F.sort_array(F.collect_list(entry)).alias("turns"))
+    ordered = ordered.union(turns.where("conv_id IS NULL").select("conv_id", F.array(entry)))
     is_target = f"turns[n - 1].role = 'assistant' OR {keep_unanswered} AND n = size(turns)"
     conversations = ordered.withColumn("lengths", F.expr(f"filter(sequence(1, size(turns)), n -> {is_target})"))
 
@@ -84,7 +86,7 @@ def prefix_examples(
     slices = spread(conversations.where(is_long).withColumn("first", firsts), "conv_id", "first")
     slices = slices.withColumn("lengths", F.slice("lengths", "first", _EXAMPLES_PER_SLICE)).drop("first")
 
-    rendered = F.transform("turns", lambda turn: template.render(template.escape(turn.role), template.escape(turn.text)))
+    rendered = F.transform("turns", lambda turn: template.render(turn.role, turn.text))
     examples = conversations.where(~is_long).union(slices).withColumn("rendered", rendered)
     examples = examples.withColumn("n_turns", F.explode("lengths")).selectExpr(
         "conv_id", "n_turns", "array_join(slice(rendered, 1, n_turns), '') AS text", "turns[n_turns - 1] AS last"

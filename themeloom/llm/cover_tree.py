@@ -51,7 +51,10 @@ class CoverTree:
                 continue
             members = points[order[start : start + size]]
             radius = float(chord((members @ members[0]).min()))
-            children = _net(members, 2.0 ** (math.ceil(math.log2(radius)) - 1)) if radius > ROUNDING else np.arange(size)
+            if radius > ROUNDING:
+                children = _net(members, separation=2.0 ** (math.ceil(math.log2(radius)) - 1))
+            else:
+                children = np.arange(size)
             order[start : start + size] = order[start + np.argsort(children, kind="stable")]
             counts = np.bincount(children)
             shapes.append((radius, len(extents), len(counts)))

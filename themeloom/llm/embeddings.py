@@ -88,8 +88,8 @@ class CosineJoin:
         prepare_workers(vectors.sparkSession)
         raw = vectors.selectExpr("vec_id AS member", "CAST(embedding AS ARRAY<DOUBLE>) AS vector")
         members = stored(raw.mapInArrow(_unit_vectors, raw.withColumn("item", F.lit(None).cast("binary")).schema))
-        items = members.where("item IS NOT NULL").groupBy("item")
-        items = stored(items.agg(*map(F.expr, ("count(*) AS copies", "min(member) AS first", "first(vector) AS vector"))))
+        summary = "count(*) AS copies", "min(member) AS first", "first(vector) AS vector"
+        items = stored(members.where("item IS NOT NULL").groupBy("item").agg(*map(F.expr, summary)))
         placed, pairs = self._descend(items.drop("first"))
         cells = stored(spread(placed, "node").groupBy("node").applyInArrow(_build_cell, _CELL_SCHEMA))
         return members.drop("vector"), items, tiles_of(pairs, cells.select("node", F.struct(*cells.columns[1:])))
@@ -102,9 +102,9 @@ class CosineJoin:
         pairs = pairs.withColumns({"ball_a": F.expr(no_ball), "ball_b": F.expr(no_ball)})
         placed = []
         for depth in count():
-            sizes = members.groupBy("node", "n_in_parent").agg(F.count("*").alias("n"), F.expr("sum(8 * size(vector))"))
-            sizes = sizes.toDF("node", "n_in_parent", "n", "n_bytes").where(f"n > 1 AND n_bytes > {self.cell_bytes}")
-            large = stored(sizes)
+            totals = F.expr("count(*) AS n"), F.expr("sum(8 * size(vector)) AS n_bytes")
+            sizes = members.groupBy("node", "n_in_parent").agg(*totals)
+            large = stored(sizes.where(f"n > 1 AND n_bytes > {self.cell_bytes}"))
             placed.append(members.join(large, "node", "anti").select("node", "item", "copies", "vector"))
             if large.isEmpty():
                 return reduce(DataFrame.union, placed), pairs.where("a != b").select("a", "b")
@@ -126,9 +126,13 @@ class CosineJoin:
         )
         centres = stored(centres)
         offers = f"transform(centres, centre -> struct({_distance('vector', 'centre.vector')} AS gap, centre.child))"
-        ranked = f"transform({offers}, offer -> struct(IF(is_stuck, 0D, offer.gap), xxhash64(item, offer.child), offer))"
-        moved = spread(members, "item").join(centres, "node").withColumn("offer", F.expr(f"array_min({ranked}).offer"))
-        moved = stored(moved.selectExpr("offer.child AS node", "item", "copies", "vector", "n AS n_in_parent", "offer.gap"))
+        preference = "offer -> struct(IF(is_stuck, 0D, offer.gap), xxhash64(item, offer.child), offer)"
+        moved = stored(
+            spread(members, "item")
+            .join(centres, "node")
+            .withColumn("offer", F.expr(f"array_min(transform({offers}, {preference})).offer"))
+            .selectExpr("offer.child AS node", "item", "copies", "vector", "n AS n_in_parent", "offer.gap")
+        )
         radii = moved.groupBy(F.col("node").alias("child")).agg(F.max("gap").alias("radius"))
         children = centres.selectExpr("node", "inline(centres)").join(radii, "child")
         return moved, stored(children.selectExpr("node", "child", "struct(vector AS centre, radius) AS ball"))
@@ -206,7 +210,8 @@ def _build_cell(rows: pa.Table) -> pa.Table:
     tree, order = CoverTree.build(from_lists(rows["vector"])[0].to_numpy().reshape(len(rows), -1))
     arrays = {"items": rows["item"].take(order).combine_chunks(), "copies": rows["copies"].to_numpy()[order]}
     arrays |= {"points": tree.points.ravel(), **{name: getattr(tree, name) for name in _NODE_FIELDS}}
-    return pa.table({"node": rows["node"][:1], **{name: to_lists(array, [len(array)]) for name, array in arrays.items()}})
+    lists = {name: to_lists(array, [len(array)]) for name, array in arrays.items()}
+    return pa.table({"node": rows["node"][:1], **lists})
 
 
 def _distance(left: str, right: str) -> str:

@@ -1,7 +1,6 @@
-"""The corpus operators applied to the tables of a data folder, each with a compact report as its result."""
+"""The corpus operators applied to the tables of a data folder."""
 
 import hashlib
-from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +9,9 @@ from pyspark.sql import functions as F
 
 from themeloom.llm.arrays import from_lists, offsets_of
 from themeloom.llm.bpe import Tokenizer
+from themeloom.llm.chat import prefix_examples
 from themeloom.llm.embeddings import CosineJoin
+from themeloom.llm.fingerprints import SCALE, with_sketch
 from themeloom.llm.frames import stored, whole_text
 from themeloom.llm.jaccard import JaccardJoin
 from themeloom.llm.mixing import cyclic_weights, plan_mix, symbol_quality
@@ -37,7 +38,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def standard_mix(docs: DataFrame) -> DataFrame:
     """Plan one and a half times the corpus from sources weighing 5, 2 and 1 in turn, with two epochs at most."""
-    return plan_mix(docs, cyclic_weights((5, 2, 1)), total_share=1.5, max_epochs=2, quality=symbol_quality(whole_text()))
+    quality = symbol_quality(whole_text())
+    return plan_mix(docs, cyclic_weights((5, 2, 1)), total_share=1.5, max_epochs=2, quality=quality)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_path: str | None = None) -> DataFrame:
@@ -52,6 +54,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_path: str |
     )
 
 
+def chat_examples(spark: SparkSession, data_dir: str, *, train_turn_end: bool = False) -> DataFrame:
+    """Give every assistant turn as a formatted example with its context and the range of its trainable text."""
+    return prefix_examples(read_corpus_table(spark, data_dir, "conversations"), train_turn_end=train_turn_end)
+
+
 def quality_scores(spark: SparkSession, data_dir: str, *, least_quality: float = LEAST_QUALITY) -> DataFrame:
     """Learn a quality classifier from weak labels, and give every document its score and whether it is kept."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -71,14 +78,21 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str, *, rules: Sequence[tuple[str, str, str]] = URL_RULES) -> DataFrame:
-    """Allow or block every page by the longest rule that fits its URL; a page that none fits is allowed."""
-    listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules))
-    table = spark.range(0, 1, 1, 1).select(F.inline(listed.cast("ARRAY<STRUCT<host STRING, path STRING, verdict STRING>>")))
-    judged = judge_urls(read_corpus_table(spark, data_dir, "pages"), table)
+def url_verdicts(spark: SparkSession, data_dir: str, *, rules: str | None = None) -> DataFrame:
+    """Allow or block every page by the longest rule that fits its URL; a page that none fits is allowed.
+
+    `rules` is the path of a Parquet table of (host, path, verdict) to use instead of the default policy.
+    """
+    policy = spark.read.parquet(rules) if rules else _default_url_rules(spark)
+    judged = judge_urls(read_corpus_table(spark, data_dir, "pages"), policy)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def document_sketches(spark: SparkSession, data_dir: str, *, scale: int = SCALE) -> DataFrame:
+    """Give every document the sketch that keeps about one in `scale` of its shingles."""
+    return with_sketch(read_corpus_table(spark, data_dir, "documents"), scale=scale).select("doc_id", "sketch")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are linked by a Jaccard similarity of 0.75 or more on five-word shingles."""
     return JaccardJoin().groups(read_corpus_table(spark, data_dir, "documents"))
@@ -107,6 +121,11 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return CosineJoin().groups(read_corpus_table(spark, data_dir, "embeddings"))
 
 
+def _default_url_rules(spark: SparkSession) -> DataFrame:
+    listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
+    return spark.range(1, numPartitions=1).select(F.inline(listed)).toDF("host", "path", "verdict")
+
+
 def _ids_sha256(token_ids: Column) -> Column:
     @F.arrow_udf("STRING")
     def digest_ids(lists: pa.Array) -> pa.Array:

@@ -198,7 +198,7 @@ class QualityClassifier:
         fraction = min(sample_texts / counts.sum(), sample_words / sum(row.n_words for row in tally))
         chosen = texts.where(uniform(F.col("digest")) < float(fraction)).distinct()
         schema = "digest BIGINT, votes ARRAY<TINYINT>, features ARRAY<INT>, values ARRAY<FLOAT>"
-        sample = chosen.mapInArrow(describe_sample, schema).toArrow().sort_by("digest").slice(0, sample_texts)
+        sample = chosen.mapInArrow(describe_sample, schema).orderBy("digest").limit(sample_texts).toArrow()
         targets = label_model.posteriors(from_lists(sample["votes"])[0].to_numpy().reshape(-1, len(labellers)))
         return cls(label_model, *_fit_logistic(sample, targets, label_model.good_share, l2))
 

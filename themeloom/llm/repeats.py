@@ -52,9 +52,8 @@ class RepeatFinder:
         Null texts and those shorter than a window have none. A repeated row repeats its text like any copy.
         """
         prepare_workers(docs.sparkSession)
-        texts = docs.select(
-            row_key().alias("owner"), whole_text().cast("binary").alias("content"), F.lit(1).cast("long").alias("copies")
-        )
+        content = whole_text().cast("binary").alias("content")
+        texts = docs.select(row_key().alias("owner"), content, F.expr("1L AS copies"))
         runs = self._repeated_runs(texts, choices=self.window * 2 // 3)
         spans = runs.groupBy("owner").agg(F.collect_list(F.struct("starts", "first", "last")).alias("runs"))
         spans = stored(spans.select("owner", self._covered(F.col("runs")).alias(into)))
@@ -97,12 +96,11 @@ class RepeatFinder:
 
         def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                contents = batch["content"].to_pylist()
-                found = [(row, *cut) for row, text in enumerate(contents) for cut in cut_segments(text, window, choices)]
-                if found:
-                    rows, *fields = zip(*found)
-                    texts = batch.select(["owner", "copies"]).take(pa.array(rows))
-                    yield pa.record_batch([*texts.columns, *map(pa.array, fields)], ["owner", "copies", *Segment._fields])
+                cuts = (cut_segments(content, window, choices) for content in batch["content"].to_pylist())
+                if found := [(row, *segment) for row, segments in enumerate(cuts) for segment in segments]:
+                    rows, *fields = map(pa.array, zip(*found))
+                    holders = batch.select(["owner", "copies"]).take(rows)
+                    yield pa.record_batch([*holders.columns, *fields], [*holders.column_names, *Segment._fields])
 
         schema = (
             "owner BINARY, copies BIGINT, segment BINARY, anchor BIGINT, anchor_at BIGINT, length BIGINT, "

@@ -61,9 +61,9 @@ def repeated_windows(
     lengths = np.array([len(content) for content in contents])
     leads = -anchor_at % _SYMBOL_BYTES
     n_symbols = -(-(leads + lengths) // _SYMBOL_BYTES) + 1
-    padded = zip(contents, leads.tolist(), (n_symbols * _SYMBOL_BYTES).tolist())
-    packed = np.frombuffer(b"".join((bytes(lead) + content).ljust(size, b"\0") for content, lead, size in padded), ">u8")
-    packed = packed.astype(np.uint64)
+    layouts = zip(contents, leads.tolist(), (n_symbols * _SYMBOL_BYTES).tolist())
+    padded = b"".join((bytes(lead) + content).ljust(size, b"\0") for content, lead, size in layouts)
+    packed = np.frombuffer(padded, ">u8").astype(np.uint64)
     symbol_offsets = offsets_of(n_symbols)
     symbols = np.unique(packed, return_inverse=True)[1].astype(np.int32) + 1
     symbols[symbol_offsets[1:] - 1] = END

@@ -60,14 +60,15 @@ class ShardTree:
 
     def shard_of(self, key: Column) -> Column:
         """The number of the shard that a key belongs to. Null is a key like any other."""
+
+        def draw(child: Column) -> Column:
+            straw = F.log(uniform(key, child["name"])) / child["weight"]
+            return F.struct(straw, child["place"].alias("place"))
+
         shards = sorted((shard for shard in self.shards if shard.weight), key=lambda shard: shard.path)
         place = F.lit(0)
         for depth in range(len(shards[0].path)):
-            straws = F.transform(
-                _children(shards, depth)[place],
-                lambda child: F.struct(F.log(uniform(key, child["name"])) / child["weight"], child["place"].alias("place")),
-            )
-            place = F.array_max(straws)["place"]
+            place = F.array_max(F.transform(_children(shards, depth)[place], draw))["place"]
         return F.lit([shard.number for shard in shards])[place]
 
 

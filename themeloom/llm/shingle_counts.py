@@ -76,4 +76,5 @@ def _frequencies(texts: DataFrame, width: int, n_buckets: int) -> DataFrame:
         return pa.table([rows["pack"], *lists], ["pack", "shingles", "counts"]).filter(n_shared > 0)
 
     counted = texts.mapInArrow(count_packs, "bucket BIGINT, pack BIGINT, shingles ARRAY<BIGINT>, counts ARRAY<INT>")
-    return counted.groupBy("bucket").applyInArrow(count_bucket, "pack BIGINT, shingles ARRAY<BIGINT>, counts ARRAY<BIGINT>")
+    buckets = counted.groupBy("bucket")
+    return buckets.applyInArrow(count_bucket, "pack BIGINT, shingles ARRAY<BIGINT>, counts ARRAY<BIGINT>")

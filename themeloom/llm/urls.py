@@ -10,6 +10,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from themeloom.functions.evaluation import literal_array
 from themeloom.llm.frames import attach
 
 ALLOW, BLOCK = "allow", "block"
@@ -40,8 +41,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     # URLs that agree as far as any rule looks are expanded once.
     site = F.substring_index("host", ".", -max(label_counts, default=1)).alias("site")
     section = F.left("path", F.lit(max(path_lengths, default=0))).alias("section")
-    suffixes = F.transform(_integers(label_counts), lambda n: F.call_function("substring_index", "site", F.lit("."), -n))
-    prefixes = F.transform(_integers(path_lengths), lambda n: F.left("section", n))
+    suffixes = F.array(*(F.substring_index("site", ".", -n) for n in label_counts or [1]))
+    prefixes = F.transform(literal_array(path_lengths, "INT"), lambda n: F.left("section", n))
     expressions = (
         located.select(site, section)
         .distinct()
@@ -67,7 +68,3 @@ def _hashed(expressions: DataFrame, name: str) -> DataFrame:
 
 def _lower(host: Column) -> Column:
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
-
-
-def _integers(values: list[int]) -> Column:
-    return F.array(*map(F.lit, sorted(values))).cast("ARRAY<INT>")

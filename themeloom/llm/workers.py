@@ -13,7 +13,7 @@ from themeloom.scaling.runtime import shared_folder
 from themeloom.sources.folders import Folder
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-_SUPPLIED: "weakref.WeakSet[SparkContext]" = weakref.WeakSet()
+_SUPPLIED: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
 def prepare_workers(spark: SparkSession) -> None:

@@ -26,3 +26,13 @@ def test_a_job_runs_and_writes_its_result(spark, tmp_path, monkeypatch):
     data = write_inputs(tmp_path, membership_log=[event("AI", "A", "01-05"), event("AI", "B", "03-05")])
     cli.main(["concept_stocks", data, "--as-of", "2023-01-31", "--result", f"{tmp_path}/result"])
     assert rows_of(spark.read.parquet(f"{tmp_path}/result")) == [("AI", "A", 1)]
+
+
+def test_a_result_can_go_to_a_database_table(spark, tmp_path, monkeypatch):
+    appended = []
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    monkeypatch.setattr(cli.jdbc, "append_rows", lambda rows, *target: appended.append((rows_of(rows), *target)))
+    data = write_inputs(tmp_path, membership_log=[event("AI", "A", "01-05")])
+    # The address is made up for the test.
+    cli.main(["concept_stocks", data, "--append-to", "jdbc:example:themes", "maps"])
+    assert appended == [([("AI", "A", 1)], {"url": "jdbc:example:themes"}, "maps")]

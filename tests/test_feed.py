@@ -64,7 +64,9 @@ def test_odd_envelopes_do_not_pass_as_ok(spark):
 
 
 def test_nested_values_come_back_as_written(spark):
-    values = ['{"x": 1.50}', "[1.50, 2]", "[0.0001]", "[ ]", '{"a":\n\t[{"b": "]}\\"\\\\\\u00e9甲🙂"}, [[1e400]]], "a": -0}']
+    values = [
+        '{"x": 1.50}', "[1.50, 2]", "[0.0001]", "[ ]", '{"a":\n\t[{"b": "]}\\"\\\\\\u00e9甲🙂"}, [[1e400]]], "a": -0}'
+    ]
     heat = ", ".join(f'{{"val1": {value}, "val2": 1.50}}' for value in values)
     constituents = ", ".join(f'{{"code":{value}, "isvalid": 1.50}}' for value in values)
     expected = [(number, value, "1.50") for number, value in enumerate(values)]
@@ -79,7 +81,9 @@ def test_news_items_keep_every_digit(spark):
     items = feed.news_items(answers(spark, "news", f'["{{}}", [{item}], {item}, 3]', item))
     [(item_no, text)] = rows_of(items, "item_no", "item_json")
     assert (item_no, parse_exactly(text)) == (2, parse_exactly(item))
-    assert rows_of(news.field_profile(items), "field_name", "json_type") == [("a", "number"), ("b", "number"), ("c", "array")]
+    assert rows_of(news.field_profile(items), "field_name", "json_type") == [
+        ("a", "number"), ("b", "number"), ("c", "array")
+    ]
 
 
 def test_pages_count_and_neither_double_landings_nor_older_batches_do(spark):

@@ -51,7 +51,9 @@ def test_pivot_and_unpivot_are_inverses(spark):
 
 def test_a_chart_is_one_ordered_document_however_long(spark, tmp_path):
     values = "current_date() AS trade_date", "1D AS concept_index", "2D AS hot_index", "1D AS marker"
-    charts.write_charts(spark.range(60_000, 0, -1).selectExpr("'AI' AS concept", "id AS point_no", *values), f"{tmp_path}/charts")
+    charts.write_charts(
+        spark.range(60_000, 0, -1).selectExpr("'AI' AS concept", "id AS point_no", *values), f"{tmp_path}/charts"
+    )
     (line,) = (line for file in tmp_path.glob("charts/part-*") for line in file.read_bytes().splitlines())
     assert [point["point_no"] for point in json.loads(line)["points"]] == list(range(1, 60_001))
 

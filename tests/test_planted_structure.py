@@ -58,7 +58,9 @@ def test_family_candidates_grow_in_step_with_the_concepts(spark, hubs_of):
 
 def test_families_equal_those_of_all_pairs(spark):
     random = Random(2)
-    sets = {f"c{n:03d}": {str(int(random.paretovariate(0.25))) for _ in range(random.randint(1, 25))} for n in range(150)}
+    sets = {
+        f"c{n:03d}": {str(int(random.paretovariate(0.25))) for _ in range(random.randint(1, 25))} for n in range(150)
+    }
     expected = {name: name for name in sets}
     for a, b in combinations(sets, 2):
         if 4 * len(sets[a] & sets[b]) >= len(sets[a] | sets[b]):

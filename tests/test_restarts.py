@@ -164,6 +164,8 @@ def test_a_row_that_lands_late_under_the_last_load_time_restates_its_day(spark,
 def test_the_stored_index_is_served_without_the_raw_data(spark, awkward_dir, tmp_path, output):
     JOBS["stored_index_study"](spark, awkward_dir, output=output)
     only_requests = write_inputs(tmp_path / "requests", date_ranges=awkward_tables()["date_ranges"])
-    assert_matches_sql(JOBS["stored_index_study"](spark, only_requests, output=output), "stored_index_study", awkward_dir)
+    assert_matches_sql(
+        JOBS["stored_index_study"](spark, only_requests, output=output), "stored_index_study", awkward_dir
+    )
     for name in ("index_slice", "min_constituents_index", "index_panel_export"):
         assert_matches_sql(JOBS[name](spark, only_requests, stored=output), name, awkward_dir)

@@ -2,26 +2,30 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from types import UnionType
 from typing import Any, Literal, get_args, get_origin
 
 from themeloom.jobs import JOBS
 from themeloom.session import build_session
+from themeloom.sources import jdbc
 
 _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job."""
-    parser = argparse.ArgumentParser(prog="themeloom", description="Spark jobs for stock-market themes.")
+    parser = argparse.ArgumentParser(prog="themeloom", description="Run a Spark job on a data folder.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--result", help="write the result to this new folder instead of showing it")
+        command.add_argument(
+            "--append-to", nargs=2, metavar=("JDBC_URL", "TABLE"), help="append the result to a database table instead"
+        )
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 command.add_argument(
@@ -33,13 +37,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
-    name, result_path = options.pop("job"), options.pop("result")
-    result = JOBS[name](build_session(f"themeloom {name}"), **options)
+    options = vars(build_parser(jobs).parse_args(arguments))
+    name, result_path, database = map(options.pop, ("job", "result", "append_to"))
+    result = jobs[name](build_session(f"themeloom {name}"), **options)
     if result_path:
         result.write.parquet(result_path)
+    elif database:
+        jdbc.append_rows(result, {"url": database[0]}, database[1])
     else:
         result.show(truncate=40)
 

@@ -41,7 +41,7 @@ def unmask_zeros(document: Column) -> Column:
     Those are strings such as "0", and numbers too small for a double.
     """
     has_tiny_number = document.contains("e-") | document.contains("E-") | document.contains("." + "0" * 20)
-    enlarged = F.regexp_replace(F.regexp_replace(document, "([eE]-)[0-9]++", "$1" + r"\0"), r"\.0++", ".0")
+    enlarged = F.regexp_replace(F.regexp_replace(document, "([eE]-)[0-9]++", r"$1\0"), r"\.0++", ".0")
     return F.regexp_replace(F.when(has_tiny_number, enlarged).otherwise(document), _QUOTE_BEFORE_ZERO_OR_MINUS, '"_')
 
 
@@ -59,7 +59,8 @@ def quote_containers(document: Column, depth: int) -> Column:
     def step(walk: Column, token: Column) -> Column:
         own = walk.depth + token.isin("{", "[").cast("int")
         mark = F.when(own < depth, "o").when(own == depth, "=").otherwise("i")
-        return F.struct((own - token.isin("}", "]").cast("int")).alias("depth"), F.concat(walk.marks, mark).alias("marks"))
+        after = own - token.isin("}", "]").cast("int")
+        return F.struct(after.alias("depth"), F.concat(walk.marks, mark).alias("marks"))
 
     def rewrite(token: Column, mark: Column) -> Column:
         return (

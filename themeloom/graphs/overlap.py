@@ -124,8 +124,8 @@ def _shared_stocks(sized: DataFrame, at_least: int) -> DataFrame:
     """
     hubs = scratch_table(sized.groupBy("symbol").count().where(f"count > sqrt({sized.count()})").select("symbol"))
     matches = _match(sized.join(hubs, "symbol", "left_anti"), "symbol")
-    hub_sets = sized.join(hubs, "symbol").groupBy("concept", "size").agg(F.expr("sort_array(collect_list(symbol)) AS hubs"))
-    hub_sets = materialize(hub_sets)
+    hub_sets = sized.join(hubs, "symbol").groupBy("concept", "size")
+    hub_sets = materialize(hub_sets.agg(F.expr("sort_array(collect_list(symbol)) AS hubs")))
     candidates = matches.drop("symbol").unionByName(_sharing_hubs(hub_sets, at_least)).distinct()
     for end in "ab":
         candidates = lookup_join(candidates, hub_sets.drop("size").toDF(end, f"{end}_hubs"), end)

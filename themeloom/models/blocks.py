@@ -52,7 +52,8 @@ class Blocking:
                 signatures = np.stack([(matrix @ normals > 0) @ (1 << np.arange(n_bits)) for normals in planes], axis=1)
                 yield batch.append_column("signatures", pa.array(list(signatures)))
 
-        signed = materialize(vectors.mapInArrow(sign, f"{vectors.schema.toNullable().toDDL()}, signatures ARRAY<BIGINT>"))
+        schema = f"{vectors.schema.toNullable().toDDL()}, signatures ARRAY<BIGINT>"
+        signed = materialize(vectors.mapInArrow(sign, schema))
         copies = signed.selectExpr("*", "posexplode(signatures) AS (division, signature)").drop("signatures")
         sizes = copies.groupBy("division", "signature").agg(F.expr(f"count(*) DIV {2 * self.size} + 1 AS n_parts"))
         copies = copies.join(scratch_table(sizes.where("n_parts > 1")), ["division", "signature"], "left")

@@ -98,7 +98,8 @@ def _own_moves(ranks: DataFrame, split: int) -> DataFrame:
 
     def take_out_market(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            periods = np.hsplit(batch["ranks"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1), [split])
+            matrix = batch["ranks"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+            periods = np.hsplit(matrix, [split])
             moves = map(unexplained, periods, np.hsplit(market_ranks, [split]))
             lists = [pa.array(list(period), pa.list_(pa.float64())) for period in moves]
             n_levels = 1 + (np.diff(np.sort(periods[1])) > 0).sum(axis=1)

@@ -47,7 +47,8 @@ def nearest_neighbours(
     attainable = total(_best(vectors.mapInArrow(match_probes, _MATCHES), n_neighbours))
     blocking, found = Blocking(n_vectors, block_size) if block_size else Blocking.of(n_vectors), None
     for first in count(step=_DIVISIONS_PER_PASS):
-        matches = blocking.blocks(vectors, range(first, first + _DIVISIONS_PER_PASS)).applyInArrow(match_block, _MATCHES)
+        blocks = blocking.blocks(vectors, range(first, first + _DIVISIONS_PER_PASS))
+        matches = blocks.applyInArrow(match_block, _MATCHES)
         found = materialize(_best(matches if found is None else matches.union(found.drop("place")), n_neighbours))
         if total(found) >= quality * attainable - NOISE:
             return found

@@ -47,8 +47,8 @@ def breakout_positions(holdings: Holdings, breakouts: DataFrame, hold_days: int,
         .selectExpr("symbol", "exposure", "inline(filter(totals, held -> array_contains(days, held.day_no)))")
         .groupBy("day_no", "symbol")
         .agg(F.expr("sum(exposure / total) AS shares"))
-        .withColumn("n_concepts", n_concepts)
-        .select(calendar.date_at("day_no").alias("trade_date"), "symbol", F.expr("shares / n_concepts AS weight"), "n_concepts")
+        .withColumns({"trade_date": calendar.date_at("day_no"), "n_concepts": n_concepts})
+        .selectExpr("trade_date", "symbol", "shares / n_concepts AS weight", "n_concepts")
     )
 
 

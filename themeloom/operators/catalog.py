@@ -32,7 +32,9 @@ class Names:
         """Only each name's last entry."""
         return Names(ids_by_name(self.entries, order), self.crowded_ids)
 
-    def label(self, rows: DataFrame, by: Sequence[str], long_ids: HotKeys | None = None, how: str = "inner") -> DataFrame:
+    def label(
+        self, rows: DataFrame, by: Sequence[str], long_ids: HotKeys | None = None, how: str = "inner"
+    ) -> DataFrame:
         """Repeat each row under every entry of its `concept_id`; the columns `by` tell an id's rows apart.
 
         `long_ids` are the ids with very many rows, if the caller has counted them already.
@@ -41,7 +43,8 @@ class Names:
             return rows.join(self.entries, "concept_id", how)
         # Adaptive execution cannot split the partitions of a salted join, so both kinds of id need salt.
         long_ids = HotKeys.find(rows, "concept_id") if long_ids is None else long_ids
-        return salted_join(rows, self.entries, long_ids.times(self.crowded_ids, most_slices(rows.sparkSession)), by, how)
+        hot = long_ids.times(self.crowded_ids, most_slices(rows.sparkSession))
+        return salted_join(rows, self.entries, hot, by, how)
 
 
 def ids_by_name(catalog: DataFrame, order: Sequence[str] = STORED_ORDER) -> DataFrame:

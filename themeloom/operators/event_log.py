@@ -80,7 +80,8 @@ def rebuild_effects(kept: DataFrame, archive: DataFrame, as_of: date) -> DataFra
         order = F.when((F.col("event_date") <= as_of) & F.isnotnull(seq), F.struct("event_date", seq))
         return F.coalesce(F.max_by(is_addition(), order), F.lit(False))
 
-    totals = F.expr("max(refresh_date) AS refresh_date"), *(F.sum(name).alias(name) for name in ("n_kept", "n_archived"))
+    counts = (F.sum(name).alias(name) for name in ("n_kept", "n_archived"))
+    totals = F.expr("max(refresh_date) AS refresh_date"), *counts
     pairs = events.groupBy("concept", "symbol").agg(
         *totals,
         F.expr("count_if(n_kept = 0) AS n_withdrawn"),

@@ -30,7 +30,8 @@ def classify(responses: DataFrame) -> DataFrame:
 def triage(responses: DataFrame) -> DataFrame:
     """Every response without its body, with its `outcome` and whether it `is_current`. Bodies are read once."""
     verdicts = materialize(classify(responses).select("response_id", *_FETCH, "outcome", _digest().alias("digest")))
-    landings = verdicts.where("outcome = 'ok'").groupBy(*_FETCH, "digest").agg(F.min("response_id").alias("response_id"))
+    copies = verdicts.where("outcome = 'ok'").groupBy(*_FETCH, "digest")
+    landings = copies.agg(F.min("response_id").alias("response_id"))
     first = _in_fetches(landings, _latest_batches(verdicts)).selectExpr("response_id", "true AS is_current")
     return verdicts.drop("digest").join(first, "response_id", "left").fillna({"is_current": False})
 
@@ -239,7 +240,9 @@ def _first_landings(responses: DataFrame, identity: Column) -> DataFrame:
     return spread(numbered.where("landing = 1").drop("identity", "landing"), "response_id")
 
 
-def _elements(answers: DataFrame, body: Column, schema: str, path: str, *keep: str, as_written: bool = False) -> DataFrame:
+def _elements(
+    answers: DataFrame, body: Column, schema: str, path: str, *keep: str, as_written: bool = False
+) -> DataFrame:
     elements = F.posexplode(json_text.array_elements(F.col("body"), schema, path, as_written))
     return answers.withColumn("body", body).select(
         "response_id", "concept_id", *keep, elements.alias("item_no", "item_json")

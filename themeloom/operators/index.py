@@ -92,9 +92,8 @@ class Holdings:
         """
         if alignment not in get_args(Alignment):
             raise ValueError(f"unknown alignment {alignment!r}")
-        exposures, market = concurrently(
-            log.sparkSession, lambda: Exposures.of(log, end), lambda: Market.of(stock_returns.between(returns, start, end))
-        )
+        quotes = stock_returns.between(returns, start, end)
+        exposures, market = concurrently(log.sparkSession, lambda: Exposures.of(log, end), lambda: Market.of(quotes))
         if alignment == "asof":
             return cls(exposures, market)
         anchors = Calendar(set(Calendar.of(exposures.event_dates, "valid_from").days) & set(market.calendar.days))
@@ -156,7 +155,8 @@ class Index:
     def stored(cls, rows: DataFrame) -> "Index":
         """The index that a table holds."""
         calendar = Calendar.of(rows, "trade_date")
-        return cls(rows.withColumn("day_no", calendar.day_from("trade_date")), rows.select("concept").distinct(), calendar)
+        numbered = rows.withColumn("day_no", calendar.day_from("trade_date"))
+        return cls(numbered, rows.select("concept").distinct(), calendar)
 
     def vectors(self) -> DataFrame:
         """Per concept, its weighted returns as the array `concept_returns` over the calendar."""

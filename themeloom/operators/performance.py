@@ -111,7 +111,8 @@ def unanswerable(ranges: DataFrame, concepts: DataFrame) -> DataFrame:
     """The ranges that name none of the `concepts` or that end before they start, with a `reject_reason`."""
     known = concepts.selectExpr("concept", "true AS is_known").distinct()
     reason = F.when(F.isnull("is_known"), "unknown_concept").when(F.expr("start_date > end_date"), "reversed_range")
-    return rejected(lookup_join(ranges, known, "concept", how="left").withColumn("reject_reason", reason).drop("is_known"))
+    checked = lookup_join(ranges, known, "concept", how="left").withColumn("reject_reason", reason)
+    return rejected(checked.drop("is_known"))
 
 
 def range_statistics(ranges: DataFrame, holdings: Holdings) -> DataFrame:

@@ -88,4 +88,5 @@ def accepted_heat(checked: DataFrame) -> DataFrame:
 
 def without_accepted_text(checked: DataFrame) -> DataFrame:
     """Checked heat observations in which only the rejected keep their raw text, so that they are cheap to store."""
-    return checked.withColumns({field: F.expr(f"IF(reject_reason IS NULL, NULL, {field})") for field in RAW_HEAT_FIELDS})
+    is_rejected = F.isnotnull("reject_reason")
+    return checked.withColumns({field: F.when(is_rejected, F.col(field)) for field in RAW_HEAT_FIELDS})

@@ -90,7 +90,8 @@ def membership_log_rebuild(
 ) -> DataFrame:
     """Store a log with each concept's latest refresh under its current name, archive the rest, and show the effect."""
     log, warehouse = read_table(spark, data_dir, "membership_log"), Warehouse(spark, output)
-    plan = scratch_table(event_log.rebuild_plan(log, catalog.name_clashes(read_table(spark, data_dir, "concept_catalog"))))
+    current_names = catalog.name_clashes(read_table(spark, data_dir, "concept_catalog"))
+    plan = scratch_table(event_log.rebuild_plan(log, current_names))
     kept, archive = event_log.split_by_refresh(log, plan)
     kept, archive = concurrently(
         spark,

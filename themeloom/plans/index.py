@@ -84,7 +84,8 @@ def stored_index_study(
     warehouse = Warehouse(spark, output)
     builders = {"return_index": concept_return_index, "heat_index": concept_heat_index}
     missing = (build for name, build in builders.items() if not warehouse.versioned(name).exists())
-    concurrently(spark, *(partial(build, spark, data_dir, start=start, end=end, output=warehouse.root) for build in missing))
+    options = {"start": start, "end": end, "output": warehouse.root}
+    concurrently(spark, *(partial(build, spark, data_dir, **options) for build in missing))
     return answer_from_store(read_table(spark, data_dir, "date_ranges"), warehouse)
 
 

@@ -113,14 +113,16 @@ class _Fetch:
     """The latest responses of the catalog and of one endpoint, classified and stored once for all their uses."""
 
     def __init__(self, responses: DataFrame, endpoint: str):
-        self._landed = materialize(feed.current_and_failed(responses.where(F.col("endpoint").isin("catalog", endpoint))))
+        needed = responses.where(F.col("endpoint").isin("catalog", endpoint))
+        self._landed = materialize(feed.current_and_failed(needed))
         self._own = self._landed.where(F.col("endpoint") == endpoint)
         self.answers = self._own.where("outcome = 'ok'")
         self.failures = self._landed.where("outcome != 'ok'")
 
     def names(self) -> Names:
         """The entries of the current catalog."""
-        entries = feed.catalog_entries(feed.catalog_items(self._landed.where("endpoint = 'catalog' AND outcome = 'ok'")))
+        pages = self._landed.where("endpoint = 'catalog' AND outcome = 'ok'")
+        entries = feed.catalog_entries(feed.catalog_items(pages))
         return Names.of(materialize(entries.withColumnsRenamed(dict(zip(FEED_ORDER, _ENTRY_ORDER, strict=True)))))
 
     def failed_concepts(self, names: Names) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reports on a handful of made-up rows, with answers worked out by hand at the edges of their definitions."""
 
 import math
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -15,10 +15,12 @@ CATALOG = [{"concept_id": "1", "concept": "AI"}]
 def check(spark, tmp_path):
     """Run a job on some tables and compare its sorted rows; dates are written as in `day`."""
 
+    def as_written(value):
+        return str(value).removeprefix("2023-") if isinstance(value, date) else value
+
     def run(name, expected, options=None, **tables):
         rows = rows_of(JOBS[name](spark, write_inputs(tmp_path, **tables), **(options or {})))
-        plain = [tuple(str(value).removeprefix("2023-") if hasattr(value, "year") else value for value in row) for row in rows]
-        assert plain == [pytest.approx(row, abs=1e-9) for row in expected]
+        assert [tuple(map(as_written, row)) for row in rows] == [pytest.approx(row, abs=1e-9) for row in expected]
 
     return run
 
@@ -68,7 +70,9 @@ def test_named_concepts_take_their_anchors_from_the_whole_log(check):
 
 
 def test_the_last_catalog_entry_wins(check):
-    entries = [{"concept_id": i, "concept": name} for i, name in [("1", "AI"), ("01", "AI"), ("01", "AGI"), ("1", "ai")]]
+    entries = [
+        {"concept_id": i, "concept": name} for i, name in [("1", "AI"), ("01", "AI"), ("01", "AGI"), ("1", "ai")]
+    ]
     expected = [("AGI", "01", 1, "AGI"), ("AI", "01", 2, "AGI"), ("ai", "1", 1, "ai")]
     check("concept_id_lookup", expected, concept_catalog=entries)
 
@@ -76,7 +80,12 @@ def test_the_last_catalog_entry_wins(check):
 def test_the_universe_has_undated_and_unlisted_concepts(check):
     log = [*[event("AI", "A", "01-02")] * 2, event("AI", "a", "03-04", "other"), event("EV", "A", None)]
     expected = [("AI", "1", 3, 2, "01-02", "03-04"), ("EV", None, 1, 1, None, None)]
-    check("concept_universe", expected, membership_log=log, concept_catalog=[*CATALOG, {"concept_id": "2", "concept": "5G"}])
+    check(
+        "concept_universe",
+        expected,
+        membership_log=log,
+        concept_catalog=[*CATALOG, {"concept_id": "2", "concept": "5G"}],
+    )
 
 
 def test_overlaps_and_rules_count_members_whatever_their_similarity(check):
@@ -109,15 +118,24 @@ def test_a_backdated_removal_restates_the_month_ends_until_it_arrived(check):
 
 def test_the_audit_reads_both_spellings_as_one_event(check):
     first = [event("AI", "A", None), event("EV", "A", "01-02", "add")]
-    second = [event("AI", symbol, None, "纳入", updated_at=datetime(2023, 9, 9, hour)) for hour, symbol in enumerate("ABB")]
-    check("log_refresh_audit", [("09-02", 2, 2, 0, 2, 1, 1), ("09-09", 3, 1, 1, 1, 3, 0)], membership_log=first + second)
+    second = [
+        event("AI", symbol, None, "纳入", updated_at=datetime(2023, 9, 9, hour)) for hour, symbol in enumerate("ABB")
+    ]
+    check(
+        "log_refresh_audit", [("09-02", 2, 2, 0, 2, 1, 1), ("09-09", 3, 1, 1, 1, 3, 0)], membership_log=first + second
+    )
 
 
 def test_a_rebuild_reunites_names_and_drops_withdrawn_events(check):
     old = [event("AI", "A", "01-02"), event("AI", "A", "02-02", "REMOVE"), event("AI", "B", "01-02")]
     new = [event("AGI", "A", "01-02", "纳入", updated_at=datetime(2023, 9, 9, hour)) for hour in (1, 2)]
     catalog = [*CATALOG, {"concept_id": "1", "concept": "AGI"}]
-    check("membership_log_rebuild", [("AGI", 2, "09-09", 2, 3, 2, 1, 1)], membership_log=old + new, concept_catalog=catalog)
+    check(
+        "membership_log_rebuild",
+        [("AGI", 2, "09-09", 2, 3, 2, 1, 1)],
+        membership_log=old + new,
+        concept_catalog=catalog,
+    )
 
 
 def test_one_ok_answer_in_the_latest_run_needs_no_retry(check):
@@ -135,9 +153,13 @@ def test_one_ok_answer_in_the_latest_run_needs_no_retry(check):
 def test_batches_differ_by_their_sets_of_exact_texts(check):
     older = [{"code": "same", "name": "x"}, {"code": "text", "conceptSimilarity": "0.5"}, {"code": "gone"}]
     newer = [{"code": "new"}, {"code": "text", "conceptSimilarity": "0.50"}, *[{"code": "same"}] * 2, {"code": ""}]
-    landed = [response("constituents", "1", {"symbols": records}, batch) for batch, records in enumerate([[], older, newer])]
+    landed = [
+        response("constituents", "1", {"symbols": records}, batch) for batch, records in enumerate([[], older, newer])
+    ]
     expected = [("1", "gone", "vanished", 1, 0), ("1", "new", "appeared", 0, 1), ("1", "text", "changed", 1, 1)]
-    check("constituent_batch_diff", expected, feed_responses=[*landed, response("constituents", "1", batch_id=9, body="")])
+    check(
+        "constituent_batch_diff", expected, feed_responses=[*landed, response("constituents", "1", batch_id=9, body="")]
+    )
 
 
 def test_a_gap_counts_trading_days_between_two_returns(check):
@@ -150,13 +172,20 @@ def test_attribution_ranks_by_size_and_then_by_name(check):
     returns = [row for symbol in gains for row in quotes(symbol, "01-02", gains[symbol])]
     ranked = [("C", -2), ("A", 1), ("B", -1), ("F", 0.5), ("D", 0)]
     expected = [("AI", "01-31", place, *entry, 1) for place, entry in enumerate(ranked, start=1)]
-    check("return_attribution", expected, membership_log=[event("AI", s, "01-02") for s in "ABCDEF"], stock_returns=returns)
+    check(
+        "return_attribution",
+        expected,
+        membership_log=[event("AI", s, "01-02") for s in "ABCDEF"],
+        stock_returns=returns,
+    )
 
 
 def test_a_beta_needs_twenty_days_and_a_stock_that_moves(check):
     returns = quotes("A", "01-02", *range(20)) + quotes("B", "01-02", *[0] * 19) + quotes("C", "01-02", *[4] * 20)
     expected = [("AI", "A", 0.5, 20, 4, 1), *(("AI", s, 0.5, n, None, None) for s, n in zip("BCD", (19, 20, 0)))]
-    check("stock_concept_beta", expected, membership_log=[event("AI", s, "01-02") for s in "ABCD"], stock_returns=returns)
+    check(
+        "stock_concept_beta", expected, membership_log=[event("AI", s, "01-02") for s in "ABCD"], stock_returns=returns
+    )
 
 
 def test_compounding_cannot_lose_more_than_everything(check):
@@ -196,18 +225,31 @@ def test_an_event_on_a_closed_day_counts_once_from_the_next_trading_day(check):
 
 def test_factors_weigh_by_exposure_and_tied_scores_share_a_rank(check):
     pairs = [("AI", "A", 0.75), ("EV", "A", 0.25), ("EV", "B", 0.25), ("EV", "C", 0.5)]
-    log = [event(c, s, on, status, fit) for c, s, fit in pairs for on, status in (("01-02", "ADD"), ("02-02", "REMOVE"))]
+    log = [
+        event(c, s, on, status, fit) for c, s, fit in pairs for on, status in (("01-02", "ADD"), ("02-02", "REMOVE"))
+    ]
     returns = quotes("A", "01-31", 8, 3) + quotes("B", "01-31", 0, 1) + quotes("C", "01-31", 0, 2)
-    tables = {"membership_log": log, "stock_returns": returns, "raw_heat": breakout_on_january_21(), "concept_catalog": CATALOG}
+    tables = {
+        "membership_log": log,
+        "stock_returns": returns,
+        "raw_heat": breakout_on_january_21(),
+        "concept_catalog": CATALOG,
+    }
     scores = [("01-31", "A", 2, 0.75 * 8 + 0.25 * 2, 0.75), ("01-31", "B", 1, 2, 0), ("01-31", "C", 1, 2, 0)]
     check("stock_factor_scores", scores, **tables)
-    check("factor_rank_correlation", [("01-31", name, 3, math.sqrt(3) / 2) for name in ("attention", "momentum")], **tables)
+    check(
+        "factor_rank_correlation",
+        [("01-31", name, 3, math.sqrt(3) / 2) for name in ("attention", "momentum")],
+        **tables,
+    )
     check("factor_quintile_returns", [("01-31", 1, 1, 1, 1), ("01-31", 2, 1, 1, 2), ("01-31", 4, 1, 1, 3)], **tables)
 
 
 def test_forward_returns_start_the_day_after_a_breakout(check):
     returns = quotes("A", "01-21", 99, 10, -300, 5, 5, 5) + quotes("B", "01-22", 30, 300, -5, -5, -5)
-    tables = {"membership_log": [event("AI", "A", "01-02")], "raw_heat": breakout_on_january_21(), "concept_catalog": CATALOG}
+    tables = {
+        "membership_log": [event("AI", "A", "01-02")], "raw_heat": breakout_on_january_21(), "concept_catalog": CATALOG
+    }
     expected = [("AI", "01-21", 1, 10, 20), ("AI", "01-21", 5, -100, 20)]
     check("signal_forward_returns", expected, stock_returns=returns, **tables)
 

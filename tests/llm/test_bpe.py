@@ -4,7 +4,7 @@ import os
 import random
 import struct
 import sys
-from array import array
+from itertools import product
 
 import pytest
 import tokenizers
@@ -12,9 +12,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.brute_force import documents, kept_clashing_columns, prose, table, with_clashing_columns
+from themeloom.llm.arrays import to_lists
 from themeloom.llm.bpe import DEFAULT_TOKENIZER, Tokenizer, Vocabulary
 from themeloom.llm.jobs import bpe_round_trip, read_corpus_table
+from themeloom.llm.pretokens import character_classes, split_words
 
+FRAGMENTS = [*"aeinrstvmd''  \n\u3000-0🙂", "ll", "re", "<|endoftext|>"]
 ODD_TEXTS = [
     None,
     "",
@@ -48,16 +51,25 @@ def expected_ids(library, text):
     return library.encode(text or "", add_special_tokens=False).ids
 
 
-@settings(max_examples=400, deadline=None)
-@given(text=st.text() | st.text("aeinrst '\n-0", max_size=60))
-def test_any_text_gets_the_ids_of_the_library(encoder, library, text):
-    assert list(array("i", encoder.encode(text))) == expected_ids(library, text)
+@settings(max_examples=1000, deadline=None)
+@given(texts=st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=4))
+def test_any_texts_get_the_ids_of_the_library(encoder, library, texts):
+    assert encoder.encode(texts).to_pylist() == [expected_ids(library, text) for text in texts]
+
+
+def test_every_short_text_is_cut_into_the_words_of_the_library(library):
+    texts = ["".join(letters) for length in range(6) for letters in product("sl1' \né!", repeat=length)]
+    words, counts = split_words(texts, character_classes(), ())
+    expected = [
+        [text[slice(*span)].encode() for _, span in library.pre_tokenizer.pre_tokenize_str(text)] for text in texts
+    ]
+    assert to_lists(words, counts).to_pylist() == expected
 
 
 def test_recent_letters_and_digits_split_as_in_the_library(encoder, library):
     points = [0x558, 0x88F, 0xA7CB, 0x105C0, 0x11DE0, 0x323B0, *range(0xE000, sys.maxunicode, 499)]
     text = "".join(f"a{chr(point)}'s 1{chr(point)}'t " for point in points)
-    assert list(array("i", encoder.encode(text))) == expected_ids(library, text)
+    assert encoder.encode([text]).to_pylist() == [expected_ids(library, text)]
 
 
 def test_tokens_that_merging_never_reaches_are_not_used(spec):
@@ -68,7 +80,7 @@ def test_tokens_that_merging_never_reaches_are_not_used(spec):
     library, encoder = tokenizers.Tokenizer.from_str(json.dumps(small)), Vocabulary.from_json(small).encoder
     rng = random.Random(1)
     for text in ("".join(rng.choices("aabc", k=9)) for _ in range(300)):
-        assert list(array("i", encoder.encode(text))) == expected_ids(library, text)
+        assert encoder.encode([text]).to_pylist() == [expected_ids(library, text)]
 
 
 def test_other_kinds_of_tokenizer_are_refused(spec):

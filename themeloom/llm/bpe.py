@@ -9,36 +9,29 @@ time is linear in the length of a word, however long.
 import json
 import math
 import os
-import sys
-import unicodedata
 from array import array
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import cache, cached_property, lru_cache
-from itertools import groupby
+from functools import cached_property
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
-import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from themeloom.llm.arrays import from_lists, to_lists
+from themeloom.llm.arrays import from_lists, offsets_of, to_lists
 from themeloom.llm.frames import whole_text
+from themeloom.llm.pretokens import character_classes, split_words
 from themeloom.llm.workers import prepare_workers
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# The word pattern of byte-level tokenizers, with places for the classes of letters and of numbers.
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+"
 # The bytes that a tokenizer file writes as themselves. The others count up from U+0100.
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _N_BYTES = 256
-_CACHED_PAIRS = 1 << 17
-_CACHED_WORD_BYTES = 64 << 20
-_BYTES_PER_CACHE_ENTRY = 120
+_REMEMBERED_PAIRS, _REMEMBERED_WORDS = 200_000, 400_000
+_LONGEST_REMEMBERED_WORD = 32
 
 
 class Tokenizer:
@@ -57,8 +50,7 @@ class Tokenizer:
 
         @F.arrow_udf("ARRAY<INT>")
         def encode_texts(texts: pa.Array) -> pa.Array:
-            packed = [vocabulary.value.encoder.encode(text) for text in texts.to_pylist()]
-            return to_lists(np.frombuffer(b"".join(packed), np.int32), np.array([len(ids) // 4 for ids in packed]))
+            return vocabulary.value.encoder.encode(texts.to_pylist())
 
         # Marked so that the optimizer does not repeat the call wherever the column is used.
         return rows.withColumn(into, encode_texts.asNondeterministic()(whole_text(text)))
@@ -87,7 +79,7 @@ class Vocabulary:
     ids: dict[str, int]
     merges: list[tuple[str, str]]
     special_ids: dict[str, int]
-    word_pattern: str
+    character_classes: np.ndarray
 
     @classmethod
     def from_json(cls, spec: dict) -> "Vocabulary":
@@ -109,7 +101,7 @@ class Vocabulary:
             ids={token.translate(to_bytes): token_id for token, token_id in model["vocab"].items()},
             merges=[(left.translate(to_bytes), right.translate(to_bytes)) for left, right in pairs],
             special_ids={token["content"]: token["id"] for token in added},
-            word_pattern=_WORD_PATTERN.format(L=_character_class("L"), N=_character_class("N")),
+            character_classes=character_classes(),
         )
 
     @cached_property
@@ -126,7 +118,7 @@ class Vocabulary:
 
 
 class PrefixEncoder:
-    """Encodes one text at a time. Tokens go by rank: the bytes first, then the merges in their order."""
+    """Encodes a batch of texts. Tokens go by rank: the bytes first, then the merges in their order."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._parts: list[tuple[int, int]] = [(byte, byte) for byte in range(_N_BYTES)]
@@ -138,49 +130,41 @@ class PrefixEncoder:
         for token, rank in ranks.items():
             self._automaton.add_word(token, rank)
         self._automaton.make_automaton()
-        self._compatible = lru_cache(_CACHED_PAIRS)(self._stay_apart)
-
-        self._words = regex.compile(vocabulary.word_pattern, regex.VERSION1)
-        self._special_ids = vocabulary.special_ids
-        longest_first = sorted(vocabulary.special_ids, key=len, reverse=True)
-        self._specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        self._cache: dict[str, bytes] = {}
-        self._cache_bytes = 0
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text, packed as 32-bit integers."""
-        packed = bytearray()
-        cached = self._cache.get
-        for place, piece in enumerate(self._specials.split(text)):
-            if place % 2:
-                packed += array("i", [self._special_ids[piece]])
-            else:
-                for word in self._words.findall(piece, concurrent=False):
-                    packed += cached(word) or self._encode_word(word)
-        return bytes(packed)
-
-    def _encode_word(self, word: str) -> bytes:
-        last = self._last_tokens(word.encode().decode("latin-1"))
+        self._compatible = _Memo(lambda pair: self._stay_apart(*divmod(pair, len(ranks))), _REMEMBERED_PAIRS)
+
+        self._vocabulary = vocabulary
+        self._special_ids = {token.encode(): token_id for token, token_id in vocabulary.special_ids.items()}
+        self._encoded = _Memo(self._encode_word, _REMEMBERED_WORDS, lambda word: len(word) <= _LONGEST_REMEMBERED_WORD)
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """The ids of each text. Each distinct word is encoded once."""
+        words, counts = split_words(texts, self._vocabulary.character_classes, self._vocabulary.special_ids)
+        words = words.dictionary_encode()
+        distinct = map(self._encoded.__getitem__, words.dictionary.to_numpy(zero_copy_only=False))
+        packed = pa.array(list(distinct), pa.large_binary()).take(words.indices)
+        lengths = np.diff(offsets_of(pc.binary_length(packed).to_numpy())[offsets_of(counts)]) // 4
+        return to_lists(np.frombuffer(packed.buffers()[2], np.int32, lengths.sum()), lengths)
+
+    def _encode_word(self, word: bytes) -> bytes:
+        """The ids of a word, packed as 32-bit integers."""
+        if word in self._special_ids:
+            return array("i", [self._special_ids[word]]).tobytes()
+        last = self._last_tokens(word.decode("latin-1"))
         ids, end = array("i"), len(last) - 1
         while end >= 0:
             ids.append(self._ids[last[end]])
             end -= self._lengths[last[end]]
         ids.reverse()
-        if self._cache_bytes > _CACHED_WORD_BYTES:
-            self._cache.clear()
-            self._cache_bytes = 0
-        packed = self._cache[word] = ids.tobytes()
-        self._cache_bytes += _BYTES_PER_CACHE_ENTRY + len(last) + len(packed)
-        return packed
+        return ids.tobytes()
 
     def _last_tokens(self, word: str) -> list[int]:
         """For each prefix of `word`, the rank of the last token of its encoding."""
         last: list[int] = []
-        lengths, compatible, unsolved = self._lengths, self._compatible, 0
+        lengths, n_tokens, compatible, unsolved = self._lengths, len(self._lengths), self._compatible, 0
         for end, token in self._automaton.iter(word):
             if end == unsolved:
                 before = end - lengths[token]
-                if before < 0 or compatible(last[before], token):
+                if before < 0 or compatible[last[before] * n_tokens + token]:
                     last.append(token)
                     unsolved += 1
         return last
@@ -216,13 +200,17 @@ class PrefixEncoder:
         return ranks
 
 
-@cache
-def _character_class(category: str) -> str:
-    """A Unicode category as `tokenizers` knows it. Its tables can be older than those of `regex`."""
-    members = regex.findall(rf"\p{{{category}}}", "".join(map(chr, range(sys.maxunicode + 1))))
-    recent = "".join(member for member in members if unicodedata.category(member) == "Cn")
-    splitter = tokenizers.pre_tokenizers.Split(tokenizers.Regex(rf"\p{{{category}}}+"), "removed")
-    unknown = "".join(piece for piece, _ in splitter.pre_tokenize_str(recent))
-    runs = ([member for _, member in run] for _, run in groupby(enumerate(unknown), lambda at: ord(at[1]) - at[0]))
-    excluded = "".join(f"{run[0]}-{run[-1]}" for run in runs)
-    return rf"[\p{{{category}}}--[[^\x00-\xff]&&[{excluded}]]]" if excluded else rf"\p{{{category}}}"
+class _Memo(dict):
+    """The results of a function. When full it forgets the later half, since frequent keys tend to come early."""
+
+    def __init__(self, compute: Callable, capacity: int, is_worth_keeping: Callable = lambda key: True):
+        self._compute, self._capacity, self._is_worth_keeping = compute, capacity, is_worth_keeping
+
+    def __missing__(self, key):
+        if len(self) >= self._capacity:
+            while len(self) > self._capacity // 2:
+                self.popitem()
+        value = self._compute(key)
+        if self._is_worth_keeping(key):
+            self[key] = value
+        return value

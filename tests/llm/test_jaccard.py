@@ -35,6 +35,7 @@ def odd_corpus():
     texts += [edited(rng, base, rng.randrange(6)) for _ in range(70)]
     texts += [f"{line} {prose(rng, rng.randrange(1, 25))}" for _ in range(40)]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 12)]
+    texts += [f"{start} {number}" for start in (line, "a b c d e f g h") for number in range(4)]
     long_text = prose(rng, 20_000)
     ids = rng.sample(range(1000), len(texts))
     return [*zip(ids, texts), (None, base), (None, "alone"), (2000, long_text), *[(2001, long_text + " more")] * 2]
@@ -45,6 +46,12 @@ def as_sets(sets):
     return set_relations.Sets(sizes, offsets_of(sizes), np.concatenate([sorted(tokens) for tokens in sets]))
 
 
+def count_blocks_and_tiles(spark, texts, merge_variants):
+    docs = documents(spark, enumerate(texts))
+    _, _, tiles = JaccardJoin(block_shingles=4000)._tiles(docs, docs.doc_id, merge_variants)
+    return tiles.selectExpr("count_if(right IS NULL)", "count(*)").first()
+
+
 @pytest.mark.parametrize("threshold", ["1/5", "1/2", "3/4", "9/10", "1"])
 @pytest.mark.parametrize("first_indexed", [0, 30])
 def test_a_tile_gives_exactly_the_similar_pairs(threshold, first_indexed):
@@ -87,6 +94,20 @@ def test_pairs_link_the_first_copies_of_different_sets(spark):
     assert sorted(JaccardJoin(block_shingles=700).pairs(documents(spark, corpus)).collect()) == sorted(expected)
 
 
+def test_a_passage_in_every_document_does_not_pair_all_blocks(spark):
+    rng = random.Random(5)
+    passage = prose(rng, 120)
+    texts = [f"{own} {passage} {ending}" for own in (prose(rng, 60) for _ in range(300)) for ending in "ab"]
+    n_blocks, n_tiles = count_blocks_and_tiles(spark, texts, merge_variants=False)
+    assert n_blocks > 20 and n_tiles < 2 * n_blocks
+
+
+def test_a_flood_of_pages_from_one_template_is_compared_once(spark):
+    template = prose(random.Random(6), 100)
+    texts = [f"{template} page {number}" for number in range(3000)]
+    assert count_blocks_and_tiles(spark, texts, merge_variants=True) == (1, 1)
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(random.Random(4), 200)
     corpus = [

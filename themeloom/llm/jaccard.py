@@ -21,7 +21,6 @@ from themeloom.llm.links import TALLY_SCHEMA, Tally, link_groups, named_pairs, t
 from themeloom.llm.set_relations import Sets, similar_sets
 from themeloom.llm.shingle_counts import shared_shingles
 from themeloom.llm.workers import prepare_workers
-from themeloom.scaling.skew import lookup_join
 
 
 @dataclass(frozen=True)
@@ -52,7 +51,7 @@ class JaccardJoin:
 
     def pairs(self, docs: DataFrame) -> DataFrame:
         """Rows (id_a, id_b, jaccard) for the links between different sets, each named by its least doc_id."""
-        _, items, tiles = self._tiles(docs, F.col("doc_id"))
+        _, items, tiles = self._tiles(docs, F.col("doc_id"), merge_variants=False)
         threshold = self._ratio
 
         def list_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,7 +79,7 @@ class JaccardJoin:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
     def _grouped(self, docs: DataFrame, member: Column) -> DataFrame:
-        members, items, tiles = self._tiles(docs, member)
+        members, items, tiles = self._tiles(docs, member, merge_variants=True)
         threshold = self._ratio
 
         def tally_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,12 +88,13 @@ class JaccardJoin:
 
         return link_groups(members, items, tiles.mapInArrow(tally_links, TALLY_SCHEMA))
 
-    def _tiles(self, docs: DataFrame, member: Column) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def _tiles(self, docs: DataFrame, member: Column, merge_variants: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The documents with their items, the distinct items, and the pairs of blocks to join."""
         prepare_workers(docs.sparkSession)
         n_bytes = F.octet_length("text").alias("n_bytes")
         members = stored(docs.select(member.alias("member"), digest(whole_text()).alias("text_key"), n_bytes))
-        texts = stored(shared_shingles(docs, members.agg(F.sum("n_bytes")).first()[0] or 0, self.width, self._ratio))
+        texts = shared_shingles(docs, members.agg(F.sum("n_bytes")).first()[0] or 0, self.width, self._ratio)
+        texts = stored(self._with_variants_merged(texts) if merge_variants else texts)
         members = stored(members.join(texts, "text_key").select("member", "item", "size"))
         items = members.where("item IS NOT NULL").groupBy("item")
         items = stored(items.agg(F.count("*").alias("copies"), F.min("member").alias("first")))
@@ -105,19 +105,47 @@ class JaccardJoin:
         blocks = stored(sets.groupBy("block").agg(F.sort_array(F.collect_list(entry)).alias("sets")))
         return members, items, tiles_of(self._block_pairs(sets), blocks)
 
+    def _with_variants_merged(self, texts: DataFrame) -> DataFrame:
+        """Make one item of the linked sets of one size that differ only in shingles which no other text has.
+
+        Such variants, like the pages of one template, have exactly the same links, so they count as copies.
+        """
+        numerator, denominator = self._ratio.as_integer_ratio()
+        are_linked = F.expr(f"{denominator}L * size(tokens) >= {numerator} * (2 * size - size(tokens)) AND size > 0")
+        return texts.withColumn(
+            "item", F.when(are_linked, digest(F.to_json(F.struct("size", "tokens")))).otherwise(F.col("item"))
+        )
+
     def _in_blocks(self, sets: DataFrame) -> DataFrame:
-        """Give each set a `block`, in which it is likely to find similar ones."""
-        # Similar sets tend to agree on their least hash. The commonest shingles would unite unrelated ones.
-        family = "array_min(slice(tokens, 1, int(size(tokens) DIV 2 + 1))) AS family"
-        sets = stored(sets.selectExpr("item", "size", "copies", "tokens", "bigint(size(tokens)) AS n_shared", family))
-        families = sets.groupBy("family").agg(F.expr(f"sum(n_shared) DIV {self.block_shingles} + 1 AS n_blocks"))
-        sets = lookup_join(sets, stored(families.where("n_blocks > 1")), "family", how="left")
-        return sets.withColumn("block", F.expr("xxhash64(family, pmod(xxhash64(item), coalesce(n_blocks, 1)))"))
+        """Give each set a `block`, in which it is likely to find the sets that are like it.
+
+        Similar sets tend to agree on their least hash. That of the middle shingles names a `family`, which may be
+        unrelated sets around one passage. That of the rarest names the `kin` within it, who stay together if a
+        family is divided.
+        """
+
+        def least_token(name: str, first_quarter: int, n_quarters: int) -> str:
+            first, length = (f"int(n_shared * {quarters} DIV 4) + 1" for quarters in (first_quarter, n_quarters))
+            return f"array_min(slice(tokens, {first}, {length})) AS {name}"
+
+        def n_parts(key: str, part_shingles: int) -> DataFrame:
+            parts = named.groupBy(key).agg(F.expr(f"sum(n_shared) DIV {part_shingles} + 1 AS {key}_parts"))
+            return stored(parts.where(f"{key}_parts > 1"))
+
+        sets = sets.selectExpr("item", "size", "copies", "tokens", "bigint(size(tokens)) AS n_shared")
+        named = stored(sets.selectExpr("*", least_token("kin", 0, 1), least_token("family", 1, 2)))
+        piece = "xxhash64(kin, pmod(xxhash64(item), coalesce(kin_parts, 1)))"
+        return (
+            named.join(n_parts("kin", self.block_shingles // 4 + 1), "kin", "left")
+            .join(n_parts("family", self.block_shingles), "family", "left")
+            .withColumn("block", F.expr(f"xxhash64(family, pmod({piece}, coalesce(family_parts, 1)))"))
+        )
 
     def _block_pairs(self, sets: DataFrame) -> DataFrame:
         """The blocks (a, b) in which two sets could have their first common token and still be similar.
 
         A token's `reach` is the size of the largest set that could be similar with only the tokens from there on.
+        The smaller set of a pair must reach at least its own size, which few of the listed tokens do.
         """
         numerator, denominator = self._ratio.as_integer_ratio()
         prefix = f"slice(tokens, 1, CAST(n_shared - (size * {numerator} - 1) DIV {denominator} AS INT))"
@@ -126,8 +154,9 @@ class JaccardJoin:
         bounds = F.expr("min(size) AS size"), F.expr(f"max({reach}) AS reach")
         lists = stored(entries.groupBy("token", "block").agg(*bounds))
         left, right = (lists.toDF("token", side, f"size_{side}", f"reach_{side}") for side in "ab")
-        met = left.join(right, "token").where("a < b AND size_a <= reach_b AND size_b <= reach_a")
-        return met.select("a", "b").distinct()
+        met = left.where("size_a <= reach_a").join(right, "token")
+        within_reach = met.where("a != b AND size_a <= reach_b AND size_b <= reach_a")
+        return within_reach.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 class _Tile:

@@ -1,7 +1,6 @@
 """What jobs need from the cluster: a shared folder, reliable checkpoints and concurrent actions."""
 
 import tempfile
-import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -9,6 +8,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from themeloom.sources.folders import Folder
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may do without the setting."""
@@ -30,14 +31,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as a Parquet table, whose true size the planner then knows.
+    """Like `materialize`, but as a Parquet table, whose true size the planner then knows. It goes with the application.
 
     Loops whose state is joined with itself need this. A checkpoint inherits the estimated size of its
     plan, and every join multiplies estimates, so after a few passes planning takes longer than the work.
     """
     spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    path = Folder(spark, shared_folder(spark)).write_scratch(rows.write.parquet)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -2,12 +2,13 @@
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder whose entries appear whole or not at all. Nothing is ever deleted or overwritten.
+    """A folder whose entries appear whole or not at all. No published entry is ever deleted or overwritten.
 
     An entry is written under a hidden name and then renamed. That needs a file system whose rename
     is atomic, and one writer per folder at a time.
@@ -42,6 +43,13 @@ class Folder:
         if self.has(name) or not self._files.rename(self._entry(staged), self._entry(name)):
             raise FileExistsError(f"could not publish {self.path_of(name)}; is another writer running?")
 
+    def write_scratch(self, write: Callable[[str], None]) -> str:
+        """Let `write` fill a new entry that is removed when the application ends, and return its path."""
+        name = f"scratch-{uuid.uuid4().hex}"
+        write(self.path_of(name))
+        self._files.deleteOnExit(self._entry(name))
+        return self.path_of(name)
+
     def write_json(self, name: str, content: dict) -> None:
         """Publish a small JSON file."""
         self.write_bytes(name, json.dumps(content).encode())

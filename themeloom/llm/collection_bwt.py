@@ -1,11 +1,13 @@
 """The suffix array and common-prefix lengths of a collection of strings, built column by column.
 
 The method is that of Bauer, Cox, Rosone and Sciortino, "Lightweight LCP Construction for Next-Generation
-Sequencing Datasets" (2012). Round j inserts the suffix of length j of every string. It reads the file of the
-previous round from front to back and writes the next one, and on the way notes where the Burrows-Wheeler
-transform holds the symbols that the following round prepends. Suffixes are never compared.
+Sequencing Datasets" (2012). Pass j inserts the suffix of length j of every string. It reads the file of the
+previous pass from front to back and writes the next one, and on the way notes where the Burrows-Wheeler
+transform holds the symbols that the following pass prepends. Suffixes are never compared.
 """
 
+import math
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -26,13 +28,13 @@ def build_suffix_array(symbols: np.ndarray, work_dir: str, block_rows: int = 1 <
     """The starts of all suffixes in sorted order, and how many symbols each shares with the one before.
 
     `symbols` holds the strings one after another as small positive integers, each closed by `END`. End marks
-    sort by their place and match nothing. The files of the rounds live in a new folder under `work_dir`.
+    sort by their place and match nothing. The files of the passes live in a new folder under `work_dir`.
     """
     ends = np.flatnonzero(symbols == END)
     nothing_shared = np.zeros(len(ends), np.int32)
     column = _Column(np.arange(len(ends)), ends, nothing_shared, nothing_shared)
     n_starting_with = np.zeros(symbols.max(initial=END) + 1, np.int64)
-    with _RoundFiles(work_dir, block_rows) as files:
+    with _PassFiles(work_dir, block_rows) as files:
         while len(column.rows):
             # Before a string's first symbol stands the end mark of its neighbour.
             prepended = symbols[column.suffixes - 1]
@@ -47,7 +49,7 @@ def build_suffix_array(symbols: np.ndarray, work_dir: str, block_rows: int = 1 <
 
 @dataclass(frozen=True)
 class _Column:
-    """One round's suffixes by ascending row, with their common prefixes with the rows above and below."""
+    """The suffixes of one pass by ascending row, with their common prefixes with the rows above and below."""
 
     rows: np.ndarray
     suffixes: np.ndarray
@@ -128,16 +130,17 @@ def _range_minima(values: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) ->
     return minima
 
 
-class _RoundFiles:
-    """The file of the latest round, in a folder of its own that is removed afterwards."""
+class _PassFiles:
+    """The file of the latest pass, in a folder of its own that is removed afterwards."""
 
     def __init__(self, work_dir: str, block_rows: int):
-        self._files, parent = fs.FileSystem.from_uri(work_dir)
-        self._folder = f"{parent}/rounds-{uuid.uuid4().hex}"
+        # Hadoop's schemes for S3 are one to Arrow.
+        self._files, parent = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", work_dir))
+        self._folder = f"{parent}/suffixes-{uuid.uuid4().hex}"
         self._block_rows = block_rows
-        self._round = 0
+        self._n_passes = 0
 
-    def __enter__(self) -> "_RoundFiles":
+    def __enter__(self) -> "_PassFiles":
         self._files.create_dir(self._folder)
         return self
 
@@ -145,22 +148,21 @@ class _RoundFiles:
         self._files.delete_dir(self._folder)
 
     def read(self) -> Iterator[_Block]:
-        """The rows in blocks; before the first round, one empty block."""
-        if not self._round:
+        """The rows in blocks; before the first pass, one empty block."""
+        if not self._n_passes:
             yield tuple(np.empty((3, 0), np.int32))
             return
-        with self._files.open_input_stream(f"{self._folder}/{self._round}") as file:
+        with self._files.open_input_stream(f"{self._folder}/{self._n_passes}") as file:
             for batch in pa.ipc.open_stream(file):
                 yield tuple(field.to_numpy() for field in batch.columns)
 
     def replace(self, blocks: Iterable[_Block]) -> None:
-        """Write the next round's file, then drop the previous one."""
-        with self._files.open_output_stream(f"{self._folder}/{self._round + 1}") as file:
+        """Write the next file, cutting blocks that have grown too large into equal pieces, and drop the last one."""
+        with self._files.open_output_stream(f"{self._folder}/{self._n_passes + 1}") as file:
             with pa.ipc.new_stream(file, _ROWS) as writer:
                 for block in blocks:
-                    n_rows = len(block[0])
-                    n_pieces = -(-n_rows // self._block_rows)
-                    writer.write_table(pa.table(list(block), schema=_ROWS), max_chunksize=-(-n_rows // n_pieces))
-        if self._round:
-            self._files.delete_file(f"{self._folder}/{self._round}")
-        self._round += 1
+                    rows = pa.table(list(block), schema=_ROWS)
+                    writer.write_table(rows, math.ceil(len(rows) / math.ceil(len(rows) / self._block_rows)))
+        if self._n_passes:
+            self._files.delete_file(f"{self._folder}/{self._n_passes}")
+        self._n_passes += 1

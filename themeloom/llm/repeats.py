@@ -38,7 +38,7 @@ class RepeatFinder:
     """
 
     window: int = WINDOW_BYTES
-    collection_bytes: int = 4 << 20
+    collection_bytes: int = 2 << 20
     crowd: int = 1000
     work_dir: str | None = None
 

@@ -13,16 +13,16 @@ from array import array
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from themeloom.llm.arrays import from_lists, offsets_of, to_lists
-from themeloom.llm.frames import whole_text
+from themeloom.llm.arrays import from_lists, offsets_of, run_heads, to_lists
 from themeloom.llm.pretokens import character_classes, split_words
 from themeloom.llm.workers import prepare_workers
 
@@ -30,6 +30,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # The bytes that a tokenizer file writes as themselves. The others count up from U+0100.
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _N_BYTES = 256
+_BYTES_AT_A_TIME = 2 << 20
 _REMEMBERED_PAIRS, _REMEMBERED_WORDS = 200_000, 400_000
 _LONGEST_REMEMBERED_WORD = 32
 
@@ -50,10 +51,10 @@ class Tokenizer:
 
         @F.arrow_udf("ARRAY<INT>")
         def encode_texts(texts: pa.Array) -> pa.Array:
-            return vocabulary.value.encoder.encode(texts.to_pylist())
+            return vocabulary.value.encode(texts)
 
         # Marked so that the optimizer does not repeat the call wherever the column is used.
-        return rows.withColumn(into, encode_texts.asNondeterministic()(whole_text(text)))
+        return rows.withColumn(into, encode_texts.asNondeterministic()(text))
 
     def decode(self, rows: DataFrame, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
         """Add the text that the ids spell. Null and unknown ids spell nothing, and broken UTF-8 becomes U+FFFD."""
@@ -61,16 +62,22 @@ class Tokenizer:
 
         @F.arrow_udf("STRING")
         def decode_ids(lists: pa.Array) -> pa.Array:
-            spellings = vocabulary.value.spellings
-            ids, counts = from_lists(lists)
-            ids = ids.fill_null(-1).to_numpy()
-            nothing = len(spellings) - 1
-            pieces = spellings.take(np.where((ids >= 0) & (ids < nothing), ids, nothing))
-            joined = pc.binary_join(to_lists(pieces, counts), b"")
-            return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+            return vocabulary.value.decode(lists)
 
         return rows.withColumn(into, decode_ids(ids))
 
+    def round_trip(self, text: Column) -> Column:
+        """Encode and decode in one step: the `ids` as little-endian 32-bit integers, and the `decoded` text."""
+        vocabulary = self._vocabulary
+
+        @F.arrow_udf("STRUCT<ids: BINARY, decoded: STRING>")
+        def encode_and_decode(texts: pa.Array) -> pa.Array:
+            lists = vocabulary.value.encode(texts)
+            packed = pa.array([ids.values.to_numpy().astype("<u4").tobytes() for ids in lists], pa.binary())
+            return pa.StructArray.from_arrays([packed, vocabulary.value.decode(lists)], ["ids", "decoded"])
+
+        return encode_and_decode.asNondeterministic()(text)
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -104,13 +111,28 @@ class Vocabulary:
             character_classes=character_classes(),
         )
 
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text; null is the empty text."""
+        texts = texts.fill_null("")
+        slices = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // _BYTES_AT_A_TIME
+        bounds = pairwise([*np.flatnonzero(run_heads(slices)), len(texts)])
+        return pa.concat_arrays([self.encoder.encode(texts[start:end].to_pylist()) for start, end in bounds])
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The text that each list of ids spells."""
+        ids, counts = from_lists(lists)
+        ids, nothing = ids.fill_null(-1).to_numpy(), len(self._spellings) - 1
+        pieces = self._spellings.take(np.where((ids >= 0) & (ids < nothing), ids, nothing))
+        joined = pc.binary_join(to_lists(pieces, counts), b"")
+        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+
     @cached_property
     def encoder(self) -> "PrefixEncoder":
         """The encoder, which a worker builds once and keeps with the broadcast."""
         return PrefixEncoder(self)
 
     @cached_property
-    def spellings(self) -> pa.Array:
+    def _spellings(self) -> pa.Array:
         """The bytes of each id, followed by one empty entry."""
         known = {token_id: token.encode("latin-1") for token, token_id in self.ids.items()}
         known |= {token_id: token.encode() for token, token_id in self.special_ids.items()}

@@ -1,13 +1,8 @@
 """The corpus operators applied to the tables of a data folder."""
 
-import hashlib
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from themeloom.llm.arrays import from_lists, offsets_of
 from themeloom.llm.bpe import Tokenizer
 from themeloom.llm.chat import prefix_examples
 from themeloom.llm.embeddings import CosineJoin
@@ -44,13 +39,13 @@ def standard_mix(docs: DataFrame) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_path: str | None = None) -> DataFrame:
     """Encode every document and decode it again; report the number of tokens and the digests of ids and text."""
-    tokenizer = Tokenizer(spark, tokenizer_path)
-    coded = tokenizer.decode(tokenizer.encode(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")))
-    return coded.select(
+    coded = Tokenizer(spark, tokenizer_path).round_trip(F.col("text"))
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", coded.alias("coded"))
+    return docs.selectExpr(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _ids_sha256(F.col("token_ids")).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "length(coded.ids) DIV 4 AS n_tokens",
+        "sha2(coded.ids, 256) AS ids_sha256",
+        "sha2(coded.decoded, 256) AS decoded_sha256",
     )
 
 
@@ -124,13 +119,3 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def _default_url_rules(spark: SparkSession) -> DataFrame:
     listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
     return spark.range(1, numPartitions=1).select(F.inline(listed)).toDF("host", "path", "verdict")
-
-
-def _ids_sha256(token_ids: Column) -> Column:
-    @F.arrow_udf("STRING")
-    def digest_ids(lists: pa.Array) -> pa.Array:
-        ids, counts = from_lists(lists)
-        pieces = np.split(ids.to_numpy().astype("<u4"), offsets_of(counts)[1:-1])
-        return pa.array([hashlib.sha256(piece).hexdigest() for piece in pieces], pa.string())
-
-    return digest_ids(token_ids)

@@ -15,6 +15,7 @@ from themeloom.graphs.components import connected_components
 from themeloom.graphs.distances import steps_from
 from themeloom.graphs.network import Network
 from themeloom.graphs.peers import closest_peers
+from themeloom.graphs.suggestions import suggest_concepts
 from themeloom.models.clusters import cluster_vectors
 from themeloom.models.emerging import emerging_groups
 from themeloom.models.neighbours import nearest_neighbours
@@ -118,6 +119,13 @@ def test_peers_are_refined_until_the_measured_quality_holds(spark):
     assert np.sum(rows_of(found, "cosine")) >= 0.93 * np.sort(profiles @ profiles.T - np.eye(300))[:, -5:].sum()
 
 
+def test_walks_go_on_until_the_scores_are_as_exact_as_asked(spark):
+    edges = [("large", str(n)) for n in range(201)] + [("rare" if n < 10 else "common", str(n)) for n in range(200)]
+    suggested = suggest_concepts(Network.of(spark.createDataFrame(edges, EDGES)), max_error=0.003)
+    scores = dict(rows_of(suggested.where("symbol = '200'"), "concept", "score"))
+    assert scores == pytest.approx({"common": 0.95, "rare": 0.05}, abs=0.01)
+
+
 def test_neighbour_search_keeps_going_when_the_first_pass_is_poor(spark):
     matrix, vectors = random_vectors(spark, 600, 20)
     found = rows_of(nearest_neighbours(vectors, 3, block_size=8, n_probes=64), "correlation")

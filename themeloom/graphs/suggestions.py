@@ -13,14 +13,15 @@ from themeloom.scaling.skew import HotKeys
 _WALKS_PER_SWEEP = 32
 
 
-def suggest_concepts(network: Network, n_suggestions: int = 10, max_error: float = 0.15) -> DataFrame:
+def suggest_concepts(network: Network, n_suggestions: int = 10, max_error: float = 0.01) -> DataFrame:
     """Per stock, the (place, concept, score) of the most likely concepts that it has no edge to.
 
     The score is the chance that a random walk from the stock, over one of its concepts and a fellow
     member, ends on the concept. It is estimated by sending walks down every edge, which costs the same
     per edge however large a concept is; the exact chance would pair all members of each concept. Walks
-    are added until the standard errors of the listed scores add up to at most `max_error` of those scores.
-    Steps are drawn by hashing, so a rerun gives the same result. Popularity breaks ties and fills short lists.
+    are added until the mean standard error of the listed scores is at most `max_error`, which takes no more
+    of them in a larger network. Steps are drawn by hashing, so a rerun gives the same result. Popularity
+    breaks ties and fills short lists.
     """
     sizes = network.edges.groupBy("concept").agg(F.expr("count(*) AS size"))
     degrees = network.edges.groupBy("symbol").agg(F.expr("count(*) AS degree"))
@@ -44,12 +45,12 @@ def suggest_concepts(network: Network, n_suggestions: int = 10, max_error: float
             .join(network.edges, ["symbol", "concept"], "left_anti")
         )
         listed = tally.withColumn("tie_break", F.expr("coalesce(0.5D / rank, 0D)")).selectExpr("*", place)
-        listed = materialize(listed.where(f"place <= {n_suggestions}"))
+        listed = materialize(listed.where(f"place <= {n_suggestions}").join(degrees, "symbol"))
         # The variance of a count of visits is at most its mean.
-        error = listed.selectExpr("coalesce(try_divide(sum(sqrt(visits)), sum(visits)), 0D)").first()[0]
+        error = listed.selectExpr("coalesce(avg(sqrt(visits) / degree), 0D)").first()[0] / walks.stop
         if error <= max_error:
             score = f"(visits + tie_break) / degree / {walks.stop} AS score"
-            return listed.join(degrees, "symbol").selectExpr("symbol", "place", "concept", score)
+            return listed.selectExpr("symbol", "place", "concept", score)
         walks = range(walks.stop, walks.stop * math.ceil((error / max_error) ** 2))
 
 

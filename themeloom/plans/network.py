@@ -78,7 +78,7 @@ def approx_stock_peers(
 
 
 def member_suggestions(
-    spark: SparkSession, data_dir: str, *, as_of: date = TRAINING_END, n_suggestions: int = 10, max_error: float = 0.15
+    spark: SparkSession, data_dir: str, *, as_of: date = TRAINING_END, n_suggestions: int = 10, max_error: float = 0.01
 ) -> DataFrame:
     """Suggest concepts for each stock that it has had no event in, using only the log up to a date."""
     events = membership.events_until(read_table(spark, data_dir, "membership_log"), as_of)

@@ -1,10 +1,13 @@
 """Turn conversations into training examples, one per reply, with only built-in Spark functions."""
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from themeloom.functions.evaluation import let
 from themeloom.llm.frames import whole_text
 from themeloom.scaling.runtime import spread
 
@@ -32,12 +35,13 @@ class ChatTemplate:
     def escape(self, text: Column) -> Column:
         """Defuse the control strings in a text."""
         pattern = "|".join(rf"\Q{control[0]}\E(?=\\*+\Q{control[1:]}\E)" for control in self._controls)
-        return F.regexp_replace(text, pattern, r"$0\\")
+        may_hold_one = reduce(or_, map(text.contains, sorted({control[0] for control in self._controls})))
+        return F.when(may_hold_one, F.regexp_replace(text, pattern, r"$0\\")).otherwise(text)
 
     def unescape(self, text: Column) -> Column:
         """The inverse of `escape`."""
         pattern = "|".join(rf"(?<=\Q{control[0]}\E\\)(?=\\*+\Q{control[1:]}\E)" for control in self._controls)
-        return F.regexp_replace(text, rf"\\(?:{pattern})", "")
+        return F.when(text.contains("\\"), F.regexp_replace(text, rf"\\(?:{pattern})", "")).otherwise(text)
 
     def render(self, role: Column, text: Column) -> Column:
         """One turn, with its role and text escaped."""
@@ -46,11 +50,13 @@ class ChatTemplate:
 
     def parse(self, formatted: Column) -> Column:
         """The turns of a formatted text, as an array of (role, text)."""
-        pieces = F.filter(F.split(formatted, rf"\Q{self.turn_end}\E"), lambda piece: piece != "")
-        halves = F.transform(pieces, lambda piece: F.split(piece, rf"\Q{self.turn_start}\E|\Q{self.role_end}\E"))
-        return F.transform(
-            halves, lambda half: F.struct(self.unescape(half[1]).alias("role"), self.unescape(half[2]).alias("text"))
-        )
+
+        def read_turn(piece: Column) -> Column:
+            role = F.substring_index(F.substring_index(piece, self.role_end, 1), self.turn_start, -1)
+            text = F.substring_index(piece, self.role_end, -1)
+            return F.struct(let(role, self.unescape).alias("role"), let(text, self.unescape).alias("text"))
+
+        return F.transform(F.array_remove(F.split(formatted, rf"\Q{self.turn_end}\E"), ""), read_turn)
 
     @property
     def _controls(self) -> tuple[str, ...]:

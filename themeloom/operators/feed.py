@@ -1,12 +1,14 @@
 """Landed answers of the upstream feed: classify them, pick the current ones and flatten their payloads."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from themeloom import schemas
 from themeloom.functions import json_text
 from themeloom.functions.evaluation import compute_once
-from themeloom.scaling.runtime import materialize, scratch_table, spread
+from themeloom.scaling.runtime import concurrently, materialize, scratch_table, spread
 
 FAILURES = ("http_error", "malformed", "auth_error", "api_error")
 PER_CONCEPT_ENDPOINTS = ("constituents", "heat", "news")
@@ -43,13 +45,16 @@ def latest_fetches(responses: DataFrame) -> DataFrame:
     fetch and not the history.
     """
     latest = _latest_batches(responses)
-    *older, newest = sorted(row.batch_id for row in latest.select("batch_id").distinct().collect()) or [0]
+    # Stored, so that the planner knows when the list is small enough to spare the bodies a shuffle.
+    batches, latest = concurrently(
+        responses.sparkSession, latest.select("batch_id").distinct().collect, partial(scratch_table, latest)
+    )
+    *older, newest = sorted(row.batch_id for row in batches) or [0]
     fetched = responses.where(F.col("batch_id") == newest)
     if not older:
         return fetched
-    # Stored, so that the planner knows when the list is small enough to spare the bodies a shuffle.
-    left_behind = scratch_table(latest.where(F.col("batch_id") < newest))
-    return fetched.union(_in_fetches(responses.where(F.col("batch_id").isin(older)), left_behind))
+    is_older = F.col("batch_id").isin(older)
+    return fetched.union(_in_fetches(responses.where(is_older), latest.where(is_older)))
 
 
 def current(responses: DataFrame, endpoint: str) -> DataFrame:
@@ -58,14 +63,18 @@ def current(responses: DataFrame, endpoint: str) -> DataFrame:
     Pages all count and double landings count once. A failed fetch does not fall back to an older
     batch, which would pass stale data off as fresh.
     """
-    fetched = latest_fetches(responses.where(F.col("endpoint") == endpoint)).where("http_status = 200")
-    return classify(_first_landings(fetched, _digest())).where("outcome = 'ok'").drop("outcome")
+    fetched = current_and_failed(responses.where(F.col("endpoint") == endpoint))
+    return fetched.where("outcome = 'ok'").drop("outcome")
 
 
 def current_and_failed(responses: DataFrame) -> DataFrame:
-    """The current responses and the failures beside them, with their `outcome`, from one pass over the bodies."""
-    identity = F.when(F.col("outcome") == "ok", _digest()).otherwise(F.col("response_id").cast("string"))
-    return _first_landings(classify(latest_fetches(responses)), identity)
+    """The latest fetches without their double landings, with their `outcome`, from one pass over the bodies."""
+    identity = F.when(F.col("http_status") == 200, _digest()).otherwise(F.col("response_id").cast("string"))
+    copies = Window.partitionBy(*_FETCH, "identity").orderBy("response_id")
+    numbered = latest_fetches(responses).withColumn("identity", identity)
+    # Each task drops its own copies before the shuffle.
+    first = numbered.withColumn("landing", F.row_number().over(copies)).where("landing = 1")
+    return classify(spread(first.drop("identity", "landing"), "response_id"))
 
 
 def with_bodies(chosen: DataFrame, responses: DataFrame) -> DataFrame:
@@ -233,13 +242,6 @@ def _in_fetches(responses: DataFrame, fetches: DataFrame) -> DataFrame:
     return responses.join(fetches.toDF(*(f"wanted_{column}" for column in _FETCH)), same_fetch, "left_semi")
 
 
-def _first_landings(responses: DataFrame, identity: Column) -> DataFrame:
-    """The first response of each identity in each fetch, dealt out evenly. Tasks drop their own copies first."""
-    copies = Window.partitionBy(*_FETCH, "identity").orderBy("response_id")
-    numbered = responses.withColumn("identity", identity).withColumn("landing", F.row_number().over(copies))
-    return spread(numbered.where("landing = 1").drop("identity", "landing"), "response_id")
-
-
 def _elements(
     answers: DataFrame, body: Column, schema: str, path: str, *keep: str, as_written: bool = False
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from themeloom.operators import feed, news, records
-from themeloom.scaling.runtime import materialize
+from themeloom.scaling.runtime import concurrently, materialize
 from themeloom.sources.inputs import read_table
 from themeloom.sources.warehouse import Warehouse
 
@@ -14,10 +14,9 @@ def response_triage(spark: SparkSession, data_dir: str, *, output: str | None =
     Responses that are not ok are quarantined with their bodies.
     """
     responses = read_table(spark, data_dir, "feed_responses")
-    verdicts = feed.triage(responses)
     quarantine = Warehouse(spark, output).versioned("quarantine/responses")
-    quarantine.replace(feed.failed_responses(responses, verdicts))
-    return verdicts
+    failures = feed.classify(responses).where("outcome != 'ok'")
+    return concurrently(spark, lambda: feed.triage(responses), lambda: quarantine.replace(failures))[0]
 
 
 def catalog_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from themeloom.defaults import PERIOD_END, PERIOD_START
 from themeloom.functions.dates import DEFAULT_RANGE
 from themeloom.operators import catalog, feed, heat, heat_requests, merge, records
-from themeloom.operators.catalog import Names
+from themeloom.operators.catalog import STORED_ORDER, Names
 from themeloom.operators.heat import Band, HeatSeries
 from themeloom.plans.loading import load_heat, load_ids, load_signals
 from themeloom.scaling.runtime import concurrently, materialize
+from themeloom.scaling.skew import HotKeys
 from themeloom.schemas import HEAT_INDEX, INPUT_TABLES
 from themeloom.sources import charts
 from themeloom.sources.inputs import read_table
@@ -72,15 +73,16 @@ def concept_heat_index(
         reports["quarantine/unknown_concepts"] = wanted.join(entries, "concept", "left_anti")
         entries = entries.where(F.col("concept").isin(list(concepts)))
         raw = raw.join(entries.select("concept_id").distinct(), "concept_id", "left_semi").select(*raw.columns)
-    checked, names = concurrently(
+    checked, long_ids, names = concurrently(
         spark,
         lambda: materialize(records.without_accepted_text(records.check_heat(raw))),
+        lambda: HotKeys.find(raw, "concept_id"),
         lambda: Names.of(entries).resolved(),
     )
     reports["quarantine/heat"] = records.rejected(checked)
 
     def store_signals() -> DataFrame:
-        series = HeatSeries.of_checked(checked)
+        series = HeatSeries(records.accepted_heat(checked), STORED_ORDER, long_ids)
         signals = heat.signals(series.between(start, end), Band(width=band_width))
         return table.replace(names.label(signals, ["seq"], series.long))
 

@@ -1,5 +1,6 @@
 """The code for hot keys gives the plain results, and really spreads the work."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import hot_above, plan_of, rows_of, settings
 from themeloom.operators.catalog import Names
-from themeloom.scaling.runtime import concurrently, shared_folder
+from themeloom.scaling.runtime import concurrently, scratch_result, scratch_table, shared_folder
 from themeloom.scaling.series import SeriesScan
 from themeloom.scaling.skew import HotKeys, crowded_keys, deal, lookup_join, salted_join, tiled_join
 
@@ -94,6 +95,21 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
 
+def test_only_the_result_of_a_computation_stays_in_the_shared_folder(spark):
+    def tables():
+        return set(Path(shared_folder(spark)).glob("scratch-*"))
+
+    def doubled():
+        return scratch_table(earlier.selectExpr("2 * id AS id"))
+
+    earlier, before = scratch_table(spark.range(3)), tables()
+    result = scratch_result(lambda: scratch_result(doubled).union(doubled()))
+    with pytest.raises(ZeroDivisionError):
+        scratch_result(lambda: doubled().limit(1 // 0))
+    assert len(tables() - before) == 1 and before <= tables()
+    assert result.groupBy().sum().first() == (12,) and earlier.count() == 3
+
+
 def test_concurrent_actions_keep_their_order_and_raise_their_errors(spark):
     assert concurrently(spark, spark.range(3).count, spark.range(2).count) == (3, 2)
     with pytest.raises(ZeroDivisionError):

@@ -3,6 +3,8 @@
 import tempfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -10,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from themeloom.sources.folders import Folder
 
+_SCRATCH_LIFETIME: ContextVar[ExitStack | None] = ContextVar("scratch_lifetime", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may do without the setting."""
@@ -37,10 +41,24 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     plan, and every join multiplies estimates, so after a few passes planning takes longer than the work.
     """
     spark = rows.sparkSession
-    path = Folder(spark, shared_folder(spark)).write_scratch(rows.write.parquet)
+    path = Folder(spark, shared_folder(spark)).write_scratch(rows.write.parquet, _SCRATCH_LIFETIME.get())
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def scratch_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what `compute` returns as a scratch table, then remove those that it wrote in this thread on the way.
+
+    No other DataFrame that `compute` makes may be used afterwards.
+    """
+    with ExitStack() as lifetime:
+        outer = _SCRATCH_LIFETIME.set(lifetime)
+        try:
+            rows = compute()
+        finally:
+            _SCRATCH_LIFETIME.reset(outer)
+        return scratch_table(rows)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session gives a shuffled stage; one per core on a machine with no setting."""
     for setting in ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.shuffle.partitions"):

@@ -3,6 +3,7 @@
 import json
 import uuid
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import SparkSession
 
@@ -43,11 +44,14 @@ class Folder:
         if self.has(name) or not self._files.rename(self._entry(staged), self._entry(name)):
             raise FileExistsError(f"could not publish {self.path_of(name)}; is another writer running?")
 
-    def write_scratch(self, write: Callable[[str], None]) -> str:
-        """Let `write` fill a new entry that is removed when the application ends, and return its path."""
+    def write_scratch(self, write: Callable[[str], None], lifetime: ExitStack | None = None) -> str:
+        """Let `write` fill a new entry that is removed when `lifetime` or the application ends; return its path."""
         name = f"scratch-{uuid.uuid4().hex}"
         write(self.path_of(name))
-        self._files.deleteOnExit(self._entry(name))
+        if lifetime is None:
+            self._files.deleteOnExit(self._entry(name))
+        else:
+            lifetime.callback(self._files.delete, self._entry(name), True)
         return self.path_of(name)
 
     def write_json(self, name: str, content: dict) -> None:

@@ -1,11 +1,12 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from themeloom.scaling.runtime import scratch_table
+from themeloom.scaling.runtime import scratch_result
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -38,13 +39,21 @@ def unused_names(rows: DataFrame, *names: str) -> list[str]:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write `rows` to a scratch table in the shared folder, and free the shuffle files that led to them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        return scratch_table(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+    return stored_result(lambda: rows)
+
+
+def stored_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Like `stored` for what `compute` returns, but also remove the scratch tables that it wrote on the way."""
+    with ExitStack() as restore:
+
+        def with_shuffle_cleanup() -> DataFrame:
+            rows = compute()
+            settings = rows.sparkSession.conf
+            restore.callback(settings.set, _SHUFFLE_CLEANUP, settings.get(_SHUFFLE_CLEANUP))
+            settings.set(_SHUFFLE_CLEANUP, "true")
+            return rows
+
+        return scratch_result(with_shuffle_cleanup)
 
 
 def attach(rows: DataFrame, keys: Sequence[Column], lookup: DataFrame, how: str = "left") -> DataFrame:
@@ -79,3 +88,12 @@ def with_total_before(
     so_far = Window.partitionBy(*place).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     placed = attach(rows, place, offsets.withColumnRenamed("offset", offset))
     return placed.withColumn(name, F.col(offset) + F.sum(amount).over(so_far) - amount).drop(offset)
+
+
+def with_tie_numbers(rows: DataFrame, name: str, tie: Column, is_tied: Column) -> DataFrame:
+    """Number the tied rows from 0 within each `tie`, however large, where they lie; all other rows get 0."""
+    (part,) = unused_names(rows, "part")
+    tied = stored(rows.where(is_tied).withColumn(part, F.spark_partition_id()))
+    place, one = [tie, F.col(part)], F.lit(1)
+    numbered = with_total_before(tied, name, range_offsets(tied.select(*place, one)), place, [F.col(part)], one)
+    return rows.where(~is_tied).withColumn(name, F.lit(0)).union(numbered.drop(part))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themeloom.llm.bpe import Tokenizer
-from themeloom.llm.frames import stored, unused_names
+from themeloom.llm.frames import stored_result, unused_names
 from themeloom.llm.jaccard import JaccardJoin
 from themeloom.llm.jobs import LEAST_QUALITY, read_corpus_table, standard_mix
 from themeloom.llm.mixing import take_copies
@@ -57,8 +57,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder, storing each result in the shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the documents of a data folder.
+
+    Each stage's result is written to the shared folder, and removed once the next one's is there.
+    """
+
+    def result_of(n_stages: int) -> DataFrame:
+        if not n_stages:
+            return read_corpus_table(spark, sf_dir, "documents")
+        _, stage = STAGES[n_stages - 1]
+        return stored_result(lambda: stage(spark, result_of(n_stages - 1), sf_dir))
+
+    return result_of(len(STAGES))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.llm.frames import attach, row_key, stored, unused_names, whole_text
+from themeloom.llm.frames import attach, row_key, stored, stored_result, unused_names, whole_text
 from themeloom.llm.segments import Segment, cut_segments, repeated_windows
 from themeloom.llm.workers import prepare_workers
 from themeloom.scaling.runtime import shared_folder, shuffle_partitions, spread
@@ -52,11 +52,7 @@ class RepeatFinder:
         Null texts and those shorter than a window have none. A repeated row repeats its text like any copy.
         """
         prepare_workers(docs.sparkSession)
-        content = whole_text().cast("binary").alias("content")
-        texts = docs.select(row_key().alias("owner"), content, F.expr("1L AS copies"))
-        runs = self._repeated_runs(texts, choices=self.window * 2 // 3)
-        spans = runs.groupBy("owner").agg(F.collect_list(F.struct("starts", "first", "last")).alias("runs"))
-        spans = stored(spans.select("owner", self._covered(F.col("runs")).alias(into)))
+        spans = stored_result(lambda: self._repeated_spans(docs)).toDF("owner", into)
         return attach(docs, [row_key()], spans).withColumn(into, F.coalesce(into, F.array().cast(_SPANS)))
 
     def remove(self, docs: DataFrame) -> DataFrame:
@@ -69,9 +65,17 @@ class RepeatFinder:
         cut = marked.withColumn("text", kept_text(F.col("text"), F.col(spans)))
         return cut.where((F.size(spans) == 0) | F.col("text").rlike(r"\S")).drop(spans)
 
+    def _repeated_spans(self, docs: DataFrame) -> DataFrame:
+        """Rows (owner, spans) for the documents that have any."""
+        content = whole_text().cast("binary").alias("content")
+        texts = docs.select(row_key().alias("owner"), content, F.expr("1L AS copies"))
+        runs = self._repeated_runs(texts, choices=self.window * 2 // 3)
+        spans = runs.groupBy("owner").agg(F.collect_list(F.struct("starts", "first", "last")).alias("runs"))
+        return spans.select("owner", self._covered(F.col("runs")).alias("spans"))
+
     def _repeated_runs(self, texts: DataFrame, choices: int) -> DataFrame:
         """Rows (owner, starts, first, last): the windows `first` to `last` bytes after each start are repeated."""
-        places = self._places_with_shared_anchor(texts, choices)
+        places = stored_result(lambda: self._places_with_shared_anchor(texts, choices))
         segments = places.groupBy("segment", "anchor", "anchor_at", "length").agg(
             F.sum("copies").alias("copies"), F.min(F.struct("owner", F.col("starts")[0].alias("start"))).alias("place")
         )
@@ -108,7 +112,7 @@ class RepeatFinder:
         )
         places = stored(texts.mapInArrow(cut_texts, schema).withColumn("copies", F.expr("copies * size(starts)")))
         shared = places.groupBy("anchor").agg(F.sum("copies").alias("copies")).where("copies > 1")
-        return stored(places.join(stored(shared.select("anchor")), "anchor", "semi"))
+        return places.join(stored(shared.select("anchor")), "anchor", "semi")
 
     @staticmethod
     def _with_contents(segments: DataFrame, texts: DataFrame) -> DataFrame:

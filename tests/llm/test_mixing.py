@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.brute_force import documents, kept_clashing_columns, uses_python, with_clashing_columns, words_of
-from tests.support import hot_above
+from tests.support import hot_above, plan_of
 from themeloom.llm.jobs import read_corpus_table, source_mix
 from themeloom.llm.mixing import cyclic_weights, named_weights, plan_mix, take_copies
 
@@ -60,6 +60,17 @@ def test_documents_are_drawn_in_proportion_to_their_quality(spark):
     assert counts.keys() == {0, 1} and counts[0] / 600 == pytest.approx(0.75, abs=0.06)
 
 
+def test_documents_are_not_sorted_to_be_sampled(spark):
+    docs = spark.range(500).selectExpr("id AS doc_id", "'a b' AS text", "'web' AS source")
+    assert "Window" not in plan_of(plan_mix(docs, named_weights({"web": 1}), total_share=0.5))
+
+
+def test_a_sample_can_end_within_a_flood_of_repeated_rows(spark):
+    docs = spark.range(0, 9000, numPartitions=6).selectExpr("1L AS doc_id", "'a b' AS text", "string(NULL) AS source")
+    plan = plan_mix(docs, named_weights({None: 1}), total_share=1.25)
+    assert dict(plan.groupBy("copies").count().collect()) == {1: 6750, 2: 2250}
+
+
 def test_a_demand_beyond_all_epochs_takes_every_epoch(spark):
     docs = documents(spark, [(1, "a b", "x"), (2, "c", None)])
     assert [row.copies for row in plan_mix(docs, named_weights({}, 1), total_share=9, max_epochs=3).collect()] == [3, 3]

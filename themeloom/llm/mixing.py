@@ -2,7 +2,8 @@
 
 A source's target is first filled with complete epochs. The rest is a weighted sample without replacement
 (Efraimidis and Spirakis, 2006): each document draws an exponential key divided by its quality, and the documents
-are taken in the order of their keys until their words add up to what is left.
+are taken in the order of their keys until their words add up to what is left. Only the keys and sizes are sorted
+for that. The documents themselves are just compared with the key at which their source's sample ends.
 """
 
 import math
@@ -11,7 +12,17 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.llm.frames import attach, range_offsets, stored, uniform, unused_names, whole_text, with_total_before
+from themeloom.llm.frames import (
+    attach,
+    range_offsets,
+    stored,
+    stored_result,
+    uniform,
+    unused_names,
+    whole_text,
+    with_tie_numbers,
+    with_total_before,
+)
 from themeloom.scaling.skew import hot_key_rows
 
 # Gives rows of (source, source_size, ...) a `weight`.
@@ -79,22 +90,23 @@ def plan_mix(
     quality = F.least(F.greatest(quality, F.lit(_LEAST_QUALITY)), F.lit(_GREATEST_QUALITY))
     draw = -F.log(uniform(F.col("doc_id"), F.col("text"), F.lit(seed))) / quality
 
-    draws = stored(docs.select("source", size.alias("size"), draw.alias("key")))
-    sources = draws.groupBy("source").agg(
-        F.sum("size").alias("source_size"), F.ceil(F.count("*") / hot_key_rows(docs.sparkSession)).alias("fineness")
-    )
-    sources = _with_targets(stored(weighting(sources)), total_share, max_epochs)
-    ranged = attach(draws, [F.col("source")], sources.select("source", "fineness"))
-    offsets = range_offsets(ranged.select("source", _key_range("key", "fineness"), "size"))
-
-    key, fineness, before = unused_names(docs, "key", "fineness", "before")
-    targets = sources.select("source", "source_size", "target", F.col("fineness").alias(fineness))
-    drawn = attach(docs.withColumns({key: draw, "size": size}), [F.col("source")], targets)
-    place = [F.col("source"), _key_range(key, fineness)]
-    summed = with_total_before(drawn, before, offsets, place, [F.col(key), F.col("doc_id")], F.col("size"))
-    epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    is_sampled = F.col(before) + F.col("size") / 2 < F.col("target") - epochs * F.col("source_size")
-    return summed.withColumn("copies", epochs + is_sampled.cast("long")).drop(key, fineness, before)
+    def plan_sources() -> DataFrame:
+        draws = stored(docs.groupBy("source", draw.alias("key"), size.alias("size")).agg(F.count("*").alias("n_rows")))
+        fineness = F.ceil(F.count("*") / hot_key_rows(docs.sparkSession)).alias("fineness")
+        sources = draws.groupBy("source").agg(F.expr("sum(size * n_rows) AS source_size"), fineness)
+        return _with_cuts(_with_targets(stored(weighting(sources)), total_share, max_epochs), draws)
+
+    sources = stored_result(plan_sources)
+    key, epochs, cut, number = unused_names(docs, "key", "epochs", "cut", "number")
+    plans = sources.withColumnsRenamed({"epochs": epochs, "cut": cut})
+    drawn = attach(docs.withColumns({key: draw, "size": size}), [F.col("source")], plans)
+    if sources.where("cut.number > 0").isEmpty():
+        drawn = drawn.withColumn(number, F.lit(0))
+    else:
+        is_at_cut = F.expr(f"{key} <=> {cut}.key AND size <=> {cut}.size")
+        drawn = with_tie_numbers(drawn, number, F.col("source"), is_at_cut)
+    is_sampled = F.expr(f"{cut} IS NULL OR struct({key} AS key, size, bigint({number}) AS number) < {cut}")
+    return drawn.withColumn("copies", F.col(epochs) + is_sampled.cast("long")).drop(key, epochs, cut, number)
 
 
 def take_copies(planned: DataFrame, copies: str = "copies") -> DataFrame:
@@ -116,6 +128,20 @@ def _with_targets(sources: DataFrame, total_share: float, max_epochs: int) -> Da
         level, n_full = (total_share * total - filled) / open_weight if open_weight else math.inf, now_full
 
 
-def _key_range(key: str, fineness: str) -> Column:
-    """Ranges of keys in order. Whatever the qualities, none expects more than 1 / (e * 32 * fineness) of a source."""
-    return F.floor(F.log(key) * 32 * F.col(fineness))
+def _with_cuts(sources: DataFrame, draws: DataFrame) -> DataFrame:
+    """Give each source its complete `epochs`, and as `cut` the first row that its sample leaves out, if any.
+
+    That row is named by its key, its size, and its `number` among the rows that are equal in both.
+    """
+    sources = sources.withColumn("epochs", F.expr("coalesce(floor(try_divide(target, source_size)), 0)"))
+    budgets = sources.selectExpr("source", "fineness", "target - epochs * source_size AS budget")
+    # Whatever the qualities, no range of keys expects more than 1 / (e * 32 * fineness) of a source.
+    place, words = [F.col("source"), F.expr("floor(ln(key) * 32 * fineness)")], F.expr("size * n_rows")
+    draws = attach(draws, [F.col("source")], budgets)
+    offsets = range_offsets(draws.select(*place, words))
+    summed = with_total_before(draws, "before", offsets, place, [F.col("key"), F.col("size")], words)
+    # A row is taken if its middle lies within the budget.
+    n_taken = "IF(size > 0, greatest(ceil((budget - before) / size - 0.5), 0), IF(before < budget, n_rows, 0))"
+    left_out = summed.withColumn("number", F.expr(n_taken)).where("number < n_rows")
+    cuts = left_out.groupBy("source").agg(F.min(F.struct("key", "size", "number")).alias("cut"))
+    return attach(sources.select("source", "source_size", "target", "epochs"), [F.col("source")], cuts)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.brute_force import documents, kept_clashing_columns, with_clashing_columns
+from tests.support import settings
 from themeloom.llm.jobs import read_corpus_table, shard_assignment
 from themeloom.llm.sharding import ShardTree, assign_shards, write_shards
 
@@ -70,6 +71,15 @@ def test_odd_rows_get_gapless_slots_and_are_written_in_order(spark, tmp_path):
     assert pq.ParquetFile(file).read()["slot"].to_pylist() == list(range(10, 20))
 
 
+def test_a_flood_of_repeated_rows_is_numbered_by_many_tasks(spark):
+    docs = spark.range(0, 6000, numPartitions=12).selectExpr("IF(id % 2 = 0, id, NULL) AS doc_id", "'same' AS text")
+    many_tasks = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, many_tasks):
+        rows = assign_shards(docs, ShardTree.of(8)).withColumn("task", F.spark_partition_id()).collect()
+    assert has_gapless_slots(rows) and len(rows) == 6000
+    assert max(Counter(row.task for row in rows).values()) <= 1000
+
+
 def test_the_job_places_every_document(spark, data_root):
     docs = read_corpus_table(spark, f"{data_root}/sf0.01", "documents").collect()
     rows = shard_assignment(spark, f"{data_root}/sf0.01").collect()

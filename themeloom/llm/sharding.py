@@ -13,7 +13,16 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.llm.frames import range_offsets, uniform, unused_names, with_total_before
+from themeloom.llm.frames import (
+    attach,
+    range_offsets,
+    stored,
+    stored_result,
+    uniform,
+    unused_names,
+    with_tie_numbers,
+    with_total_before,
+)
 from themeloom.scaling.skew import most_slices
 
 
@@ -78,11 +87,14 @@ def assign_shards(docs: DataFrame, tree: ShardTree, key: str = "doc_id", order:
     Slots follow a hash of the key and the `order` columns, so a shard is shuffled and reruns agree. Rows with the
     same key, null included, share a shard, and repeated rows get consecutive slots.
     """
-    (lot,) = unused_names(docs, "lot")
+    lot, n_rows, number = unused_names(docs, "lot", "n_rows", "number")
     placed = docs.withColumns({lot: uniform(F.col(key), *map(F.col, order)), "shard": tree.shard_of(F.col(key))})
-    place, one = [F.col("shard"), F.floor(F.col(lot) * most_slices(docs.sparkSession))], F.lit(1)
-    offsets = range_offsets(placed.select(*place, one))
-    return with_total_before(placed, "slot", offsets, place, [F.col(lot), F.col(key)], one).drop(lot)
+    lots = stored_result(lambda: _first_slots(placed.groupBy("shard", lot).count().toDF("shard", "lot", "n_rows")))
+    placed = attach(placed, [F.col("shard"), F.col(lot)], lots.withColumnRenamed("n_rows", n_rows))
+    if not lots.where("n_rows > 1").isEmpty():
+        placed = with_tie_numbers(placed, number, F.struct("shard", "slot"), F.col(n_rows) > 1)
+        placed = placed.withColumn("slot", F.col("slot") + F.col(number))
+    return placed.drop(lot, n_rows, number)
 
 
 def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
@@ -91,6 +103,13 @@ def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -
     parts.sortWithinPartitions("shard", "part", "slot").write.partitionBy("shard", "part").parquet(path)
 
 
+def _first_slots(lots: DataFrame) -> DataFrame:
+    """Give rows of (shard, lot, n_rows) the `slot` of the first of their rows."""
+    lots, n_rows = stored(lots), F.col("n_rows")
+    place = [F.col("shard"), F.floor(F.col("lot") * most_slices(lots.sparkSession))]
+    return with_total_before(lots, "slot", range_offsets(lots.select(*place, n_rows)), place, [F.col("lot")], n_rows)
+
+
 def _children(shards: Sequence[Shard], depth: int) -> Column:
     """For each node above one level, its children's names, weights and places in that level, as a constant."""
     families: dict[tuple, list[dict]] = {}

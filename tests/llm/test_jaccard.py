@@ -48,7 +48,8 @@ def as_sets(sets):
 
 def count_blocks_and_tiles(spark, texts, merge_variants):
     docs = documents(spark, enumerate(texts))
-    _, _, tiles = JaccardJoin(block_shingles=4000)._tiles(docs, docs.doc_id, merge_variants)
+    join = JaccardJoin(block_shingles=4000)
+    tiles = join._tiling.tiles(join._sets(docs, docs.doc_id, merge_variants)[2])
     return tiles.selectExpr("count_if(right IS NULL)", "count(*)").first()
 
 
@@ -108,6 +109,29 @@ def test_a_flood_of_pages_from_one_template_is_compared_once(spark):
     assert count_blocks_and_tiles(spark, texts, merge_variants=True) == (1, 1)
 
 
+def test_components_around_crowds_are_those_of_brute_force(spark):
+    rng = random.Random(7)
+    words = prose(rng, 300).split()
+    # Three floods of near copies. A chain of shifted texts leads from the first to the second only.
+    originals = [" ".join(words[start : start + 100]) for start in (0, 60, 78)]
+    texts = [edited(rng, text, rng.randrange(5)) for text in originals for _ in range(120)]
+    texts += [" ".join(words[start : start + 100]) for start in range(10, 60, 10)]
+    join, docs = JaccardJoin(block_shingles=400), documents(spark, enumerate(texts))
+    expected = link_summary(range(len(texts)), links_between([*map(shingles_of, texts)], 0.75))
+    rows = join.groups(docs, count_links=False).collect()
+    assert sorted((doc_id, first) for doc_id, _, first in rows) == sorted((row[0], row[2]) for row in expected)
+
+
+def test_the_blocks_of_a_crowd_do_not_meet(spark):
+    rng = random.Random(8)
+    original = prose(rng, 150)
+    docs = documents(spark, enumerate(edited(rng, original, rng.randrange(5)) for _ in range(3000)))
+    join = JaccardJoin(block_shingles=3000)
+    sets = join._sets(docs, docs.doc_id, merge_variants=True)[2]
+    n_blocks = sets.groupBy().sum("n_shared").first()[0] // 3000
+    assert n_blocks > 80 and join._tiling.tiles(sets, join._tiling.crowds(sets)).count() < 3 * n_blocks
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(random.Random(4), 200)
     corpus = [

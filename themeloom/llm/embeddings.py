@@ -92,7 +92,8 @@ class CosineJoin:
         items = stored(members.where("item IS NOT NULL").groupBy("item").agg(*map(F.expr, summary)))
         placed, pairs = self._descend(items.drop("first"))
         cells = stored(spread(placed, "node").groupBy("node").applyInArrow(_build_cell, _CELL_SCHEMA))
-        return members.drop("vector"), items, tiles_of(pairs, cells.select("node", F.struct(*cells.columns[1:])))
+        cells = cells.select("node", F.struct(*cells.columns[1:]))
+        return members.drop("vector"), items, spread(tiles_of(pairs, cells, cells), "a", "b")
 
     def _descend(self, items: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Give every item its cell as `node`, and list the pairs (a, b) of different cells that may hold a link."""

@@ -1,24 +1,19 @@
 """The exact Jaccard self-join of documents on their word shingles.
 
 Documents with equal sets collapse into one item. An item with too many shingles of its own can be like no other
-and is set aside. The rest are packed into blocks of bounded size, similar ones together. Two blocks meet in a tile
-only if they share a shingle early enough in the rarest-first order, and `set_relations` joins each tile. Every
-pair of items belongs to one tile, so no link is lost or counted twice.
+and is set aside. `set_tiles` divides the pairs of the rest into tiles of bounded size, and `set_relations` joins
+each tile.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from themeloom.llm.arrays import from_lists, offsets_of
-from themeloom.llm.frames import digest, row_key, stored, unused_names, whole_text
-from themeloom.llm.links import TALLY_SCHEMA, Tally, link_groups, named_pairs, tiles_of
-from themeloom.llm.set_relations import Sets, similar_sets
+from themeloom.llm.frames import digest, row_key, stored, stored_result, unused_names, whole_text
+from themeloom.llm.links import link_groups, named_pairs
+from themeloom.llm.set_tiles import Tiling, list_links, tally_links
 from themeloom.llm.shingle_counts import shared_shingles
 from themeloom.llm.workers import prepare_workers
 
@@ -40,34 +35,29 @@ class JaccardJoin:
         if not 0 < self.threshold <= 1 or self.width < 1:
             raise ValueError("the threshold lies above 0 and up to 1, and a shingle has at least one word")
 
-    def groups(self, docs: DataFrame) -> DataFrame:
-        """One row per document: doc_id, n_shingles, component_id and n_links.
+    def groups(self, docs: DataFrame, count_links: bool = True) -> DataFrame:
+        """One row per document: doc_id, n_shingles, component_id and, with `count_links`, n_links.
 
         `component_id` is the least doc_id that links lead to, its own included; a null id is never the least.
-        `n_links` counts the other rows that it is linked with directly.
+        `n_links` counts the other rows that it is linked with directly. That takes comparing all different near
+        copies of a text with one another, which the components alone do not.
         """
-        grouped = self._grouped(docs, F.col("doc_id"))
-        return grouped.selectExpr("member AS doc_id", "size AS n_shingles", "first AS component_id", "n_links")
+        grouped = self._grouped(docs, F.col("doc_id"), count_links)
+        counts = ["n_links"] if count_links else []
+        return grouped.selectExpr("member AS doc_id", "size AS n_shingles", "first AS component_id", *counts)
 
     def pairs(self, docs: DataFrame) -> DataFrame:
         """Rows (id_a, id_b, jaccard) for the links between different sets, each named by its least doc_id."""
-        _, items, tiles = self._tiles(docs, F.col("doc_id"), merge_variants=False)
-        threshold = self._ratio
-
-        def list_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for tile in (tile for batch in batches for tile in _Tile.all_of(batch)):
-                for probe, others, overlaps in tile.links(threshold):
-                    jaccard = overlaps / (tile.sets.sizes[probe] + tile.sets.sizes[others] - overlaps)
-                    columns = [tile.items.take(np.full(len(others), probe)), tile.items.take(others), jaccard]
-                    yield pa.record_batch(columns, ["a", "b", "jaccard"])
-
-        return named_pairs(tiles.mapInArrow(list_links, "a BINARY, b BINARY, jaccard DOUBLE"), items)
+        _, items, sets = self._sets(docs, F.col("doc_id"), merge_variants=False)
+        return named_pairs(list_links(self._tiling.tiles(sets), self._ratio), items)
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Keep one row of each connected group: that with the least doc_id, a null id last."""
         member = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", row_key().alias("key"))
         key, place = unused_names(docs, "key", "place")
-        survivors = stored(self._grouped(docs, member).select(F.col("first.key").alias(key)).distinct())
+        survivors = stored_result(
+            lambda: self._grouped(docs, member, count_links=False).select(F.col("first.key").alias(key)).distinct()
+        )
         # Rows with the same id and text can still differ elsewhere; the choice among them must not depend on luck.
         others = [F.col(f"`{name.replace('`', '``')}`") for name in docs.columns if name != "text"]
         repeats = Window.partitionBy(key).orderBy(F.struct(*others).cast("string"))
@@ -78,32 +68,35 @@ class JaccardJoin:
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
-    def _grouped(self, docs: DataFrame, member: Column) -> DataFrame:
-        members, items, tiles = self._tiles(docs, member, merge_variants=True)
-        threshold = self._ratio
-
-        def tally_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield pa.concat_batches([tile.tally(threshold).rows() for tile in _Tile.all_of(batch)])
-
-        return link_groups(members, items, tiles.mapInArrow(tally_links, TALLY_SCHEMA))
-
-    def _tiles(self, docs: DataFrame, member: Column, merge_variants: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The documents with their items, the distinct items, and the pairs of blocks to join."""
+    @property
+    def _tiling(self) -> Tiling:
+        return Tiling(self._ratio, self.block_shingles)
+
+    def _grouped(self, docs: DataFrame, member: Column, count_links: bool) -> DataFrame:
+        members, items, sets = self._sets(docs, member, merge_variants=True)
+        if count_links:
+            return link_groups(members, items, tally_links(self._tiling.tiles(sets), self._ratio))
+        crowds = self._tiling.crowds(sets)
+        tallies = tally_links(self._tiling.tiles(sets, crowds), self._ratio)
+        return link_groups(members, items, tallies.union(crowds.selectExpr("item", "crowd", "1L"))).drop("n_links")
+
+    def _sets(self, docs: DataFrame, member: Column, merge_variants: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The documents with their items, the distinct items, and the sets of those that could have a link."""
         prepare_workers(docs.sparkSession)
         n_bytes = F.octet_length("text").alias("n_bytes")
         members = stored(docs.select(member.alias("member"), digest(whole_text()).alias("text_key"), n_bytes))
-        texts = shared_shingles(docs, members.agg(F.sum("n_bytes")).first()[0] or 0, self.width, self._ratio)
-        texts = stored(self._with_variants_merged(texts) if merge_variants else texts)
+        total_bytes = members.agg(F.sum("n_bytes")).first()[0] or 0
+
+        def distinct_texts() -> DataFrame:
+            texts = shared_shingles(docs, total_bytes, self.width, self._ratio)
+            return self._with_variants_merged(texts) if merge_variants else texts
+
+        texts = stored_result(distinct_texts)
         members = stored(members.join(texts, "text_key").select("member", "item", "size"))
         items = members.where("item IS NOT NULL").groupBy("item")
         items = stored(items.agg(F.count("*").alias("copies"), F.min("member").alias("first")))
-        sets = self._in_blocks(texts.where("size(tokens) > 0").dropDuplicates(["item"]).join(items, "item"))
-
-        # The sets with the least of their own come first, as they are the best to derive others from.
-        entry = F.struct(F.expr("1 - size(tokens) / size AS own_share"), "item", "size", "copies", "tokens")
-        blocks = stored(sets.groupBy("block").agg(F.sort_array(F.collect_list(entry)).alias("sets")))
-        return members, items, tiles_of(self._block_pairs(sets), blocks)
+        sets = texts.where("size(tokens) > 0").dropDuplicates(["item"]).join(items, "item")
+        return members, items, stored(Tiling.with_families(sets.drop("text_key", "first")))
 
     def _with_variants_merged(self, texts: DataFrame) -> DataFrame:
         """Make one item of the linked sets of one size that differ only in shingles which no other text has.
@@ -115,74 +108,3 @@ class JaccardJoin:
         return texts.withColumn(
             "item", F.when(are_linked, digest(F.to_json(F.struct("size", "tokens")))).otherwise(F.col("item"))
         )
-
-    def _in_blocks(self, sets: DataFrame) -> DataFrame:
-        """Give each set a `block`, in which it is likely to find the sets that are like it.
-
-        Similar sets tend to agree on their least hash. That of the middle shingles names a `family`, which may be
-        unrelated sets around one passage. That of the rarest names the `kin` within it, who stay together if a
-        family is divided.
-        """
-
-        def least_token(name: str, first_quarter: int, n_quarters: int) -> str:
-            first, length = (f"int(n_shared * {quarters} DIV 4) + 1" for quarters in (first_quarter, n_quarters))
-            return f"array_min(slice(tokens, {first}, {length})) AS {name}"
-
-        def n_parts(key: str, part_shingles: int) -> DataFrame:
-            parts = named.groupBy(key).agg(F.expr(f"sum(n_shared) DIV {part_shingles} + 1 AS {key}_parts"))
-            return stored(parts.where(f"{key}_parts > 1"))
-
-        sets = sets.selectExpr("item", "size", "copies", "tokens", "bigint(size(tokens)) AS n_shared")
-        named = stored(sets.selectExpr("*", least_token("kin", 0, 1), least_token("family", 1, 2)))
-        piece = "xxhash64(kin, pmod(xxhash64(item), coalesce(kin_parts, 1)))"
-        return (
-            named.join(n_parts("kin", self.block_shingles // 4 + 1), "kin", "left")
-            .join(n_parts("family", self.block_shingles), "family", "left")
-            .withColumn("block", F.expr(f"xxhash64(family, pmod({piece}, coalesce(family_parts, 1)))"))
-        )
-
-    def _block_pairs(self, sets: DataFrame) -> DataFrame:
-        """The blocks (a, b) in which two sets could have their first common token and still be similar.
-
-        A token's `reach` is the size of the largest set that could be similar with only the tokens from there on.
-        The smaller set of a pair must reach at least its own size, which few of the listed tokens do.
-        """
-        numerator, denominator = self._ratio.as_integer_ratio()
-        prefix = f"slice(tokens, 1, CAST(n_shared - (size * {numerator} - 1) DIV {denominator} AS INT))"
-        reach = f"(n_shared - position) * {numerator + denominator} DIV {numerator} - size"
-        entries = sets.selectExpr("block", "size", "n_shared", f"posexplode({prefix}) AS (position, token)")
-        bounds = F.expr("min(size) AS size"), F.expr(f"max({reach}) AS reach")
-        lists = stored(entries.groupBy("token", "block").agg(*bounds))
-        left, right = (lists.toDF("token", side, f"size_{side}", f"reach_{side}") for side in "ab")
-        met = left.where("size_a <= reach_a").join(right, "token")
-        within_reach = met.where("a != b AND size_a <= reach_b AND size_b <= reach_a")
-        return within_reach.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-
-
-class _Tile:
-    """The sets of two blocks, or of one that is joined with itself."""
-
-    def __init__(self, left: pa.StructArray, right: pa.StructArray | None):
-        both = left if right is None else pa.concat_arrays([left, right])
-        tokens, counts = from_lists(both.field("tokens"))
-        self.items, self._copies = both.field("item"), both.field("copies").to_numpy()
-        self.sets = Sets(both.field("size").to_numpy(), offsets_of(counts), tokens.to_numpy())
-        self._n_probes, self._first_indexed = len(left), 0 if right is None else len(left)
-
-    @classmethod
-    def all_of(cls, batch: pa.RecordBatch) -> Iterator["_Tile"]:
-        """The tile in each row."""
-        return (cls(left.values, right.values) for left, right in zip(batch["left"], batch["right"]))
-
-    def links(self, threshold: Fraction) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Each set with the later sets that it is linked with, and their overlaps."""
-        return similar_sets(self.sets, self._n_probes, self._first_indexed, threshold)
-
-    def tally(self, threshold: Fraction) -> Tally:
-        """The links, reduced to counts and groups."""
-        tally = Tally(self.items)
-        for probe, others, _ in self.links(threshold):
-            tally.n_links[probe] += self._copies[others].sum()
-            tally.n_links[others] += self._copies[probe]
-            tally.join(np.full(len(others), probe), others)
-        return tally

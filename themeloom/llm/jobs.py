@@ -88,9 +88,12 @@ def document_sketches(spark: SparkSession, data_dir: str, *, scale: int = SCALE)
     return with_sketch(read_corpus_table(spark, data_dir, "documents"), scale=scale).select("doc_id", "sketch")
 
 
-def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that are linked by a Jaccard similarity of 0.75 or more on five-word shingles."""
-    return JaccardJoin().groups(read_corpus_table(spark, data_dir, "documents"))
+def near_duplicate_groups(spark: SparkSession, data_dir: str, *, components_only: bool = False) -> DataFrame:
+    """Group the documents that are linked by a Jaccard similarity of 0.75 or more on five-word shingles.
+
+    `components_only` leaves out the link counts, so a very large group's near copies need not all be compared.
+    """
+    return JaccardJoin().groups(read_corpus_table(spark, data_dir, "documents"), count_links=not components_only)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

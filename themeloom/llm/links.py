@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from themeloom.graphs.components import connected_components
 from themeloom.llm.frames import attach, stored
-from themeloom.scaling.runtime import spread
 
 TALLY_SCHEMA = "item BINARY, leader BINARY, n_links BIGINT"
 
@@ -41,10 +40,10 @@ class Tally:
         return pa.record_batch(columns, ["item", "leader", "n_links"])
 
 
-def tiles_of(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The contents (left, right) of the `pairs` (a, b) of `blocks` (name, content), and of each block alone."""
+def tiles_of(pairs: DataFrame, blocks: DataFrame, alone: DataFrame) -> DataFrame:
+    """Rows (a, b, left, right) for the `pairs` of `blocks` (name, content); the blocks `alone` have no b or right."""
     across = stored(pairs).join(blocks.toDF("a", "left"), "a").join(blocks.toDF("b", "right"), "b")
-    return spread(across.unionByName(blocks.toDF("a", "left"), allowMissingColumns=True), "a", "b").drop("a", "b")
+    return across.unionByName(alone.toDF("a", "left"), allowMissingColumns=True)
 
 
 def named_pairs(links: DataFrame, items: DataFrame) -> DataFrame:

@@ -25,10 +25,11 @@ _BYTES_PER_PACK = 2 << 20
 
 
 def shared_shingles(docs: DataFrame, n_bytes: int, width: int, least_share: Fraction) -> DataFrame:
-    """One row per distinct text of `docs`, which have `n_bytes` in all: (text_key, item, size, tokens).
+    """One row per distinct text of `docs`, which have `n_bytes` in all: (text_key, item, size, tokens, commonness).
 
     `item` is the digest of its set, or null if that is empty. `tokens` are its shingles that other texts have
     too, rarest first, provided that they are at least `least_share` of its set; otherwise there are none.
+    `commonness` is the sum of their counts per shingle of the set; among edited copies, the original has the most.
     """
     n_packs = max(n_bytes // _BYTES_PER_PACK + 1, shuffle_partitions(docs.sparkSession))
     packs = docs.groupBy(F.pmod(F.xxhash64(whole_text()), F.lit(n_packs)).alias("pack"))
@@ -43,13 +44,16 @@ def shared_shingles(docs: DataFrame, n_bytes: int, width: int, least_share: Frac
         n_shared = np.diff(offsets_of(places >= 0)[offsets])
         n_shared *= n_shared * least_share.denominator >= sizes * least_share.numerator
         listed = np.flatnonzero((places >= 0) & np.repeat(n_shared > 0, sizes))
+        counts, owners = from_lists(replies["counts"])[0].to_numpy()[places[listed]], owners_of(n_shared)
         # The sort is stable, so equally frequent shingles stay in the order of their hashes.
-        order = np.lexsort((from_lists(replies["counts"])[0].to_numpy()[places[listed]], owners_of(n_shared)))
-        columns = [rows["text_key"], pa.array(items, pa.binary()), sizes, to_lists(shingles[listed[order]], n_shared)]
-        return pa.table(columns, ["text_key", "item", "size", "tokens"])
+        tokens = to_lists(shingles[listed[np.lexsort((counts, owners))]], n_shared)
+        commonness = np.bincount(owners, counts, len(sizes)) / np.maximum(sizes, 1)
+        columns = [rows["text_key"], pa.array(items, pa.binary()), sizes, tokens, commonness]
+        return pa.table(columns, ["text_key", "item", "size", "tokens", "commonness"])
 
     answered = texts.withColumn("text_key", digest(F.col("text"))).groupBy("pack").cogroup(frequencies.groupBy("pack"))
-    return answered.applyInArrow(rank_shingles, "text_key BINARY, item BINARY, size BIGINT, tokens ARRAY<BIGINT>")
+    schema = "text_key BINARY, item BINARY, size BIGINT, tokens ARRAY<BIGINT>, commonness DOUBLE"
+    return answered.applyInArrow(rank_shingles, schema)
 
 
 def _frequencies(texts: DataFrame, width: int, n_buckets: int) -> DataFrame:

@@ -71,10 +71,21 @@ def test_distant_cells_are_pruned_and_no_pair_is_lost(spark):
     vectors = [[math.cos(angle), math.sin(angle)] for angle in np.linspace(0, 6, 300)]
     join, rows = CosineJoin(0.999, cell_bytes=500), table(spark, list(enumerate(vectors)), SCHEMA)
     assert sorted(pair[:2] for pair in join.pairs(rows).collect()) == links_between(vectors, 0.999)
-    n_cells, n_tiles = join._tiles(rows)[2].selectExpr("count_if(right IS NULL)", "count(*)").first()
+    n_cells, n_tiles = join._tiles(rows, settle=False)[2].selectExpr("count_if(right IS NULL)", "count(*)").first()
     assert n_cells >= 10 and n_tiles < 4 * n_cells
 
 
+def test_a_flood_of_near_copies_is_counted_without_comparing_them(spark):
+    rng = np.random.default_rng(3)
+    points = unit(np.vstack([1 + rng.normal(size=(900, 32)) * 0.05, rng.normal(size=(60, 32))]))
+    vectors = [*points.tolist(), *points[:20].tolist()]
+    join, rows = CosineJoin(cell_bytes=16_000, fan_out=8), table(spark, list(enumerate(vectors)), SCHEMA)
+    expected = [(n, 0, n) if 900 <= n < 960 else (n, 919, 0) for n in range(len(vectors))]
+    assert sorted(row[:3] for row in join.groups(rows).collect()) == expected
+    n_pairs = "sum(size(left.items) * size(coalesce(right, left).items))"
+    assert join._tiles(rows, settle=True)[2].selectExpr(n_pairs).first()[0] < 100 * len(vectors)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert CosineJoin().groups(table(spark, [], SCHEMA)).collect() == []
 

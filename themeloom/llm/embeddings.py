@@ -1,8 +1,7 @@
 """Exact near-duplicate detection among embeddings, by dual traversal of a cover tree.
 
-The top of the tree is built and traversed with joins. It splits every node that is too large for a task among a
-bounded number of centres, and prunes pairs of nodes by their covering radii. Below that, each *cell* has a subtree
-with halving radii (see `cover_tree`), and each surviving pair of cells is traversed in a task.
+The top of the tree is built and traversed with joins (see `upper_tree`). Below that, each *cell* has a subtree with
+halving radii (see `cover_tree`), and each pair of cells that the covering radii leave open is traversed in a task.
 
 Pruning pays where the vectors have few intrinsic dimensions. Vectors spread evenly over many leave no pair of
 cells to prune, and the work is then quadratic, as for any exact method.
@@ -11,7 +10,6 @@ cells to prune, and the work is then quadratic, as for any exact method.
 from collections.abc import Iterator
 from dataclasses import dataclass, fields
 from functools import reduce
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +21,7 @@ from themeloom.llm.arrays import from_lists, offsets_of, ranges, to_lists
 from themeloom.llm.cover_tree import ROUNDING, CoverTree, chord, linked_nodes, point_pairs
 from themeloom.llm.frames import stored
 from themeloom.llm.links import TALLY_SCHEMA, Tally, link_groups, named_pairs, tiles_of
+from themeloom.llm.upper_tree import UpperTree
 from themeloom.llm.workers import prepare_workers
 from themeloom.scaling.runtime import spread
 
@@ -39,7 +38,7 @@ class CosineJoin:
 
     A vector that is null, empty or zero, or has a null or non-finite component, is linked with nothing, and so
     are vectors of different lengths. Repeated rows are copies like any others. `cell_bytes`, the most that a cell
-    holds, and `fan_out`, the most children of a node above the cells, never change a result.
+    holds, and `fan_out`, the most centres among which a node above the cells is split, never change a result.
     """
 
     threshold: float = 0.95
@@ -56,21 +55,21 @@ class CosineJoin:
         `component_id` is the least vec_id that links lead to, its own included, and the rows with that id are
         `kept`. A row with a null id is never kept.
         """
-        members, items, tiles = self._tiles(vectors)
+        members, items, tiles, settled = self._tiles(vectors, settle=True)
         threshold = self.threshold
 
         def tally_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for left, right in _cell_pairs(batches):
                 yield _tally(left, right, threshold).rows()
 
-        grouped = link_groups(members, items, tiles.mapInArrow(tally_links, TALLY_SCHEMA))
-        return grouped.selectExpr(
+        tallies = reduce(DataFrame.union, settled, tiles.mapInArrow(tally_links, TALLY_SCHEMA))
+        return link_groups(members, items, tallies).selectExpr(
             "member AS vec_id", "n_links", "first AS component_id", "coalesce(member = first, false) AS kept"
         )
 
     def pairs(self, vectors: DataFrame) -> DataFrame:
         """Rows (id_a, id_b, cosine) for the links between different unit vectors, each named by its least vec_id."""
-        _, items, tiles = self._tiles(vectors)
+        _, items, tiles, _ = self._tiles(vectors, settle=False)
         threshold = self.threshold
 
         def list_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,70 +82,21 @@ class CosineJoin:
 
         return named_pairs(tiles.mapInArrow(list_links, "a BINARY, b BINARY, cosine DOUBLE"), items)
 
-    def _tiles(self, vectors: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The rows with their items, the distinct items, and the pairs of cells to traverse."""
+    def _tiles(self, vectors: DataFrame, settle: bool) -> tuple[DataFrame, DataFrame, DataFrame, list[DataFrame]]:
+        """The rows with their items, the distinct items, the pairs of cells to traverse, and the settled tallies."""
         prepare_workers(vectors.sparkSession)
         raw = vectors.selectExpr("vec_id AS member", "CAST(embedding AS ARRAY<DOUBLE>) AS vector")
         members = stored(raw.mapInArrow(_unit_vectors, raw.withColumn("item", F.lit(None).cast("binary")).schema))
         summary = "count(*) AS copies", "min(member) AS first", "first(vector) AS vector"
         items = stored(members.where("item IS NOT NULL").groupBy("item").agg(*map(F.expr, summary)))
-        placed, pairs = self._descend(items.drop("first"))
-        cells = stored(spread(placed, "node").groupBy("node").applyInArrow(_build_cell, _CELL_SCHEMA))
+        tree = UpperTree(float(chord(self.threshold)), self.cell_bytes, self.fan_out)
+        descent = tree.descend(items.drop("first"), settle)
+        cells = stored(spread(descent.placed, "node").groupBy("node").applyInArrow(_build_cell, _CELL_SCHEMA))
         cells = cells.select("node", F.struct(*cells.columns[1:]))
-        return members.drop("vector"), items, spread(tiles_of(pairs, cells, cells), "a", "b")
-
-    def _descend(self, items: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Give every item its cell as `node`, and list the pairs (a, b) of different cells that may hold a link."""
-        members = items.selectExpr("*", "xxhash64(size(vector)) AS node", "CAST(NULL AS BIGINT) AS n_in_parent")
-        no_ball = "CAST(NULL AS STRUCT<centre: ARRAY<DOUBLE>, radius: DOUBLE>)"
-        pairs = members.selectExpr("node AS a", "node AS b").distinct()
-        pairs = pairs.withColumns({"ball_a": F.expr(no_ball), "ball_b": F.expr(no_ball)})
-        placed = []
-        for depth in count():
-            totals = F.expr("count(*) AS n"), F.expr("sum(8 * size(vector)) AS n_bytes")
-            sizes = members.groupBy("node", "n_in_parent").agg(*totals)
-            large = stored(sizes.where(f"n > 1 AND n_bytes > {self.cell_bytes}"))
-            placed.append(members.join(large, "node", "anti").select("node", "item", "copies", "vector"))
-            if large.isEmpty():
-                return reduce(DataFrame.union, placed), pairs.where("a != b").select("a", "b")
-            members, children = self._split(members.select("node", "item", "copies", "vector"), large, depth)
-            pairs = stored(self._child_pairs(pairs, children))
-
-    def _split(self, members: DataFrame, large: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
-        """Hand the members of each large node to the nearest of a few of them. Return them and the new nodes.
-
-        In many dimensions one centre can be the nearest to nearly all. A node that kept most of its parent is
-        therefore dealt out by hash, which keeps the depth logarithmic.
-        """
-        place = f"row_number() OVER (PARTITION BY node ORDER BY xxhash64(item, {depth}), item) AS place"
-        drawn = members.selectExpr("*", place).where(f"place <= {self.fan_out}").join(large, "node")
-        centres = (
-            drawn.where(f"place <= 2 * n_bytes DIV {self.cell_bytes} + 1")
-            .groupBy("node", "n", F.expr("coalesce(2 * n > n_in_parent, false) AS is_stuck"))
-            .agg(F.expr("collect_list(struct(xxhash64(node, place) AS child, vector)) AS centres"))
-        )
-        centres = stored(centres)
-        offers = f"transform(centres, centre -> struct({_distance('vector', 'centre.vector')} AS gap, centre.child))"
-        preference = "offer -> struct(IF(is_stuck, 0D, offer.gap), xxhash64(item, offer.child), offer)"
-        moved = stored(
-            spread(members, "item")
-            .join(centres, "node")
-            .withColumn("offer", F.expr(f"array_min(transform({offers}, {preference})).offer"))
-            .selectExpr("offer.child AS node", "item", "copies", "vector", "n AS n_in_parent", "offer.gap")
-        )
-        radii = moved.groupBy(F.col("node").alias("child")).agg(F.max("gap").alias("radius"))
-        children = centres.selectExpr("node", "inline(centres)").join(radii, "child")
-        return moved, stored(children.selectExpr("node", "child", "struct(vector AS centre, radius) AS ball"))
-
-    def _child_pairs(self, pairs: DataFrame, children: DataFrame) -> DataFrame:
-        """One level of the dual traversal; a node that was not split stands for itself."""
-        pairs = pairs.withColumn("is_one_node", F.expr("a = b"))
-        for side in "ab":
-            pairs = spread(pairs.join(children.withColumnRenamed("node", side), side, "left"), "a", "b", "child")
-            replaced = {side: F.coalesce("child", side), f"ball_{side}": F.coalesce("ball", f"ball_{side}")}
-            pairs = pairs.withColumns(replaced).drop("child", "ball")
-        gap = F.expr(f"{_distance('ball_a.centre', 'ball_b.centre')} - ball_a.radius - ball_b.radius")
-        return pairs.where("a <= b OR NOT is_one_node").where(gap <= float(chord(self.threshold)) + ROUNDING)
+        alone = cells.join(descent.pairs.where("a = b").selectExpr("a AS node"), "node", "semi")
+        # A tile's work follows its bytes, so adaptive execution balances the tasks without another shuffle.
+        tiles = tiles_of(descent.pairs.where("a != b"), cells, alone).select("left", "right")
+        return members.drop("vector"), items, tiles, descent.tallies
 
 
 class _Cell:
@@ -213,7 +163,3 @@ def _build_cell(rows: pa.Table) -> pa.Table:
     arrays |= {"points": tree.points.ravel(), **{name: getattr(tree, name) for name in _NODE_FIELDS}}
     lists = {name: to_lists(array, [len(array)]) for name, array in arrays.items()}
     return pa.table({"node": rows["node"][:1], **lists})
-
-
-def _distance(left: str, right: str) -> str:
-    return f"sqrt(aggregate(zip_with({left}, {right}, (x, y) -> x - y), 0D, (total, gap) -> total + gap * gap))"

@@ -1,6 +1,5 @@
 """The code for hot keys gives the plain results, and really spreads the work."""
 
-from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -95,9 +94,11 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
 
-def test_only_the_result_of_a_computation_stays_in_the_shared_folder(spark):
+def test_only_the_result_of_a_computation_stays_in_the_shared_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("themeloom.scaling.runtime.shared_folder", lambda _: str(tmp_path))
+
     def tables():
-        return set(Path(shared_folder(spark)).glob("scratch-*"))
+        return set(tmp_path.glob("scratch-*"))
 
     def doubled():
         return scratch_table(earlier.selectExpr("2 * id AS id"))

@@ -192,6 +192,25 @@ def test_a_theme_is_found_across_large_sectors_and_nothing_in_shuffled_days(spar
     assert groups(returns[:, random.permutation(240)], 4) == []
 
 
+def unlisted_themes(spark, returns, **options):
+    days = [day("01-01") + timedelta(d) for d in range(returns.shape[1])]
+    quotes = [quote(days[d], f"{s:04d}", gain) for (s, d), gain in np.ndenumerate(returns)]
+    market = Market.of(frame(spark, "stock_returns", quotes))
+    groups = emerging_groups(market, spark.createDataFrame([], EDGES), **options)
+    return [(int(candidate), int(symbol)) for candidate, symbol in rows_of(groups, "candidate", "symbol")]
+
+
+@pytest.mark.parametrize("n_stocks", [100, 5000])
+def test_a_theme_keeps_its_stocks_as_unrelated_ones_are_added(spark, n_stocks):
+    # Made-up returns: the first eight stocks have a correlation of exactly 0.6 over the last 80 days.
+    random = np.random.default_rng(1)
+    returns = random.standard_normal((5000, 160))
+    common, *own = np.sqrt(80) * np.linalg.qr(random.standard_normal((80, 9)))[0].T
+    returns[:8, -80:] = np.sqrt(0.6) * common + np.sqrt(0.4) * np.array(own)
+    returns += random.standard_normal(160)
+    assert unlisted_themes(spark, returns[:n_stocks]) == [(0, s) for s in range(8)]
+
+
 def test_later_rows_change_no_prediction(spark, awkward_dir, tmp_path):
     tables = awkward_tables()
     tables["membership_log"] = [

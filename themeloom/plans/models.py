@@ -107,18 +107,23 @@ def emerging_concepts(
     min_rise: float = 0.25,
     min_stocks: int = 3,
     market_wide_share: float = 0.5,
+    link_rise: float = 0.4,
+    member_rise: float = 0.55,
 ) -> DataFrame:
     """Propose new themes: stocks that lately move together although no concept lists them together.
 
     Each table of returns in `prices` is screened by itself. By default these are the daily returns, and the
-    session returns if the data folder has them.
+    session returns if the data folder has them. Correlation has to rise by `link_rise` between two stocks, by
+    `member_rise` between a stock and its partner's circle, and by `min_rise` on average within a theme.
     """
     has_sessions = Folder(spark, data_dir).has("session_returns.parquet")
     members = load_members(spark, data_dir, end)
 
     def screen(table: str) -> DataFrame:
         market = load_market(spark, data_dir, start, end, table)
-        groups = emerging_groups(market, members, recent_days, min_rise, min_stocks, market_wide_share)
+        groups = emerging_groups(
+            market, members, recent_days, min_rise, min_stocks, market_wide_share, link_rise, member_rise
+        )
         return groups.select(F.lit(table).alias("prices"), "*")
 
     tables = prices or ["stock_returns", *["session_returns"] * has_sessions]

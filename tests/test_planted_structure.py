@@ -192,11 +192,11 @@ def test_a_theme_is_found_across_large_sectors_and_nothing_in_shuffled_days(spar
     assert groups(returns[:, random.permutation(240)], 4) == []
 
 
-def unlisted_themes(spark, returns, **options):
+def proposed_themes(spark, returns, edges=(), **options):
     days = [day("01-01") + timedelta(d) for d in range(returns.shape[1])]
     quotes = [quote(days[d], f"{s:04d}", gain) for (s, d), gain in np.ndenumerate(returns)]
     market = Market.of(frame(spark, "stock_returns", quotes))
-    groups = emerging_groups(market, spark.createDataFrame([], EDGES), **options)
+    groups = emerging_groups(market, spark.createDataFrame(edges, EDGES), **options)
     return [(int(candidate), int(symbol)) for candidate, symbol in rows_of(groups, "candidate", "symbol")]
 
 
@@ -208,7 +208,15 @@ def test_a_theme_keeps_its_stocks_as_unrelated_ones_are_added(spark, n_stocks):
     common, *own = np.sqrt(80) * np.linalg.qr(random.standard_normal((80, 9)))[0].T
     returns[:8, -80:] = np.sqrt(0.6) * common + np.sqrt(0.4) * np.array(own)
     returns += random.standard_normal(160)
-    assert unlisted_themes(spark, returns[:n_stocks]) == [(0, s) for s in range(8)]
+    assert proposed_themes(spark, returns[:n_stocks]) == [(0, s) for s in range(8)]
+
+
+def test_no_link_is_missed_in_a_crowd_that_moves_as_one(spark):
+    # Made-up returns: two crowds mirror each other. Two stocks share a concept unless all their bits differ.
+    returns = np.outer([1] * 1024 + [-1] * 1024, np.random.default_rng(1).standard_normal(20))
+    edges = [(f"{s // 1024} {bit} {s >> bit & 1}", f"{s:04d}") for s in range(2048) for bit in range(10)]
+    found = proposed_themes(spark, returns, edges, recent_days=20, min_stocks=2)
+    assert found == sorted((min(s, s ^ 1023), s) for s in range(2048))
 
 
 def test_later_rows_change_no_prediction(spark, awkward_dir, tmp_path):

@@ -36,11 +36,6 @@ class Blocking:
         """Blocks of twice the size, as far as a task can hold them."""
         return Blocking(self.n_vectors, min(2 * self.size, _LARGEST_BLOCK))
 
-    def divisions_for(self, correlation: float, recall: float) -> int:
-        """How many divisions it takes until two vectors this close have met, with the probability `recall`."""
-        apart = 1 - (1 - math.acos(correlation) / math.pi) ** self._n_bits
-        return math.ceil(math.log(1 - recall, apart)) if apart else 1
-
     def blocks(self, vectors: DataFrame, divisions: range) -> GroupedData:
         """The rows (id, vector, ...) grouped into blocks, once for each of the numbered divisions."""
         n_bits = self._n_bits

@@ -7,6 +7,7 @@ from tests.llm.brute_force import documents, kept_clashing_columns, prose, shing
 from themeloom.llm.fingerprints import (
     as_hex,
     containment,
+    digest,
     merged,
     rescaled,
     resemblance,
@@ -61,3 +62,12 @@ def test_odd_texts(spark):
     rows = docs.select(as_hex(F.col("sketch")), resemblance(F.col("sketch"), F.col("sketch"))).collect()
     assert rows[:3] == [("", 1)] * 3 and rows[3] == rows[4] and len(rows[3][0]) == 16
     assert with_sketch(documents(spark, [])).collect() == []
+
+
+def test_empty_sketches_resemble_each_other_only_for_the_same_words(spark):
+    texts = [("two words", "other words"), ("two words", None), ("two words", " Two\tWORDS\n"), (None, " ")]
+    pairs = table(spark, texts, "a STRING, b STRING")
+    pairs = with_sketch(with_sketch(pairs, "a", "left", scale=2**40), "b", "right", scale=2**40)
+    score = resemblance(F.col("left"), F.col("right"), (digest(F.col("a")), digest(F.col("b"))))
+    scores = {row[:2]: row[2:] for row in pairs.select("a", "b", "left", "right", score).collect()}
+    assert [scores[pair] for pair in texts] == [([], [], expected) for expected in (0, 0, 1, 1)]

@@ -5,6 +5,8 @@ set. The sketch of a union is therefore the union of the sketches, and a short t
 in a whole corpus, which a sketch of fixed size cannot do (Broder, 1997; Irber et al., 2022).
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -38,10 +40,21 @@ def with_sketch(
     return docs.withColumn(into, sketch_texts(text))
 
 
-def resemblance(left: Column, right: Column) -> Column:
-    """Estimate the Jaccard similarity of two texts from their sketches; 1 if both are empty."""
+def digest(text: Column) -> Column:
+    """A hash of a whole text, to keep beside its sketch. Like shingles, it ignores spacing and the case of A-Z."""
+    words = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s+", " "))
+    return F.sha2(F.translate(words, ascii_uppercase, ascii_lowercase), 256)
+
+
+def resemblance(left: Column, right: Column, digests: tuple[Column, Column] | None = None) -> Column:
+    """Estimate the Jaccard similarity of two texts from their sketches.
+
+    Short texts often have empty sketches. Two of those score 1 if the texts' `digests` are equal, and 0 if not.
+    Without digests nothing tells them apart, and they score 1.
+    """
+    if_empty = (digests[0] == digests[1]).cast("double") if digests else F.lit(1.0)
     common = F.size(F.array_intersect(left, right))
-    return F.coalesce(F.try_divide(common, F.size(left) + F.size(right) - common), F.lit(1.0))
+    return F.coalesce(F.try_divide(common, F.size(left) + F.size(right) - common), if_empty)
 
 
 def containment(part: Column, whole: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from themeloom.llm.bpe import Tokenizer
 from themeloom.llm.chat import prefix_examples
 from themeloom.llm.embeddings import CosineJoin
-from themeloom.llm.fingerprints import SCALE, with_sketch
+from themeloom.llm.fingerprints import SCALE, digest, with_sketch
 from themeloom.llm.frames import stored, whole_text
 from themeloom.llm.jaccard import JaccardJoin
 from themeloom.llm.mixing import cyclic_weights, plan_mix, symbol_quality
@@ -84,8 +84,9 @@ def url_verdicts(spark: SparkSession, data_dir: str, *, rules: str | None = None
 
 
 def document_sketches(spark: SparkSession, data_dir: str, *, scale: int = SCALE) -> DataFrame:
-    """Give every document the sketch that keeps about one in `scale` of its shingles."""
-    return with_sketch(read_corpus_table(spark, data_dir, "documents"), scale=scale).select("doc_id", "sketch")
+    """Give every document the sketch that keeps about one in `scale` of its shingles, and its digest."""
+    docs = with_sketch(read_corpus_table(spark, data_dir, "documents"), scale=scale)
+    return docs.select("doc_id", "sketch", digest(docs["text"]).alias("digest"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str, *, components_only: bool = False) -> DataFrame:

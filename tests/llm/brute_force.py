@@ -1,10 +1,13 @@
 """What the corpus operators must return, computed in the plainest way."""
 
+import hashlib
+import operator
 import random
 import re
 import string
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from fractions import Fraction
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,6 +89,36 @@ def repeated_spans(texts: Sequence[str | None], window: int) -> list[list[tuple[
     return result
 
 
+def periodic_runs_of(words: Sequence, min_words: int = 24, min_repeats: int = 3) -> list[tuple[int, int, int]]:
+    """The (start, length, period) of all runs, by start and then period, from a scan at every lag."""
+    periods: dict[tuple[int, int], int] = {}
+    for lag in range(1, len(words) // min_repeats + 1):
+        equal = bytes(map(operator.eq, words, words[lag:]))
+        for stretch in re.finditer(b"(?<!\1)\1{%d,}" % (max(min_words, min_repeats * lag) - lag), equal):
+            periods.setdefault((stretch.start(), len(stretch[0]) + lag), lag)
+    return sorted(((*extent, period) for extent, period in periods.items()), key=lambda run: run[::2])
+
+
+def collapsed_words(words: Sequence[str], runs: Iterable[tuple[int, int, int]]) -> str:
+    """The words that no run holds after its first period."""
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return " ".join(word for place, word in enumerate(words) if place not in dropped)
+
+
+def run_report(words: Sequence[str]) -> tuple:
+    """The number of runs, the most repeated one with its exponent, and the digests of the runs and the rest."""
+    runs = periodic_runs_of(words)
+    worst = max(runs, key=lambda run: Fraction(*run[1:]), default=None)
+    lines = "".join(f"{start},{length},{period}\n" for start, length, period in runs)
+    described = (*worst, 1000 * worst[1] // worst[2]) if worst else (None,) * 4
+    return len(runs), *described, sha256(lines), sha256(collapsed_words(words, runs))
+
+
+def sha256(text: str) -> str:
+    """The digest of a text in UTF-8."""
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def link_summary(ids: Sequence[int | None], links: Iterable[tuple[int, int]]) -> Counter:
     """The multiset of (id, number of links, least id in reach), given the links between places."""
     groups, n_links = list(range(len(ids))), Counter()

@@ -4,9 +4,9 @@ from themeloom.cli import main
 from themeloom.llm import jobs
 
 JOBS = (
-    *(jobs.quality_scores, jobs.url_verdicts),
+    *(jobs.quality_scores, jobs.url_verdicts, jobs.periodic_runs, jobs.exact_duplicates),
     *(jobs.document_sketches, jobs.near_duplicate_groups, jobs.repeated_passages, jobs.embedding_duplicates),
-    *(jobs.source_mix, jobs.chat_examples, jobs.bpe_round_trip, jobs.shard_assignment),
+    *(jobs.whitened_embeddings, jobs.source_mix, jobs.chat_examples, jobs.bpe_round_trip, jobs.shard_assignment),
 )
 
 if __name__ == "__main__":

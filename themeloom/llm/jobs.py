@@ -6,14 +6,17 @@ from pyspark.sql import functions as F
 from themeloom.llm.bpe import Tokenizer
 from themeloom.llm.chat import prefix_examples
 from themeloom.llm.embeddings import CosineJoin
+from themeloom.llm.exact_copies import ExactCopies
 from themeloom.llm.fingerprints import SCALE, digest, with_sketch
 from themeloom.llm.frames import stored, whole_text
 from themeloom.llm.jaccard import JaccardJoin
 from themeloom.llm.mixing import cyclic_weights, plan_mix, symbol_quality
+from themeloom.llm.periodic_runs import RunFinder
 from themeloom.llm.quality import QualityClassifier
 from themeloom.llm.repeats import RepeatFinder, kept_bytes
 from themeloom.llm.sharding import ShardTree, assign_shards
 from themeloom.llm.urls import ALLOW, BLOCK, judge_urls
+from themeloom.llm.whitening import Whitener, is_usable, quantized
 
 LEAST_QUALITY = 0.5
 # The default policy for URLs, as (host, path, verdict).
@@ -120,6 +123,38 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return CosineJoin().groups(read_corpus_table(spark, data_dir, "embeddings"))
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str, *, n_components: int = 4, steps: int = 256) -> DataFrame:
+    """Whiten the embeddings, and give a row for each usable one and each of the strongest components.
+
+    Vectors are first put on a grid of `steps` per unit, and the `n` distinct ones count once each in the fit, so a
+    flood of copies cannot tilt the axes. `deviation` is a vector's squared distance from their mean, times n².
+    """
+    usable = read_corpus_table(spark, data_dir, "embeddings").where(is_usable(F.col("embedding")))
+    vectors = usable.select("vec_id", quantized(F.col("embedding"), steps).alias("embedding"))
+    distinct = stored(vectors.select("embedding").distinct())
+    whitener = Whitener.fit(distinct, n_components=n_components)
+    whitened = whitener.whiten(vectors).withColumn("deviation", whitener.moments.scaled_deviation(F.col("embedding")))
+    return whitened.selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, whitened)").select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(whitener.moments.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(whitener.explained.tolist()).cast("ARRAY<DOUBLE>"), "place").alias("explained"),
+        F.lit(whitener.identity_error(distinct)).alias("identity_error"),
+    )
+
+
+def periodic_runs(spark: SparkSession, data_dir: str, *, min_words: int = RunFinder.min_words) -> DataFrame:
+    """Report the stretches in which each document repeats the same words three times or more in a row."""
+    return RunFinder(min_words).report(read_corpus_table(spark, data_dir, "documents"))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose texts differ at most in their white space, and keep the first of each group."""
+    return ExactCopies().groups(read_corpus_table(spark, data_dir, "documents"))
+
+
 def _default_url_rules(spark: SparkSession) -> DataFrame:
     listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
     return spark.range(1, numPartitions=1).select(F.inline(listed)).toDF("host", "path", "verdict")

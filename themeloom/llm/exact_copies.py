@@ -22,7 +22,7 @@ from themeloom.llm.digest_runs import ENTRY, KEY_BITS, merged_run, sorted_run, s
 from themeloom.llm.frames import attach, stored, unused_names, whole_text
 from themeloom.llm.workers import prepare_workers
 from themeloom.scaling.runtime import shuffle_partitions
-from themeloom.scaling.skew import HotKeys, salted_join
+from themeloom.scaling.skew import HotKeys, hot_key_rows, most_slices
 
 # What `ExactCopies.groups` returns for distinct ids, as DuckDB SQL.
 EXACT_COPY_GROUPS_SQL = r"""
@@ -69,9 +69,9 @@ class ExactCopies:
         """
         prepare_workers(docs.sparkSession)
         digests = stored(self._digests(docs))
-        copied = stored(self._copied_texts(digests))
-        crowds = HotKeys.of_counts(copied.selectExpr("xxhash64(sha256)", "group_size AS count"), "sha256")
-        return salted_join(digests, copied, crowds, by=["row_no"], how="left", also_on=["key", "n_bytes"]).selectExpr(
+        n_rows, last_row_no = digests.selectExpr("count(*)", "coalesce(max(row_no), 0)").first()
+        copied = stored(self._copied_texts(digests, n_rows, n_partitions=(last_row_no >> _POSITION_BITS) + 1))
+        return _with_groups(digests, n_rows, copied).selectExpr(
             "doc_id",
             "IF(group_size IS NULL, doc_id, keep_id) AS keep_id",
             "coalesce(group_size, 1) AS group_size",
@@ -101,10 +101,9 @@ class ExactCopies:
             "monotonically_increasing_id() AS row_no",
         )
 
-    def _copied_texts(self, digests: DataFrame) -> DataFrame:
+    def _copied_texts(self, digests: DataFrame, n_rows: int, n_partitions: int) -> DataFrame:
         """The roots' entries for the texts that occur more than once."""
-        n_rows, last_row_no = digests.selectExpr("count(*)", "coalesce(max(row_no), 0)").first()
-        n_partitions, n_loads = (last_row_no >> _POSITION_BITS) + 1, n_rows // self.node_rows + 1
+        n_loads = n_rows // self.node_rows + 1
         rounds = exchange_rounds(max(n_partitions, n_loads), self.levels_per_round)
         n_tasks = max(shuffle_partitions(digests.sparkSession), n_loads)
 
@@ -165,6 +164,17 @@ def exchange_rounds(n_nodes: int, levels_per_round: int) -> list[Exchange]:
     return [Exchange(low, high - low) for low, high in pairwise([*range(0, n_levels, levels_per_round), n_levels])]
 
 
+def _with_groups(digests: DataFrame, n_rows: int, copied: DataFrame) -> DataFrame:
+    """Give each of the digests its text's entry in `copied`, if any. A group that would crowd a task is salted."""
+    spark, identity = digests.sparkSession, ["key", "sha256", "n_bytes"]
+    sizes = copied.selectExpr("xxhash64(sha256)", "group_size AS count")
+    crowds = HotKeys.of_counts(sizes, "sha256", fan_out=hot_key_rows(spark) * most_slices(spark) // (n_rows + 1))
+    if not crowds:
+        return digests.join(copied, identity, "left")
+    salted = crowds.scatter(digests, "salt", by=["row_no"])
+    return salted.join(crowds.replicate(copied, "salt"), [*identity, "salt"], "left")
+
+
 def _entries_of(digests: pa.RecordBatch) -> np.ndarray:
     entries = np.ones(len(digests), ENTRY)
     entries["key"] = digests["key"].to_numpy().view(np.uint64)

@@ -69,6 +69,21 @@ def test_spans_are_those_of_brute_force(spark, finder):
     assert kept_clashing_columns(rows)
 
 
+@pytest.mark.parametrize(("finder", "longer"), [(RepeatFinder(250), 400), (RepeatFinder(window=24, crowd=4), 37)])
+def test_one_construction_gives_the_spans_of_two_windows(spark, finder, longer):
+    corpus = [*odd_corpus(finder.window), *odd_corpus(longer)]
+    expected = [repeated_spans([text for _, text in corpus], window) for window in (finder.window, longer)]
+    rows = finder.mark(documents(spark, corpus), into="short", longer={"long": longer}).collect()
+    for column, spans_of_texts in zip(("short", "long"), expected):
+        found = Counter((row.doc_id, row.text, *map(tuple, row[column])) for row in rows)
+        assert found == Counter((*doc, *spans) for doc, spans in zip(corpus, spans_of_texts))
+    assert expected[0] != expected[1]
+
+
+def test_an_empty_table_stays_empty(spark):
+    assert RepeatFinder().mark(documents(spark, []), longer={"long": 500}).collect() == []
+
+
 def test_removal_drops_broken_characters_and_blank_documents(spark):
     passage = "0123456789abcdefghij"
     corpus = [(1, f"aé{passage}éb"), (2, f"cĩ{passage}èd"), (3, f" {passage}"), (4, None), (5, ""), (6, "clean")]
@@ -79,9 +94,12 @@ def test_removal_drops_broken_characters_and_blank_documents(spark):
 
 def test_the_job_reports_every_document(spark, data_root):
     docs = read_corpus_table(spark, f"{data_root}/sf0.001", "documents").collect()
-    expected = set()
-    for doc, spans in zip(docs, repeated_spans([doc.text for doc in docs], 400)):
+    texts, expected = [doc.text for doc in docs], set()
+    for doc, spans, passages in zip(docs, repeated_spans(texts, 400), repeated_spans(texts, 250)):
         content, removed = doc.text.encode(), {at for span in spans for at in range(*span)}
         kept = bytes(byte for at, byte in enumerate(content) if at not in removed)
-        expected.add((doc.doc_id, len(content), len(removed), len(spans), hashlib.sha256(kept).hexdigest()))
+        report = doc.doc_id, len(content), len(removed), len(spans), hashlib.sha256(kept).hexdigest()
+        cut = {at for span in passages for at in range(*span)}
+        rest = bytes(0xFF if at in cut else byte for at, byte in enumerate(content)).decode(errors="ignore")
+        expected.add((*report, len(cut), len(passages), rest))
     assert set(repeated_passages(spark, f"{data_root}/sf0.001").collect()) == expected

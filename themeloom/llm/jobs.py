@@ -13,7 +13,7 @@ from themeloom.llm.jaccard import JaccardJoin
 from themeloom.llm.mixing import cyclic_weights, plan_mix, symbol_quality
 from themeloom.llm.periodic_runs import RunFinder
 from themeloom.llm.quality import QualityClassifier
-from themeloom.llm.repeats import RepeatFinder, kept_bytes
+from themeloom.llm.repeats import PASSAGE_BYTES, WINDOW_BYTES, RepeatFinder, kept_bytes, kept_text, n_covered
 from themeloom.llm.sharding import ShardTree, assign_shards
 from themeloom.llm.urls import ALLOW, BLOCK, judge_urls
 from themeloom.llm.whitening import Whitener, is_usable, quantized
@@ -65,14 +65,22 @@ def quality_scores(spark: SparkSession, data_dir: str, *, least_quality: float =
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how many bytes of each document lie in repeated passages, where, and the digest of the rest."""
-    marked = RepeatFinder().mark(read_corpus_table(spark, data_dir, "documents"), into="spans")
-    return marked.select(
+    """Cut the passages that occur twice out of every document, and report on those of two least lengths.
+
+    `n_removed`, `n_spans` and `kept_sha256` describe cutting repeats of 400 bytes. That misses many passages of
+    fifty words, so `n_passage_bytes`, `n_passages` and the remaining `text` describe cutting from 250 bytes on.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    text, spans, passages = map(F.col, ("text", "spans", "passages"))
+    return RepeatFinder(PASSAGE_BYTES).mark(docs, into="passages", longer={"spans": WINDOW_BYTES}).select(
         "doc_id",
         F.octet_length(whole_text()).cast("long").alias("n_bytes"),
-        F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed"),
-        F.size("spans").cast("long").alias("n_spans"),
-        F.sha2(kept_bytes(F.col("text"), F.col("spans")), 256).alias("kept_sha256"),
+        n_covered(spans).alias("n_removed"),
+        F.size(spans).cast("long").alias("n_spans"),
+        F.sha2(kept_bytes(text, spans), 256).alias("kept_sha256"),
+        n_covered(passages).alias("n_passage_bytes"),
+        F.size(passages).cast("long").alias("n_passages"),
+        kept_text(whole_text(), passages).alias("text"),
     )
 
 

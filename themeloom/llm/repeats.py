@@ -9,7 +9,7 @@ collections of bounded size that have no window in common. Each collection gets
 equal segments enter a collection once, with their number.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,14 +17,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from themeloom.llm.arrays import from_lists, owners_of, to_lists
 from themeloom.llm.frames import attach, row_key, stored, stored_result, unused_names, whole_text
-from themeloom.llm.segments import Segment, cut_segments, repeated_windows
+from themeloom.llm.segments import Collection, Segment, cut_segments
 from themeloom.llm.workers import prepare_workers
 from themeloom.scaling.runtime import shared_folder, shuffle_partitions, spread
 
 WINDOW_BYTES = 400
+# Fifty words of prose, even if they are short ones.
+PASSAGE_BYTES = 250
 _SHORTEST_WINDOW = 16
 _NARROWING = 16
+# Spark's texts are shorter than this many bytes.
+_TEXT_LIMIT = 1 << 32
 _SPANS = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
 
 
@@ -46,14 +51,20 @@ class RepeatFinder:
         if self.window < _SHORTEST_WINDOW:
             raise ValueError(f"a window has at least {_SHORTEST_WINDOW} bytes")
 
-    def mark(self, docs: DataFrame, into: str = "repeated_spans") -> DataFrame:
+    def mark(self, docs: DataFrame, into: str = "repeated_spans", longer: Mapping[str, int] | None = None) -> DataFrame:
         """Add each document's maximal runs of repeated bytes, as ascending half-open (start, end).
 
-        Null texts and those shorter than a window have none. A repeated row repeats its text like any copy.
+        `longer` names further columns, each for the spans of a longer window; they come from the same arrays. The
+        columns replace any of the same name. Null texts and those shorter than a window have no spans, a repeated
+        row repeats its text like any copy, a very long text is cut piece by piece, and an empty table stays empty.
         """
+        columns = {into: self.window, **(longer or {})}
+        if min(columns.values()) < self.window:
+            raise ValueError(f"no window may be shorter than the finder's own {self.window} bytes")
         prepare_workers(docs.sparkSession)
-        spans = stored_result(lambda: self._repeated_spans(docs)).toDF("owner", into)
-        return attach(docs, [row_key()], spans).withColumn(into, F.coalesce(into, F.array().cast(_SPANS)))
+        spans = stored_result(lambda: self._repeated_spans(docs, [*columns.values()])).toDF("owner", *columns)
+        marked = attach(docs, [row_key()], spans)
+        return marked.withColumns({name: F.coalesce(name, F.array().cast(_SPANS)) for name in columns})
 
     def remove(self, docs: DataFrame) -> DataFrame:
         """Cut the repeated passages out of `text`, and drop the documents that this leaves blank.
@@ -65,50 +76,60 @@ class RepeatFinder:
         cut = marked.withColumn("text", kept_text(F.col("text"), F.col(spans)))
         return cut.where((F.size(spans) == 0) | F.col("text").rlike(r"\S")).drop(spans)
 
-    def _repeated_spans(self, docs: DataFrame) -> DataFrame:
-        """Rows (owner, spans) for the documents that have any."""
+    def _repeated_spans(self, docs: DataFrame, windows: Sequence[int]) -> DataFrame:
+        """For the documents that have any, their `owner` key and their spans for each of the windows."""
         content = whole_text().cast("binary").alias("content")
         texts = docs.select(row_key().alias("owner"), content, F.expr("1L AS copies"))
-        runs = self._repeated_runs(texts, choices=self.window * 2 // 3)
-        spans = runs.groupBy("owner").agg(F.collect_list(F.struct("starts", "first", "last")).alias("runs"))
-        return spans.select("owner", self._covered(F.col("runs")).alias("spans"))
-
-    def _repeated_runs(self, texts: DataFrame, choices: int) -> DataFrame:
-        """Rows (owner, starts, first, last): the windows `first` to `last` bytes after each start are repeated."""
-        places = stored_result(lambda: self._places_with_shared_anchor(texts, choices))
-        segments = places.groupBy("segment", "anchor", "anchor_at", "length").agg(
+        runs = self._repeated_runs(texts, sorted(set(windows)), choices=self.window * 2 // 3)
+        run = "struct(starts, first, last + window AS stop)"
+        listed = (F.expr(f"collect_list({run}) FILTER (WHERE window = {window})") for window in windows)
+        spans = (_covered(own).alias(f"spans_{place}") for place, own in enumerate(listed))
+        return runs.groupBy("owner").agg(*spans)
+
+    def _repeated_runs(self, texts: DataFrame, windows: Sequence[int], choices: int) -> DataFrame:
+        """Rows (owner, starts, window, first, last): the windows from `first` to `last` after each start repeat."""
+        places = stored_result(lambda: self._places_with_shared_anchor(texts, windows, choices))
+        distinct = places.groupBy("segment", "anchor", "anchor_at", "n_windows", "length").agg(
             F.sum("copies").alias("copies"), F.min(F.struct("owner", F.col("starts")[0].alias("start"))).alias("place")
         )
-        segments = stored(self._with_contents(segments, texts))
+        segments = stored_result(lambda: self._with_contents(distinct, texts))
         anchors = segments.groupBy("anchor").agg(F.count("*").alias("n"), F.sum("length").alias("n_bytes"))
         # With one choice the anchor is the whole window, so its segments are all equal.
         is_crowded = (F.col("n") > self.crowd) & F.lit(choices > 1)
         n_bytes, n_crowded = anchors.agg(F.sum("n_bytes"), F.count_if(is_crowded)).first()
         if n_crowded:
             crowded = stored(anchors.where(is_crowded).select("anchor"))
-            again = segments.join(crowded, "anchor", "semi").selectExpr("segment AS owner", "content", "copies")
-            finer = self._repeated_runs(stored(spread(again, "owner")), max(choices // _NARROWING, 1))
-            finer = finer.withColumn("start", F.explode("starts")).selectExpr("owner", "start + first", "start + last")
-            runs = self._search(segments.join(crowded, "anchor", "anti"), n_bytes).union(finer)
+            runs = self._search(segments.join(crowded, "anchor", "anti"), windows, n_bytes)
+            for window in windows:
+                runs = runs.union(self._search_crowds(segments.join(crowded, "anchor", "semi"), window, choices))
         else:
-            runs = self._search(segments, n_bytes or 0)
-        return places.join(runs, "segment").select("owner", "starts", "first", "last")
+            runs = self._search(segments, windows, n_bytes or 0)
+        return places.join(runs, "segment").select("owner", "starts", "window", "first", "last")
 
-    def _places_with_shared_anchor(self, texts: DataFrame, choices: int) -> DataFrame:
+    def _search_crowds(self, segments: DataFrame, window: int, choices: int) -> DataFrame:
+        """`_search` for one window and too many segments per anchor: they become texts, cut by longer anchors."""
+        content = f"substring(content, 1, int(n_windows) + {window - 1}) AS content"
+        texts = stored(spread(segments.selectExpr("segment AS owner", content, "copies"), "owner"))
+        runs = stored_result(lambda: self._repeated_runs(texts, [window], max(choices // _NARROWING, 1)))
+        runs = runs.withColumn("start", F.explode("starts"))
+        return runs.selectExpr("owner", "window", "start + first", "start + last")
+
+    @staticmethod
+    def _places_with_shared_anchor(texts: DataFrame, windows: Sequence[int], choices: int) -> DataFrame:
         """Where the segments lie whose anchor occurs more than once."""
-        window = self.window
+        window, look_ahead = windows[0], windows[-1] - windows[0]
 
         def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                cuts = (cut_segments(content, window, choices) for content in batch["content"].to_pylist())
+                cuts = (cut_segments(content, window, choices, look_ahead) for content in batch["content"].to_pylist())
                 if found := [(row, *segment) for row, segments in enumerate(cuts) for segment in segments]:
                     rows, *fields = map(pa.array, zip(*found))
                     holders = batch.select(["owner", "copies"]).take(rows)
                     yield pa.record_batch([*holders.columns, *fields], [*holders.column_names, *Segment._fields])
 
         schema = (
-            "owner BINARY, copies BIGINT, segment BINARY, anchor BIGINT, anchor_at BIGINT, length BIGINT, "
-            "starts ARRAY<BIGINT>"
+            "owner BINARY, copies BIGINT, segment BINARY, anchor BIGINT, anchor_at BIGINT, n_windows BIGINT, "
+            "length BIGINT, starts ARRAY<BIGINT>"
         )
         places = stored(texts.mapInArrow(cut_texts, schema).withColumn("copies", F.expr("copies * size(starts)")))
         shared = places.groupBy("anchor").agg(F.sum("copies").alias("copies")).where("copies > 1")
@@ -117,7 +138,7 @@ class RepeatFinder:
     @staticmethod
     def _with_contents(segments: DataFrame, texts: DataFrame) -> DataFrame:
         """Read each distinct segment from one of the texts that hold it."""
-        fields = ["segment", "anchor", "anchor_at", "length", "copies"]
+        fields = ["segment", "anchor", "anchor_at", "n_windows", "length", "copies"]
 
         def read_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -128,42 +149,37 @@ class RepeatFinder:
                 yield pa.record_batch([*map(wanted.field, fields), pa.array(pieces, pa.binary())], [*fields, "content"])
 
         wanted = segments.groupBy("place.owner").agg(F.collect_list(F.struct(*fields, "place.start")).alias("wanted"))
+        # Stored, so that the planner knows when the other texts can be spared the shuffle.
+        wanted = stored(wanted)
+        holders = texts.select("owner", "content").join(stored(wanted.select("owner")), "owner", "semi")
         # Repeated rows have one key and one content.
-        holders = texts.select("owner", "content").dropDuplicates(["owner"]).join(wanted, "owner")
+        holders = holders.dropDuplicates(["owner"]).join(wanted, "owner")
         return holders.mapInArrow(read_segments, segments.select(*fields).schema.add("content", "binary"))
 
-    def _search(self, segments: DataFrame, n_bytes: int) -> DataFrame:
-        """Rows (segment, first, last) for the runs of repeated windows, from one suffix array per collection."""
+    def _search(self, segments: DataFrame, windows: Sequence[int], n_bytes: int) -> DataFrame:
+        """Rows (segment, window, first, last) for the runs of repeated windows, from one array per collection."""
         spark = segments.sparkSession
-        window, work_dir = self.window, self.work_dir or shared_folder(spark)
+        work_dir = self.work_dir or shared_folder(spark)
 
         def search_collection(rows: pa.Table) -> pa.Table:
-            anchor_at, copies = rows["anchor_at"].to_numpy(), rows["copies"].to_numpy()
-            owners, firsts, lasts = repeated_windows(rows["content"].to_pylist(), anchor_at, copies, window, work_dir)
-            return pa.table({"segment": rows["segment"].take(owners), "first": firsts, "last": lasts})
+            numbers = (rows[name].to_numpy() for name in ("anchor_at", "n_windows", "copies"))
+            collection, runs = Collection(rows["content"].to_pylist(), *numbers, work_dir), []
+            for window in windows:
+                owners, firsts, lasts = collection.repeated_windows(window)
+                columns = [rows["segment"].take(owners), np.full(len(owners), window), firsts, lasts]
+                runs.append(pa.table(columns, ["segment", "window", "first", "last"]))
+            return pa.concat_tables(runs)
 
         n_collections = max(n_bytes // self.collection_bytes + 1, shuffle_partitions(spark))
         collections = spread(segments.withColumn("collection", F.col("anchor") % n_collections), "collection")
         return collections.groupBy("collection").applyInArrow(
-            search_collection, "segment BINARY, first BIGINT, last BIGINT"
+            search_collection, "segment BINARY, window BIGINT, first BIGINT, last BIGINT"
         )
 
-    def _covered(self, runs: Column) -> Column:
-        """The maximal spans of bytes that one text's runs of windows cover."""
-        window = self.window
-
-        def merge(runs: list[dict]) -> list[dict]:
-            starts = np.sort([start + run["first"] for run in runs for start in run["starts"]])
-            ends = np.sort([start + run["last"] + window for run in runs for start in run["starts"]])
-            is_gap = starts[1:] > ends[:-1]
-            spans = zip(starts[np.append(True, is_gap)].tolist(), ends[np.append(is_gap, True)].tolist())
-            return [{"start": start, "end": end} for start, end in spans]
-
-        @F.arrow_udf(_SPANS)
-        def merge_runs(runs: pa.Array) -> pa.Array:
-            return pa.array(map(merge, runs.to_pylist()))
 
-        return merge_runs(runs)
+def n_covered(spans: Column) -> Column:
+    """The number of bytes in a text's spans."""
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
 
 
 def kept_bytes(text: Column, spans: Column) -> Column:
@@ -193,3 +209,20 @@ def _pieces_outside(texts: pa.Array, spans: pa.Array) -> Iterator[list[bytes] |
     for text, cuts in zip(texts.to_pylist(), spans.to_pylist()):
         bounds = zip([0, *(cut["end"] for cut in cuts)], [*(cut["start"] for cut in cuts), None])
         yield None if text is None else [text[start:end] for start, end in bounds]
+
+
+def _covered(runs: Column) -> Column:
+    """The maximal spans that one text's runs cover, each from `first` to `stop` bytes after all its `starts`."""
+
+    @F.arrow_udf(_SPANS)
+    def merge_runs(texts: pa.Array) -> pa.Array:
+        runs, n_runs = from_lists(texts)
+        places, n_places = from_lists(runs.field("starts"))
+        places = places.to_numpy() + np.repeat(owners_of(n_runs) * _TEXT_LIMIT, n_places)
+        starts, ends = (np.sort(places + np.repeat(runs.field(end).to_numpy(), n_places)) for end in ("first", "stop"))
+        opens_span = starts > np.append(-1, ends[:-1])
+        owners, starts = np.divmod(starts[opens_span], _TEXT_LIMIT)
+        spans = pa.StructArray.from_arrays([starts, ends[np.roll(opens_span, -1)] % _TEXT_LIMIT], ["start", "end"])
+        return to_lists(spans, np.bincount(owners, minlength=len(texts)))
+
+    return merge_runs(runs)

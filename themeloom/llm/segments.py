@@ -3,6 +3,8 @@
 A window's *anchor* is that one of its substrings of a fixed length which has the least hash, so equal windows
 have equal anchors at the same place. A *segment* is a run of consecutive windows with one anchor. Every window
 lies in exactly one segment, and can only be repeated in a segment with the same anchor.
+
+Longer windows go with the window that they start with, so one suffix array answers for all lengths.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -25,12 +27,16 @@ class Segment(NamedTuple):
     segment: bytes
     anchor: int
     anchor_at: int
+    n_windows: int
     length: int
     starts: list[int]
 
 
-def cut_segments(text: bytes, window: int, choices: int) -> Iterator[Segment]:
-    """The segments of a text, where each window has `choices` places for its anchor."""
+def cut_segments(text: bytes, window: int, choices: int, look_ahead: int = 0) -> Iterator[Segment]:
+    """The segments of a text, where each window has `choices` places for its anchor.
+
+    For the sake of longer windows, a segment includes up to `look_ahead` bytes after its last one.
+    """
     anchor_length = window - choices + 1
     for base in range(0, len(text) - window + 1, _WINDOWS_AT_A_TIME):
         stretch = text[base : base + _WINDOWS_AT_A_TIME + window - 1]
@@ -40,54 +46,62 @@ def cut_segments(text: bytes, window: int, choices: int) -> Iterator[Segment]:
         anchors = (least[starts] & 0x7FFFFFFF).tolist()
         found: dict[bytes, Segment] = {}
         for start, stop, at in zip(starts.tolist(), [*starts[1:].tolist(), len(least)], anchors):
-            content = stretch[start : stop + window - 1]
-            digest = xxh3_128_digest(content)
+            content = text[base + start : base + stop + window - 1 + look_ahead]
+            digest = xxh3_128_digest(content, stop - start)
             if digest not in found:
                 anchor = xxh3_64_intdigest(stretch[at : at + anchor_length]) >> 1
-                found[digest] = Segment(digest, anchor, at - start, len(content), [])
+                found[digest] = Segment(digest, anchor, at - start, stop - start, len(content), [])
             found[digest].starts.append(base + start)
         yield from found.values()
 
 
-def repeated_windows(
-    contents: Sequence[bytes], anchor_at: np.ndarray, copies: np.ndarray, window: int, work_dir: str
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The runs of windows that occur twice or more among distinct segments, as (segment, first, last).
+class Collection:
+    """The suffix array of some distinct segments, each of which stands for a number of `copies`.
 
-    Eight bytes make one symbol of the suffix array, with anchors on symbol boundaries so that equal windows
-    are cut alike. A window is then the end of one symbol, some whole symbols, and the start of another. The
-    suffixes that share the whole symbols are neighbours in the array, and the two odd ends decide among them.
+    Eight bytes make one symbol, with anchors on symbol boundaries so that equal windows are cut alike.
     """
-    lengths = np.array([len(content) for content in contents])
-    leads = -anchor_at % _SYMBOL_BYTES
-    n_symbols = -(-(leads + lengths) // _SYMBOL_BYTES) + 1
-    layouts = zip(contents, leads.tolist(), (n_symbols * _SYMBOL_BYTES).tolist())
-    padded = b"".join((bytes(lead) + content).ljust(size, b"\0") for content, lead, size in layouts)
-    packed = np.frombuffer(padded, ">u8").astype(np.uint64)
-    symbol_offsets = offsets_of(n_symbols)
-    symbols = np.unique(packed, return_inverse=True)[1].astype(np.int32) + 1
-    symbols[symbol_offsets[1:] - 1] = END
-    suffixes, lcp = build_suffix_array(symbols, work_dir)
-
-    n_windows = lengths - window + 1
-    window_offsets = offsets_of(n_windows + 1)
-    is_repeated = np.repeat(copies > 1, n_windows + 1)
-    is_repeated[window_offsets[1:] - 1] = False
-    segments = owners_of(n_symbols)[suffixes]
-    offsets = (suffixes - symbol_offsets[segments]) * _SYMBOL_BYTES - leads[segments]
-    limits = n_windows[segments]
-    for n_before in range(_SYMBOL_BYTES):
-        n_whole, n_after = divmod(window - n_before, _SYMBOL_BYTES)
-        rows = np.flatnonzero((offsets >= n_before) & (offsets - n_before < limits))
-        intervals = np.cumsum(lcp < n_whole)[rows]
-        before = packed[suffixes[rows] - 1] & np.uint64((1 << 8 * n_before) - 1)
-        after = packed[suffixes[rows] + n_whole] & ~np.uint64((1 << 64 - 8 * n_after) - 1)
-        rows = rows[_have_equals(intervals, before, after)]
-        is_repeated[window_offsets[segments[rows]] + offsets[rows] - n_before] = True
-
-    firsts, stops = np.flatnonzero(np.diff(is_repeated, prepend=False)).reshape(-1, 2).T
-    owners = np.searchsorted(window_offsets, firsts, "right") - 1
-    return owners, firsts - window_offsets[owners], stops - 1 - window_offsets[owners]
+
+    def __init__(
+        self, contents: Sequence[bytes], anchor_at: np.ndarray, n_windows: np.ndarray, copies: np.ndarray, work_dir: str
+    ):
+        self._lengths, self._n_windows, self._copies = np.array([*map(len, contents)]), n_windows, copies
+        leads = -anchor_at % _SYMBOL_BYTES
+        n_symbols = -(-(leads + self._lengths) // _SYMBOL_BYTES) + 1
+        layouts = zip(contents, leads.tolist(), (n_symbols * _SYMBOL_BYTES).tolist())
+        padded = b"".join((bytes(lead) + content).ljust(size, b"\0") for content, lead, size in layouts)
+        self._packed = np.frombuffer(padded, ">u8").astype(np.uint64)
+        symbol_offsets = offsets_of(n_symbols)
+        symbols = np.unique(self._packed, return_inverse=True)[1].astype(np.int32) + 1
+        symbols[symbol_offsets[1:] - 1] = END
+        self._suffixes, self._lcp = build_suffix_array(symbols, work_dir)
+        self._segments = owners_of(n_symbols)[self._suffixes]
+        self._offsets = (self._suffixes - symbol_offsets[self._segments]) * _SYMBOL_BYTES - leads[self._segments]
+
+    def repeated_windows(self, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The runs of windows of one length that occur twice or more, as (segment, first, last).
+
+        A window is the end of one symbol, some whole symbols, and the start of another. The suffixes that share
+        the whole symbols are neighbours in the array, and the two odd ends decide among them.
+        """
+        suffixes, segments, offsets = self._suffixes, self._segments, self._offsets
+        n_windows = np.clip(self._lengths - window + 1, 0, self._n_windows)
+        window_offsets = offsets_of(n_windows + 1)
+        is_repeated = np.repeat(self._copies > 1, n_windows + 1)
+        is_repeated[window_offsets[1:] - 1] = False
+        limits = n_windows[segments]
+        for n_before in range(_SYMBOL_BYTES):
+            n_whole, n_after = divmod(window - n_before, _SYMBOL_BYTES)
+            opens_interval = self._lcp < n_whole
+            is_alone = opens_interval & np.roll(opens_interval, -1)
+            rows = np.flatnonzero(~is_alone & (offsets >= n_before) & (offsets - n_before < limits))
+            before = self._packed[suffixes[rows] - 1] & np.uint64((1 << 8 * n_before) - 1)
+            after = self._packed[suffixes[rows] + n_whole] & ~np.uint64((1 << 64 - 8 * n_after) - 1)
+            rows = rows[_have_equals(np.cumsum(opens_interval)[rows], before, after)]
+            is_repeated[window_offsets[segments[rows]] + offsets[rows] - n_before] = True
+
+        firsts, stops = np.flatnonzero(np.diff(is_repeated, prepend=False)).reshape(-1, 2).T
+        owners = np.searchsorted(window_offsets, firsts, "right") - 1
+        return owners, firsts - window_offsets[owners], stops - 1 - window_offsets[owners]
 
 
 def _have_equals(*keys: np.ndarray) -> np.ndarray:

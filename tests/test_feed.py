@@ -1,9 +1,12 @@
 """Reading the feed's responses. All bodies are made up, and many are corrupted on purpose."""
 
 import json
+import time
 from decimal import Decimal
 from random import Random
 
+import pytest
+
 from tests.support import day, frame, parse_exactly, response, rows_of
 from themeloom.operators import feed, news, records
 
@@ -76,6 +79,50 @@ def test_nested_values_come_back_as_written(spark):
     assert rows_of(symbols, "item_no", "code", "isvalid") == expected
 
 
+def random_json(random, depth):
+    """JSON text with any spacing, awkward strings and numbers that a double cannot hold."""
+
+    def spaced(text):
+        return random.choice(["", " ", "\n\t"]) + text + random.choice(["", "\r "])
+
+    strings = ['""', '"["', '"{\\"a\\"}"', '"[\\""', '"\\\\"', '"\\u007b\\ud83d\\/"', '"甲🙂\u2028\x7f"', '"$0,]"']
+    if not depth or random.random() < 0.3:
+        return random.choice([*strings, "1.50", "-0", "1E+400", "12345678901234567890.10", "true"])
+    values = [spaced(random_json(random, depth - 1)) for _ in range(random.randrange(4))]
+    if random.random() < 0.5:
+        return "[" + ",".join(values) + "]"
+    return "{" + ",".join(f"{spaced(random.choice(strings))}:{value}" for value in values) + "}"
+
+
+def test_any_container_comes_back_character_for_character(spark):
+    random = Random(2)
+    values = [value for value in (random_json(random, 5) for _ in range(600)) if value[0] in "[{"]
+    items = [f'{{ "val1" : {value}}}' for value in values]
+    body = answers(spark, "heat", f"[{' ,'.join(items)}]")
+    assert rows_of(feed.heat_observations(body), "item_no", "val1") == list(enumerate(values))
+    assert rows_of(feed.news_items(body), "item_no", "item_json") == list(enumerate(items))
+
+
+@pytest.mark.parametrize(
+    ("flatten", "wrapping", "element"),
+    [
+        (feed.news_items, "[%s]", '{"id": %d, "tags": ["a", {"b": 1.50}]}'),
+        (feed.heat_observations, '[%s], "meta": {}', '{"date": "2023-01-02", "val1": %d.50}'),
+        (feed.constituent_records, '{"symbols": [%s]}', '{"code": [%d], "isvalid": 1}'),
+        (lambda bodies: news.field_profile(feed.news_items(bodies)), "[{%s}]", '"field %d": [1]'),
+    ],
+)
+def test_flattening_takes_time_in_proportion_to_a_body(spark, flatten, wrapping, element):
+    def seconds(n_elements):
+        body = answers(spark, "any", wrapping % ",".join(element % number for number in range(n_elements)))
+        started = time.perf_counter()
+        assert len(flatten(body).toArrow()) == n_elements
+        return time.perf_counter() - started
+
+    # Eight times the elements would take sixty-four times as long if the work were quadratic.
+    assert seconds(80_000) < 16 * seconds(10_000)
+
+
 def test_news_items_keep_every_digit(spark):
     item = '{"a": 12345678901234567890.12, "b": 1e400, "c": [1e-400, {"d": 0.10}]}'
     items = feed.news_items(answers(spark, "news", f'["{{}}", [{item}], {item}, 3]', item))

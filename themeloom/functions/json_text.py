@@ -53,28 +53,23 @@ def is_number_zero(value: Column) -> Column:
 def quote_containers(document: Column, depth: int) -> Column:
     """Turn each object or array at `depth` into a string of its exact text. The document itself is at depth 1.
 
-    Spark writes such a value anew when it reads it as text, with other spacing and rounded numbers.
+    Spark writes such a value anew when it reads it as text, with other spacing and rounded numbers. So the document
+    is first recast as nested arrays of the pieces of its own text. Spark's parser then matches the brackets and has
+    nothing to alter, and each level takes one linear pass.
     """
 
-    def step(walk: Column, token: Column) -> Column:
-        own = walk.depth + token.isin("{", "[").cast("int")
-        mark = F.when(own < depth, "o").when(own == depth, "=").otherwise("i")
-        after = own - token.isin("}", "]").cast("int")
-        return F.struct(after.alias("depth"), F.concat(walk.marks, mark).alias("marks"))
-
-    def rewrite(token: Column, mark: Column) -> Column:
-        return (
-            F.when(mark == "o", token)
-            .when((mark == "=") & token.isin("{", "["), F.concat(F.lit('"'), token))
-            .when((mark == "=") & token.isin("}", "]"), F.concat(token, F.lit('"')))
-            .otherwise(let(F.to_json(F.array(token)), lambda text: text.substr(F.lit(3), F.length(text) - 4)))
-        )
+    def restore(array: Column, levels_left: int) -> Column:
+        if not levels_left:
+            escaped = F.regexp_extract_all(array, F.lit(f'"({_STRING_CONTENT})"'))
+            return F.concat(F.lit('"'), F.array_join(escaped, ""), F.lit('"'))
+
+        def restore_part(part: Column) -> Column:
+            return F.when(part.startswith('["'), restore(part, levels_left - 1)).otherwise(part)
 
-    def quote(tokens: Column) -> Column:
-        walk = F.aggregate(tokens, F.struct(F.lit(0).alias("depth"), F.lit("").alias("marks")), step)
-        return F.array_join(F.zip_with(tokens, F.split(walk.marks, ""), rewrite), "")
+        return F.array_join(F.transform(F.from_json(array, "ARRAY<STRING>"), restore_part), "")
 
-    return let(F.regexp_extract_all(document, F.lit(_BRACKET_OR_STRETCH), 0), quote)
+    pieces = F.to_json(F.regexp_extract_all(document, F.lit(_BRACKET_OR_STRETCH), 0))
+    return restore(F.regexp_replace(F.regexp_replace(pieces, r'"[\[{]"', "[$0"), r'"[\]}]"', "$0]"), depth)
 
 
 def quote_nested_fields(document: Column, path: str) -> Column:
@@ -123,15 +118,15 @@ def field_types(item: Column) -> Column:
     """An object's top-level fields as (field_name, json_type); of a repeated key, the last counts."""
     entries = F.map_entries(F.from_json(_tag_strings(item), "MAP<STRING, STRING>"))
 
-    def describe(entry: Column) -> Column:
+    def describe(entry: Column, place: Column) -> Column:
         name = F.substr(entry["key"], F.lit(2))
-        return F.struct(name.alias("field_name"), _type_of(entry["value"]).alias("json_type"))
+        return F.struct(name.alias("field_name"), place.alias("place"), _type_of(entry["value"]).alias("json_type"))
 
-    def keep_last(fields: Column, field: Column) -> Column:
-        return F.array_append(F.filter(fields, lambda seen: seen["field_name"] != field["field_name"]), field)
+    def last_of_each_name(fields: Column) -> Column:
+        return F.filter(fields, lambda field, at: ~field.field_name.eqNullSafe(F.get(fields, at + 1).field_name))
 
-    nothing = F.array().cast("ARRAY<STRUCT<field_name: STRING, json_type: STRING>>")
-    return F.aggregate(F.transform(entries, describe), nothing, keep_last)
+    distinct = let(F.sort_array(F.transform(entries, describe)), last_of_each_name)
+    return F.transform(distinct, lambda field: field.dropFields("place"))
 
 
 def _tag_strings(document: Column) -> Column:

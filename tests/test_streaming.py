@@ -11,7 +11,7 @@ from tests.support import assert_matches_sql, crash_on_publish, event, input_tab
 from themeloom.jobs import JOBS
 from themeloom.sources.warehouse import Warehouse
 from themeloom.streaming.heat import stream_heat_signals
-from themeloom.streaming.membership import stream_membership_state
+from themeloom.streaming.membership import stream_membership_state, stream_new_events
 
 # Each stream, its input, and the table whose write fails once after the others may have succeeded.
 STREAMS = [
@@ -60,7 +60,6 @@ def test_three_batches_with_a_crash_give_the_result_of_one(spark, awkward_dir, t
 @pytest.mark.parametrize(
     ("name", "table", "history"),
     [
-        ("stream_new_events", "membership_log", "announced_events"),
         ("stream_membership_state", "membership_log", "live_memberships"),
         ("stream_concept_returns", "stock_returns", "streamed_returns"),
         ("stream_membership_ingest", "feed_responses", "streamed_landings"),
@@ -86,6 +85,18 @@ def test_a_batch_of_one_row_opens_only_its_own_partition_of_the_history(spark, t
     assert others and catch_up_with(rows[table][:1])
 
 
+def test_a_large_batch_reads_no_earlier_announcement(spark, tmp_path):
+    def announce(numbers):
+        land(tmp_path, "membership_log", [event(f"c{n % 50}", f"S{n}", "01-02") for n in numbers])
+        stream_new_events(spark, str(tmp_path), output=f"{tmp_path}/output")
+        return max(tmp_path.glob("output/announced_events/load=*"))
+
+    for file in announce(range(10_000)).glob("*.parquet"):
+        file.write_text("Corrupted for the test, so that opening it fails.")
+    second = pq.read_table(announce([*range(5_000, 15_000), *[14_999] * 5_000]))
+    assert sorted(second["symbol"].to_pylist()) == [f"S{n}" for n in range(10_000, 15_000)]
+
+
 def test_a_stock_that_leaves_its_last_concept_is_deleted_and_a_backdated_row_loses(spark, tmp_path):
     land(tmp_path, "membership_log", [event("AI", "A", "01-05", seq=1), event("AI", "B", "01-05", seq=2)])
     later = [event("AI", "A", "01-06", "剔除", seq=3), event("AI", "B", "01-04", "REMOVE", seq=4)]

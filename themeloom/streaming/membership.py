@@ -7,14 +7,14 @@ from themeloom.functions.status import canonical_status, is_addition, is_removal
 from themeloom.operators.event_log import EVENT_KEY
 from themeloom.operators.membership import PAIR, events_until
 from themeloom.operators.snapshots import member_list
-from themeloom.scaling.runtime import concurrently, materialize
+from themeloom.scaling.runtime import concurrently
 from themeloom.scaling.skew import most_slices
 from themeloom.sources.folders import Folder
 from themeloom.sources.inputs import stream_table
 from themeloom.sources.warehouse import Warehouse
-from themeloom.streaming.runner import catch_up, catch_up_stateful, load_id, touched_by
+from themeloom.streaming.runner import catch_up_stateful, load_id, touched_by
 
-_EVENTS = "concept STRING, symbol STRING, event_date DATE, status STRING, bucket INT"
+_EVENTS = "concept STRING, symbol STRING, event_date DATE, status STRING"
 _PAIRS = "concept STRING, symbol STRING, is_member BOOLEAN, bucket INT"
 
 
@@ -23,21 +23,26 @@ def stream_new_events(
 ) -> DataFrame:
     """Announce each addition and removal the first time it is seen, and never again.
 
-    The announcements are their own state: a batch's distinct events are looked up in the buckets they fall in.
+    The state store knows every event seen, so a batch costs one lookup per distinct event and reads no earlier
+    announcement. The state is that of an aggregation: unlike `dropDuplicates`, this merges an event's copies before
+    the shuffle. All rows of a batch carry its start time, so an event is new if it has been seen at only one time.
     """
     warehouse = Warehouse(spark, output)
-    announced = warehouse.appendable("announced_events", _EVENTS, divide_by="bucket")
-    bucket = _bucket(spark, announced.folder, *EVENT_KEY)
+    announced = warehouse.appendable("announced_events", _EVENTS)
+    log = events_until(stream_table(spark, data_dir, "membership_log", files_per_batch))
+    new_events = (
+        log.where(is_addition() | is_removal())
+        .withColumns({"status": canonical_status(), "seen_at": F.current_timestamp()})
+        .groupBy(*EVENT_KEY)
+        .agg(F.expr("min(seen_at) = max(seen_at) AS is_new"))
+        .where("is_new")
+    )
 
-    def announce(rows: DataFrame, batch_no: int) -> None:
-        events = materialize(rows.select(*EVENT_KEY).distinct().withColumn("bucket", bucket))
-        known = touched_by(events, announced.read(without_load=load_id(batch_no)), "bucket")
-        announced.append(events.join(known, list(EVENT_KEY), "left_anti"), load_id(batch_no))
+    def announce(events: DataFrame, batch_no: int) -> None:
+        announced.append(events, load_id(batch_no))
 
-    log = events_until(stream_table(spark, data_dir, "membership_log", files_per_batch))
-    changes = log.where(is_addition() | is_removal()).withColumn("status", canonical_status())
-    catch_up(changes, announce, warehouse, "new_events")
-    return announced.read().drop("bucket")
+    catch_up_stateful(new_events, announce, warehouse, "new_events")
+    return announced.read()
 
 
 def stream_membership_state(

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tests.all_pairs import themes
 from tests.support import hot_above, run_jobs, run_sql
 from themeloom.jobs import JOBS
 from themeloom.plain_sql import has_plain_sql
@@ -215,25 +216,11 @@ def test_breakout_forecast_beats_the_best_constant(case):
         assert log_loss(forecast.probability) < 0.92 * log_loss(forecast.next_signal.mean())
 
 
-def test_emerging_candidates_are_disjoint_unlisted_groups_whose_correlation_rose(case):
-    def mean_correlation(period, symbols):
-        ranks = period.rank(axis=1).div(period.count(axis=1) + 1, axis=0) - 0.5
-        own_moves = []
-        for _, priced in ranks.loc[symbols].iterrows():
-            if priced.count() > 2:
-                market = ranks.mean()[priced.notna()]
-                own_moves.append((priced - np.polyval(np.polyfit(market, priced.dropna(), 1), ranks.mean())).fillna(0))
-        return np.corrcoef(own_moves)[np.triu_indices(len(own_moves), 1)].mean()
-
-    groups = case.result("emerging_concepts")
-    assert not groups.duplicated(["prices", "symbol"]).any() and (len(groups) > 0 or not case.is_realistic)
-    for (prices, _), group in groups.groupby(["prices", "candidate"]):
-        quotes = pd.read_parquet(f"{case.data_dir}/{prices}.parquet").dropna()
-        quotes = quotes[pd.to_datetime(quotes.trade_date).dt.year == 2023]
-        returns = quotes.pivot_table(index="symbol", columns="trade_date", values="pct_chg").round(9)
-        themes = case.sql("current_members").query(f"size <= {len(returns) / 2}")
-        recent = mean_correlation(returns.iloc[:, -80:], group.symbol)
-        earlier = mean_correlation(returns.iloc[:, :-80], group.symbol)
-        listed = max(themes[themes.symbol.isin(group.symbol)].concept.value_counts(), default=0)
-        assert group.iloc[0, 3:].tolist() == pytest.approx([len(group), recent, earlier, listed], abs=1e-7)
-        assert recent >= earlier + 0.25 and listed <= len(group) / 2
+@pytest.mark.parametrize("prices", ["stock_returns", "session_returns"])
+def test_emerging_concepts_are_those_of_all_pairs(case, prices):
+    quotes = pd.read_parquet(f"{case.data_dir}/{prices}.parquet").replace([np.inf, -np.inf], np.nan).dropna()
+    quotes = quotes[pd.to_datetime(quotes.trade_date).dt.year == 2023]
+    returns = quotes.pivot_table(index="trade_date", columns="symbol", values="pct_chg")
+    expected = themes(returns, list(case.sql("current_members")[["concept", "symbol"]].itertuples(index=False)))
+    rows = [tuple(row.values()) for row in case.results["emerging_concepts"].result().to_pylist()]
+    assert sorted(row[1:] for row in rows if row[0] == prices) == expected and (rows or not case.is_realistic)

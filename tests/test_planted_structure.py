@@ -1,6 +1,5 @@
 """Searches and models find what was planted for them, and do not look into the future."""
 
-from datetime import timedelta
 from itertools import combinations, pairwise
 from random import Random
 
@@ -8,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.awkward_data import awkward_tables
-from tests.support import day, frame, hot_above, quote, rows_of, run_jobs, settings, write_inputs
+from tests.support import day, hot_above, rows_of, run_jobs, write_inputs
 from themeloom.graphs import overlap
 from themeloom.graphs.communities import communities
 from themeloom.graphs.components import connected_components
@@ -17,10 +16,8 @@ from themeloom.graphs.network import Network
 from themeloom.graphs.peers import closest_peers
 from themeloom.graphs.suggestions import suggest_concepts
 from themeloom.models.clusters import cluster_vectors
-from themeloom.models.emerging import emerging_groups
 from themeloom.models.neighbours import nearest_neighbours
 from themeloom.models.pure_returns import ridge_by_concept
-from themeloom.operators.returns import Market
 
 EDGES = "concept STRING, symbol STRING"
 
@@ -158,67 +155,6 @@ def test_equal_returns_go_to_the_intercept_alone(spark):
     assert rows_of(ridge_by_concept(members, targets), "coefficient", "intercept") == [pytest.approx((0, 0.1))] * 4
 
 
-def test_only_new_and_unlisted_co_movement_is_proposed_as_a_theme(spark):
-    random = np.random.default_rng(1)
-    returns = random.standard_normal((60, 180)) + 2 * random.standard_normal(180)
-    new, listed, old = range(0, 5), range(5, 10), range(10, 15)
-    returns[new, -60:] += 2 * random.standard_normal(60)
-    returns[listed, -60:] += 2 * random.standard_normal(60)
-    returns[old] += 2 * random.standard_normal(180)
-    quotes = [quote(day("01-01") + timedelta(d), f"{s:02d}", gain) for (s, d), gain in np.ndenumerate(returns)]
-    edges = [("known", f"{s:02d}") for s in listed] + [("market", f"{s:02d}") for s in range(60)]
-    groups = emerging_groups(Market.of(frame(spark, "stock_returns", quotes)), spark.createDataFrame(edges, EDGES), 60)
-    assert rows_of(groups, "candidate", "symbol") == [("00", f"{s:02d}") for s in new]
-
-
-def test_a_theme_is_found_across_large_sectors_and_nothing_in_shuffled_days(spark):
-    random = np.random.default_rng(3)
-    returns = random.standard_normal((320, 240)) + random.standard_normal(240)
-    returns[:250] += 1.2 * random.standard_normal((5, 240)).repeat(50, axis=0)
-    theme, newly_listed = [0, 50, 100, 150, 200], 300
-    returns[[*theme, newly_listed], -80:] += 2.5 * random.standard_normal(80)
-    returns[newly_listed, :-45], returns[newly_listed, -45] = np.nan, 400
-    edges = [(f"sector {s // 50}", f"{s:03d}") for s in range(250)] + [("market", f"{s:03d}") for s in range(320)]
-
-    def groups(matrix, n_partitions):
-        quotes = [quote(day("01-01") + timedelta(d), f"{s:03d}", gain) for (s, d), gain in np.ndenumerate(matrix)]
-        with settings(spark, {"spark.sql.shuffle.partitions": str(n_partitions)}):
-            market = Market.of(frame(spark, "stock_returns", quotes))
-            return rows_of(emerging_groups(market, spark.createDataFrame(edges, EDGES)))
-
-    found = groups(returns, 4)
-    assert [row[:2] for row in found] == [("000", f"{s:03d}") for s in [*theme, newly_listed]]
-    assert groups(returns, 16) == found
-    assert groups(returns[:, random.permutation(240)], 4) == []
-
-
-def proposed_themes(spark, returns, edges=(), **options):
-    days = [day("01-01") + timedelta(d) for d in range(returns.shape[1])]
-    quotes = [quote(days[d], f"{s:04d}", gain) for (s, d), gain in np.ndenumerate(returns)]
-    market = Market.of(frame(spark, "stock_returns", quotes))
-    groups = emerging_groups(market, spark.createDataFrame(edges, EDGES), **options)
-    return [(int(candidate), int(symbol)) for candidate, symbol in rows_of(groups, "candidate", "symbol")]
-
-
-@pytest.mark.parametrize("n_stocks", [100, 5000])
-def test_a_theme_keeps_its_stocks_as_unrelated_ones_are_added(spark, n_stocks):
-    # Made-up returns: the first eight stocks have a correlation of exactly 0.6 over the last 80 days.
-    random = np.random.default_rng(1)
-    returns = random.standard_normal((5000, 160))
-    common, *own = np.sqrt(80) * np.linalg.qr(random.standard_normal((80, 9)))[0].T
-    returns[:8, -80:] = np.sqrt(0.6) * common + np.sqrt(0.4) * np.array(own)
-    returns += random.standard_normal(160)
-    assert proposed_themes(spark, returns[:n_stocks]) == [(0, s) for s in range(8)]
-
-
-def test_no_link_is_missed_in_a_crowd_that_moves_as_one(spark):
-    # Made-up returns: two crowds mirror each other. Two stocks share a concept unless all their bits differ.
-    returns = np.outer([1] * 1024 + [-1] * 1024, np.random.default_rng(1).standard_normal(20))
-    edges = [(f"{s // 1024} {bit} {s >> bit & 1}", f"{s:04d}") for s in range(2048) for bit in range(10)]
-    found = proposed_themes(spark, returns, edges, recent_days=20, min_stocks=2)
-    assert found == sorted((min(s, s ^ 1023), s) for s in range(2048))
-
-
 def test_later_rows_change_no_prediction(spark, awkward_dir, tmp_path):
     tables = awkward_tables()
     tables["membership_log"] = [

@@ -38,7 +38,7 @@ class Blocking:
 
     def blocks(self, vectors: DataFrame, divisions: range) -> GroupedData:
         """The rows (id, vector, ...) grouped into blocks, once for each of the numbered divisions."""
-        n_bits = self._n_bits
+        n_bits = self.n_bits
 
         def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -56,5 +56,6 @@ class Blocking:
         return spread(copies.withColumn("block", F.xxhash64("division", "signature", part)), "block").groupBy("block")
 
     @property
-    def _n_bits(self) -> int:
+    def n_bits(self) -> int:
+        """The number of directions that decide a block."""
         return (max(self.n_vectors - 1, 0) // self.size).bit_length()

@@ -1,285 +1,86 @@
 """Groups of stocks that have started to move together without a listed concept to explain it.
 
-Two stocks are linked if their correlation has risen by a fixed amount, and if no concept lists both. All pairs are
-compared, and a stock may have any number of links, so its old sector does not crowd out a new partner. Among many
-stocks one pair cannot be told from chance, but a group can: a link holds if each of its stocks also follows the
-other's circle, which is that stock and its partners. Correlations are taken between the ranks of returns, so that a
-first day's jump counts like any best day, and after the market's movement has been taken out.
-
-The functions that run in tasks use nothing from this package, so executors need only NumPy, pandas and Arrow.
+High recent correlations link stocks into groups (see `correlated_groups`). A group is then judged as a whole and
+exactly: by how closely all its pairs move now, how closely they moved before, and how much of it one concept lists.
 """
 
-import math
-from collections import defaultdict
-from collections.abc import Callable, Iterator
+from bisect import bisect_left
+from dataclasses import dataclass
+from datetime import date
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.functions.stats import NOISE, denoised
-from themeloom.graphs.components import connected_components
+from themeloom.functions.stats import denoised
+from themeloom.models import pearson
+from themeloom.models.correlated_groups import CorrelationSearch, tiles
 from themeloom.operators.returns import Market
-from themeloom.scaling.runtime import concurrently, materialize, spread
+from themeloom.scaling.runtime import scratch_table
 from themeloom.scaling.skew import lookup_join
 
-_LARGEST_PART = 2048
-
-
-def emerging_groups(
-    market: Market,
-    members: DataFrame,
-    recent_days: int = 80,
-    min_rise: float = 0.25,
-    min_stocks: int = 3,
-    market_wide_share: float = 0.5,
-    link_rise: float = 0.4,
-    member_rise: float = 0.55,
-) -> DataFrame:
-    """One row per stock of a candidate theme, which is named after its first stock.
-
-    A connected group is a candidate if the mean correlation of its pairs over the last `recent_days` is
-    `min_rise` above that of the earlier days, and if no concept lists more than half of it. Every stock takes
-    part with the days it has; without earlier days, its earlier correlations count as 0. A concept with more
-    than `market_wide_share` of all stocks would list nearly every pair, and so explains none.
-
-    A link takes a rise of `link_rise` on Fisher's scale, and holds at one of `member_rise` against the circles.
-    Stocks that lack days need a rise that chance gives as rarely. The number of stocks matters only where chance
-    alone would supply such a member, or such a whole group, among so many.
-    """
-    if not (0 < link_rise < 1 and 0 < member_rise < 1):
-        raise ValueError("link_rise and member_rise must lie between 0 and 1")
-    split = max(len(market.calendar) - recent_days, 0)
-    ranks, members = concurrently(
-        members.sparkSession, lambda: materialize(_ranks(market.vectors(), split)), lambda: materialize(members)
-    )
-    n_stocks = ranks.count()
-    specific = members.groupBy("concept").count().where(f"count <= {market_wide_share * n_stocks}")
-    themes = lookup_join(members, specific, "concept").select("concept", "symbol")
-    listings = themes.groupBy(F.col("symbol").alias("id")).agg(F.collect_list("concept").alias("concepts"))
-    moves = materialize(_own_moves(ranks, split).join(listings, "id", "left"))
-
-    n_recent = len(market.calendar) - split
-    for_link, for_member = (-max(n_recent - 3, 1) / 2 * math.log1p(-rise * rise) for rise in (link_rise, member_rise))
-    circles = _circles(moves, n_stocks, for_link)
-    links = _held_links(circles, for_link, max(for_member, math.log(max(n_stocks, 1))))
-    groups = connected_components(links).toDF("symbol", "candidate")
-    stocks = materialize(groups.join(moves.withColumnRenamed("id", "symbol"), "symbol"))
-    candidates = (
-        stocks.groupBy("candidate")
-        .agg(F.count("*").alias("n_stocks"))
-        .join(_cohesion(stocks, "vector", "recent_correlation"), "candidate")
-        .join(_cohesion(stocks, "earlier", "earlier_correlation").drop("n_days"), "candidate", "left")
-        .join(_largest_listing(groups, themes), "candidate", "left")
-        .fillna({"most_in_one_concept": 0})
-        .where(f"n_stocks >= {min_stocks} AND 2 * most_in_one_concept <= n_stocks")
-        .where(f"recent_correlation - coalesce(earlier_correlation, 0) >= {min_rise}")
-        .where(_is_beyond_chance(n_stocks))
-        .drop("n_days")
-    )
-    return lookup_join(stocks.select("candidate", "symbol"), candidates, "candidate")
-
-
-def _ranks(returns: DataFrame, split: int) -> DataFrame:
-    """Each stock's returns as ranks between -1/2 and 1/2 within their period; missing days stay null."""
-
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = batch["returns"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
-            periods = map(pd.DataFrame, np.hsplit(matrix.round(9), [split]))
-            ranks = np.hstack([period.rank(axis=1).div(period.count(axis=1) + 1, axis=0) - 0.5 for period in periods])
-            lists = pa.array(list(ranks), pa.list_(pa.float64()), from_pandas=True)
-            yield pa.record_batch([batch["symbol"], lists], ["id", "ranks"])
-
-    return returns.mapInArrow(rank, "id STRING, ranks ARRAY<DOUBLE>")
-
-
-def _own_moves(ranks: DataFrame, split: int) -> DataFrame:
-    """What the market leaves unexplained, as the unit vectors `earlier` and `vector` with 0 on missing days.
-
-    `n_levels` counts the different returns of the recent period.
-    """
-    days = ranks.selectExpr("posexplode(ranks)").groupBy("pos").agg(denoised(F.avg("col"))).collect()
-    market_ranks = np.array([mean for _, mean in sorted(days)])
-
-    def unexplained(period: np.ndarray, market: np.ndarray) -> np.ndarray:
-        is_priced, period = ~np.isnan(period), np.nan_to_num(period)
-        market = is_priced * (market - (is_priced @ market / is_priced.sum(axis=1).clip(1))[:, None])
-        rest = period - market * ((period * market).sum(axis=1) / np.square(market).sum(axis=1).clip(NOISE))[:, None]
-        lengths = np.linalg.norm(rest, axis=1, keepdims=True)
-        return rest / np.where(lengths > NOISE, lengths, np.inf)
-
-    def take_out_market(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = batch["ranks"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
-            periods = np.hsplit(matrix, [split])
-            moves = map(unexplained, periods, np.hsplit(market_ranks, [split]))
-            lists = [pa.array(list(period), pa.list_(pa.float64())) for period in moves]
-            n_levels = 1 + (np.diff(np.sort(periods[1])) > 0).sum(axis=1)
-            yield pa.record_batch([batch["id"], *lists, n_levels], ["id", "earlier", "vector", "n_levels"])
-
-    return ranks.mapInArrow(take_out_market, "id STRING, earlier ARRAY<DOUBLE>, vector ARRAY<DOUBLE>, n_levels BIGINT")
-
-
-def _tiles(moves: DataFrame, n_stocks: int) -> DataFrame:
-    """A stock's `part` shares a `tile` with itself and with every `other` part, so each pair is compared once."""
-    n_parts = n_stocks // min(8 * math.isqrt(n_stocks) + 1, _LARGEST_PART) + 1
-    return moves.selectExpr(
-        "*", f"pmod(xxhash64(id), {n_parts}) AS part", f"explode(sequence(0L, {n_parts - 1}L)) AS other"
-    ).withColumn("tile", F.expr(f"least(part, other) * {n_parts} + greatest(part, other)"))
-
-
-def _weigher() -> Callable[..., np.ndarray]:
-    """A function that weighs the rise of some stocks against some others, as minus the logarithm of its chance.
-
-    Over n days, unrelated series reach a correlation r with a probability below (1 - r²) ^ ((n - 3) / 2). Series
-    with few different values can agree whatever r says, about once in as many pairs as those values have orders.
-    Given the `strengths` of their links, it weighs each stock against the others' circles, less its own share.
-    """
-
-    def correlations(
-        stocks: pa.Table, others: pa.Table, column: str, strengths: np.ndarray | None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Over the days that both series of a pair have, and the number of those days."""
-        own = np.stack(stocks[column].to_numpy())
-        other = np.stack(others[column if strengths is None else f"circle_{column}"].to_numpy())
-        has_own, has_other = (own != 0).astype(float), (other != 0).astype(float)
-        products, own_squares, other_squares = own @ other.T, np.square(own) @ has_other.T, has_own @ np.square(other).T
-        if strengths is not None:
-            other_squares = (other_squares - strengths * (2 * products - strengths * own_squares)).clip(NOISE)
-            products -= strengths * own_squares
-        return (products / (np.sqrt(own_squares * other_squares) + NOISE)).clip(0, 1 - NOISE), has_own @ has_other.T
+_PERIODS = ("recent", "earlier")
 
-    def orders(stocks: pa.Table) -> list[float]:
-        return [math.lgamma(n_levels + 1) for n_levels in stocks["n_levels"].to_pylist()]
 
-    def weigh(stocks: pa.Table, others: pa.Table, strengths: np.ndarray | None = None) -> np.ndarray:
-        if not len(stocks) or not len(others):
-            return np.zeros((len(stocks), len(others)))
-        earlier, n_days = correlations(stocks, others, "earlier", strengths)
-        # What a few earlier days show is mostly chance.
-        earlier *= n_days / (n_days + 10)
-        recent, n_days = correlations(stocks, others, "vector", strengths)
-        rises = ((recent - earlier) / (1 - recent * earlier)).clip(0)
-        weights = (3 - n_days) / 2 * np.log1p(-np.square(rises))
-        return np.minimum(weights, np.minimum.outer(orders(stocks), orders(others)))
+@dataclass(frozen=True)
+class ThemeScreen:
+    """What makes a linked group of stocks a candidate for a new concept.
 
-    return weigh
-
-
-def _linker(needed: float) -> Callable[[pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """A function that gives the row numbers of a tile's two parts, and the strengths of the links between them.
-
-    A strength is the share by which a pair exceeds the weight `needed`, and 0 without a link. Chance links barely
-    exceed it, so even many of them have little say in a circle.
+    It has at least `min_stocks`, and no concept lists more than half of them. The mean correlation of its pairs now
+    reaches the threshold of the search, and was at most `most_earlier` before, unless no pair had one then. A concept
+    with more than `market_wide_share` of all listed stocks explains nothing, and is disregarded.
     """
-    weigh = _weigher()
-
-    def listed(stocks: pa.Table) -> dict[str, list[int]]:
-        rows = defaultdict(list)
-        for row, concepts in enumerate(stocks["concepts"].to_pylist()):
-            for concept in concepts or ():
-                rows[concept].append(row)
-        return rows
-
-    def link(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        part, other = tile["part"].to_numpy(), tile["other"].to_numpy()
-        left, right = np.flatnonzero(part <= other), np.flatnonzero(part >= other)
-        sides = tile.take(left), tile.take(right)
-        strengths = (weigh(*sides) / needed - 1).clip(0) * (left[:, None] != right)
-        on_left, on_right = map(listed, sides)
-        for concept in on_left.keys() & on_right.keys():
-            strengths[np.ix_(on_left[concept], on_right[concept])] = 0
-        return left, right, strengths
-
-    return link
-
 
-def _circles(moves: DataFrame, n_stocks: int, for_link: float) -> DataFrame:
-    """The stocks of each tile that have a link in it, with the moves of their circles from all tiles.
-
-    A circle sums a stock's moves and those of its partners, times the strengths of their links. It is 0 on the days
-    that fewer than two of its stocks have, since one of them will be taken out.
-    """
-    link, seat = _linker(for_link), ["id", "tile", "part", "other"]
-
-    def sum_partners(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("id")
-        left, right, strengths = link(tile)
-        linked = np.union1d(left[strengths.any(axis=1)], right[strengths.any(axis=0)])
-        rows = tile.select(seat).take(linked)
-        for column in ("earlier", "vector"):
-            matrix = np.stack(tile[column].to_numpy())
-            for name, links, values in (("sums", strengths, matrix), ("counts", np.sign(strengths), matrix != 0)):
-                sums = np.zeros_like(matrix)
-                sums[left], sums[right] = links @ values[right], links.T @ values[left]
-                rows = rows.append_column(f"{column}_{name}", pa.array(list(sums[linked]), pa.list_(pa.float64())))
-        return rows
-
-    def circle(column: str) -> Column:
-        sums, counts = (
-            f"aggregate(shares, {own}, (total, share) -> zip_with(total, share.{column}_{name}, (a, b) -> a + b))"
-            for name, own in (("sums", column), ("counts", f"transform({column}, x -> double(x != 0))"))
+    search: CorrelationSearch = CorrelationSearch()
+    min_stocks: int = 4
+    most_earlier: float = 0.4
+    market_wide_share: float = 1.0
+
+    def candidates(self, market: Market, members: DataFrame, recent_from: date) -> DataFrame:
+        """One row per stock of a candidate, which is named after its first stock."""
+        n_earlier = bisect_left(market.calendar.days, recent_from)
+        recent, earlier = f"slice(returns, {n_earlier + 1}, size(returns))", f"slice(returns, 1, {n_earlier})"
+        stocks = scratch_table(market.vectors().selectExpr("symbol", recent, earlier).toDF("id", *_PERIODS))
+        groups = self.search.groups(stocks.select("id", "recent"))
+        unlisted = scratch_table(lookup_join(groups, self._unlisted(groups, members), "group"))
+        cohesive = self._cohesion(unlisted.join(stocks, "id")).where(
+            (F.col("recent_correlation") >= self.search.threshold)
+            & (F.isnull("earlier_correlation") | (F.col("earlier_correlation") <= self.most_earlier))
+        )
+        return lookup_join(unlisted, cohesive, "group").selectExpr(
+            "group AS candidate", "id AS symbol", "n_stocks", *cohesive.columns[1:], "most_in_one_concept"
         )
-        return F.expr(f"zip_with({sums}, {counts}, (x, n) -> IF(n > 1, x, 0D)) AS circle_{column}")
-
-    names = ["earlier_sums", "earlier_counts", "vector_sums", "vector_counts"]
-    schema = "id STRING, tile BIGINT, part BIGINT, other BIGINT" + "".join(f", {name} ARRAY<DOUBLE>" for name in names)
-    partners = materialize(spread(_tiles(moves, n_stocks), "tile").groupBy("tile").applyInArrow(sum_partners, schema))
-    shares = partners.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("tile", *names))).alias("shares"))
-    circles = moves.join(shares, "id").select(*moves.columns, circle("earlier"), circle("vector"))
-    return partners.select(seat).join(circles, "id")
-
-
-def _held_links(circles: DataFrame, for_link: float, for_member: float) -> DataFrame:
-    """Enough links to connect the same stocks as all whose two stocks follow each other's circles."""
-    link, weigh = _linker(for_link), _weigher()
-
-    def connect(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("id")
-        left, right, strengths = link(tile)
-        some, others = tile.take(left), tile.take(right)
-        weights = np.minimum(weigh(some, others, strengths), weigh(others, some, strengths.T).T)
-        rows, columns = np.nonzero((strengths > 0) & (weights >= for_member))
-
-        a, b, leaders = left[rows], right[columns], np.arange(len(tile))
-        while (leaders[a] != leaders[b]).any():
-            np.minimum.at(leaders, a, leaders[b])
-            np.minimum.at(leaders, b, leaders[a])
-        led = np.flatnonzero(leaders < np.arange(len(tile)))
-        return pa.table({"id": tile["id"].take(led), "leader": tile["id"].take(leaders[led])})
-
-    return spread(circles, "tile").groupBy("tile").applyInArrow(connect, "id STRING, leader STRING")
-
-
-def _is_beyond_chance(n_all: int) -> Column:
-    """Whether a group's rise is rarer by chance than one in the number of groups of its size among `n_all` stocks."""
-    size, recent = F.col("n_stocks"), F.col("recent_correlation")
-    earlier = F.greatest("earlier_correlation", F.lit(0.0))
-    rise = F.greatest((recent - earlier) / (1 + NOISE - recent * earlier), F.lit(0.0))
-    weight = (3 - F.col("n_days")) / 2 * ((size - 1) * F.log1p(-rise) + F.log1p((size - 1) * rise))
-    # Stirling's formula for n_all ^ size / size!
-    return weight >= size * (F.log(n_all / size) + 1) - F.log(math.tau * size) / 2
-
-
-def _cohesion(stocks: DataFrame, vector: str, name: str) -> DataFrame:
-    """The mean correlation of each group's pairs, read off the length of the sum of its vectors.
-
-    `n_days` counts the days that at least one pair has.
-    """
-    correlation = denoised(F.expr("try_divide(sum(total * total) / max(n) - 1, max(n) - 1)"))
-    return (
-        stocks.where(f"exists({vector}, x -> x != 0)")
-        .selectExpr("candidate", f"posexplode({vector}) AS (day_no, x)")
-        .groupBy("candidate", "day_no")
-        .agg(F.expr("sum(x) AS total"), F.expr("count(*) AS n"), F.expr("count_if(x != 0) AS n_priced"))
-        .groupBy("candidate")
-        .agg(correlation.alias(name), F.expr("count_if(n_priced > 1) AS n_days"))
-    )
 
+    def _unlisted(self, groups: DataFrame, members: DataFrame) -> DataFrame:
+        """The groups that are large enough and that no concept explains, with the two counts that show it."""
+        if self.market_wide_share < 1:
+            most = self.market_wide_share * members.select("symbol").distinct().count()
+            market_wide = members.groupBy("concept").count().where(F.col("count") > most)
+            members = lookup_join(members, market_wide, "concept", how="left_anti")
+        listed = groups.join(members.selectExpr("symbol AS id", "concept"), "id").groupBy("group", "concept").count()
+        return (
+            groups.groupBy("group")
+            .agg(F.count("*").alias("n_stocks"))
+            .join(listed.groupBy("group").agg(F.max("count").alias("most_in_one_concept")), "group", "left")
+            .fillna({"most_in_one_concept": 0})
+            .where(f"n_stocks >= {self.min_stocks} AND n_stocks >= 2 * most_in_one_concept")
+        )
 
-def _largest_listing(groups: DataFrame, themes: DataFrame) -> DataFrame:
-    listed = groups.join(themes, "symbol").groupBy("candidate", "concept").count()
-    return listed.groupBy("candidate").agg(F.expr("max(count) AS most_in_one_concept"))
+    def _cohesion(self, stocks: DataFrame) -> DataFrame:
+        """Per group and period, the mean of the correlations that its pairs have. A large group is summed in tiles."""
+        min_days = self.search.min_days
+
+        def sum_pairs(tile: pa.Table) -> pa.Table:
+            tile = tile.sort_by([("part", "ascending"), ("id", "ascending")])
+            part, other, totals = tile["part"].to_numpy(), tile["other"].to_numpy(), {"group": tile["group"][:1]}
+            sides = np.flatnonzero(part <= other), np.flatnonzero(part >= other)
+            for period in _PERIODS:
+                total, count = pearson.pair_totals(pearson.matrix_of(tile[period]), *sides, min_days)
+                totals |= {f"{period}_total": [total], f"{period}_count": [count]}
+            return pa.table(totals)
+
+        schema = "group STRING" + "".join(f", {period}_total DOUBLE, {period}_count BIGINT" for period in _PERIODS)
+        sums = tiles(stocks, F.expr(f"n_stocks DIV {self.search.block_size} + 1")).applyInArrow(sum_pairs, schema)
+        means = {period: F.try_divide(F.sum(f"{period}_total"), F.sum(f"{period}_count")) for period in _PERIODS}
+        return sums.groupBy("group").agg(*(denoised(mean).alias(f"{name}_correlation") for name, mean in means.items()))

@@ -8,10 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from themeloom.defaults import PERIOD_END, PERIOD_START, TRAINING_END
+from themeloom.defaults import PERIOD_END, PERIOD_START, RECENT_START, TRAINING_END
 from themeloom.models.breakouts import forecast_breakouts
 from themeloom.models.clusters import cluster_vectors
-from themeloom.models.emerging import emerging_groups
+from themeloom.models.correlated_groups import CorrelationSearch
+from themeloom.models.emerging import ThemeScreen
 from themeloom.models.neighbours import nearest_neighbours
 from themeloom.models.principal_components import principal_components
 from themeloom.models.pure_returns import ridge_by_concept
@@ -102,29 +103,29 @@ def emerging_concepts(
     *,
     start: date = PERIOD_START,
     end: date = PERIOD_END,
+    recent_from: date = RECENT_START,
     prices: Sequence[str] | None = None,
-    recent_days: int = 80,
-    min_rise: float = 0.25,
-    min_stocks: int = 3,
-    market_wide_share: float = 0.5,
-    link_rise: float = 0.4,
-    member_rise: float = 0.55,
+    least_recent: float = CorrelationSearch.threshold,
+    most_earlier: float = ThemeScreen.most_earlier,
+    min_days: int = CorrelationSearch.min_days,
+    min_stocks: int = ThemeScreen.min_stocks,
+    market_wide_share: float = ThemeScreen.market_wide_share,
+    recall: float = CorrelationSearch.recall,
 ) -> DataFrame:
-    """Propose new themes: stocks that lately move together although no concept lists them together.
+    """Propose new themes: stocks that lately move together although no concept lists most of them.
 
     Each table of returns in `prices` is screened by itself. By default these are the daily returns, and the
-    session returns if the data folder has them. Correlation has to rise by `link_rise` between two stocks, by
-    `member_rise` between a stock and its partner's circle, and by `min_rise` on average within a theme.
+    session returns if the data folder has them. A correlation of `least_recent` since `recent_from` links two
+    stocks. A linked group must average that too, and at most `most_earlier` before. A `recall` of 1 compares all
+    pairs of stocks; below that, the search measures the share of the links that it finds.
     """
     has_sessions = Folder(spark, data_dir).has("session_returns.parquet")
-    members = load_members(spark, data_dir, end)
+    members = materialize(load_members(spark, data_dir, end))
+    rules = ThemeScreen(CorrelationSearch(least_recent, min_days, recall), min_stocks, most_earlier, market_wide_share)
 
     def screen(table: str) -> DataFrame:
-        market = load_market(spark, data_dir, start, end, table)
-        groups = emerging_groups(
-            market, members, recent_days, min_rise, min_stocks, market_wide_share, link_rise, member_rise
-        )
-        return groups.select(F.lit(table).alias("prices"), "*")
+        candidates = rules.candidates(load_market(spark, data_dir, start, end, table), members, recent_from)
+        return candidates.select(F.lit(table).alias("prices"), "*")
 
     tables = prices or ["stock_returns", *["session_returns"] * has_sessions]
     return union_batches(*concurrently(spark, *(partial(screen, table) for table in tables)))

@@ -5,9 +5,10 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from contextvars import ContextVar
+from types import ModuleType
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from themeloom.sources.folders import Folder
@@ -84,5 +85,10 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> tuple:
         return tuple(future.result() for future in futures)
 
 
+def send_with_tasks(module: ModuleType) -> None:
+    """Let tasks carry the code of a module that imports nothing from this library, so executors need not have it."""
+    cloudpickle.register_pickle_by_value(module)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -17,6 +17,7 @@ from themeloom.plans import (
     models,
     network,
     performance,
+    portfolios,
     refresh,
     returns,
     signals,
@@ -29,7 +30,7 @@ from themeloom.streaming import returns as return_streams
 
 _MODULES = (
     *(refresh, feed, catalog, event_log, membership, snapshots),
-    *(returns, index, constituents, performance, factors, heat, signals, network, models),
+    *(returns, index, constituents, performance, portfolios, factors, heat, signals, network, models),
     *(feed_streams, membership_streams, heat_streams, return_streams),
 )
 

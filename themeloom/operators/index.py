@@ -24,8 +24,10 @@ from themeloom.scaling.skew import HotKeys, salted_join, summarize_by_key
 
 Alignment = Literal["anchored", "asof"]
 
-# The sum of a concept's exposures, or null if they cancel: what is left then is rounding error.
-TOTAL_EXPOSURE = "IF(abs(sum(exposure)) > 1e-12 * sum(abs(exposure)), sum(exposure), NULL)"
+# Exposures cancel if their sum is at most this share of their sizes: what is left then is rounding error.
+CANCELLED_SHARE = 1e-12
+# The sum of a concept's exposures, or null if they cancel.
+TOTAL_EXPOSURE = f"IF(abs(sum(exposure)) > {CANCELLED_SHARE} * sum(abs(exposure)), sum(exposure), NULL)"
 # An interval is expanded to its days within a task, which costs about as much as shuffling this many rows.
 _ROWS_PER_INTERVAL = 10
 
@@ -90,10 +92,15 @@ class Holdings:
         only on trading days of the period on which any concept has an event: weekend events and
         earlier history wait for the next such day.
         """
-        if alignment not in get_args(Alignment):
-            raise ValueError(f"unknown alignment {alignment!r}")
         quotes = stock_returns.between(returns, start, end)
         exposures, market = concurrently(log.sparkSession, lambda: Exposures.of(log, end), lambda: Market.of(quotes))
+        return cls.aligned(exposures, market, alignment)
+
+    @classmethod
+    def aligned(cls, exposures: Exposures, market: Market, alignment: Alignment) -> "Holdings":
+        """`of`, given the exposures and the market of the period."""
+        if alignment not in get_args(Alignment):
+            raise ValueError(f"unknown alignment {alignment!r}")
         if alignment == "asof":
             return cls(exposures, market)
         anchors = Calendar(set(Calendar.of(exposures.event_dates, "valid_from").days) & set(market.calendar.days))
@@ -111,7 +118,11 @@ class Holdings:
     @cached_property
     def spans(self) -> DataFrame:
         """(concept, symbol, exposure) from the day number `first_day` up to, not including, `stop_day`."""
-        return self.exposures.intervals.select(
+        return self.spans_of(self.exposures.intervals)
+
+    def spans_of(self, intervals: DataFrame) -> DataFrame:
+        """The `spans` of some of the intervals."""
+        return intervals.select(
             "concept",
             "symbol",
             "exposure",
@@ -122,7 +133,12 @@ class Holdings:
     def attach(self, spans: DataFrame, stock_vectors: DataFrame, name: str) -> DataFrame:
         """Give each span its own days of its stock's array `name`; null if the stock has none."""
         joined = salted_join(spans, stock_vectors, self.exposures.common_stocks, by=["concept"], how="left")
-        return joined.withColumn(name, F.expr(f"slice({name}, first_day + 1, stop_day - first_day)"))
+        return self.own_days(joined, name)
+
+    @staticmethod
+    def own_days(spans: DataFrame, name: str) -> DataFrame:
+        """Cut an array over the calendar down to the days of its span."""
+        return spans.withColumn(name, F.expr(f"slice({name}, first_day + 1, stop_day - first_day)"))
 
     def priced_spans(self) -> DataFrame:
         """The spans with the array `returns` of their days."""

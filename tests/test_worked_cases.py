@@ -53,6 +53,39 @@ def test_a_slice_starts_at_its_date_and_ignores_its_end(check):
     check("index_slice", expected, membership_log=log, stock_returns=returns, date_ranges=ranges)
 
 
+def test_a_study_compounds_from_its_own_start_and_takes_the_last_heat_row_of_a_day(check):
+    tables = {
+        "membership_log": [event("AI", "A", "01-02")],
+        "stock_returns": quotes("A", "01-02", 50, 10, None, 20, -150),
+        "raw_heat": [*heat("01-01", [1, 2, 3, 4], ["", 900, "", ""]), *heat("01-03", [7])],
+        "date_ranges": [period("AI", "01-03"), period("AI", None, "01-02"), period("AI", "01-03", "01-02")],
+    }
+    expected = [
+        (1, "01-03", 10, 10, 900, 7, 0),
+        (1, "01-04", None, 10, 900, 4, 0),
+        (1, "01-05", 20, 32, None, None, None),
+        (1, "01-06", -150, -100, None, None, None),
+        (2, "01-01", None, None, None, 1, 0),
+        (2, "01-02", 50, 50, 900, 2, 0),
+    ]
+    check("stored_index_study", expected, concept_catalog=CATALOG, **tables)
+
+
+def test_input_panels_tell_a_missing_cell_from_a_zero(check):
+    log = [event("AI", "A", "01-02"), event("AI", "B", "01-20", similarity=0.25), event("AI", "A", "02-01", "REMOVE")]
+    returns = [*quotes("A", "01-30", 1, 2, 4), *quotes("B", "01-30", None, 0), *quotes("A", "01-30", 3)]
+    expected = [
+        ("exposures", "AI", "A", "01-31", 2, 0, 1),
+        ("exposures", "AI", "A", "02-28", 1, 0, 0),
+        ("exposures", "AI", "B", "01-31", 1, 1, 0.25),
+        ("exposures", "AI", "B", "02-28", 1, 0, 0.25),
+        ("returns", "", "A", "01-31", 2, 0, 4),
+        ("returns", "", "A", "02-28", 1, 0, 4),
+        ("returns", "", "B", "01-31", 1, 1, 0),
+    ]
+    check("index_input_panels", expected, membership_log=log, stock_returns=returns)
+
+
 def test_exactly_ten_members_are_too_few_and_a_concept_may_come_back(check):
     log = [event("AI", f"S{n}", "01-02") for n in range(11)]
     log += [event("AI", "S1", "01-03", "REMOVE"), event("AI", "S1", "01-04")]

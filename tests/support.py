@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager, redirect_stdout
@@ -148,19 +149,46 @@ def parse_exactly(text: str) -> object:
 
 
 @contextmanager
-def recorded_scans(spark: SparkSession) -> Iterator[list[str]]:
-    """Afterwards, the list holds the description of every Parquet scan that the code inside ran."""
-    history, scans = spark._jsparkSession.sharedState().statusStore(), []
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Afterwards, the list holds the physical plan of every query that the code inside ran."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
 
     def last_execution() -> int:
         spark._jsc.sc().listenerBus().waitUntilEmpty()
         return history.executionsList().last().executionId() if history.executionsCount() else -1
 
     before = last_execution()
-    yield scans
-    for number in range(before + 1, last_execution() + 1):
-        plan = history.execution(number).get().physicalPlanDescription()
-        scans += re.findall(r"\) Scan parquet \n.*?\n\n", plan, re.DOTALL)
+    yield plans
+    numbers = range(before + 1, last_execution() + 1)
+    plans += (history.execution(number).get().physicalPlanDescription() for number in numbers)
+
+
+@contextmanager
+def recorded_scans(spark: SparkSession) -> Iterator[list[str]]:
+    """Afterwards, the list holds the description of every Parquet scan that the code inside ran."""
+    scans = []
+    with recorded_plans(spark) as plans:
+        yield scans
+    scans += re.findall(r"\) Scan parquet \S*\n.*?\n\n", "".join(plans), re.DOTALL)
+
+
+def scanned(result: DataFrame) -> Counter:
+    """Run a query, and count the `rows` that its file scans decoded and the `files` that they were given."""
+    result.collect()
+    totals, pending = Counter(), [result._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            rows, files = (node.metrics().apply(name).value() for name in ("numOutputRows", "numFiles"))
+            totals.update(rows=rows, files=files)
+        elif kind == "AdaptiveSparkPlanExec":
+            pending.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            pending.append(node.plan())
+        else:
+            pending += map(node.children().apply, range(node.children().size()))
+    return totals
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:

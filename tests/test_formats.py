@@ -7,7 +7,7 @@ from unittest.mock import MagicMock
 from tests.awkward_data import NAMES
 from tests.support import day, rows_of, write_inputs
 from themeloom.plans.catalog import catalog_csv_load
-from themeloom.sources import charts, jdbc, panels
+from themeloom.sources import charts, jdbc, panels, typed_panels
 from themeloom.sources.warehouse import Warehouse
 
 DAYS = [day("01-03"), day("01-04"), day("01-05")]
@@ -44,9 +44,9 @@ def test_a_panel_from_another_tool_is_read_by_its_header(spark, tmp_path):
 
 def test_pivot_and_unpivot_are_inverses(spark):
     rows = spark.createDataFrame(LONG_ROWS, "concept STRING, trade_date DATE, weighted_return DOUBLE")
-    wide = panels.pivot_panel(rows, "concept", "weighted_return", NAMES)
+    wide = typed_panels.pivot_panel(rows, "concept", "weighted_return", NAMES)
     assert wide.columns == ["trade_date", *NAMES]
-    assert rows_of(panels.unpivot_panel(wide)) == LONG_ROWS
+    assert rows_of(typed_panels.unpivot_panel(wide)) == LONG_ROWS
 
 
 def test_a_chart_is_one_ordered_document_however_long(spark, tmp_path):

@@ -8,6 +8,7 @@ from types import UnionType
 from typing import Any, Literal, get_args, get_origin
 
 from themeloom.jobs import JOBS
+from themeloom.plans.prepared import PREPARED_INPUTS_SETTING
 from themeloom.session import build_session
 from themeloom.sources import jdbc
 
@@ -26,6 +27,7 @@ def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser
         command.add_argument(
             "--append-to", nargs=2, metavar=("JDBC_URL", "TABLE"), help="append the result to a database table instead"
         )
+        command.add_argument("--prepared", help="keep the reduced log and returns in this folder, for later jobs too")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 command.add_argument(
@@ -40,8 +42,11 @@ def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser
 def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the job that the arguments name."""
     options = vars(build_parser(jobs).parse_args(arguments))
-    name, result_path, database = map(options.pop, ("job", "result", "append_to"))
-    result = jobs[name](build_session(f"themeloom {name}"), **options)
+    name, result_path, database, prepared = map(options.pop, ("job", "result", "append_to", "prepared"))
+    spark = build_session(f"themeloom {name}")
+    if prepared:
+        spark.conf.set(PREPARED_INPUTS_SETTING, prepared)
+    result = jobs[name](spark, **options)
     if result_path:
         result.write.parquet(result_path)
     elif database:

@@ -12,12 +12,15 @@ from themeloom.operators.calendars import Calendar
 from themeloom.operators.merge import union_batches
 from themeloom.operators.records import reject_where
 from themeloom.scaling.runtime import materialize
-from themeloom.scaling.skew import lookup_join
+from themeloom.scaling.series import SeriesScan
+from themeloom.scaling.skew import HotKeys, lookup_join
 from themeloom.schemas import LOG_WIDTHS
 
 EVENT_KEY = ("concept", "symbol", "event_date", "status")
 EVENT_VALUES = ("symbol_name", "similarity")
 EVENT_COLUMNS = ("symbol", "symbol_name", "event_date", "similarity", "concept", "status")
+# Up to 2 ** 12 neighbouring positions of a source share one offset.
+_STRETCH_BITS = 12
 
 
 def next_seq(log: DataFrame) -> int:
@@ -26,15 +29,29 @@ def next_seq(log: DataFrame) -> int:
 
 
 def as_log_rows(events: DataFrame, order: Sequence[str], first_seq: int, run_time: datetime) -> DataFrame:
-    """Stamp events with the run time and number them in `order`, with gaps, from `first_seq` on.
+    """Stamp events with the run time and number them in `order`, from `first_seq` on.
 
-    After a total sort, Spark's row ids rise with the sort key and repeat on a retry, so the events
-    are numbered without passing through one task.
+    The last column of `order` is a whole number: an event's position in its source, which the others name. An
+    event's number is that position plus the offset of its stretch of the source. It thus depends on the rows alone,
+    not on partitions or retries, and no event is sorted. A position that is missing within a stretch leaves a gap.
     """
-    seq = F.monotonically_increasing_id() + first_seq
-    return events.orderBy(*order).select(
-        seq.alias("seq"), *EVENT_COLUMNS, wall_clock(run_time).alias("updated_at")
-    )
+    *source, position = order
+    stretch = [*source, "_stretch"]
+    events = events.withColumn("_stretch", F.shiftright(position, _STRETCH_BITS))
+    extents = events.groupBy(*stretch).agg(F.min(position).alias("_first"), F.max(position).alias("_last"))
+    extents = materialize(extents.withColumn("_all", F.lit(0)))
+    lengths = SeriesScan(stretch, totals={"_end": F.expr("_last - _first + 1")})
+    ends = lengths.over(extents, HotKeys.find(extents, "_all"))
+    seq = F.expr(f"{first_seq}L + _end - 1 - (_last - {position}) AS seq")
+    return events.join(ends, stretch).select(seq, *EVENT_COLUMNS, wall_clock(run_time).alias("updated_at"))
+
+
+def superseded_by(log: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The log with `fresh` rows in place of all earlier ones of their concepts.
+
+    Every other concept keeps its rows: a fetch that failed or came back empty must not erase a history.
+    """
+    return lookup_join(log, fresh.select("concept").distinct(), "concept", how="left_anti").unionByName(fresh)
 
 
 def reject_too_wide(checked: DataFrame) -> DataFrame:

@@ -58,13 +58,14 @@ def leaderboard(index: DataFrame, places: int = 10) -> DataFrame:
 
 
 def slices(ranges: DataFrame, index: Index) -> DataFrame:
-    """For each range, its concept's index from `start_date` to the last trading day."""
-    periods = _with_series(ranges.withColumn("end_date", F.lit(None).cast("date")), index.vectors(), index.calendar)
-    return span_days(periods.where("first_day < stop_day")).select(
-        "range_id",
-        "concept",
-        index.calendar.date_at("day_no").alias("index_date"),
-        F.expr("concept_returns[day_no] AS weighted_return"),
+    """For each range, the rows that the index has for its concept from `start_date` on."""
+    days = F.expr("collect_list(struct(trade_date AS index_date, weighted_return)) AS days")
+    popular = HotKeys.find(ranges, "concept", fan_out=len(index.calendar))
+    return (
+        salted_join(ranges, index.rows.groupBy("concept").agg(days), popular, by=["range_id"])
+        .selectExpr("range_id", "concept", "start_date", "inline(days)")
+        .where("start_date IS NULL OR index_date >= start_date")
+        .drop("start_date")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from themeloom.functions.parsing import is_finite
 from themeloom.operators.calendars import Calendar
-from themeloom.operators.vectors import day_vectors
+from themeloom.operators.vectors import day_vectors, packed_days
 from themeloom.scaling.runtime import concurrently, materialize
 from themeloom.scaling.skew import HotKeys, hot_key_rows
 
@@ -33,11 +33,15 @@ def daily_means(quotes: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Market:
-    """Usable return rows, the trading calendar that they define, and the stocks with very many rows."""
+    """Usable return rows, the trading calendar that they define, and the stocks with very many rows.
+
+    If it `lies_by_stock`, the rows come from a table that is bucketed by stock.
+    """
 
     quotes: DataFrame
     calendar: Calendar
     busy_stocks: HotKeys
+    lies_by_stock: bool = False
 
     @classmethod
     def of(cls, returns: DataFrame) -> "Market":
@@ -66,6 +70,8 @@ class Market:
     def vectors(self, name: str = "returns") -> DataFrame:
         """Per stock, its daily returns as one array over the calendar."""
         numbered = self.quotes.withColumn("day_no", self.calendar.day_from("trade_date"))
+        if self.lies_by_stock:
+            return packed_days(numbered, ["symbol"], "avg(pct_chg)", len(self.calendar), name)
         return day_vectors(numbered, self.busy_stocks, "avg(pct_chg)", len(self.calendar), name)
 
     def mean_returns(self) -> DataFrame:

@@ -4,6 +4,8 @@ Joining a series as a single row, and expanding it to days only afterwards, move
 shuffle once rather than once per day. An array is never longer than the calendar.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,12 @@ _BLOCK_DAYS = 16
 
 
 def day_vectors(rows: DataFrame, hot: HotKeys, aggregate: str, n_days: int, name: str) -> DataFrame:
-    """Per value of `hot.keys`, the array `name` with the SQL `aggregate` of each `day_no`; null where none.
+    """Per value of `hot.keys`, the array `name` with the SQL `aggregate` of each `day_no`; null where none."""
+    return summarize_by_key(rows, hot, lambda days: packed_days(days, hot.keys, aggregate, n_days, name))
+
+
+def packed_days(rows: DataFrame, keys: Sequence[str], aggregate: str, n_days: int, name: str) -> DataFrame:
+    """`day_vectors` with the partitioning left to Spark, for rows that may already lie by their keys.
 
     Days are first aggregated in fixed-width blocks. That needs only a hash table, and leaves just a few
     rows per key for the slower step of collecting them.
@@ -23,18 +30,13 @@ def day_vectors(rows: DataFrame, hot: HotKeys, aggregate: str, n_days: int, name
     slots = ", ".join(f"{aggregate} FILTER (WHERE slot = {slot})" for slot in range(_BLOCK_DAYS))
     every_block = f"sequence(0, {max(n_days - 1, 0) // _BLOCK_DAYS})"
     block_or_gap = f"block -> coalesce(blocks[block], array_repeat(double(NULL), {_BLOCK_DAYS}))"
-
-    def pack(days: DataFrame) -> DataFrame:
-        return (
-            days.selectExpr("*", f"int(day_no DIV {_BLOCK_DAYS}) AS block", f"day_no % {_BLOCK_DAYS} AS slot")
-            .groupBy(*hot.keys, "block")
-            .agg(F.expr(f"array({slots}) AS slots"))
-            .groupBy(*hot.keys)
-            .agg(F.expr("map_from_entries(collect_list(struct(block, slots))) AS blocks"))
-        )
-
-    return summarize_by_key(rows, hot, pack).selectExpr(
-        *hot.keys, f"slice(flatten(transform({every_block}, {block_or_gap})), 1, {n_days}) AS {name}"
+    return (
+        rows.selectExpr("*", f"int(day_no DIV {_BLOCK_DAYS}) AS block", f"day_no % {_BLOCK_DAYS} AS slot")
+        .groupBy(*keys, "block")
+        .agg(F.expr(f"array({slots}) AS slots"))
+        .groupBy(*keys)
+        .agg(F.expr("map_from_entries(collect_list(struct(block, slots))) AS blocks"))
+        .selectExpr(*keys, f"slice(flatten(transform({every_block}, {block_or_gap})), 1, {n_days}) AS {name}")
     )
 
 

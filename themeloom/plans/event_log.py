@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from themeloom.defaults import DELIVERY_TIME, PERIOD_END
 from themeloom.operators import catalog, event_log, merge, records
 from themeloom.operators.event_log import EVENT_COLUMNS, EVENT_KEY, EVENT_VALUES
-from themeloom.plans.stages import seed_log
+from themeloom.plans.stages import LogMode, seed_log, store_events
 from themeloom.scaling.runtime import concurrently, materialize, scratch_table
 from themeloom.schemas import MEMBERSHIP_LOG
 from themeloom.sources.inputs import read_table
@@ -32,11 +32,17 @@ def batch_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def membership_log_append(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = DELIVERY_TIME, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_time: datetime = DELIVERY_TIME,
+    mode: LogMode = "append",
+    output: str | None = None,
 ) -> DataFrame:
     """Append a delivery to the stored log and reconcile the row counts per concept.
 
-    Nothing is deduplicated. Rows that exceed the log's column widths are quarantined, not cut.
+    Nothing is deduplicated, unless the mode "replace" retires the earlier rows of the delivered concepts. Rows that
+    exceed the log's column widths are quarantined, not cut.
     """
     warehouse, load_id = Warehouse(spark, output), run_id(run_time)
     log = warehouse.appendable("membership_log", MEMBERSHIP_LOG)
@@ -49,7 +55,7 @@ def membership_log_append(
     events = event_log.as_log_rows(records.accepted(checked), ["seq"], event_log.next_seq(before), run_time)
     appended, quarantined = concurrently(
         spark,
-        lambda: log.append(events, load_id),
+        lambda: store_events(log, events, run_time, mode),
         lambda: warehouse.appendable("quarantine/deliveries").append(records.rejected(checked), load_id),
     )
     return event_log.count_by_concept(

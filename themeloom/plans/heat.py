@@ -12,7 +12,7 @@ from themeloom.functions.dates import DEFAULT_RANGE
 from themeloom.operators import catalog, feed, heat, heat_requests, merge, records
 from themeloom.operators.catalog import STORED_ORDER, Names
 from themeloom.operators.heat import Band, HeatSeries
-from themeloom.plans.loading import load_heat, load_ids, load_signals
+from themeloom.plans.loading import heat_table, load_heat, load_ids, load_signals
 from themeloom.scaling.runtime import concurrently, materialize
 from themeloom.scaling.skew import HotKeys
 from themeloom.schemas import HEAT_INDEX, INPUT_TABLES
@@ -67,7 +67,7 @@ def concept_heat_index(
     """
     raw, entries = read_table(spark, data_dir, "raw_heat"), read_table(spark, data_dir, "concept_catalog")
     warehouse, reports = Warehouse(spark, output), {}
-    table = warehouse.versioned("heat_index" if concepts is None else "selected_heat_index", HEAT_INDEX)
+    table = heat_table(warehouse) if concepts is None else warehouse.versioned("selected_heat_index", HEAT_INDEX)
     if concepts is not None:
         wanted = spark.createDataFrame([(name,) for name in set(concepts)], "concept STRING")
         reports["quarantine/unknown_concepts"] = wanted.join(entries, "concept", "left_anti")

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, datetime
 from functools import cache, partial
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +12,15 @@ from themeloom.defaults import FIRST_INDEX_BUILD, PERIOD_END, PERIOD_START
 from themeloom.functions.parsing import wall_clock
 from themeloom.operators import index, membership, performance, revisions
 from themeloom.operators.calendars import Calendar
-from themeloom.operators.index import Alignment, Exposures, Holdings
+from themeloom.operators.index import Alignment, Holdings, Index
 from themeloom.operators.returns import Market, between
 from themeloom.plans.heat import concept_heat_index
-from themeloom.plans.loading import load_holdings, load_index, load_market, load_quotes
+from themeloom.plans.loading import load_exposures, load_holdings, load_index, load_market, load_quotes
 from themeloom.plans.stages import store_return_index
 from themeloom.plans.studies import answer_from_store
 from themeloom.scaling.runtime import concurrently, materialize
 from themeloom.schemas import INPUT_TABLES, RETURN_INDEX, REVISED_INDEX
-from themeloom.sources import panels
+from themeloom.sources import panels, typed_panels
 from themeloom.sources.inputs import read_table
 from themeloom.sources.warehouse import Warehouse
 
@@ -61,7 +62,7 @@ def return_index_on_request(
     With `concepts`, those are computed from `start` to `end` instead of the stored study periods. Unknown
     names and reversed periods are reported under `quarantine/`.
     """
-    ranges = read_table(spark, data_dir, "date_ranges") if concepts is None else _ranges(spark, concepts, start, end)
+    ranges = _study_periods(spark, data_dir, concepts, start, end)
     bounds = (f"IF(bool_or({edge} IS NULL), NULL, {pick}({edge}))" for pick, edge in _OUTER_BOUNDS)
     holdings = load_holdings(spark, data_dir, *ranges.selectExpr(*bounds).first(), "anchored").only(ranges)
     refused = performance.unanswerable(ranges, holdings.exposures.concepts)
@@ -73,20 +74,22 @@ def stored_index_study(
     spark: SparkSession,
     data_dir: str,
     *,
+    concepts: Sequence[str] | None = None,
     start: date = PERIOD_START,
     end: date = PERIOD_END,
     output: str | None = None,
 ) -> DataFrame:
     """Answer each study period with the stored return index and heat series side by side.
 
-    A table that `output` does not hold yet is first built there, for the period from `start` to `end`.
+    A table that `output` does not hold yet is first built there, for the period from `start` to `end`. Only the
+    requested concepts' rows are read. With `concepts`, those are answered for that period instead.
     """
     warehouse = Warehouse(spark, output)
     builders = {"return_index": concept_return_index, "heat_index": concept_heat_index}
     missing = (build for name, build in builders.items() if not warehouse.versioned(name).exists())
     options = {"start": start, "end": end, "output": warehouse.root}
     concurrently(spark, *(partial(build, spark, data_dir, **options) for build in missing))
-    return answer_from_store(read_table(spark, data_dir, "date_ranges"), warehouse)
+    return answer_from_store(_study_periods(spark, data_dir, concepts, start, end), warehouse)
 
 
 def concept_return_index_asof(
@@ -115,32 +118,50 @@ def min_constituents_index(
 
 
 def index_slice(
-    spark: SparkSession, data_dir: str, *, start: date = PERIOD_START, end: date = PERIOD_END, stored: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    concepts: Sequence[str] | None = None,
+    start: date = PERIOD_START,
+    end: date = PERIOD_END,
+    stored: str | None = None,
+    wide: str | None = None,
 ) -> DataFrame:
     """Answer each study period with its concept's return index from the period's start onwards.
 
-    `stored` names the output of an earlier run whose index is read instead of building one.
+    With `concepts`, those are answered from `start` on instead. Only the requested series are built, or read from
+    the output `stored` of an earlier run. `wide` names typed panels, or any wide Parquet table, to read instead.
     """
-    ranges = read_table(spark, data_dir, "date_ranges")
-    return performance.slices(ranges, load_index(spark, data_dir, start, end, stored))
+    ranges = _study_periods(spark, data_dir, concepts, start, end)
+    if wide is None:
+        return performance.slices(ranges, load_index(spark, data_dir, start, end, stored, only=ranges))
+    cells = between(typed_panels.read_typed_panels(spark, wide, concepts), start, end)
+    return performance.slices(ranges, Index.stored(cells))
 
 
 def index_panel_export(
     spark: SparkSession,
     data_dir: str,
     *,
+    concepts: Sequence[str] | None = None,
     start: date = PERIOD_START,
     end: date = PERIOD_END,
+    file_format: Literal["csv", "parquet"] = "csv",
     stored: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Publish the return index as wide CSV panels, a column per concept, and read them back long.
+    """Publish the return index as wide panels, a column per concept, and read them back long.
 
-    `stored` names the output of an earlier run whose index is read instead of building one.
+    CSV panels take any number of concepts. Parquet panels are typed and can be read column by column, but hold at
+    most 10,000; `concepts` chooses some. `stored` names the output of an earlier run whose index is read.
     """
-    source = load_index(spark, data_dir, start, end, stored)
+    chosen = None if concepts is None else _study_periods(spark, data_dir, concepts, start, end)
+    source, warehouse = load_index(spark, data_dir, start, end, stored, only=chosen), Warehouse(spark, output)
+    if file_format == "parquet":
+        path = warehouse.export("typed_index_panels", partial(typed_panels.write_typed_panels, source.rows))
+        return typed_panels.read_typed_panels(spark, path)
     write = partial(panels.write_csv_panels, source.vectors(), source.calendar.days, source.concepts.count())
-    cells = panels.read_csv_panels(spark, Warehouse(spark, output).export("index_panels", write))
+    cells = panels.read_csv_panels(spark, warehouse.export("index_panels", write))
     return cells.toDF("concept", "trade_date", "weighted_return")
 
 
@@ -195,7 +216,7 @@ def index_incremental_update(
     notes each day's number of rows and last load time, and only the days on which those have changed are
     computed again. That includes the days which a wider period adds.
     """
-    exposures = cache(lambda: Exposures.of(read_table(spark, data_dir, "membership_log"), end))
+    exposures = cache(partial(load_exposures, spark, data_dir, end))
     quotes = load_quotes(spark, data_dir, start, end)
     table = Warehouse(spark, output).dated("revised_index", REVISED_INDEX, "trade_date")
     if not table.exists():
@@ -214,6 +235,11 @@ def index_incremental_update(
     return revisions.since_last_update(between(table.read(), start, end), Calendar(table.last_written_dates()))
 
 
-def _ranges(spark: SparkSession, concepts: Sequence[str], start: date | None, end: date | None) -> DataFrame:
+def _study_periods(
+    spark: SparkSession, data_dir: str, concepts: Sequence[str] | None, start: date | None, end: date | None
+) -> DataFrame:
+    """The stored study periods, or else one from `start` to `end` for each of the named concepts."""
+    if concepts is None:
+        return read_table(spark, data_dir, "date_ranges")
     requests = [(number, concept, start, end) for number, concept in enumerate(concepts, start=1)]
     return spark.createDataFrame(requests, INPUT_TABLES["date_ranges"])

@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from themeloom.operators import catalog, heat, membership, returns
 from themeloom.operators.catalog import Names
 from themeloom.operators.heat import Band, HeatSeries
-from themeloom.operators.index import Alignment, Holdings, Index
+from themeloom.operators.index import Alignment, Exposures, Holdings, Index
 from themeloom.operators.returns import Market
+from themeloom.plans.prepared import PreparedInputs
 from themeloom.scaling.runtime import concurrently
+from themeloom.schemas import HEAT_INDEX, RETURN_INDEX
+from themeloom.sources.clustered import ClusteredTable
 from themeloom.sources.inputs import read_table
 from themeloom.sources.warehouse import Warehouse
 
@@ -29,19 +32,47 @@ def load_market(spark: SparkSession, data_dir: str, start: date, end: date, tabl
     return Market.of(returns.between(read_table(spark, data_dir, table), start, end))
 
 
+def load_exposures(spark: SparkSession, data_dir: str, cutoff: date | None = None) -> Exposures:
+    """The log's exposures up to a date; from the prepared inputs if the session names a folder for them."""
+    if prepared := PreparedInputs.of_session(spark, data_dir):
+        return prepared.exposures(cutoff)
+    return Exposures.of(read_table(spark, data_dir, "membership_log"), cutoff)
+
+
 def load_holdings(
     spark: SparkSession, data_dir: str, start: date, end: date, alignment: Alignment
 ) -> Holdings:
-    """What every concept holds on the trading days of a period."""
+    """What every concept holds on the trading days of a period; from the prepared inputs if the session has any."""
+    if prepared := PreparedInputs.of_session(spark, data_dir):
+        return prepared.holdings(start, end, alignment)
     log = read_table(spark, data_dir, "membership_log")
     return Holdings.of(log, read_table(spark, data_dir, "stock_returns"), start, end, alignment)
 
 
-def load_index(spark: SparkSession, data_dir: str, start: date, end: date, stored: str | None) -> Index:
-    """The anchored index of a period: that which an earlier job wrote to the output `stored`, or else a new one."""
+def index_table(warehouse: Warehouse) -> ClusteredTable:
+    """The stored return index."""
+    return warehouse.clustered("return_index", RETURN_INDEX, "concept")
+
+
+def heat_table(warehouse: Warehouse) -> ClusteredTable:
+    """The stored heat series. Dates may repeat, so one concept can have any number of rows."""
+    return warehouse.clustered("heat_index", HEAT_INDEX, "concept", is_skewed=True)
+
+
+def load_index(
+    spark: SparkSession, data_dir: str, start: date, end: date, stored: str | None, only: DataFrame | None = None
+) -> Index:
+    """The anchored index of a period: that which an earlier job wrote to the output `stored`, or else a new one.
+
+    With `only`, just the series of the concepts that it names are read or built.
+    """
     if stored is None:
-        return Index.built_from(load_holdings(spark, data_dir, start, end, "anchored"))
-    return Index.stored(returns.between(Warehouse(spark, stored).versioned("return_index").read(), start, end))
+        holdings = load_holdings(spark, data_dir, start, end, "anchored")
+        return Index.built_from(holdings if only is None else holdings.only(only))
+    table = index_table(Warehouse(spark, stored))
+    if not table.exists():
+        raise FileNotFoundError(f"{stored} holds no return index")
+    return Index.stored(returns.between(table.read() if only is None else table.look_up(only), start, end))
 
 
 def load_ids(spark: SparkSession, data_dir: str) -> DataFrame:

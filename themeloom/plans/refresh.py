@@ -12,6 +12,7 @@ from themeloom.operators import merge
 from themeloom.operators.heat import Band
 from themeloom.operators.index import Holdings
 from themeloom.plans import stages
+from themeloom.plans.loading import index_table
 from themeloom.scaling.runtime import concurrently
 from themeloom.sources.folders import Folder
 from themeloom.sources.inputs import read_table
@@ -20,15 +21,21 @@ from themeloom.sources.warehouse import Warehouse, run_id
 
 
 def refresh_membership_log(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_time: datetime = RUN_TIME,
+    mode: stages.LogMode = "append",
+    output: str | None = None,
 ) -> DataFrame:
     """Append the membership events in the feed's latest answers to the log, and return them.
 
     Failed concepts and rejected records are set aside and do not stop the rest. Running again with the
-    same `run_time` finishes a stopped run and appends nothing twice.
+    same `run_time` finishes a stopped run and appends nothing twice. The feed delivers whole histories, so
+    appended copies pile up; with the mode "replace", each concept that has events keeps only the new ones.
     """
     responses = read_table(spark, data_dir, "feed_responses")
-    return stages.append_feed_events(responses, run_time, Warehouse(spark, output)).drop("seq")
+    return stages.store_feed_events(responses, run_time, Warehouse(spark, output), mode).drop("seq")
 
 
 def refresh_heat_from_feed(
@@ -46,13 +53,14 @@ def full_refresh_run(
     start: date = PERIOD_START,
     end: date = PERIOD_END,
     run_time: datetime = RUN_TIME,
+    mode: stages.LogMode = "append",
     output: str | None = None,
 ) -> DataFrame:
     """Refresh the log, the snapshots, the return index and the heat signals, and reconcile them.
 
     The snapshots are taken on `end`. Each finished stage is recorded under `runs/` with its row counts and
     the parts of the tables that it left. A restart with the same `run_time` skips those stages, and works on
-    those parts even if other runs have written since.
+    those parts even if other runs have written since. `mode` is that of `refresh_membership_log`.
     """
     warehouse = Warehouse(spark, output)
     finished = Folder(spark, warehouse.path_of(f"runs/{run_id(run_time)}"))
@@ -68,7 +76,7 @@ def full_refresh_run(
 
     def extend_log() -> dict[str, DataFrame]:
         stages.seed_log(log, read_table(spark, data_dir, "membership_log"))
-        return {"membership_log": stages.append_feed_events(responses, run_time, warehouse)}
+        return {"membership_log": stages.store_feed_events(responses, run_time, warehouse, mode)}
 
     def build_index() -> dict[str, DataFrame]:
         holdings = Holdings.of(events, read_table(spark, data_dir, "stock_returns"), start, end, "anchored")
@@ -81,7 +89,7 @@ def full_refresh_run(
     _, index = concurrently(
         spark,
         lambda: stage("snapshots", stocks, lambda: stages.append_snapshots(events, end, run_time, warehouse)),
-        lambda: stage("index", warehouse.versioned("return_index", schemas.RETURN_INDEX), build_index),
+        lambda: stage("index", index_table(warehouse), build_index),
     )
     heat = stage("heat", warehouse.versioned("feed_heat", schemas.FEED_HEAT), refresh_heat)
     return _reconcile(events, stocks.read_load(stages.snapshot_load_id(end, run_time)), index, heat)

@@ -1,6 +1,8 @@
 """The four stages of a refresh. Each stores its tables and can be repeated without harm."""
 
 from datetime import date, datetime
+from functools import partial
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +14,13 @@ from themeloom.operators.calendars import Calendar
 from themeloom.operators.catalog import FEED_ORDER, Names
 from themeloom.operators.heat import Band, HeatSeries
 from themeloom.operators.index import Holdings
+from themeloom.plans.loading import index_table
 from themeloom.scaling.runtime import concurrently, materialize
 from themeloom.sources.tables import AppendTable
 from themeloom.sources.warehouse import Warehouse, run_id
 
+LogMode = Literal["append", "replace"]
+
 _HISTORY_LOAD = "initial"
 _ENTRY_ORDER = ("entry_response_id", "entry_no")
 _EVENT_ORDER = (*_ENTRY_ORDER, *FEED_ORDER)
@@ -31,8 +36,22 @@ def seed_log(log: AppendTable, history: DataFrame) -> None:
     log.append(history, _HISTORY_LOAD)
 
 
-def append_feed_events(responses: DataFrame, run_time: datetime, warehouse: Warehouse) -> DataFrame:
-    """Append the events of the latest constituent answers to the log, and return them as stored.
+def store_events(log: AppendTable, events: DataFrame, run_time: datetime, mode: LogMode) -> DataFrame:
+    """Add one run's log rows, once, and return them as stored.
+
+    With "append" they join the earlier copies of their concepts' histories. With "replace" they take the place of
+    those, in one step: until it is done, readers get the old log.
+    """
+    if mode not in get_args(LogMode):
+        raise ValueError(f"unknown mode {mode!r}")
+    if mode == "append":
+        return log.append(events, run_id(run_time))
+    whole = log.replace(event_log.superseded_by(log.read(), events), run_id(run_time))
+    return whole.where(F.col("updated_at") == wall_clock(run_time))
+
+
+def store_feed_events(responses: DataFrame, run_time: datetime, warehouse: Warehouse, mode: LogMode) -> DataFrame:
+    """Add the events of the latest constituent answers to the log, and return them as stored.
 
     Events arrive in the order of the catalog, and within a concept in the order of its records. A failed
     response is quarantined once, however many runs find it among the latest.
@@ -48,20 +67,22 @@ def append_feed_events(responses: DataFrame, run_time: datetime, warehouse: Ware
         table = warehouse.appendable("quarantine/constituents_responses", fetch.failures.schema.toNullable().toDDL())
         table.append(fetch.failures.join(table.read(without_load=load_id), "response_id", "left_anti"), load_id)
 
-    def append_events() -> DataFrame:
+    def store_checked() -> DataFrame:
         names = fetch.names()
         named = names.label(records.check_constituents(feed.constituent_records(fetch.answers)), FEED_ORDER, how="left")
         checked = materialize(records.reject_where(named, "concept IS NULL", "unknown_concept"))
-        events = event_log.as_log_rows(records.accepted(checked), _EVENT_ORDER, first_seq, run_time)
+        numbered = partial(event_log.as_log_rows, records.accepted(checked), _EVENT_ORDER, first_seq, run_time)
         reports = {
             "quarantine/fetched_constituents": records.rejected(checked),
             "quarantine/constituents_failed_concepts": fetch.failed_concepts(names),
         }
         return concurrently(
-            warehouse.spark, lambda: log.append(events, load_id), lambda: warehouse.append_all(reports, load_id)
+            warehouse.spark,
+            lambda: store_events(log, numbered(), run_time, mode),
+            lambda: warehouse.append_all(reports, load_id),
         )[0]
 
-    return concurrently(warehouse.spark, append_events, set_failures_aside)[0]
+    return concurrently(warehouse.spark, store_checked, set_failures_aside)[0]
 
 
 def stamped_maps(log: DataFrame, dates: Calendar, run_time: datetime) -> dict[str, DataFrame]:
@@ -85,7 +106,7 @@ def append_snapshots(
 
 def store_return_index(holdings: Holdings, warehouse: Warehouse) -> DataFrame:
     """Replace the stored return index, and return it as stored."""
-    return warehouse.versioned("return_index", schemas.RETURN_INDEX).replace(index.return_index(holdings))
+    return index_table(warehouse).replace(index.return_index(holdings))
 
 
 def store_feed_heat(responses: DataFrame, band: Band, warehouse: Warehouse) -> DataFrame:

@@ -1,14 +1,19 @@
 """Answers to analysts' study periods that need nothing but stored tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from themeloom.operators import performance
+from themeloom.plans.loading import heat_table, index_table
+from themeloom.scaling.runtime import concurrently
 from themeloom.sources.warehouse import Warehouse
 
 
 def answer_from_store(ranges: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Give each range its concept's stored index and heat, and report the ranges that cannot be answered."""
-    index, heat = (warehouse.versioned(name).read() for name in ("return_index", "heat_index"))
+    tables = index_table(warehouse), heat_table(warehouse)
+    index, heat = concurrently(warehouse.spark, *(partial(table.look_up, ranges) for table in tables))
     refused = performance.unanswerable(ranges, index.select("concept").union(heat.select("concept")))
     warehouse.versioned("quarantine/study_periods").replace(refused)
     return performance.side_by_side(ranges, index, heat)

@@ -24,6 +24,10 @@ class Folder:
         """The full path of an entry."""
         return f"{self.path}/{name}"
 
+    def absolute_path(self) -> str:
+        """The folder's path with its file system, as Spark's catalog needs it."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def has(self, name: str) -> bool:
         """Whether the entry exists."""
         return self._files.exists(self._entry(name))

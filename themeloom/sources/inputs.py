@@ -12,6 +12,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def fingerprint(spark: SparkSession, data_dir: str, name: str) -> int:
+    """A number that changes when a file of an input table is added, removed or rewritten. No file is opened."""
+    files = spark.read.load(f"{data_dir}/{name}.parquet", format="binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0)").first()[0]
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

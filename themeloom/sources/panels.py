@@ -1,4 +1,4 @@
-"""Wide tables: one row per date, the date first, then one column per concept or stock."""
+"""Wide CSV tables: one row per date, the date first, then one column per concept or stock."""
 
 import math
 from collections.abc import Sequence
@@ -14,22 +14,6 @@ _CSV_FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
 _CSV_HEADER = rf"\A(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*+"
 
 
-def pivot_panel(rows: DataFrame, key: str, value: str, names: Sequence[str]) -> DataFrame:
-    """A wide DataFrame with one column for each of the `names` that `key` takes."""
-    return rows.groupBy("trade_date").pivot(key, list(names)).agg(F.max(value))
-
-
-def unpivot_panel(panel: DataFrame, key: str = "concept", value: str = "weighted_return") -> DataFrame:
-    """The long rows of a wide DataFrame, whatever characters its column names hold."""
-    names = panel.columns[1:]
-    cells = [f"cell_{position}" for position in range(len(names))]
-    return (
-        panel.toDF("trade_date", *cells)
-        .select("trade_date", F.posexplode(F.array(*cells).cast("array<double>")).alias("position", value))
-        .select(F.get(F.lit(names).cast("array<string>"), "position").alias(key), "trade_date", value)
-    )
-
-
 def write_csv_panels(
     series: DataFrame, dates: Sequence[date], n_series: int, path: str, series_per_panel: int = 200
 ) -> None:

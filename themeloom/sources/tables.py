@@ -45,13 +45,18 @@ class _Table:
     def _write(self, rows: DataFrame, name: str, notes: dict | None = None) -> None:
         self.schema = self.schema or rows.schema.toNullable()
         staged = self.folder.staging_name()
-        typed = rows.select(*self.schema.names).to(self.schema)
-        typed = typed.hint("rebalance", *self.divide_by) if self.divide_by else typed
-        typed.write.partitionBy(*self.divide_by).parquet(self.folder.path_of(staged))
-        if notes is not None:
+        self._save(rows.select(*self.schema.names).to(self.schema), self.folder.path_of(staged))
+        if notes:
             self.folder.write_json(f"{staged}/{_NOTES}", notes)
         self.folder.publish(staged, name)
 
+    def _save(self, rows: DataFrame, path: str) -> None:
+        rows = rows.hint("rebalance", *self.divide_by) if self.divide_by else rows
+        rows.write.partitionBy(*self.divide_by).parquet(path)
+
+    def _notes(self, name: str) -> dict:
+        return self.folder.read_json(f"{name}/{_NOTES}") if self.folder.has(f"{name}/{_NOTES}") else {}
+
     def _scan(self, names: Sequence[str]) -> DataFrame:
         if not names:
             if self.schema is None:
@@ -72,21 +77,33 @@ class AppendTable(_Table):
             self._write(rows, f"{self.part}={load_id}")
         return self.read_load(load_id)
 
+    def replace(self, rows: DataFrame, load_id: str) -> DataFrame:
+        """Make `rows`, which may derive from the table, its only load, and return them as stored.
+
+        The load names those that it retires, so the rename that publishes it also takes them out of the table.
+        Their folders stay for readers that have begun, and for restarts, which must not add them again.
+        """
+        if not self.has_load(load_id):
+            self._write(rows, f"{self.part}={load_id}", {"retires": self.current_parts()})
+        return self.read_load(load_id)
+
     def has_load(self, load_id: str) -> bool:
-        """Whether a load has been added."""
+        """Whether a load has ever been added."""
         return self.folder.has(f"{self.part}={load_id}")
 
-    def current_parts(self) -> list[str]:
+    def current_parts(self, without_load: str | None = None) -> list[str]:
         """The subfolders that `read` takes now."""
-        return self._parts()
+        names = [name for name in self._parts() if name.partition("=")[2] != without_load]
+        retired = {older for name in names for older in self._notes(name).get("retires", ())}
+        return [name for name in names if name not in retired]
 
     def read_load(self, load_id: str) -> DataFrame:
         """One load."""
         return self.read_parts([f"{self.part}={load_id}"])
 
     def read(self, without_load: str | None = None) -> DataFrame:
-        """All loads, or all but one."""
-        return self.read_parts([name for name in self._parts() if name.partition("=")[2] != without_load])
+        """The loads that are not retired; with `without_load`, as if that one had never been made."""
+        return self.read_parts(self.current_parts(without_load))
 
 
 class VersionedTable(_Table):
@@ -94,10 +111,10 @@ class VersionedTable(_Table):
 
     part = "version"
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Store `rows`, which may derive from the current version, and return them as stored."""
         name = next_version(self.folder)
-        self._write(rows, name)
+        self._write(rows, name, notes)
         return self.read_parts([name])
 
     def read(self) -> DataFrame:
@@ -151,9 +168,6 @@ class DatedTable(_Table):
         current = " OR ".join(f"({name} AND {self.column} IN ({', '.join(days)}))" for name, days in dates_of.items())
         return self._scan(list(dates_of)).where(current or "false").drop(self.part)
 
-    def _notes(self, name: str) -> dict:
-        return self.folder.read_json(f"{name}/{_NOTES}")
-
     def _version_of_dates(self) -> dict[str, str]:
         return {day: name for name in self._parts() for day in self._notes(name)["dates"]}
 

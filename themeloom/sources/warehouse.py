@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from themeloom.scaling.runtime import concurrently, shared_folder
+from themeloom.sources.clustered import ClusteredTable
 from themeloom.sources.folders import Folder
 from themeloom.sources.tables import AppendTable, DatedTable, KeyedTable, VersionedTable, next_version
 
@@ -36,6 +37,10 @@ class Warehouse:
         """A table that is replaced as a whole."""
         return VersionedTable(self.spark, self.path_of(name), schema)
 
+    def clustered(self, name: str, schema: str, key: str, is_skewed: bool = False) -> ClusteredTable:
+        """A table that is replaced as a whole and looked up by key. It `is_skewed` if a key may have very many rows."""
+        return ClusteredTable(self.spark, self.path_of(name), schema, key, is_skewed)
+
     def dated(self, name: str, schema: str, column: str, divided: bool = False) -> DatedTable:
         """A table that is replaced date by date."""
         return DatedTable(self.spark, self.path_of(name), schema, column, divided)

@@ -1,6 +1,6 @@
 """A stream over stock returns."""
 
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from themeloom.functions.stats import NOISE
 from themeloom.operators import index, returns
 from themeloom.operators.calendars import Calendar
-from themeloom.operators.index import Exposures, Holdings
+from themeloom.operators.index import Holdings
 from themeloom.operators.returns import Market
+from themeloom.plans.loading import load_exposures
 from themeloom.scaling.runtime import concurrently
 from themeloom.schemas import RETURNS
-from themeloom.sources.inputs import read_table, stream_table
+from themeloom.sources.inputs import stream_table
 from themeloom.sources.warehouse import Warehouse
 from themeloom.streaming.runner import catch_up, load_id
 
@@ -30,10 +31,10 @@ def stream_concept_returns(
     than into streaming state, and each batch reads and recomputes only the days it touches. The log is
     reduced to exposures once per call, when the first batch needs them.
     """
-    warehouse, log = Warehouse(spark, output), read_table(spark, data_dir, "membership_log")
+    warehouse = Warehouse(spark, output)
     seen = warehouse.appendable("streamed_returns", RETURNS, divide_by="trade_date")
     live_index = warehouse.keyed("live_return_index", _LIVE_INDEX, ["concept", "trade_date"])
-    static_exposures = cache(lambda: Exposures.of(log))
+    static_exposures = cache(partial(load_exposures, spark, data_dir))
 
     def store(arrivals: DataFrame, batch_no: int) -> None:
         quotes = seen.read(without_load=load_id(batch_no)).unionByName(arrivals)

@@ -12,7 +12,8 @@ from themeloom.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
-        "spark.master": "local[*]",
+        # A task may fail once, as on a cluster.
+        "spark.master": "local[*, 2]",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "1m",

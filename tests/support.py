@@ -17,10 +17,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from themeloom.jobs import JOBS
 from themeloom.plain_sql import plain_sql
+from themeloom.scaling import runtime
 from themeloom.scaling.skew import HOT_KEY_ROWS_SETTING
 from themeloom.schemas import INPUT_TABLES
 from themeloom.sources.folders import Folder
@@ -116,6 +118,20 @@ def crash_on_publish(target: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def failing_first_attempts() -> Iterator[None]:
+    """Let every task that writes a scratch table fail once, after producing its rows, so that Spark retries it."""
+    scratch_table = runtime.scratch_table
+
+    def fail_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from batches
+        if not TaskContext.get().attemptNumber():
+            raise RuntimeError("simulated loss of a task")
+
+    with patch.object(runtime, "scratch_table", lambda rows: scratch_table(rows.mapInArrow(fail_once, rows.schema))):
+        yield
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     with redirect_stdout(StringIO()) as text:

@@ -1,6 +1,7 @@
 """What the corpus operators must return, computed in the plainest way."""
 
 import hashlib
+import math
 import operator
 import random
 import re
@@ -11,6 +12,7 @@ from fractions import Fraction
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
+from xxhash import xxh64_intdigest
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 # Names that the operators use for working columns, and names that need quoting.
@@ -119,6 +121,14 @@ def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+def exponential_draw(key: int, *more: bytes) -> float:
+    """The waiting time that Spark's hash of a 64-bit key and some further values stands for."""
+    state = 42
+    for value in (key.to_bytes(8, "little", signed=True), *more):
+        state = xxh64_intdigest(value, state)
+    return -math.log(((state >> 12) + 0.5) / 2**52)
+
+
 def link_summary(ids: Sequence[int | None], links: Iterable[tuple[int, int]]) -> Counter:
     """The multiset of (id, number of links, least id in reach), given the links between places."""
     groups, n_links = list(range(len(ids))), Counter()

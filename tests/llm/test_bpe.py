@@ -1,6 +1,5 @@
 import hashlib
 import json
-import os
 import random
 import struct
 import sys
@@ -13,7 +12,7 @@ from hypothesis import strategies as st
 
 from tests.llm.brute_force import documents, kept_clashing_columns, prose, table, with_clashing_columns
 from themeloom.llm.arrays import to_lists
-from themeloom.llm.bpe import DEFAULT_TOKENIZER, Tokenizer, Vocabulary
+from themeloom.llm.bpe import Tokenizer, Vocabulary, default_tokenizer_path
 from themeloom.llm.jobs import bpe_round_trip, read_corpus_table
 from themeloom.llm.pretokens import character_classes, split_words
 
@@ -33,7 +32,7 @@ ODD_TEXTS = [
 
 @pytest.fixture(scope="module")
 def spec() -> dict:
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER), encoding="utf-8") as file:
+    with open(default_tokenizer_path(), encoding="utf-8") as file:
         return json.load(file)
 
 
@@ -114,3 +113,9 @@ def test_the_job_digests_every_document(spark, library, data_root):
         contents = struct.pack(f"<{len(ids)}I", *ids), doc.text.encode()
         expected.add((doc.doc_id, len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)))
     assert set(bpe_round_trip(spark, f"{data_root}/sf0.001").collect()) == expected
+
+
+def test_a_missing_setting_is_explained(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR", raising=False)
+    with pytest.raises(FileNotFoundError, match="TOKENIZER_DIR"):
+        default_tokenizer_path()

@@ -90,7 +90,12 @@ def test_an_empty_table_has_no_groups(spark):
     assert CosineJoin().groups(table(spark, [], SCHEMA)).collect() == []
 
 
-def test_the_job_groups_every_vector(spark, data_root):
-    ids, vectors, _ = zip(*read_corpus_table(spark, f"{data_root}/sf0.001", "embeddings").collect())
-    rows = embedding_duplicates(spark, f"{data_root}/sf0.001").collect()
-    assert Counter(row[:3] for row in rows) == link_summary(ids, links_between(vectors))
+def test_the_job_groups_every_vector(spark, data_root, tmp_path):
+    sample = read_corpus_table(spark, f"{data_root}/sf0.001", "embeddings")
+    vectors = np.array([row.embedding for row in sample.collect()])
+    # Made-up near copies on both sides of the threshold, two of each original.
+    noise = np.random.default_rng(4).normal(size=(120, 64)) * np.linspace(0.01, 0.06, 120)[:, None]
+    vectors = np.vstack([vectors, unit(vectors[:60]).repeat(2, axis=0) + noise]).tolist()
+    table(spark, list(enumerate(vectors)), SCHEMA).write.parquet(f"{tmp_path}/embeddings.parquet")
+    rows, links = embedding_duplicates(spark, str(tmp_path)).collect(), links_between(vectors)
+    assert Counter(row[:3] for row in rows) == link_summary(range(len(vectors)), links) and 50 < len(links) < 150

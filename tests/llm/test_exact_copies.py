@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.brute_force import documents, kept_clashing_columns, sha256, with_clashing_columns
-from tests.support import assert_same_rows, hot_above, settings
+from tests.support import assert_same_rows, failing_first_attempts, hot_above, settings
 from themeloom.llm.digest_runs import ENTRY, merged_run, sorted_run
 from themeloom.llm.exact_copies import EXACT_COPY_GROUPS_SQL, ExactCopies, exchange_rounds
 from themeloom.llm.jobs import exact_duplicates
@@ -56,6 +56,13 @@ def test_one_unchanged_row_of_each_group_stays(spark, n_rows):
     assert kept.columns == docs.columns and kept_clashing_columns(rows)
 
 
+def test_retried_tasks_count_no_row_twice(spark):
+    docs = spark.range(0, 900, 1, 9).selectExpr("id AS doc_id", "string(id % 300) AS text")
+    with failing_first_attempts():
+        rows = ExactCopies().groups(docs).collect()
+    assert sorted(row[:4] for row in rows) == [(number, number % 300, 3, number < 300) for number in range(900)]
+
+
 def test_no_node_grows_however_many_there_are_and_however_common_a_text_is():
     rng, n_nodes, node_rows = np.random.default_rng(0), 128, 600
     entries = np.ones(n_nodes * node_rows, ENTRY)

@@ -4,7 +4,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.brute_force import documents, kept_clashing_columns, uses_python, with_clashing_columns, words_of
+from tests.llm.brute_force import (
+    documents,
+    exponential_draw,
+    kept_clashing_columns,
+    uses_python,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import hot_above, plan_of
 from themeloom.llm.jobs import read_corpus_table, source_mix
 from themeloom.llm.mixing import cyclic_weights, named_weights, plan_mix, take_copies
@@ -60,6 +67,19 @@ def test_documents_are_drawn_in_proportion_to_their_quality(spark):
     assert counts.keys() == {0, 1} and counts[0] / 600 == pytest.approx(0.75, abs=0.06)
 
 
+@pytest.mark.parametrize("n_docs", [0, 400])
+def test_the_drawn_documents_are_those_of_a_plain_sort(spark, n_docs):
+    rows = [(number, "w " * (1 + number % 17), "ab"[number % 2]) for number in range(n_docs)]
+    target, expected = 1.3 * sum(len(words_of(text)) for _, text, _ in rows) / 2, {}
+    for source in "ab":
+        keys = {n: exponential_draw(n, text.encode(), bytes(4)) / (1 + n % 3) for n, text, own in rows if own == source}
+        budget = target - sum(1 + number % 17 for number in keys)
+        for number in sorted(keys, key=keys.get):
+            expected[number], budget = 1 + (budget > (1 + number % 17) / 2), budget - 1 - number % 17
+    plan = plan_mix(documents(spark, rows), named_weights({}, 1), total_share=1.3, quality=F.expr("1 + doc_id % 3"))
+    assert dict(plan.select("doc_id", "copies").collect()) == expected
+
+
 def test_documents_are_not_sorted_to_be_sampled(spark):
     docs = spark.range(500).selectExpr("id AS doc_id", "'a b' AS text", "'web' AS source")
     assert "Window" not in plan_of(plan_mix(docs, named_weights({"web": 1}), total_share=0.5))

@@ -1,11 +1,14 @@
+import math
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.brute_force import documents, kept_clashing_columns, prose, with_clashing_columns
 from themeloom.llm.jobs import quality_scores, read_corpus_table
-from themeloom.llm.quality import BAD, GOOD, LabelModel, QualityClassifier
+from themeloom.llm.quality import BAD, GOOD, LABELLERS, LabelModel, Profile, QualityClassifier
 
 # Made-up ways of corrupting clean text.
 CORRUPTIONS = (
@@ -42,6 +45,54 @@ def test_the_label_model_recovers_known_accuracies():
     assert model.accuracy_on_bad == pytest.approx(on_bad, abs=0.015)
 
 
+def plain_posteriors(ballots):
+    """Expectation-maximisation text by text, with one imagined right and wrong vote and the bounds on accuracy."""
+
+    def likelihood(votes, right, accuracies):
+        return math.prod(p if vote == right else 1 - p for vote, p in zip(votes, accuracies) if vote)
+
+    def accuracies(masses, right, least, most):
+        for votes in zip(*ballots):
+            n_right = sum(mass for mass, vote in zip(masses, votes) if vote == right)
+            yield min(max((n_right + 1) / (sum(mass for mass, vote in zip(masses, votes) if vote) + 2), least), most)
+
+    share, on_good, on_bad = 0.5, [0.99495] * len(LABELLERS), [0.5] * len(LABELLERS)
+    for _ in range(300):
+        ratios = [likelihood(votes, BAD, on_bad) / likelihood(votes, GOOD, on_good) for votes in ballots]
+        good = [share / (share + (1 - share) * ratio) for ratio in ratios]
+        on_good, on_bad = [*accuracies(good, GOOD, 0.99, 0.9999)], [*accuracies([1 - p for p in good], BAD, 0.2, 0.8)]
+        share = (sum(good) + 1) / (len(good) + 2)
+    return np.array(good), share
+
+
+def test_scores_are_those_of_plain_expectation_maximisation_and_newton_steps(spark):
+    texts, l2 = [*clean_texts(8, 50), *junk_texts(9, 12)], 0.01
+    profiles = [Profile(pa.array([text])) for text in texts]
+    targets, share = plain_posteriors([[int(one.vote(profile)[0]) for one in LABELLERS] for profile in profiles])
+    counts = [Counter(np.concatenate(profile.features()).tolist()) for profile in profiles]
+    seen = sorted(set().union(*counts))
+    features = np.array([[2 * own[feature] / own.total() for feature in seen] for own in counts])
+    weights = np.zeros(features.shape[1])
+    for _ in range(12):
+        expected = 1 / (1 + (1 - share) / share * np.exp(-features @ weights))
+        curvature = features.T * (expected * (1 - expected)) @ features / len(texts) + l2 * np.eye(len(weights))
+        weights -= np.linalg.solve(curvature, (expected - targets) @ features / len(texts) + l2 * weights)
+    classifier = QualityClassifier.fit(documents(spark, enumerate(texts * 2)), l2=l2)
+    assert classifier.label_model.good_share == pytest.approx(share, abs=1e-7)
+    assert scores(spark, classifier, texts) == pytest.approx(expected, abs=0.005)
+
+
+def test_a_tiny_allowance_of_words_still_teaches_the_scorer(spark):
+    texts = [*clean_texts(1, 300), *junk_texts(2, 60)]
+    classifier = QualityClassifier.fit(documents(spark, enumerate(texts)), sample_words=20)
+    assert scores(spark, classifier, junk_texts(6, 50)).max() < 0.5
+    assert scores(spark, classifier, clean_texts(4, 50)).min() > 0.5
+
+
+def test_an_empty_table_is_fitted_and_scored(spark):
+    assert QualityClassifier.fit(documents(spark, [])).score(documents(spark, [])).collect() == []
+
+
 @pytest.mark.parametrize("flood", [0, 400])
 def test_unseen_junk_goes_and_unseen_prose_stays(spark, flood):
     texts = [*clean_texts(1, 300), *junk_texts(2, 60), *junk_texts(3, 1) * flood, None, ""]

@@ -35,18 +35,29 @@ _REMEMBERED_PAIRS, _REMEMBERED_WORDS = 200_000, 400_000
 _LONGEST_REMEMBERED_WORD = 32
 
 
+def default_tokenizer_path() -> str:
+    """`DEFAULT_TOKENIZER` in the folder that the environment variable TOKENIZER_DIR names."""
+    if not (folder := os.environ.get("TOKENIZER_DIR")):
+        raise FileNotFoundError(f"give a tokenizer's path, or set TOKENIZER_DIR to the folder of {DEFAULT_TOKENIZER}")
+    return os.path.join(folder, DEFAULT_TOKENIZER)
+
+
 class Tokenizer:
     """Encodes and decodes the texts of a DataFrame with one vocabulary."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
-        """Load a `tokenizers` JSON file; by default `DEFAULT_TOKENIZER` in the folder that TOKENIZER_DIR names."""
-        with open(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER), encoding="utf-8") as file:
+        """Load a `tokenizers` JSON file; by default that at `default_tokenizer_path`."""
+        with open(path or default_tokenizer_path(), encoding="utf-8") as file:
             vocabulary = Vocabulary.from_json(json.load(file))
         prepare_workers(spark)
         self._vocabulary = spark.sparkContext.broadcast(vocabulary)
 
     def encode(self, rows: DataFrame, text: str = "text", into: str = "token_ids") -> DataFrame:
-        """Add the ids of each whole text. A null or empty text has none; a special token's string gets its id."""
+        """Add the ids of each whole text. A null or empty text has none; a special token's string gets its id.
+
+        Each row is encoded alone, in some 30 bytes of memory per byte of its text. The column replaces any of its
+        name, and an empty table stays empty.
+        """
         vocabulary = self._vocabulary
 
         @F.arrow_udf("ARRAY<INT>")

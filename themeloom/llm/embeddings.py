@@ -53,7 +53,7 @@ class CosineJoin:
         """One row per vector: vec_id, n_links, component_id and kept.
 
         `component_id` is the least vec_id that links lead to, its own included, and the rows with that id are
-        `kept`. A row with a null id is never kept.
+        `kept`. A row with a null id is never kept. Other columns play no part, and an empty table gives no rows.
         """
         members, items, tiles, settled = self._tiles(vectors, settle=True)
         threshold = self.threshold

@@ -83,7 +83,8 @@ def plan_mix(
 
     A null text has no words and a null source is a source of its own. A quality that is null, NaN or not positive
     puts a document last. Keys are hashes of id, text and `seed`, so reruns agree; repeated rows draw the same key
-    and are taken one after another.
+    and are taken one after another. A document is never cut, however long. The four columns replace any of the
+    same name, and an empty table stays empty.
     """
     size = word_count(whole_text())
     quality = F.lit(1.0) if quality is None else F.nanvl(quality.cast("double"), F.lit(0.0))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from themeloom.llm.arrays import from_lists, owners_of, run_heads, scramble, to_lists
-from themeloom.llm.frames import uniform
+from themeloom.llm.frames import stored
 from themeloom.llm.words import Words
 from themeloom.llm.workers import prepare_workers
 
@@ -34,6 +34,8 @@ _WORD_KINDS = {
 _ACCURACY_ON_GOOD, _ACCURACY_ON_BAD = (0.99, 0.9999), (0.2, 0.8)
 _TOLERANCE = 1e-9
 _GRADIENT_TOLERANCE = 1e-4
+# However long texts are, the scorer sees this many. None has more than 2 ** HASH_BITS features.
+LEAST_SAMPLE_TEXTS = 200
 
 
 class Profile:
@@ -169,8 +171,12 @@ class QualityClassifier:
     ) -> "QualityClassifier":
         """Fit the label model on all distinct texts that have words, and the scorer on a sample of them.
 
-        The sample is chosen by hash, and has at most `sample_texts` texts and about `sample_words` words.
+        Texts enter the sample in the order of their hashes, up to `sample_texts` of them. After `LEAST_SAMPLE_TEXTS`,
+        it also ends at `sample_words` words. Repeated texts count once. A table without a single word teaches
+        nothing, and its model gives every text that has words a score of one half.
         """
+        if sample_texts < 1:
+            raise ValueError("the scorer needs at least one text to learn from")
         prepare_workers(docs.sparkSession)
 
         def cast_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,24 +192,28 @@ class QualityClassifier:
                 yield pa.record_batch(columns, ["digest", "votes", "features", "values"])
 
         texts = docs.select(F.xxhash64("text").alias("digest"), "text").where(F.col("text").rlike(r"\S"))
-        ballots = texts.mapInArrow(cast_votes, "digest BIGINT, n_words BIGINT, votes ARRAY<TINYINT>").distinct()
+        ballots = stored(texts.mapInArrow(cast_votes, "digest BIGINT, n_words BIGINT, votes ARRAY<TINYINT>").distinct())
         # One row per combination of votes, however large the corpus.
-        tally = ballots.groupBy("votes").agg(F.count("*").alias("n_texts"), F.sum("n_words").alias("n_words"))
-        tally = sorted(tally.collect())
+        tally = sorted(ballots.groupBy("votes").agg(F.count("*").alias("n_texts")).collect())
         counts = np.array([row.n_texts for row in tally])
         label_model = LabelModel.fit(np.reshape([row.votes for row in tally], (-1, len(labellers))), counts)
         if not tally:
             return cls(label_model, np.zeros(1 << HASH_BITS), 0.0)
 
-        fraction = min(sample_texts / counts.sum(), sample_words / sum(row.n_words for row in tally))
-        chosen = texts.where(uniform(F.col("digest")) < float(fraction)).distinct()
+        digests, lengths = zip(*ballots.select("digest", "n_words").orderBy("digest").limit(sample_texts).collect())
+        n_texts = max(np.searchsorted(np.cumsum(lengths), sample_words, "right"), LEAST_SAMPLE_TEXTS)
+        chosen = texts.where(F.col("digest") <= max(digests[:n_texts])).distinct()
         schema = "digest BIGINT, votes ARRAY<TINYINT>, features ARRAY<INT>, values ARRAY<FLOAT>"
         sample = chosen.mapInArrow(describe_sample, schema).orderBy("digest").limit(sample_texts).toArrow()
         targets = label_model.posteriors(from_lists(sample["votes"])[0].to_numpy().reshape(-1, len(labellers)))
         return cls(label_model, *_fit_logistic(sample, targets, label_model.good_share, l2))
 
     def score(self, docs: DataFrame, into: str = "quality") -> DataFrame:
-        """Add the probability that each whole text is good prose; 0 for a text that is null or has no words."""
+        """Add the probability that each whole text is good prose; 0 for a text that is null or has no words.
+
+        Equal texts get equal scores. The column replaces any of its name, and an empty table stays empty. A text of
+        any length is scored whole, in some 30 bytes of memory per byte.
+        """
         prepare_workers(docs.sparkSession)
         weights, bias = docs.sparkSession.sparkContext.broadcast(self.weights), self.bias
 

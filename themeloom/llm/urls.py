@@ -25,6 +25,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     longest host and path together wins; among equals a block, then the longer host. Where none fits, `rule` is
     null and the verdict is `default`. Hosts compare with A-Z lower-cased. A URL that is null or lacks `://` has an
     empty host and path. A rule with a null path covers all paths, and one with a null host or verdict is ignored.
+    Each row is judged alone. The four columns replace any of the same name, and an empty table stays empty.
     """
     rules = rules.dropna(subset=["host", "verdict"]).select(
         _lower(F.col("host")).alias("suffix"), F.coalesce("path", F.lit("")).alias("prefix"), "verdict"

@@ -124,8 +124,18 @@ class Whitener:
 
         On the vectors of the fit this checks the arithmetic, and on later ones it shows drift.
         """
-        covariance = Moments.of(self.whiten(rows, column, into=column), column).covariance
-        return float(np.abs(covariance - np.eye(len(covariance))).max(initial=0))
+        whitened, width = self.whiten(rows, column, into="vector").select("vector"), len(self.variances)
+
+        def products(matrix: np.ndarray) -> np.ndarray:
+            extended = np.column_stack([np.ones(len(matrix)), matrix])
+            return extended.T @ extended
+
+        # Whitened vectors are centred already, so their count, sums and products can share one pass.
+        totals = _sum_over_batches(whitened, width, products)
+        if not totals.any():
+            return 0.0
+        means = totals.reshape(width + 1, -1) / totals[0]
+        return float(np.abs(means[1:, 1:] - np.outer(means[0, 1:], means[0, 1:]) - np.eye(width)).max(initial=0))
 
 
 def _matrix_of(vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -89,8 +89,10 @@ def prefix_examples(
 
     is_long = F.size("lengths") > _EXAMPLES_PER_SLICE
     firsts = F.explode(F.sequence(F.lit(1), F.size("lengths"), F.lit(_EXAMPLES_PER_SLICE)))
-    slices = spread(conversations.where(is_long).withColumn("first", firsts), "conv_id", "first")
-    slices = slices.withColumn("lengths", F.slice("lengths", "first", _EXAMPLES_PER_SLICE)).drop("first")
+    slices = conversations.where(is_long).withColumn("first", firsts)
+    slices = slices.withColumn("lengths", F.slice("lengths", "first", _EXAMPLES_PER_SLICE))
+    slices = slices.withColumn("turns", F.slice("turns", 1, F.array_max("lengths")))
+    slices = spread(slices, "conv_id", "first").drop("first")
 
     rendered = F.transform("turns", lambda turn: template.render(turn.role, turn.text))
     examples = conversations.where(~is_long).union(slices).withColumn("rendered", rendered)
@@ -105,3 +107,33 @@ def prefix_examples(
             "loss_end": F.when(is_reply & F.lit(train_turn_end), F.length("text")).otherwise(reply_end),
         }
     ).drop("last")
+
+
+def read_back(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Audit examples from their text alone: per conversation, digests of its turns and of all that is trainable.
+
+    The turns are those of its longest example, each as role, line feed, text, line feed. The trainable text is
+    unescaped and joined in order, and is no longer than that example. Examples without a conv_id count together.
+    """
+    masked = F.col("text").substr(F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start"))
+    parsed = examples.withColumn("turns", template.parse(F.col("text"))).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.expr(r"sha2(array_join(transform(turns, t -> t.role || '\n' || t.text || '\n'), ''), 256) AS turns_sha256"),
+        template.unescape(masked).alias("loss"),
+        F.length("text").alias("n_chars"),
+    )
+    conversations = parsed.groupBy("conv_id").agg(
+        F.max(F.struct("n_turns", "turns_sha256")).alias("longest"),
+        F.array_join(F.sort_array(F.collect_list(F.struct("n_turns", "loss")))["loss"], "").alias("loss"),
+        F.sum("n_chars").alias("formatted_chars"),
+        F.count("*").alias("n_examples"),
+    )
+    return conversations.select(
+        "conv_id",
+        "longest.*",
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+        "n_examples",
+    )

@@ -2,10 +2,12 @@ import random
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tests.llm.brute_force import documents, kept_clashing_columns, prose, shingles_of, table, with_clashing_columns
 from themeloom.llm.fingerprints import (
     as_hex,
+    compare_texts,
     containment,
     digest,
     merged,
@@ -14,6 +16,7 @@ from themeloom.llm.fingerprints import (
     with_containment_in,
     with_sketch,
 )
+from themeloom.llm.jobs import benchmark_containment
 
 RNG = random.Random(0)
 BOOK, OTHER = prose(RNG, 60_000).split(), prose(RNG, 2000).split()
@@ -35,6 +38,37 @@ def test_at_full_scale_the_estimates_are_exact(spark):
     )
 
 
+def plain_sketch(words, scale):
+    def mixed(value):
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            value = (value ^ value >> shift) * factor % 2**64
+        return value
+
+    def hashed(shingle):
+        total = sum(xxh3_64_intdigest(word.encode()) * (mixed(place) | 1) for place, word in enumerate(shingle, 1))
+        return (mixed(total % 2**64) ^ 2**63) >> 1
+
+    return {value for value in map(hashed, shingles_of(" ".join(words))) if value < 2**63 / scale}
+
+
+@pytest.mark.parametrize("scale", [3, 8, 100])
+def test_sketches_and_their_likeness_are_those_of_plain_sets(spark, scale):
+    part, whole = BOOK[:1500] + OTHER[:500], BOOK[:9000]
+    texts = table(spark, [(" ".join(part), " ".join(whole), None)], "part STRING, whole STRING, absent STRING")
+    row = compare_texts(texts, "part", ["whole", "absent"], scale).first()
+    a, b = plain_sketch(part, scale), plain_sketch(whole, scale)
+    assert (row.part_sketch, row.whole_sketch) == (sorted(a), sorted(b))
+    assert (row.near_whole, row.within_whole) == (len(a & b) / len(a | b), len(a & b) / len(a))
+    assert (row.near_absent, row.within_absent) == (0, 0)
+
+
+def test_a_leaked_benchmark_item_is_contained_in_the_corpus(spark, tmp_path):
+    documents(spark, [(1, " ".join(BOOK[:3000])), (2, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    items = [(1, " ".join(BOOK[700:800])), (2, " ".join(OTHER[:100])), (3, None)]
+    table(spark, items, "item_id BIGINT, text STRING").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert dict(benchmark_containment(spark, str(tmp_path)).collect()) == {1: 1, 2: 0, 3: None}
+
+
 def test_a_short_text_is_found_in_a_book(spark):
     row = sketched(spark, book=BOOK, quote=BOOK[900:1100], half=BOOK[:2000] + OTHER, other=OTHER)
     quote, half, other = row.select(*(containment(F.col(name), F.col("book")) for name in row.columns[1:])).first()

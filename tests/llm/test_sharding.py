@@ -1,3 +1,4 @@
+import json
 import zlib
 from collections import Counter
 from dataclasses import replace
@@ -6,9 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.brute_force import documents, kept_clashing_columns, with_clashing_columns
+from tests.llm.brute_force import documents, exponential_draw, kept_clashing_columns, with_clashing_columns
 from tests.support import settings
-from themeloom.llm.jobs import read_corpus_table, shard_assignment
+from themeloom.llm.jobs import read_corpus_table, shard_assignment, shard_export
 from themeloom.llm.sharding import ShardTree, assign_shards, write_shards
 
 N_KEYS = 40_000
@@ -30,13 +31,37 @@ def has_gapless_slots(rows):
     ]
 
 
+def plain_shard(tree, key):
+    """The open shard that has lost the least time to the winners among its region's, its rack's and its own rivals."""
+    weights = Counter()
+    for shard in tree.shards:
+        weights.update({shard.path[:depth]: shard.weight for depth in (1, 2, 3)})
+    waits = {node: exponential_draw(key, json.dumps(node).encode()) / weight for node, weight in (+weights).items()}
+    lost = {node: waits[node] - min(waits[rival] for rival in waits if rival[:-1] == node[:-1]) for node in waits}
+    candidates = (shard for shard in tree.shards if shard.is_open and shard.weight)
+    return min(candidates, key=lambda shard: sum(lost[shard.path[:depth]] for depth in (1, 2, 3))).number
+
+
+@pytest.mark.parametrize("tree", [ShardTree.of(8), reweighted(ShardTree.of(7), {0: 4, 3: 0}), ShardTree.of(29, 4, 3)])
+def test_a_plain_descent_gives_the_same_shards(spark, tree):
+    placed = spark.range(-150, 150).select("id", tree.shard_of(F.col("id"))).collect()
+    assert placed == [(key, plain_shard(tree, key)) for key in range(-150, 150)]
+
+
+def test_a_large_layout_fills_racks_and_regions_and_grows_by_the_same_law(spark):
+    tree = ShardTree.of(1000, shards_per_rack=16, racks_per_region=8)
+    assert [len({shard.path[:depth] for shard in tree.shards if shard.is_open}) for depth in (1, 2, 3)] == [8, 63, 1000]
+    counts = moves(spark, tree, ShardTree.of(1001, 16, 8))
+    assert {b for a, b in counts if a != b} == {1000} and {a for a, _ in counts} == set(range(1000))
+
+
 def test_shares_follow_the_weights(spark):
     tree = reweighted(ShardTree.of(7), {0: 4, 3: 0, 6: 2})
     shares = {shard: n / N_KEYS for (shard, _), n in moves(spark, tree, tree).items()}
     assert shares == pytest.approx({0: 0.4, 1: 0.1, 2: 0.1, 4: 0.1, 5: 0.1, 6: 0.2}, abs=0.01)
 
 
-@pytest.mark.parametrize("n_shards", [8, 9, 13])
+@pytest.mark.parametrize("n_shards", range(1, 17))
 def test_one_more_shard_takes_its_share_and_nothing_else_moves(spark, n_shards):
     counts = moves(spark, ShardTree.of(n_shards), ShardTree.of(n_shards + 1))
     moved = {(a, b): n for (a, b), n in counts.items() if a != b}
@@ -58,7 +83,7 @@ def test_odd_rows_get_gapless_slots_and_are_written_in_order(spark, tmp_path):
         *[(5, None)] * 20,
         (6, "x" * 10**6),
     ]
-    docs = with_clashing_columns(documents(spark, rows)).selectExpr("*", "'old' AS slot")
+    docs = with_clashing_columns(documents(spark, rows)).selectExpr("*", "'old' AS slot", "'own' AS part")
     assigned = assign_shards(docs, ShardTree.of(8))
     placed = assigned.collect()
     assert len(placed) == len(rows) and has_gapless_slots(placed) and kept_clashing_columns(placed)
@@ -67,8 +92,8 @@ def test_odd_rows_get_gapless_slots_and_are_written_in_order(spark, tmp_path):
     assert assign_shards(documents(spark, []), ShardTree.of(8)).collect() == []
 
     write_shards(assigned, str(tmp_path / "shards"), rows_per_file=10)
-    (file,) = tmp_path.glob("shards/shard=3/part=1/*.parquet")
-    assert pq.ParquetFile(file).read()["slot"].to_pylist() == list(range(10, 20))
+    (file,) = tmp_path.glob("shards/shard=3/shard_part=1/*.parquet")
+    assert pq.ParquetFile(file).read(["slot", "part"]).to_pydict() == {"slot": [*range(10, 20)], "part": ["own"] * 10}
 
 
 def test_a_flood_of_repeated_rows_is_numbered_by_many_tasks(spark):
@@ -88,3 +113,12 @@ def test_the_job_places_every_document(spark, data_root):
     }
     assert {row.shard for row in rows} == set(range(8)) and has_gapless_slots(rows)
     assert all(row.grown_shard in (row.shard, 8) for row in rows)
+
+
+@pytest.mark.parametrize("n_shards", [1, 5])
+def test_the_grown_shard_is_where_the_next_export_puts_a_row(spark, data_root, tmp_path, n_shards):
+    foretold = shard_assignment(spark, f"{data_root}/sf0.001", n_shards=n_shards).select("doc_id", "grown_shard")
+    sizes = shard_export(spark, f"{data_root}/sf0.001", n_shards=n_shards + 1, output=str(tmp_path))
+    exported = dict(spark.read.parquet(f"{tmp_path}/shards").select("doc_id", "shard").collect())
+    assert dict(foretold.collect()) == exported
+    assert {row.shard: row.n_rows for row in sizes.collect()} == Counter(exported.values())

@@ -5,6 +5,7 @@ set. The sketch of a union is therefore the union of the sketches, and a short t
 in a whole corpus, which a sketch of fixed size cannot do (Broder, 1997; Irber et al., 2022).
 """
 
+from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -27,6 +28,7 @@ def with_sketch(
     """Add the ascending hashes of about one in `scale` of each whole text's distinct shingles of `width` words.
 
     Equal texts have equal sketches. That of a null or wordless text is empty, and that of a very short one may be.
+    A long one takes some 30 bytes of memory per byte. The column replaces any of its name; no rows give no rows.
     """
     prepare_workers(docs.sparkSession)
 
@@ -77,6 +79,20 @@ def as_hex(sketch: Column) -> Column:
     return F.lower(F.array_join(F.transform(sketch, lambda value: F.lpad(F.hex(value), 16, "0")), ""))
 
 
+def compare_texts(rows: DataFrame, text: str, others: Sequence[str], scale: int = SCALE) -> DataFrame:
+    """Sketch several text columns, each as `<name>_sketch`, and compare the first with the `others`.
+
+    For each of those, `near_<name>` is their resemblance and `within_<name>` the containment of the first in it.
+    """
+    for name in (text, *others):
+        rows = with_sketch(rows, name, into=f"{name}_sketch", scale=scale)
+    for name in others:
+        sketches, digests = (F.col(f"{text}_sketch"), F.col(f"{name}_sketch")), (digest(rows[text]), digest(rows[name]))
+        likeness = {f"near_{name}": resemblance(*sketches, digests), f"within_{name}": containment(*sketches)}
+        rows = rows.withColumns(likeness)
+    return rows
+
+
 def with_containment_in(docs: DataFrame, corpus: DataFrame, sketch: str = "sketch") -> DataFrame:
     """Add each document's `containment` in the merged sketch of a whole corpus, which stays distributed."""
     pooled = stored(corpus.select(F.explode(sketch).alias("hash"), F.lit(1).alias("found")).distinct())

@@ -1,5 +1,7 @@
 """The corpus operators applied to the tables of a data folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,16 +9,17 @@ from themeloom.llm.bpe import Tokenizer
 from themeloom.llm.chat import prefix_examples
 from themeloom.llm.embeddings import CosineJoin
 from themeloom.llm.exact_copies import ExactCopies
-from themeloom.llm.fingerprints import SCALE, digest, with_sketch
+from themeloom.llm.fingerprints import SCALE, digest, with_containment_in, with_sketch
 from themeloom.llm.frames import stored, whole_text
 from themeloom.llm.jaccard import JaccardJoin
 from themeloom.llm.mixing import cyclic_weights, plan_mix, symbol_quality
 from themeloom.llm.periodic_runs import RunFinder
 from themeloom.llm.quality import QualityClassifier
 from themeloom.llm.repeats import PASSAGE_BYTES, WINDOW_BYTES, RepeatFinder, kept_bytes, kept_text, n_covered
-from themeloom.llm.sharding import ShardTree, assign_shards
+from themeloom.llm.sharding import ShardTree, assign_shards, write_shards
 from themeloom.llm.urls import ALLOW, BLOCK, judge_urls
 from themeloom.llm.whitening import Whitener, is_usable, quantized
+from themeloom.sources.warehouse import Warehouse
 
 LEAST_QUALITY = 0.5
 # The default policy for URLs, as (host, path, verdict).
@@ -100,12 +103,19 @@ def document_sketches(spark: SparkSession, data_dir: str, *, scale: int = SCALE)
     return docs.select("doc_id", "sketch", digest(docs["text"]).alias("digest"))
 
 
-def near_duplicate_groups(spark: SparkSession, data_dir: str, *, components_only: bool = False) -> DataFrame:
+def benchmark_containment(spark: SparkSession, data_dir: str, *, scale: int = SCALE) -> DataFrame:
+    """Estimate the share of each benchmark item that occurs anywhere in the documents, from their merged sketch."""
+    items, docs = (read_corpus_table(spark, data_dir, name) for name in ("benchmark", "documents"))
+    contained = with_containment_in(stored(with_sketch(items, scale=scale)), with_sketch(docs, scale=scale))
+    return contained.select("item_id", "containment")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str, *, count_links: bool = False) -> DataFrame:
     """Group the documents that are linked by a Jaccard similarity of 0.75 or more on five-word shingles.
 
-    `components_only` leaves out the link counts, so a very large group's near copies need not all be compared.
+    `count_links` adds each document's number of links, for which all near copies of a text have to be compared.
     """
-    return JaccardJoin().groups(read_corpus_table(spark, data_dir, "documents"), count_links=not components_only)
+    return JaccardJoin().groups(read_corpus_table(spark, data_dir, "documents"), count_links)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,18 +124,28 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
 
 
-def shard_assignment(spark: SparkSession, data_dir: str, *, n_shards: int = 8) -> DataFrame:
-    """Give every document its shard and slot, and the shard it would have if there were one more."""
+def shard_assignment(
+    spark: SparkSession, data_dir: str, *, n_shards: int = 8, shards_per_rack: int = 2, racks_per_region: int = 2
+) -> DataFrame:
+    """Give every document its shard and slot, and the shard it would have if there were one more in the same layout."""
     content = whole_text().cast("binary")
     docs = read_corpus_table(spark, data_dir, "documents").select(
         "doc_id", (F.octet_length(content) + 1).cast("long").alias("size"), F.crc32(content).alias("text_crc32")
     )
-    planned = min(n_shards, 8)
-    assigned = assign_shards(stored(docs), ShardTree.of(n_shards, planned=planned), order=("size", "text_crc32"))
-    grown_shard = ShardTree.of(n_shards + 1, planned=planned).shard_of(F.col("doc_id")).alias("grown_shard")
+    tree, grown = (ShardTree.of(count, shards_per_rack, racks_per_region) for count in (n_shards, n_shards + 1))
+    assigned = assign_shards(stored(docs), tree, order=("size", "text_crc32"))
+    grown_shard = grown.shard_of(F.col("doc_id")).alias("grown_shard")
     return assigned.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", grown_shard)
 
 
+def shard_export(spark: SparkSession, data_dir: str, *, n_shards: int = 8, output: str | None = None) -> DataFrame:
+    """Publish the documents as shuffled shards, and count the rows and files of each as stored."""
+    assigned = assign_shards(read_corpus_table(spark, data_dir, "documents"), ShardTree.of(n_shards))
+    path = Warehouse(spark, output).export("shards", partial(write_shards, assigned))
+    shards = spark.read.schema("shard INT").parquet(path).selectExpr("shard", "_metadata.file_path").groupBy("shard")
+    return shards.agg(F.expr("count(*) AS n_rows"), F.expr("count(DISTINCT file_path) AS n_files"))
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the embeddings that are linked by a cosine of 0.95 or more, and keep the first of each group."""
     return CosineJoin().groups(read_corpus_table(spark, data_dir, "embeddings"))

@@ -1,11 +1,16 @@
 """Place rows on shards by descending a tree of regions and racks with weighted hash draws.
 
-At each level every child draws a straw from the row's key and its own name, scaled by the weight of its subtree,
-and the longest straw wins (Weil et al., "CRUSH", 2006). A straw does not depend on the other children, so a change
-of weight moves rows only into or out of the subtrees whose weight changed.
+At each level every child draws a waiting time from the row's key and its own name, divided by the weight of its
+subtree, and the first to arrive wins (Weil et al., "CRUSH", 2006). A draw does not depend on the other children, so a
+change of weight moves rows only into or out of the subtrees whose weight changed.
+
+Adding weight to a rack would also draw rows onto that rack's old shards. So a region reserves the places and weights
+of all its shards from the start. A subtree whose winner is still closed arrives as much later as its first open shard
+does. The shares of the open shards stay exact, and opening one moves rows onto it alone.
 """
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -13,6 +18,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from themeloom.functions.evaluation import literal_array
 from themeloom.llm.frames import (
     attach,
     range_offsets,
@@ -28,64 +34,73 @@ from themeloom.scaling.skew import most_slices
 
 @dataclass(frozen=True)
 class Shard:
-    """A leaf of the tree. Each `generation` of shards draws on its own, as if in regions of its own."""
+    """A leaf of the tree. Unless it `is_open`, it only reserves its place."""
 
     number: int
     region: str
     rack: str
     weight: float = 1.0
-    generation: int = 0
+    is_open: bool = True
 
     @property
-    def path(self) -> tuple:
+    def path(self) -> tuple[str, str, int]:
         """The names of its region, its rack and itself."""
-        return (self.generation, self.region), self.rack, self.number
+        return self.region, self.rack, self.number
 
 
 @dataclass(frozen=True)
 class ShardTree:
-    """A layout of shards. Each gets a share of the keys in proportion to its weight."""
+    """A layout of shards. Each open one gets a share of the keys in proportion to its weight."""
 
     shards: Sequence[Shard]
 
     def __post_init__(self) -> None:
-        weights = [shard.weight for shard in self.shards]
-        if len({shard.number for shard in self.shards}) < len(weights) or not any(weights) or min(weights) < 0:
-            raise ValueError("shards need different numbers, and weights that are not negative and not all zero")
+        if len({shard.number for shard in self.shards}) < len(self.shards):
+            raise ValueError("shards need different numbers")
+        if not any(shard.is_open and shard.weight for shard in self.shards) or any(s.weight < 0 for s in self.shards):
+            raise ValueError("no weight may be negative, and an open shard must have a positive one")
 
     @classmethod
-    def of(cls, n_shards: int, shards_per_rack: int = 2, racks_per_region: int = 2, planned: int = 8) -> "ShardTree":
-        """Equal shards that fill racks and regions in order.
-
-        Each shard beyond the `planned` ones is a generation of its own, so adding it moves rows only onto it.
-        """
-        racks = [number // shards_per_rack for number in range(n_shards)]
+    def of(cls, n_shards: int, shards_per_rack: int = 2, racks_per_region: int = 2) -> "ShardTree":
+        """Equal shards that fill racks and regions in order. The rest of the last region is reserved."""
+        per_region = shards_per_rack * racks_per_region
         return cls(
             [
-                Shard(number, f"region-{rack // racks_per_region}", f"rack-{rack}", 1.0, max(number - planned + 1, 0))
-                for number, rack in enumerate(racks)
+                Shard(n, f"region-{n // per_region}", f"rack-{n // shards_per_rack}", is_open=n < n_shards)
+                for n in range(math.ceil(n_shards / per_region) * per_region)
             ]
         )
 
     def shard_of(self, key: Column) -> Column:
         """The number of the shard that a key belongs to. Null is a key like any other."""
+        shards = sorted((shard for shard in self.shards if shard.weight), key=lambda shard: shard.path)
+        levels = [_Level(shards, depth) for depth in range(len(shards[0].path))]
 
-        def draw(child: Column) -> Column:
-            straw = F.log(uniform(key, child["name"])) / child["weight"]
-            return F.struct(straw, child["place"].alias("place"))
+        def wait(child: Column) -> Column:
+            return -F.log(uniform(key, child["name"])) / child["weight"]
 
-        shards = sorted((shard for shard in self.shards if shard.weight), key=lambda shard: shard.path)
-        place = F.lit(0)
-        for depth in range(len(shards[0].path)):
-            place = F.array_max(F.transform(_children(shards, depth)[place], draw))["place"]
-        return F.lit([shard.number for shard in shards])[place]
+        def first_arrival(depth: int, parent: Column | int) -> Column:
+            def arrival(child: Column) -> Column:
+                delay = F.when(child["is_closed"], math.inf)
+                for own in levels[depth].partly_open:
+                    earliest = F.array_min(F.transform(levels[depth + 1].children[own], wait))
+                    delay = delay.when(child["place"] == own, first_arrival(depth + 1, own)["time"] - earliest)
+                return F.struct((wait(child) + delay.otherwise(0.0)).alias("time"), child["place"].alias("place"))
+
+            return F.array_min(F.transform(levels[depth].children[parent], arrival))
+
+        place = 0
+        for depth in range(len(levels)):
+            place = first_arrival(depth, place)["place"]
+        return literal_array([shard.number for shard in shards], "INT")[place]
 
 
 def assign_shards(docs: DataFrame, tree: ShardTree, key: str = "doc_id", order: Sequence[str] = ("text",)) -> DataFrame:
     """Add each row's `shard`, which its key alone decides, and its `slot` there, without gaps from 0.
 
     Slots follow a hash of the key and the `order` columns, so a shard is shuffled and reruns agree. Rows with the
-    same key, null included, share a shard, and repeated rows get consecutive slots.
+    same key, null included, share a shard, and repeated rows get consecutive slots. Texts are only hashed, however
+    long. The two columns replace any of the same name, and an empty table stays empty.
     """
     lot, n_rows, number = unused_names(docs, "lot", "n_rows", "number")
     placed = docs.withColumns({lot: uniform(F.col(key), *map(F.col, order)), "shard": tree.shard_of(F.col(key))})
@@ -98,9 +113,15 @@ def assign_shards(docs: DataFrame, tree: ShardTree, key: str = "doc_id", order:
 
 
 def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
-    """Write Parquet folders `shard=S/part=P`, each with `rows_per_file` consecutive slots in order."""
-    parts = assigned.withColumn("part", F.floor(F.col("slot") / rows_per_file)).repartition("shard", "part")
-    parts.sortWithinPartitions("shard", "part", "slot").write.partitionBy("shard", "part").parquet(path)
+    """Write Parquet folders `shard=S/part=P`, each with `rows_per_file` consecutive slots in order.
+
+    Rows that have a column `part` of their own keep it, and the folders are then called `shard_part=P`.
+    """
+    part = "part"
+    while part in map(str.lower, assigned.columns):
+        part = f"shard_{part}"
+    parts = assigned.withColumn(part, F.floor(F.col("slot") / rows_per_file)).repartition("shard", part)
+    parts.sortWithinPartitions("shard", part, "slot").write.partitionBy("shard", part).parquet(path)
 
 
 def _first_slots(lots: DataFrame) -> DataFrame:
@@ -110,11 +131,17 @@ def _first_slots(lots: DataFrame) -> DataFrame:
     return with_total_before(lots, "slot", range_offsets(lots.select(*place, n_rows)), place, [F.col("lot")], n_rows)
 
 
-def _children(shards: Sequence[Shard], depth: int) -> Column:
-    """For each node above one level, its children's names, weights and places in that level, as a constant."""
-    families: dict[tuple, list[dict]] = {}
-    for place, (path, leaves) in enumerate(groupby(shards, lambda shard: shard.path[: depth + 1])):
-        child = {"name": json.dumps(path), "weight": sum(leaf.weight for leaf in leaves), "place": place}
-        families.setdefault(path[:-1], []).append(child)
-    schema = "ARRAY<ARRAY<STRUCT<name: STRING, weight: DOUBLE, place: INT>>>"
-    return F.from_json(F.lit(json.dumps(list(families.values()))), schema)
+class _Level:
+    """The nodes at one depth, numbered by their place. `children` is a constant with those of each node above."""
+
+    def __init__(self, shards: Sequence[Shard], depth: int):
+        families: dict[tuple, list[dict]] = {}
+        self.partly_open: list[int] = []
+        for place, (path, leaves) in enumerate(groupby(shards, lambda shard: shard.path[: depth + 1])):
+            weights, are_open = zip(*((leaf.weight, leaf.is_open) for leaf in leaves))
+            child = {"name": json.dumps(path), "weight": sum(weights), "place": place, "is_closed": not any(are_open)}
+            families.setdefault(path[:-1], []).append(child)
+            if any(are_open) and not all(are_open):
+                self.partly_open.append(place)
+        schema = "ARRAY<ARRAY<STRUCT<name: STRING, weight: DOUBLE, place: INT, is_closed: BOOLEAN>>>"
+        self.children = F.from_json(F.lit(json.dumps(list(families.values()))), schema)

@@ -5,8 +5,9 @@ starts anywhere else, in the same text or another. All occurrences count, the fi
 
 No task could hold the suffix array of a corpus, so the windows are divided by their anchors (see `segments`) into
 collections of bounded size that have no window in common. Each collection gets its own array (see
-`collection_bwt`). Segments whose anchor occurs only once have nothing to be compared with and are never moved, and
-equal segments enter a collection once, with their number.
+`collection_bwt`). Segments whose anchor occurs only once have nothing to be compared with and are never moved.
+Equal segments repeat one another throughout. They enter a collection once, and only if some other segment with their
+anchor has no equal and so is still in doubt.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -89,22 +90,30 @@ class RepeatFinder:
     def _repeated_runs(self, texts: DataFrame, windows: Sequence[int], choices: int) -> DataFrame:
         """Rows (owner, starts, window, first, last): the windows from `first` to `last` after each start repeat."""
         places = stored_result(lambda: self._places_with_shared_anchor(texts, windows, choices))
-        distinct = places.groupBy("segment", "anchor", "anchor_at", "n_windows", "length").agg(
+        segments = places.groupBy("segment", "anchor", "anchor_at", "n_windows", "length").agg(
             F.sum("copies").alias("copies"), F.min(F.struct("owner", F.col("starts")[0].alias("start"))).alias("place")
         )
-        segments = stored_result(lambda: self._with_contents(distinct, texts))
+        segments = stored(segments)
+        equals = segments.where("copies > 1").withColumn("window", F.explode(F.lit(list(windows))))
+        equals = equals.selectExpr("segment", "window", "0L AS first", "least(n_windows - 1, length - window) AS last")
+        in_doubt = segments.join(stored(segments.where("copies = 1").select("anchor").distinct()), "anchor", "semi")
+        runs = self._search_all(stored_result(lambda: self._with_contents(in_doubt, texts)), windows, choices)
+        runs = equals.where("last >= 0").union(runs)
+        return places.join(runs, "segment").select("owner", "starts", "window", "first", "last")
+
+    def _search_all(self, segments: DataFrame, windows: Sequence[int], choices: int) -> DataFrame:
+        """`_search`, also where an anchor has more segments than a collection should hold."""
         anchors = segments.groupBy("anchor").agg(F.count("*").alias("n"), F.sum("length").alias("n_bytes"))
         # With one choice the anchor is the whole window, so its segments are all equal.
         is_crowded = (F.col("n") > self.crowd) & F.lit(choices > 1)
         n_bytes, n_crowded = anchors.agg(F.sum("n_bytes"), F.count_if(is_crowded)).first()
-        if n_crowded:
-            crowded = stored(anchors.where(is_crowded).select("anchor"))
-            runs = self._search(segments.join(crowded, "anchor", "anti"), windows, n_bytes)
-            for window in windows:
-                runs = runs.union(self._search_crowds(segments.join(crowded, "anchor", "semi"), window, choices))
-        else:
-            runs = self._search(segments, windows, n_bytes or 0)
-        return places.join(runs, "segment").select("owner", "starts", "window", "first", "last")
+        if not n_crowded:
+            return self._search(segments, windows, n_bytes or 0)
+        crowded = stored(anchors.where(is_crowded).select("anchor"))
+        runs = self._search(segments.join(crowded, "anchor", "anti"), windows, n_bytes)
+        for window in windows:
+            runs = runs.union(self._search_crowds(segments.join(crowded, "anchor", "semi"), window, choices))
+        return runs
 
     def _search_crowds(self, segments: DataFrame, window: int, choices: int) -> DataFrame:
         """`_search` for one window and too many segments per anchor: they become texts, cut by longer anchors."""
@@ -157,17 +166,17 @@ class RepeatFinder:
         return holders.mapInArrow(read_segments, segments.select(*fields).schema.add("content", "binary"))
 
     def _search(self, segments: DataFrame, windows: Sequence[int], n_bytes: int) -> DataFrame:
-        """Rows (segment, window, first, last) for the runs of repeated windows, from one array per collection."""
+        """Rows (segment, window, first, last) for the segments without an equal, from one array per collection."""
         spark = segments.sparkSession
         work_dir = self.work_dir or shared_folder(spark)
 
         def search_collection(rows: pa.Table) -> pa.Table:
-            numbers = (rows[name].to_numpy() for name in ("anchor_at", "n_windows", "copies"))
-            collection, runs = Collection(rows["content"].to_pylist(), *numbers, work_dir), []
+            anchor_at, n_windows, copies = (rows[name].to_numpy() for name in ("anchor_at", "n_windows", "copies"))
+            collection, runs = Collection(rows["content"].to_pylist(), anchor_at, n_windows, work_dir), []
             for window in windows:
                 owners, firsts, lasts = collection.repeated_windows(window)
                 columns = [rows["segment"].take(owners), np.full(len(owners), window), firsts, lasts]
-                runs.append(pa.table(columns, ["segment", "window", "first", "last"]))
+                runs.append(pa.table(columns, ["segment", "window", "first", "last"]).filter(copies[owners] == 1))
             return pa.concat_tables(runs)
 
         n_collections = max(n_bytes // self.collection_bytes + 1, shuffle_partitions(spark))

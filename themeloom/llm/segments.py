@@ -56,15 +56,13 @@ def cut_segments(text: bytes, window: int, choices: int, look_ahead: int = 0) ->
 
 
 class Collection:
-    """The suffix array of some distinct segments, each of which stands for a number of `copies`.
+    """The suffix array of some distinct segments.
 
     Eight bytes make one symbol, with anchors on symbol boundaries so that equal windows are cut alike.
     """
 
-    def __init__(
-        self, contents: Sequence[bytes], anchor_at: np.ndarray, n_windows: np.ndarray, copies: np.ndarray, work_dir: str
-    ):
-        self._lengths, self._n_windows, self._copies = np.array([*map(len, contents)]), n_windows, copies
+    def __init__(self, contents: Sequence[bytes], anchor_at: np.ndarray, n_windows: np.ndarray, work_dir: str):
+        self._lengths, self._n_windows = np.array([*map(len, contents)]), n_windows
         leads = -anchor_at % _SYMBOL_BYTES
         n_symbols = -(-(leads + self._lengths) // _SYMBOL_BYTES) + 1
         layouts = zip(contents, leads.tolist(), (n_symbols * _SYMBOL_BYTES).tolist())
@@ -86,9 +84,7 @@ class Collection:
         suffixes, segments, offsets = self._suffixes, self._segments, self._offsets
         n_windows = np.clip(self._lengths - window + 1, 0, self._n_windows)
         window_offsets = offsets_of(n_windows + 1)
-        is_repeated = np.repeat(self._copies > 1, n_windows + 1)
-        is_repeated[window_offsets[1:] - 1] = False
-        limits = n_windows[segments]
+        is_repeated, limits = np.zeros(window_offsets[-1], bool), n_windows[segments]
         for n_before in range(_SYMBOL_BYTES):
             n_whole, n_after = divmod(window - n_before, _SYMBOL_BYTES)
             opens_interval = self._lcp < n_whole

@@ -51,10 +51,11 @@ def test_the_construction_sorts_all_suffixes(tmp_path, seed):
 
 def test_every_window_lies_in_one_segment():
     text = (prose(random.Random(0), 12_000) + "ha " * 2000).encode()
-    segments = list(cut_segments(text, 400, 266))
-    windows = [start + at for cut in segments for start in cut.starts for at in range(cut.length - 399)]
-    assert sorted(windows) == list(range(len(text) - 399))
-    assert len(segments) < len(text) / 100
+    texts = [text[:399], text, b"", text[:400], text[5:900]]
+    cuts = [cut for batch in cut_segments(texts, 400, 266) for cut in batch.to_pylist()]
+    windows = [(cut["row"], start + at) for cut in cuts for start in cut["starts"] for at in range(cut["length"] - 399)]
+    assert sorted(windows) == [(row, start) for row, own in enumerate(texts) for start in range(len(own) - 399)]
+    assert len(cuts) < len(text) / 100
 
 
 @pytest.mark.parametrize(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from themeloom.llm.arrays import from_lists, owners_of, to_lists
 from themeloom.llm.frames import attach, row_key, stored, stored_result, unused_names, whole_text
-from themeloom.llm.segments import Collection, Segment, cut_segments
+from themeloom.llm.segments import SEGMENT_SCHEMA, Collection, cut_segments
 from themeloom.llm.workers import prepare_workers
 from themeloom.scaling.runtime import shared_folder, shuffle_partitions, spread
 
@@ -130,16 +130,11 @@ class RepeatFinder:
 
         def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                cuts = (cut_segments(content, window, choices, look_ahead) for content in batch["content"].to_pylist())
-                if found := [(row, *segment) for row, segments in enumerate(cuts) for segment in segments]:
-                    rows, *fields = map(pa.array, zip(*found))
-                    holders = batch.select(["owner", "copies"]).take(rows)
-                    yield pa.record_batch([*holders.columns, *fields], [*holders.column_names, *Segment._fields])
-
-        schema = (
-            "owner BINARY, copies BIGINT, segment BINARY, anchor BIGINT, anchor_at BIGINT, n_windows BIGINT, "
-            "length BIGINT, starts ARRAY<BIGINT>"
-        )
+                for segments in cut_segments(batch["content"].to_pylist(), window, choices, look_ahead):
+                    columns = [*batch.select(["owner", "copies"]).take(segments["row"]).columns, *segments.columns[1:]]
+                    yield pa.record_batch(columns, ["owner", "copies", *segments.column_names[1:]])
+
+        schema = f"owner BINARY, copies BIGINT, {SEGMENT_SCHEMA}"
         places = stored(texts.mapInArrow(cut_texts, schema).withColumn("copies", F.expr("copies * size(starts)")))
         shared = places.groupBy("anchor").agg(F.sum("copies").alias("copies")).where("copies > 1")
         return places.join(stored(shared.select("anchor")), "anchor", "semi")

@@ -8,51 +8,52 @@ Longer windows go with the window that they start with, so one suffix array answ
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from themeloom.llm.arrays import offsets_of, owners_of, run_heads
+from themeloom.llm.arrays import offsets_of, owners_of, run_heads, to_lists
 from themeloom.llm.collection_bwt import END, build_suffix_array
 
+SEGMENT_SCHEMA = (
+    "segment BINARY, anchor BIGINT, anchor_at BIGINT, n_windows BIGINT, length BIGINT, starts ARRAY<BIGINT>"
+)
 _WINDOWS_AT_A_TIME = 1 << 16
 _GOLDEN_RATIO_32 = np.uint32(0x9E3779B1)
 _SYMBOL_BYTES = 8
 
 
-class Segment(NamedTuple):
-    """A segment by its digest, with every byte offset at which it starts in one stretch of a text."""
+def cut_segments(texts: Sequence[bytes], window: int, choices: int, look_ahead: int = 0) -> Iterator[pa.RecordBatch]:
+    """The segments of some texts, a stretch at a time, where each window has `choices` places for its anchor.
 
-    segment: bytes
-    anchor: int
-    anchor_at: int
-    n_windows: int
-    length: int
-    starts: list[int]
-
-
-def cut_segments(text: bytes, window: int, choices: int, look_ahead: int = 0) -> Iterator[Segment]:
-    """The segments of a text, where each window has `choices` places for its anchor.
-
-    For the sake of longer windows, a segment includes up to `look_ahead` bytes after its last one.
+    Each has the columns of `SEGMENT_SCHEMA` after its text's `row`. It is named by its digest, and `starts` lists
+    where in the stretch its text has it. For longer windows, it includes up to `look_ahead` bytes after its last one.
     """
-    anchor_length = window - choices + 1
-    for base in range(0, len(text) - window + 1, _WINDOWS_AT_A_TIME):
-        stretch = text[base : base + _WINDOWS_AT_A_TIME + window - 1]
-        hashes = _slide(np.frombuffer(stretch, np.uint8).astype(np.uint32), anchor_length, _combine_hashes)
+    joined, bounds, anchor_length = b"".join(texts), offsets_of(np.array([*map(len, texts)])), window - choices + 1
+    for base in range(0, len(joined) - window + 1, _WINDOWS_AT_A_TIME):
+        stretch = np.frombuffer(joined, np.uint8)[base : base + _WINDOWS_AT_A_TIME + window - 1]
+        hashes = _slide(stretch.astype(np.uint32), anchor_length, _combine_hashes)
         least = _slide(hashes.astype(np.int64) << 31 | np.arange(len(hashes)), choices, np.minimum)
-        starts = np.flatnonzero(run_heads(least))
-        anchors = (least[starts] & 0x7FFFFFFF).tolist()
-        found: dict[bytes, Segment] = {}
-        for start, stop, at in zip(starts.tolist(), [*starts[1:].tolist(), len(least)], anchors):
-            content = text[base + start : base + stop + window - 1 + look_ahead]
-            digest = xxh3_128_digest(content, stop - start)
-            if digest not in found:
-                anchor = xxh3_64_intdigest(stretch[at : at + anchor_length]) >> 1
-                found[digest] = Segment(digest, anchor, at - start, stop - start, len(content), [])
-            found[digest].starts.append(base + start)
-        yield from found.values()
+        # Segments also end where the windows of a text do, and those that lie across two texts are left out.
+        is_head, edges = run_heads(least), np.concatenate([bounds, bounds - window + 1]) - base
+        is_head[edges[(edges >= 0) & (edges < len(least))]] = True
+        starts = base + np.flatnonzero(is_head)
+        rows, n_windows = np.searchsorted(bounds, starts, "right") - 1, np.diff(starts, append=base + len(least))
+        rows, starts, n_windows = np.stack([rows, starts, n_windows])[:, starts + window <= bounds[rows + 1]]
+
+        stops = np.minimum(starts + n_windows + window - 1 + look_ahead, bounds[rows + 1])
+        extents = zip(starts.tolist(), stops.tolist(), n_windows.tolist())
+        digests = pa.array([xxh3_128_digest(joined[start:stop], count) for start, stop, count in extents], pa.binary())
+        codes = digests.dictionary_encode().indices.to_numpy()
+        order = np.lexsort((codes, rows))
+        heads = np.flatnonzero(run_heads(rows[order], codes[order]))
+        firsts, places = order[heads], to_lists((starts - bounds[rows])[order], np.diff(heads, append=len(order)))
+        rows, starts, stops = rows[firsts], starts[firsts], stops[firsts]
+        anchor_at = base + (least[starts - base] & 0x7FFFFFFF)
+        anchors = np.array([xxh3_64_intdigest(joined[at : at + anchor_length]) >> 1 for at in anchor_at.tolist()], int)
+        columns = [rows, digests.take(firsts), anchors, anchor_at - starts, n_windows[firsts], stops - starts, places]
+        yield pa.record_batch(columns, ["row", "segment", "anchor", "anchor_at", "n_windows", "length", "starts"])
 
 
 class Collection:

@@ -167,7 +167,7 @@ class RepeatFinder:
 
         def search_collection(rows: pa.Table) -> pa.Table:
             anchor_at, n_windows, copies = (rows[name].to_numpy() for name in ("anchor_at", "n_windows", "copies"))
-            collection, runs = Collection(rows["content"].to_pylist(), anchor_at, n_windows, work_dir), []
+            collection, runs = Collection(rows["content"].to_pylist(), anchor_at, n_windows, windows[0], work_dir), []
             for window in windows:
                 owners, firsts, lasts = collection.repeated_windows(window)
                 columns = [rows["segment"].take(owners), np.full(len(owners), window), firsts, lasts]

@@ -21,7 +21,7 @@ SEGMENT_SCHEMA = (
 )
 _WINDOWS_AT_A_TIME = 1 << 16
 _GOLDEN_RATIO_32 = np.uint32(0x9E3779B1)
-_SYMBOL_BYTES = 8
+_WORD_BYTES = 8
 
 
 def cut_segments(texts: Sequence[bytes], window: int, choices: int, look_ahead: int = 0) -> Iterator[pa.RecordBatch]:
@@ -57,24 +57,28 @@ def cut_segments(texts: Sequence[bytes], window: int, choices: int, look_ahead:
 
 
 class Collection:
-    """The suffix array of some distinct segments.
+    """The suffix array of some distinct segments, for windows of `shortest` bytes or more.
 
-    Eight bytes make one symbol, with anchors on symbol boundaries so that equal windows are cut alike.
+    Several bytes make one symbol, with anchors on symbol boundaries so that equal windows are cut alike. The longer
+    the windows, the wider the symbols, which keeps the construction at some thirty passes.
     """
 
-    def __init__(self, contents: Sequence[bytes], anchor_at: np.ndarray, n_windows: np.ndarray, work_dir: str):
+    def __init__(
+        self, contents: Sequence[bytes], anchor_at: np.ndarray, n_windows: np.ndarray, shortest: int, work_dir: str
+    ):
+        self._width = width = _WORD_BYTES * max(shortest // 100, 1)
         self._lengths, self._n_windows = np.array([*map(len, contents)]), n_windows
-        leads = -anchor_at % _SYMBOL_BYTES
-        n_symbols = -(-(leads + self._lengths) // _SYMBOL_BYTES) + 1
-        layouts = zip(contents, leads.tolist(), (n_symbols * _SYMBOL_BYTES).tolist())
+        leads = -anchor_at % width
+        n_symbols = -(-(leads + self._lengths) // width) + 1
+        layouts = zip(contents, leads.tolist(), (n_symbols * width).tolist())
         padded = b"".join((bytes(lead) + content).ljust(size, b"\0") for content, lead, size in layouts)
-        self._packed = np.frombuffer(padded, ">u8").astype(np.uint64)
-        symbol_offsets = offsets_of(n_symbols)
-        symbols = np.unique(self._packed, return_inverse=True)[1].astype(np.int32) + 1
+        self._words = np.frombuffer(padded, np.uint64).reshape(-1, width // _WORD_BYTES)
+        spellings = pa.Array.from_buffers(pa.binary(width), len(self._words), [None, pa.py_buffer(padded)])
+        symbols, symbol_offsets = spellings.dictionary_encode().indices.to_numpy() + 1, offsets_of(n_symbols)
         symbols[symbol_offsets[1:] - 1] = END
         self._suffixes, self._lcp = build_suffix_array(symbols, work_dir)
         self._segments = owners_of(n_symbols)[self._suffixes]
-        self._offsets = (self._suffixes - symbol_offsets[self._segments]) * _SYMBOL_BYTES - leads[self._segments]
+        self._offsets = (self._suffixes - symbol_offsets[self._segments]) * width - leads[self._segments]
 
     def repeated_windows(self, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The runs of windows of one length that occur twice or more, as (segment, first, last).
@@ -82,24 +86,29 @@ class Collection:
         A window is the end of one symbol, some whole symbols, and the start of another. The suffixes that share
         the whole symbols are neighbours in the array, and the two odd ends decide among them.
         """
-        suffixes, segments, offsets = self._suffixes, self._segments, self._offsets
+        suffixes, segments, offsets, width = self._suffixes, self._segments, self._offsets, self._width
         n_windows = np.clip(self._lengths - window + 1, 0, self._n_windows)
         window_offsets = offsets_of(n_windows + 1)
         is_repeated, limits = np.zeros(window_offsets[-1], bool), n_windows[segments]
-        for n_before in range(_SYMBOL_BYTES):
-            n_whole, n_after = divmod(window - n_before, _SYMBOL_BYTES)
+        for n_before in range(width):
+            n_whole, n_after = divmod(window - n_before, width)
             opens_interval = self._lcp < n_whole
             is_alone = opens_interval & np.roll(opens_interval, -1)
             rows = np.flatnonzero(~is_alone & (offsets >= n_before) & (offsets - n_before < limits))
-            before = self._packed[suffixes[rows] - 1] & np.uint64((1 << 8 * n_before) - 1)
-            after = self._packed[suffixes[rows] + n_whole] & ~np.uint64((1 << 64 - 8 * n_after) - 1)
-            rows = rows[_have_equals(np.cumsum(opens_interval)[rows], before, after)]
+            before = self._bytes_of(suffixes[rows] - 1, width - n_before, width)
+            after = self._bytes_of(suffixes[rows] + n_whole, 0, n_after)
+            rows = rows[_have_equals(np.cumsum(opens_interval)[rows], *before, *after)]
             is_repeated[window_offsets[segments[rows]] + offsets[rows] - n_before] = True
 
         firsts, stops = np.flatnonzero(np.diff(is_repeated, prepend=False)).reshape(-1, 2).T
         owners = np.searchsorted(window_offsets, firsts, "right") - 1
         return owners, firsts - window_offsets[owners], stops - 1 - window_offsets[owners]
 
+    def _bytes_of(self, places: np.ndarray, start: int, stop: int) -> list[np.ndarray]:
+        """A range of the bytes of the symbols at some places, as one array of numbers for each word that it touches."""
+        masks = np.frombuffer((bytes(start) + b"\xff" * (stop - start)).ljust(self._width, b"\0"), np.uint64)
+        return [self._words[places, word] & mask for word, mask in enumerate(masks) if mask]
+
 
 def _have_equals(*keys: np.ndarray) -> np.ndarray:
     """The places of the elements that equal another in all of `keys`."""

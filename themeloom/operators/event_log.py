@@ -13,7 +13,7 @@ from themeloom.operators.merge import union_batches
 from themeloom.operators.records import reject_where
 from themeloom.scaling.runtime import materialize
 from themeloom.scaling.series import SeriesScan
-from themeloom.scaling.skew import HotKeys, lookup_join
+from themeloom.scaling.skew import lookup_join
 from themeloom.schemas import LOG_WIDTHS
 
 EVENT_KEY = ("concept", "symbol", "event_date", "status")
@@ -39,9 +39,7 @@ def as_log_rows(events: DataFrame, order: Sequence[str], first_seq: int, run_tim
     stretch = [*source, "_stretch"]
     events = events.withColumn("_stretch", F.shiftright(position, _STRETCH_BITS))
     extents = events.groupBy(*stretch).agg(F.min(position).alias("_first"), F.max(position).alias("_last"))
-    extents = materialize(extents.withColumn("_all", F.lit(0)))
-    lengths = SeriesScan(stretch, totals={"_end": F.expr("_last - _first + 1")})
-    ends = lengths.over(extents, HotKeys.find(extents, "_all"))
+    ends = SeriesScan(stretch, totals={"_end": F.expr("_last - _first + 1")}).over_all(extents)
     seq = F.expr(f"{first_seq}L + _end - 1 - (_last - {position}) AS seq")
     return events.join(ends, stretch).select(seq, *EVENT_COLUMNS, wall_clock(run_time).alias("updated_at"))
 

@@ -38,6 +38,12 @@ class SeriesScan:
         ordinary = self._whole(rows.where(~long.contains()), long.keys)
         return ordinary.unionByName(self._in_ranges(rows.where(long.contains()), long.keys))
 
+    def over_all(self, rows: DataFrame) -> DataFrame:
+        """Compute the columns for all rows as one series."""
+        rows = materialize(rows.withColumn("_series", F.lit(0)))
+        scan = self._in_ranges if rows.count() > hot_key_rows(rows.sparkSession) else self._whole
+        return scan(rows, ["_series"]).drop("_series")
+
     def _whole(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         series = Window.partitionBy(*keys).orderBy(*self.order)
         so_far = series.rowsBetween(Window.unboundedPreceding, 0)

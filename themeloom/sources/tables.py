@@ -80,11 +80,11 @@ class AppendTable(_Table):
     def replace(self, rows: DataFrame, load_id: str) -> DataFrame:
         """Make `rows`, which may derive from the table, its only load, and return them as stored.
 
-        The load names those that it retires, so the rename that publishes it also takes them out of the table.
+        The load names all earlier ones as retired, so the rename that publishes it also takes them out of the table.
         Their folders stay for readers that have begun, and for restarts, which must not add them again.
         """
         if not self.has_load(load_id):
-            self._write(rows, f"{self.part}={load_id}", {"retires": self.current_parts()})
+            self._write(rows, f"{self.part}={load_id}", {"retires": self._parts()})
         return self.read_load(load_id)
 
     def has_load(self, load_id: str) -> bool:

@@ -3,8 +3,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.brute_force import table, uses_python, with_clashing_columns
-from themeloom.llm.chat import ChatTemplate, prefix_examples
+from tests.llm.brute_force import sha256, table, uses_python, with_clashing_columns
+from themeloom.llm.chat import ChatTemplate, prefix_examples, read_back
 
 SCHEMA = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 TEMPLATE = ChatTemplate()
@@ -43,6 +43,16 @@ def test_unanswered_turns_and_closing_markers_are_options(spark):
     assert found == [(1, 3, "Hello</s>"), (1, 5, r"Bye<\/s></s>"), (1, 6, ""), (2, 1, "")]
 
 
+def test_reading_back_finds_every_turn_and_each_reply_once(spark):
+    audit = read_back(prefix_examples(table(spark, TURNS, SCHEMA), keep_unanswered=True))
+    spelled = "".join(f"{role}\n{text}\n" for _, _, role, text in sorted(TURNS)[:6])
+    assert sorted(row[:5] for row in audit.collect()) == [
+        (1, 6, sha256(spelled), 12, sha256("HelloBye</s>")),
+        (2, 1, sha256("user\nAnyone?\n"), 0, sha256("")),
+    ]
+    assert not uses_python(audit)
+
+
 def test_hostile_roles_and_texts_come_back_unchanged(spark):
     # Made-up attempts to forge the markers.
     pieces = ["<s>", "</s>", "<sep>", "[INST]", "[/INST]", "<", "[", "\\", "\\", "/s>", "s>", "INST]", "$0", "\n", "🙂"]

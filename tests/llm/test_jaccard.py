@@ -15,7 +15,7 @@ from tests.llm.brute_force import (
     shingles_of,
     with_clashing_columns,
 )
-from themeloom.llm import set_relations
+from themeloom.llm import set_relations, shingle_counts
 from themeloom.llm.arrays import offsets_of
 from themeloom.llm.jaccard import JaccardJoin
 from themeloom.llm.jobs import near_duplicate_groups, read_corpus_table
@@ -132,6 +132,26 @@ def test_the_blocks_of_a_crowd_do_not_meet(spark):
     assert n_blocks > 80 and join._tiling.tiles(sets, join._tiling.crowds(sets)).count() < 3 * n_blocks
 
 
+@pytest.mark.parametrize("most_receivers", [64, 7, 3])
+def test_shingle_counts_are_the_same_through_any_number_of_levels(spark, monkeypatch, most_receivers):
+    monkeypatch.setattr(shingle_counts, "_BYTES_PER_PACK", 1000)
+    monkeypatch.setattr(shingle_counts, "_MOST_RECEIVERS", most_receivers)
+    rng = random.Random(5)
+    everywhere, originals = prose(rng, 9), [prose(rng, 30) for _ in range(8)]
+    texts = {f"{edited(rng, rng.choice(originals), 3)} {everywhere}" for _ in range(100)} | {"", "all alone"}
+    counts, expected = Counter(shingle for text in texts for shingle in shingles_of(text)), Counter()
+    for own in map(shingles_of, texts):
+        shared = [counts[shingle] for shingle in own if counts[shingle] > 1]
+        expected[len(own), len(shared), sum(shared)] += 1
+    counted = shingle_counts.shared_shingles(documents(spark, enumerate(texts)), 25_000, 5, Fraction(0)).collect()
+    assert Counter((row.size, len(row.tokens), round(row.commonness * row.size)) for row in counted) == expected
+
+
+@pytest.mark.parametrize("count_links", [False, True])
+def test_an_empty_table_has_no_groups(spark, count_links):
+    assert JaccardJoin().groups(documents(spark, []), count_links).collect() == []
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(random.Random(4), 200)
     corpus = [
@@ -149,5 +169,6 @@ def test_one_row_of_each_group_stays(spark):
 def test_the_job_groups_every_document(spark, data_root):
     docs = read_corpus_table(spark, f"{data_root}/sf0.001", "documents").collect()
     expected = link_summary([doc.doc_id for doc in docs], links_between([shingles_of(doc.text) for doc in docs], 0.75))
-    rows = near_duplicate_groups(spark, f"{data_root}/sf0.001").collect()
+    rows = near_duplicate_groups(spark, f"{data_root}/sf0.001", count_links=True).collect()
     assert Counter((row.doc_id, row.n_links, row.component_id) for row in rows) == expected
+    assert Counter(near_duplicate_groups(spark, f"{data_root}/sf0.001").collect()) == Counter(row[:3] for row in rows)

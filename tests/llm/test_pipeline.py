@@ -5,6 +5,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.brute_force import documents, edited, kept_clashing_columns, prose, with_clashing_columns
+from tests.support import failing_first_attempts
 from themeloom.llm.bpe import Tokenizer
 from themeloom.llm.frames import stored
 
@@ -45,3 +46,12 @@ def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.columns == ["doc_id", "source", "n_tokens", "token_ids"] and result.isEmpty()
+
+
+def test_a_very_long_text_passes_whole_although_every_storing_task_fails_once(spark, tmp_path):
+    rng = random.Random(1)
+    texts = {0: prose(rng, 150_000), **{doc_id: prose(rng, 100) for doc_id in range(1, 20)}}
+    documents(spark, [*texts.items(), (20, texts[0])]).write.parquet(str(tmp_path / "documents.parquet"))
+    with failing_first_attempts():
+        encoded = corpus_pipeline.run(spark, str(tmp_path))
+    assert set(Tokenizer(spark).decode(encoded).select("doc_id", "decoded").collect()) == set(texts.items())

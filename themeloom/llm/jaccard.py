@@ -23,7 +23,8 @@ class JaccardJoin:
     """Links two documents if the Jaccard similarity of their sets of shingles is at least `threshold`.
 
     A shingle is `width` words with A-Z lower-cased, compared by a 64-bit hash; a shorter text is one shingle. A
-    text that is null or has no words is linked with nothing. Repeated rows are copies like any others.
+    text that is null or has no words is linked with nothing. Repeated rows are copies like any others. A text of
+    any length is taken whole, in some 30 bytes of memory per byte, and an empty table gives no rows.
     `block_shingles`, the size of a block, never changes a result.
     """
 

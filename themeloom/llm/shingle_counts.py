@@ -1,27 +1,35 @@
 """Count in how many distinct texts each shingle occurs, and give every text the shingles that it shares.
 
-The distinct texts are dealt into *packs* and the hash range into *buckets*, both of bounded size. A pack sends each
-bucket one array of its distinct shingles with their counts, and gets back those that occur more than once. So a
-shingle costs about eight bytes of shuffle, and one that every text has reaches its bucket only once per pack.
+The distinct texts are dealt into *packs* and the hash range into *buckets*, both of bounded size. A pack sends arrays
+of its distinct shingles with their counts towards the buckets, and gets back those that occur more than once.
+
+No pack or bucket addresses more than a bounded number of others. Where there are more, the arrays pass through
+levels of buckets with ever narrower ranges, each of which adds up what it receives. So a shingle costs about twelve
+bytes of shuffle per level, and one that every text has reaches a bucket only once per sender.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from themeloom.llm.arrays import from_lists, offsets_of, owners_of, run_heads, to_lists
-from themeloom.llm.frames import digest, stored, whole_text
+from themeloom.llm.frames import digest, stored, stored_result, whole_text
 from themeloom.llm.words import shingle_sets
 from themeloom.scaling.runtime import shuffle_partitions
 
 _BYTES_PER_PACK = 2 << 20
+_PACKS_PER_TASK = 16
+_MOST_RECEIVERS = 2048
+_REQUESTS = "bucket BIGINT, sender BIGINT, shingles ARRAY<BIGINT>, counts ARRAY<{}>"
+_REPLIES = "sender BIGINT, shingles ARRAY<BIGINT>, counts ARRAY<BIGINT>"
 
 
 def shared_shingles(docs: DataFrame, n_bytes: int, width: int, least_share: Fraction) -> DataFrame:
@@ -34,51 +42,112 @@ def shared_shingles(docs: DataFrame, n_bytes: int, width: int, least_share: Frac
     n_packs = max(n_bytes // _BYTES_PER_PACK + 1, shuffle_partitions(docs.sparkSession))
     packs = docs.groupBy(F.pmod(F.xxhash64(whole_text()), F.lit(n_packs)).alias("pack"))
     texts = stored(packs.agg(F.explode(F.collect_set(whole_text())).alias("text")))
-    frequencies = stored(_frequencies(texts, width, n_buckets=n_packs))
+    network = _Network.of(n_packs, n_tasks=max(n_packs // _PACKS_PER_TASK, shuffle_partitions(docs.sparkSession)))
+    frequencies = stored_result(lambda: network.frequencies(texts, width))
 
     def rank_shingles(rows: pa.Table, replies: pa.Table) -> pa.Table:
         shingles, sizes = shingle_sets(rows["text"].combine_chunks(), width)
         offsets = offsets_of(sizes)
         items = [xxh3_128_digest(shingles[start:end]) if end > start else None for start, end in pairwise(offsets)]
-        places = pc.index_in(shingles, from_lists(replies["shingles"])[0]).fill_null(-1).to_numpy()
-        n_shared = np.diff(offsets_of(places >= 0)[offsets])
+        counts = _counts_of(shingles, replies)
+        n_shared = np.diff(offsets_of(counts > 1)[offsets])
         n_shared *= n_shared * least_share.denominator >= sizes * least_share.numerator
-        listed = np.flatnonzero((places >= 0) & np.repeat(n_shared > 0, sizes))
-        counts, owners = from_lists(replies["counts"])[0].to_numpy()[places[listed]], owners_of(n_shared)
+        listed = np.flatnonzero((counts > 1) & np.repeat(n_shared > 0, sizes))
+        counts, owners = counts[listed], owners_of(n_shared)
         # The sort is stable, so equally frequent shingles stay in the order of their hashes.
         tokens = to_lists(shingles[listed[np.lexsort((counts, owners))]], n_shared)
         commonness = np.bincount(owners, counts, len(sizes)) / np.maximum(sizes, 1)
         columns = [rows["text_key"], pa.array(items, pa.binary()), sizes, tokens, commonness]
         return pa.table(columns, ["text_key", "item", "size", "tokens", "commonness"])
 
-    answered = texts.withColumn("text_key", digest(F.col("text"))).groupBy("pack").cogroup(frequencies.groupBy("pack"))
+    keyed = texts.withColumn("text_key", digest(F.col("text")))
+    answered = network.grouped(keyed, "pack").cogroup(network.grouped(frequencies, "sender"))
     schema = "text_key BINARY, item BINARY, size BIGINT, tokens ARRAY<BIGINT>, commonness DOUBLE"
     return answered.applyInArrow(rank_shingles, schema)
 
 
-def _frequencies(texts: DataFrame, width: int, n_buckets: int) -> DataFrame:
-    """Rows (pack, shingles, counts) that together give each pack the corpus counts above 1 of its shingles."""
-    bucket_width = 2**62 // n_buckets + 1
-
-    def count_packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            packs = batch["pack"].to_numpy()
-            for start, end in pairwise([*np.flatnonzero(run_heads(packs)), len(packs)]):
-                shingles, counts = np.unique(shingle_sets(batch["text"][start:end], width)[0], return_counts=True)
-                buckets, lengths = np.unique(((shingles >> 2) + 2**61) // bucket_width, return_counts=True)
-                lists = to_lists(shingles, lengths), to_lists(counts.astype(np.int32), lengths)
-                columns = [buckets, np.full(len(buckets), packs[start]), *lists]
-                yield pa.record_batch(columns, ["bucket", "pack", "shingles", "counts"])
-
-    def count_bucket(rows: pa.Table) -> pa.Table:
-        shingles, lengths = from_lists(rows["shingles"])
-        codes = shingles.dictionary_encode().indices.to_numpy()
-        totals = np.bincount(codes, from_lists(rows["counts"])[0].to_numpy()).astype(np.int64)[codes]
-        is_shared = totals > 1
-        n_shared = np.diff(offsets_of(is_shared)[offsets_of(lengths)])
-        lists = to_lists(shingles.filter(is_shared), n_shared), to_lists(totals[is_shared], n_shared)
-        return pa.table([rows["pack"], *lists], ["pack", "shingles", "counts"]).filter(n_shared > 0)
-
-    counted = texts.mapInArrow(count_packs, "bucket BIGINT, pack BIGINT, shingles ARRAY<BIGINT>, counts ARRAY<INT>")
-    buckets = counted.groupBy("bucket")
-    return buckets.applyInArrow(count_bucket, "pack BIGINT, shingles ARRAY<BIGINT>, counts ARRAY<BIGINT>")
+@dataclass(frozen=True)
+class _Network:
+    """`n_levels` of buckets, numbered like the packs in base `fan_out`.
+
+    At each level, a shingle goes to the bucket whose number has one more of its sender's digits replaced by its own.
+    """
+
+    fan_out: int
+    n_levels: int
+    n_tasks: int
+
+    @classmethod
+    def of(cls, n_packs: int, n_tasks: int) -> "_Network":
+        """The fewest levels that serve so many packs."""
+        n_levels = next(levels for levels in count(1) if _MOST_RECEIVERS**levels >= n_packs)
+        return cls(next(fan_out for fan_out in count(1) if fan_out**n_levels >= n_packs), n_levels, n_tasks)
+
+    def grouped(self, rows: DataFrame, key: str) -> GroupedData:
+        """Rows by their pack or bucket, in as many tasks as their bytes call for."""
+        return rows.repartition(self.n_tasks, key).groupBy(key)
+
+    def frequencies(self, texts: DataFrame, width: int) -> DataFrame:
+        """Rows (sender, shingles, counts) that together give each pack the corpus counts above 1 of its shingles."""
+
+        def count_packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                packs = batch["pack"].to_numpy()
+                for start, end in pairwise([*np.flatnonzero(run_heads(packs)), len(packs)]):
+                    shingles, counts = np.unique(shingle_sets(batch["text"][start:end], width)[0], return_counts=True)
+                    yield self._requests(0, packs[start], shingles, counts.astype(np.int32))
+
+        return self._replies(0, texts.mapInArrow(count_packs, _REQUESTS.format("INT")))
+
+    def _requests(self, level: int, sender: int, shingles: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        """Cut one sender's ascending shingles into a row for each bucket of a level."""
+        unit, last_width = self.fan_out ** (self.n_levels - 1 - level), 2**62 // self.fan_out**self.n_levels + 1
+        digits, lengths = np.unique(((shingles >> 2) + 2**61) // last_width // unit % self.fan_out, return_counts=True)
+        buckets = sender + (digits - sender // unit % self.fan_out) * unit
+        columns = [buckets, np.full(len(buckets), sender), to_lists(shingles, lengths), to_lists(counts, lengths)]
+        return pa.record_batch(columns, ["bucket", "sender", "shingles", "counts"])
+
+    def _replies(self, level: int, requests: DataFrame) -> DataFrame:
+        """Answer the requests to one level: from their own sums at the last, and otherwise by asking the next."""
+
+        def add_up_and_answer(received: pa.Table) -> pa.Table:
+            _, sums, places = _added_up(received)
+            return _answers(received, sums[places])
+
+        def add_up_and_ask(received: pa.Table) -> pa.Table:
+            shingles, sums, _ = _added_up(received)
+            order = np.argsort(shingles)
+            return pa.table(self._requests(level + 1, received["bucket"][0].as_py(), shingles[order], sums[order]))
+
+        def pass_back(received: pa.Table, replies: pa.Table) -> pa.Table:
+            return _answers(received, _counts_of(from_lists(received["shingles"])[0], replies))
+
+        if level == self.n_levels - 1:
+            return self.grouped(requests, "bucket").applyInArrow(add_up_and_answer, _REPLIES)
+        requests = stored(requests)
+        asked = self.grouped(requests, "bucket").applyInArrow(add_up_and_ask, _REQUESTS.format("BIGINT"))
+        replies = self.grouped(stored_result(lambda: self._replies(level + 1, asked)), "sender")
+        return self.grouped(requests, "bucket").cogroup(replies).applyInArrow(pass_back, _REPLIES)
+
+
+def _added_up(received: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct shingles of some requests, the sums of their counts, and the place of each request's among them."""
+    encoded = from_lists(received["shingles"])[0].dictionary_encode()
+    places = encoded.indices.to_numpy()
+    sums = np.bincount(places, from_lists(received["counts"])[0].to_numpy()).astype(np.int64)
+    return encoded.dictionary.to_numpy(), sums, places
+
+
+def _answers(received: pa.Table, totals: np.ndarray) -> pa.Table:
+    """For each request, those of its shingles whose total is above 1, if any."""
+    shingles, lengths = from_lists(received["shingles"])
+    is_shared = totals > 1
+    n_shared = np.diff(offsets_of(is_shared)[offsets_of(lengths)])
+    lists = to_lists(shingles.filter(is_shared), n_shared), to_lists(totals[is_shared], n_shared)
+    return pa.table([received["sender"], *lists], ["sender", "shingles", "counts"]).filter(n_shared > 0)
+
+
+def _counts_of(shingles: np.ndarray | pa.Array, replies: pa.Table) -> np.ndarray:
+    """The corpus count of each shingle; one that the replies leave out occurs once."""
+    places = pc.index_in(shingles, from_lists(replies["shingles"])[0]).fill_null(-1).to_numpy()
+    return np.append(from_lists(replies["counts"])[0].to_numpy(), 1)[places]

@@ -1,6 +1,7 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode.
 
-Every stage takes what the one before it kept. All but the last return the columns that they were given.
+Every stage takes what the one before it kept. All but the last return the columns that they were given, whatever
+their names. Texts of any length are taken whole, and an empty table passes through as an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +13,14 @@ from themeloom.llm.jaccard import JaccardJoin
 from themeloom.llm.jobs import LEAST_QUALITY, read_corpus_table, standard_mix
 from themeloom.llm.mixing import take_copies
 from themeloom.llm.quality import QualityClassifier
-from themeloom.llm.repeats import RepeatFinder
-
-# Fifty words of prose, even if they are short ones.
-SHORTEST_PASSAGE_BYTES = 250
+from themeloom.llm.repeats import PASSAGE_BYTES, RepeatFinder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier fitted on them rejects, which includes all that are null or blank."""
+    """Drop the documents that a classifier fitted on them rejects, which includes all that are null or blank.
+
+    Repeated rows stay or go together, and a score exactly at the bar stays.
+    """
     (score,) = unused_names(docs, "quality")
     return QualityClassifier.fit(docs).score(docs, into=score).where(F.col(score) >= LEAST_QUALITY).drop(score)
 
@@ -30,19 +31,25 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every long passage that occurs twice, and drop the documents left blank. Null texts stay."""
-    cut = RepeatFinder(SHORTEST_PASSAGE_BYTES).remove(docs)
+    """Cut out every long passage that occurs twice, and drop the documents left blank. Null texts stay.
+
+    No occurrence is preferred: all go, also those of a repeated row.
+    """
+    cut = RepeatFinder(PASSAGE_BYTES).remove(docs)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as the standard mix says: not at all, once or twice. Null is a source too."""
+    """Take each document as often as the standard mix says: not at all, once or twice. Null is a source too.
+
+    A null or empty text has no words. Repeated rows draw the same key and are taken one after another.
+    """
     whole_rows = docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
     return take_copies(standard_mix(whole_rows)).select("row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its token ids and their number; a null or empty text has none."""
+    """Give every row, repeated or not, its token ids and their number; a null or empty text has none."""
     encoded = Tokenizer(spark).encode(docs.select("doc_id", "source", "text"))
     return encoded.select("doc_id", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
 

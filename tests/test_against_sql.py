@@ -7,6 +7,8 @@ from themeloom.jobs import JOBS
 from themeloom.plain_sql import has_plain_sql
 
 EXACT_JOBS = [name for name in JOBS if has_plain_sql(name)]
+# Value at risk needs more trading days than the awkward market has; test_portfolios gives it a longer one.
+SHORT_MARKET_JOBS = [name for name in EXACT_JOBS if name != "concept_value_at_risk"]
 
 
 @pytest.fixture(scope="module")
@@ -17,7 +19,7 @@ def sample_results(spark, data_root):
 @pytest.fixture(scope="module")
 def awkward_results(spark, awkward_dir):
     with hot_above(spark, 20):
-        return run_jobs(spark, EXACT_JOBS, awkward_dir)
+        return run_jobs(spark, SHORT_MARKET_JOBS, awkward_dir)
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
@@ -25,7 +27,7 @@ def test_on_sample_data(sample_results, data_root, name):
     assert_same_rows(sample_results[name].result(), run_sql(name, f"{data_root}/sf0.001"))
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
+@pytest.mark.parametrize("name", SHORT_MARKET_JOBS)
 def test_on_awkward_data_with_hot_keys(awkward_results, awkward_dir, name):
     expected = run_sql(name, awkward_dir)
     assert len(expected) > 0

@@ -1,11 +1,13 @@
-"""Baskets against the exact optimum, and value at risk against a case worked out by hand."""
+"""Baskets against the exact optimum, and value at risk against its SQL and a case worked out by hand."""
 
+from datetime import timedelta
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from tests.support import day, event, hot_above, quote, rows_of, run_sql, write_inputs
+from tests.awkward_data import SYMBOLS, awkward_tables
+from tests.support import assert_same_rows, day, event, hot_above, quote, rows_of, run_sql, write_inputs
 from themeloom.models.simplex import closest_mix, sparse_mix
 from themeloom.plans.portfolios import concept_tracking_baskets, concept_value_at_risk
 
@@ -69,6 +71,19 @@ def test_baskets_on_awkward_data_with_hot_keys(spark, awkward_dir):
         assert_sound_baskets(concept_tracking_baskets(spark, awkward_dir).toPandas(), awkward_dir)
 
 
+@pytest.mark.parametrize("hot_key_rows", [20, 200])
+def test_value_at_risk_on_a_longer_awkward_market_with_hot_keys(spark, tmp_path, hot_key_rows):
+    tables, gains = awkward_tables(), np.random.default_rng(0).standard_normal((50, 12))
+    for (week, stock), gain in np.ndenumerate(gains):
+        tables["stock_returns"].append(quote(day("01-03") + timedelta(weeks=week), SYMBOLS[stock], gain))
+    tables["membership_log"].append(event("short", SYMBOLS[1], "01-02", similarity=-0.5, seq=10**6))
+    data = write_inputs(tmp_path, **tables)
+    expected = run_sql("concept_value_at_risk", data)
+    assert True in expected["is_breach"].to_pylist()
+    with hot_above(spark, hot_key_rows):
+        assert_same_rows(concept_value_at_risk(spark, data).toArrow(), expected)
+
+
 def test_a_stock_counts_in_scenarios_before_it_joined_and_a_tie_is_no_breach(spark, tmp_path):
     log = [event("AI", "A", "01-01", similarity=0.25), event("AI", "B", "01-05", similarity=0.75)]
     log += [event("unpriced", "C", "01-05"), event("hedged", "A", "01-01"), event("hedged", "B", "01-01", "ADD", -0.5)]

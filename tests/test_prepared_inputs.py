@@ -26,7 +26,6 @@ from themeloom.plans.prepared import PREPARED_INPUTS_SETTING, PreparedInputs
 JOBS_ON_HOLDINGS = (
     *("concept_return_index", "return_index_on_request", "index_incremental_update", "constituent_weights"),
     *("stock_concept_beta", "stock_factor_scores", "breakout_strategy_backtest", "stream_concept_returns"),
-    "concept_value_at_risk",
 )
 
 

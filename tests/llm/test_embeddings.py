@@ -3,12 +3,17 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.brute_force import link_summary, table, with_clashing_columns
-from themeloom.llm.cover_tree import CoverTree, linked_nodes, point_pairs
+from tests.support import failing_first_attempts
+from themeloom.llm.cells import Cell, build_cells, crowns_of, open_tiles
+from themeloom.llm.cover_tree import CoverTree, chord, leaves_in_reach, linked_nodes, point_pairs
 from themeloom.llm.embeddings import CosineJoin
 from themeloom.llm.jobs import embedding_duplicates, read_corpus_table
+from themeloom.llm.upper_tree import UpperTree
+from themeloom.llm.workers import prepare_workers
 
 SCHEMA = "vec_id BIGINT, embedding ARRAY<DOUBLE>"
 
@@ -33,6 +38,14 @@ def links_between(vectors, threshold=0.95):
     return [(a, b) for (a, left), (b, right) in pairs if len(left) == len(right) and left @ right >= threshold]
 
 
+def descend(spark, points, reach, cell_bytes):
+    prepare_workers(spark)
+    rows = [(place.to_bytes(4), 1, point) for place, point in enumerate(points.tolist())]
+    items = table(spark, rows, "item BINARY, copies BIGINT, vector ARRAY<DOUBLE>")
+    descent = UpperTree(reach, cell_bytes, fan_out=8).descend(items, settle=False)
+    return descent, build_cells(descent, cell_bytes)
+
+
 def test_levels_are_nested_separated_and_halve_their_radius():
     tree, order = CoverTree.build(clusters(np.random.default_rng(1), 400, 4))
     assert sorted(order) == list(range(400))
@@ -53,6 +66,66 @@ def test_the_traversal_finds_each_close_pair_once(width, threshold):
     assert found == list(zip(*np.nonzero(left.points @ right.points.T >= threshold)))
 
 
+@pytest.mark.parametrize("width", [2, 5, 64])
+@pytest.mark.parametrize("threshold", [-0.5, 0.95, 0.9999, 1 - 1e-9])
+def test_the_buds_that_the_crowns_leave_open_hold_every_close_pair(width, threshold):
+    rng, reach, cells = np.random.default_rng(width), float(chord(threshold)), []
+    sides = [clusters(rng, n_points, width) for n_points in (300, 200)]
+    for tree, order in map(CoverTree.build, sides):
+        cells.append(Cell(pa.array(order), np.ones(len(order), int), tree))
+    open_buds = leaves_in_reach(*(cell.crown(reach).tree for cell in cells), reach)
+    left, right = (Cell.of_buds(cell.buds(reach).take(buds[::-1])) for cell, buds in zip(cells, open_buds))
+    found = []
+    for nodes in linked_nodes(left.tree, right.tree, threshold):
+        for a, b in point_pairs(left.tree, right.tree, nodes):
+            found += zip(left.items.take(a).to_pylist(), right.items.take(b).to_pylist())
+    assert sorted(found) == list(zip(*np.nonzero(sides[0] @ sides[1].T >= threshold)))
+
+
+def test_the_levels_above_the_cells_are_nested_and_halve_their_radius_too(spark):
+    points = clusters(np.random.default_rng(5), 2000, 6)
+    descent, cells = descend(spark, points, reach=0.05, cell_bytes=3000)
+    nodes, trees = {row.node: row for row in descent.nodes.collect()}, cells.toArrow()
+    children = {name: [] for name, node in nodes.items() if not node.is_rim}
+    for node in nodes.values():
+        if node.parent is not None and not node.is_rim:
+            children[node.parent].append((node.ball.centre, node.ball.radius))
+            assert node.half <= nodes[node.parent].half / 2
+    for name, balls in children.items():
+        assert all(math.dist(a, b) >= nodes[name].half * (1 - 1e-6) for (a, _), (b, _) in combinations(balls, 2))
+    for parent, cell in zip(trees["parent"].to_pylist(), map(Cell.read, trees["tree"])):
+        node, tops = nodes[parent], cell.tree.children(0)
+        children[node.parent if node.is_rim else parent] += zip(cell.tree.centres(tops).tolist(), cell.tree.radii[tops])
+        assert cell.tree.points.nbytes <= 3000
+        while node:
+            assert np.linalg.norm(cell.tree.points - node.ball.centre, axis=1).max() <= node.ball.radius + 1e-12
+            node = nodes.get(node.parent)
+    for name, balls in children.items():
+        centres, radii = zip(*balls)
+        assert nodes[name].ball.centre in centres and max(radii) <= nodes[name].half + 1e-6
+    assert len({node.half for node in nodes.values()}) >= 4
+    assert sum(len(tree["items"]) for tree in trees["tree"]) == len(points)
+
+
+def test_the_points_of_tight_clusters_move_in_step_with_the_rows(spark):
+    rng, reach = np.random.default_rng(6), float(chord(0.95))
+    for n_clusters in (100, 400):
+        centres = rng.normal(size=(n_clusters, 64)).repeat(20, axis=0)
+        points = unit(centres + rng.normal(size=centres.shape) / 20)
+        descent, cells = descend(spark, rng.permutation(points), reach, cell_bytes=1 << 17)
+        n_moved = "sum(size(left.items) + coalesce(array_size(right.items), 0))"
+        assert open_tiles(cells, descent.pairs, reach).selectExpr(n_moved).first()[0] < 2 * len(points)
+        n_cells, n_centres = crowns_of(cells, reach).selectExpr("count(*)", "sum(size(tree.items))").first()
+        assert n_cells >= len(points) / 256 and n_centres < 2 * n_clusters
+
+
+def test_groups_are_whole_although_every_storing_task_fails_once(spark):
+    vectors = clusters(np.random.default_rng(7), 200, 16).tolist()
+    with failing_first_attempts():
+        groups = CosineJoin(cell_bytes=4000).groups(table(spark, list(enumerate(vectors)), SCHEMA))
+    assert Counter(row[:3] for row in groups.collect()) == link_summary(range(200), links_between(vectors))
+
+
 @pytest.mark.parametrize("join", [CosineJoin(), CosineJoin(cell_bytes=2000, fan_out=4)])
 def test_groups_are_those_of_brute_force(spark, join):
     vectors = clusters(np.random.default_rng(2), 250, 6).tolist()

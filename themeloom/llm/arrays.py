@@ -46,3 +46,8 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]
     if isinstance(lists, pa.ChunkedArray):
         lists = lists.combine_chunks()
     return lists.flatten(), lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+
+
+def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One or more lists of the same length as the rows of a matrix."""
+    return from_lists(lists)[0].to_numpy().reshape(len(lists), -1)

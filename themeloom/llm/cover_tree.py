@@ -41,8 +41,8 @@ class CoverTree:
     n_children: np.ndarray
 
     @classmethod
-    def build(cls, points: np.ndarray) -> tuple["CoverTree", np.ndarray]:
-        """The tree, and the order into which it puts the points."""
+    def build(cls, points: np.ndarray, half: float = math.inf) -> tuple["CoverTree", np.ndarray]:
+        """The tree, and the order into which it puts the points. No child of the root is wider than `half`."""
         order = np.arange(len(points))
         extents, shapes = [(0, len(points))], []
         for node, (start, size) in enumerate(extents):
@@ -52,7 +52,7 @@ class CoverTree:
             members = points[order[start : start + size]]
             radius = float(chord((members @ members[0]).min()))
             if radius > ROUNDING:
-                children = _net(members, separation=2.0 ** (math.ceil(math.log2(radius)) - 1))
+                children = net(members, separation=min(half, 2.0 ** (math.ceil(math.log2(radius)) - 1)))
             else:
                 children = np.arange(size)
             order[start : start + size] = order[start + np.argsort(children, kind="stable")]
@@ -69,6 +69,46 @@ class CoverTree:
         """The children of one node."""
         return self.first_children[node] + np.arange(self.n_children[node])
 
+    def crown(self, radius: float) -> tuple["CoverTree", np.ndarray]:
+        """The tree down to its *buds*, the highest nodes within `radius`, in single precision; and those nodes."""
+        inner, buds = self._cut(radius)
+        nodes, bud_starts = np.union1d(inner, buds), self.starts[buds]
+        starts, ends = np.searchsorted(bud_starts, [self.starts[nodes], self.starts[nodes] + self.sizes[nodes]])
+        is_inner = self.radii[nodes] > radius
+        first_children = np.searchsorted(nodes, np.where(is_inner, self.first_children[nodes], nodes))
+        shapes = self.radii[nodes], first_children, np.where(is_inner, self.n_children[nodes], 1)
+        return CoverTree(self.centres(buds).astype(np.float32), starts, ends - starts, *shapes), buds
+
+    def subtrees(self, radius: float) -> tuple["CoverTree", np.ndarray, np.ndarray]:
+        """The buds' trees one after another, each numbered on its own; and how many points and nodes each has."""
+        inner, buds = self._cut(radius)
+        nodes = np.setdiff1d(np.arange(len(self.starts)), inner)
+        owners = np.searchsorted(self.starts[buds], self.starts[nodes], "right") - 1
+        nodes, n_nodes = nodes[np.argsort(owners, kind="stable")], np.bincount(owners)
+        numbers = np.zeros_like(self.starts)
+        numbers[nodes] = ranges(np.zeros_like(n_nodes), n_nodes)
+        starts = self.starts[nodes] - np.repeat(self.starts[buds], n_nodes)
+        shapes = self.radii[nodes], numbers[self.first_children[nodes]], self.n_children[nodes]
+        return CoverTree(self.points, starts, self.sizes[nodes], *shapes), self.sizes[buds], n_nodes
+
+    def grafted(self, n_points: np.ndarray, n_nodes: np.ndarray) -> "CoverTree":
+        """Make one tree of `subtrees`. Their roots are repeated after the new one, as siblings must be adjacent."""
+        roots = offsets_of(n_nodes)[:-1]
+        starts = self.starts + np.repeat(offsets_of(n_points)[:-1], n_nodes)
+        first_children = self.first_children + np.repeat(roots, n_nodes) + len(roots) + 1
+        columns = starts, self.sizes, self.radii, first_children, self.n_children
+        top = 0, len(self.points), 2.0, 1, len(roots)
+        return CoverTree(self.points, *(np.r_[value, column[roots], column] for value, column in zip(top, columns)))
+
+    def _cut(self, radius: float) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes above the buds, and the buds in the order of their points."""
+        levels = [np.zeros(1, int)]
+        while len(wide := levels[-1][self.radii[levels[-1]] > radius]):
+            levels.append(ranges(self.first_children[wide], self.n_children[wide]))
+        nodes = np.concatenate(levels)
+        buds = nodes[self.radii[nodes] <= radius]
+        return nodes[self.radii[nodes] > radius], buds[np.argsort(self.starts[buds])]
+
 
 def linked_nodes(left: CoverTree, right: CoverTree, threshold: float) -> Iterator[NodePairs]:
     """Pairs of nodes whose points all have a cosine of `threshold` or more. Each such pair of points is in one.
@@ -90,13 +130,30 @@ def linked_nodes(left: CoverTree, right: CoverTree, threshold: float) -> Iterato
                 pending.append((a[is_open], b[is_open]))
 
 
+def leaves_in_reach(left: CoverTree, right: CoverTree, reach: float) -> list[np.ndarray]:
+    """For each of two crowns, the rows of the leaves whose balls may come within `reach` of a leaf of the other."""
+    # Twice the greatest error of a squared distance in single precision.
+    reach += math.sqrt((left.points.shape[1] + 4) * 2.0**-22)
+    marks = np.zeros(len(left.starts), bool), np.zeros(len(right.starts), bool)
+    pending = [(np.zeros(1, int), np.zeros(1, int))]
+    while pending:
+        for a, b, cosines in _child_pairs(left, right, pending.pop(), reach):
+            distances, play = chord(cosines), left.radii[a] + right.radii[b] + ROUNDING
+            in_reach = distances - play <= reach
+            is_final = (left.sizes[a] == 1) & (right.sizes[b] == 1) | (distances + play <= reach)
+            marks[0][a[in_reach & is_final]] = marks[1][b[in_reach & is_final]] = True
+            if (is_open := in_reach & ~is_final).any():
+                pending.append((a[is_open], b[is_open]))
+    return [np.unique(ranges(tree.starts[marked], tree.sizes[marked])) for tree, marked in zip((left, right), marks)]
+
+
 def point_pairs(left: CoverTree, right: CoverTree, nodes: NodePairs) -> Iterator[NodePairs]:
     """The rows of all pairs of points in these pairs of nodes, in batches."""
     a, b = nodes
     return _products(left.starts[a], left.sizes[a], right.starts[b], right.sizes[b], left.points.shape[1])
 
 
-def _net(points: np.ndarray, separation: float) -> np.ndarray:
+def net(points: np.ndarray, separation: float) -> np.ndarray:
     """Go through the points; one that no earlier centre covers becomes a centre. Return each point's centre."""
     centres = np.full(len(points), -1)
     least_cosine, n_centres = 1 - separation**2 / 2, 0

@@ -1,14 +1,15 @@
 """Exact near-duplicate detection among embeddings, by dual traversal of a cover tree.
 
-The top of the tree is built and traversed with joins (see `upper_tree`). Below that, each *cell* has a subtree with
-halving radii (see `cover_tree`), and each pair of cells that the covering radii leave open is traversed in a task.
+Levels are nested and halve their radii from the root down. The top of the tree is built and traversed with joins (see
+`upper_tree`), the rest in tasks (see `cells` and `cover_tree`). Pairs of nodes are pruned on centres and radii alone,
+and points move only for the pairs that stay open.
 
-Pruning pays where the vectors have few intrinsic dimensions. Vectors spread evenly over many leave no pair of
-cells to prune, and the work is then quadratic, as for any exact method.
+The work is quadratic in the children of one node. Vectors spread evenly over many dimensions are nearly all children
+of the root, so nothing can be pruned among them, as for any exact method.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -18,18 +19,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from themeloom.llm.arrays import from_lists, offsets_of, ranges, to_lists
-from themeloom.llm.cover_tree import ROUNDING, CoverTree, chord, linked_nodes, point_pairs
+from themeloom.llm.cells import Cell, build_cells, open_tiles
+from themeloom.llm.cover_tree import ROUNDING, chord, linked_nodes, point_pairs
 from themeloom.llm.frames import stored
-from themeloom.llm.links import TALLY_SCHEMA, Tally, link_groups, named_pairs, tiles_of
+from themeloom.llm.links import TALLY_SCHEMA, Tally, link_groups, named_pairs
 from themeloom.llm.upper_tree import UpperTree
 from themeloom.llm.workers import prepare_workers
-from themeloom.scaling.runtime import spread
-
-_NODE_FIELDS = [field.name for field in fields(CoverTree)][1:]
-_CELL_SCHEMA = (
-    "node BIGINT, items ARRAY<BINARY>, copies ARRAY<BIGINT>, points ARRAY<DOUBLE>, starts ARRAY<BIGINT>, "
-    "sizes ARRAY<BIGINT>, radii ARRAY<DOUBLE>, first_children ARRAY<BIGINT>, n_children ARRAY<BIGINT>"
-)
 
 
 @dataclass(frozen=True)
@@ -38,7 +33,7 @@ class CosineJoin:
 
     A vector that is null, empty or zero, or has a null or non-finite component, is linked with nothing, and so
     are vectors of different lengths. Repeated rows are copies like any others. `cell_bytes`, the most that a cell
-    holds, and `fan_out`, the most centres among which a node above the cells is split, never change a result.
+    holds, and `fan_out`, the most children of a node that are split above the cells, never change a result.
     """
 
     threshold: float = 0.95
@@ -83,7 +78,7 @@ class CosineJoin:
         return named_pairs(tiles.mapInArrow(list_links, "a BINARY, b BINARY, cosine DOUBLE"), items)
 
     def _tiles(self, vectors: DataFrame, settle: bool) -> tuple[DataFrame, DataFrame, DataFrame, list[DataFrame]]:
-        """The rows with their items, the distinct items, the pairs of cells to traverse, and the settled tallies."""
+        """The rows with their items, the distinct items, the pairs of trees to traverse, and the settled tallies."""
         prepare_workers(vectors.sparkSession)
         raw = vectors.selectExpr("vec_id AS member", "CAST(embedding AS ARRAY<DOUBLE>) AS vector")
         members = stored(raw.mapInArrow(_unit_vectors, raw.withColumn("item", F.lit(None).cast("binary")).schema))
@@ -91,36 +86,18 @@ class CosineJoin:
         items = stored(members.where("item IS NOT NULL").groupBy("item").agg(*map(F.expr, summary)))
         tree = UpperTree(float(chord(self.threshold)), self.cell_bytes, self.fan_out)
         descent = tree.descend(items.drop("first"), settle)
-        cells = stored(spread(descent.placed, "node").groupBy("node").applyInArrow(_build_cell, _CELL_SCHEMA))
-        cells = cells.select("node", F.struct(*cells.columns[1:]))
-        alone = cells.join(descent.pairs.where("a = b").selectExpr("a AS node"), "node", "semi")
-        # A tile's work follows its bytes, so adaptive execution balances the tasks without another shuffle.
-        tiles = tiles_of(descent.pairs.where("a != b"), cells, alone).select("left", "right")
+        tiles = open_tiles(build_cells(descent, self.cell_bytes), descent.pairs, tree.reach)
         return members.drop("vector"), items, tiles, descent.tallies
 
 
-class _Cell:
-    """A stored cell: its tree, and the item and number of copies of each point."""
-
-    def __init__(self, cell: pa.StructScalar):
-        self.items, self.copies = cell["items"].values, cell["copies"].values.to_numpy()
-        points = cell["points"].values.to_numpy().reshape(len(self.items), -1)
-        self.tree = CoverTree(points, *(cell[name].values.to_numpy() for name in _NODE_FIELDS))
-
-    def n_rows(self, nodes: np.ndarray) -> np.ndarray:
-        """How many input rows each node stands for."""
-        before, starts = offsets_of(self.copies), self.tree.starts[nodes]
-        return before[starts + self.tree.sizes[nodes]] - before[starts]
-
-
-def _cell_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Cell, _Cell]]:
+def _cell_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Cell, Cell]]:
     for batch in batches:
         for left, right in zip(batch["left"], batch["right"]):
-            cell = _Cell(left)
-            yield cell, _Cell(right) if right.is_valid else cell
+            cell = Cell.read(left)
+            yield cell, Cell.read(right) if right.is_valid else cell
 
 
-def _tally(left: _Cell, right: _Cell, threshold: float) -> Tally:
+def _tally(left: Cell, right: Cell, threshold: float) -> Tally:
     """Count and group by whole nodes. Within one cell each link is met from both ends, and each point meets itself."""
     shift = 0 if left is right else len(left.items)
     tally = Tally(pa.concat_arrays([left.items[:shift], right.items]))
@@ -154,12 +131,3 @@ def _unit_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             digests.append(xxh3_128_digest(vector) if is_usable else None)
         columns = [batch["member"], to_lists(values, counts), pa.array(digests, pa.binary())]
         yield pa.record_batch(columns, ["member", "vector", "item"])
-
-
-def _build_cell(rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by("item")
-    tree, order = CoverTree.build(from_lists(rows["vector"])[0].to_numpy().reshape(len(rows), -1))
-    arrays = {"items": rows["item"].take(order).combine_chunks(), "copies": rows["copies"].to_numpy()[order]}
-    arrays |= {"points": tree.points.ravel(), **{name: getattr(tree, name) for name in _NODE_FIELDS}}
-    lists = {name: to_lists(array, [len(array)]) for name, array in arrays.items()}
-    return pa.table({"node": rows["node"][:1], **lists})

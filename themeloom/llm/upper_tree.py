@@ -1,29 +1,40 @@
 """The top of a cover tree over a table of unit vectors, built and traversed with joins.
 
-Every node that is too large for a task is split among a bounded number of its members; the leaves are *cells*. Each
-level of the traversal drops the pairs of nodes whose balls are too far apart, and settles those whose balls are so
-close that all their members are linked. A flood of near copies is therefore counted without comparing any two.
+Every node is centred on one of its members, and its children cover it within half its scale. A child that holds a
+good share of a large node becomes a node of this table in turn. The members of all other children are their parent's
+*rim*, and get their subtrees inside tasks (see `cells`).
+
+Each level of the traversal drops the pairs of nodes whose balls are too far apart, and settles those whose balls are
+so close that all their members are linked. A flood of near copies is therefore counted without comparing any two.
 """
 
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.llm.cover_tree import ROUNDING
-from themeloom.llm.frames import stored
+from themeloom.llm.arrays import to_matrix
+from themeloom.llm.cover_tree import ROUNDING, net
+from themeloom.llm.frames import stored, uniform
 from themeloom.scaling.runtime import spread
 
-# A core gets a node of its own from this share of a cell on.
-_LEAST_CORE = 1 / 16
+# A child is a node of its own if it has this many of the drawn members, and they stand for this share of a cell.
+_LEAST_DRAWN, _LEAST_SHARE = 4, 1 / 4
+_DRAWS_PER_CHILD = 32
+_TOTALS = "count(*) AS n", "sum(8L * size(vector)) AS n_bytes"
 
 
 @dataclass(frozen=True)
 class Descent:
-    """The items with their cell as `node`, the pairs (a, b) of cells left to traverse, and the settled tallies."""
+    """All `nodes` and rims, the items with their lowest one, the open `pairs` (a, b) of those, and the settled tallies.
+
+    A node has its `parent`, the item at its centre as `head`, its `ball`, and its children's scale, `half`.
+    """
 
+    nodes: DataFrame
     placed: DataFrame
     pairs: DataFrame
     tallies: list[DataFrame]
@@ -31,90 +42,86 @@ class Descent:
 
 @dataclass(frozen=True)
 class UpperTree:
-    """Links are at most `reach` long, a cell holds at most `cell_bytes`, and a split has `fan_out` centres at most."""
+    """Links are at most `reach` long. A node of more than `cell_bytes` gives up to `fan_out` children to this table."""
 
     reach: float
     cell_bytes: int
     fan_out: int
 
     def descend(self, items: DataFrame, settle: bool) -> Descent:
-        """Go down to the cells of (item, copies, vector). Without `settle`, every link is left to a pair of cells."""
-        members = items.selectExpr("*", "xxhash64(size(vector)) AS node", "CAST(NULL AS BIGINT) AS n_in_parent")
-        no_ball = F.expr("CAST(NULL AS STRUCT<centre: ARRAY<DOUBLE>, radius: DOUBLE>)")
-        pairs = members.selectExpr("node AS a", "node AS b").distinct()
-        pairs = pairs.withColumns({"ball_a": no_ball, "ball_b": no_ball})
-        is_settled = F.lit(settle) & F.coalesce(F.col("furthest") + ROUNDING <= self.reach, F.lit(False))
-        placed, tallies = [], []
-        for depth in count():
-            totals = F.expr("count(*) AS n"), F.expr("sum(8 * size(vector)) AS n_bytes")
-            sizes = members.groupBy("node", "n_in_parent").agg(*totals)
-            large = stored(sizes.where(f"n > 1 AND n_bytes > {self.cell_bytes}"))
-            placed.append(_plain(members.join(large, "node", "anti")))
-            if large.isEmpty():
-                return Descent(reduce(DataFrame.union, placed), pairs.select("a", "b"), tallies)
-            members, children = self._with_cores(*self._split(_plain(members), large, depth))
-            pairs = stored(self._child_pairs(pairs, children))
+        """Go down the levels of (item, copies, vector). Without `settle`, every link is left to an open pair.
+
+        Scales halve from 2, and nothing can be pruned inside half the reach, so there are about log2(4 / reach) levels.
+        """
+        members = items.selectExpr("xxhash64(size(vector)) AS node", "item", "copies", "vector")
+        root = "min(item) AS head", "struct(min_by(vector, item) AS centre, 2D AS radius) AS ball", *_TOTALS
+        level = members.groupBy("node").agg(*map(F.expr, root))
+        level = stored(level.selectExpr("*", "1D AS half", "bigint(NULL) AS parent", "false AS is_rim"))
+        pairs = level.selectExpr("node AS a", "node AS b", "ball AS ball_a", "ball AS ball_b")
+        is_settled = F.lit(settle) & (F.col("furthest") + ROUNDING <= self.reach)
+        nodes, placed, tallies = level, [], []
+        while True:
+            large = level.where(f"NOT is_rim AND n_bytes > {self.cell_bytes} AND 2 * ball.radius > {self.reach}D")
+            if large.isEmpty() or (centres := self._centres(members, large)).isEmpty():
+                return Descent(nodes, reduce(DataFrame.union, placed, members), pairs, tallies)
+            placed.append(members.join(centres, "node", "anti"))
+            members, level = _split(members, large, centres)
+            nodes, pairs = nodes.unionByName(level), stored(child_pairs(pairs, level, self.reach))
             if not (settled := pairs.where(is_settled)).isEmpty():
-                tallies.append(_tally_settled(settled, reduce(DataFrame.union, placed, _plain(members))))
+                tallies.append(_tally_settled(settled, reduce(DataFrame.union, placed, members)))
             pairs = pairs.where(~is_settled)
 
-    def _split(self, members: DataFrame, large: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
-        """Hand the members of each large node to the nearest of a few of them. Return them and the new nodes.
+    def _centres(self, members: DataFrame, large: DataFrame) -> DataFrame:
+        """Rows (node, item, vector) for the centres of the fullest children, from a net over a bounded draw."""
 
-        In many dimensions one centre can be the nearest to nearly all. A node that kept most of its parent is
-        therefore dealt out by hash, which keeps the depth logarithmic.
-        """
-        place = f"row_number() OVER (PARTITION BY node ORDER BY xxhash64(item, {depth}), item) AS place"
-        drawn = members.selectExpr("*", place).where(f"place <= {self.fan_out}").join(large, "node")
-        centres = (
-            drawn.where(f"place <= 2 * n_bytes DIV {self.cell_bytes} + 1")
-            .groupBy("node", "n", F.expr("coalesce(2 * n > n_in_parent, false) AS is_stuck"))
-            .agg(F.expr("collect_list(struct(xxhash64(node, place) AS child, vector)) AS centres"))
-        )
-        centres = stored(centres)
-        offers = f"transform(centres, centre -> struct({_distance('vector', 'centre.vector')} AS gap, centre.child))"
-        preference = "offer -> struct(IF(is_stuck, 0D, offer.gap), xxhash64(item, offer.child), offer)"
-        moved = stored(
-            spread(members, "item")
-            .join(centres, "node")
-            .withColumn("offer", F.expr(f"array_min(transform({offers}, {preference})).offer"))
-            .selectExpr("offer.child AS node", "item", "copies", "vector", "n AS n_in_parent", "offer.gap")
-        )
-        radii = moved.groupBy(F.col("node").alias("child")).agg(F.max("gap").alias("radius"))
-        children = centres.selectExpr("node", "inline(centres)").join(radii, "child")
-        return moved, stored(children.selectExpr("node", "child", "struct(vector AS centre, radius) AS ball"))
-
-    def _with_cores(self, members: DataFrame, children: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Where many members lie within half the reach of their centre, make this *core* a sibling of their node.
-
-        A single distant member would otherwise keep their ball wide. A core's ball lies around its mean, because
-        the means of two cores of the same near copies are much closer than any of their members.
-        """
-        is_close = F.col("gap") <= self.reach / 2
-        sizes = members.where(is_close).groupBy("node").agg(F.expr("sum(8 * size(vector)) AS n_bytes"))
-        cores = sizes.where(F.col("n_bytes") >= _LEAST_CORE * self.cell_bytes)
-        cores = stored(cores.selectExpr("node", "xxhash64(node, 0) AS core"))
-        if cores.isEmpty():
-            return members, children
-        members = members.join(cores, "node", "left").withColumn("core", F.when(is_close, F.col("core")))
-        inner = members.where("core IS NOT NULL")
-        means = inner.selectExpr("core", "posexplode(vector)").groupBy("core", "pos").agg(F.avg("col").alias("mean"))
-        means = stored(means.groupBy("core").agg(F.expr("sort_array(collect_list(struct(pos, mean))).mean AS centre")))
-        radii = inner.join(means, "core").groupBy("core").agg(F.expr(f"max({_distance('vector', 'centre')}) AS radius"))
-        siblings = children.join(cores.toDF("child", "core"), "child").join(means, "core").join(stored(radii), "core")
-        siblings = siblings.selectExpr("node", "core AS child", "struct(centre, radius) AS ball")
-        return members.withColumn("node", F.coalesce("core", "node")), stored(children.union(siblings))
-
-    def _child_pairs(self, pairs: DataFrame, children: DataFrame) -> DataFrame:
-        """One level of the dual traversal; a node that was not split stands for itself."""
-        pairs = pairs.selectExpr("a", "b", "ball_a", "ball_b", "a = b AS is_one_node")
-        for side in "ab":
-            pairs = spread(pairs.join(children.withColumnRenamed("node", side), side, "left"), "a", "b", "child")
-            replaced = {side: F.coalesce("child", side), f"ball_{side}": F.coalesce("ball", f"ball_{side}")}
-            pairs = pairs.withColumns(replaced).drop("child", "ball")
-        apart, play = F.expr(_distance("ball_a.centre", "ball_b.centre")), F.expr("ball_a.radius + ball_b.radius")
-        in_reach = F.expr("a = b") | (apart - play <= self.reach + ROUNDING)
-        return pairs.where("a <= b OR NOT is_one_node").where(in_reach).withColumn("furthest", apart + play)
+        def fullest(drawn: pa.Table) -> pa.Table:
+            drawn = drawn.sort_by([("is_head", "descending"), ("item", "ascending")])
+            points = to_matrix(drawn["vector"])
+            _, centres = np.unique(net(points, drawn["half"][0].as_py()), return_index=True)
+            counts = np.bincount((points @ points[centres].T).argmax(axis=1), minlength=len(centres))
+            least = max(_LEAST_DRAWN, _LEAST_SHARE * self.cell_bytes * len(drawn) / drawn["n_bytes"][0].as_py())
+            chosen = np.argsort(-counts, kind="stable")[: self.fan_out]
+            return drawn.select(["node", "item", "vector"]).take(centres[chosen[counts[chosen] >= least]])
+
+        is_drawn = uniform(F.col("item"), F.col("node")) * F.col("n") < _DRAWS_PER_CHILD * self.fan_out
+        drawn = members.join(large.drop("ball"), "node").withColumn("is_head", F.expr("item = head"))
+        drawn = drawn.where(is_drawn | F.col("is_head")).groupBy("node")
+        return stored(drawn.applyInArrow(fullest, "node BIGINT, item BINARY, vector ARRAY<DOUBLE>"))
+
+
+def child_pairs(pairs: DataFrame, children: DataFrame, reach: float) -> DataFrame:
+    """One level of the dual traversal, to `children` (parent, node, ball); a node without any stands for itself."""
+    pairs = pairs.selectExpr("a", "b", "ball_a", "ball_b", "a = b AS is_one_node")
+    for side in "ab":
+        named = children.selectExpr(f"parent AS {side}", "node AS child", "ball")
+        pairs = spread(pairs.join(named, side, "left"), "a", "b", "child")
+        replaced = {side: F.coalesce("child", side), f"ball_{side}": F.coalesce("ball", f"ball_{side}")}
+        pairs = pairs.withColumns(replaced).drop("child", "ball")
+    apart, play = F.expr(_distance("ball_a.centre", "ball_b.centre")), F.expr("ball_a.radius + ball_b.radius")
+    in_reach = F.expr("a = b") | (apart - play <= reach + ROUNDING)
+    return pairs.where("a <= b OR NOT is_one_node").where(in_reach).withColumn("furthest", apart + play)
+
+
+def _split(members: DataFrame, parents: DataFrame, centres: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Hand each member to the nearest of its node's `centres` if that covers it, and otherwise to the rim."""
+    centres = centres.selectExpr("node", "xxhash64(node, item) AS child", "item AS head", "vector AS centre")
+    choices = stored(centres.groupBy("node").agg(F.expr("collect_list(struct(child, centre)) AS choices")))
+    offers = f"transform(choices, choice -> struct({_distance('vector', 'choice.centre')} AS gap, choice.child))"
+    moved = stored(
+        members.join(choices, "node")
+        .join(parents.select("node", "half"), "node")
+        .selectExpr("*", f"inline(array(array_min({offers})))")
+        .selectExpr("IF(gap <= half, child, xxhash64(node)) AS node", "item", "copies", "vector", "gap")
+    )
+    totals = moved.groupBy(F.col("node").alias("child")).agg(*map(F.expr, ("max(gap) AS radius", *_TOTALS)))
+    children = centres.join(parents.select("node", "half"), "node")
+    rims = parents.selectExpr("node", "xxhash64(node) AS child", "head", "ball", "half")
+    level = children.unionByName(rims, allowMissingColumns=True).join(totals, "child").selectExpr(
+        *("node AS parent", "child AS node", "head", "n", "n_bytes", "centre IS NULL AS is_rim"),
+        "IF(centre IS NULL, ball, struct(centre, radius)) AS ball",
+        "IF(centre IS NULL, half, least(half, pow(2, ceil(log2(radius)))) / 2) AS half",
+    )
+    return moved.drop("gap"), stored(level)
 
 
 def _tally_settled(pairs: DataFrame, members: DataFrame) -> DataFrame:
@@ -129,9 +136,5 @@ def _tally_settled(pairs: DataFrame, members: DataFrame) -> DataFrame:
     return counts.union(ends.selectExpr("head_a", "head_b", "0L"))
 
 
-def _plain(members: DataFrame) -> DataFrame:
-    return members.select("node", "item", "copies", "vector")
-
-
 def _distance(left: str, right: str) -> str:
     return f"sqrt(aggregate(zip_with({left}, {right}, (x, y) -> x - y), 0D, (total, gap) -> total + gap * gap))"

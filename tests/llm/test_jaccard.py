@@ -172,3 +172,12 @@ def test_the_job_groups_every_document(spark, data_root):
     rows = near_duplicate_groups(spark, f"{data_root}/sf0.001", count_links=True).collect()
     assert Counter((row.doc_id, row.n_links, row.component_id) for row in rows) == expected
     assert Counter(near_duplicate_groups(spark, f"{data_root}/sf0.001").collect()) == Counter(row[:3] for row in rows)
+
+
+def test_tasks_follow_the_bytes_and_get_equally_many_packs(spark, monkeypatch):
+    monkeypatch.setattr(shingle_counts, "_BYTES_PER_PACK", 100)
+    texts = [f"text {number}" for number in range(4000)] + ["a flood of copies"] * 2000
+    counted = shingle_counts.shared_shingles(documents(spark, enumerate(texts)), 9599, 5, Fraction(0))
+    assert counted._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    loads = Counter(row.task for row in counted.selectExpr("spark_partition_id() AS task").collect())
+    assert len(loads) == 6 and loads.total() == 4001 and max(loads.values()) < 1.2 * min(loads.values())

@@ -28,8 +28,8 @@ from themeloom.scaling.runtime import shuffle_partitions
 _BYTES_PER_PACK = 2 << 20
 _PACKS_PER_TASK = 16
 _MOST_RECEIVERS = 2048
-_REQUESTS = "bucket BIGINT, sender BIGINT, shingles ARRAY<BIGINT>, counts ARRAY<{}>"
-_REPLIES = "sender BIGINT, shingles ARRAY<BIGINT>, counts ARRAY<BIGINT>"
+_REQUESTS = "bucket INT, sender INT, shingles ARRAY<BIGINT>, counts ARRAY<{}>"
+_REPLIES = "sender INT, shingles ARRAY<BIGINT>, counts ARRAY<BIGINT>"
 
 
 def shared_shingles(docs: DataFrame, n_bytes: int, width: int, least_share: Fraction) -> DataFrame:
@@ -40,9 +40,10 @@ def shared_shingles(docs: DataFrame, n_bytes: int, width: int, least_share: Frac
     `commonness` is the sum of their counts per shingle of the set; among edited copies, the original has the most.
     """
     n_packs = max(n_bytes // _BYTES_PER_PACK + 1, shuffle_partitions(docs.sparkSession))
-    packs = docs.groupBy(F.pmod(F.xxhash64(whole_text()), F.lit(n_packs)).alias("pack"))
-    texts = stored(packs.agg(F.explode(F.collect_set(whole_text())).alias("text")))
     network = _Network.of(n_packs, n_tasks=max(n_packs // _PACKS_PER_TASK, shuffle_partitions(docs.sparkSession)))
+    pack = F.pmod(F.xxhash64(whole_text()), F.lit(n_packs)).cast("int")
+    packed = _once_per_task(docs.select(pack.alias("pack"), whole_text().alias("text")))
+    texts = stored(_once_per_task(network.dealt(packed, "pack").sortWithinPartitions("pack")))
     frequencies = stored_result(lambda: network.frequencies(texts, width))
 
     def rank_shingles(rows: pa.Table, replies: pa.Table) -> pa.Table:
@@ -83,9 +84,13 @@ class _Network:
         n_levels = next(levels for levels in count(1) if _MOST_RECEIVERS**levels >= n_packs)
         return cls(next(fan_out for fan_out in count(1) if fan_out**n_levels >= n_packs), n_levels, n_tasks)
 
+    def dealt(self, rows: DataFrame, key: str) -> DataFrame:
+        """Deal packs or buckets in turn to as many tasks as their bytes call for; a hash would give some many more."""
+        return rows.repartitionById(self.n_tasks, key)
+
     def grouped(self, rows: DataFrame, key: str) -> GroupedData:
-        """Rows by their pack or bucket, in as many tasks as their bytes call for."""
-        return rows.repartition(self.n_tasks, key).groupBy(key)
+        """Rows by their pack or bucket."""
+        return self.dealt(rows, key).groupBy(key)
 
     def frequencies(self, texts: DataFrame, width: int) -> DataFrame:
         """Rows (sender, shingles, counts) that together give each pack the corpus counts above 1 of its shingles."""
@@ -103,8 +108,8 @@ class _Network:
         """Cut one sender's ascending shingles into a row for each bucket of a level."""
         unit, last_width = self.fan_out ** (self.n_levels - 1 - level), 2**62 // self.fan_out**self.n_levels + 1
         digits, lengths = np.unique(((shingles >> 2) + 2**61) // last_width // unit % self.fan_out, return_counts=True)
-        buckets = sender + (digits - sender // unit % self.fan_out) * unit
-        columns = [buckets, np.full(len(buckets), sender), to_lists(shingles, lengths), to_lists(counts, lengths)]
+        buckets = (sender + (digits - sender // unit % self.fan_out) * unit).astype(np.int32)
+        columns = [buckets, np.full_like(buckets, sender), to_lists(shingles, lengths), to_lists(counts, lengths)]
         return pa.record_batch(columns, ["bucket", "sender", "shingles", "counts"])
 
     def _replies(self, level: int, requests: DataFrame) -> DataFrame:
@@ -130,6 +135,19 @@ class _Network:
         return self.grouped(requests, "bucket").cogroup(replies).applyInArrow(pass_back, _REPLIES)
 
 
+def _once_per_task(texts: DataFrame) -> DataFrame:
+    """Drop the texts that a task has already seen, so that a flood of copies is thinned before it is shuffled."""
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        firsts, numbers = {}, count()
+        for batch in batches:
+            keys = (xxh3_128_digest(text.as_buffer()) for text in batch["text"])
+            is_first = [firsts.setdefault(key, number) == number for key, number in zip(keys, numbers)]
+            yield batch.filter(pa.array(is_first, pa.bool_()))
+
+    return texts.mapInArrow(first_copies, texts.schema)
+
+
 def _added_up(received: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct shingles of some requests, the sums of their counts, and the place of each request's among them."""
     encoded = from_lists(received["shingles"])[0].dictionary_encode()

@@ -15,8 +15,10 @@ from tests.llm.brute_force import (
     shingles_of,
     with_clashing_columns,
 )
-from themeloom.llm import set_relations, shingle_counts
+from tests.support import hot_above, settings
+from themeloom.llm import set_relations, set_tiles, shingle_counts
 from themeloom.llm.arrays import offsets_of
+from themeloom.llm.frames import stored
 from themeloom.llm.jaccard import JaccardJoin
 from themeloom.llm.jobs import near_duplicate_groups, read_corpus_table
 
@@ -132,6 +134,22 @@ def test_the_blocks_of_a_crowd_do_not_meet(spark):
     assert n_blocks > 80 and join._tiling.tiles(sets, join._tiling.crowds(sets)).count() < 3 * n_blocks
 
 
+def test_the_meetings_of_a_token_in_every_block_are_shared_among_tasks(spark):
+    lists = spark.range(200).selectExpr("7L AS token", "id AS block", "IF(id < 50, X'01', X'')", "10L", "20L")
+    with hot_above(spark, 100), settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = set_tiles._meetings(stored(lists)).selectExpr("a", "b", "spark_partition_id() AS task").collect()
+    assert sorted(row[:2] for row in rows) == [(a, b) for a in range(200) for b in range(200) if max(a, b) >= 50]
+    assert max(Counter(row.task for row in rows).values()) < 0.4 * len(rows)
+
+
+def test_groups_are_the_same_when_every_shared_token_is_hot(spark):
+    ids, texts = zip(*odd_corpus())
+    with hot_above(spark, 1):
+        rows = JaccardJoin(block_shingles=700).groups(documents(spark, zip(ids, texts))).collect()
+    expected = link_summary(ids, links_between([*map(shingles_of, texts)], 0.75))
+    assert Counter((row.doc_id, row.n_links, row.component_id) for row in rows) == expected
+
+
 @pytest.mark.parametrize("most_receivers", [64, 7, 3])
 def test_shingle_counts_are_the_same_through_any_number_of_levels(spark, monkeypatch, most_receivers):
     monkeypatch.setattr(shingle_counts, "_BYTES_PER_PACK", 1000)

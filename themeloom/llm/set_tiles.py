@@ -23,6 +23,7 @@ from themeloom.llm.frames import stored, stored_result
 from themeloom.llm.links import TALLY_SCHEMA, Tally, tiles_of
 from themeloom.llm.set_relations import Sets, similar_sets
 from themeloom.scaling.runtime import spread
+from themeloom.scaling.skew import crowded_keys, tiled_join
 
 # Up to this many blocks of one family, joining them pairwise costs less than connecting them first.
 _FEW_BLOCKS = 8
@@ -125,11 +126,7 @@ class Tiling:
         reach = f"(n_shared - position) * {numerator + denominator} DIV {numerator} - size"
         entries = sets.selectExpr("block", "crowd", "size", "n_shared", f"posexplode({prefix}) AS (position, token)")
         bounds = F.expr("min(size) AS size"), F.expr(f"max({reach}) AS reach")
-        lists = stored(entries.groupBy("token", "block", "crowd").agg(*bounds))
-        left, right = (lists.toDF("token", side, f"crowd_{side}", f"size_{side}", f"reach_{side}") for side in "ab")
-        # A block meets the crowds that have a token before their blocks, so those of one crowd are never paired.
-        met = left.where("size_a <= reach_a").join(right.select("token", "crowd_b").distinct(), "token")
-        met = met.where("crowd_a != crowd_b OR crowd_a = X''").join(right, ["token", "crowd_b"])
+        met = _meetings(stored(entries.groupBy("token", "block", "crowd").agg(*bounds)))
         within_reach = met.where("a != b AND size_a <= reach_b AND size_b <= reach_a")
         return within_reach.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
@@ -162,6 +159,19 @@ def _entry() -> Column:
     return F.struct(F.expr("-commonness AS rarity"), "item", "size", "copies", "tokens")
 
 
+def _meetings(lists: DataFrame) -> DataFrame:
+    """Join rows of (token, block, crowd, size, reach) by token, as sides a and b; never two of one crowd.
+
+    A token that many blocks hold is cut into a grid, so that no task makes all of its meetings.
+    """
+    left, right = (lists.toDF("token", side, f"crowd_{side}", f"size_{side}", f"reach_{side}") for side in "ab")
+    # A block meets the crowds that have a token before their blocks, so those of one crowd are never paired.
+    visits = left.where("size_a <= reach_a").join(right.select("token", "crowd_b").distinct(), "token")
+    visits = stored(visits.where("crowd_a != crowd_b OR crowd_a = X''"))
+    crowded = crowded_keys(visits, "token", "crowd_b"), crowded_keys(right, "token", "crowd_b")
+    return tiled_join(visits, right, crowded, (["a"], ["b"]))
+
+
 def _n_parts(sets: DataFrame, key: str, part_tokens: int) -> DataFrame:
     """The values of `key` whose sets need more than one part of this size, with their number of parts."""
     parts = sets.groupBy(key).agg(F.expr(f"sum(n_shared) DIV {part_tokens} + 1 AS {key}_parts"))

@@ -8,6 +8,7 @@ from types import UnionType
 from typing import Any, Literal, get_args, get_origin
 
 from themeloom.jobs import JOBS
+from themeloom.plans.loading import RETURNS_TABLE_SETTING, RETURNS_URL_SETTING
 from themeloom.plans.prepared import PREPARED_INPUTS_SETTING
 from themeloom.session import build_session
 from themeloom.sources import jdbc
@@ -27,6 +28,9 @@ def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser
         command.add_argument(
             "--append-to", nargs=2, metavar=("JDBC_URL", "TABLE"), help="append the result to a database table instead"
         )
+        command.add_argument(
+            "--returns-from", nargs=2, metavar=("JDBC_URL", "TABLE"), help="read stock returns from a database table"
+        )
         command.add_argument("--prepared", help="keep the reduced log and returns in this folder, for later jobs too")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
@@ -46,6 +50,8 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] =
     spark = build_session(f"themeloom {name}")
     if prepared:
         spark.conf.set(PREPARED_INPUTS_SETTING, prepared)
+    for setting, value in zip((RETURNS_URL_SETTING, RETURNS_TABLE_SETTING), options.pop("returns_from") or ()):
+        spark.conf.set(setting, value)
     result = jobs[name](spark, **options)
     if result_path:
         result.write.parquet(result_path)

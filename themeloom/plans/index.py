@@ -15,7 +15,14 @@ from themeloom.operators.calendars import Calendar
 from themeloom.operators.index import Alignment, Holdings, Index
 from themeloom.operators.returns import Market, between
 from themeloom.plans.heat import concept_heat_index
-from themeloom.plans.loading import load_exposures, load_holdings, load_index, load_market, load_quotes
+from themeloom.plans.loading import (
+    has_price_database,
+    load_exposures,
+    load_holdings,
+    load_index,
+    load_market,
+    load_quotes,
+)
 from themeloom.plans.stages import store_return_index
 from themeloom.plans.studies import answer_from_store
 from themeloom.scaling.runtime import concurrently, materialize
@@ -216,6 +223,8 @@ def index_incremental_update(
     notes each day's number of rows and last load time, and only the days on which those have changed are
     computed again. That includes the days which a wider period adds.
     """
+    if has_price_database(spark):
+        raise ValueError("an update needs the load time of every return, which a price database does not give")
     exposures = cache(partial(load_exposures, spark, data_dir, end))
     quotes = load_quotes(spark, data_dir, start, end)
     table = Warehouse(spark, output).dated("revised_index", REVISED_INDEX, "trade_date")

@@ -10,26 +10,47 @@ from themeloom.operators.heat import Band, HeatSeries
 from themeloom.operators.index import Alignment, Exposures, Holdings, Index
 from themeloom.operators.returns import Market
 from themeloom.plans.prepared import PreparedInputs
-from themeloom.scaling.runtime import concurrently
+from themeloom.scaling.runtime import concurrently, scratch_table
 from themeloom.schemas import HEAT_INDEX, RETURN_INDEX
+from themeloom.sources import jdbc
 from themeloom.sources.clustered import ClusteredTable
 from themeloom.sources.inputs import read_table
 from themeloom.sources.warehouse import Warehouse
 
+RETURNS_URL_SETTING, RETURNS_TABLE_SETTING = "spark.themeloom.returns.url", "spark.themeloom.returns.table"
+
 
 def load_members(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
     """The members of every concept on a date, by their latest event."""
     return membership.members(read_table(spark, data_dir, "membership_log"), as_of)
 
 
+def load_returns(
+    spark: SparkSession, data_dir: str, start: date | None, end: date | None, table: str = "stock_returns"
+) -> DataFrame:
+    """The return rows of a period. `stock_returns` comes from the session's price database if it names one.
+
+    That is read once into the shared folder, so all passes over the rows see the same prices and none asks again.
+    """
+    if table == "stock_returns" and has_price_database(spark):
+        connection, name = {"url": spark.conf.get(RETURNS_URL_SETTING)}, spark.conf.get(RETURNS_TABLE_SETTING, table)
+        return scratch_table(jdbc.read_returns(spark, connection, name, start, end))
+    return returns.between(read_table(spark, data_dir, table), start, end)
+
+
+def has_price_database(spark: SparkSession) -> bool:
+    """Whether the session takes stock returns from a database instead of the data folder."""
+    return bool(spark.conf.get(RETURNS_URL_SETTING, None))
+
+
 def load_quotes(spark: SparkSession, data_dir: str, start: date, end: date) -> DataFrame:
     """The usable return rows of a period."""
-    return returns.usable(returns.between(read_table(spark, data_dir, "stock_returns"), start, end))
+    return returns.usable(load_returns(spark, data_dir, start, end))
 
 
 def load_market(spark: SparkSession, data_dir: str, start: date, end: date, table: str = "stock_returns") -> Market:
     """The returns and trading days of a period."""
-    return Market.of(returns.between(read_table(spark, data_dir, table), start, end))
+    return Market.of(load_returns(spark, data_dir, start, end, table))
 
 
 def load_exposures(spark: SparkSession, data_dir: str, cutoff: date | None = None) -> Exposures:
@@ -44,9 +65,11 @@ def load_holdings(
 ) -> Holdings:
     """What every concept holds on the trading days of a period; from the prepared inputs if the session has any."""
     if prepared := PreparedInputs.of_session(spark, data_dir):
+        if has_price_database(spark):
+            raise ValueError("prepared inputs follow the files of a data folder, and cannot use a price database")
         return prepared.holdings(start, end, alignment)
     log = read_table(spark, data_dir, "membership_log")
-    return Holdings.of(log, read_table(spark, data_dir, "stock_returns"), start, end, alignment)
+    return Holdings.of(log, load_returns(spark, data_dir, start, end), start, end, alignment)
 
 
 def index_table(warehouse: Warehouse) -> ClusteredTable:

@@ -12,7 +12,7 @@ from themeloom.operators import merge
 from themeloom.operators.heat import Band
 from themeloom.operators.index import Holdings
 from themeloom.plans import stages
-from themeloom.plans.loading import index_table
+from themeloom.plans.loading import index_table, load_returns
 from themeloom.scaling.runtime import concurrently
 from themeloom.sources.folders import Folder
 from themeloom.sources.inputs import read_table
@@ -79,7 +79,7 @@ def full_refresh_run(
         return {"membership_log": stages.store_feed_events(responses, run_time, warehouse, mode)}
 
     def build_index() -> dict[str, DataFrame]:
-        holdings = Holdings.of(events, read_table(spark, data_dir, "stock_returns"), start, end, "anchored")
+        holdings = Holdings.of(events, load_returns(spark, data_dir, start, end), start, end, "anchored")
         return {"return_index": stages.store_return_index(holdings, warehouse)}
 
     def refresh_heat() -> dict[str, DataFrame]:

@@ -6,16 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from themeloom.defaults import PERIOD_END, PERIOD_START
 from themeloom.operators import returns
-from themeloom.plans.loading import load_market, load_quotes
-from themeloom.sources.inputs import read_table
+from themeloom.plans.loading import load_market, load_quotes, load_returns
 
 
 def returns_range_scan(
     spark: SparkSession, data_dir: str, *, start: date = PERIOD_START, end: date = PERIOD_END
 ) -> DataFrame:
     """Read the stock returns of a period as they were loaded, repeats and gaps included."""
-    in_period = returns.between(read_table(spark, data_dir, "stock_returns"), start, end)
-    return in_period.select("trade_date", "symbol", "pct_chg")
+    return load_returns(spark, data_dir, start, end).select("trade_date", "symbol", "pct_chg")
 
 
 def daily_returns(

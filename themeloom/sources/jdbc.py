@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from themeloom.schemas import LOG_WIDTHS
 
@@ -12,18 +12,23 @@ def read_returns(
     spark: SparkSession,
     connection: Mapping[str, str],
     table: str,
-    start: date,
-    end: date,
+    start: date | None,
+    end: date | None,
     columns: tuple[str, str, str] = ("trade_date", "symbol", "pct_chg"),
     max_connections: int = 16,
 ) -> DataFrame:
-    """A period of a price table whose date, stock and return are in `columns`, read in parallel."""
-    options = {**connection, **_range_options(columns[0], start, end, max_connections), "dbtable": table}
-    prices = spark.read.format("jdbc").options(**options).load()
+    """A period of a price table whose date, stock and return are in `columns`, read in parallel.
+
+    An end that is None is open; the read is then split between the dates that the table holds.
+    """
+    first, last = (start, end) if start and end else _date_span(spark, connection, table, columns[0])
+    split = _range_options(columns[0], start or first, end or last, max_connections) if first else {}
+    prices = spark.read.format("jdbc").options(**{**connection, **split, "dbtable": table}).load()
     prices = prices.select(*columns).toDF("trade_date", "symbol", "pct_chg")
     # Filtering before the cast lets the database do it, and the open end admits a time of day.
-    in_period = prices.where((prices.trade_date >= start) & (prices.trade_date < end + timedelta(days=1)))
-    return in_period.selectExpr("date(trade_date) AS trade_date", "symbol", "double(pct_chg) AS pct_chg")
+    prices = prices.where(prices.trade_date >= start) if start else prices
+    prices = prices.where(prices.trade_date < end + timedelta(days=1)) if end else prices
+    return prices.selectExpr("date(trade_date) AS trade_date", "symbol", "double(pct_chg) AS pct_chg")
 
 
 def append_rows(
@@ -37,6 +42,13 @@ def append_rows(
     rows.write.format("jdbc").options(**options, dbtable=table).mode("append").save()
 
 
+def _date_span(spark: SparkSession, connection: Mapping[str, str], table: str, column: str) -> Row:
+    """A table's first and last date, found by the database; two nulls if it has none."""
+    query = f"SELECT MIN({column}) AS first_day, MAX({column}) AS last_day FROM {table}"
+    span = spark.read.format("jdbc").options(**connection, query=query).load().toDF("first", "last")
+    return span.selectExpr("date(first)", "date(last)").first()
+
+
 def _range_options(column: str, start: date, end: date, max_connections: int) -> dict[str, str]:
     """Options that split a read by date, so that no single connection carries the whole period."""
     return {

@@ -11,10 +11,12 @@ import pytest
 
 from tests.all_pairs import linked_sets, themes
 from tests.support import day, event, quote, rows_of, write_inputs
+from themeloom.models import pearson
 from themeloom.models.correlated_groups import CorrelationSearch
 from themeloom.models.emerging import ThemeScreen
 from themeloom.operators.returns import Market
 from themeloom.plans.models import emerging_concepts
+from themeloom.scaling.runtime import spread
 
 N_EARLIER, N_RECENT = 100, 80
 DAYS = [day("09-01") + timedelta(offset) for offset in range(-N_EARLIER, N_RECENT)]
@@ -102,3 +104,28 @@ def test_a_crowd_larger_than_any_block_is_one_group_and_probes_notice_a_split(sp
     assert rows_of(groups) == [(f"{number:04d}", "0000") for number in range(500)]
     halves = groups.selectExpr("id", "IF(id < '0250', '0000', '0250') AS group")
     assert search.measured_recall(rows, halves) == pytest.approx(249 / 499)
+
+
+def test_more_stocks_put_no_more_copies_of_each_into_the_shuffle(spark, monkeypatch):
+    dealt = []
+    monkeypatch.setattr("themeloom.models.blocks.spread", lambda rows, key: dealt.append(rows) or spread(rows, key))
+    for n_stocks in (200, 2000):
+        matrix = np.random.default_rng(4).standard_normal((n_stocks, N_RECENT))
+        assert CorrelationSearch(block_size=16).groups(series_table(spark, matrix)).isEmpty()
+    few, many = dealt
+    assert many.count() == 10 * few.count()
+    assert "vector" not in many.columns
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.7, 0.9])
+def test_links_are_found_although_gaps_hide_most_of_a_series_variance(threshold):
+    random = np.random.default_rng(5)
+    matrix = random.standard_normal((600, N_RECENT))
+    matrix += (threshold / (1 - threshold)) ** 0.5 * random.standard_normal((300, N_RECENT)).repeat(2, axis=0)
+    for stock in range(0, 600, 2):
+        hidden = random.permutation(N_RECENT)[: random.integers(42)]
+        matrix[stock, hidden], matrix[stock + 1, hidden] = np.nan, random.normal(0, 30)
+        matrix[stock : stock + 2, hidden[::3]] = matrix[[stock + 1, stock]][:, hidden[::3]]
+    leaders = pearson.linked_leaders(matrix, threshold, 40)
+    a, b = np.nonzero(np.triu(pd.DataFrame(matrix.T).corr(min_periods=40).to_numpy() >= threshold, 1))
+    assert len(a) > 100 and (leaders[a] == leaders[b]).all()

@@ -36,7 +36,7 @@ class Blocking:
         """Blocks of twice the size, as far as a task can hold them."""
         return Blocking(self.n_vectors, min(2 * self.size, _LARGEST_BLOCK))
 
-    def blocks(self, vectors: DataFrame, divisions: range) -> GroupedData:
+    def blocks(self, vectors: DataFrame, divisions: range, keep_vector: bool = True) -> GroupedData:
         """The rows (id, vector, ...) grouped into blocks, once for each of the numbered divisions."""
         n_bits = self.n_bits
 
@@ -48,7 +48,8 @@ class Blocking:
                 yield batch.append_column("signatures", pa.array(list(signatures)))
 
         schema = f"{vectors.schema.toNullable().toDDL()}, signatures ARRAY<BIGINT>"
-        signed = materialize(vectors.mapInArrow(sign, schema))
+        signed = vectors.mapInArrow(sign, schema)
+        signed = materialize(signed if keep_vector else signed.drop("vector"))
         copies = signed.selectExpr("*", "posexplode(signatures) AS (division, signature)").drop("signatures")
         sizes = copies.groupBy("division", "signature").agg(F.expr(f"count(*) DIV {2 * self.size} + 1 AS n_parts"))
         copies = copies.join(scratch_table(sizes.where("n_parts > 1")), ["division", "signature"], "left")

@@ -1,8 +1,11 @@
 """The groups of series that high correlations connect, found without comparing all pairs.
 
-Series are dealt into blocks of bounded size by the signs of random projections, several times over, and compared
-exactly within each block. So every link is true, but one may be missed. How many are is measured: a few probes are
-compared with all series, and the dealing goes on until enough of their links lie within the groups found.
+Series are dealt into a few large cells by the signs of random projections, several times over. The task that holds a
+cell divides it again and again into small blocks in the same way, and compares exactly within each block. More series
+thus need more divisions within the tasks, but no more copies in the shuffle, until the cells reach their largest size.
+
+Every link is true, but one may be missed. How many are is measured: a few probes are compared with all series, and
+the dealing goes on until enough of their links lie within the groups found.
 """
 
 import math
@@ -22,6 +25,12 @@ from themeloom.scaling.runtime import scratch_table, send_with_tasks, spread
 
 send_with_tasks(pearson)
 
+_N_CELLS = 8
+# Above this mean size there are more cells. One with twice the mean is split.
+_LARGEST_CELL = 200_000
+# The probability that two series which barely link, and share a cell, meet in one of its blocks.
+_RECALL_IN_CELL = 0.9
+
 
 @dataclass(frozen=True)
 class CorrelationSearch:
@@ -45,19 +54,27 @@ class CorrelationSearch:
         """For rows of an id and an array of days, the (id, group) of the linked ones; a group is its least id."""
         rows = scratch_table(self._linkable(rows.toDF("id", "series")))
         n_series = rows.count()
-        n_parts, n_divisions, groups = n_series // self.block_size + 1, self.n_divisions(n_series), None
-        for first in range(0, n_parts if self.recall < 1 else 0, n_divisions):
-            links = self._links(Blocking(n_series, self.block_size).blocks(rows, range(first, first + n_divisions)))
+        n_parts, n_deals, groups = n_series // self.block_size + 1, self.n_deals(n_series), None
+        for first in range(0, n_parts if self.recall < 1 else 0, n_deals):
+            cells = self._cells(n_series).blocks(rows, range(first, first + n_deals), keep_vector=False)
+            links = self._links(cells, in_blocks=True)
             groups = connected_components(links if groups is None else links.union(groups)).toDF("id", "group")
             if self.measured_recall(rows, groups) >= self.recall:
                 return groups
-        everything = tiles(rows.withColumn("group", F.lit("")), F.lit(n_parts))
+        everything = tiles(rows.drop("vector").withColumn("group", F.lit("")), F.lit(n_parts))
         return connected_components(self._links(everything)).toDF("id", "group")
 
     def n_divisions(self, n_series: int) -> int:
+        """The independent divisions into blocks after which a bare link has met with the probability `recall`."""
+        meets = pearson.meeting_chance(self.threshold, Blocking(n_series, self.block_size).n_bits)
+        return pearson.n_tries(meets, self.recall)
+
+    def n_deals(self, n_series: int) -> int:
         """How often to deal, for two series without gaps that barely link to meet with the probability `recall`."""
-        meets = (1 - math.acos(self.threshold) / math.pi) ** Blocking(n_series, self.block_size).n_bits
-        return math.ceil(math.log1p(-self.recall) / math.log1p(-meets)) if max(meets, self.recall) < 1 else 1
+        cells = self._cells(n_series)
+        if cells.size == self.block_size:
+            return self.n_divisions(n_series)
+        return pearson.n_tries(_RECALL_IN_CELL * pearson.meeting_chance(self.threshold, cells.n_bits), self.recall)
 
     def measured_recall(self, rows: DataFrame, groups: DataFrame) -> float:
         """The share of the probes' links whose two ends are in one group; 1 if they have no link."""
@@ -86,16 +103,25 @@ class CorrelationSearch:
         rows = compute_once(rows, mean=F.expr("aggregate(known, 0D, (total, x) -> total + x) / size(known)"))
         return rows.selectExpr("id", "series", "transform(series, x -> coalesce(x - mean, 0D)) AS vector")
 
-    def _links(self, blocks: GroupedData) -> DataFrame:
-        """At most one link per series and block, which connect the same series as all links would."""
-        threshold, min_days = self.threshold, self.min_days
-
-        def connect(block: pa.Table) -> pa.Table:
-            leaders = pearson.linked_leaders(pearson.matrix_of(block["series"]), threshold, min_days)
-            led = np.flatnonzero(leaders != np.arange(len(block)))
-            return pa.table({"id": block["id"].take(led), "leader": block["id"].take(leaders[led])})
-
-        return blocks.applyInArrow(connect, "id STRING, leader STRING")
+    def _cells(self, n_series: int) -> Blocking:
+        return Blocking(n_series, max(min(math.ceil(n_series / _N_CELLS), _LARGEST_CELL), self.block_size))
+
+    def _links(self, cells: GroupedData, in_blocks: bool = False) -> DataFrame:
+        """At most one link per series and cell, which connect the same series as all links found there would."""
+        threshold, min_days, block_size = self.threshold, self.min_days, self.block_size
+
+        def connect(cell: pa.Table) -> pa.Table:
+            cell = cell.sort_by("id")
+            series = pearson.matrix_of(cell["series"])
+            if in_blocks:
+                seed = abs(cell["block"][0].as_py())
+                leaders = pearson.likely_leaders(series, threshold, min_days, block_size, _RECALL_IN_CELL, seed)
+            else:
+                leaders = pearson.linked_leaders(series, threshold, min_days)
+            led = np.flatnonzero(leaders != np.arange(len(cell)))
+            return pa.table({"id": cell["id"].take(led), "leader": cell["id"].take(leaders[led])})
+
+        return cells.applyInArrow(connect, "id STRING, leader STRING")
 
 
 def tiles(rows: DataFrame, n_parts: Column) -> GroupedData:

@@ -1,6 +1,7 @@
 """Pearson correlations of series with gaps. This runs inside tasks and needs only NumPy and Arrow."""
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,8 @@ import pyarrow as pa
 _ROWS_AT_A_TIME = 256
 # A series is flat on some days if less than this share of its squares there is variance; the rest is rounding.
 _LEAST_VARIATION = 1e-12
+# Per day, more than single precision can lose in the bound of a correlation.
+_ROUNDING = 1e-5
 
 
 def matrix_of(series: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -33,18 +36,39 @@ def correlations(left: np.ndarray, right: np.ndarray, min_days: int) -> Iterator
         yield rows, (n_days * (own @ right.T) - own_sums * other_sums) / np.sqrt(spreads)
 
 
+def meeting_chance(correlation: float, n_bits: int) -> float:
+    """The chance that two series without gaps lie on the same side of each of `n_bits` random planes."""
+    return (1 - math.acos(correlation) / math.pi) ** n_bits
+
+
+def n_tries(chance: float, wanted: float) -> int:
+    """How often to try something that has this chance, for it to succeed with the probability `wanted`."""
+    return math.ceil(math.log1p(-wanted) / math.log1p(-chance)) if max(chance, wanted) < 1 else 1
+
+
 def linked_leaders(series: np.ndarray, threshold: float, min_days: int) -> np.ndarray:
     """For each row, the first one that correlations of at least `threshold` lead to."""
-    leaders = np.arange(len(series))
-    for rows, values in correlations(series, series, min_days):
-        a, b = np.nonzero(values >= threshold)
-        a = rows[a]
-        while (differ := leaders[a] != leaders[b]).any():
-            a, b = leaders[a[differ]], leaders[b[differ]]
-            np.minimum.at(leaders, np.maximum(a, b), np.minimum(a, b))
-            while not np.array_equal(above := leaders[leaders], leaders):
-                leaders = above
-    return leaders
+    return _leaders(series, _units(series), [np.arange(len(series))], threshold, min_days)
+
+
+def likely_leaders(
+    series: np.ndarray, threshold: float, min_days: int, block_size: int, recall: float, seed: int
+) -> np.ndarray:
+    """`linked_leaders` from comparisons within blocks, in which a bare link meets with the probability `recall`."""
+    if len(series) <= 2 * block_size:
+        return linked_leaders(series, threshold, min_days)
+    units, random = _units(series), np.random.default_rng(seed)
+    n_bits = ((len(series) - 1) // block_size).bit_length()
+
+    def blocks() -> Iterator[np.ndarray]:
+        for _ in range(n_tries(meeting_chance(threshold, n_bits), recall)):
+            normals = random.standard_normal((units.shape[1], n_bits), dtype=np.float32)
+            signatures, order = (units @ normals > 0) @ (1 << np.arange(n_bits)), random.permutation(len(units))
+            order = order[np.argsort(signatures[order], kind="stable")]
+            for alike in np.split(order, np.flatnonzero(np.diff(signatures[order])) + 1):
+                yield from np.array_split(alike, len(alike) // (2 * block_size) + 1)
+
+    return _leaders(series, units, blocks(), threshold, min_days)
 
 
 def pair_totals(series: np.ndarray, left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[float, int]:
@@ -56,6 +80,64 @@ def pair_totals(series: np.ndarray, left: np.ndarray, right: np.ndarray, min_day
     return total, count
 
 
+def _leaders(
+    series: np.ndarray, units: np.ndarray, blocks: Iterable[np.ndarray], threshold: float, min_days: int
+) -> np.ndarray:
+    """For each row, the first one that the links within these blocks of row numbers lead to."""
+    leaders, gaps = np.arange(len(series)), np.isnan(series)
+    gaps &= ~gaps.all(axis=0)
+    n_gaps = gaps.sum(axis=1)
+    for block in blocks:
+        # The bound spares a series with many gaps nothing. In front, these few make up one side of the comparison.
+        block = block[np.argsort(-n_gaps[block], kind="stable")]
+        for left, right in _open_pairs(units[block], gaps[block], leaders[block], threshold, min_days):
+            left, right = block[left], block[right]
+            for rows, values in correlations(series[left], series[right], min_days):
+                a, b = np.nonzero(values >= threshold)
+                leaders = _joined(leaders, left[rows[a]], right[b])
+    return leaders
+
+
+def _open_pairs(
+    units: np.ndarray, gaps: np.ndarray, leaders: np.ndarray, threshold: float, min_days: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Two lists of row numbers at a time, between which lie all links of rows that have different leaders.
+
+    If the k gaps of one unit vector hide the share g of another's squares, at least 1 - g (1 + k / min_days) of its
+    variance is left on the shared days, and the shift of its mean adds at most g k / (2 min_days) to the covariance.
+    With both allowed for, the dot product of two linked series reaches the threshold.
+    """
+    missing = gaps.sum(axis=1, keepdims=True) / max(min_days, 1)
+    allowance, squares = gaps * (threshold * (1 + missing) + missing / 2).astype(np.float32), np.square(units)
+    own, other = np.hstack([units, squares, allowance]), np.hstack([units, allowance, squares])
+    for first in range(0, len(units), _ROWS_AT_A_TIME):
+        bounds = own[first : first + _ROWS_AT_A_TIME] @ other[first:].T
+        a, b = np.divmod(np.flatnonzero(bounds >= threshold - _ROUNDING * units.shape[1]), bounds.shape[1])
+        is_open = (a < b) & (leaders[first + a] != leaders[first + b])
+        if is_open.any():
+            yield first + np.flatnonzero(np.bincount(a[is_open])), first + np.flatnonzero(np.bincount(b[is_open]))
+
+
+def _joined(leaders: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The leaders after each row of `a` is linked to its row of `b`."""
+    while (differ := leaders[a] != leaders[b]).any():
+        a, b = leaders[a[differ]], leaders[b[differ]]
+        np.minimum.at(leaders, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(above := leaders[leaders], leaders):
+            leaders = above
+    return leaders
+
+
+def _units(series: np.ndarray) -> np.ndarray:
+    """The centred series at length 1, in single precision."""
+    units = np.empty(series.shape, np.float32)
+    for first in range(0, len(series), _ROWS_AT_A_TIME):
+        centred, _ = _centred(series[first : first + _ROWS_AT_A_TIME])
+        lengths = np.linalg.norm(centred, axis=1, keepdims=True)
+        units[first : first + _ROWS_AT_A_TIME] = centred / np.where(lengths > 0, lengths, 1)
+    return units
+
+
 def _centred(series: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The series less their means and with 0 in the gaps, and 1 wherever they have a value."""
     has_value = (~np.isnan(series)).astype(float)

@@ -1,12 +1,15 @@
 """Exchange formats give back exactly what went in."""
 
 import csv
+import gzip
 import json
+from datetime import timedelta
 from unittest.mock import MagicMock
 
 from tests.awkward_data import NAMES
-from tests.support import day, rows_of, write_inputs
+from tests.support import assert_matches_sql, day, event, plan_of, rows_of, write_inputs
 from themeloom.plans.catalog import catalog_csv_load
+from themeloom.plans.index import index_input_panels
 from themeloom.sources import charts, jdbc, panels, typed_panels
 from themeloom.sources.warehouse import Warehouse
 
@@ -42,6 +45,21 @@ def test_a_panel_from_another_tool_is_read_by_its_header(spark, tmp_path):
     assert rows == [("PM2.5", DAYS[0], 1.5), ("a,b", DAYS[0], None)]
 
 
+def test_input_panels_hold_every_cell_compressed_and_are_totalled_without_a_row_per_cell(spark, tmp_path):
+    log = [event("AI", f"S{n:03d}", DAYS[0] + timedelta(n), similarity=0.25) for n in range(300)]
+    data = write_inputs(tmp_path, membership_log=log)
+    totals = index_input_panels(spark, data, output=f"{tmp_path}/output")
+    assert "Generate" not in plan_of(totals) and "Exchange" not in plan_of(totals)
+    assert_matches_sql(totals, "index_input_panels", data)
+
+    stored = [file.read_bytes() for file in tmp_path.glob("output/exposures_panels/*/part-*")]
+    text = b"".join(map(gzip.decompress, stored)).decode()
+    header, *lines = csv.reader(text.splitlines())
+    assert list(map(json.loads, header[1:])) == [["AI", row["symbol"]] for row in log]
+    assert lines == [[str(row["event_date"]), *["0.25"] * n, *[""] * (300 - n)] for n, row in enumerate(log, 1)]
+    assert sum(map(len, stored)) < len(text) / 20
+
+
 def test_pivot_and_unpivot_are_inverses(spark):
     rows = spark.createDataFrame(LONG_ROWS, "concept STRING, trade_date DATE, weighted_return DOUBLE")
     wide = typed_panels.pivot_panel(rows, "concept", "weighted_return", NAMES)

@@ -19,7 +19,7 @@ from themeloom.operators.calendars import Calendar
 from themeloom.operators.membership import PAIR, exposure_intervals
 from themeloom.operators.returns import Market
 from themeloom.operators.vectors import dense_vectors
-from themeloom.scaling.runtime import concurrently, materialize, scratch_table, spread
+from themeloom.scaling.runtime import concurrently, materialize, scratch_table
 from themeloom.scaling.skew import HotKeys, salted_join, summarize_by_key
 
 Alignment = Literal["anchored", "asof"]
@@ -228,10 +228,7 @@ def with_enough_members(index: DataFrame, more_than: int = 10) -> DataFrame:
 
 
 def exposure_vectors(intervals: DataFrame, dates: Calendar) -> DataFrame:
-    """Per concept and stock, its `exposures` on each of the dates; null before its first event."""
-    first, stop = dates.day_from("valid_from"), dates.day_from("valid_to")
-    run = F.struct(first.alias("first"), (stop - first).alias("length"), "exposure")
-    unknown = "array_repeat(double(NULL), runs[0].first)"
-    known = "flatten(transform(runs, run -> array_repeat(run.exposure, run.length)))"
-    runs = spread(intervals.groupBy(*PAIR).agg(F.sort_array(F.collect_list(run)).alias("runs")), *PAIR)
-    return runs.selectExpr(*PAIR, f"concat({unknown}, {known}) AS exposures")
+    """Per concept and stock, its `exposures` in turn, and as `first_days` the number of the date that each begins."""
+    runs = intervals.select(*PAIR, F.struct(dates.day_from("valid_from").alias("first_day"), "exposure").alias("run"))
+    runs = runs.groupBy(*PAIR).agg(F.expr("sort_array(collect_list(run)) AS runs"))
+    return runs.selectExpr(*PAIR, "runs.exposure AS exposures", "runs.first_day AS first_days")

@@ -183,14 +183,17 @@ def index_input_panels(
     """Publish the returns and exposures behind the index as wide CSV panels, and total what they hold by month.
 
     Returns have a row per trading day and a column per stock. Exposures have a row per event date of the whole
-    log, and a column per membership whose heading is the JSON list of its concept and stock.
+    log, and a column per membership whose heading is the JSON list of its concept and stock. The files are
+    compressed with gzip, since most lines of exposures nearly repeat the one before.
     """
     warehouse = Warehouse(spark, output)
 
     def publish(matrix: str, series: DataFrame, dates: Calendar, n_series: int, names: str) -> DataFrame:
-        path = warehouse.export(f"{matrix}_panels", partial(panels.write_csv_panels, series, dates.days, n_series))
-        totals = panels.monthly_totals(panels.read_csv_panels(spark, path))
-        keys = f"'{matrix}' AS matrix_name", f"{names}[0] AS concept", f"{names}[1] AS symbol"
+        layout = {"series_per_panel": panels.widest_panel(len(dates)), "compressed": True}
+        write = partial(panels.write_csv_panels, series, dates.days, n_series, **layout)
+        stored = panels.read_csv_panels(spark, warehouse.export(f"{matrix}_panels", write), wide=True)
+        totals = panels.monthly_totals(stored.withColumn("names", F.expr(f"transform(names, name -> {names})")))
+        keys = f"'{matrix}' AS matrix_name", "name[0] AS concept", "name[1] AS symbol"
         return totals.selectExpr(*keys, *totals.columns[1:])
 
     def publish_returns() -> DataFrame:
@@ -201,7 +204,8 @@ def index_input_panels(
     def publish_exposures() -> DataFrame:
         intervals = materialize(membership.exposure_intervals(read_table(spark, data_dir, "membership_log")))
         dates, n_series = Calendar.of(intervals, "valid_from"), intervals.where("valid_to IS NULL").count()
-        series = index.exposure_vectors(intervals, dates).selectExpr("to_json(array(concept, symbol))", "exposures")
+        series = index.exposure_vectors(intervals, dates)
+        series = series.selectExpr("to_json(array(concept, symbol))", "exposures", "first_days")
         return publish("exposures", series, dates, n_series, "from_json(name, 'ARRAY<STRING>')")
 
     returns, exposures = concurrently(spark, publish_returns, publish_exposures)

@@ -1,69 +1,143 @@
 """Wide CSV tables: one row per date, the date first, then one column per concept or stock."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
+from pyarrow import csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from themeloom.functions.evaluation import literal_array
-from themeloom.scaling.runtime import spread
+from themeloom.scaling.runtime import shuffle_partitions
 
 _CSV_FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
 _CSV_HEADER = rf"\A(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*+"
+_TOTALS = "month_end DATE, n_values BIGINT, n_missing BIGINT, value_sum DOUBLE"
+_MOST_COLUMNS, _MOST_CELLS = 1000, 2_000_000
+
+
+def widest_panel(n_dates: int) -> int:
+    """The most series that a panel with this many rows should hold."""
+    return max(min(_MOST_CELLS // max(n_dates, 1), _MOST_COLUMNS), 1)
 
 
 def write_csv_panels(
-    series: DataFrame, dates: Sequence[date], n_series: int, path: str, series_per_panel: int = 200
+    series: DataFrame,
+    dates: Sequence[date],
+    n_series: int,
+    path: str,
+    series_per_panel: int = 200,
+    compressed: bool = False,
 ) -> None:
     """Write rows of a name and an array of values as CSV files, one per panel; `dates` label the arrays.
 
+    A series that seldom changes may list only its changes. A third column then has the number of the date from which
+    each value holds, and the cells before the first are empty.
+
     A DataFrame column per series would pull every name into one schema. Instead the series are dealt to
-    panels by hash, and each panel, which is of bounded size, is laid out by one task.
+    panels by hash, and each panel, which is of bounded size, is laid out by one task. It gets a folder of its own,
+    for which Spark sorts the text. `compressed` panels are gzip files in one folder, and need no such sort.
     """
-    n_panels = max(math.ceil(n_series / series_per_panel), 1)
-    columns = series.toDF("name", "cells").select(
-        F.pmod(F.xxhash64("name"), F.lit(n_panels)).alias("panel"),
-        F.expr("""concat('"', replace(name, '"', '""'), '"') AS heading"""),
+    n_panels, labels = max(math.ceil(n_series / series_per_panel), 1), [str(day).encode() for day in dates]
+    first_days = ["first_days"] * (len(series.columns) > 2)
+    columns = series.toDF("name", "cells", *first_days).select(
+        F.pmod(F.xxhash64("name"), F.lit(n_panels)).cast("int").alias("panel"),
+        F.expr("""binary(concat('"', replace(name, '"', '""'), '"')) AS heading"""),
         "cells",
+        *first_days,
     )
-    header = "concat_ws(',', 'trade_date', columns.heading)"
-    cells = "transform(columns, column -> coalesce(string(column.cells[day_no]), ''))"
-    body = f"transform(dates, (day, day_no) -> concat_ws(',', day, {cells}))"
-    panels = (
-        spread(columns, "panel")
-        .groupBy("panel")
-        .agg(F.expr("sort_array(collect_list(struct(heading, cells))) AS columns"))
-        .withColumn("dates", literal_array(dates, "STRING"))
-        .selectExpr("panel", f"concat_ws('\\n', {header}, {body}) AS text")
-    )
-    panels.write.partitionBy("panel").text(path)
 
+    def lay_out(panel: pa.Table) -> pa.Table:
+        panel = panel.sort_by("heading")
+        cells = panel["cells"].combine_chunks()
+        texts = cells.flatten().cast(pa.binary()).fill_null(b"").to_numpy(zero_copy_only=False)
+        places = cells.value_parent_indices().to_numpy()
+        if first_days:
+            days = panel["first_days"].combine_chunks().flatten().to_numpy()
+        else:
+            days = np.arange(len(places)) - np.searchsorted(places, places)
+        order = np.argsort(days, kind="stable")
+        ends = np.searchsorted(days[order], np.arange(len(labels) + 1)).tolist()
+        row = np.full(len(panel), b"", object)
+        pieces, line = [b"trade_date,", b",".join(panel["heading"].fill_null(b"").to_pylist())], b",".join(row)
+        for label, first, stop in zip(labels, ends, ends[1:]):
+            if first < stop:
+                changes = order[first:stop]
+                row[places[changes]] = texts[changes]
+                line = b",".join(row.tolist())
+            pieces += b"\n", label, b",", line
+        return pa.table({"panel": panel["panel"][:1], "text": [b"".join(pieces)]})
 
-def read_csv_panels(spark: SparkSession, path: str) -> DataFrame:
-    """The (name, trade_date, value) of every CSV panel in a folder, named by its header."""
+    dealt = columns.repartitionById(min(n_panels, shuffle_partitions(series.sparkSession)), "panel")
+    dealt = dealt.withColumn("cells", F.col("cells").cast("ARRAY<STRING>"))
+    panels = dealt.groupBy("panel").applyInArrow(lay_out, "panel INT, text BINARY").selectExpr("panel", "string(text)")
+    if compressed:
+        panels.drop("panel").write.option("maxRecordsPerFile", 1).text(path, compression="gzip")
+    else:
+        panels.write.partitionBy("panel").text(path)
+
+
+def read_csv_panels(spark: SparkSession, path: str, wide: bool = False) -> DataFrame:
+    """The (name, trade_date, value) of every CSV panel in a folder, named by its header.
+
+    With `wide`, a panel stays one row: the `names` of its series, and the lines under its header as `body`.
+    """
     files = spark.read.schema("text STRING").text(path, wholetext=True, recursiveFileLookup=True)
     header = F.regexp_extract("text", _CSV_HEADER, 0)
     unquoted = """field -> IF(startswith(field, '"'),
                               replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+    panels = files.select(
+        F.regexp_extract_all(F.concat(F.lit(","), header), F.lit(f",({_CSV_FIELD})")).alias("fields"),
+        F.substr(F.col("text").cast("binary"), F.octet_length(header) + 1).alias("body"),
+    ).selectExpr(f"transform(slice(fields, 2, size(fields)), {unquoted}) AS names", "body")
+    if wide:
+        return panels
     return (
-        files.select(
-            F.regexp_extract_all(F.concat(F.lit(","), header), F.lit(f",({_CSV_FIELD})")).alias("fields"),
-            F.split(F.substr("text", F.length(header) + 1), r"\r?\n").alias("lines"),
-        )
-        .selectExpr(f"transform(fields, {unquoted}) AS names", "lines")
-        .selectExpr("names", "explode_outer(lines) AS line")
+        panels.select("names", F.explode_outer(F.split(F.col("body").cast("string"), r"\r?\n")).alias("line"))
         .selectExpr("names", "split(line, ',') AS cells")
         .selectExpr("names", "try_cast(cells[0] AS DATE) AS trade_date", "cells")
         .selectExpr("names", "trade_date", "posexplode_outer(cells) AS (position, cell)")
         .where("position > 0")
-        .selectExpr("names[position] AS name", "trade_date", "double(nullif(cell, '')) AS value")
+        .selectExpr("names[position - 1] AS name", "trade_date", "double(nullif(cell, '')) AS value")
     )
 
 
-def monthly_totals(cells: DataFrame) -> DataFrame:
-    """Control totals of `read_csv_panels`, for each series and month with a value."""
-    months = cells.groupBy("name", F.last_day("trade_date").alias("month_end"))
-    totals = "count(value) AS n_values", "count_if(value IS NULL) AS n_missing", "sum(value) AS value_sum"
-    return months.agg(*map(F.expr, totals)).where("n_values > 0")
+def monthly_totals(panels: DataFrame) -> DataFrame:
+    """Control totals of the wide form of `read_csv_panels`, for each column and month with a value.
+
+    A panel holds all cells of its series, so the task that reads it also totals it. The `names` may be of any type.
+    """
+
+    def total(names: pa.Array, body: pa.Buffer) -> pa.RecordBatch:
+        types = {"date": pa.date32()} | {str(place): pa.float64() for place in range(len(names))}
+        table = csv.read_csv(
+            pa.BufferReader(body),
+            csv.ReadOptions(column_names=list(types), use_threads=False, block_size=body.size + 1),
+            convert_options=csv.ConvertOptions(column_types=types, null_values=[""]),
+        )
+        cells = pa.concat_arrays([chunk for column in table.columns[1:] for chunk in column.chunks])
+        values = cells.fill_null(0).to_numpy().reshape(len(names), -1).T
+        has_value = cells.is_valid().to_numpy(zero_copy_only=False).reshape(len(names), -1).T
+        month_of_row = table["date"].to_numpy().astype("datetime64[M]")
+        months, n_rows = np.unique(month_of_row, return_counts=True)
+        counts, sums = (
+            np.stack([matrix[month_of_row == month].sum(axis=0) for month in months], axis=1)
+            for matrix in (has_value, values)
+        )
+        column, month = filled = np.nonzero(counts)
+        month_ends = (months + 1).astype("datetime64[D]") - 1
+        totals = {"n_values": counts[filled], "n_missing": n_rows[month] - counts[filled], "value_sum": sums[filled]}
+        return pa.record_batch({"name": names.take(column), "month_end": month_ends[month], **totals})
+
+    def total_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for names, body in zip(batch["names"], batch["body"]):
+                if len(names) and body.as_buffer().size > len("\r\n"):
+                    yield total(names.values, body.as_buffer())
+
+    name = StructField("name", panels.schema.toNullable()["names"].dataType.elementType)
+    return panels.mapInArrow(total_all, StructType([name, *StructType.fromDDL(_TOTALS)]))

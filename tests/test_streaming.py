@@ -85,6 +85,13 @@ def test_a_batch_of_one_row_opens_only_its_own_partition_of_the_history(spark, t
     assert others and catch_up_with(rows[table][:1])
 
 
+def test_a_batch_writes_about_one_file_per_bucket_and_not_one_per_task_and_bucket(spark, tmp_path):
+    land(tmp_path, "membership_log", [event(f"c{n % 7}", f"S{n // 7}", "01-02") for n in range(2100)])
+    assert stream_membership_state(spark, str(tmp_path), output=f"{tmp_path}/output").count() == 300
+    files = list(tmp_path.glob("output/live_memberships/*/*/*.parquet"))
+    assert len(files) < len({file.parent for file in files}) + int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_a_large_batch_reads_no_earlier_announcement(spark, tmp_path):
     def announce(numbers):
         land(tmp_path, "membership_log", [event(f"c{n % 50}", f"S{n}", "01-02") for n in numbers])

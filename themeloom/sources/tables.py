@@ -51,9 +51,19 @@ class _Table:
         self.folder.publish(staged, name)
 
     def _save(self, rows: DataFrame, path: str) -> None:
-        rows = rows.hint("rebalance", *self.divide_by) if self.divide_by else rows
+        rows = self._by_folder(rows) if self.divide_by else rows
         rows.write.partitionBy(*self.divide_by).parquet(path)
 
+    def _by_folder(self, rows: DataFrame) -> DataFrame:
+        """Bring each folder's rows together, or every task would write a file into every folder.
+
+        Spark ignores the hint without adaptive execution, which it turns off for the batches of a stateful stream.
+        Ranges do the same there: a small folder gets one task, and a large one several.
+        """
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+            return rows.hint("rebalance", *self.divide_by)
+        return rows.repartitionByRange(*self.divide_by, F.xxhash64(*rows.columns))
+
     def _notes(self, name: str) -> dict:
         return self.folder.read_json(f"{name}/{_NOTES}") if self.folder.has(f"{name}/{_NOTES}") else {}
 

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from themeloom.graphs.network import Network
+from themeloom.operators.merge import union_batches
 from themeloom.scaling.runtime import concurrently, materialize, scratch_table, spread
 from themeloom.scaling.series import SeriesScan
-from themeloom.scaling.skew import HotKeys
+from themeloom.scaling.skew import HotKeys, deal, lookup_join
 
 _WALKS_PER_SWEEP = 32
+# Up to these numbers, the members of a concept and the concepts of a stock are held as one array.
+_MOST_LISTED_MEMBERS, _MOST_LISTED_CONCEPTS = 4096, 64
 
 
 def suggest_concepts(network: Network, n_suggestions: int = 10, max_error: float = 0.01) -> DataFrame:
@@ -23,26 +26,29 @@ def suggest_concepts(network: Network, n_suggestions: int = 10, max_error: float
     of them in a larger network. Steps are drawn by hashing, so a rerun gives the same result. Popularity
     breaks ties and fills short lists.
     """
-    sizes = network.edges.groupBy("concept").agg(F.expr("count(*) AS size"))
+    concepts = _concepts(network.edges.groupBy("concept").agg(F.expr("count(*) AS size")))
     degrees = network.edges.groupBy("symbol").agg(F.expr("count(*) AS degree"))
-    edges, by_popularity = concurrently(
-        sizes.sparkSession,
-        lambda: materialize(_numbered(network, network.join_both(sizes, degrees))),
-        lambda: _by_popularity(sizes),
+    edges = scratch_table(_numbered(network, network.join_both(concepts.drop("rank"), degrees)))
+    members, busy_stocks = concurrently(
+        edges.sparkSession,
+        lambda: scratch_table(_with_concept_lists(edges)),
+        lambda: HotKeys.find(edges, "symbol", fan_out=_WALKS_PER_SWEEP),
     )
     # One more of the most popular concepts for each that the stock has leaves enough that it lacks.
     ranks = f"sequence(IF(concept_no = 1, 1, concept_no + {n_suggestions}), concept_no + {n_suggestions})"
     popular = edges.selectExpr("symbol", f"explode({ranks}) AS rank")
-    popular = popular.join(by_popularity, "rank").selectExpr("symbol", "concept", "0 AS visits", "rank")
-    place = "row_number() OVER (PARTITION BY symbol ORDER BY visits + tie_break DESC, concept) AS place"
+    popular = popular.join(concepts, "rank").selectExpr("symbol", "code", "0 AS visits", "rank")
+    place = "row_number() OVER (PARTITION BY symbol ORDER BY visits + tie_break DESC, code) AS place"
     tally, walks = popular, range(_WALKS_PER_SWEEP)
     while True:
-        ends = _walk_ends(edges, walks).selectExpr("*", "1 AS visits", "bigint(NULL) AS rank")
+        ends = _walk_ends(members, walks).selectExpr("*", "1 AS visits")
+        rows = union_batches(ends, tally, edges.selectExpr("symbol", "code", "true AS is_known"))
+        rows = deal(rows, busy_stocks, by=["code"])
         tally = scratch_table(
-            ends.unionByName(tally)
-            .groupBy("symbol", "concept")
-            .agg(F.expr("sum(visits) AS visits"), F.expr("min(rank) AS rank"))
-            .join(network.edges, ["symbol", "concept"], "left_anti")
+            rows.groupBy(*rows.drop("visits", "rank", "is_known").columns)
+            .agg(F.expr("sum(visits) AS visits"), F.expr("min(rank) AS rank"), F.expr("count(is_known) AS n_known"))
+            .where("n_known = 0")
+            .select("symbol", "code", "visits", "rank")
         )
         listed = tally.withColumn("tie_break", F.expr("coalesce(0.5D / rank, 0D)")).selectExpr("*", place)
         listed = materialize(listed.where(f"place <= {n_suggestions}").join(degrees, "symbol"))
@@ -50,7 +56,7 @@ def suggest_concepts(network: Network, n_suggestions: int = 10, max_error: float
         error = listed.selectExpr("coalesce(avg(sqrt(visits) / degree), 0D)").first()[0] / walks.stop
         if error <= max_error:
             score = f"(visits + tie_break) / degree / {walks.stop} AS score"
-            return listed.selectExpr("symbol", "place", "concept", score)
+            return lookup_join(listed, concepts, "code").selectExpr("symbol", "place", "concept", score)
         walks = range(walks.stop, walks.stop * math.ceil((error / max_error) ** 2))
 
 
@@ -60,33 +66,60 @@ def _numbered(network: Network, edges: DataFrame) -> DataFrame:
     return SeriesScan(["concept"], totals={"concept_no": F.lit(1)}).over(edges, network.common_stocks)
 
 
-def _by_popularity(sizes: DataFrame) -> DataFrame:
-    concepts = materialize(sizes.selectExpr("'all' AS list", "concept", "-size AS minus_size"))
-    scan = SeriesScan(["minus_size", "concept"], totals={"rank": F.lit(1)})
-    return scan.over(concepts, HotKeys.find(concepts, "list")).select("rank", "concept")
+def _concepts(sizes: DataFrame) -> DataFrame:
+    """Add each concept's `rank` by popularity, and a `code` that sorts like its name and travels in its place."""
+    coded = SeriesScan(["concept"], totals={"code": F.lit(1)}).over_all(sizes.withColumn("minus_size", -F.col("size")))
+    ranked = SeriesScan(["minus_size", "concept"], totals={"rank": F.lit(1)}).over_all(coded)
+    return scratch_table(ranked.drop("minus_size"))
+
+
+def _with_concept_lists(edges: DataFrame) -> DataFrame:
+    """Give each edge the `codes` of all its stock's concepts, in the order of their numbers, unless they are many."""
+    has_few = F.col("degree") <= _MOST_LISTED_CONCEPTS
+    all_of_stock = "PARTITION BY symbol ORDER BY concept_no ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    listed = edges.where(has_few).selectExpr("*", f"collect_list(code) OVER ({all_of_stock}) AS codes")
+    return union_batches(listed, edges.where(~has_few))
 
 
 def _walk_ends(edges: DataFrame, numbers: range) -> DataFrame:
-    """One (symbol, concept) per walk. The join keys include an edge number, so hubs cause no skew."""
+    """One (symbol, code) per walk.
+
+    A step is a lookup in an array, so most walks end in the task in which they began. Only a step out of a large
+    concept or a common stock is a join. Its keys include an edge number, so hubs cause no skew.
+    """
 
     def another(number: str, count: str, draw: str) -> str:
         """Any of `count` edges but the one that the walk came by."""
         return f"({number} + pmod({draw}, greatest({count} - 1, 1))) % {count} + 1 AS {number}"
 
-    each_walk = f"explode(sequence({numbers.start}, {numbers.stop - 1})) AS walk"
-    walks = spread(edges.where("size > 1"), "concept", "symbol").selectExpr("*", each_walk)
-    # The walks of one sweep visit the members at even distances, which wastes none on needless repeats.
-    sweep_start = f"pmod(xxhash64(symbol, concept, walk DIV {_WALKS_PER_SWEEP}), size)"
-    evenly = f"{sweep_start} + walk * greatest(size DIV {_WALKS_PER_SWEEP}, 1)"
-    to_member = walks.selectExpr(
-        "symbol AS origin",
-        "concept",
-        another("member_no", "size", evenly),
-        "xxhash64(symbol, concept, walk) AS draw",
+    def to_member(starts: DataFrame, *keep: str) -> DataFrame:
+        walks = starts.selectExpr("*", f"explode(sequence({numbers.start}, {numbers.stop - 1})) AS walk")
+        # The walks of one sweep visit the members at even distances, which wastes none on needless repeats.
+        sweep_start = f"pmod(xxhash64(symbol, concept, walk DIV {_WALKS_PER_SWEEP}), size)"
+        evenly = f"{sweep_start} + walk * greatest(size DIV {_WALKS_PER_SWEEP}, 1)"
+        draw = "xxhash64(symbol, concept, walk) AS draw"
+        return walks.selectExpr("symbol AS origin", another("member_no", "size", evenly), draw, *keep)
+
+    member = ("symbol", "degree", "concept_no", "codes")
+    small = spread(edges.where(f"size BETWEEN 2 AND {_MOST_LISTED_MEMBERS}"), "concept")
+    rosters = small.groupBy("concept", "size").agg(
+        F.sort_array(F.collect_list(F.struct("member_no", *member))).alias("roster")
     )
-    members = edges.where("degree > 1").select("concept", "member_no", "symbol", "degree", "concept_no")
-    to_concept = to_member.join(members, ["concept", "member_no"]).selectExpr(
-        "origin", "symbol", another("concept_no", "degree", "draw")
+    looked_up = to_member(rosters.selectExpr("*", "inline(roster)"), "roster")
+    looked_up = looked_up.selectExpr("origin", "draw", "get(roster, int(member_no) - 1) AS member")
+
+    large = edges.where(f"size > {_MOST_LISTED_MEMBERS}")
+    joined = to_member(spread(large, "concept", "symbol"), "code")
+    joined = joined.join(large.select("code", "member_no", *member).hint("shuffle_hash"), ["code", "member_no"])
+
+    to_concept = (
+        looked_up.select("origin", "draw", *(f"member.{column}" for column in member))
+        .union(joined.select("origin", "draw", *member))
+        .selectExpr("origin", "symbol", "degree", "codes", another("concept_no", "degree", "draw"))
     )
-    ends = to_concept.join(edges.select("symbol", "concept_no", "concept"), ["symbol", "concept_no"])
-    return ends.selectExpr("origin AS symbol", "concept")
+    near = to_concept.where(f"degree BETWEEN 2 AND {_MOST_LISTED_CONCEPTS}")
+    near = near.selectExpr("origin", "get(codes, int(concept_no) - 1) AS code").where("code IS NOT NULL")
+    is_common = F.col("degree") > _MOST_LISTED_CONCEPTS
+    exits = edges.where(is_common).select("symbol", "concept_no", "code").hint("shuffle_hash")
+    far = to_concept.where(is_common).join(exits, ["symbol", "concept_no"])
+    return near.union(far.select("origin", "code")).withColumnRenamed("origin", "symbol")

@@ -13,7 +13,7 @@ from themeloom.operators.merge import union_batches
 from themeloom.operators.records import reject_where
 from themeloom.scaling.runtime import materialize
 from themeloom.scaling.series import SeriesScan
-from themeloom.scaling.skew import lookup_join
+from themeloom.scaling.skew import HotKeys, lookup_join, summarize_by_key
 from themeloom.schemas import LOG_WIDTHS
 
 EVENT_KEY = ("concept", "symbol", "event_date", "status")
@@ -21,6 +21,8 @@ EVENT_VALUES = ("symbol_name", "similarity")
 EVENT_COLUMNS = ("symbol", "symbol_name", "event_date", "similarity", "concept", "status")
 # Up to 2 ** 12 neighbouring positions of a source share one offset.
 _STRETCH_BITS = 12
+# Events are dealt to tasks in this many lots, which are few enough for every task to count.
+_N_LOTS = 1 << 16
 
 
 def next_seq(log: DataFrame) -> int:
@@ -112,22 +114,31 @@ def rebuild_effects(kept: DataFrame, archive: DataFrame, as_of: date) -> DataFra
 
 
 def compact(log: DataFrame) -> DataFrame:
-    """One row per dated event, with its last reported values and when and how often it was seen."""
+    """One row per dated event, with its last reported values and when and how often it was seen.
+
+    An event's copies lie far apart, one in each refresh, so merging them while reading would fill a task with
+    nearly all that it reads. They are brought together first, except in the lots that have very many rows.
+    """
     rows = log.where("event_date IS NOT NULL").withColumn("status", canonical_status())
-    copies = rows.selectExpr("*", "updated_at AS first_seen", "updated_at AS last_seen", "1 AS n_copies")
+    rows = rows.withColumn("lot", F.pmod(F.xxhash64(*EVENT_KEY), F.lit(_N_LOTS)))
     merged = [
         F.expr("max_by(similarity, seq) AS similarity"),
         F.expr("min(first_seen) AS first_seen"),
         F.expr("max(last_seen) AS last_seen"),
         F.expr("sum(n_copies) AS n_copies"),
     ]
-    # Aggregating text forces a sort. As a key, the name lets the copies collapse by hashing first.
-    return (
-        copies.groupBy(*EVENT_KEY, "symbol_name")
-        .agg(F.expr("max(seq) AS seq"), *merged)
-        .groupBy(*EVENT_KEY)
-        .agg(F.expr("max_by(symbol_name, seq) AS symbol_name"), *merged)
-    )
+
+    def merge_copies(lots: DataFrame) -> DataFrame:
+        # Aggregating text forces a sort. As a key, the name lets the copies collapse by hashing first.
+        return (
+            lots.selectExpr("*", "updated_at AS first_seen", "updated_at AS last_seen", "1 AS n_copies")
+            .groupBy(*EVENT_KEY, "lot", "symbol_name")
+            .agg(F.expr("max(seq) AS seq"), *merged)
+            .groupBy(*EVENT_KEY, "lot")
+            .agg(F.expr("max_by(symbol_name, seq) AS symbol_name"), *merged)
+        )
+
+    return summarize_by_key(rows, HotKeys.find(rows, "lot"), merge_copies).drop("lot")
 
 
 def concept_extents(log: DataFrame) -> DataFrame:

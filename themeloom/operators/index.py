@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from themeloom.operators import returns as stock_returns
 from themeloom.operators.calendars import Calendar
-from themeloom.operators.membership import PAIR, exposure_intervals
+from themeloom.operators.membership import PAIR, exposure_intervals, with_exposure
 from themeloom.operators.returns import Market
 from themeloom.operators.vectors import dense_vectors
 from themeloom.scaling.runtime import concurrently, materialize, scratch_table
@@ -48,19 +48,21 @@ class Exposures:
     common_stocks: HotKeys
 
     @classmethod
-    def of(cls, log: DataFrame, cutoff: date | None = None) -> "Exposures":
-        """The exposures up to `cutoff`. The log is read once, into a checkpoint without its copies."""
-        # Undated and later rows only show that their concept exists. They collapse into one row without a stock.
-        counts = (F.col("event_date") <= cutoff) if cutoff else F.isnotnull("event_date")
-        symbol, day = F.when(counts, F.col("symbol")), F.when(counts, F.col("event_date")).otherwise(date(1970, 1, 1))
-        history = exposure_intervals(log.withColumns({"symbol": symbol, "event_date": day}))
-        history = materialize(history.select("concept", "symbol", "exposure", "valid_from", "valid_to"))
+    def of(cls, log: DataFrame, cutoff: date | None = None, history: DataFrame | None = None) -> "Exposures":
+        """The exposures up to `cutoff`. The log is read once, into a checkpoint without its copies.
+
+        A caller that has stored the log's `pair_history` up to `cutoff` passes it, and only the concepts are read.
+        """
+        if history is None:
+            history = names = materialize(_intervals_and_concepts(log, cutoff))
+        else:
+            history, names = with_exposure(history), scratch_table(log.select("concept").distinct())
         events = history.where("symbol IS NOT NULL")
         intervals = events.where("exposure != 0")
         hot = concurrently(
             log.sparkSession, *(partial(HotKeys.find, intervals, key, fan_out=_ROWS_PER_INTERVAL) for key in PAIR)
         )
-        return cls(intervals, history.select("concept").distinct(), events.select("valid_from"), *hot)
+        return cls(intervals, names.select("concept").distinct(), events.select("valid_from"), *hot)
 
     def only(self, names: DataFrame) -> "Exposures":
         """The same for just the concepts that are named. The event dates remain those of the whole log."""
@@ -74,6 +76,14 @@ class Exposures:
         return replace(self, intervals=self.intervals.withColumns(ends))
 
 
+def _intervals_and_concepts(log: DataFrame, cutoff: date | None) -> DataFrame:
+    # Undated and later rows only show that their concept exists. They collapse into one row without a stock.
+    counts = (F.col("event_date") <= cutoff) if cutoff else F.isnotnull("event_date")
+    symbol, day = F.when(counts, F.col("symbol")), F.when(counts, F.col("event_date")).otherwise(date(1970, 1, 1))
+    intervals = exposure_intervals(log.withColumns({"symbol": symbol, "event_date": day}))
+    return intervals.select("concept", "symbol", "exposure", "valid_from", "valid_to")
+
+
 @dataclass(frozen=True)
 class Holdings:
     """What each concept holds on each trading day of a market, and the days on which that is refreshed, if not all."""
@@ -84,16 +94,24 @@ class Holdings:
 
     @classmethod
     def of(
-        cls, log: DataFrame, returns: DataFrame, start: date | None, end: date | None, alignment: Alignment
+        cls,
+        log: DataFrame,
+        returns: DataFrame,
+        start: date | None,
+        end: date | None,
+        alignment: Alignment,
+        history: DataFrame | None = None,
     ) -> "Holdings":
         """Lay the log's exposures over the trading days from `start` to `end`.
 
         With "asof", a day sees every event up to that day. With "anchored", holdings are refreshed
         only on trading days of the period on which any concept has an event: weekend events and
-        earlier history wait for the next such day.
+        earlier history wait for the next such day. `history` is that of `Exposures.of`.
         """
         quotes = stock_returns.between(returns, start, end)
-        exposures, market = concurrently(log.sparkSession, lambda: Exposures.of(log, end), lambda: Market.of(quotes))
+        exposures, market = concurrently(
+            log.sparkSession, lambda: Exposures.of(log, end, history), lambda: Market.of(quotes)
+        )
         return cls.aligned(exposures, market, alignment)
 
     @classmethod
@@ -142,7 +160,9 @@ class Holdings:
 
     def priced_spans(self) -> DataFrame:
         """The spans with the array `returns` of their days."""
-        return self.attach(self.spans, self.market.vectors(), "returns")
+        vectors = self.market.vectors()
+        # Large concepts are summed apart from the others, and each side would build all the arrays for itself.
+        return self.attach(self.spans, materialize(vectors) if self.exposures.large_concepts else vectors, "returns")
 
     def per_concept(self, spans: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply `summarize`, which expands spans to days and aggregates them within each concept.

@@ -61,7 +61,12 @@ def pair_history(log: DataFrame, cutoff: date | None = None) -> DataFrame:
 
 def exposure_intervals(log: DataFrame, cutoff: date | None = None) -> DataFrame:
     """Validity intervals of `exposure`: the similarity while the net count is positive, else 0."""
-    history = pair_history(log, cutoff).drop("by_never_removed", "by_latest")
+    return with_exposure(pair_history(log, cutoff))
+
+
+def with_exposure(history: DataFrame) -> DataFrame:
+    """The `exposure_intervals` of a `pair_history`."""
+    history = history.drop("by_never_removed", "by_latest")
     return history.selectExpr("*", "IF(net_count > 0, similarity, 0D) AS exposure")
 
 

@@ -18,9 +18,13 @@ def member_list(member: str, name: str) -> list[Column]:
     ]
 
 
-def states_on(log: DataFrame, dates: Calendar) -> DataFrame:
-    """The pair states that are valid on at least one of the dates: all that the maps need of the log."""
-    history = pair_history(log, max(dates.days, default=date.min))
+def states_on(log: DataFrame, dates: Calendar, history: DataFrame | None = None) -> DataFrame:
+    """The pair states that are valid on at least one of the dates: all that the maps need of the log.
+
+    A caller that has stored the log's `pair_history` up to the last date passes it.
+    """
+    if history is None:
+        history = pair_history(log, max(dates.days, default=date.min))
     return history.where(dates.day_from("valid_from") < dates.day_from("valid_to")).select(
         *PAIR, "valid_from", "valid_to", "by_never_removed", "by_latest"
     )

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from themeloom import schemas
 from themeloom.defaults import PERIOD_END, PERIOD_START, RUN_TIME
-from themeloom.operators import merge
+from themeloom.operators import membership, merge
 from themeloom.operators.heat import Band
 from themeloom.operators.index import Holdings
 from themeloom.plans import stages
 from themeloom.plans.loading import index_table, load_returns
-from themeloom.scaling.runtime import concurrently
+from themeloom.scaling.runtime import concurrently, scratch_table
 from themeloom.sources.folders import Folder
 from themeloom.sources.inputs import read_table
 from themeloom.sources.tables import AppendTable, VersionedTable
@@ -79,16 +79,19 @@ def full_refresh_run(
         return {"membership_log": stages.store_feed_events(responses, run_time, warehouse, mode)}
 
     def build_index() -> dict[str, DataFrame]:
-        holdings = Holdings.of(events, load_returns(spark, data_dir, start, end), start, end, "anchored")
+        holdings = Holdings.of(events, load_returns(spark, data_dir, start, end), start, end, "anchored", history)
         return {"return_index": stages.store_return_index(holdings, warehouse)}
 
     def refresh_heat() -> dict[str, DataFrame]:
         return {"feed_heat": stages.store_feed_heat(responses, Band(), warehouse)}
 
     events = stage("log", log, extend_log)
+    # Both of the next stages start by merging the log's copies, which is most of their reading.
+    are_done = finished.has("snapshots.json") and finished.has("index.json")
+    history = None if are_done else scratch_table(membership.pair_history(events, end))
     _, index = concurrently(
         spark,
-        lambda: stage("snapshots", stocks, lambda: stages.append_snapshots(events, end, run_time, warehouse)),
+        lambda: stage("snapshots", stocks, lambda: stages.append_snapshots(events, end, run_time, warehouse, history)),
         lambda: stage("index", index_table(warehouse), build_index),
     )
     heat = stage("heat", warehouse.versioned("feed_heat", schemas.FEED_HEAT), refresh_heat)

@@ -85,9 +85,12 @@ def store_feed_events(responses: DataFrame, run_time: datetime, warehouse: Wareh
     return concurrently(warehouse.spark, store_checked, set_failures_aside)[0]
 
 
-def stamped_maps(log: DataFrame, dates: Calendar, run_time: datetime) -> dict[str, DataFrame]:
-    """Both membership maps on the given dates, from one pass over the log."""
-    maps = snapshots.both_maps(materialize(snapshots.states_on(log, dates)), dates)
+def stamped_maps(
+    log: DataFrame, dates: Calendar, run_time: datetime, history: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Both membership maps on the given dates, from one pass over the log or over its stored `pair_history`."""
+    states = snapshots.states_on(log, dates, history)
+    maps = snapshots.both_maps(materialize(states) if history is None else states, dates)
     return {name: rows.withColumn("updated_at", wall_clock(run_time)) for name, rows in maps.items()}
 
 
@@ -97,10 +100,10 @@ def snapshot_load_id(record_date: date, run_time: datetime) -> str:
 
 
 def append_snapshots(
-    log: DataFrame, record_date: date, run_time: datetime, warehouse: Warehouse
+    log: DataFrame, record_date: date, run_time: datetime, warehouse: Warehouse, history: DataFrame | None = None
 ) -> dict[str, DataFrame]:
     """Append both membership maps for one date to their tables, and return them as stored."""
-    maps = stamped_maps(log, Calendar([record_date]), run_time)
+    maps = stamped_maps(log, Calendar([record_date]), run_time, history)
     return warehouse.append_all(maps, snapshot_load_id(record_date, run_time), schemas.MEMBERSHIP_MAPS)
 
 
